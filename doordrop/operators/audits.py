@@ -2,35 +2,43 @@
 
 from pyspark.sql import DataFrame
 
-from doordrop.functions.sql import EPSILON, array, clamp, derive, literal, struct, summarize
+from doordrop.functions.sql import EPSILON, Sql, array, clamp, derive, literal, struct, summarize
+from doordrop.operators.groups import PerGroup
+from doordrop.operators.scoring import with_terms
 from doordrop.schema import HEADINGS, SCALABLE
 
 PREVIEW_LENGTH = 10
-FENCES = tuple(f"{column}_{side}_fence" for column in SCALABLE for side in ("lower", "upper"))
-AUDIT_COLUMNS = ("geocode", *SCALABLE, *FENCES)
+AUDIT_COLUMNS = ("geocode", *SCALABLE, "fences")
 
-_IS_OUTLIER = f"(original_value < lower_fence - {EPSILON} OR original_value > upper_fence + {EPSILON})"
 
-
-def _fenced_cells(routes: DataFrame) -> DataFrame:
-    cells = array(
+def _per_column(**fields: str) -> Sql:
+    """A generator of one row per scalable column. In ``fields``, ``{}`` stands for the column."""
+    rows = (
         struct(
             heading=literal(HEADINGS[column]),
-            original_value=f"double({column})",
-            lower_fence=f"{column}_lower_fence",
-            upper_fence=f"{column}_upper_fence",
+            lower_fence=f"fences.{column}[0]",
+            upper_fence=f"fences.{column}[1]",
+            **{name: template.format(column) for name, template in fields.items()},
         )
         for column in SCALABLE
     )
-    listed = routes.selectExpr("upload_id", "row_no", "geocode", f"inline({cells})")
-    return listed.where("lower_fence IS NOT NULL")
+    return f"inline({array(rows)})"
+
+
+def fenced_routes(route_rows: DataFrame, runs: DataFrame) -> DataFrame:
+    """The ``AUDIT_COLUMNS`` of the routes of planned runs, for an audit that needs no scores."""
+
+    def finish(routes: DataFrame, _: PerGroup) -> DataFrame:
+        return routes.selectExpr("upload_id", "row_no", "route.geocode", *SCALABLE, "fences")
+
+    return with_terms(route_rows, runs, finish, ["geocode"])
 
 
 def audit_details(routes: DataFrame) -> DataFrame:
     """One row per clipped cell of routes that have the ``AUDIT_COLUMNS``."""
     return (
-        _fenced_cells(routes)
-        .where(_IS_OUTLIER)
+        routes.selectExpr("upload_id", "row_no", "geocode", _per_column(original_value="double({})"))
+        .where(f"original_value < lower_fence - {EPSILON} OR original_value > upper_fence + {EPSILON}")
         .selectExpr(
             "upload_id",
             "heading",
@@ -42,30 +50,24 @@ def audit_details(routes: DataFrame) -> DataFrame:
     )
 
 
-def audit_summary(routes: DataFrame, runs: DataFrame) -> DataFrame:
-    """One row per run and scaled column: its fences, the clipped count and the first geocodes."""
+def audit_summary(details: DataFrame, runs: DataFrame) -> DataFrame:
+    """One row per scaled column of runs with ``fences``: these, the clipped count and the first geocodes."""
     column = ["upload_id", "heading"]
-    tallies = summarize(
-        _fenced_cells(routes),
-        column,
-        lower_fence="max(lower_fence)",
-        upper_fence="max(upper_fence)",
-        clipped_count=f"count_if({_IS_OUTLIER})",
-    )
     # Spark applies a limit on row_number before the shuffle, so no task gets a column's outliers.
-    first = derive(
-        audit_details(routes), place="row_number() OVER (PARTITION BY upload_id, heading ORDER BY row_no)"
-    ).where(f"place <= {PREVIEW_LENGTH}")
+    first = derive(details, place="row_number() OVER (PARTITION BY upload_id, heading ORDER BY row_no)")
     previews = summarize(
-        first, column, preview="array_join(sort_array(collect_list(struct(place, geocode))).geocode, ', ')"
+        first.where(f"place <= {PREVIEW_LENGTH}"),
+        column,
+        preview="array_join(sort_array(collect_list(struct(place, geocode))).geocode, ', ')",
     )
     return (
-        runs.selectExpr("upload_id", "explode(scaled) AS heading")
-        .join(tallies, column, "left")
+        runs.selectExpr("upload_id", "scaled", _per_column())
+        .where("array_contains(scaled, heading)")
+        .join(summarize(details, column, clipped_count="count(*)"), column, "left")
         .join(previews, column, "left")
         .selectExpr(
             *column,
-            "coalesce(clipped_count, 0) > 0 AS has_outliers",
+            "clipped_count IS NOT NULL AS has_outliers",
             "lower_fence",
             "upper_fence",
             "coalesce(clipped_count, 0) AS clipped_count",

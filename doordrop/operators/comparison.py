@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from doordrop.functions.sql import EPSILON, Sql, array, derive, first_match, literal, struct, summarize, total
-from doordrop.operators.joins import salted_join
+from doordrop.operators.joins import SaltedJoin
 from doordrop.operators.specs import has
 from doordrop.schema import headings
 
@@ -37,10 +37,10 @@ def align(
     ``sized_like`` is a cheap table with as many rows per upload as ``rows``.
     """
     sides = _sides(pairs)
-    sizes = None if sized_like is None else (sized_like, sides)
+    join = SaltedJoin("upload_id", rows if sized_like is None else sized_like, sides)
     last = f"max_by(struct({', '.join(fields)}), {last_by})"
     return summarize(
-        salted_join(rows, sides, "upload_id", ", ".join([*keys, last_by]), sizes),
+        join(rows, sides, ", ".join([*keys, last_by])),
         ["pair_id", *keys],
         original=f"{last} FILTER (WHERE is_original)",
         current=f"{last} FILTER (WHERE NOT is_original)",
@@ -86,7 +86,7 @@ def compare_keys(routes: DataFrame, pairs: DataFrame) -> DataFrame:
     presence = first_match(
         ("every(is_original)", "original_only"), ("NOT any(is_original)", "current_only"), otherwise="both"
     )
-    listed = salted_join(keys, sides, "upload_id", "geocode", sized_like=(routes, sides))
+    listed = SaltedJoin("upload_id", routes, sides)(keys, sides, "geocode")
     return summarize(listed, ["pair_id", "geocode"], presence=presence)
 
 

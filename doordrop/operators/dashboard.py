@@ -1,15 +1,13 @@
 """The figures of a report's dashboard. Excluded and repeated routes count in all of them."""
 
-from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from doordrop.functions.labels import two_decimals
 from doordrop.functions.sql import EPSILON, Sql, array, derive, literal, struct, summarize
-from doordrop.operators.brackets import BRACKET_STARTS, SERIES, bracket_series
+from doordrop.operators.brackets import BRACKET_STARTS, bracket_series
 from doordrop.operators.groups import PerGroup, by_group_size
-from doordrop.operators.joins import salted_join
 from doordrop.operators.profiles import profile_notes
 from doordrop.operators.specs import has
 from doordrop.sources.scratch import materialize
@@ -84,34 +82,36 @@ def _leaders(rows: DataFrame, order: Sql, places: int) -> DataFrame:
     ).where(f"place <= {places}")
 
 
-def score_histogram(routes: DataFrame, runs: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
-    """Count each run's scores in equal bins from its ``lowest_score`` to its ``highest_score``."""
-    margin = f"IF(highest_score - lowest_score > {EPSILON}, 0D, 0.5D)"
-    ranges = derive(
-        runs.where("lowest_score IS NOT NULL").selectExpr(
-            "upload_id", f"lowest_score - {margin} AS low", f"highest_score + {margin} AS high"
-        ),
-        width=f"(high - low) / {bins}",
+def score_histogram(scores: DataFrame, per_upload: PerGroup, bins: int = HISTOGRAM_BINS) -> DataFrame:
+    """Count each upload's ``composite_score`` values in equal bins from the lowest to the highest."""
+    ranged = per_upload.with_aggregates(scores, low="min(composite_score)", high="max(composite_score)")
+    margin = f"IF(high - low > {EPSILON}, 0D, 0.5D)"
+    width = f"((high - low) / {bins})"
+    binned = derive(
+        derive(ranged, low=f"low - {margin}", high=f"high + {margin}"),
+        place=f"least(floor((composite_score + {EPSILON} - low) / {width}) + 1, {bins})",
     )
-    scores = salted_join(routes.select("upload_id", "row_no", "composite_score"), ranges, "upload_id", "row_no")
-    binned = derive(scores, place=f"int(least(floor((composite_score + {EPSILON} - low) / width) + 1, {bins}))")
-    counts = summarize(binned, ["upload_id", "place"], route_count="count(*)")
+    counts = array(f"count_if(place = {place})" for place in range(1, bins + 1))
     edges = derive(
-        derive(ranges, place=f"explode(sequence(1, {bins}))"),
-        lower_edge="low + (place - 1) * width",
-        upper_edge=f"IF(place = {bins}, high, low + place * width)",
+        summarize(binned, ["upload_id", "low", "high"], counts=counts).selectExpr(
+            "*", "posexplode(counts) AS (before, route_count)"
+        ),
+        lower_edge=f"low + before * {width}",
+        upper_edge=f"IF(before + 1 = {bins}, high, low + (before + 1) * {width})",
     )
-    return edges.join(counts, ["upload_id", "place"], "left").selectExpr(
+    return edges.selectExpr(
         "upload_id",
-        "place",
+        "before + 1 AS place",
         "lower_edge",
         "upper_edge",
         f"concat({two_decimals('lower_edge')}, '-', {two_decimals('upper_edge')}) AS label",
-        "coalesce(route_count, 0) AS route_count",
+        "route_count",
     )
 
 
-def as_panel(rows: DataFrame, panel: Sql, label: Sql = "label", amount: Sql = "amount", detail: Sql = "NULL") -> DataFrame:
+def as_panel(
+    rows: DataFrame, panel: Sql, label: Sql = "label", amount: Sql = "amount", detail: Sql = "NULL"
+) -> DataFrame:
     """Rows with a ``place`` in the shape that all panels of a dashboard share."""
     return rows.selectExpr(
         "upload_id",
@@ -123,18 +123,19 @@ def as_panel(rows: DataFrame, panel: Sql, label: Sql = "label", amount: Sql = "a
     )
 
 
-def dashboard(routes: DataFrame, runs: DataFrame, series: Sequence[str] = SERIES) -> DataFrame:
+def dashboard(routes: DataFrame, runs: DataFrame) -> DataFrame:
     """Every panel of each run, one row per figure. The routes need the ``DASHBOARD_COLUMNS``."""
     figures = array(
         struct(place=literal(place), label=literal(name), amount=f"double({name})")
         for place, name in enumerate(KPIS, start=1)
     )
+    histogram = by_group_size(routes.select("upload_id", "composite_score"), "upload_id", score_histogram)
     panels = [
         as_panel(kpis(routes, runs).selectExpr("upload_id", f"inline({figures})"), "'kpis'"),
         as_panel(top_zips(routes), "concat('zip_', metric)"),
         as_panel(top_routes(routes, runs), "concat('route_', metric)"),
-        as_panel(bracket_series(routes, runs, series), "concat(series, '_', dimension)"),
-        as_panel(score_histogram(routes, runs), "'histogram'", amount="route_count"),
+        as_panel(bracket_series(routes, runs), "concat(series, '_', dimension)"),
+        as_panel(histogram, "'histogram'", amount="route_count"),
         as_panel(profile_notes(runs), "'profile'", label="note", amount="ideal", detail="profile_mode"),
     ]
     return reduce(DataFrame.unionByName, panels)

@@ -2,7 +2,7 @@
 
 from doordrop.categories import SCORES_VEHICLES
 from doordrop.functions.cells import finite
-from doordrop.functions.sql import total
+from doordrop.functions.sql import struct, total
 from doordrop.operators.specs import has
 from doordrop.schema import VEHICLES
 
@@ -20,8 +20,8 @@ VEHICLE_POINTS = {
 PENETRATION_SCORE = f"coalesce({finite('try_divide(total_spend + total_visits, selected)')}, 0D)"
 
 # What the routes need to know of their upload for the vehicle score.
-VEHICLE_FACTS = ("category", *(f"{has(column)} AS has_{column}" for column in VEHICLES))
+VEHICLE_FACTS = ("category", f"{struct(**{column: has(column) for column in VEHICLES})} AS reported")
 
 # A column that the file lacks adds nothing, but a blank cell in one it has leaves the score unknown.
-_VEHICLE_TERMS = (f"IF(has_{name}, {points} * {name}, 0D)" for name, points in VEHICLE_POINTS.items())
+_VEHICLE_TERMS = (f"IF(reported.{name}, {points} * {name}, 0D)" for name, points in VEHICLE_POINTS.items())
 VEHICLE_SCORE = f"IF({SCORES_VEHICLES}, {total(_VEHICLE_TERMS)}, NULL)"

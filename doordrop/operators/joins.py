@@ -1,4 +1,4 @@
-"""A join that stays even when one key has most of the rows, most of the partners, or both."""
+"""Joins between an upload's rows and the small tables that describe or ask for them."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,41 +8,41 @@ from doordrop.operators.groups import MAX_BROADCAST_GROUPS, max_group_rows
 from doordrop.sources.scratch import materialize
 
 
-def salted_join(
-    rows: DataFrame,
-    partners: DataFrame,
-    key: str,
-    spread_by: Sql,
-    sized_like: tuple[DataFrame, DataFrame] | None = None,
-) -> DataFrame:
-    """The inner join of ``rows`` and ``partners`` on ``key``, with heavy keys split over tasks.
+def of_uploads(rows: DataFrame, uploads: DataFrame) -> DataFrame:
+    """The rows whose ``upload_id`` is in ``uploads``."""
+    return rows.join(uploads.select("upload_id"), "upload_id", "semi")
+
+
+class SaltedJoin:
+    """An inner join of rows and their partners on one key, with heavy keys split over tasks.
 
     A key is heavy by the size of its output, which adaptive execution can't see: a modest report
-    tried under thousands of scenarios has little input. Such a key's rows are dealt into slices by
-    the hash of ``spread_by``, and its partners are repeated for each slice.
+    tried under thousands of scenarios has little input. Such a key's rows are dealt into slices, and
+    its partners are repeated for each slice.
 
-    The keys are counted at once. If the two sides are costly to compute, ``sized_like`` names cheap
-    tables with about as many rows per key. Sizes decide only the spread, never the result.
+    The keys are counted at once, from any cheap tables with about as many rows and partners per key
+    as those that will be joined. The counts decide only the spread, never the result.
     """
-    heavy = _heavy_keys(*(sized_like or (rows, partners)), key)
-    if heavy.isEmpty():
-        return rows.join(partners, key)
-    # A key outside the heaviest ones has a negligible share of the output, and joins unsplit.
-    slices = F.broadcast(materialize(heavy.orderBy(F.desc("_slices")).limit(MAX_BROADCAST_GROUPS)))
-    dealt = derive(
-        rows.join(slices, key, "left"), _salt=f"pmod(xxhash64({spread_by}), coalesce(_slices, 1))"
-    )
-    repeated = derive(
-        partners.join(slices, key, "left"), _salt="explode(sequence(0L, coalesce(_slices, 1) - 1))"
-    )
-    # A fixed count keeps adaptive execution from merging slices that are small only as input.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (
-        dealt.drop("_slices")
-        .repartition(tasks, key, "_salt")
-        .join(repeated.drop("_slices"), [key, "_salt"])
-        .drop("_salt")
-    )
+
+    def __init__(self, key: str, rows_like: DataFrame, partners_like: DataFrame):
+        self.key = key
+        heavy = _heavy_keys(rows_like, partners_like, key)
+        # A key outside the heaviest ones has a negligible share of the output, and joins unsplit.
+        heaviest = heavy.orderBy(F.desc("_slices")).limit(MAX_BROADCAST_GROUPS)
+        self._slices = None if heavy.isEmpty() else F.broadcast(materialize(heaviest))
+
+    def __call__(self, rows: DataFrame, partners: DataFrame, spread_by: Sql) -> DataFrame:
+        """Join, dealing the rows of heavy keys by the hash of ``spread_by``."""
+        if self._slices is None:
+            return rows.join(partners, self.key)
+        dealt = self._salted(rows, f"pmod(xxhash64({spread_by}), coalesce(_slices, 1))")
+        repeated = self._salted(partners, "explode(sequence(0L, coalesce(_slices, 1) - 1))")
+        # A fixed count keeps adaptive execution from merging slices that are small only as input.
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return dealt.repartition(tasks, self.key, "_salt").join(repeated, [self.key, "_salt"]).drop("_salt")
+
+    def _salted(self, side: DataFrame, salt: Sql) -> DataFrame:
+        return derive(side.join(self._slices, self.key, "left"), _salt=salt).drop("_slices")
 
 
 def _heavy_keys(rows: DataFrame, partners: DataFrame, key: str) -> DataFrame:

@@ -4,18 +4,12 @@ A profile is either supplied with the job, or learned from the report itself: th
 routes in the top quartile by one customer-history column, the *driver*.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doordrop.categories import (
-    DYNAMIC_MODE,
-    FIXED_MODE,
-    KNOWN_CATEGORY,
-    NO_HISTORY_PRESET,
-    category_where,
-)
+from doordrop.categories import CATEGORIES, DYNAMIC_MODE, FIXED_MODE, KNOWN_CATEGORY, NO_HISTORY_PRESET, category_where
 from doordrop.functions.cells import valid_year
 from doordrop.functions.sql import EPSILON, Sql, array, clamp, derive, literal, struct, total
 from doordrop.operators.cleaning import clean_routes
@@ -38,13 +32,18 @@ ATTRIBUTE_NOTES = {
 }
 MODE_NOTE = "Profile Mode Used:"
 ATTRIBUTES = tuple(ATTRIBUTE_NOTES)
-IDEALS = tuple(f"ideal_{attribute}" for attribute in ATTRIBUTES)
 ATTRIBUTE_INPUTS = (*DEMOGRAPHICS, "distance_miles", *SHARES)
 TOP_QUARTILE = 0.75
 MEDIAN = 0.5
 
-# The route's value of the driver that its run learns from; null if the run learns nothing.
-DRIVER_VALUE = f"element_at({array(DRIVERS)}, driver_no)"
+
+def own_driver(template: str = "{}") -> Sql:
+    """A formula about the driver that the route's run learns from; null if it learns nothing."""
+    return f"element_at({array(map(template.format, DRIVERS))}, driver_no)"
+
+
+def _per_attribute(formula: Callable[[str], Sql]) -> Sql:
+    return struct(**{attribute: formula(attribute) for attribute in ATTRIBUTES})
 
 
 def _is_comparable(attribute: str) -> Sql:
@@ -52,18 +51,20 @@ def _is_comparable(attribute: str) -> Sql:
     return "true" if attribute == "vehicle_score" else has(attribute)
 
 
-# What the routes need to know of their upload to be matched against ideals, and to get their own.
-MATCH_FACTS = (*VEHICLE_FACTS, *(f"{_is_comparable(name)} AS has_{name}" for name in ATTRIBUTES))
-PROFILE_FACTS = (*MATCH_FACTS, *IDEALS, "driver_no")
+# What the routes need to know of their upload to be matched against its ideals, and to learn them.
+MATCH_FACTS = (*VEHICLE_FACTS, f"{_per_attribute(_is_comparable)} AS comparable", "ideals")
+PROFILE_FACTS = (*MATCH_FACTS, "driver_no")
 
 # Whether a run with resolved ideals has a profile match score.
 HAS_USABLE_IDEAL = "({})".format(
-    " OR ".join(f"(ideal_{name} IS NOT NULL AND {_is_comparable(name)})" for name in ATTRIBUTES)
+    " OR ".join(f"(ideals.{name} IS NOT NULL AND {_is_comparable(name)})" for name in ATTRIBUTES)
 )
 
 
 def is_profiled(attribute: str) -> Sql:
-    """Whether the attribute belongs to the profile of the row's category."""
+    """Whether the attribute belongs to the profile of the row's category, which must be known."""
+    if all(attribute in category.attributes for category in CATEGORIES):
+        return "true"
     return category_where(lambda category: attribute in category.attributes)
 
 
@@ -74,19 +75,19 @@ def as_ideal(attribute: str, value: Sql) -> Sql:
 def with_profile_settings(jobs: DataFrame) -> DataFrame:
     """For the jobs of known categories, settle what can be known without their routes.
 
-    ``profile_mode`` becomes the mode in force, the ``IDEALS`` hold the supplied values, and
+    ``profile_mode`` becomes the mode in force, the struct ``ideals`` holds the supplied values, and
     ``driver_no`` is the position from 1 of the driver to learn from, if there is one.
     """
+
+    def supplied(name: str) -> Sql:
+        value = as_ideal(name, f"ideal_values[{literal(HEADINGS[name])}]")
+        return f"IF(profile_mode = '{FIXED_MODE}' AND {is_profiled(name)}, {value}, NULL)"
+
     mode = f"IF(preset = '{NO_HISTORY_PRESET}', '{FIXED_MODE}', profile_mode)"
-    supplied = {
-        f"ideal_{name}": f"""IF(profile_mode = '{FIXED_MODE}' AND {is_profiled(name)},
-            {as_ideal(name, f"ideal_values[{literal(HEADINGS[name])}]")}, NULL)"""
-        for name in ATTRIBUTES
-    }
     learns = f"profile_mode = '{DYNAMIC_MODE}' AND array_contains({AVAILABLE_DRIVERS}, driver)"
     return derive(
         derive(jobs.where(KNOWN_CATEGORY), profile_mode=mode),
-        **supplied,
+        ideals=_per_attribute(supplied),
         driver_no=f"IF({learns}, int(array_position({literal(headings(DRIVERS))}, driver)), NULL)",
     )
 
@@ -96,50 +97,45 @@ def attribute_values(route_rows: DataFrame) -> DataFrame:
     return derive(clean_routes(route_rows), vehicle_score=VEHICLE_SCORE)
 
 
-def leading_values(driver: str, threshold: Sql) -> dict[str, Sql]:
-    """Each attribute on the routes that reach the driver's threshold, as ``<driver>_<attribute>``."""
-    return {f"{driver}_{name}": f"IF({driver} >= {threshold}, {name}, NULL)" for name in ATTRIBUTES}
+def leading_values(prefix: str, leads: Sql) -> dict[str, Sql]:
+    """Each attribute on the routes for which ``leads`` holds, named ``<prefix>_<attribute>``."""
+    return {f"{prefix}_{name}": f"IF({leads}, {name}, NULL)" for name in ATTRIBUTES}
 
 
-def learned_ideals(driver: str) -> dict[str, Sql]:
-    """By attribute, the ideal given by the medians of the driver's :func:`leading_values`."""
-    return {
-        name: f"IF({is_profiled(name)}, {as_ideal(name, f'{driver}_{name}[0]')}, NULL)"
-        for name in ATTRIBUTES
-    }
+def learned_ideals(prefix: str) -> Sql:
+    """The struct of ideals that the medians of some :func:`leading_values` give."""
+    return _per_attribute(lambda name: f"IF({is_profiled(name)}, {as_ideal(name, f'{prefix}_{name}[0]')}, NULL)")
 
 
-def with_ideals(routes: DataFrame, per_upload: PerGroup, threshold: Sql) -> DataFrame:
-    """Fill the ``IDEALS`` of runs that learn them, given the threshold of ``driver_value``."""
-    leading = leading_values("driver_value", threshold)
-    return _fill_ideals(per_upload.with_quantiles(routes, leading, [MEDIAN]))
+def with_ideals(routes: DataFrame, per_upload: PerGroup) -> DataFrame:
+    """Fill the ``ideals`` of the runs that learn them, from their routes marked ``leads``."""
+    return _fill_ideals(per_upload.with_quantiles(routes, leading_values("own", "leads"), [MEDIAN]))
 
 
 def _fill_ideals(medians: DataFrame) -> DataFrame:
-    learned = learned_ideals("driver_value")
-    filled = {f"ideal_{name}": f"coalesce(ideal_{name}, {learned[name]})" for name in ATTRIBUTES}
-    return derive(medians, **filled).drop(*(f"driver_value_{name}" for name in ATTRIBUTES))
+    filled = derive(medians, ideals=f"IF(driver_no IS NULL, ideals, {learned_ideals('own')})")
+    return filled.drop(*(f"own_{name}" for name in ATTRIBUTES))
 
 
-def match_score(ideal: str = "ideal", attribute_weights: Mapping[str, float] | None = None) -> Sql:
-    """The mean closeness to the ideals in the columns ``<ideal>_<attribute>``; null without any.
+def match_score(ideals: str = "ideals", attribute_weights: Mapping[str, float] | None = None) -> Sql:
+    """The mean closeness to the usable ideals in a struct column; null without any.
 
     Only falling short counts, which for distance means lying farther away. A null value matches 0.
     ``attribute_weights`` maps attribute columns to weights; each weighs 1 by default.
     """
     matches, weights = [], []
     for name in ATTRIBUTES:
-        target, weight = f"{ideal}_{name}", literal(float((attribute_weights or {}).get(name, 1)))
-        shortfall = f"{name} - {target}" if name == "distance_miles" else f"{target} - {name}"
-        closeness = clamp(f"1 - ({shortfall}) / greatest(abs({target}), {EPSILON})", "0D", "1D")
-        matches.append(f"IF(has_{name}, {weight} * {closeness}, 0D)")
-        weights.append(f"IF(has_{name} AND {target} IS NOT NULL, {weight}, 0D)")
+        ideal, weight = f"{ideals}.{name}", literal(float((attribute_weights or {}).get(name, 1)))
+        shortfall = f"{name} - {ideal}" if name == "distance_miles" else f"{ideal} - {name}"
+        closeness = clamp(f"1D - ({shortfall}) / greatest(abs({ideal}), {EPSILON})", "0D", "1D")
+        matches.append(f"IF(comparable.{name}, {weight} * {closeness}, 0D)")
+        weights.append(f"IF(comparable.{name} AND {ideal} IS NOT NULL, {weight}, 0D)")
     return f"try_divide({total(matches)}, {total(weights)})"
 
 
 def matches(routes: DataFrame, attribute_weights: Mapping[str, float] | None = None) -> DataFrame:
-    """The match score of the routes that carry ``MATCH_FACTS`` and a usable one of the ``IDEALS``."""
-    usable = total(f"int(has_{name} AND ideal_{name} IS NOT NULL)" for name in ATTRIBUTES)
+    """The match score of the routes that carry ``MATCH_FACTS`` with at least one usable ideal."""
+    usable = total(f"int(comparable.{name} AND ideals.{name} IS NOT NULL)" for name in ATTRIBUTES)
     return routes.selectExpr(
         "upload_id",
         "row_no",
@@ -153,9 +149,10 @@ def _with_thresholds(routes: DataFrame, per_upload: PerGroup, drivers: Sequence[
     return per_upload.with_quantiles(per_upload.pin(routes), thresholds, [TOP_QUARTILE])
 
 
-def _with_own_threshold(route_rows: DataFrame, per_upload: PerGroup, jobs: DataFrame) -> DataFrame:
+def _with_leaders(route_rows: DataFrame, per_upload: PerGroup, jobs: DataFrame) -> DataFrame:
     routes = attribute_values(per_upload.attach(route_rows, jobs.selectExpr("upload_id", *PROFILE_FACTS)))
-    return _with_thresholds(derive(routes, driver_value=DRIVER_VALUE), per_upload, ["driver_value"])
+    routes = _with_thresholds(derive(routes, own=own_driver()), per_upload, ["own"])
+    return derive(routes, leads="own >= own_threshold[0]")
 
 
 def profile_inputs(route_rows: DataFrame) -> DataFrame:
@@ -200,8 +197,9 @@ def scored_profiles(routes: DataFrame, runs: DataFrame) -> DataFrame:
 def _leading_medians(routes: DataFrame, per_upload: PerGroup) -> DataFrame:
     leading, counts = {}, {}
     for driver in DRIVERS:
-        leading |= leading_values(driver, f"{driver}_threshold[0]")
-        counts[f"{driver}_routes"] = f"count_if({driver} >= {driver}_threshold[0])"
+        leads = f"{driver} >= {driver}_threshold[0]"
+        leading |= leading_values(driver, leads)
+        counts[f"{driver}_routes"] = f"count_if({leads})"
     return per_upload.quantiles(_with_thresholds(routes, per_upload, DRIVERS), leading, [MEDIAN], **counts)
 
 
@@ -240,12 +238,12 @@ def list_profiles(jobs: DataFrame, medians: DataFrame, **figures: str) -> DataFr
 
 
 def resolve_ideals(route_rows: DataFrame, jobs: DataFrame) -> DataFrame:
-    """Jobs with profile settings, with the ``IDEALS`` filled in for those that learn them."""
+    """Jobs with profile settings, with the ``ideals`` filled in for those that learn them."""
     learning = jobs.where("driver_no IS NOT NULL")
-    leading = leading_values("driver_value", "driver_value_threshold[0]")
 
     def build(rows: DataFrame, per_upload: PerGroup) -> DataFrame:
-        return per_upload.quantiles(_with_own_threshold(rows, per_upload, learning), leading, [MEDIAN])
+        leaders = _with_leaders(rows, per_upload, learning).where("leads")
+        return per_upload.quantiles(leaders, leading_values("own", "true"), [MEDIAN])
 
     medians = by_group_size(profile_inputs(route_rows), "upload_id", build)
     return _fill_ideals(jobs.join(medians, "upload_id", "left"))
@@ -254,7 +252,7 @@ def resolve_ideals(route_rows: DataFrame, jobs: DataFrame) -> DataFrame:
 def list_ideals(resolved: DataFrame) -> DataFrame:
     """One row per job and attribute that has an ideal."""
     ideals = array(
-        struct(attribute=literal(HEADINGS[name]), profile_mode="profile_mode", ideal=f"ideal_{name}")
+        struct(attribute=literal(HEADINGS[name]), profile_mode="profile_mode", ideal=f"ideals.{name}")
         for name in ATTRIBUTES
     )
     return resolved.selectExpr("upload_id", f"inline({ideals})").where("ideal IS NOT NULL")
@@ -264,7 +262,7 @@ def profile_notes(resolved: DataFrame) -> DataFrame:
     """The numbered lines in which a report states its profile mode and the ideals it used."""
     notes = [struct(note=literal(MODE_NOTE), profile_mode="profile_mode", ideal="double(NULL)")]
     notes += [
-        struct(note=literal(note), profile_mode="string(NULL)", ideal=f"ideal_{name}")
+        struct(note=literal(note), profile_mode="string(NULL)", ideal=f"ideals.{name}")
         for name, note in ATTRIBUTE_NOTES.items()
     ]
     stated = f"filter({array(notes)}, line -> line.profile_mode != '' OR line.ideal IS NOT NULL)"
@@ -279,8 +277,7 @@ def profile_matches(
     """How closely each route meets the ideals of its own job, for jobs with profile settings."""
 
     def build(rows: DataFrame, per_upload: PerGroup) -> DataFrame:
-        routes = _with_own_threshold(rows, per_upload, jobs)
-        return matches(with_ideals(routes, per_upload, "driver_value_threshold[0]"), attribute_weights)
+        return matches(with_ideals(_with_leaders(rows, per_upload, jobs), per_upload), attribute_weights)
 
     return by_group_size(profile_inputs(route_rows), "upload_id", build)
 
@@ -294,15 +291,17 @@ def lookalike_matches(route_rows: DataFrame, accepted: DataFrame, driver: str =
     teachers = derive(
         accepted.where(has(driver)),
         driver_no=literal(DRIVERS.index(driver) + 1),
-        **dict.fromkeys(IDEALS, "double(NULL)"),
+        ideals=_per_attribute(lambda _: "double(NULL)"),
     )
-    votes = materialize(resolve_ideals(route_rows, teachers).select("category", *IDEALS))
+    votes = materialize(resolve_ideals(route_rows, teachers).select("category", "ideals.*"))
 
     def medians(rows: DataFrame, per_category: PerGroup) -> DataFrame:
-        return per_category.quantiles(rows, {ideal: ideal for ideal in IDEALS}, [MEDIAN])
+        return per_category.quantiles(rows, {name: name for name in ATTRIBUTES}, [MEDIAN])
 
-    shared = derive(by_group_size(votes, "category", medians), **{name: f"{name}[0]" for name in IDEALS})
+    shared = by_group_size(votes, "category", medians).selectExpr(
+        "category", f"{_per_attribute(lambda name: f'{name}[0]')} AS ideals"
+    )
     # Accepted reports have one of the few known categories, which bounds the broadcast.
     newcomers = accepted.where(f"size({AVAILABLE_DRIVERS}) = 0").join(F.broadcast(shared), "category")
-    facts = newcomers.selectExpr("upload_id", *MATCH_FACTS, *IDEALS)
+    facts = newcomers.selectExpr("upload_id", *MATCH_FACTS)
     return matches(attribute_values(profile_inputs(route_rows).join(facts, "upload_id")))

@@ -16,10 +16,10 @@ def cumulative_reach(route_rows: DataFrame, runs: DataFrame) -> DataFrame:
         included = routes.where(f"status = '{INCLUDED}'").selectExpr(
             "upload_id",
             "row_no",
-            "geocode",
+            "route.geocode",
             "status",
             f"{weighted_sum('term_weights')} AS composite_score",
-            "greatest(selected, 0D) AS pieces",
+            "greatest(route.selected, 0D) AS pieces",
         )
         running = {"route_rank": "1", "running_pieces": "pieces"}
         plan = per_upload.pin(per_upload.with_running_sums(included, running, [*BEST_FIRST, "row_no"]))
@@ -28,4 +28,4 @@ def cumulative_reach(route_rows: DataFrame, runs: DataFrame) -> DataFrame:
             "upload_id", "route_rank", "geocode", "pieces", "running_pieces", "running_share"
         )
 
-    return with_terms(route_rows, runs, accumulate, ["geocode"])
+    return with_terms(route_rows, runs, accumulate, ["geocode", "selected"])

@@ -4,11 +4,13 @@
 Files are never added together, not even those of one parent.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from doordrop.functions.sql import Sql, derive, first_match, literal, named, summarize
 from doordrop.operators.brackets import BRACKET_STARTS, bracket_totals, fill_brackets
-from doordrop.operators.joins import salted_join
+from doordrop.operators.joins import SaltedJoin
 from doordrop.operators.specs import has
 from doordrop.schema import HEADINGS, MAILING_MEASURES, RESULT_HEADINGS
 
@@ -83,25 +85,23 @@ def week_totals(mailings: DataFrame) -> DataFrame:
     return add_up_weeks(lines)
 
 
-def per_campaign(
-    parent_rows: DataFrame, campaigns: DataFrame, spread_by: Sql, sized_like: DataFrame | None = None
-) -> DataFrame:
-    """Repeat a parent run's rows for each of its campaign files, under the file's ``upload_id``.
+def per_campaign(routes: DataFrame, campaigns: DataFrame) -> Callable[..., DataFrame]:
+    """A function that repeats rows of parent runs for each campaign file, under the file's ``upload_id``.
 
-    If the rows are costly to compute, ``sized_like`` is a cheap table with about as many per run.
+    It suits any table with about as many rows per run as ``routes``, or fewer.
     """
     files = campaigns.select("upload_id", "parent_id")
-    sizes = (parent_rows if sized_like is None else sized_like).selectExpr("upload_id AS parent_id")
-    rows = parent_rows.withColumnRenamed("upload_id", "parent_id")
-    return salted_join(rows, files, "parent_id", spread_by, (sizes, files))
+    join = SaltedJoin("parent_id", routes.selectExpr("upload_id AS parent_id"), files)
+
+    def repeat(parent_rows: DataFrame, spread_by: Sql = "*") -> DataFrame:
+        return join(parent_rows.withColumnRenamed("upload_id", "parent_id"), files, spread_by)
+
+    return repeat
 
 
-def attach_results(
-    routes: DataFrame, campaigns: DataFrame, summary: DataFrame, sized_like: DataFrame | None = None
-) -> DataFrame:
-    """Every route of each campaign's parent with its results. Unmailed routes get nulls, not zeros."""
-    measured = per_campaign(routes, campaigns, "row_no", sized_like).join(summary, ROUTE_KEY, "left")
-    return derive(measured, response_pct="rint(response_rate * 100 * 100) / 100")
+def with_results(routes: DataFrame, summary: DataFrame) -> DataFrame:
+    """Add its campaign's results to each route repeated :func:`per_campaign`. Unmailed ones get nulls."""
+    return derive(routes.join(summary, ROUTE_KEY, "left"), response_pct="rint(response_rate * 100 * 100) / 100")
 
 
 def mailed_routes(routes: DataFrame, campaigns: DataFrame, summary: DataFrame) -> DataFrame:
@@ -154,10 +154,9 @@ def reconcile(mailings: DataFrame, routes: DataFrame, campaigns: DataFrame) -> D
 
 
 def revenue_brackets(routes: DataFrame, campaigns: DataFrame, summary: DataFrame) -> DataFrame:
-    """Revenue by bracket per campaign file: the parent's spend history, or else campaign revenue."""
+    """Revenue by bracket of routes repeated :func:`per_campaign`: past spend, or else campaign revenue."""
     spend, earned = HEADINGS["total_spend"], RESULT_HEADINGS["revenue"]
-    parent_rows = routes.select("upload_id", "row_no", "geocode", *BRACKET_STARTS, "total_spend")
-    measured = per_campaign(parent_rows, campaigns, "row_no").join(summary, ROUTE_KEY, "left")
+    measured = routes.select(*ROUTE_KEY, *BRACKET_STARTS, "total_spend").join(summary, ROUTE_KEY, "left")
     return fill_brackets(
         derive(campaigns, revenue_source=first_match((has("total_spend"), spend), otherwise=earned)),
         bracket_totals(measured, total_spend="total_spend", revenue="revenue"),

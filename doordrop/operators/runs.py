@@ -6,9 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from doordrop.categories import DYNAMIC_MODE
-from doordrop.functions.sql import array, derive, first_match, literal, struct, summarize
-from doordrop.operators.audits import FENCES
-from doordrop.operators.profiles import HAS_USABLE_IDEAL, IDEALS
+from doordrop.functions.sql import array, derive, first_match, literal, struct
+from doordrop.operators.audits import audit_details, audit_summary
+from doordrop.operators.joins import of_uploads
+from doordrop.operators.profiles import HAS_USABLE_IDEAL, profile_notes, scored_profiles
 from doordrop.operators.scoring import is_preset, score
 from doordrop.operators.specs import LIMITS, has
 from doordrop.operators.weights import effective_weights
@@ -17,7 +18,7 @@ from doordrop.settings import Preset
 from doordrop.sources.scratch import materialize
 
 # Everything that a report shows of a route, and the fences that its audit is made from.
-REPORT_COLUMNS = (*HEADINGS, *FENCES)
+REPORT_COLUMNS = (*HEADINGS, "fences")
 
 _SETTINGS = (
     "upload_id",
@@ -42,37 +43,42 @@ class ScoredRuns:
     runs: DataFrame
     routes: DataFrame
 
+    def clipped_cells(self) -> DataFrame:
+        """The audit details, for runs that were scored with the ``AUDIT_COLUMNS``."""
+        return audit_details(self.routes.join(self.runs.select("upload_id", "fences"), "upload_id"))
+
+    def supporting_tables(self) -> dict[str, DataFrame]:
+        """What explains the scores: audits, profile notes and learned profiles."""
+        clipped = self.clipped_cells()
+        return {
+            "notes": profile_notes(self.runs),
+            "audit": audit_summary(clipped, self.runs),
+            "profiles": scored_profiles(self.routes, self.runs),
+            "clipped": clipped,
+        }
+
     def only(self, uploads: DataFrame) -> "ScoredRuns":
         """The runs whose ``upload_id`` is in ``uploads``."""
-        return ScoredRuns(*(part.join(uploads, "upload_id", "semi") for part in (self.runs, self.routes)))
+        return ScoredRuns(of_uploads(self.runs, uploads), of_uploads(self.routes, uploads))
 
 
 def ranked_routes(
     route_rows: DataFrame, planned: DataFrame, columns: Sequence[str] = REPORT_COLUMNS
 ) -> DataFrame:
-    """The scored routes, with what :func:`describe_runs` needs besides ``columns``."""
-    return score(route_rows, planned, (*columns, *IDEALS))
+    """The scored routes with ``columns``.
+
+    What scoring finds out about a run as a whole is kept once, as ``findings`` of its best route.
+    """
+    per_run = ["route_count", "ideals", *{"fences"}.intersection(columns)]
+    routes = score(route_rows, planned, (*columns, "ideals"))
+    return derive(routes, findings=f"IF(route_rank = 1, struct({', '.join(per_run)}), NULL)").drop(*per_run)
 
 
 def describe_runs(planned: DataFrame, routes: DataFrame) -> DataFrame:
-    """Each run's settings and the ideals it used, with the count, sum and range of its scores."""
-    findings = summarize(
-        routes,
-        ["upload_id"],
-        route_count="count(*)",
-        score_sum="sum(composite_score)",
-        lowest_score="min(composite_score)",
-        highest_score="max(composite_score)",
-        **{f"used_{ideal}": f"max({ideal})" for ideal in IDEALS},
-    )
-    return planned.join(findings, "upload_id", "left").selectExpr(
-        *_SETTINGS,
-        *(f"coalesce(used_{ideal}, {ideal}) AS {ideal}" for ideal in IDEALS),
-        "coalesce(route_count, 0) AS route_count",
-        "coalesce(score_sum, 0) AS score_sum",
-        "lowest_score",
-        "highest_score",
-    )
+    """Each run's settings together with the findings in its :func:`ranked_routes`, if it has any."""
+    findings = routes.where("route_rank = 1").selectExpr("upload_id", "findings.*")
+    runs = planned.selectExpr(*_SETTINGS, "ideals AS supplied").join(findings, "upload_id", "left")
+    return derive(runs, ideals="coalesce(ideals, supplied)", route_count="coalesce(route_count, 0)").drop("supplied")
 
 
 def score_runs(

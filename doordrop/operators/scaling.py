@@ -1,6 +1,6 @@
 """Clip outliers at Tukey's fences and scale what remains to between 0 and 1, group by group."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -14,50 +14,56 @@ QUARTILES = (0, 0.25, 0.75, 1)
 FENCE_SPREADS = 1.5
 
 
-def fences(q1: Sql, q3: Sql) -> tuple[Sql, Sql]:
-    """The lower and upper fence. Without spread there are none, as all else would be an outlier."""
-    spread = f"({q3} - {q1})"
-    reach = f"IF({spread} > {EPSILON}, {literal(FENCE_SPREADS)} * {spread}, NULL)"
-    return f"{q1} - {reach}", f"{q3} + {reach}"
+def fence_reach(q1: Sql, q3: Sql) -> Sql:
+    """How far the fences lie outside the quartiles. Without spread there are no fences."""
+    return f"IF({q3} - {q1} > {EPSILON}, {literal(FENCE_SPREADS)} * ({q3} - {q1}), NULL)"
 
 
-def with_quartiles(rows: DataFrame, per_group: PerGroup, values: Mapping[str, Sql]) -> DataFrame:
-    """Add ``<name>_quartiles`` for each of ``values``, all from the same pass."""
-    arrays = {f"{name}_quartiles": sql for name, sql in values.items()}
-    return per_group.with_quantiles(rows, arrays, QUARTILES)
+def _with_reach(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return derive(
+        rows, **{f"{name}_reach": fence_reach(f"{name}_quartiles[1]", f"{name}_quartiles[2]") for name in columns}
+    )
+
+
+def with_quartiles(rows: DataFrame, per_group: PerGroup, columns: Sequence[str]) -> DataFrame:
+    """Add each group's ``<column>_quartiles`` and ``<column>_reach``, which the formulas below use."""
+    quartiles = {f"{column}_quartiles": column for column in columns}
+    return _with_reach(per_group.with_quantiles(rows, quartiles, QUARTILES), columns)
+
+
+def column_fences(column: str) -> tuple[Sql, Sql]:
+    """A column's lower and upper fence."""
+    return f"{column}_quartiles[1] - {column}_reach", f"{column}_quartiles[2] + {column}_reach"
 
 
-def with_ranges(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """From each column's quartiles, add its fences and the range ``_low`` to ``_high`` inside them."""
-    fenced, ranges = {}, {}
-    for column in columns:
-        lower, upper, quartiles = f"{column}_lower_fence", f"{column}_upper_fence", f"{column}_quartiles"
-        fenced[lower], fenced[upper] = fences(f"{quartiles}[1]", f"{quartiles}[2]")
-        ranges[f"{column}_low"] = f"greatest({quartiles}[0], {lower})"
-        ranges[f"{column}_high"] = f"least({quartiles}[3], {upper})"
-    return derive(derive(rows, **fenced), **ranges)
+def scale_range(column: str) -> tuple[Sql, Sql]:
+    """The lowest and highest value that a column has once it is clipped."""
+    lower, upper = column_fences(column)
+    return f"greatest({column}_quartiles[0], {lower})", f"least({column}_quartiles[3], {upper})"
 
 
 def clipped(column: str) -> Sql:
-    """The column's value moved inside its range. Null stays null."""
-    return f"IF({column} IS NULL, NULL, {clamp(column, f'{column}_low', f'{column}_high')})"
+    """The column's value moved inside the fences. Null stays null."""
+    return f"IF({column} IS NULL, NULL, {clamp(f'double({column})', *column_fences(column))})"
 
 
 def scaled(column: str) -> Sql:
     """Where the clipped value lies in its range. Null cells and constant columns give 0."""
-    low, high = f"{column}_low", f"{column}_high"
-    position = f"({clamp(column, low, high)} - {low}) / ({high} - {low})"
-    return f"IF({column} IS NOT NULL AND {high} - {low} > {EPSILON}, {position}, 0D)"
+    low, high = scale_range(column)
+    width = f"IF({high} - {low} > {EPSILON}, {high} - {low}, NULL)"
+    return clamp(f"({column} - {low}) / {width}", "0D", "1D")
 
 
 def scale(rows: DataFrame, per_group: PerGroup, columns: Sequence[str]) -> DataFrame:
-    """Add ``<column>_clipped`` and ``<column>_norm``, by the statistics of each row's own group."""
-    measured = with_quartiles(per_group.pin(rows), per_group, {column: column for column in columns})
-    return derive(
-        with_ranges(measured, columns),
-        **{f"{column}_clipped": clipped(column) for column in columns},
-        **{f"{column}_norm": scaled(column) for column in columns},
-    )
+    """Add ``<column>_norm``, by the statistics of each row's own group."""
+    measured = with_quartiles(per_group.pin(rows), per_group, columns)
+    return derive(measured, **{f"{column}_norm": scaled(column) for column in columns})
+
+
+def winsorize(rows: DataFrame, per_group: PerGroup, columns: Sequence[str]) -> DataFrame:
+    """Add ``<column>_clipped``, by the fences of each row's own group."""
+    measured = with_quartiles(per_group.pin(rows), per_group, columns)
+    return derive(measured, **{f"{column}_clipped": clipped(column) for column in columns})
 
 
 def outlier_fences(rows: DataFrame, per_group: PerGroup, columns: Sequence[str]) -> DataFrame:
@@ -72,19 +78,12 @@ def outlier_fences(rows: DataFrame, per_group: PerGroup, columns: Sequence[str])
         struct(
             heading=literal(HEADINGS[column]),
             value_count=f"{column}_count",
-            scale_quartiles=f"{column}_quartiles",
+            value_quartiles=f"{column}_quartiles",
         )
         for column in columns
     )
     listed = groups.selectExpr(per_group.key, f"inline({per_column})").where("value_count > 0")
-    return with_ranges(listed, ["scale"]).selectExpr(
-        per_group.key,
-        "heading",
-        "value_count",
-        "scale_quartiles[1] AS q1",
-        "scale_quartiles[2] AS q3",
-        "scale_lower_fence AS lower_fence",
-        "scale_upper_fence AS upper_fence",
-        "scale_low",
-        "scale_high",
-    )
+    names = ("q1", "q3", "lower_fence", "upper_fence", "scale_low", "scale_high")
+    formulas = ("value_quartiles[1]", "value_quartiles[2]", *column_fences("value"), *scale_range("value"))
+    described = derive(_with_reach(listed, ["value"]), **dict(zip(names, formulas, strict=True)))
+    return described.drop("value_quartiles", "value_reach")

@@ -6,20 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from doordrop.categories import NO_HISTORY_PRESET
-from doordrop.functions.sql import (
-    EPSILON,
-    Sql,
-    array,
-    derive,
-    first_match,
-    literal,
-    lookup,
-    one_of,
-    struct,
-    summarize,
-)
+from doordrop.functions.sql import EPSILON, Sql, array, derive, first_match, literal, lookup, one_of, struct, summarize
 from doordrop.operators.groups import PerGroup
-from doordrop.operators.joins import salted_join
+from doordrop.operators.joins import SaltedJoin
 from doordrop.operators.profiles import MEDIAN, leading_values, learned_ideals, match_score
 from doordrop.operators.roi import RATE_INPUTS, ROUTE_KEY, per_campaign, sums, with_rates
 from doordrop.operators.scoring import BEST_FIRST, TERMS, scaled_headings, weighted_sum, with_terms
@@ -45,13 +34,14 @@ def score_scenarios(
 ) -> DataFrame:
     """Rescore and rerank each run under every weighting tried on it. Its other settings stay."""
     weightings = _weightings(runs, scenarios, scenario_weights)
+    join = SaltedJoin("upload_id", route_rows, scenarios)
     kept = ("row_no", "upload_id", *columns)
 
     def rank(routes: DataFrame, per_upload: PerGroup) -> DataFrame:
-        terms = routes.selectExpr(*kept, "status", *(f"{sql} AS {name}_term" for name, sql in TERMS.items()))
-        tried = salted_join(terms, weightings, "upload_id", "row_no", sized_like=(route_rows, scenarios))
-        composite = weighted_sum("term_weights", [f"{name}_term" for name in TERMS])
-        scored = tried.selectExpr("scenario_id", *kept, "status", f"{composite} AS composite_score")
+        carried = (f"route.{column}" for column in columns)
+        terms = routes.selectExpr("row_no", "upload_id", *carried, "status", "norms", "match_score")
+        tried = join(terms, weightings, "row_no")
+        scored = tried.selectExpr("scenario_id", *kept, "status", f"{weighted_sum('term_weights')} AS composite_score")
         return per_upload.with_rank(scored, "route_rank", [*BEST_FIRST, "row_no"], within=["scenario_id"])
 
     return with_terms(route_rows, runs, rank, columns).withColumnRenamed("group_size", "route_count")
@@ -88,8 +78,8 @@ def rank_stability(scenario_scores: DataFrame) -> DataFrame:
 
 def backtest(scenario_scores: DataFrame, campaigns: DataFrame, summary: DataFrame) -> DataFrame:
     """The real results, per campaign file, of the routes that each scenario puts in its top quarter."""
-    picks = scenario_scores.where(_IN_TOP_QUARTER).select("upload_id", "scenario_id", "geocode").distinct()
-    results = per_campaign(materialize(picks), campaigns, "scenario_id, geocode").join(summary, ROUTE_KEY, "left")
+    picks = materialize(scenario_scores.where(_IN_TOP_QUARTER).select("upload_id", "scenario_id", "geocode").distinct())
+    results = per_campaign(picks, campaigns)(picks).join(summary, ROUTE_KEY, "left")
     totals = summarize(
         results.withColumnRenamed("upload_id", "roi_upload_id"),
         ["scenario_id", "roi_upload_id"],
@@ -126,29 +116,27 @@ def _candidate_scores(
     reports = derive(
         runs.where(f"size({AVAILABLE_DRIVERS}) > 0"), scaled=scaled_headings(literal(headings(PREDICTORS)))
     )
-    facts = [
-        *(f"{_preset_weights(name, presets)} AS {column}" for name, column in weights.items()),
-        *(f"{has(driver)} AS learns_{driver}" for driver in DRIVERS),
-    ]
+    facts = {column: _preset_weights(name, presets) for name, column in weights.items()}
+    facts["learns"] = struct(**{driver: has(driver) for driver in DRIVERS})
 
     def blend(routes: DataFrame, per_upload: PerGroup) -> DataFrame:
-        leading, ideals = {}, {}
+        leading = {}
         for driver in DRIVERS:
-            leading |= leading_values(driver, f"{driver}_quartiles[2]")
-            ideals |= {f"{driver}_{name}": sql for name, sql in learned_ideals(driver).items()}
+            leading |= leading_values(driver, f"{driver} >= {driver}_quartiles[2]")
+        ideals = {f"{driver}_ideals": learned_ideals(driver) for driver in DRIVERS}
         routes = derive(per_upload.with_quantiles(routes, leading, [MEDIAN]), **ideals)
         routes = derive(
             routes,
-            **{f"match_{d}": f"IF(learns_{d}, coalesce({match_score(d)}, 0D), NULL)" for d in DRIVERS},
+            **{f"match_{d}": f"IF(learns.{d}, coalesce({match_score(f'{d}_ideals')}, 0D), NULL)" for d in DRIVERS},
             **{f"{w}_rest": weighted_sum(w, [TERMS[name] for name in SCALABLE]) for w in weights.values()},
         )
         scores = (
             f"{weights[c.preset]}_rest + {weights[c.preset]}[{len(SCALABLE)}] * match_{c.driver} AS {c.column}"
             for c in candidates
         )
-        return routes.selectExpr("upload_id", "row_no", *columns, *scores)
+        return routes.selectExpr("upload_id", "row_no", *(f"route.{column}" for column in columns), *scores)
 
-    return with_terms(route_rows, reports, blend, columns, facts), candidates
+    return with_terms(route_rows, reports, blend, columns, **facts), candidates
 
 
 def _preset_weights(name: str, presets: Sequence[Preset]) -> Sql:

@@ -4,28 +4,29 @@ A *run* is an accepted report together with its settings. All statistics are the
 never affect each other.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from doordrop.categories import DEFAULT_PRESET, SCORES_VEHICLES
-from doordrop.functions.sql import Sql, array, derive, first_match, literal, total
+from doordrop.functions.sql import Sql, array, derive, first_match, literal, struct, total
 from doordrop.operators.derived import PENETRATION_SCORE
 from doordrop.operators.eligibility import INCLUDED, LIMIT_FACTS, mark_eligibility
 from doordrop.operators.groups import PerGroup, by_group_size
 from doordrop.operators.profiles import (
-    DRIVER_VALUE,
     PROFILE_FACTS,
     attribute_values,
     match_score,
+    own_driver,
     with_ideals,
     with_profile_settings,
 )
-from doordrop.operators.scaling import scale, scaled, with_quartiles, with_ranges
-from doordrop.operators.specs import LIMITS, has
+from doordrop.operators.scaling import column_fences, scaled, with_quartiles
+from doordrop.operators.specs import has
 from doordrop.operators.weights import effective_weights, kept_totals, term_weights
 from doordrop.schema import (
     COMPONENTS,
+    DRIVERS,
     HEADINGS,
     PENETRATION_INPUTS,
     PREDICTORS,
@@ -42,14 +43,17 @@ RANKING_COLUMNS = ("row_no", "geocode", "composite_score", "status", "penetratio
 
 # What each component contributes per unit of weight. Nearer is better, so distance is inverted, and
 # a route without a distance earns full credit.
-TERMS = {column: f"coalesce({column}_norm, 0D)" for column in SCALABLE} | {
-    "distance_miles": "(1 - distance_miles_norm)",
+TERMS = {column: f"coalesce(norms.{column}, 0D)" for column in SCALABLE} | {
+    "distance_miles": "(1D - norms.distance_miles)",
     "match_score": "coalesce(match_score, 0D)",
 }
 
 # Included routes first, then the best score. Nine decimals keep rounding noise from breaking ties.
 BEST_FIRST = (f"status != '{INCLUDED}'", "-floor(composite_score * 1e9 + 0.5D)")
 
+_ROW_COLUMNS = (*ROUTE_HEADERS, "penetration_score", "vehicle_score", "penetration_flag")
+_LEADS = f"{own_driver()} >= {own_driver('{}_quartiles[2]')}"
+
 
 def plan_runs(accepted: DataFrame, presets: Sequence[Preset]) -> DataFrame:
     """Add to accepted reports their profile settings, ``scaled`` headings and ``term_weights``.
@@ -93,25 +97,21 @@ def with_terms(
     runs: DataFrame,
     finish: Callable[[DataFrame, PerGroup], DataFrame],
     carry: Sequence[str] = (),
-    facts: Sequence[Sql] = (),
+    **facts: Sql,
 ) -> DataFrame:
     """Work out everything that a score is made of, and hand the routes to ``finish``.
 
-    They then have their clean inputs, the route columns named in ``carry``, status and flag, each
-    scaled column's quartiles, fences and ``_norm`` value, the ideals, the match score and any
-    ``facts`` of their run. ``finish`` runs while each upload's rows are still together, so ranking
-    them takes no further shuffle.
+    They then have their ``status``, the clean values and quartiles of the scalable columns, the
+    structs ``norms``, ``fences`` and ``ideals``, the ``match_score`` and the ``facts`` of their run.
+    The clean columns named in ``carry`` are in the struct ``route``, which the windows copy as one
+    value. ``finish`` runs while each upload's rows are still together, so ranking them takes no
+    further shuffle.
     """
 
     def build(rows: DataFrame, per_upload: PerGroup) -> DataFrame:
-        values = {column: f"IF(scales_{column}, {column}, NULL)" for column in SCALABLE}
-        routes = _measure(rows, runs, per_upload, facts)
-        routes = with_quartiles(routes, per_upload, values | {"driver_value": "driver_value"})
-        routes = with_ranges(with_ideals(routes, per_upload, "driver_value_quartiles[2]"), SCALABLE)
-        norms = {f"{name}_norm": f"IF(scales_{name}, {scaled(name)}, NULL)" for name in SCALABLE}
-        # Reports always show this one, as 0 where the file lacks its inputs.
-        norms["penetration_score_norm"] = scaled("penetration_score")
-        return finish(derive(routes, **norms, match_score=match_score()), per_upload)
+        routes = with_quartiles(_measure(rows, runs, per_upload, carry, facts), per_upload, SCALABLE)
+        routes = with_ideals(derive(routes, norms=_norms(), fences=_fences(), leads=_LEADS), per_upload)
+        return finish(derive(routes, match_score=match_score()), per_upload)
 
     return by_group_size(_inputs(route_rows, carry), "upload_id", build)
 
@@ -122,23 +122,32 @@ def _inputs(route_rows: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
 
 
 def _measure(
-    route_rows: DataFrame, runs: DataFrame, per_upload: PerGroup, facts: Sequence[Sql] = ()
+    route_rows: DataFrame, runs: DataFrame, per_upload: PerGroup, carry: Sequence[str], facts: Mapping[str, Sql]
 ) -> DataFrame:
     """All that follows from a single raw row and the settings of its run."""
+    scales = struct(**{name: f"array_contains(scaled, {literal(HEADINGS[name])})" for name in SCALABLE})
+    facts = {"term_weights": "term_weights", "scales": scales, **facts}
     settings = runs.selectExpr(
-        "upload_id",
-        "term_weights",
-        *facts,
-        *PROFILE_FACTS,
-        *LIMIT_FACTS,
-        *(f"array_contains(scaled, {literal(HEADINGS[name])}) AS scales_{name}" for name in SCALABLE),
+        "upload_id", *PROFILE_FACTS, *LIMIT_FACTS, *(f"{sql} AS {name}" for name, sql in facts.items())
     )
     routes = derive(
         mark_eligibility(attribute_values(per_upload.attach(route_rows, settings))),
-        penetration_score=f"IF(scales_penetration_score, {PENETRATION_SCORE}, NULL)",
-        driver_value=DRIVER_VALUE,
+        penetration_score=f"IF(scales.penetration_score, {PENETRATION_SCORE}, NULL)",
     )
-    return per_upload.pin(routes.drop(*LIMITS))
+    profile = ("category", "comparable", "ideals", "driver_no", "children")
+    packed = [f"struct({', '.join(carry)}) AS route"] if carry else []
+    return per_upload.pin(routes.selectExpr("upload_id", "row_no", "status", *SCALABLE, *profile, *facts, *packed))
+
+
+def _norms() -> Sql:
+    """Null for a column that the run doesn't scale; but reports always show the penetration score's."""
+    unscaled = {"penetration_score": "0D"}
+    return struct(**{name: f"IF(scales.{name}, {scaled(name)}, {unscaled.get(name, 'NULL')})" for name in SCALABLE})
+
+
+def _fences() -> Sql:
+    """Per scaled column, an array of its lower and upper fence."""
+    return struct(**{name: f"IF(scales.{name}, {array(column_fences(name))}, NULL)" for name in SCALABLE})
 
 
 def weighted_sum(weights: Sql, terms: Sequence[Sql] = tuple(TERMS.values())) -> Sql:
@@ -149,31 +158,38 @@ def weighted_sum(weights: Sql, terms: Sequence[Sql] = tuple(TERMS.values())) ->
 def score(route_rows: DataFrame, runs: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     """Score and rank the routes of planned runs.
 
-    Returns ``upload_id``, ``row_no``, ``composite_score``, ``status``, ``route_rank``, the upload's
-    ``route_count``, and the further ``columns`` of :func:`with_terms` that the caller asks for.
+    Returns ``upload_id``, ``row_no``, ``composite_score``, ``status``, ``route_rank`` and the upload's
+    ``route_count``. ``columns`` adds any column that has a report heading, ``ideals`` or ``fences``.
     """
-    kept = dict.fromkeys(("upload_id", "row_no", *columns, "composite_score", "status"))
+    wanted = list(dict.fromkeys(("upload_id", "row_no", *columns, "composite_score", "status")))
+    carry = [column for column in wanted if column in _ROW_COLUMNS]
+    sources = {f"{name}_norm": f"norms.{name}" for name in SCALABLE} | {name: f"route.{name}" for name in carry}
+    packed = dict.fromkeys(sources.get(column, column).partition(".")[0] for column in wanted)
 
     def rank(routes: DataFrame, per_upload: PerGroup) -> DataFrame:
-        scored = derive(routes, composite_score=weighted_sum("term_weights")).selectExpr(*kept)
+        scored = derive(routes, composite_score=weighted_sum("term_weights")).selectExpr(*packed)
         return per_upload.with_rank(scored, "route_rank", [*BEST_FIRST, "row_no"])
 
-    return with_terms(route_rows, runs, rank, columns).withColumnRenamed("group_size", "route_count")
+    return with_terms(route_rows, runs, rank, carry).selectExpr(
+        *(f"{sources.get(column, column)} AS {column}" for column in wanted), "route_rank", "group_size AS route_count"
+    )
 
 
-def route_terms(route_rows: DataFrame, runs: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+def route_terms(route_rows: DataFrame, runs: DataFrame) -> DataFrame:
     """Each route's ``composite_score``, unranked, and its ``terms`` in the order of ``COMPONENTS``."""
 
     def finish(routes: DataFrame, _: PerGroup) -> DataFrame:
         return routes.selectExpr(
             "upload_id",
             "row_no",
-            *columns,
+            "route.geocode",
+            "category",
+            "match_score",
             f"{array(TERMS.values())} AS terms",
             f"{weighted_sum('term_weights')} AS composite_score",
         )
 
-    return with_terms(route_rows, runs, finish, columns)
+    return with_terms(route_rows, runs, finish, ["geocode"])
 
 
 def contributions(route_rows: DataFrame, runs: DataFrame) -> DataFrame:
@@ -200,14 +216,14 @@ def score_pooled(route_rows: DataFrame, runs: DataFrame) -> DataFrame:
     kept = ("upload_id", "row_no", "category")
 
     def match(rows: DataFrame, per_upload: PerGroup) -> DataFrame:
-        routes = _measure(rows, pooling, per_upload)
-        routes = with_quartiles(routes, per_upload, {"driver_value": "driver_value"})
-        return with_ideals(routes, per_upload, "driver_value_quartiles[2]").selectExpr(
+        routes = with_quartiles(_measure(rows, pooling, per_upload, (), {}), per_upload, DRIVERS)
+        return with_ideals(derive(routes, leads=_LEADS), per_upload).selectExpr(
             *kept, *SCALABLE, f"{match_score()} AS match_score", "term_weights", "status"
         )
 
     def rank(routes: DataFrame, per_category: PerGroup) -> DataFrame:
-        scored = scale(routes, per_category, SCALABLE).selectExpr(
+        norms = struct(**{name: scaled(name) for name in SCALABLE})
+        scored = derive(with_quartiles(routes, per_category, SCALABLE), norms=norms).selectExpr(
             *kept, f"{weighted_sum('term_weights')} AS composite_score", "status"
         )
         order = [*BEST_FIRST, "upload_id", "row_no"]

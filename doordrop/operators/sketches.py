@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from doordrop.functions.sql import Sql, array, derive, literal, struct, summarize
 from doordrop.operators.cleaning import clean_routes
 from doordrop.operators.derived import VEHICLE_FACTS
-from doordrop.operators.joins import salted_join
+from doordrop.operators.joins import SaltedJoin
 from doordrop.operators.profiles import (
     MEDIAN,
     TOP_QUARTILE,
@@ -16,7 +16,7 @@ from doordrop.operators.profiles import (
     list_profiles,
     profile_inputs,
 )
-from doordrop.operators.scaling import fences
+from doordrop.operators.scaling import fence_reach
 from doordrop.schema import DRIVERS, HEADINGS, PREDICTORS
 from doordrop.sources.scratch import materialize
 
@@ -44,10 +44,9 @@ def approx_outlier_fences(routes: DataFrame) -> DataFrame:
         for name in PREDICTORS
     )
     listed = summarize(routes, ["upload_id"], columns=per_predictor).selectExpr("upload_id", "inline(columns)")
-    lower, upper = fences("quartiles[0]", "quartiles[1]")
-    return derive(
-        listed.where("value_count > 0"), q1="quartiles[0]", q3="quartiles[1]", lower_fence=lower, upper_fence=upper
-    ).drop("quartiles")
+    estimates = derive(listed.where("value_count > 0"), q1="quartiles[0]", q3="quartiles[1]").drop("quartiles")
+    reach = fence_reach("q1", "q3")
+    return derive(estimates, lower_fence=f"q1 - {reach}", upper_fence=f"q3 + {reach}")
 
 
 def approx_driver_profiles(route_rows: DataFrame, jobs: DataFrame) -> DataFrame:
@@ -56,13 +55,13 @@ def approx_driver_profiles(route_rows: DataFrame, jobs: DataFrame) -> DataFrame:
     for driver in DRIVERS:
         sketched[f"{driver}_threshold"] = f"{_quantiles(driver, [TOP_QUARTILE])}[0]"
         sketched[f"{driver}_values"] = f"count({driver})"
-        leading |= leading_values(driver, f"{driver}_threshold")
+        leading |= leading_values(driver, f"{driver} >= {driver}_threshold")
     # A sketch depends on the order of merging, so the thresholds are fixed before they are used.
     thresholds = materialize(
         summarize(clean_routes(route_rows.select("upload_id", *DRIVERS)), ["upload_id"], **sketched)
     )
     facts = jobs.selectExpr("upload_id", *VEHICLE_FACTS).join(thresholds, "upload_id")
-    routes = salted_join(profile_inputs(route_rows), facts, "upload_id", "row_no", (route_rows, jobs))
+    routes = SaltedJoin("upload_id", route_rows, jobs)(profile_inputs(route_rows), facts, "row_no")
     medians = summarize(
         attribute_values(routes),
         ["upload_id"],

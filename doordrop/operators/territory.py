@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from doordrop.functions.sql import EPSILON, Sql, derive, literal, summarize
 from doordrop.operators.components import connected_components
 from doordrop.operators.groups import PerGroup, by_group_size
-from doordrop.operators.joins import salted_join
+from doordrop.operators.joins import SaltedJoin
 from doordrop.sources.scratch import materialize
 
 MIN_OVERLAP = 0.5
@@ -49,7 +49,8 @@ class Territories:
     def similar(self, min_overlap: float) -> DataFrame:
         """The pairs of distinct territories, ``small`` and ``large``, that overlap at least so much."""
         candidates = materialize(self._candidates(min_overlap))
-        probes = salted_join(self.members.selectExpr("territory AS small", "geocode"), candidates, "small", "geocode")
+        members = self.members.selectExpr("territory AS small", "geocode")
+        probes = SaltedJoin("small", members, candidates)(members, candidates, "geocode")
         shared = probes.join(self.members.selectExpr("territory AS large", "geocode"), ["large", "geocode"])
         counted = summarize(shared, ["small", "large", "small_size", "large_size"], shared_count="count(*)")
         return counted.where(f"{_overlap('small_size', 'large_size')} >= {literal(float(min_overlap))}")
@@ -92,7 +93,7 @@ def overlapping_uploads(routes: DataFrame, min_overlap: float = MIN_OVERLAP) ->
         return territories.uploads.selectExpr(f"territory AS {side}", f"struct(upload_id, size) AS {side}_upload")
 
     halves = materialize(links.join(uploads_as("small"), "small"))
-    pairs = salted_join(halves, uploads_as("large"), "large", "small_upload").where(
+    pairs = SaltedJoin("large", halves, uploads_as("large"))(halves, uploads_as("large"), "small_upload").where(
         "small != large OR small_upload < large_upload"
     )
     return derive(pairs, a="least(small_upload, large_upload)", b="greatest(small_upload, large_upload)").selectExpr(

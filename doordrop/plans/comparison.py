@@ -9,11 +9,12 @@ from doordrop.functions.sql import summarize
 from doordrop.operators import comparison
 from doordrop.operators.audits import AUDIT_COLUMNS, audit_summary
 from doordrop.operators.dashboard import DASHBOARD_COLUMNS, dashboard
+from doordrop.operators.joins import of_uploads
 from doordrop.operators.layout import placed_columns, with_headings
 from doordrop.operators.profiles import profile_notes
 from doordrop.operators.runs import score_runs
 from doordrop.operators.scoring import score
-from doordrop.plans.inputs import cleaned_routes, of_uploads, planned_runs
+from doordrop.plans.inputs import cleaned_routes, planned_runs
 from doordrop.session import concurrently
 from doordrop.sources.scratch import materialize
 from doordrop.sources.store import Store, output_folder
@@ -26,8 +27,8 @@ class _PairedRuns:
     """The runs that some pair names, scored once with the given route columns."""
 
     def __init__(self, tables: Tables, columns: Sequence[str]):
-        scored = score_runs(_paired_rows(tables), planned_runs(tables), ("geocode", *columns))
-        self.routes, self.runs = scored.routes, scored.runs
+        self.scored = score_runs(_paired_rows(tables), planned_runs(tables), ("geocode", *columns))
+        self.routes, self.runs = self.scored.routes, self.scored.runs
         self.placed = placed_columns(tables.layouts)
         self.pairs = materialize(
             comparison.comparable_pairs(tables.run_pairs, with_headings(self.runs, tables.layouts))
@@ -37,7 +38,7 @@ class _PairedRuns:
         return comparison.compare_routes(self.routes, self.pairs, self.placed)
 
     def summary_diffs(self) -> DataFrame:
-        audit = materialize(audit_summary(self.routes, self.runs))
+        audit = materialize(audit_summary(self.scored.clipped_cells(), self.runs))
         return comparison.diff_summaries(profile_notes(self.runs), audit, self.pairs)
 
     def dashboard_diffs(self) -> DataFrame:

@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from doordrop.operators import dashboard
 from doordrop.operators.brackets import BRACKET_STARTS, bracket_series
 from doordrop.operators.dashboard import DASHBOARD_COLUMNS, METRICS
+from doordrop.operators.groups import PerGroup
 from doordrop.operators.runs import score_runs
-from doordrop.operators.scoring import score
+from doordrop.operators.scoring import score, weighted_sum, with_terms
 from doordrop.operators.specs import score_uploads
 from doordrop.plans.inputs import cleaned_routes, planned_runs
 from doordrop.sources.store import Store, output_folder
@@ -67,5 +68,9 @@ def _one_series(tables: Tables, series: str, *columns: str) -> DataFrame:
 def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each run's scores are distributed, in twenty equal bins."""
     tables = Tables(spark, data_dir)
-    scored = score_runs(tables.route_rows, planned_runs(tables), columns=())
-    return dashboard.score_histogram(scored.routes, scored.runs)
+
+    def count(routes: DataFrame, per_upload: PerGroup) -> DataFrame:
+        scores = routes.selectExpr("upload_id", f"{weighted_sum('term_weights')} AS composite_score")
+        return dashboard.score_histogram(per_upload.pin(scores), per_upload)
+
+    return with_terms(tables.route_rows, planned_runs(tables), count)

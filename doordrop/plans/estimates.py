@@ -25,7 +25,7 @@ def approx_driver_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_score_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """What counts as a good score in each category: percentiles over all of its runs."""
     tables = Tables(spark, data_dir)
-    return sketches.approx_score_cutoffs(route_terms(tables.route_rows, planned_runs(tables), ["category"]))
+    return sketches.approx_score_cutoffs(route_terms(tables.route_rows, planned_runs(tables)))
 
 
 def approx_market_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

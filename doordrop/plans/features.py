@@ -1,6 +1,6 @@
 """The parts of a score, each on its own: scaled columns, derived scores, profiles and filters."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,7 +9,7 @@ from doordrop.operators import eligibility, profiles, scaling
 from doordrop.operators.cleaning import clean_routes
 from doordrop.operators.derived import PENETRATION_SCORE, VEHICLE_FACTS, VEHICLE_SCORE
 from doordrop.operators.groups import PerGroup, by_group_size
-from doordrop.operators.joins import salted_join
+from doordrop.operators.joins import SaltedJoin
 from doordrop.operators.screening import accepted_reports
 from doordrop.operators.specs import score_uploads
 from doordrop.plans.inputs import cleaned_routes, profile_jobs, score_jobs
@@ -30,18 +30,18 @@ def outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def winsorize_predictors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every predictor in its own unit with outliers moved to the fences, for use in other models."""
-    return _scaled_predictors(Tables(spark, data_dir), "clipped")
+    return _per_predictor(Tables(spark, data_dir), scaling.winsorize, "clipped")
 
 
 def scale_predictors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every predictor clipped and scaled to between 0 and 1 within its own report."""
-    return _scaled_predictors(Tables(spark, data_dir), "norm")
+    return _per_predictor(Tables(spark, data_dir), scaling.scale, "norm")
 
 
-def _scaled_predictors(tables: Tables, version: str) -> DataFrame:
+def _per_predictor(tables: Tables, operator: Callable[..., DataFrame], suffix: str) -> DataFrame:
     def build(rows: DataFrame, per_upload: PerGroup) -> DataFrame:
-        scaled = scaling.scale(clean_routes(rows), per_upload, PREDICTORS)
-        return scaled.select("upload_id", "row_no", *(f"{name}_{version}" for name in PREDICTORS))
+        routes = operator(clean_routes(rows), per_upload, PREDICTORS)
+        return routes.select("upload_id", "row_no", *(f"{name}_{suffix}" for name in PREDICTORS))
 
     return by_group_size(tables.route_rows.select("upload_id", "row_no", *PREDICTORS), "upload_id", build)
 
@@ -116,5 +116,5 @@ def eligibility_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     limits = score_jobs(tables).selectExpr("upload_id", *eligibility.LIMIT_FACTS)
     routes = cleaned_routes(tables, *_LIMITED, "selected")
-    limited = salted_join(routes, limits, "upload_id", "row_no", sized_like=(tables.route_rows, tables.uploads))
+    limited = SaltedJoin("upload_id", tables.route_rows, tables.uploads)(routes, limits, "row_no")
     return eligibility.eligibility_funnel(limited, limits)

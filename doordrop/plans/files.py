@@ -6,6 +6,7 @@ Once decoded, a file is an upload like any other, and its ``file_id`` serves as
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from doordrop.functions.labels import file_format
 from doordrop.operators.runs import ScoredRuns
@@ -15,11 +16,46 @@ from doordrop.plans.saved import saved_runs, write_roi, write_runs
 from doordrop.schema import MAILING_HEADERS, ROUTE_HEADERS
 from doordrop.session import concurrently
 from doordrop.sources.files import DecodedFiles, decode_files
+from doordrop.sources.folders import Folder
 from doordrop.sources.scratch import materialize
 from doordrop.sources.store import Store, output_folder
 from doordrop.sources.tables import Tables
 
 
+def drop_off_files(
+    spark: SparkSession,
+    data_dir: str,
+    files: str,
+    category: str | None = None,
+    preset: str | None = None,
+    job_spec: str | None = None,
+    parent_id: int | None = None,
+) -> DataFrame:
+    """Add loose files to the table ``inbox_files``, and return the id that each one got.
+
+    They are route reports, or with ``parent_id`` campaign files. An id is a digest of the file and its
+    job, so dropping off the same again adds nothing.
+    """
+    job = {
+        "kind": F.lit("score" if parent_id is None else "roi"),
+        "parent_id": F.lit(parent_id).cast("bigint"),
+        "category": F.lit(category).cast("string"),
+        "preset": F.lit(preset).cast("string"),
+        "input_ref": F.col("path"),
+        "job_spec": F.lit(job_spec).cast("string"),
+        "file_bytes": F.col("content"),
+    }
+    dropped = spark.read.format("binaryFile").load(files).withColumns(job).selectExpr(
+        f"shiftrightunsigned(xxhash64({', '.join(job)}), 1) AS file_id",
+        *job,
+        "convert_timezone('UTC', localtimestamp()) AS created_at",
+    )
+    inbox = Folder(spark, str(data_dir)) / "inbox_files.parquet"
+    new = dropped.join(Tables(spark, data_dir).inbox_files, "file_id", "anti") if inbox.exists() else dropped
+    new.write.mode("append").parquet(inbox.path)
+    return dropped.select("file_id", "input_ref")
+
+
 def scan_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered rows of every readable CSV file, as lists of cells."""
     return decode_files(_of_format(Tables(spark, data_dir), "csv")).rows()

@@ -11,11 +11,6 @@ from doordrop.operators.specs import parse_specs, roi_uploads, score_uploads
 from doordrop.sources.tables import Tables
 
 
-def of_uploads(rows: DataFrame, uploads: DataFrame) -> DataFrame:
-    """The rows whose ``upload_id`` is in ``uploads``."""
-    return rows.join(uploads.select("upload_id"), "upload_id", "semi")
-
-
 def parents_of(uploads: DataFrame) -> DataFrame:
     """The ``upload_id`` of the report that each campaign file among ``uploads`` measures."""
     return roi_uploads(uploads).selectExpr("parent_id AS upload_id")

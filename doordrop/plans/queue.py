@@ -5,7 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from doordrop.functions.sql import Sql, derive, literal, summarize
-from doordrop.plans.inputs import of_uploads, parents_of
+from doordrop.operators.joins import of_uploads
+from doordrop.plans.inputs import parents_of
 from doordrop.plans.saved import saved_runs, write_roi, write_runs
 from doordrop.sources.folders import Folder
 from doordrop.sources.scratch import materialize

@@ -7,16 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from doordrop.operators import roi
 from doordrop.operators.brackets import BRACKET_STARTS
 from doordrop.operators.cleaning import clean_mailings
+from doordrop.operators.joins import of_uploads
 from doordrop.operators.scoring import score
-from doordrop.plans.inputs import (
-    accepted_campaigns,
-    cleaned_routes,
-    of_uploads,
-    parents_of,
-    planned_runs,
-    summarized,
-)
+from doordrop.plans.inputs import accepted_campaigns, cleaned_routes, parents_of, planned_runs, summarized
 from doordrop.plans.saved import save_missing_parents, write_roi
+from doordrop.sources.scratch import materialize
 from doordrop.sources.store import Store, output_folder
 from doordrop.sources.tables import Tables
 
@@ -45,7 +40,9 @@ def roi_revenue_by_bracket(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue by bracket for each ROI report, so that clients without spend history get one too."""
     tables = Tables(spark, data_dir)
     routes = cleaned_routes(tables, "geocode", *BRACKET_STARTS, "total_spend")
-    return roi.revenue_brackets(routes, accepted_campaigns(tables), summarized(tables.mailings))
+    campaigns = materialize(accepted_campaigns(tables))
+    repeated = roi.per_campaign(routes, campaigns)(routes, "row_no")
+    return roi.revenue_brackets(repeated, campaigns, summarized(tables.mailings))
 
 
 def roi_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,13 +12,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from doordrop.errors import ErrorCode, JobError
-from doordrop.operators.audits import audit_details, audit_summary
-from doordrop.operators.profiles import profile_notes, scored_profiles
-from doordrop.operators.roi import MEASURED_COLUMNS, attach_results
+from doordrop.operators.joins import of_uploads
+from doordrop.operators.roi import MEASURED_COLUMNS, per_campaign, with_results
 from doordrop.operators.runs import ScoredRuns, describe_runs, ranked_routes, run_warnings
 from doordrop.operators.scoring import RANKING_COLUMNS, plan_runs
 from doordrop.operators.screening import screen_campaigns, screen_reports
-from doordrop.plans.inputs import of_uploads, parents_of, summarized
+from doordrop.plans.inputs import parents_of, summarized
 from doordrop.session import concurrently
 from doordrop.settings import Preset
 from doordrop.sources.store import Batch, Store
@@ -34,16 +33,6 @@ def rejected(screened: DataFrame, verdict: Sequence[str]) -> DataFrame:
     return screened.where("NOT accepted").select(*verdict).drop("accepted")
 
 
-def supporting_tables(scored: ScoredRuns) -> dict[str, DataFrame]:
-    """What explains a run's scores: its audits, profile notes and learned profiles."""
-    return {
-        "audit": audit_summary(scored.routes, scored.runs),
-        "clipped": audit_details(scored.routes),
-        "notes": profile_notes(scored.runs),
-        "profiles": scored_profiles(scored.routes, scored.runs),
-    }
-
-
 def write_runs(
     batch: Batch, uploads: DataFrame, route_rows: DataFrame, presets: Sequence[Preset]
 ) -> ScoredRuns:
@@ -94,5 +83,5 @@ def write_roi(batch: Batch, uploads: DataFrame, mailings: DataFrame, parents: Sc
         campaigns=summarized(of_uploads(mailings, campaigns)), rejected=rejected(jobs, CAMPAIGN_VERDICT)
     )
     ranking = parents.routes.select("upload_id", *RANKING_COLUMNS)
-    measured = attach_results(ranking, campaigns, written["campaigns"])
+    measured = with_results(per_campaign(ranking, campaigns)(ranking, "row_no"), written["campaigns"])
     batch.write("routes", measured.select("upload_id", *MEASURED_COLUMNS))

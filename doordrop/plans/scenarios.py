@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from doordrop.operators import balancing, scenarios
+from doordrop.operators.joins import of_uploads
 from doordrop.operators.scoring import route_terms
 from doordrop.operators.weight_recovery import recover_weights
-from doordrop.plans.inputs import accepted_campaigns, of_uploads, parents_of, planned_runs, summarized
+from doordrop.plans.inputs import accepted_campaigns, parents_of, planned_runs, summarized
 from doordrop.sources.tables import Tables
 
 
@@ -74,7 +75,7 @@ def recover_scenario(spark: SparkSession, data_dir: str, known_scores: str | Non
     """
     tables = Tables(spark, data_dir)
     runs = planned_runs(tables)
-    known = spark.read.parquet(known_scores) if known_scores else route_terms(tables.route_rows, runs, ["geocode"])
+    known = spark.read.parquet(known_scores) if known_scores else route_terms(tables.route_rows, runs)
     return scenarios.recover_settings(
         tables.route_rows, runs, tables.presets, known.select("upload_id", "geocode", "composite_score")
     )
@@ -88,7 +89,7 @@ def recover_custom_weights(spark: SparkSession, data_dir: str, known_scores: str
     """
     tables = Tables(spark, data_dir)
     runs = planned_runs(tables)
-    routes = route_terms(tables.route_rows, runs, ["match_score"])
+    routes = route_terms(tables.route_rows, runs).drop("geocode", "category")
     if known_scores:
         known = spark.read.parquet(known_scores).select("upload_id", "row_no", "composite_score")
         routes = routes.drop("composite_score").join(known.dropna(), ["upload_id", "row_no"])

@@ -9,7 +9,7 @@ from doordrop.functions.sql import literal, summarize
 from doordrop.operators import reach, scoring
 from doordrop.operators.runs import run_warnings
 from doordrop.plans.inputs import planned_runs, resolved_runs
-from doordrop.plans.saved import supporting_tables, write_runs
+from doordrop.plans.saved import load_run, write_runs
 from doordrop.sources.store import Store, output_folder
 from doordrop.sources.tables import Tables
 
@@ -42,10 +42,16 @@ def store_runs(spark: SparkSession, data_dir: str, output_dir: str | None = None
     store = Store(output_folder(spark, output_dir) / "runs")
     with store.batch() as batch:
         scored = write_runs(batch, tables.uploads, tables.route_rows, tables.presets)
-        batch.write_all(**supporting_tables(scored))
+        batch.write_all(**scored.supporting_tables())
     return list_runs(store)
 
 
+def show_run(spark: SparkSession, data_dir: str, upload_id: int) -> DataFrame:
+    """The ranking of one run that :func:`store_runs` saved. Here the data folder is that job's output."""
+    routes = load_run(Store(output_folder(spark, data_dir) / "runs"), upload_id)["routes"]
+    return routes.select(*scoring.RANKING_COLUMNS).orderBy("route_rank")
+
+
 def list_runs(store: Store) -> DataFrame:
     """One row per complete run in a store: its metadata and how many rows of each part load back."""
     rows = (

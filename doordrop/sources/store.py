@@ -132,17 +132,17 @@ class Batch:
     commit: Commit
     tables: dict[str, DataFrame] = field(default_factory=dict)
 
-    def write(self, table: str, rows: DataFrame) -> DataFrame:
-        """Write a table, each file sorted by key and any ``route_rank``, and return a scan of it."""
-        order = [*self.store.key, *{"route_rank"}.intersection(rows.columns)]
-        written = write_table(rows.sortWithinPartitions(*order), self.store.location(table, self.commit).path)
+    def write(self, table: str, rows: DataFrame, order: Sequence[str] = ()) -> DataFrame:
+        """Write a table and return a scan of it. Files are sorted by key, then by what it has of ``order``."""
+        ordered = rows.sortWithinPartitions(*self.store.key, *(name for name in order if name in rows.columns))
+        written = write_table(ordered, self.store.location(table, self.commit).path)
         self.commit.schemas[table] = written.schema.jsonValue()
         self.tables[table] = written
         return written
 
-    def write_all(self, **tables: DataFrame) -> dict[str, DataFrame]:
+    def write_all(self, order: Sequence[str] = (), /, **tables: DataFrame) -> dict[str, DataFrame]:
         """Write independent tables side by side."""
-        writes = (partial(self.write, table, rows) for table, rows in tables.items())
+        writes = (partial(self.write, table, rows, order) for table, rows in tables.items())
         return dict(zip(tables, concurrently(self.store.spark, *writes), strict=True))
 
 

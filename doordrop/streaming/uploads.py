@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from doordrop.operators.joins import of_uploads
 from doordrop.operators.scoring import RANKING_COLUMNS
 from doordrop.operators.specs import roi_uploads
-from doordrop.plans.inputs import of_uploads
 from doordrop.plans.queue import run_jobs
 from doordrop.plans.saved import write_runs
 from doordrop.sources.scratch import materialize
