@@ -42,7 +42,8 @@ def plain_number(text: Sql, ignoring: str = "") -> Sql:
 
     The cast alone would also accept ``12d``, ``5f`` and ``0x1p3``; their letters rule them out.
     """
-    characters = literal(rf"^[0-9.eE+\-\s{ignoring}]++\z")
+    # Listed one by one, the characters compile to a single table lookup.
+    characters = literal(rf"^[{string.digits}{string.whitespace}{ignoring}.eE+-]+\z")
     digits = text
     for symbol in ignoring:
         digits = f"replace({digits}, {literal(symbol)})"
@@ -65,4 +66,5 @@ def moment(text: Sql) -> Sql:
 
 def valid_year(number: Sql, last_year: int = LAST_YEAR) -> Sql:
     """Rounded half-even to a whole year; null if no house can have been built then."""
-    return f"IF(rint({number}) BETWEEN {FIRST_YEAR} AND {last_year}, rint({number}), NULL)"
+    year = f"rint({number})"
+    return f"IF({year} >= {FIRST_YEAR} AND {year} <= {last_year}, {year}, NULL)"

@@ -31,7 +31,7 @@ def fenced_routes(route_rows: DataFrame, runs: DataFrame) -> DataFrame:
     def finish(routes: DataFrame, _: PerGroup) -> DataFrame:
         return routes.selectExpr("upload_id", "row_no", "route.geocode", *SCALABLE, "fences")
 
-    return with_terms(route_rows, runs, finish, ["geocode"])
+    return with_terms(route_rows, runs, finish, ["geocode"], fenced=True)
 
 
 def audit_details(routes: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from doordrop.functions.cells import plain_number
-from doordrop.functions.sql import Sql, array, first_match, literal, struct, summarize
+from doordrop.functions.sql import Sql, array, derive, first_match, literal, struct, summarize
 from doordrop.operators.specs import has
 
 # Where each bracket starts, in dollars. It ends one dollar below the next; the last is open.
@@ -47,6 +47,15 @@ def _brackets(dimension: str) -> list[Bracket]:
     return [Bracket(dimension, place, *span) for place, span in enumerate(zip(starts, ends), start=1)]
 
 
+def assign_brackets(routes: DataFrame) -> DataFrame:
+    """Add to clean routes ``<dimension>_bracket``, the label of the bracket they fall in, if any."""
+    labels = {
+        f"{dimension}_bracket": first_match(*((bracket.holds_route, bracket.label) for bracket in _brackets(dimension)))
+        for dimension in BRACKET_STARTS
+    }
+    return derive(routes, **labels)
+
+
 def bracket_totals(routes: DataFrame, **measures: Sql) -> DataFrame:
     """Per upload and occupied bracket of clean routes: ``route_count`` and the measures' sums."""
     places = array(

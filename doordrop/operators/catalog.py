@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from doordrop.functions.cells import identifier
 from doordrop.functions.sql import derive
 from doordrop.operators.cleaning import clean_routes
+from doordrop.operators.joins import join_uploads
 from doordrop.schema import DEMOGRAPHICS
 
 # The later of two listings of a route wins, by these columns in turn.
@@ -16,7 +17,7 @@ _DESCRIPTION = ("zip_code", "state_code", "city", *DEMOGRAPHICS)
 def newest_listings(route_rows: DataFrame, accepted: DataFrame) -> DataFrame:
     """Per geocode, the newest row of the accepted reports, whole: older rows never fill its gaps."""
     listings = derive(
-        route_rows.join(accepted.select("upload_id", "created_at"), "upload_id"), route=identifier("geocode")
+        join_uploads(route_rows, accepted.select("upload_id", "created_at")), route=identifier("geocode")
     ).where("route IS NOT NULL")
     newest_first = ", ".join(f"{column} DESC" for column in _RECENCY)
     # Each task passes on only its own newest listing of a route, and only the winners are cleaned.

@@ -1,5 +1,7 @@
 """Turn the raw text cells of route reports and campaign files into typed columns."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
 from doordrop.categories import category_where
@@ -12,50 +14,48 @@ from doordrop.functions.cells import (
     plain_number,
     valid_year,
 )
-from doordrop.functions.sql import derive
+from doordrop.functions.sql import EPSILON, derive, first_match, literal
 from doordrop.schema import IDENTIFIERS, MAILING_MEASURES, NUMBERS, SHARES
 
 # Spreadsheets count days from this date; larger numbers aren't taken for dates.
-_SERIAL_EPOCH = "1899-12-30"
+_SERIAL_EPOCH = date(1899, 12, 30)
 _LAST_SERIAL = 60_000
 # Mail dates outside these years count as typing errors.
 _MAIL_YEARS = (1678, 2261)
 
 
 def clean_routes(route_rows: DataFrame, last_year: int = LAST_YEAR) -> DataFrame:
-    """Type whichever route columns ``route_rows`` has. No row is dropped; bad cells become null.
-
-    If the rows carry their upload's ``category``, shares that it gives in percent become fractions.
-    """
+    """Type whichever route columns ``route_rows`` has. No row is dropped; bad cells become null."""
     present = set(route_rows.columns)
     formulas = {column: identifier(column) for column in IDENTIFIERS}
     formulas |= {column: formatted_number(column) for column in NUMBERS if column != "year_built"}
-    if "category" in present:
-        unit = f"IF({category_where(lambda category: category.shares_in_percent)}, 100D, 1D)"
-        formulas |= {column: f"{formulas[column]} / {unit}" for column in SHARES}
     routes = derive(route_rows, **{name: sql for name, sql in formulas.items() if name in present})
     if "year_built" in present:
         routes = read_year_built(routes, last_year).drop("read_as")
     return routes
 
 
+def with_fractions(routes: DataFrame) -> DataFrame:
+    """Turn the shares of clean routes into fractions, where their ``category`` gives them in percent."""
+    unit = f"IF({category_where(lambda category: category.shares_in_percent)}, 100D, 1D)"
+    return derive(routes, **{column: f"{column} / {unit}" for column in routes.columns if column in SHARES})
+
+
 def read_year_built(route_rows: DataFrame, last_year: int = LAST_YEAR) -> DataFrame:
     """Read ``year_built`` as a year, a day serial or a date; ``read_as`` says which it was."""
     is_year = f"_number BETWEEN {FIRST_YEAR} AND {last_year}"
-    is_serial = f"_number BETWEEN 1 AND {_LAST_SERIAL}"
-    candidates = derive(
+    last_serial = min(_LAST_SERIAL, (date(last_year + 1, 1, 1) - _SERIAL_EPOCH).days - EPSILON)
+    is_serial = f"_number BETWEEN 1 AND {literal(last_serial)}"
+    years = derive(
         derive(route_rows, _number=plain_number("year_built")),
-        read_as=f"CASE WHEN {is_year} THEN 'year' WHEN {is_serial} THEN 'serial' ELSE 'date' END",
-        _number=f"""CASE
-            WHEN {is_year} THEN _number
+        year_built=f"""int(CASE
+            WHEN {is_year} THEN rint(_number)
             WHEN {is_serial} THEN year(date_add(DATE '{_SERIAL_EPOCH}', int(_number)))
-            ELSE year({moment("year_built")})
-        END""",
+            ELSE {valid_year(f"year({moment('year_built')})", last_year)}
+        END)""",
     )
-    year = valid_year("_number", last_year)
-    return derive(
-        candidates, year_built=f"int({year})", read_as=f"IF({year} IS NULL, NULL, read_as)"
-    ).drop("_number")
+    rule = first_match(("year_built IS NULL", None), (is_year, "year"), (is_serial, "serial"), otherwise="date")
+    return derive(years, read_as=rule).drop("_number")
 
 
 def clean_mailings(mailings: DataFrame, strip_symbols: bool = False) -> DataFrame:

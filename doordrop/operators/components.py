@@ -7,6 +7,7 @@ number of passes grows with the logarithm of a chain's length, and the edges nev
 from pyspark.sql import DataFrame
 
 from doordrop.functions.sql import summarize
+from doordrop.operators.joins import splittable
 from doordrop.sources.scratch import materialize
 
 
@@ -36,13 +37,13 @@ def _are_stars(links: DataFrame) -> bool:
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's higher neighbours to the lowest node around it."""
     lowest = summarize(links, ["node"], lowest="min(root)").withColumnRenamed("node", "root")
-    return links.join(lowest, "root", "left").selectExpr("node", "coalesce(lowest, root) AS root")
+    return links.join(splittable(lowest), "root", "left").selectExpr("node", "coalesce(lowest, root) AS root")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its lower neighbours to the lowest of them."""
     return (
-        links.join(summarize(links, ["node"], lowest="min(root)"), "node")
+        links.join(splittable(summarize(links, ["node"], lowest="min(root)")), "node")
         .selectExpr("IF(root = lowest, node, root) AS node", "lowest AS root")
         .distinct()
     )

@@ -22,6 +22,10 @@ DEFAULT_MAX_GROUP_ROWS = 200_000
 # A table with a few short rows per oversized group is broadcast up to this many groups.
 MAX_BROADCAST_GROUPS = 20_000
 
+_WAVES = 4
+_MIN_TASK_ROWS, _MAX_TASK_ROWS = 15_000, 1_000_000
+_MIN_TASKS, _MAX_TASKS = 8, 500_000
+
 # Orders all doubles into fewer than 400,000 buckets, each about 0.4% of its values wide.
 _VALUE_BUCKET = "bigint(signum(_value) * log1p(abs(_value)) * 256)"
 
@@ -33,7 +37,7 @@ class PerGroup(ABC):
         self.key = key
 
     @abstractmethod
-    def attach(self, rows: DataFrame, facts: DataFrame, how: str = "inner") -> DataFrame:
+    def attach(self, rows: DataFrame, facts: DataFrame) -> DataFrame:
         """Join ``facts``, which has at most one short row per group."""
 
     @abstractmethod
@@ -80,20 +84,39 @@ def by_group_size(
     rows: DataFrame,
     key: str,
     build: Callable[[DataFrame, PerGroup], DataFrame],
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     sized_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Apply ``build`` to the ordinary and to the oversized groups, and unite the results.
+    """Apply ``prepare`` and ``build`` to the ordinary and to the oversized groups, and unite the results.
 
-    ``key`` must not be null. The groups are counted at once, by a job that reads only that column.
-    If ``rows`` are costly to compute, ``sized_like`` is a cheap table with at least as many per key.
+    ``prepare`` is work on single rows, such as cleaning. ``key`` must not be null. The groups are counted
+    at once, by a job that reads only that column. If ``rows`` are costly to compute, ``sized_like`` is a
+    cheap table with at least as many per key.
     """
+    spark = rows.sparkSession
     sizes = (rows if sized_like is None else sized_like).groupBy(key).count()
-    oversized = sizes.where(f"count > {max_group_rows(rows.sparkSession)}").select(key)
-    if oversized.isEmpty():
-        return build(rows.repartition(key), InTask(key))
-    across = AcrossTasks(key, materialize(oversized))
-    ordinary = build(rows.join(across.groups, key, "anti").repartition(key), InTask(key))
-    return ordinary.unionByName(build(rows.join(across.groups, key, "semi"), across))
+    is_oversized = f"count > {max_group_rows(spark)}"
+    census = sizes.selectExpr(f"coalesce(sum(IF({is_oversized}, 0, count)), 0)", f"count_if({is_oversized})")
+    ordinary_rows, oversized_groups = census.first()
+
+    def in_tasks(ordinary: DataFrame) -> DataFrame:
+        tasks = _task_count(spark, ordinary_rows)
+        # Clean rows are cheaper to shuffle, but the scan of a small table has too few tasks to clean it.
+        if tasks < _WAVES * spark.sparkContext.defaultParallelism:
+            return build(prepare(ordinary.repartition(tasks, key)), InTask(key))
+        return build(prepare(ordinary).repartition(tasks, key), InTask(key))
+
+    if not oversized_groups:
+        return in_tasks(rows)
+    across = AcrossTasks(key, materialize(sizes.where(is_oversized).select(key)), oversized_groups)
+    oversized = build(prepare(rows.join(across.groups, key, "semi")), across)
+    return in_tasks(rows.join(across.groups, key, "anti")).unionByName(oversized) if ordinary_rows else oversized
+
+
+def _task_count(spark: SparkSession, rows: int) -> int:
+    """A few waves of tasks, so that uneven groups even out, but none too small to be worth starting."""
+    tasks = min(_WAVES * spark.sparkContext.defaultParallelism, rows // _MIN_TASK_ROWS)
+    return min(max(tasks, rows // _MAX_TASK_ROWS, _MIN_TASKS), _MAX_TASKS)
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -104,8 +127,8 @@ def max_group_rows(spark: SparkSession) -> int:
 class InTask(PerGroup):
     """For groups known to fit in one task."""
 
-    def attach(self, rows, facts, how="inner"):
-        return rows.join(facts, self.key, how)
+    def attach(self, rows, facts):
+        return rows.join(facts, self.key)
 
     def pin(self, rows):
         return rows
@@ -145,13 +168,13 @@ class InTask(PerGroup):
 class AcrossTasks(PerGroup):
     """For groups of any size. Only per-bucket and per-slice totals of a group ever meet."""
 
-    def __init__(self, key: str, groups: DataFrame):
+    def __init__(self, key: str, groups: DataFrame, group_count: int):
         super().__init__(key)
-        self._few_groups = groups.count() <= MAX_BROADCAST_GROUPS
+        self._few_groups = group_count <= MAX_BROADCAST_GROUPS
         self.groups = self._join_side(groups)
 
-    def attach(self, rows, facts, how="inner"):
-        return rows.join(self._join_side(facts.join(self.groups, self.key, "semi")), self.key, how)
+    def attach(self, rows, facts):
+        return rows.join(self._join_side(facts.join(self.groups, self.key, "semi")), self.key)
 
     def pin(self, rows):
         return materialize(rows)

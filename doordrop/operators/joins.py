@@ -1,52 +1,90 @@
-"""Joins between an upload's rows and the small tables that describe or ask for them."""
+"""Joins that stay even when one key has most of the rows, most of the partners, or both."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doordrop.functions.sql import Sql, derive, summarize
 from doordrop.operators.groups import MAX_BROADCAST_GROUPS, max_group_rows
-from doordrop.sources.scratch import materialize
 
-
-def of_uploads(rows: DataFrame, uploads: DataFrame) -> DataFrame:
-    """The rows whose ``upload_id`` is in ``uploads``."""
-    return rows.join(uploads.select("upload_id"), "upload_id", "semi")
+# Up to this many partners per row, a join's output is about as evenly spread as its input.
+_MILD_FAN_OUT = 8
 
 
 class SaltedJoin:
-    """An inner join of rows and their partners on one key, with heavy keys split over tasks.
+    """A join of rows and their partners on one key, with heavy keys split over tasks.
 
     A key is heavy by the size of its output, which adaptive execution can't see: a modest report
     tried under thousands of scenarios has little input. Such a key's rows are dealt into slices, and
     its partners are repeated for each slice.
 
     The keys are counted at once, from any cheap tables with about as many rows and partners per key
-    as those that will be joined. The counts decide only the spread, never the result.
+    as those that will be joined; without ``partners_like``, a key has one partner. The counts decide
+    only the spread, never the result.
     """
 
-    def __init__(self, key: str, rows_like: DataFrame, partners_like: DataFrame):
+    def __init__(self, key: str, rows_like: DataFrame, partners_like: DataFrame | None = None):
         self.key = key
-        heavy = _heavy_keys(rows_like, partners_like, key)
         # A key outside the heaviest ones has a negligible share of the output, and joins unsplit.
-        heaviest = heavy.orderBy(F.desc("_slices")).limit(MAX_BROADCAST_GROUPS)
-        self._slices = None if heavy.isEmpty() else F.broadcast(materialize(heaviest))
+        heaviest = _heavy_keys(key, rows_like, partners_like).orderBy(F.desc("_slices")).limit(MAX_BROADCAST_GROUPS)
+        self._heavy = heaviest.toArrow()
+
+    @property
+    def has_heavy_keys(self) -> bool:
+        return self._heavy.num_rows > 0
 
-    def __call__(self, rows: DataFrame, partners: DataFrame, spread_by: Sql) -> DataFrame:
-        """Join, dealing the rows of heavy keys by the hash of ``spread_by``."""
-        if self._slices is None:
-            return rows.join(partners, self.key)
+    def __call__(self, rows: DataFrame, partners: DataFrame, spread_by: Sql, how: str = "inner") -> DataFrame:
+        """An inner, left or semi join that deals the rows of heavy keys by the hash of ``spread_by``."""
+        if not self.has_heavy_keys:
+            return rows.join(partners, self.key, how)
         dealt = self._salted(rows, f"pmod(xxhash64({spread_by}), coalesce(_slices, 1))")
         repeated = self._salted(partners, "explode(sequence(0L, coalesce(_slices, 1) - 1))")
-        # A fixed count keeps adaptive execution from merging slices that are small only as input.
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return dealt.repartition(tasks, self.key, "_salt").join(repeated, [self.key, "_salt"]).drop("_salt")
+        if max(self._heavy["partner_count"].to_pylist()) > _MILD_FAN_OUT:
+            # A fixed count keeps adaptive execution from merging slices that are small only as input.
+            tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            dealt = dealt.repartition(tasks, self.key, "_salt")
+        return dealt.join(repeated, [self.key, "_salt"], how).drop("_salt")
 
     def _salted(self, side: DataFrame, salt: Sql) -> DataFrame:
-        return derive(side.join(self._slices, self.key, "left"), _salt=salt).drop("_slices")
+        slices = side.sparkSession.createDataFrame(self._heavy.select([self.key, "_slices"]))
+        return derive(side.join(F.broadcast(slices), self.key, "left"), _salt=salt).drop("_slices")
+
+
+def _heavy_keys(key: str, rows: DataFrame, partners: DataFrame | None) -> DataFrame:
+    if partners is None:
+        sizes = summarize(rows, [key], row_count="count(*)", partner_count="1L")
+    else:
+        sides = rows.selectExpr(key, "true AS is_row").union(partners.selectExpr(key, "false"))
+        sizes = summarize(sides, [key], row_count="count_if(is_row)", partner_count="count_if(NOT is_row)")
+    load = f"row_count / {max_group_rows(rows.sparkSession)} * greatest(partner_count, 1)"
+    # Slices are a quarter of a task's load, so that those that meet in one task still fit.
+    return derive(sizes.where(f"{load} > 1"), _slices=f"least(row_count, ceil(4 * {load}))")
+
+
+def join_uploads(
+    rows: DataFrame,
+    facts: DataFrame,
+    how: str = "inner",
+    spread_by: Sql = "row_no",
+    sized_like: DataFrame | None = None,
+) -> DataFrame:
+    """A :class:`SaltedJoin` of uploads' rows with a table that has a row or a few for each upload."""
+    return SaltedJoin("upload_id", rows if sized_like is None else sized_like)(rows, facts, spread_by, how)
 
 
-def _heavy_keys(rows: DataFrame, partners: DataFrame, key: str) -> DataFrame:
-    sides = rows.selectExpr(key, "true AS is_row").union(partners.selectExpr(key, "false"))
-    sizes = summarize(sides, [key], row_count="count_if(is_row)", partner_count="count_if(NOT is_row)")
-    slices = f"ceil(row_count / {max_group_rows(rows.sparkSession)} * partner_count)"
-    return sizes.selectExpr(key, f"least(row_count, {slices}) AS _slices").where("_slices > 1")
+def routes_of(routes: DataFrame, uploads: DataFrame) -> DataFrame:
+    """The route rows whose ``upload_id`` is in ``uploads``."""
+    return join_uploads(routes, uploads.select("upload_id"), "semi")
+
+
+def of_uploads(rows: DataFrame, uploads: DataFrame) -> DataFrame:
+    """Of a table with few rows per upload, those whose ``upload_id`` is in ``uploads``."""
+    return rows.join(uploads.select("upload_id"), "upload_id", "semi")
+
+
+def splittable(totals: DataFrame) -> DataFrame:
+    """Prepare an aggregate for a join on its own keys with rows that may be skewed.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and Spark
+    skips the shuffle of a side that is already partitioned by the keys. A generator hides that it is.
+    """
+    return totals.selectExpr("inline(array(struct(*)))")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from doordrop.functions.cells import finite
 from doordrop.functions.sql import Sql, array, derive, derive_once, first_match, literal, lookup
+from doordrop.operators.joins import join_uploads
 from doordrop.operators.profiles import HAS_USABLE_IDEAL
 from doordrop.operators.specs import has
 from doordrop.schema import HEADINGS, headings
@@ -61,7 +62,7 @@ def with_cells(routes: DataFrame, shapes: DataFrame, write_cell: CellWriter) ->
     columns = tuple(column for column in HEADINGS if column in types)
     slots = f"transform(headings, heading -> int(array_position({literal(headings(columns))}, heading)) - 1)"
     values = derive_once(
-        routes.join(derive(shapes, _slots=slots).drop("headings"), "upload_id"),
+        join_uploads(routes, derive(shapes, _slots=slots).drop("headings")),
         "_values",
         array(write_cell(column, types[column]) for column in columns),
     )

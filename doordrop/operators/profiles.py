@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from doordrop.categories import CATEGORIES, DYNAMIC_MODE, FIXED_MODE, KNOWN_CATEGORY, NO_HISTORY_PRESET, category_where
 from doordrop.functions.cells import valid_year
 from doordrop.functions.sql import EPSILON, Sql, array, clamp, derive, literal, struct, total
-from doordrop.operators.cleaning import clean_routes
+from doordrop.operators.cleaning import clean_routes, with_fractions
 from doordrop.operators.derived import VEHICLE_FACTS, VEHICLE_SCORE
 from doordrop.operators.groups import PerGroup, by_group_size
+from doordrop.operators.joins import join_uploads, routes_of
 from doordrop.operators.screening import AVAILABLE_DRIVERS
 from doordrop.operators.specs import has
 from doordrop.schema import DEMOGRAPHICS, DRIVERS, HEADINGS, SHARES, headings
@@ -92,9 +93,9 @@ def with_profile_settings(jobs: DataFrame) -> DataFrame:
     )
 
 
-def attribute_values(route_rows: DataFrame) -> DataFrame:
-    """Clean raw rows that carry ``VEHICLE_FACTS``, and add the one attribute that is derived."""
-    return derive(clean_routes(route_rows), vehicle_score=VEHICLE_SCORE)
+def attribute_values(routes: DataFrame) -> DataFrame:
+    """Complete the attributes of clean routes that carry ``VEHICLE_FACTS``."""
+    return derive(with_fractions(routes), vehicle_score=VEHICLE_SCORE)
 
 
 def leading_values(prefix: str, leads: Sql) -> dict[str, Sql]:
@@ -149,8 +150,8 @@ def _with_thresholds(routes: DataFrame, per_upload: PerGroup, drivers: Sequence[
     return per_upload.with_quantiles(per_upload.pin(routes), thresholds, [TOP_QUARTILE])
 
 
-def _with_leaders(route_rows: DataFrame, per_upload: PerGroup, jobs: DataFrame) -> DataFrame:
-    routes = attribute_values(per_upload.attach(route_rows, jobs.selectExpr("upload_id", *PROFILE_FACTS)))
+def _with_leaders(routes: DataFrame, per_upload: PerGroup, jobs: DataFrame) -> DataFrame:
+    routes = attribute_values(per_upload.attach(routes, jobs.selectExpr("upload_id", *PROFILE_FACTS)))
     routes = _with_thresholds(derive(routes, own=own_driver()), per_upload, ["own"])
     return derive(routes, leads="own >= own_threshold[0]")
 
@@ -167,11 +168,11 @@ def top_quartile_routes(route_rows: DataFrame) -> DataFrame:
     )
 
     def build(rows: DataFrame, per_upload: PerGroup) -> DataFrame:
-        routes = _with_thresholds(clean_routes(rows), per_upload, DRIVERS)
+        routes = _with_thresholds(rows, per_upload, DRIVERS)
         return routes.selectExpr("upload_id", "row_no", f"inline({per_driver})")
 
     return (
-        by_group_size(route_rows.select("upload_id", "row_no", *DRIVERS), "upload_id", build)
+        by_group_size(route_rows.select("upload_id", "row_no", *DRIVERS), "upload_id", build, clean_routes)
         .where("driver_value >= threshold")
         .select("upload_id", "driver", "row_no", "driver_value", "threshold")
     )
@@ -184,13 +185,13 @@ def driver_profiles(route_rows: DataFrame, jobs: DataFrame) -> DataFrame:
         facts = jobs.selectExpr("upload_id", *VEHICLE_FACTS)
         return _leading_medians(attribute_values(per_upload.attach(rows, facts)), per_upload)
 
-    return _exact_profiles(jobs, by_group_size(profile_inputs(route_rows), "upload_id", build))
+    return _exact_profiles(jobs, by_group_size(profile_inputs(route_rows), "upload_id", build, clean_routes))
 
 
 def scored_profiles(routes: DataFrame, runs: DataFrame) -> DataFrame:
     """The :func:`driver_profiles` of the runs that learned their ideals, from their scored routes."""
     learning = runs.where("driver_no IS NOT NULL")
-    values = routes.selectExpr("upload_id", *DRIVERS, *ATTRIBUTES).join(learning, "upload_id", "semi")
+    values = routes_of(routes, learning).selectExpr("upload_id", *DRIVERS, *ATTRIBUTES)
     return _exact_profiles(learning, by_group_size(values, "upload_id", _leading_medians))
 
 
@@ -245,7 +246,7 @@ def resolve_ideals(route_rows: DataFrame, jobs: DataFrame) -> DataFrame:
         leaders = _with_leaders(rows, per_upload, learning).where("leads")
         return per_upload.quantiles(leaders, leading_values("own", "true"), [MEDIAN])
 
-    medians = by_group_size(profile_inputs(route_rows), "upload_id", build)
+    medians = by_group_size(profile_inputs(route_rows), "upload_id", build, clean_routes)
     return _fill_ideals(jobs.join(medians, "upload_id", "left"))
 
 
@@ -279,7 +280,7 @@ def profile_matches(
     def build(rows: DataFrame, per_upload: PerGroup) -> DataFrame:
         return matches(with_ideals(_with_leaders(rows, per_upload, jobs), per_upload), attribute_weights)
 
-    return by_group_size(profile_inputs(route_rows), "upload_id", build)
+    return by_group_size(profile_inputs(route_rows), "upload_id", build, clean_routes)
 
 
 def lookalike_matches(route_rows: DataFrame, accepted: DataFrame, driver: str = "house_count") -> DataFrame:
@@ -304,4 +305,4 @@ def lookalike_matches(route_rows: DataFrame, accepted: DataFrame, driver: str =
     # Accepted reports have one of the few known categories, which bounds the broadcast.
     newcomers = accepted.where(f"size({AVAILABLE_DRIVERS}) = 0").join(F.broadcast(shared), "category")
     facts = newcomers.selectExpr("upload_id", *MATCH_FACTS)
-    return matches(attribute_values(profile_inputs(route_rows).join(facts, "upload_id")))
+    return matches(attribute_values(clean_routes(join_uploads(profile_inputs(route_rows), facts))))

@@ -6,6 +6,7 @@ from doordrop.functions.cells import trimmed
 from doordrop.functions.labels import snake_case, title_case
 from doordrop.functions.sql import array, derive, literal, struct, summarize
 from doordrop.operators.cleaning import clean_routes
+from doordrop.operators.joins import splittable
 from doordrop.schema import HEADINGS, PREDICTORS
 
 
@@ -62,6 +63,7 @@ def canonical_headers(uploads: DataFrame) -> DataFrame:
     """Every header in use with its snake-case name, and how many spellings share that name."""
     listed = uploads.selectExpr("explode(array_distinct(array_compact(headers))) AS heading")
     spellings = derive(summarize(listed, ["heading"], upload_count="count(*)"), snake_name=snake_case("heading"))
-    return spellings.join(summarize(spellings, ["snake_name"], spelling_count="count(*)"), "snake_name").selectExpr(
+    names = summarize(spellings, ["snake_name"], spelling_count="count(*)")
+    return spellings.join(splittable(names), "snake_name").selectExpr(
         "heading", "snake_name", f"{title_case('snake_name')} AS title_name", "upload_count", "spelling_count"
     )

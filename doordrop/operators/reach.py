@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from doordrop.functions.sql import derive
 from doordrop.operators.eligibility import INCLUDED
 from doordrop.operators.groups import PerGroup
-from doordrop.operators.scoring import BEST_FIRST, weighted_sum, with_terms
+from doordrop.operators.scoring import BEST_FIRST, COMPOSITE_SCORE, with_terms
 
 
 def cumulative_reach(route_rows: DataFrame, runs: DataFrame) -> DataFrame:
@@ -18,7 +18,7 @@ def cumulative_reach(route_rows: DataFrame, runs: DataFrame) -> DataFrame:
             "row_no",
             "route.geocode",
             "status",
-            f"{weighted_sum('term_weights')} AS composite_score",
+            f"{COMPOSITE_SCORE} AS composite_score",
             "greatest(route.selected, 0D) AS pieces",
         )
         running = {"route_rank": "1", "running_pieces": "pieces"}

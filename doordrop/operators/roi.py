@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from doordrop.functions.sql import Sql, derive, first_match, literal, named, summarize
 from doordrop.operators.brackets import BRACKET_STARTS, bracket_totals, fill_brackets
-from doordrop.operators.joins import SaltedJoin
+from doordrop.operators.joins import SaltedJoin, join_uploads, splittable
 from doordrop.operators.specs import has
 from doordrop.schema import HEADINGS, MAILING_MEASURES, RESULT_HEADINGS
 
@@ -52,17 +52,29 @@ def add_up_routes(parts: DataFrame) -> DataFrame:
     )
 
 
-def route_totals(mailings: DataFrame) -> DataFrame:
-    """Clean mailings added up per file and route. Lines without a geocode are left out."""
-    return add_up_routes(derive(mailings.where("geocode IS NOT NULL"), times_mailed="1L"))
+def route_parts(mailings: DataFrame) -> DataFrame:
+    """Each clean mailing as a partial total for :func:`add_up_routes`. Lines without a geocode are left out."""
+    return mailings.where("geocode IS NOT NULL").selectExpr(
+        *ROUTE_KEY, "1L AS times_mailed", *MAILING_MEASURES, "mailed_at"
+    )
 
 
-def campaign_summary(totals: DataFrame) -> DataFrame:
+def reported_totals(totals: DataFrame) -> DataFrame:
     """Route totals as they are reported, with the latest mail date as text and the two rates."""
     dated = derive(totals, mailed_at="date_format(mailed_at, 'MM-dd-yyyy')")
     return with_rates(dated.withColumnRenamed("mailed_at", "last_mailed"))
 
 
+def campaign_summary(mailings: DataFrame) -> DataFrame:
+    """Clean mailings totalled per file and route, whether or not any report lists that route."""
+    return reported_totals(add_up_routes(route_parts(mailings)))
+
+
+def summary_of(campaigns: DataFrame, mailings: DataFrame) -> DataFrame:
+    """The :func:`campaign_summary` of the clean mailings of ``campaigns``, with that table's columns."""
+    return join_uploads(campaign_summary(mailings), campaigns, spread_by="geocode", sized_like=mailings)
+
+
 def add_up_weeks(parts: DataFrame) -> DataFrame:
     """Combine partial totals per delivery week. The result can be combined again with others."""
     return summarize(
@@ -74,15 +86,14 @@ def add_up_weeks(parts: DataFrame) -> DataFrame:
     )
 
 
-def week_totals(mailings: DataFrame) -> DataFrame:
-    """Clean mailings of all files added up by the Monday of their delivery week."""
-    lines = derive(
-        mailings.where("mailed_at IS NOT NULL"),
-        week_start="date_sub(date(mailed_at), weekday(mailed_at))",
-        line_count="1L",
-        last_received_at="received_at",
+def week_parts(mailings: DataFrame) -> DataFrame:
+    """Each dated clean mailing as a partial total for :func:`add_up_weeks`. Weeks start on Monday."""
+    return mailings.where("mailed_at IS NOT NULL").selectExpr(
+        "date_sub(date(mailed_at), weekday(mailed_at)) AS week_start",
+        "1L AS line_count",
+        *RATE_INPUTS,
+        "received_at AS last_received_at",
     )
-    return add_up_weeks(lines)
 
 
 def per_campaign(routes: DataFrame, campaigns: DataFrame) -> Callable[..., DataFrame]:
@@ -104,8 +115,8 @@ def with_results(routes: DataFrame, summary: DataFrame) -> DataFrame:
     return derive(routes.join(summary, ROUTE_KEY, "left"), response_pct="rint(response_rate * 100 * 100) / 100")
 
 
-def mailed_routes(routes: DataFrame, campaigns: DataFrame, summary: DataFrame) -> DataFrame:
-    """One row per campaign file and mailed route of its parent, with the parent's ``category``.
+def mailed_routes(routes: DataFrame, campaigns: DataFrame, mailings: DataFrame) -> DataFrame:
+    """One row per campaign file and mailed route of its parent: the route, its results and ``category``.
 
     A geocode that the parent lists several times counts once, at its best rank.
     """
@@ -113,7 +124,7 @@ def mailed_routes(routes: DataFrame, campaigns: DataFrame, summary: DataFrame) -
         routes.where("geocode IS NOT NULL").withColumnRenamed("upload_id", "parent_id"),
         _listing="row_number() OVER (PARTITION BY parent_id, geocode ORDER BY route_rank)",
     ).where("_listing = 1")
-    results = summary.join(campaigns.select("upload_id", "parent_id", "category", "created_at"), "upload_id")
+    results = summary_of(campaigns.select("upload_id", "parent_id", "category", "created_at"), mailings)
     return results.join(best.drop("_listing"), ["parent_id", "geocode"])
 
 
@@ -141,7 +152,8 @@ def reconcile(mailings: DataFrame, routes: DataFrame, campaigns: DataFrame) -> D
     per_key = summarize(mailings, ROUTE_KEY, line_count="count(*)", **measures)
     listed = routes.selectExpr("upload_id AS parent_id", "geocode", "true AS is_listed").distinct()
     outcome = first_match(("geocode IS NULL", "no_key"), ("is_listed", "matched"), otherwise="unmatched")
-    keys = per_key.join(campaigns.select("upload_id", "parent_id"), "upload_id").join(
+    parents = campaigns.select("upload_id", "parent_id")
+    keys = join_uploads(per_key, parents, spread_by="geocode", sized_like=mailings).join(
         listed, ["parent_id", "geocode"], "left"
     )
     return summarize(
@@ -156,7 +168,7 @@ def reconcile(mailings: DataFrame, routes: DataFrame, campaigns: DataFrame) -> D
 def revenue_brackets(routes: DataFrame, campaigns: DataFrame, summary: DataFrame) -> DataFrame:
     """Revenue by bracket of routes repeated :func:`per_campaign`: past spend, or else campaign revenue."""
     spend, earned = HEADINGS["total_spend"], RESULT_HEADINGS["revenue"]
-    measured = routes.select(*ROUTE_KEY, *BRACKET_STARTS, "total_spend").join(summary, ROUTE_KEY, "left")
+    measured = routes.select(*ROUTE_KEY, *BRACKET_STARTS, "total_spend").join(splittable(summary), ROUTE_KEY, "left")
     return fill_brackets(
         derive(campaigns, revenue_source=first_match((has("total_spend"), spend), otherwise=earned)),
         bracket_totals(measured, total_spend="total_spend", revenue="revenue"),

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 from doordrop.categories import DYNAMIC_MODE
 from doordrop.functions.sql import array, derive, first_match, literal, struct
 from doordrop.operators.audits import audit_details, audit_summary
-from doordrop.operators.joins import of_uploads
+from doordrop.operators.joins import join_uploads, of_uploads, routes_of
 from doordrop.operators.profiles import HAS_USABLE_IDEAL, profile_notes, scored_profiles
 from doordrop.operators.scoring import is_preset, score
 from doordrop.operators.specs import LIMITS, has
-from doordrop.operators.weights import effective_weights
+from doordrop.operators.weights import is_kept, kept_totals, share_of
 from doordrop.schema import HEADINGS, PENETRATION_INPUTS
+from doordrop.session import concurrently
 from doordrop.settings import Preset
 from doordrop.sources.scratch import materialize
 
@@ -45,7 +46,7 @@ class ScoredRuns:
 
     def clipped_cells(self) -> DataFrame:
         """The audit details, for runs that were scored with the ``AUDIT_COLUMNS``."""
-        return audit_details(self.routes.join(self.runs.select("upload_id", "fences"), "upload_id"))
+        return audit_details(join_uploads(self.routes, self.runs.select("upload_id", "fences")))
 
     def supporting_tables(self) -> dict[str, DataFrame]:
         """What explains the scores: audits, profile notes and learned profiles."""
@@ -59,18 +60,18 @@ class ScoredRuns:
 
     def only(self, uploads: DataFrame) -> "ScoredRuns":
         """The runs whose ``upload_id`` is in ``uploads``."""
-        return ScoredRuns(of_uploads(self.runs, uploads), of_uploads(self.routes, uploads))
+        if self.runs.join(uploads, "upload_id", "anti").isEmpty():
+            return self
+        return ScoredRuns(materialize(of_uploads(self.runs, uploads)), materialize(routes_of(self.routes, uploads)))
 
 
-def ranked_routes(
-    route_rows: DataFrame, planned: DataFrame, columns: Sequence[str] = REPORT_COLUMNS
-) -> DataFrame:
+def ranked_routes(route_rows: DataFrame, planned: DataFrame, columns: Sequence[str] = REPORT_COLUMNS) -> DataFrame:
     """The scored routes with ``columns``.
 
     What scoring finds out about a run as a whole is kept once, as ``findings`` of its best route.
     """
-    per_run = ["route_count", "ideals", *{"fences"}.intersection(columns)]
     routes = score(route_rows, planned, (*columns, "ideals"))
+    per_run = [name for name in ("route_count", "ideals", "fences") if name in routes.columns]
     return derive(routes, findings=f"IF(route_rank = 1, struct({', '.join(per_run)}), NULL)").drop(*per_run)
 
 
@@ -81,33 +82,31 @@ def describe_runs(planned: DataFrame, routes: DataFrame) -> DataFrame:
     return derive(runs, ideals="coalesce(ideals, supplied)", route_count="coalesce(route_count, 0)").drop("supplied")
 
 
-def score_runs(
-    route_rows: DataFrame, planned: DataFrame, columns: Sequence[str] = REPORT_COLUMNS
-) -> ScoredRuns:
+def score_runs(route_rows: DataFrame, planned: DataFrame, columns: Sequence[str] = REPORT_COLUMNS) -> ScoredRuns:
     """Score planned runs into scratch tables that hold the route ``columns`` asked for."""
-    routes = materialize(ranked_routes(route_rows, planned, columns))
-    return ScoredRuns(materialize(describe_runs(planned, routes)), routes)
+    routes, settings = concurrently(
+        planned.sparkSession,
+        lambda: materialize(ranked_routes(route_rows, planned, columns)),
+        lambda: materialize(planned.selectExpr(*_SETTINGS, "ideals")),
+    )
+    return ScoredRuns(materialize(describe_runs(settings, routes)), routes)
 
 
-def run_warnings(runs: DataFrame, presets: Sequence[Preset]) -> DataFrame:
-    """What weakens the score of runs with resolved ideals without making them fail."""
-    has_term = f"""(array_contains(scaled, component)
-        OR (component = {literal(HEADINGS["match_score"])} AND has_ideal))"""
-    weight_warning = first_match(
-        ("NOT kept", "WEIGHT_DROPPED"), (f"effective_weight > 0 AND NOT {has_term}", "IDLE_WEIGHT")
-    )
-    weights = effective_weights(derive(runs, has_ideal=HAS_USABLE_IDEAL), carry=("scaled", "has_ideal"))
+def with_warnings(runs: DataFrame, presets: Sequence[Preset]) -> DataFrame:
+    """Add to runs with resolved ideals the ``warnings``: what weakens a score without failing the run."""
+    has_term = f"""(array_contains(scaled, key)
+        OR (key = {literal(HEADINGS["match_score"])} AND {HAS_USABLE_IDEAL}))"""
+    is_idle = f"{share_of('weights[key]', '_kept.total', '_kept.count')} > 0 AND NOT {has_term}"
+    on_weight = first_match((f"NOT {is_kept('key')}", "WEIGHT_DROPPED"), (is_idle, "IDLE_WEIGHT"))
+    on_weights = f"transform(map_keys(weights), key -> {struct(warning=on_weight, subject='key')})"
     checks = [
         *(("NO_PENETRATION_INPUT", f"NOT {has(c)}", literal(HEADINGS[c])) for c in PENETRATION_INPUTS),
         ("UNKNOWN_PRESET", f"NOT ({' OR '.join(['false', *map(is_preset, presets)])})", "preset"),
         ("DRIVER_UNAVAILABLE", f"profile_mode = '{DYNAMIC_MODE}' AND driver_no IS NULL", "driver"),
     ]
-    findings = array(
+    on_settings = array(
         struct(warning=first_match((holds, warning)), subject=f"coalesce({subject}, '')")
         for warning, holds, subject in checks
     )
-    return (
-        weights.selectExpr("upload_id", f"{weight_warning} AS warning", "component AS subject")
-        .unionByName(runs.selectExpr("upload_id", f"inline({findings})"))
-        .where("warning IS NOT NULL")
-    )
+    warnings = f"filter(concat({on_weights}, {on_settings}), finding -> finding.warning IS NOT NULL)"
+    return derive(derive(runs, _kept=kept_totals("weights")), warnings=warnings).drop("_kept")

@@ -14,56 +14,51 @@ QUARTILES = (0, 0.25, 0.75, 1)
 FENCE_SPREADS = 1.5
 
 
-def fence_reach(q1: Sql, q3: Sql) -> Sql:
-    """How far the fences lie outside the quartiles. Without spread there are no fences."""
-    return f"IF({q3} - {q1} > {EPSILON}, {literal(FENCE_SPREADS)} * ({q3} - {q1}), NULL)"
-
-
-def _with_reach(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return derive(
-        rows, **{f"{name}_reach": fence_reach(f"{name}_quartiles[1]", f"{name}_quartiles[2]") for name in columns}
-    )
+def fences(q1: Sql, q3: Sql) -> tuple[Sql, Sql]:
+    """The lower and upper fence. Without spread there are none, as all else would be an outlier."""
+    reach = f"IF({q3} - {q1} > {EPSILON}, {literal(FENCE_SPREADS)} * ({q3} - {q1}), NULL)"
+    return f"{q1} - {reach}", f"{q3} + {reach}"
 
 
 def with_quartiles(rows: DataFrame, per_group: PerGroup, columns: Sequence[str]) -> DataFrame:
-    """Add each group's ``<column>_quartiles`` and ``<column>_reach``, which the formulas below use."""
-    quartiles = {f"{column}_quartiles": column for column in columns}
-    return _with_reach(per_group.with_quantiles(rows, quartiles, QUARTILES), columns)
+    """Give every row the ``<column>_quartiles`` of its group."""
+    return per_group.with_quantiles(rows, {f"{column}_quartiles": column for column in columns}, QUARTILES)
 
 
 def column_fences(column: str) -> tuple[Sql, Sql]:
-    """A column's lower and upper fence."""
-    return f"{column}_quartiles[1] - {column}_reach", f"{column}_quartiles[2] + {column}_reach"
+    """A column's fences, from its quartiles."""
+    return fences(f"{column}_quartiles[1]", f"{column}_quartiles[2]")
 
 
-def scale_range(column: str) -> tuple[Sql, Sql]:
-    """The lowest and highest value that a column has once it is clipped."""
-    lower, upper = column_fences(column)
-    return f"greatest({column}_quartiles[0], {lower})", f"least({column}_quartiles[3], {upper})"
-
-
-def clipped(column: str) -> Sql:
-    """The column's value moved inside the fences. Null stays null."""
-    return f"IF({column} IS NULL, NULL, {clamp(f'double({column})', *column_fences(column))})"
+def scale_ranges(columns: Sequence[str]) -> dict[str, Sql]:
+    """From the quartiles, each column's extremes once it is clipped: ``<column>_low`` and ``_high``."""
+    ranges = {}
+    for column in columns:
+        lower, upper = column_fences(column)
+        ranges[f"{column}_low"] = f"greatest({column}_quartiles[0], {lower})"
+        ranges[f"{column}_high"] = f"least({column}_quartiles[3], {upper})"
+    return ranges
 
 
 def scaled(column: str) -> Sql:
-    """Where the clipped value lies in its range. Null cells and constant columns give 0."""
-    low, high = scale_range(column)
-    width = f"IF({high} - {low} > {EPSILON}, {high} - {low}, NULL)"
-    return clamp(f"({column} - {low}) / {width}", "0D", "1D")
+    """Where the clipped value lies in the column's range. Null cells and constant columns give 0."""
+    width = f"({column}_high - {column}_low)"
+    return clamp(f"IF({width} > {EPSILON}, ({column} - {column}_low) / {width}, 0D)", "0D", "1D")
 
 
 def scale(rows: DataFrame, per_group: PerGroup, columns: Sequence[str]) -> DataFrame:
     """Add ``<column>_norm``, by the statistics of each row's own group."""
-    measured = with_quartiles(per_group.pin(rows), per_group, columns)
-    return derive(measured, **{f"{column}_norm": scaled(column) for column in columns})
+    ranged = derive(with_quartiles(per_group.pin(rows), per_group, columns), **scale_ranges(columns))
+    return derive(ranged, **{f"{column}_norm": scaled(column) for column in columns})
 
 
 def winsorize(rows: DataFrame, per_group: PerGroup, columns: Sequence[str]) -> DataFrame:
-    """Add ``<column>_clipped``, by the fences of each row's own group."""
-    measured = with_quartiles(per_group.pin(rows), per_group, columns)
-    return derive(measured, **{f"{column}_clipped": clipped(column) for column in columns})
+    """Add ``<column>_clipped``: the value moved inside the fences of its group. Null stays null."""
+    clipped = {
+        f"{column}_clipped": f"IF({column} IS NULL, NULL, {clamp(f'double({column})', *column_fences(column))})"
+        for column in columns
+    }
+    return derive(with_quartiles(per_group.pin(rows), per_group, columns), **clipped)
 
 
 def outlier_fences(rows: DataFrame, per_group: PerGroup, columns: Sequence[str]) -> DataFrame:
@@ -78,12 +73,17 @@ def outlier_fences(rows: DataFrame, per_group: PerGroup, columns: Sequence[str])
         struct(
             heading=literal(HEADINGS[column]),
             value_count=f"{column}_count",
-            value_quartiles=f"{column}_quartiles",
+            scale_quartiles=f"{column}_quartiles",
         )
         for column in columns
     )
     listed = groups.selectExpr(per_group.key, f"inline({per_column})").where("value_count > 0")
-    names = ("q1", "q3", "lower_fence", "upper_fence", "scale_low", "scale_high")
-    formulas = ("value_quartiles[1]", "value_quartiles[2]", *column_fences("value"), *scale_range("value"))
-    described = derive(_with_reach(listed, ["value"]), **dict(zip(names, formulas, strict=True)))
-    return described.drop("value_quartiles", "value_reach")
+    lower, upper = column_fences("scale")
+    return derive(
+        listed,
+        q1="scale_quartiles[1]",
+        q3="scale_quartiles[2]",
+        lower_fence=lower,
+        upper_fence=upper,
+        **scale_ranges(["scale"]),
+    ).drop("scale_quartiles")

@@ -11,7 +11,7 @@ from doordrop.operators.groups import PerGroup
 from doordrop.operators.joins import SaltedJoin
 from doordrop.operators.profiles import MEDIAN, leading_values, learned_ideals, match_score
 from doordrop.operators.roi import RATE_INPUTS, ROUTE_KEY, per_campaign, sums, with_rates
-from doordrop.operators.scoring import BEST_FIRST, TERMS, scaled_headings, weighted_sum, with_terms
+from doordrop.operators.scoring import BEST_FIRST, COMPOSITE_SCORE, TERMS, scaled_headings, weighted_sum, with_terms
 from doordrop.operators.screening import AVAILABLE_DRIVERS, settings_error
 from doordrop.operators.specs import has
 from doordrop.operators.weights import is_kept, kept_totals, term_weights
@@ -41,7 +41,7 @@ def score_scenarios(
         carried = (f"route.{column}" for column in columns)
         terms = routes.selectExpr("row_no", "upload_id", *carried, "status", "norms", "match_score")
         tried = join(terms, weightings, "row_no")
-        scored = tried.selectExpr("scenario_id", *kept, "status", f"{weighted_sum('term_weights')} AS composite_score")
+        scored = tried.selectExpr("scenario_id", *kept, "status", f"{COMPOSITE_SCORE} AS composite_score")
         return per_upload.with_rank(scored, "route_rank", [*BEST_FIRST, "row_no"], within=["scenario_id"])
 
     return with_terms(route_rows, runs, rank, columns).withColumnRenamed("group_size", "route_count")

@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame
 
 from doordrop.categories import DEFAULT_PRESET, SCORES_VEHICLES
 from doordrop.functions.sql import Sql, array, derive, first_match, literal, struct, total
+from doordrop.operators.cleaning import clean_routes
 from doordrop.operators.derived import PENETRATION_SCORE
 from doordrop.operators.eligibility import INCLUDED, LIMIT_FACTS, mark_eligibility
 from doordrop.operators.groups import PerGroup, by_group_size
+from doordrop.operators.joins import join_uploads
 from doordrop.operators.profiles import (
     PROFILE_FACTS,
     attribute_values,
@@ -21,7 +23,7 @@ from doordrop.operators.profiles import (
     with_ideals,
     with_profile_settings,
 )
-from doordrop.operators.scaling import column_fences, scaled, with_quartiles
+from doordrop.operators.scaling import column_fences, scale_ranges, scaled, with_quartiles
 from doordrop.operators.specs import has
 from doordrop.operators.weights import effective_weights, kept_totals, term_weights
 from doordrop.schema import (
@@ -97,23 +99,29 @@ def with_terms(
     runs: DataFrame,
     finish: Callable[[DataFrame, PerGroup], DataFrame],
     carry: Sequence[str] = (),
+    fenced: bool = False,
     **facts: Sql,
 ) -> DataFrame:
     """Work out everything that a score is made of, and hand the routes to ``finish``.
 
-    They then have their ``status``, the clean values and quartiles of the scalable columns, the
-    structs ``norms``, ``fences`` and ``ideals``, the ``match_score`` and the ``facts`` of their run.
-    The clean columns named in ``carry`` are in the struct ``route``, which the windows copy as one
-    value. ``finish`` runs while each upload's rows are still together, so ranking them takes no
-    further shuffle.
+    ``finish`` runs while each upload's rows are still together, so ranking them takes no further
+    shuffle. Besides ``upload_id`` and ``row_no`` it can use:
+
+    * ``status``, ``match_score``, and each scalable column with its ``<column>_quartiles``;
+    * the structs ``norms`` and ``ideals``, and ``fences`` if ``fenced`` is set;
+    * the struct ``route``, with the clean columns named in ``carry``;
+    * ``category``, ``term_weights`` and the named ``facts``, which are formulas over ``runs``.
+
+    Columns travel in structs because every window and sort copies a struct as a single value.
     """
 
     def build(rows: DataFrame, per_upload: PerGroup) -> DataFrame:
         routes = with_quartiles(_measure(rows, runs, per_upload, carry, facts), per_upload, SCALABLE)
-        routes = with_ideals(derive(routes, norms=_norms(), fences=_fences(), leads=_LEADS), per_upload)
+        routes = derive(routes, **scale_ranges(SCALABLE), leads=_LEADS, fences=_fences() if fenced else "NULL")
+        routes = with_ideals(derive(routes, norms=_norms()), per_upload)
         return finish(derive(routes, match_score=match_score()), per_upload)
 
-    return by_group_size(_inputs(route_rows, carry), "upload_id", build)
+    return by_group_size(_inputs(route_rows, carry), "upload_id", build, clean_routes)
 
 
 def _inputs(route_rows: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
@@ -122,16 +130,16 @@ def _inputs(route_rows: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
 
 
 def _measure(
-    route_rows: DataFrame, runs: DataFrame, per_upload: PerGroup, carry: Sequence[str], facts: Mapping[str, Sql]
+    routes: DataFrame, runs: DataFrame, per_upload: PerGroup, carry: Sequence[str], facts: Mapping[str, Sql]
 ) -> DataFrame:
-    """All that follows from a single raw row and the settings of its run."""
+    """All that follows from a single clean route and the settings of its run."""
     scales = struct(**{name: f"array_contains(scaled, {literal(HEADINGS[name])})" for name in SCALABLE})
     facts = {"term_weights": "term_weights", "scales": scales, **facts}
     settings = runs.selectExpr(
         "upload_id", *PROFILE_FACTS, *LIMIT_FACTS, *(f"{sql} AS {name}" for name, sql in facts.items())
     )
     routes = derive(
-        mark_eligibility(attribute_values(per_upload.attach(route_rows, settings))),
+        mark_eligibility(attribute_values(per_upload.attach(routes, settings))),
         penetration_score=f"IF(scales.penetration_score, {PENETRATION_SCORE}, NULL)",
     )
     profile = ("category", "comparable", "ideals", "driver_no", "children")
@@ -155,6 +163,10 @@ def weighted_sum(weights: Sql, terms: Sequence[Sql] = tuple(TERMS.values())) ->
     return total(f"{weights}[{position}] * {term}" for position, term in enumerate(terms))
 
 
+# The score of a route that has its terms and the ``term_weights`` to blend them with.
+COMPOSITE_SCORE = weighted_sum("term_weights")
+
+
 def score(route_rows: DataFrame, runs: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     """Score and rank the routes of planned runs.
 
@@ -163,16 +175,18 @@ def score(route_rows: DataFrame, runs: DataFrame, columns: Sequence[str] = ()) -
     """
     wanted = list(dict.fromkeys(("upload_id", "row_no", *columns, "composite_score", "status")))
     carry = [column for column in wanted if column in _ROW_COLUMNS]
-    sources = {f"{name}_norm": f"norms.{name}" for name in SCALABLE} | {name: f"route.{name}" for name in carry}
-    packed = dict.fromkeys(sources.get(column, column).partition(".")[0] for column in wanted)
+    struct_of = {f"{name}_norm": "norms" for name in SCALABLE} | dict.fromkeys(carry, "route")
+    packed = dict.fromkeys(struct_of.get(column, column) for column in wanted)
 
     def rank(routes: DataFrame, per_upload: PerGroup) -> DataFrame:
-        scored = derive(routes, composite_score=weighted_sum("term_weights")).selectExpr(*packed)
+        scored = derive(routes, composite_score=COMPOSITE_SCORE).selectExpr(*packed)
         return per_upload.with_rank(scored, "route_rank", [*BEST_FIRST, "row_no"])
 
-    return with_terms(route_rows, runs, rank, carry).selectExpr(
-        *(f"{sources.get(column, column)} AS {column}" for column in wanted), "route_rank", "group_size AS route_count"
-    )
+    def unpacked(column: str) -> Sql:
+        return f"{struct_of[column]}.{column.removesuffix('_norm')} AS {column}" if column in struct_of else column
+
+    ranked = with_terms(route_rows, runs, rank, carry, fenced="fences" in wanted)
+    return ranked.selectExpr(*map(unpacked, wanted), "route_rank", "group_size AS route_count")
 
 
 def route_terms(route_rows: DataFrame, runs: DataFrame) -> DataFrame:
@@ -186,7 +200,7 @@ def route_terms(route_rows: DataFrame, runs: DataFrame) -> DataFrame:
             "category",
             "match_score",
             f"{array(TERMS.values())} AS terms",
-            f"{weighted_sum('term_weights')} AS composite_score",
+            f"{COMPOSITE_SCORE} AS composite_score",
         )
 
     return with_terms(route_rows, runs, finish, ["geocode"])
@@ -196,7 +210,7 @@ def contributions(route_rows: DataFrame, runs: DataFrame) -> DataFrame:
     """Split every score into one row per component with a weight: its term, and the two multiplied."""
     weighted = effective_weights(runs).where("effective_weight > 0")
     slot = f"int(array_position({literal(headings(COMPONENTS))}, component)) - 1"
-    parts = route_terms(route_rows, runs).join(derive(weighted, slot=slot), "upload_id")
+    parts = join_uploads(route_terms(route_rows, runs), derive(weighted, slot=slot), sized_like=route_rows)
     return derive(parts, term="coalesce(get(terms, slot), 0D)").selectExpr(
         "upload_id",
         "row_no",
@@ -223,11 +237,12 @@ def score_pooled(route_rows: DataFrame, runs: DataFrame) -> DataFrame:
 
     def rank(routes: DataFrame, per_category: PerGroup) -> DataFrame:
         norms = struct(**{name: scaled(name) for name in SCALABLE})
-        scored = derive(with_quartiles(routes, per_category, SCALABLE), norms=norms).selectExpr(
-            *kept, f"{weighted_sum('term_weights')} AS composite_score", "status"
+        ranged = derive(with_quartiles(routes, per_category, SCALABLE), **scale_ranges(SCALABLE))
+        scored = derive(ranged, norms=norms).selectExpr(
+            *kept, f"{COMPOSITE_SCORE} AS composite_score", "status"
         )
         order = [*BEST_FIRST, "upload_id", "row_no"]
         return per_category.with_rank(scored, "pooled_rank", order).drop("group_size")
 
-    matched = materialize(by_group_size(_inputs(route_rows), "upload_id", match))
+    matched = materialize(by_group_size(_inputs(route_rows), "upload_id", match, clean_routes))
     return by_group_size(matched, "category", rank)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from doordrop.functions.sql import Sql, array, derive, literal, struct, summarize
 from doordrop.operators.cleaning import clean_routes
 from doordrop.operators.derived import VEHICLE_FACTS
-from doordrop.operators.joins import SaltedJoin
+from doordrop.operators.joins import join_uploads
 from doordrop.operators.profiles import (
     MEDIAN,
     TOP_QUARTILE,
@@ -16,7 +16,7 @@ from doordrop.operators.profiles import (
     list_profiles,
     profile_inputs,
 )
-from doordrop.operators.scaling import fence_reach
+from doordrop.operators.scaling import fences
 from doordrop.schema import DRIVERS, HEADINGS, PREDICTORS
 from doordrop.sources.scratch import materialize
 
@@ -45,8 +45,8 @@ def approx_outlier_fences(routes: DataFrame) -> DataFrame:
     )
     listed = summarize(routes, ["upload_id"], columns=per_predictor).selectExpr("upload_id", "inline(columns)")
     estimates = derive(listed.where("value_count > 0"), q1="quartiles[0]", q3="quartiles[1]").drop("quartiles")
-    reach = fence_reach("q1", "q3")
-    return derive(estimates, lower_fence=f"q1 - {reach}", upper_fence=f"q3 + {reach}")
+    lower, upper = fences("q1", "q3")
+    return derive(estimates, lower_fence=lower, upper_fence=upper)
 
 
 def approx_driver_profiles(route_rows: DataFrame, jobs: DataFrame) -> DataFrame:
@@ -61,7 +61,7 @@ def approx_driver_profiles(route_rows: DataFrame, jobs: DataFrame) -> DataFrame:
         summarize(clean_routes(route_rows.select("upload_id", *DRIVERS)), ["upload_id"], **sketched)
     )
     facts = jobs.selectExpr("upload_id", *VEHICLE_FACTS).join(thresholds, "upload_id")
-    routes = SaltedJoin("upload_id", route_rows, jobs)(profile_inputs(route_rows), facts, "row_no")
+    routes = join_uploads(clean_routes(profile_inputs(route_rows)), facts)
     medians = summarize(
         attribute_values(routes),
         ["upload_id"],

@@ -2,79 +2,120 @@
 
 Pairing up all the reports that list a route would explode on popular routes. Instead, equal
 territories are folded into one, and the rest are compared by prefix filtering (Xiao et al.,
-"Efficient Similarity Joins for Near Duplicate Detection", 2008), which misses no pair.
+"Efficient Similarity Joins for Near Duplicate Detection", 2008), which misses no pair: two
+territories that share enough must share one of the rarest few geocodes of each.
 """
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from doordrop.functions.sql import EPSILON, Sql, derive, literal, summarize
 from doordrop.operators.components import connected_components
 from doordrop.operators.groups import PerGroup, by_group_size
-from doordrop.operators.joins import SaltedJoin
+from doordrop.operators.joins import SaltedJoin, join_uploads, splittable
 from doordrop.sources.scratch import materialize
 
 MIN_OVERLAP = 0.5
 
+_PAIR = ["small", "small_size", "large", "large_size"]
 
-@dataclass(frozen=True)
-class Territories:
-    """Each distinct territory goes by the lowest id of the uploads that have it."""
 
-    uploads: DataFrame
-    members: DataFrame
+class _Territories:
+    """The distinct territories of some routes. Each goes by the lowest id of the uploads that have it.
 
-    @classmethod
-    def of(cls, routes: DataFrame) -> "Territories":
-        """``uploads`` has ``upload_id``, ``territory`` and ``size``. ``members`` has each territory's
-        ``geocode`` values with their ``position`` from 1, the rarest first."""
+    ``uploads`` has ``upload_id``, ``territory`` and ``size``. ``members`` has one row per territory
+    and ``geocode``; ``rest`` counts the territory's geocodes from this one on, the rarest first.
+    """
+
+    def __init__(self, routes: DataFrame, min_overlap: float):
+        self.min_overlap = float(min_overlap)
+        # Two territories overlap enough when they share this part of their sizes added together.
+        self._share = min_overlap / (1 + min_overlap)
         listed = materialize(routes.select("upload_id", "geocode").where("geocode IS NOT NULL").distinct())
-        # Two independent 64-bit digests of the set, which don't depend on the order of its members.
-        digests = {f"digest_{seed}": f"bit_xor(xxhash64({seed}, geocode))" for seed in (1, 2)}
-        signed = summarize(listed, ["upload_id"], size="count(*)", **digests)
-        firsts = summarize(signed, ["size", *digests], territory="min(upload_id)")
-        uploads = materialize(signed.join(firsts, ["size", *digests]).select("upload_id", "territory", "size"))
-        members = listed.join(uploads.where("upload_id = territory"), "upload_id").drop("upload_id")
-        popularity = summarize(listed, ["geocode"], popularity="count(*)")
-
-        def order(rows: DataFrame, per_territory: PerGroup) -> DataFrame:
-            ranked = per_territory.with_rank(rows, "position", ["popularity", "xxhash64(geocode)", "geocode"])
-            return ranked.select("territory", "size", "geocode", "position")
-
-        sizes = listed.selectExpr("upload_id AS territory")
-        ordered = by_group_size(members.join(popularity, "geocode"), "territory", order, sized_like=sizes)
-        return cls(uploads, materialize(ordered))
-
-    def similar(self, min_overlap: float) -> DataFrame:
-        """The pairs of distinct territories, ``small`` and ``large``, that overlap at least so much."""
-        candidates = materialize(self._candidates(min_overlap))
-        members = self.members.selectExpr("territory AS small", "geocode")
-        probes = SaltedJoin("small", members, candidates)(members, candidates, "geocode")
-        shared = probes.join(self.members.selectExpr("territory AS large", "geocode"), ["large", "geocode"])
-        counted = summarize(shared, ["small", "large", "small_size", "large_size"], shared_count="count(*)")
-        return counted.where(f"{_overlap('small_size', 'large_size')} >= {literal(float(min_overlap))}")
-
-    def _candidates(self, min_overlap: float) -> DataFrame:
-        """Two territories that share enough must share one of the rarest few geocodes of each."""
-        share = min_overlap / (1 + min_overlap)
-
-        def needed(size: Sql, fraction: float) -> Sql:
-            return f"ceil(({size}) * {literal(float(fraction))} - {EPSILON})"
-
-        def prefix(side: str, fraction: float) -> DataFrame:
-            return self.members.where(f"size - position + 1 >= {needed('size', fraction)}").selectExpr(
-                "geocode", f"territory AS {side}", f"size AS {side}_size", f"size - position + 1 AS {side}_rest"
+        self.uploads = materialize(_fold_copies(listed))
+        self.members = materialize(_rarest_first(listed, self.uploads.where("upload_id = territory")))
+
+    def similar(self) -> DataFrame:
+        """Every pair of distinct territories, ``small`` and ``large``, that overlap enough."""
+        return self._verified(self._by_geocode(*self._prefixes(), "small"))
+
+    def roots(self) -> DataFrame:
+        """For each ``territory`` that a chain of overlaps links to a lower one, the lowest: its ``root``.
+
+        Where many near copies share a geocode, listing their pairs would take quadratic work. They are
+        then first compared with just one of them, and only pairs that this doesn't link are listed.
+        """
+        if self._by_geocode.has_heavy_keys:
+            linked = connected_components(self._verified(self._around_hubs()).select("small", "large"))
+            links = self._verified(self._between(linked)).select("small", "large").union(linked)
+        else:
+            links = self.similar().select("small", "large")
+        return connected_components(links).withColumnRenamed("node", "territory")
+
+    @cached_property
+    def _by_geocode(self) -> SaltedJoin:
+        return SaltedJoin("geocode", *self._prefixes())
+
+    def _prefixes(self) -> tuple[DataFrame, DataFrame]:
+        """The rarest geocodes of each territory in its role as the smaller, and as the larger, of a pair."""
+
+        def prefix(side: str, shared_part: float) -> DataFrame:
+            return self.members.where(_at_least("rest", shared_part, "size")).selectExpr(
+                "geocode", f"territory AS {side}", f"size AS {side}_size", f"rest AS {side}_rest"
             )
 
-        return (
-            prefix("small", 2 * share)
-            .join(prefix("large", min_overlap), "geocode")
-            .where("small_size < large_size OR (small_size = large_size AND small < large)")
-            .where(f"least(small_rest, large_rest) >= {needed('small_size + large_size', share)}")
-            .select("small", "large", "small_size", "large_size")
+        return prefix("small", 2 * self._share), prefix("large", self.min_overlap)
+
+    def _around_hubs(self) -> DataFrame:
+        small, large = self._prefixes()
+        hubs = summarize(small, ["geocode"], hub="min(struct(small_size, small, small_rest))")
+        return large.join(splittable(hubs.select("geocode", "hub.*")), "geocode")
+
+    def _between(self, components: DataFrame) -> DataFrame:
+        """Pair the components at each geocode first, so that no two members of one ever meet."""
+        small, large = (
+            derive(prefix.join(components.toDF(side, root), side, "left"), **{root: f"coalesce({root}, {side})"})
+            for prefix, side, root in zip(self._prefixes(), ("small", "large"), ("small_root", "large_root"))
+        )
+        small_key, large_key = ["geocode", "small_root"], ["geocode", "large_root"]
+        roots = self._by_geocode(small.select(small_key).distinct(), large.select(large_key).distinct(), "small_root")
+        return small.join(roots.where("small_root != large_root"), small_key).join(large, large_key)
+
+    def _verified(self, meetings: DataFrame) -> DataFrame:
+        """Of the pairs whose prefixes meet, those that really overlap enough, with their ``shared_count``."""
+        candidates = materialize(
+            meetings.where("small_size < large_size OR (small_size = large_size AND small < large)")
+            .where(_at_least("least(small_rest, large_rest)", self._share, "small_size + large_size"))
+            .select(_PAIR)
             .distinct()
         )
+        small, large = (self.members.selectExpr(f"territory AS {side}", "geocode") for side in ("small", "large"))
+        shared = SaltedJoin("small", small, candidates)(small, candidates, "geocode").join(large, ["large", "geocode"])
+        counted = summarize(shared, _PAIR, shared_count="count(*)")
+        return counted.where(f"{_overlap('small_size', 'large_size')} >= {literal(self.min_overlap)}")
+
+
+def _fold_copies(listed: DataFrame) -> DataFrame:
+    # Two independent 64-bit digests of the set, which don't depend on the order of its members.
+    digests = {f"digest_{seed}": f"bit_xor(xxhash64({seed}, geocode))" for seed in (1, 2)}
+    signed = summarize(listed, ["upload_id"], size="count(*)", **digests)
+    firsts = summarize(signed, ["size", *digests], territory="min(upload_id)")
+    return signed.join(splittable(firsts), ["size", *digests]).select("upload_id", "territory", "size")
+
+
+def _rarest_first(listed: DataFrame, originals: DataFrame) -> DataFrame:
+    def order(rows: DataFrame, per_upload: PerGroup) -> DataFrame:
+        members = per_upload.attach(rows, originals)
+        ranked = per_upload.with_rank(members, "place", ["popularity", "xxhash64(geocode)", "geocode"])
+        return ranked.selectExpr("territory", "size", "geocode", "size - place + 1 AS rest")
+
+    popularity = splittable(summarize(listed, ["geocode"], popularity="count(*)"))
+    return by_group_size(listed.join(popularity, "geocode"), "upload_id", order, sized_like=listed)
+
+
+def _at_least(count: Sql, part: float, whole: Sql) -> Sql:
+    return f"{count} >= ({whole}) * {literal(part - EPSILON)}"
 
 
 def _overlap(size_a: Sql, size_b: Sql) -> Sql:
@@ -83,20 +124,23 @@ def _overlap(size_a: Sql, size_b: Sql) -> Sql:
 
 def overlapping_uploads(routes: DataFrame, min_overlap: float = MIN_OVERLAP) -> DataFrame:
     """Every pair of uploads whose shared geocodes are at least ``min_overlap`` of all they list."""
-    territories = Territories.of(routes)
+    territories = _Territories(routes, min_overlap)
     copied = territories.uploads.where("upload_id != territory").selectExpr(
         "territory AS small", "territory AS large", "size AS shared_count"
     )
-    links = territories.similar(min_overlap).select("small", "large", "shared_count").union(copied.distinct())
-
-    def uploads_as(side: str) -> DataFrame:
-        return territories.uploads.selectExpr(f"territory AS {side}", f"struct(upload_id, size) AS {side}_upload")
-
-    halves = materialize(links.join(uploads_as("small"), "small"))
-    pairs = SaltedJoin("large", halves, uploads_as("large"))(halves, uploads_as("large"), "small_upload").where(
-        "small != large OR small_upload < large_upload"
+    links = territories.similar().select("small", "large", "shared_count").union(copied.distinct())
+    small, large = (
+        territories.uploads.selectExpr(f"territory AS {side}", f"struct(upload_id, size) AS {side}_upload")
+        for side in ("small", "large")
+    )
+    halves = materialize(links.join(small, "small"))
+    pairs = SaltedJoin("large", halves, large)(halves, large, "small_upload")
+    ordered = derive(
+        pairs.where("small != large OR small_upload < large_upload"),
+        a="least(small_upload, large_upload)",
+        b="greatest(small_upload, large_upload)",
     )
-    return derive(pairs, a="least(small_upload, large_upload)", b="greatest(small_upload, large_upload)").selectExpr(
+    return ordered.selectExpr(
         "a.upload_id AS upload_a",
         "b.upload_id AS upload_b",
         "a.size AS count_a",
@@ -108,19 +152,18 @@ def overlapping_uploads(routes: DataFrame, min_overlap: float = MIN_OVERLAP) ->
 
 def markets(routes: DataFrame, min_overlap: float = MIN_OVERLAP) -> DataFrame:
     """Group uploads by chains of overlapping territory. Copies are never paired with each other."""
-    territories = Territories.of(routes)
-    components = connected_components(territories.similar(min_overlap).select("small", "large"))
-    roots = components.selectExpr("node AS territory", "root")
-    grouped = (
+    territories = _Territories(routes, min_overlap)
+    grouped = materialize(
         routes.select("upload_id")
         .distinct()
-        .join(territories.uploads.join(roots, "territory", "left"), "upload_id", "left")
+        .join(territories.uploads.join(territories.roots(), "territory", "left"), "upload_id", "left")
         .selectExpr("upload_id", "coalesce(root, territory, upload_id) AS group_id")
     )
-    covered = derive(territories.members.join(roots, "territory", "left"), group_id="coalesce(root, territory)")
+    members = territories.members.withColumnRenamed("territory", "upload_id")
+    covered = join_uploads(members, grouped, spread_by="geocode")
     figures = summarize(grouped, ["group_id"], group_size="count(*)").join(
         summarize(covered, ["group_id"], geocode_count="count(DISTINCT geocode)"), "group_id", "left"
     )
-    return grouped.join(materialize(figures), "group_id").selectExpr(
+    return grouped.join(splittable(figures), "group_id").selectExpr(
         "upload_id", "group_id", "group_size", "coalesce(geocode_count, 0) AS geocode_count"
     )

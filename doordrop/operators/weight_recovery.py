@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doordrop.functions.sql import derive, literal, summarize
-from doordrop.operators.joins import SaltedJoin
+from doordrop.operators.joins import join_uploads
 from doordrop.operators.least_squares import mean_products, solve_shares
 from doordrop.operators.scoring import weighted_sum
 from doordrop.schema import COMPONENTS, HEADINGS, headings
@@ -28,7 +28,7 @@ def recover_weights(routes: DataFrame, runs: DataFrame) -> DataFrame:
     products = summarize(routes, ["upload_id"], products=mean_products([*terms, "composite_score"]))
     fitted = materialize(products.select("upload_id", fit("products").alias("fitted")))
     errors = summarize(
-        SaltedJoin("upload_id", routes, fitted)(routes, fitted, "row_no"),
+        join_uploads(routes, fitted),
         ["upload_id"],
         route_count="count(*)",
         max_error=f"max(abs({weighted_sum('fitted', terms)} - composite_score))",

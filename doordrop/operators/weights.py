@@ -54,7 +54,7 @@ def term_weights(weights: Sql, kept: Sql) -> Sql:
         {share_of(weight, f"{kept}.total", f"{kept}.count")}, 0D))"""
 
 
-def effective_weights(jobs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+def effective_weights(jobs: DataFrame) -> DataFrame:
     """One row per requested weight, with the weight of absent columns shared among the others."""
     entries = derive(jobs, _kept=kept_totals("weights")).selectExpr(
         "*", "explode(weights) AS (component, weight)"
@@ -65,5 +65,4 @@ def effective_weights(jobs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame
         "weight",
         "kept",
         f"IF(kept, {share_of('weight', '_kept.total', '_kept.count')}, NULL) AS effective_weight",
-        *carry,
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from doordrop.operators import cleaning, quality
-from doordrop.plans.inputs import cleaned_routes
+from doordrop.operators.joins import join_uploads
 from doordrop.schema import MAILING_MEASURES, PREDICTORS
 from doordrop.sources.tables import Tables
 
@@ -11,8 +11,10 @@ from doordrop.sources.tables import Tables
 def clean_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The route table with identifiers repaired, numbers and years read, and bad cells null."""
     tables = Tables(spark, data_dir)
-    rows = tables.route_rows.join(tables.uploads.select("upload_id", "category"), "upload_id", "left")
-    return cleaning.clean_routes(rows).drop("category")
+    routes = cleaning.clean_routes(tables.spread("route_rows"))
+    categories = tables.read("uploads").select("upload_id", "category")
+    categorized = join_uploads(routes, categories, "left", sized_like=tables.route_rows)
+    return cleaning.with_fractions(categorized).drop("category")
 
 
 def clean_year_built(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,9 +31,10 @@ def clean_mailings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_cell_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many cells of each report's predictors are scored as missing, and the first bad one."""
-    return quality.cell_quality(Tables(spark, data_dir).route_rows)
+    return quality.cell_quality(Tables(spark, data_dir).spread("route_rows"))
 
 
 def repeated_geocodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Routes that a report lists more than once, and that its totals therefore count repeatedly."""
-    return quality.repeated_geocodes(cleaned_routes(Tables(spark, data_dir), "geocode", *PREDICTORS))
+    rows = Tables(spark, data_dir).spread("route_rows").select("upload_id", "row_no", "geocode", *PREDICTORS)
+    return quality.repeated_geocodes(cleaning.clean_routes(rows))

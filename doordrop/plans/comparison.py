@@ -1,6 +1,6 @@
 """Compare the pairs of runs listed in ``run_pairs``, such as a report and its revision."""
 
-import logging
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,19 +9,17 @@ from doordrop.functions.sql import summarize
 from doordrop.operators import comparison
 from doordrop.operators.audits import AUDIT_COLUMNS, audit_summary
 from doordrop.operators.dashboard import DASHBOARD_COLUMNS, dashboard
-from doordrop.operators.joins import of_uploads
+from doordrop.operators.joins import routes_of
 from doordrop.operators.layout import placed_columns, with_headings
 from doordrop.operators.profiles import profile_notes
 from doordrop.operators.runs import score_runs
 from doordrop.operators.scoring import score
 from doordrop.plans.inputs import cleaned_routes, planned_runs
 from doordrop.session import concurrently
-from doordrop.sources.scratch import materialize
+from doordrop.sources.scratch import clears_scratch, materialize
 from doordrop.sources.store import Store, output_folder
 from doordrop.sources.tables import Tables
 
-_LOG = logging.getLogger(__name__)
-
 
 class _PairedRuns:
     """The runs that some pair names, scored once with the given route columns."""
@@ -49,13 +47,14 @@ class _PairedRuns:
 
 
 def _paired_rows(tables: Tables) -> DataFrame:
-    return of_uploads(tables.route_rows, comparison.named_uploads(tables.run_pairs))
+    return routes_of(tables.route_rows, comparison.named_uploads(tables.run_pairs))
 
 
+@clears_scratch
 def compare_runs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The parity job: do the ranked rows, summaries and dashboards of each pair of runs agree?
 
-    The verdicts are kept in the store ``comparisons``, and the overall outcome is logged.
+    The verdicts are kept in the store ``comparisons``, with a ``parity.json`` that says whether all agree.
     """
     tables = Tables(spark, data_dir)
     paired = _PairedRuns(tables, (*placed_columns(tables.layouts), *AUDIT_COLUMNS, *DASHBOARD_COLUMNS))
@@ -63,7 +62,7 @@ def compare_runs(spark: SparkSession, data_dir: str, output_dir: str | None = No
     store = Store(output_folder(spark, output_dir) / "comparisons", key=["pair_id"], index="verdicts")
     with store.batch() as batch:
         verdicts = batch.write("verdicts", comparison.verdicts(tables.run_pairs, *diffs))
-    _LOG.info("Compared runs: %s", overall_parity(verdicts).first().asDict())
+        batch.folder("overall").publish_text("parity.json", json.dumps(overall_parity(verdicts).first().asDict()))
     return verdicts
 
 

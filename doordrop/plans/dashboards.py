@@ -2,18 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from doordrop.operators import dashboard
-from doordrop.operators.brackets import BRACKET_STARTS, bracket_series
+from doordrop.operators import brackets, dashboard
+from doordrop.operators.brackets import BRACKET_STARTS
 from doordrop.operators.dashboard import DASHBOARD_COLUMNS, METRICS
 from doordrop.operators.groups import PerGroup
 from doordrop.operators.runs import score_runs
-from doordrop.operators.scoring import score, weighted_sum, with_terms
+from doordrop.operators.scoring import COMPOSITE_SCORE, score, with_terms
 from doordrop.operators.specs import score_uploads
 from doordrop.plans.inputs import cleaned_routes, planned_runs
+from doordrop.sources.scratch import clears_scratch
 from doordrop.sources.store import Store, output_folder
 from doordrop.sources.tables import Tables
 
 
+@clears_scratch
 def build_dashboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every figure of each run's dashboard, all drawn from one scoring, kept in the store ``dashboards``."""
     tables = Tables(spark, data_dir)
@@ -50,6 +52,11 @@ def top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.top_routes(cleaned_routes(tables, "geocode", *METRICS), score_uploads(tables.uploads))
 
 
+def assign_brackets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The income and home-value bracket of every route, to find the routes behind a bar of a chart."""
+    return brackets.assign_brackets(cleaned_routes(Tables(spark, data_dir), *BRACKET_STARTS)).drop(*BRACKET_STARTS)
+
+
 def revenue_by_bracket(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which income and home-value brackets each report's revenue comes from."""
     return _one_series(Tables(spark, data_dir), "revenue", "total_spend", "revenue")
@@ -62,7 +69,7 @@ def customers_by_bracket(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _one_series(tables: Tables, series: str, *columns: str) -> DataFrame:
     routes = cleaned_routes(tables, *BRACKET_STARTS, *columns)
-    return bracket_series(routes, score_uploads(tables.uploads), [series]).drop("series")
+    return brackets.bracket_series(routes, score_uploads(tables.uploads), [series]).drop("series")
 
 
 def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +77,7 @@ def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
 
     def count(routes: DataFrame, per_upload: PerGroup) -> DataFrame:
-        scores = routes.selectExpr("upload_id", f"{weighted_sum('term_weights')} AS composite_score")
+        scores = routes.selectExpr("upload_id", f"{COMPOSITE_SCORE} AS composite_score")
         return dashboard.score_histogram(per_upload.pin(scores), per_upload)
 
     return with_terms(tables.route_rows, planned_runs(tables), count)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from doordrop.categories import KNOWN_CATEGORY
 from doordrop.operators import sketches
+from doordrop.operators.cleaning import clean_routes
 from doordrop.operators.scoring import route_terms
 from doordrop.operators.specs import score_uploads
 from doordrop.plans.inputs import cleaned_routes, planned_runs
@@ -13,7 +14,8 @@ from doordrop.sources.tables import Tables
 
 def approx_outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every report's quartiles and outlier fences, estimated in a single pass."""
-    return sketches.approx_outlier_fences(cleaned_routes(Tables(spark, data_dir), *PREDICTORS))
+    rows = Tables(spark, data_dir).spread("route_rows").select("upload_id", *PREDICTORS)
+    return sketches.approx_outlier_fences(clean_routes(rows))
 
 
 def approx_driver_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,15 @@
 """The parts of a score, each on its own: scaled columns, derived scores, profiles and filters."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from doordrop.categories import KNOWN_CATEGORY, SCORES_VEHICLES
 from doordrop.operators import eligibility, profiles, scaling
-from doordrop.operators.cleaning import clean_routes
+from doordrop.operators.cleaning import clean_routes, with_fractions
 from doordrop.operators.derived import PENETRATION_SCORE, VEHICLE_FACTS, VEHICLE_SCORE
 from doordrop.operators.groups import PerGroup, by_group_size
-from doordrop.operators.joins import SaltedJoin
+from doordrop.operators.joins import join_uploads
 from doordrop.operators.screening import accepted_reports
 from doordrop.operators.specs import score_uploads
 from doordrop.plans.inputs import cleaned_routes, profile_jobs, score_jobs
@@ -22,10 +22,10 @@ _LIMITED = tuple(dict.fromkeys(eligibility.LIMITED_COLUMNS.values()))
 def outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact quartiles, outlier fences and scaling range of every predictor in every report."""
 
-    def build(rows: DataFrame, per_upload: PerGroup) -> DataFrame:
-        return scaling.outlier_fences(clean_routes(rows), per_upload, PREDICTORS)
+    def build(routes: DataFrame, per_upload: PerGroup) -> DataFrame:
+        return scaling.outlier_fences(routes, per_upload, PREDICTORS)
 
-    return by_group_size(Tables(spark, data_dir).route_rows.select("upload_id", *PREDICTORS), "upload_id", build)
+    return _per_upload(Tables(spark, data_dir), PREDICTORS, build)
 
 
 def winsorize_predictors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,21 +39,24 @@ def scale_predictors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _per_predictor(tables: Tables, operator: Callable[..., DataFrame], suffix: str) -> DataFrame:
-    def build(rows: DataFrame, per_upload: PerGroup) -> DataFrame:
-        routes = operator(clean_routes(rows), per_upload, PREDICTORS)
+    def build(routes: DataFrame, per_upload: PerGroup) -> DataFrame:
+        routes = operator(routes, per_upload, PREDICTORS)
         return routes.select("upload_id", "row_no", *(f"{name}_{suffix}" for name in PREDICTORS))
 
-    return by_group_size(tables.route_rows.select("upload_id", "row_no", *PREDICTORS), "upload_id", build)
+    return _per_upload(tables, PREDICTORS, build)
+
+
+def _per_upload(tables: Tables, columns: Sequence[str], build: Callable[[DataFrame, PerGroup], DataFrame]) -> DataFrame:
+    return by_group_size(tables.route_rows.select("upload_id", "row_no", *columns), "upload_id", build, clean_routes)
 
 
 def penetration_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much business each route already brings per selected address, raw and scaled."""
 
-    def build(rows: DataFrame, per_upload: PerGroup) -> DataFrame:
-        return _raw_and_scaled(clean_routes(rows), per_upload, PENETRATION_SCORE)
+    def build(routes: DataFrame, per_upload: PerGroup) -> DataFrame:
+        return _raw_and_scaled(routes, per_upload, PENETRATION_SCORE)
 
-    inputs = Tables(spark, data_dir).route_rows.select("upload_id", "row_no", *PENETRATION_INPUTS)
-    return by_group_size(inputs, "upload_id", build)
+    return _per_upload(Tables(spark, data_dir), PENETRATION_INPUTS, build)
 
 
 def vehicle_density_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,10 +64,10 @@ def vehicle_density_score(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     facts = tables.uploads.where(SCORES_VEHICLES).selectExpr("upload_id", *VEHICLE_FACTS)
 
-    def build(rows: DataFrame, per_upload: PerGroup) -> DataFrame:
-        return _raw_and_scaled(clean_routes(per_upload.attach(rows, facts)), per_upload, VEHICLE_SCORE)
+    def build(routes: DataFrame, per_upload: PerGroup) -> DataFrame:
+        return _raw_and_scaled(with_fractions(per_upload.attach(routes, facts)), per_upload, VEHICLE_SCORE)
 
-    return by_group_size(tables.route_rows.select("upload_id", "row_no", *VEHICLES), "upload_id", build)
+    return _per_upload(tables, VEHICLES, build)
 
 
 def _raw_and_scaled(routes: DataFrame, per_upload: PerGroup, formula: str) -> DataFrame:
@@ -107,7 +110,7 @@ def mark_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each route passes its client's filters, and whether it is already heavily penetrated."""
     tables = Tables(spark, data_dir)
     limits = score_jobs(tables).selectExpr("upload_id", *eligibility.LIMIT_FACTS)
-    marked = eligibility.mark_eligibility(cleaned_routes(tables, *_LIMITED).join(limits, "upload_id"))
+    marked = eligibility.mark_eligibility(join_uploads(cleaned_routes(tables, *_LIMITED), limits))
     return marked.select("upload_id", "row_no", "status", "penetration_flag")
 
 
@@ -116,5 +119,4 @@ def eligibility_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     limits = score_jobs(tables).selectExpr("upload_id", *eligibility.LIMIT_FACTS)
     routes = cleaned_routes(tables, *_LIMITED, "selected")
-    limited = SaltedJoin("upload_id", tables.route_rows, tables.uploads)(routes, limits, "row_no")
-    return eligibility.eligibility_funnel(limited, limits)
+    return eligibility.eligibility_funnel(join_uploads(routes, limits), limits)

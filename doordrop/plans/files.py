@@ -17,7 +17,7 @@ from doordrop.schema import MAILING_HEADERS, ROUTE_HEADERS
 from doordrop.session import concurrently
 from doordrop.sources.files import DecodedFiles, decode_files
 from doordrop.sources.folders import Folder
-from doordrop.sources.scratch import materialize
+from doordrop.sources.scratch import clears_scratch, materialize
 from doordrop.sources.store import Store, output_folder
 from doordrop.sources.tables import Tables
 
@@ -83,12 +83,14 @@ def triage_files(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return files
 
 
+@clears_scratch
 def load_route_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land route reports of any format and column order in the store ``route_landing``, as raw text."""
     files = score_uploads(Tables(spark, data_dir).inbox_files)
     return _land(_file_store(spark, output_dir, "route_landing"), files, ROUTE_HEADERS)
 
 
+@clears_scratch
 def load_campaign_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land campaign files of any format and column order in the store ``mailing_landing``, as raw text."""
     files = roi_uploads(Tables(spark, data_dir).inbox_files)
@@ -136,6 +138,7 @@ def file_results(store: Store) -> DataFrame:
     return store.read("routes").withColumnRenamed("upload_id", "file_id")
 
 
+@clears_scratch
 def score_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score route reports from raw file to ranked routes, into the run store ``file_runs``."""
     tables = Tables(spark, data_dir)
@@ -159,6 +162,7 @@ def save_unseen_files(store: Store, files: DataFrame, tables: Tables) -> ScoredR
     return saved_runs(store)
 
 
+@clears_scratch
 def roi_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Measure campaign files from their bytes, into the ROI store ``file_roi``.
 

@@ -48,4 +48,4 @@ def accepted_campaigns(tables: Tables) -> DataFrame:
 
 def summarized(mailings: DataFrame) -> DataFrame:
     """The campaign summary of raw mailing lines."""
-    return roi.campaign_summary(roi.route_totals(clean_mailings(mailings)))
+    return roi.campaign_summary(clean_mailings(mailings))

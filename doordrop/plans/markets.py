@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from doordrop.operators import catalog, segments, territory
 from doordrop.operators.screening import accepted_reports
 from doordrop.plans.inputs import cleaned_routes
+from doordrop.sources.scratch import clears_scratch
 from doordrop.sources.store import Store, output_folder
 from doordrop.sources.tables import Tables
 
@@ -24,6 +25,7 @@ def upsert_route_catalog(spark: SparkSession, data_dir: str, output_dir: str | N
     return store.read("routes")
 
 
+@clears_scratch
 def segment_routes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Group all known routes into eight demographic segments, as a start for fixed profiles.
 

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from doordrop.functions.sql import Sql, derive, literal, summarize
-from doordrop.operators.joins import of_uploads
+from doordrop.operators.joins import of_uploads, routes_of
 from doordrop.plans.inputs import parents_of
 from doordrop.plans.saved import saved_runs, write_roi, write_runs
 from doordrop.sources.folders import Folder
@@ -76,7 +76,7 @@ def run_jobs(output: Folder, tables: Tables, reports: DataFrame, campaigns: Data
     """
     runs = Store(output / "runs")
     with runs.batch() as scoring:
-        write_runs(scoring, reports, of_uploads(tables.route_rows, reports), tables.presets)
+        write_runs(scoring, reports, routes_of(tables.route_rows, reports), tables.presets)
     with Store(output / "roi").batch() as measuring:
         write_roi(measuring, campaigns, tables.mailings, saved_runs(runs))
     return _outcomes(scoring, "score").unionByName(

@@ -7,15 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from doordrop.operators import roi
 from doordrop.operators.brackets import BRACKET_STARTS
 from doordrop.operators.cleaning import clean_mailings
-from doordrop.operators.joins import of_uploads
+from doordrop.operators.joins import routes_of
 from doordrop.operators.scoring import score
 from doordrop.plans.inputs import accepted_campaigns, cleaned_routes, parents_of, planned_runs, summarized
 from doordrop.plans.saved import save_missing_parents, write_roi
-from doordrop.sources.scratch import materialize
+from doordrop.sources.scratch import clears_scratch, materialize
 from doordrop.sources.store import Store, output_folder
 from doordrop.sources.tables import Tables
 
 
+@clears_scratch
 def measure_roi(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The return job: each campaign file's results beside the saved ranking that it was mailed from.
 
@@ -48,7 +49,7 @@ def roi_revenue_by_bracket(spark: SparkSession, data_dir: str) -> DataFrame:
 def roi_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each campaign's mail and money reached ranked routes, and how much did not."""
     tables = Tables(spark, data_dir)
-    routes = of_uploads(cleaned_routes(tables, "geocode"), parents_of(tables.uploads))
+    routes = routes_of(cleaned_routes(tables, "geocode"), parents_of(tables.uploads))
     return roi.reconcile(clean_mailings(tables.mailings), routes, accepted_campaigns(tables))
 
 
@@ -66,6 +67,6 @@ def roi_by_geography(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mailed_routes(tables: Tables, runs: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     """Each accepted campaign's results per route, with the route's rank and ``columns`` in ``runs``."""
-    parent_rows = of_uploads(tables.route_rows, parents_of(tables.uploads))
+    parent_rows = routes_of(tables.route_rows, parents_of(tables.uploads))
     routes = score(parent_rows, runs, ("geocode", *columns))
-    return roi.mailed_routes(routes, accepted_campaigns(tables), summarized(tables.mailings))
+    return roi.mailed_routes(routes, accepted_campaigns(tables), clean_mailings(tables.mailings))

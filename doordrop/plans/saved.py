@@ -2,7 +2,7 @@
 
 Batch jobs, file jobs, the queue and the streams all go through these steps.
 
-A run store has the tables ``jobs``, ``rejected``, ``routes``, ``runs`` and ``warnings``, and for
+A run store has the tables ``jobs``, ``rejected``, ``routes`` and ``runs`` (metadata and warnings), and for
 complete runs also ``audit``, ``clipped``, ``notes`` and ``profiles``. An ROI store has ``jobs``,
 ``rejected``, ``campaigns`` and ``routes``.
 """
@@ -12,12 +12,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from doordrop.errors import ErrorCode, JobError
-from doordrop.operators.joins import of_uploads
-from doordrop.operators.roi import MEASURED_COLUMNS, per_campaign, with_results
-from doordrop.operators.runs import ScoredRuns, describe_runs, ranked_routes, run_warnings
+from doordrop.operators.cleaning import clean_mailings
+from doordrop.operators.joins import of_uploads, routes_of
+from doordrop.operators.roi import MEASURED_COLUMNS, per_campaign, summary_of, with_results
+from doordrop.operators.runs import ScoredRuns, describe_runs, ranked_routes, with_warnings
 from doordrop.operators.scoring import RANKING_COLUMNS, plan_runs
 from doordrop.operators.screening import screen_campaigns, screen_reports
-from doordrop.plans.inputs import parents_of, summarized
+from doordrop.plans.inputs import parents_of
 from doordrop.session import concurrently
 from doordrop.settings import Preset
 from doordrop.sources.store import Batch, Store
@@ -44,9 +45,7 @@ def write_runs(
         lambda: batch.write("routes", ranked_routes(route_rows, planned)),
         lambda: batch.write("rejected", rejected(jobs, REPORT_VERDICT)),
     )
-    runs = describe_runs(planned, routes)
-    written = batch.write_all(runs=runs, warnings=run_warnings(runs, presets))
-    return ScoredRuns(written["runs"], routes)
+    return ScoredRuns(batch.write("runs", with_warnings(describe_runs(planned, routes), presets)), routes)
 
 
 def saved_runs(store: Store) -> ScoredRuns:
@@ -71,7 +70,7 @@ def save_missing_parents(store: Store, tables: Tables, campaigns: DataFrame) ->
         missing = missing.join(store.read("runs"), "upload_id", "anti")
     if store.is_empty() or not screen_reports(missing).where("accepted").isEmpty():
         with store.batch() as batch:
-            write_runs(batch, missing, of_uploads(tables.route_rows, missing), tables.presets)
+            write_runs(batch, missing, routes_of(tables.route_rows, missing), tables.presets)
     return saved_runs(store)
 
 
@@ -79,9 +78,8 @@ def write_roi(batch: Batch, uploads: DataFrame, mailings: DataFrame, parents: Sc
     """Screen the campaign files among ``uploads``, and measure the accepted ones against ``parents``."""
     jobs = batch.write("jobs", screen_campaigns(uploads, parents.runs))
     campaigns = jobs.where("accepted")
-    written = batch.write_all(
-        campaigns=summarized(of_uploads(mailings, campaigns)), rejected=rejected(jobs, CAMPAIGN_VERDICT)
-    )
+    summary = summary_of(campaigns.select("upload_id"), clean_mailings(mailings))
+    written = batch.write_all(campaigns=summary, rejected=rejected(jobs, CAMPAIGN_VERDICT))
     ranking = parents.routes.select("upload_id", *RANKING_COLUMNS)
     measured = with_results(per_campaign(ranking, campaigns)(ranking, "row_no"), written["campaigns"])
     batch.write("routes", measured.select("upload_id", *MEASURED_COLUMNS))

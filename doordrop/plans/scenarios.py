@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from doordrop.operators import balancing, scenarios
-from doordrop.operators.joins import of_uploads
+from doordrop.operators.joins import routes_of
 from doordrop.operators.scoring import route_terms
 from doordrop.operators.weight_recovery import recover_weights
 from doordrop.plans.inputs import accepted_campaigns, parents_of, planned_runs, summarized
@@ -52,7 +52,7 @@ def scenario_rank_stability(spark: SparkSession, data_dir: str) -> DataFrame:
 def scenario_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each weighting would have earned: the real results of the top quarter that it picks."""
     tables = Tables(spark, data_dir)
-    scores = _scenario_scores(tables, of_uploads(tables.route_rows, parents_of(tables.uploads)), ["geocode"])
+    scores = _scenario_scores(tables, routes_of(tables.route_rows, parents_of(tables.uploads)), ["geocode"])
     return scenarios.backtest(scores, accepted_campaigns(tables), summarized(tables.mailings))
 
 

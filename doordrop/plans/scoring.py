@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from doordrop.functions.labels import driver_label
 from doordrop.functions.sql import literal, summarize
 from doordrop.operators import reach, scoring
-from doordrop.operators.runs import run_warnings
+from doordrop.operators.runs import with_warnings
 from doordrop.plans.inputs import planned_runs, resolved_runs
 from doordrop.plans.saved import load_run, write_runs
+from doordrop.sources.scratch import clears_scratch
 from doordrop.sources.store import Store, output_folder
 from doordrop.sources.tables import Tables
 
@@ -23,6 +24,7 @@ _PART_COUNTS = {
 }
 
 
+@clears_scratch
 def score_routes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The main job: which routes should each client mail first?
 
@@ -36,6 +38,7 @@ def score_routes(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return scored.routes.select("upload_id", *scoring.RANKING_COLUMNS)
 
 
+@clears_scratch
 def store_runs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score like :func:`score_routes`, also saving audits, notes and profiles, and list the store."""
     tables = Tables(spark, data_dir)
@@ -71,7 +74,7 @@ def list_runs(store: Store) -> DataFrame:
 def score_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What silently weakens each run: dropped or idle weights, missing inputs, unusable settings."""
     tables = Tables(spark, data_dir)
-    return run_warnings(resolved_runs(tables), tables.presets)
+    return with_warnings(resolved_runs(tables), tables.presets).selectExpr("upload_id", "inline(warnings)")
 
 
 def score_contributions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,13 +2,11 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-T = TypeVar("T")
-
 PREFERRED_SETTINGS = {
     # Split a skewed join even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -25,8 +23,8 @@ def tune(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def concurrently(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
+def concurrently[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Run independent steps side by side, so that small Spark jobs don't leave the cluster idle."""
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

@@ -20,6 +20,11 @@ class Folder:
         file_system, path = self._locate()
         return file_system.exists(path)
 
+    def size(self) -> int:
+        """The bytes in all files below."""
+        file_system, path = self._locate()
+        return file_system.getContentSummary(path).getLength()
+
     def uri(self) -> str:
         """The path with its scheme, which means the same place on every machine."""
         file_system, path = self._locate()
@@ -53,9 +58,9 @@ class Folder:
         if not file_system.rename(draft, final):
             raise OSError(f"Could not publish {name} in {self.path}.")
 
-    def new_temporary(self, prefix: str) -> "Folder":
-        """Make a uniquely named subfolder, which is removed when the application ends."""
-        folder = self / f"{prefix}-{uuid4().hex}"
+    def new_temporary(self, prefix: str) -> "TemporaryFolder":
+        """Make a uniquely named subfolder, which is removed at the latest when the application ends."""
+        folder = TemporaryFolder(self.spark, (self / f"{prefix}-{uuid4().hex}").path)
         file_system, path = folder._locate()
         file_system.mkdirs(path)
         file_system.deleteOnExit(path)
@@ -64,3 +69,12 @@ class Folder:
     def _locate(self):
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+
+class TemporaryFolder(Folder):
+    """A folder that :meth:`Folder.new_temporary` made. No other kind is ever removed."""
+
+    def remove(self) -> None:
+        file_system, path = self._locate()
+        file_system.delete(path, True)
+        file_system.cancelDeleteOnExit(path)

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from doordrop.session import concurrently
 from doordrop.sources.folders import Folder
-from doordrop.sources.scratch import scratch_path, write_table
+from doordrop.sources.scratch import scratch_folder, write_table
 
 
 @dataclass
@@ -132,10 +132,14 @@ class Batch:
     commit: Commit
     tables: dict[str, DataFrame] = field(default_factory=dict)
 
+    def folder(self, name: str) -> Folder:
+        """Where this batch keeps a table, or other files of the kind ``name``."""
+        return self.store.location(name, self.commit)
+
     def write(self, table: str, rows: DataFrame, order: Sequence[str] = ()) -> DataFrame:
         """Write a table and return a scan of it. Files are sorted by key, then by what it has of ``order``."""
         ordered = rows.sortWithinPartitions(*self.store.key, *(name for name in order if name in rows.columns))
-        written = write_table(ordered, self.store.location(table, self.commit).path)
+        written = write_table(ordered, self.folder(table).path)
         self.commit.schemas[table] = written.schema.jsonValue()
         self.tables[table] = written
         return written
@@ -148,4 +152,4 @@ class Batch:
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> Folder:
     """Where a job keeps its stores: ``output_dir``, or else a new scratch folder."""
-    return Folder(spark, str(output_dir or scratch_path(spark)))
+    return Folder(spark, str(output_dir)) if output_dir else scratch_folder(spark) / f"output-{uuid4().hex}"

@@ -3,10 +3,22 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from doordrop.schema import TABLE_SCHEMAS
 from doordrop.session import tune
 from doordrop.settings import Layout, Preset, read_layouts, read_presets
+from doordrop.sources.folders import Folder
+
+# Spark gives a scan task at least this much by default, and a parsing task is worth this much.
+_SPLIT_BYTES = 4 << 20
+_TASK_BYTES = 64 << 10
+# Neighbouring routes stay together, so that aggregates per upload still shrink before their shuffle.
+_DEALT_BY = {
+    "uploads": "hash(upload_id)",
+    "inbox_files": "hash(file_id)",
+    "route_rows": "hash(upload_id, row_no DIV 500)",
+}
 
 
 class Tables:
@@ -20,6 +32,18 @@ class Tables:
         reader = self.spark.read.schema(TABLE_SCHEMAS[table])
         return reader.parquet(f"{self.data_dir}/{table}.parquet")
 
+    def spread(self, table: str) -> DataFrame:
+        """The table dealt out to several tasks if it is too small for Spark to split.
+
+        This pays where each row takes far longer to work on than to read, as in parsing.
+        """
+        cores = self.spark.sparkContext.defaultParallelism
+        size = Folder(self.spark, f"{self.data_dir}/{table}.parquet").size()
+        tasks = min(cores, size // _TASK_BYTES)
+        if tasks <= 1 or size >= cores * _SPLIT_BYTES:
+            return self.read(table)
+        return self.read(table).repartition(tasks, F.expr(_DEALT_BY[table]))
+
     def stream(self, table: str) -> DataFrame:
         """The table as a stream of the files that appear in it."""
         reader = self.spark.readStream.schema(TABLE_SCHEMAS[table])
@@ -28,7 +52,7 @@ class Tables:
 
     @cached_property
     def uploads(self) -> DataFrame:
-        return self.read("uploads")
+        return self.spread("uploads")
 
     @cached_property
     def route_rows(self) -> DataFrame:
@@ -40,7 +64,7 @@ class Tables:
 
     @cached_property
     def inbox_files(self) -> DataFrame:
-        return self.read("inbox_files")
+        return self.spread("inbox_files")
 
     @cached_property
     def scenarios(self) -> DataFrame:

@@ -8,11 +8,13 @@ from doordrop.plans.files import as_uploads, file_rankings, file_results, save_u
 from doordrop.plans.saved import write_roi, write_runs
 from doordrop.schema import MAILING_HEADERS, ROUTE_HEADERS
 from doordrop.sources.files import DecodedFiles, decode_files
+from doordrop.sources.scratch import clears_scratch
 from doordrop.sources.store import Store, output_folder
 from doordrop.sources.tables import Tables
 from doordrop.streaming.journal import receive
 
 
+@clears_scratch
 def score_arrivals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score each new route file against its own statistics, and add it to the store ``file_runs``."""
     tables = Tables(spark, data_dir)
@@ -24,6 +26,7 @@ def score_arrivals(spark: SparkSession, data_dir: str, output_dir: str | None =
     return file_rankings(store)
 
 
+@clears_scratch
 def roi_arrivals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Measure each new campaign file against its parent's run, and add it to the store ``file_roi``.
 

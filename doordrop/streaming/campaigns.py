@@ -16,22 +16,22 @@ Step = Callable[[DataFrame], DataFrame]
 def stream_campaign_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Totals, response rate and return on ad spend per file and route, in the store ``route_totals``."""
     store = Store(output_folder(spark, output_dir) / "route_totals", key=roi.ROUTE_KEY, index="totals")
-    return roi.campaign_summary(_running_totals(Tables(spark, data_dir), store, roi.route_totals, roi.add_up_routes))
+    return roi.reported_totals(_running_totals(Tables(spark, data_dir), store, roi.route_parts, roi.add_up_routes))
 
 
 def stream_weekly_response(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Mail volume, response and return per delivery week over all files, in the store ``week_totals``."""
     store = Store(output_folder(spark, output_dir) / "week_totals", key=["week_start"], index="totals")
-    totals = _running_totals(Tables(spark, data_dir), store, roi.week_totals, roi.add_up_weeks)
+    totals = _running_totals(Tables(spark, data_dir), store, roi.week_parts, roi.add_up_weeks)
     return roi.with_rates(totals).select(
         "week_start", "line_count", *roi.RATE_INPUTS, "response_rate", "roas", "last_received_at"
     )
 
 
-def _running_totals(tables: Tables, store: Store, total: Step, add_up: Step) -> DataFrame:
+def _running_totals(tables: Tables, store: Store, as_parts: Step, add_up: Step) -> DataFrame:
     """Add the totals of the new lines to the stored ones, writing only the keys that changed."""
-    if delivery := receive(clean_mailings(tables.stream("mailings")), store):
-        totals = total(delivery.rows)
+    if delivery := receive(as_parts(clean_mailings(tables.stream("mailings"))), store):
+        totals = add_up(delivery.rows)
         if not store.is_empty():
             before = store.read("totals").join(totals, list(store.key), "semi")
             totals = add_up(totals.unionByName(before))

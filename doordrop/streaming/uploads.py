@@ -2,17 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from doordrop.operators.joins import of_uploads
+from doordrop.operators.joins import of_uploads, routes_of
 from doordrop.operators.scoring import RANKING_COLUMNS
 from doordrop.operators.specs import roi_uploads
 from doordrop.plans.queue import run_jobs
 from doordrop.plans.saved import write_runs
-from doordrop.sources.scratch import materialize
+from doordrop.sources.scratch import clears_scratch, materialize
 from doordrop.sources.store import Store, output_folder
 from doordrop.sources.tables import Tables
 from doordrop.streaming.journal import receive
 
 
+@clears_scratch
 def stream_upload_queue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A standing worker: run each new upload as a job, and record its outcome in the store ``status``.
 
@@ -32,6 +33,7 @@ def stream_upload_queue(spark: SparkSession, data_dir: str, output_dir: str | No
     return store.read("jobs")
 
 
+@clears_scratch
 def stream_route_rescoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the rankings in the store ``runs`` current while reports arrive in pieces.
 
@@ -43,5 +45,5 @@ def stream_route_rescoring(spark: SparkSession, data_dir: str, output_dir: str |
     if delivery := receive(tables.stream("route_rows"), store):
         grown = materialize(delivery.rows.select("upload_id").distinct())
         with store.batch(delivery.number) as batch:
-            write_runs(batch, of_uploads(tables.uploads, grown), of_uploads(delivery.journal, grown), tables.presets)
+            write_runs(batch, of_uploads(tables.uploads, grown), routes_of(delivery.journal, grown), tables.presets)
     return store.read("routes").select("upload_id", *RANKING_COLUMNS)

@@ -9,7 +9,9 @@ from doordrop.errors import ErrorCode, JobError
 from doordrop.plans.markets import upsert_route_catalog
 from doordrop.plans.saved import RUN_PARTS, load_run
 from doordrop.plans.scoring import score_routes, store_runs
-from doordrop.sources.scratch import CHECKPOINT_SETTING, scratch_path
+from doordrop.session import concurrently
+from doordrop.sources.folders import Folder
+from doordrop.sources.scratch import CHECKPOINT_SETTING, clears_scratch, materialize, scratch_folder
 from doordrop.sources.store import Store, output_folder
 from tests.helpers import column, report, routes, write_tables
 
@@ -78,13 +80,22 @@ def test_a_late_older_report_never_overwrites_the_catalog(spark, tmp_path, outpu
     assert seen == [[None, 20], [None, 20, 3], [100, 20, 3], [100, 20, 3]]
 
 
+def test_a_job_clears_only_its_own_scratch_tables(spark):
+    @clears_scratch
+    def job(session):
+        return concurrently(session, lambda: materialize(session.range(1)))[0]
+
+    tables = materialize(spark.range(1)), job(spark), materialize(spark.range(1))
+    assert [Folder(spark, table.inputFiles()[0]).exists() for table in tables] == [True, False, True]
+
+
 def test_scratch_tables_go_to_the_shared_folder(spark, monkeypatch, tmp_path):
     settings = {CHECKPOINT_SETTING: str(tmp_path)}
     monkeypatch.setattr(type(spark.conf), "get", lambda _, name, default=None: settings.get(name, default))
-    assert Path(scratch_path(spark)).is_relative_to(tmp_path)
+    assert Path(scratch_folder(spark).path).is_relative_to(tmp_path)
 
     settings.clear()
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
-        scratch_path(spark)
+        scratch_folder(spark)

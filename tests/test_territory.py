@@ -16,7 +16,8 @@ def test_no_overlap_is_missed(spark, data_dir, small_tasks, job):
     chain = [list(range(1_000 + 10 * link, 1_030 + 10 * link)) for link in range(12)]
     nested = [list(range(2_000, 2_000 + size)) for size in (20, 40, 41, 80, 161)]
     copies = [[" 7.0", "x", "x", None]] * 15
-    territories = tiny + chain + nested + copies + [[None], [""]]
+    near_copies = [chance.sample(range(3_000, 3_020), chance.randrange(8, 19)) for _ in range(50)]
+    territories = tiny + chain + nested + copies + near_copies + [[None], [""]]
     chance.shuffle(territories)
     write_tables(data_dir, route_rows=[row for n, cells in enumerate(territories) for row in routes(n, geocode=cells)])
     assert_same_rows(job(spark, data_dir), Definitions(data_dir).table(job.__name__))
