@@ -60,13 +60,15 @@ def with_cells(routes: DataFrame, shapes: DataFrame, write_cell: CellWriter) ->
     """
     types = dict(routes.dtypes)
     columns = tuple(column for column in HEADINGS if column in types)
-    slots = f"transform(headings, heading -> int(array_position({literal(headings(columns))}, heading)) - 1)"
-    values = derive_once(
-        join_uploads(routes, derive(shapes, _slots=slots).drop("headings")),
-        "_values",
-        array(write_cell(column, types[column]) for column in columns),
+    known = literal(headings(columns))
+    picks = derive(
+        shapes,
+        _shown=f"transform({known}, heading -> array_contains(headings, heading))",
+        _slots=f"transform(headings, heading -> int(array_position({known}, heading)) - 1)",
     )
-    return derive(values, cells="transform(_slots, slot -> get(_values, slot))").drop("_slots", "_values")
+    texts = array(f"IF(_shown[{at}], {write_cell(column, types[column])}, NULL)" for at, column in enumerate(columns))
+    written = derive_once(join_uploads(routes, picks.drop("headings")), "_texts", texts)
+    return derive(written, cells="transform(_slots, slot -> get(_texts, slot))").drop("_shown", "_slots", "_texts")
 
 
 def plain_cell(column: str, _: str) -> Sql:

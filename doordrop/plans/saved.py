@@ -34,9 +34,7 @@ def rejected(screened: DataFrame, verdict: Sequence[str]) -> DataFrame:
     return screened.where("NOT accepted").select(*verdict).drop("accepted")
 
 
-def write_runs(
-    batch: Batch, uploads: DataFrame, route_rows: DataFrame, presets: Sequence[Preset]
-) -> ScoredRuns:
+def write_runs(batch: Batch, uploads: DataFrame, route_rows: DataFrame, presets: Sequence[Preset]) -> ScoredRuns:
     """Screen the reports among ``uploads``, set the refused ones aside, and score the others."""
     jobs = batch.write("jobs", screen_reports(uploads))
     planned = plan_runs(jobs.where("accepted"), presets)
@@ -53,14 +51,14 @@ def saved_runs(store: Store) -> ScoredRuns:
     return ScoredRuns(store.read("runs"), store.read("routes"))
 
 
-def load_run(store: Store, upload_id: int) -> dict[str, DataFrame]:
-    """The ``RUN_PARTS`` of one complete run, read without opening the batches of other runs."""
+def load_run(store: Store, upload_id: int, parts: Sequence[str] = RUN_PARTS) -> dict[str, DataFrame]:
+    """The tables of one run by name, read without scanning those of other runs."""
     tables = store.lookup(upload_id)
     if "routes" not in tables or tables["jobs"].where("accepted").isEmpty():
         raise JobError(ErrorCode.RANKED_NOT_FOUND, f"Upload {upload_id} has no saved ranking.")
-    if missing := [part for part in RUN_PARTS if part not in tables]:
+    if missing := [part for part in parts if part not in tables]:
         raise JobError(ErrorCode.RUN_PARTS_NOT_FOUND, f"Run {upload_id} lacks {', '.join(missing)}.")
-    return {part: tables[part] for part in RUN_PARTS}
+    return {part: tables[part] for part in parts}
 
 
 def save_missing_parents(store: Store, tables: Tables, campaigns: DataFrame) -> ScoredRuns:

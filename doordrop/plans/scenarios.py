@@ -1,4 +1,4 @@
-"""What-if weightings: tidy them up, score with them, and judge them."""
+"""What-if weightings: tidy them up, score with them, and test them against real results."""
 
 from collections.abc import Sequence
 

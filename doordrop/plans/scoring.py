@@ -50,8 +50,8 @@ def store_runs(spark: SparkSession, data_dir: str, output_dir: str | None = None
 
 
 def show_run(spark: SparkSession, data_dir: str, upload_id: int) -> DataFrame:
-    """The ranking of one run that :func:`store_runs` saved. Here the data folder is that job's output."""
-    routes = load_run(Store(output_folder(spark, data_dir) / "runs"), upload_id)["routes"]
+    """The ranking of one saved run. Here the data folder is the output of the job that scored it."""
+    routes = load_run(Store(output_folder(spark, data_dir) / "runs"), upload_id, ["routes"])["routes"]
     return routes.select(*scoring.RANKING_COLUMNS).orderBy("route_rank")
 
 

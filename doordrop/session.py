@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 PREFERRED_SETTINGS = {
     # Split a skewed join even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Route tables compress well and are costly to clean, so even a few megabytes are worth a task.
+    "spark.sql.files.openCostInBytes": "1m",
     # The JVM never compiles a method above 8,000 bytes, and fusing a wide projection makes one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }

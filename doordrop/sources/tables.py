@@ -10,7 +10,7 @@ from doordrop.session import tune
 from doordrop.settings import Layout, Preset, read_layouts, read_presets
 from doordrop.sources.folders import Folder
 
-# Spark gives a scan task at least this much by default, and a parsing task is worth this much.
+# About the size of a Parquet row group, which a scan can't split, and the least that is worth a task.
 _SPLIT_BYTES = 4 << 20
 _TASK_BYTES = 64 << 10
 # Neighbouring routes stay together, so that aggregates per upload still shrink before their shuffle.

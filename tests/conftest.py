@@ -34,7 +34,7 @@ def sample_dir() -> str:
 
 @pytest.fixture(scope="session")
 def larger_dir() -> str:
-    """Sample tables with enough rows to judge an estimate or a model."""
+    """Sample tables with enough rows to assess an estimate or a model."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
