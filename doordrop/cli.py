@@ -15,7 +15,7 @@ from doordrop import plans, streaming
 from doordrop.errors import JobError
 from doordrop.plans.comparison import compare_runs, overall_parity
 
-EXIT_OK, EXIT_DIFFERENT, EXIT_REFUSED = 0, 1, 2
+EXIT_OK, EXIT_REFUSED, EXIT_DIFFERENT = 0, 2, 3
 
 # Short names for the three jobs that most users need.
 _ALIASES = {"validate_uploads": "validate", "store_runs": "score", "measure_roi": "roi"}
@@ -26,6 +26,8 @@ _OPTIONS = {
     "sheet": (str, "sheet to read instead of the first"),
     "known_scores": (str, "Parquet table of the scores to explain"),
     "upload_id": (int, "the upload to look up"),
+    "store": (str, "name of a store, such as runs"),
+    "table": (str, "name of one of its tables"),
     "now": (datetime.fromisoformat, "UTC time at which leases are judged; by default the current time"),
     "test_start": (datetime.fromisoformat, "campaigns from this time on test the model"),
     "files": (str, "a file, a folder or a pattern"),
@@ -74,7 +76,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one job. Exits with 1 if compared runs differ, and with 2 if a lookup is refused."""
+    """Run one job. Exits with 2 if a lookup finds nothing, and with 3 if compared runs differ."""
     parser = _parser()
     args = parser.parse_args(argv)
     options = {name: value for name, value in vars(args).items() if name in _OPTIONS and value is not None}
@@ -90,11 +92,11 @@ def main(argv: Sequence[str] | None = None) -> int:
         while args.every:
             time.sleep(args.every)
             args.job(spark, args.data_dir, **options)
-    except JobError as error:
+    except (JobError, FileNotFoundError) as error:
         _LOG.error("%s", error)
         return EXIT_REFUSED
     if args.result:
         result.write.parquet(args.result)
     else:
-        result.show()
+        result.show(truncate=100)
     return EXIT_DIFFERENT if args.job is compare_runs and not overall_parity(result).first().all_parity else EXIT_OK

@@ -24,12 +24,16 @@ from doordrop.session import concurrently
 from doordrop.sources.folders import Folder
 from doordrop.sources.scratch import scratch_folder, write_table
 
+_COMMITS = "_commits"
+
 
 @dataclass
 class Commit:
     """What a batch holds. ``delivery`` is the last streamed delivery that the store reflects."""
 
     name: str
+    key: Sequence[str]
+    index: str
     delivery: int
     replaces_all: bool = False
     schemas: dict[str, dict] = field(default_factory=dict)
@@ -50,26 +54,26 @@ class Store:
     @contextmanager
     def batch(self, delivery: int | None = None, replaces_all: bool = False) -> Iterator["Batch"]:
         """Write tables that become visible together when the block ends without an error."""
-        log = self.folder / "_commits"
+        log = self.folder / _COMMITS
         name = f"b{len(log.names()) + 1:09d}-{uuid4().hex[:8]}"
-        commit = Commit(name, self.last_delivery() if delivery is None else delivery, replaces_all)
+        commit = Commit(name, self.key, self.index, delivery or self.last_delivery(), replaces_all)
         yield Batch(self, commit)
         if self.index not in commit.schemas:
             raise ValueError(f"A batch must list its keys in the table {self.index!r}.")
         log.publish_text(f"{name}.json", json.dumps(asdict(commit)))
 
     def is_empty(self) -> bool:
-        return next(self._newest_first(), None) is None
+        return next(_newest_first(self.folder), None) is None
 
     def last_delivery(self) -> int:
-        return next((commit.delivery for commit in self._newest_first()), 0)
+        return next((commit.delivery for commit in _newest_first(self.folder)), 0)
 
     def read(self, table: str) -> DataFrame:
         """The current rows of a table."""
-        commits = list(self._newest_first())
+        commits = list(_newest_first(self.folder))
         holding = [commit for commit in commits if table in commit.schemas]
         if not holding:
-            raise KeyError(f"No table {table!r} has been committed to {self.folder.path}.")
+            raise FileNotFoundError(f"No table {table!r} has been committed to {self.folder.path}.")
         rows = self._scan(table, holding)
         later = commits[: commits.index(holding[-1])]
         if later:
@@ -83,13 +87,13 @@ class Store:
         """One key's rows in each table that still exists; nothing if the key is unknown.
 
         Only the batch that holds the key is opened. Its files are sorted by key, so Parquet's
-        statistics skip the pages of other keys.
+        statistics and dictionaries skip the row groups and pages of other keys.
         """
         wanted = reduce(
             lambda a, b: a & b,
             (F.col(column) == value for column, value in zip(self.key, key_values, strict=True)),
         )
-        commits = {commit.name: commit for commit in self._newest_first()}
+        commits = {commit.name: commit for commit in _newest_first(self.folder)}
         if not commits:
             return {}
         listed = self._scan(self.index, list(commits.values())).where(wanted)
@@ -102,7 +106,7 @@ class Store:
 
     def compact(self) -> None:
         """Rewrite the current rows as one batch. Folders of earlier batches are then unused."""
-        tables = {table for commit in self._newest_first() for table in commit.schemas}
+        tables = {table for commit in _newest_first(self.folder) for table in commit.schemas}
         if tables:
             with self.batch(replaces_all=True) as batch:
                 batch.write_all(**{table: self.read(table) for table in tables})
@@ -110,14 +114,6 @@ class Store:
     def location(self, table: str, commit: Commit) -> Folder:
         return self.folder / table / f"batch={commit.name}"
 
-    def _newest_first(self) -> Iterator[Commit]:
-        log = self.folder / "_commits"
-        for name in reversed(log.names()):
-            commit = Commit(**json.loads(log.read_text(name)))
-            yield commit
-            if commit.replaces_all:
-                return
-
     def _scan(self, table: str, commits: Sequence[Commit]) -> DataFrame:
         schema = StructType.fromJson(commits[0].schemas[table]).add("batch", "string")
         reader = self.spark.read.schema(schema).option("basePath", (self.folder / table).path)
@@ -150,6 +146,25 @@ class Batch:
         return dict(zip(tables, concurrently(self.store.spark, *writes), strict=True))
 
 
+def _newest_first(folder: Folder) -> Iterator[Commit]:
+    """The commits that still count."""
+    log = folder / _COMMITS
+    for name in reversed(log.names()):
+        commit = Commit(**json.loads(log.read_text(name)))
+        yield commit
+        if commit.replaces_all:
+            return
+
+
+def open_store(spark: SparkSession, output_dir: str, name: str) -> Store:
+    """A store that a job has written to ``output_dir``, with the key that it was written by."""
+    folder = Folder(spark, str(output_dir)) / name
+    latest = next(_newest_first(folder), None)
+    if latest is None:
+        raise FileNotFoundError(f"Nothing has been committed to {folder.path}.")
+    return Store(folder, latest.key, latest.index)
+
+
 def output_folder(spark: SparkSession, output_dir: str | None) -> Folder:
     """Where a job keeps its stores: ``output_dir``, or else a new scratch folder."""
     return Folder(spark, str(output_dir)) if output_dir else scratch_folder(spark) / f"output-{uuid4().hex}"

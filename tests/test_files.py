@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from doordrop.plans import files
 from doordrop.schema import MAILING_HEADERS, ROUTE_HEADERS
 from doordrop.sources.records import UnreadableFile, csv_records, sheet_records
-from doordrop.sources.store import Store, output_folder
+from doordrop.sources.store import open_store
 from doordrop.streaming.arrivals import roi_arrivals, score_arrivals
 from tests.helpers import (
     Definitions,
@@ -87,7 +87,7 @@ def test_bad_files_are_set_aside_without_stopping_the_others(spark, data_dir, ou
         ("csv", "UNREADABLE_FILE", None, None),
         ("xlsx", "UNREADABLE_FILE", None, None),
     ]
-    quarantine = Store(output_folder(spark, output_dir) / "triage", ["file_id"], "files").read("rejected")
+    quarantine = open_store(spark, output_dir, "triage").read("rejected")
     assert column(quarantine, "file_id", "file_id") == [3, 4, 5, 6]
     assert files.scan_csv_files(spark, data_dir).collect() == [(0, 0, table[1])]
     assert files.scan_workbooks(spark, data_dir).collect() == [(1, 0, table[1])]

@@ -8,7 +8,7 @@ from doordrop.operators.least_squares import solve_shares
 from doordrop.operators.response import FEATURE_COLUMNS, FEATURES, RIDGE_PENALTY
 from doordrop.operators.segments import AXES, with_segments
 from doordrop.plans import markets, response, scenarios
-from doordrop.sources.store import Store, output_folder
+from doordrop.sources.store import open_store
 from tests.helpers import column, report, routes, write_tables
 
 
@@ -46,7 +46,7 @@ def test_predictions_beat_the_mean_on_later_campaigns(spark, larger_dir, larger,
     predicted = response.predict_response(spark, larger_dir, output_dir).toPandas()
     assert len(predicted) == larger.table("score_routes").num_rows and predicted.predicted_rate.between(0, 1).all()
     known = examples(larger).merge(predicted.rename(columns={"upload_id": "parent_id"}))
-    store = Store(output_folder(spark, output_dir) / "response_model", ["category"], "coefficients")
+    store = open_store(spark, output_dir, "response_model")
     reported = store.read("test_error").toPandas().set_index("category").test_error
     model_loss = mean_loss = 0
     for category, own in known.groupby("category"):
@@ -108,7 +108,7 @@ def test_segments_are_about_as_tight_as_the_best_of_ten_runs(spark, larger_dir,
     distances = squared_distances(points, means)
     assert (distances.argmin(axis=1) == found.segment).mean() >= 0.98
     assert distances[range(len(points)), found.segment].sum() <= 1.05 * min(lloyd_cost(points, n) for n in range(10))
-    stored = Store(output_folder(spark, output_dir) / "segments", ["segment"], "means").read("means")
+    stored = open_store(spark, output_dir, "segments").read("means")
     assert stored.orderBy("segment").toPandas()[list(AXES)].to_numpy() == pytest.approx(means)
 
 

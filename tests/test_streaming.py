@@ -7,7 +7,7 @@ import pytest
 
 from doordrop.plans.queue import run_pending_uploads
 from doordrop.sources.folders import Folder
-from doordrop.sources.store import Store, output_folder
+from doordrop.sources.store import open_store
 from doordrop.streaming.campaigns import stream_campaign_summary, stream_weekly_response
 from doordrop.streaming.uploads import stream_route_rescoring, stream_upload_queue
 from tests.awkward import awkward_tables
@@ -53,7 +53,7 @@ def test_only_reports_that_gain_rows_are_rescored(spark, data_dir, output_dir):
     pieces = AWKWARD["route_rows"]
     write_tables(data_dir, uploads=[*AWKWARD["uploads"], report(1)], route_rows=routes(1, income=[1]) + pieces[1::2])
     stream_route_rescoring(spark, data_dir, output_dir)
-    store = Store(output_folder(spark, output_dir) / "runs")
+    store = open_store(spark, output_dir, "runs")
     complete = store.lookup(1)["routes"].inputFiles()
     ranking = stream_route_rescoring(spark, write_tables(data_dir, route_rows=pieces[::2]), output_dir)
     assert_same_rows(ranking, Definitions(data_dir).table("score_routes"))
@@ -69,7 +69,7 @@ def test_an_roi_job_completes_once_its_parent_arrives(spark, data_dir, output_di
         stream_upload_queue(spark, data_dir, output_dir)
     expected = Definitions(data_dir)
     assert_same_rows(stream_upload_queue(spark, data_dir, output_dir), expected.table("job_outcomes"))
-    assert_same_rows(Store(output_folder(spark, output_dir) / "roi").read("routes"), expected.table("measure_roi"))
+    assert_same_rows(open_store(spark, output_dir, "roi").read("routes"), expected.table("measure_roi"))
 
 
 def test_a_restarted_queue_finishes_and_then_finds_nothing_due(spark, data_dir, output_dir):
@@ -85,6 +85,5 @@ def test_a_restarted_queue_finishes_and_then_finds_nothing_due(spark, data_dir,
         (4, True, "FAILED", 1, "FILE_NOT_FOUND", None),
     ]
     assert second == [row | {"processed": False} for row in first]
-    output = output_folder(spark, output_dir)
-    assert column(Store(output / "runs").read("routes"), "upload_id") == [1, 1, 3]
-    assert column(Store(output / "roi").read("routes"), "upload_id") == [2, 2]
+    assert column(open_store(spark, output_dir, "runs").read("routes"), "upload_id") == [1, 1, 3]
+    assert column(open_store(spark, output_dir, "roi").read("routes"), "upload_id") == [2, 2]
