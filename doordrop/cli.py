@@ -4,10 +4,10 @@ import argparse
 import inspect
 import logging
 import pkgutil
-import time
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from importlib import import_module
+from time import sleep
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -90,7 +90,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         result = args.job(spark, args.data_dir, **options)
         while args.every:
-            time.sleep(args.every)
+            sleep(args.every)
             args.job(spark, args.data_dir, **options)
     except (JobError, FileNotFoundError) as error:
         _LOG.error("%s", error)

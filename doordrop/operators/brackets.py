@@ -1,5 +1,6 @@
 """Spread a measure of the routes over household-income and home-value brackets."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -9,7 +10,7 @@ from doordrop.functions.cells import plain_number
 from doordrop.functions.sql import Sql, array, derive, first_match, literal, struct, summarize
 from doordrop.operators.specs import has
 
-# Where each bracket starts, in dollars. It ends one dollar below the next; the last is open.
+# Where each of a report's brackets starts, in dollars.
 BRACKET_STARTS = {
     "income": (0, 40_000, 75_000, 150_000, 175_000, 250_000),
     "home_value": (0, 150_000, 250_000, 400_000, 750_000, 1_000_000),
@@ -41,57 +42,52 @@ class Bracket:
         return f"{self.dimension} BETWEEN {self.start} AND {self.end}"
 
 
-def _brackets(dimension: str) -> list[Bracket]:
-    starts = BRACKET_STARTS[dimension]
+def consecutive_brackets(dimension: str, starts: Sequence[int]) -> list[Bracket]:
+    """Brackets over a route column that each end one below the next start. The last is open."""
     ends = [start - 1 for start in starts[1:]] + [None]
-    return [Bracket(dimension, place, *span) for place, span in enumerate(zip(starts, ends), start=1)]
+    return [Bracket(dimension, place, *span) for place, span in enumerate(zip(starts, ends, strict=True), start=1)]
 
 
-def assign_brackets(routes: DataFrame) -> DataFrame:
-    """Add to clean routes ``<dimension>_bracket``, the label of the bracket they fall in, if any."""
-    labels = {
-        f"{dimension}_bracket": first_match(*((bracket.holds_route, bracket.label) for bracket in _brackets(dimension)))
-        for dimension in BRACKET_STARTS
-    }
-    return derive(routes, **labels)
+BRACKETS = tuple(bracket for item in BRACKET_STARTS.items() for bracket in consecutive_brackets(*item))
 
 
-def bracket_totals(routes: DataFrame, **measures: Sql) -> DataFrame:
-    """Per upload and occupied bracket of clean routes: ``route_count`` and the measures' sums."""
-    places = array(
-        struct(
-            dimension=literal(dimension),
-            place=first_match(*((bracket.holds_route, bracket.place) for bracket in _brackets(dimension))),
-        )
-        for dimension in BRACKET_STARTS
-    )
-    amounts = routes.selectExpr(
-        "upload_id", *BRACKET_STARTS, *(f"{sql} AS {name}" for name, sql in measures.items())
-    )
-    return summarize(
-        amounts.selectExpr("upload_id", *measures, f"inline({places})").where("place IS NOT NULL"),
-        ["upload_id", "dimension", "place"],
-        route_count="count(*)",
-        **{name: f"sum({name})" for name in measures},
-    )
+def assign_brackets(routes: DataFrame, brackets: Sequence[Bracket] = BRACKETS) -> DataFrame:
+    """Add to clean routes ``<dimension>_bracket``, the label of the first bracket they fall in, if any."""
+    cases = defaultdict(list)
+    for bracket in brackets:
+        cases[f"{bracket.dimension}_bracket"].append((bracket.holds_route, bracket.label))
+    return derive(routes, **{name: first_match(*options) for name, options in cases.items()})
+
+
+def bracket_totals(routes: DataFrame, brackets: Sequence[Bracket] = BRACKETS, **measures: Sql) -> DataFrame:
+    """Per upload and occupied ``bracket`` of clean routes: ``route_count`` and the measures' sums.
+
+    Brackets may overlap; a route counts in each that holds it.
+    """
+    holding = array(bracket.holds_route for bracket in brackets)
+    matches = derive(routes, **measures).selectExpr("*", f"posexplode({holding}) AS (bracket, holds)")
+    sums = {name: f"sum({name})" for name in measures}
+    return summarize(matches.where("holds"), ["upload_id", "bracket"], route_count="count(*)", **sums)
 
 
-def fill_brackets(jobs: DataFrame, totals: DataFrame, amount: Sql, *carry: str) -> DataFrame:
+def fill_brackets(
+    jobs: DataFrame, totals: DataFrame, amount: Sql, *carry: str, brackets: Sequence[Bracket] = BRACKETS
+) -> DataFrame:
     """Every bracket of each dimension in a job's ``headers``, with 0 where ``totals`` has none."""
-    brackets = array(
+    listed = array(
         struct(
-            dimension=literal(dimension),
+            bracket=literal(number),
+            dimension=literal(bracket.dimension),
             place=literal(bracket.place),
             label=literal(bracket.label),
-            present=has(dimension),
+            present=has(bracket.dimension),
         )
-        for dimension in BRACKET_STARTS
-        for bracket in _brackets(dimension)
+        for number, bracket in enumerate(brackets)
     )
     return (
-        jobs.selectExpr("*", f"inline({brackets})")
+        jobs.selectExpr("*", f"inline({listed})")
         .where("present")
-        .join(totals, ["upload_id", "dimension", "place"], "left")
+        .join(totals, ["upload_id", "bracket"], "left")
         .selectExpr(
             "upload_id",
             "dimension",
@@ -104,7 +100,9 @@ def fill_brackets(jobs: DataFrame, totals: DataFrame, amount: Sql, *carry: str)
     )
 
 
-def bracket_series(routes: DataFrame, jobs: DataFrame, series: Sequence[str] = SERIES) -> DataFrame:
+def bracket_series(
+    routes: DataFrame, jobs: DataFrame, series: Sequence[str] = SERIES, brackets: Sequence[Bracket] = BRACKETS
+) -> DataFrame:
     """Revenue and existing customers by bracket, for the jobs whose files have such a column."""
     sources = [column for name in series for column in _SERIES_SOURCES[name]]
     measures = {column: plain_number(column) if column == "revenue" else column for column in sources}
@@ -117,4 +115,4 @@ def bracket_series(routes: DataFrame, jobs: DataFrame, series: Sequence[str] = S
     )
     shown = jobs.selectExpr("upload_id", "headers", f"inline({choices})").where("source IS NOT NULL")
     amount = f"CASE source {' '.join(f'WHEN {literal(name)} THEN {name}' for name in sources)} END"
-    return fill_brackets(shown, bracket_totals(routes, **measures), amount, "series")
+    return fill_brackets(shown, bracket_totals(routes, brackets, **measures), amount, "series", brackets=brackets)

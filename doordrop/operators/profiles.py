@@ -70,6 +70,7 @@ def is_profiled(attribute: str) -> Sql:
 
 
 def as_ideal(attribute: str, value: Sql) -> Sql:
+    """A supplied or learned value as an ideal. A year must be a whole and possible one."""
     return valid_year(value) if attribute == "year_built" else value
 
 
@@ -124,14 +125,17 @@ def match_score(ideals: str = "ideals", attribute_weights: Mapping[str, float] |
     Only falling short counts, which for distance means lying farther away. A null value matches 0.
     ``attribute_weights`` maps attribute columns to weights; each weighs 1 by default.
     """
-    matches, weights = [], []
+    attribute_weights = attribute_weights or {}
+    if unknown := attribute_weights.keys() - ATTRIBUTES:
+        raise ValueError(f"Unknown attributes {sorted(unknown)}; choose from {ATTRIBUTES}.")
+    terms, weights = [], []
     for name in ATTRIBUTES:
-        ideal, weight = f"{ideals}.{name}", literal(float((attribute_weights or {}).get(name, 1)))
+        ideal, weight = f"{ideals}.{name}", literal(float(attribute_weights.get(name, 1)))
         shortfall = f"{name} - {ideal}" if name == "distance_miles" else f"{ideal} - {name}"
         closeness = clamp(f"1D - ({shortfall}) / greatest(abs({ideal}), {EPSILON})", "0D", "1D")
-        matches.append(f"IF(comparable.{name}, {weight} * {closeness}, 0D)")
+        terms.append(f"IF(comparable.{name}, {weight} * {closeness}, 0D)")
         weights.append(f"IF(comparable.{name} AND {ideal} IS NOT NULL, {weight}, 0D)")
-    return f"try_divide({total(matches)}, {total(weights)})"
+    return f"try_divide({total(terms)}, {total(weights)})"
 
 
 def matches(routes: DataFrame, attribute_weights: Mapping[str, float] | None = None) -> DataFrame:
@@ -157,6 +161,7 @@ def _with_leaders(routes: DataFrame, per_upload: PerGroup, jobs: DataFrame) -> D
 
 
 def profile_inputs(route_rows: DataFrame) -> DataFrame:
+    """The route columns that profiles are learned from and matched on."""
     return route_rows.selectExpr("upload_id", "row_no", *DRIVERS, *ATTRIBUTE_INPUTS)
 
 

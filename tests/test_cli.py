@@ -1,13 +1,15 @@
 """The command line, from loose files to results."""
 
 import json
+from pathlib import Path
 
 import pandas as pd
 import pytest
 
 from doordrop.cli import EXIT_DIFFERENT, EXIT_OK, EXIT_REFUSED, jobs, main
 from doordrop.schema import headings
-from tests.helpers import BASE_COLUMNS, csv_bytes, report, write_tables
+from doordrop.sources.store import open_store
+from tests.helpers import BASE_COLUMNS, csv_bytes, mailing, report, write_tables
 
 
 def test_help_lists_every_job(capsys):
@@ -27,10 +29,26 @@ def test_a_loose_file_is_dropped_off_once_and_scored(spark, data_dir, tmp_path):
     assert list(pd.read_parquet(tmp_path / "ranked").sort_values("route_rank").geocode) == ["B", "A"]
 
 
+def test_a_standing_job_picks_up_what_arrives_while_it_waits(spark, data_dir, output_dir, monkeypatch):
+    arrivals = [mailing(1, "A", mailing_qty=pieces) for pieces in (10, 5)]
+
+    def wait(_seconds: float) -> None:
+        if not arrivals:
+            raise InterruptedError
+        write_tables(data_dir, mailings=[arrivals.pop()])
+
+    monkeypatch.setattr("doordrop.cli.sleep", wait)
+    with pytest.raises(InterruptedError):
+        main(["stream_campaign_summary", data_dir, "--output-dir", output_dir, "--every", "60"])
+    assert open_store(spark, output_dir, "route_totals").read("totals").select("mailing_qty").collect() == [(15,)]
+
+
 def test_exit_codes(spark, data_dir, output_dir, capsys):
     pair = {"pair_id": 1, "original_id": 1, "current_id": 1}
     write_tables(data_dir, uploads=[report(1, ["income"])], run_pairs=[pair])
     assert main(["validate", data_dir]) == EXIT_OK
     assert "$ Home Value" in capsys.readouterr().out
-    assert main(["compare_runs", data_dir]) == EXIT_DIFFERENT
+    assert main(["compare_runs", data_dir, "--output-dir", output_dir]) == EXIT_DIFFERENT
+    (overall,) = Path(output_dir).rglob("parity.json")
+    assert json.loads(overall.read_text()) == {"pair_count": 1, "parity_count": 0, "all_parity": False}
     assert main(["show_run", output_dir, "--upload-id", "1"]) == EXIT_REFUSED
