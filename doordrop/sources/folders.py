@@ -28,7 +28,7 @@ class Folder:
     def uri(self) -> str:
         """The path with its scheme, which means the same place on every machine."""
         file_system, path = self._locate()
-        return file_system.makeQualified(path).toUri().toString()
+        return file_system.makeQualified(path).toUri().toASCIIString()
 
     def names(self) -> list[str]:
         """The sorted names of the entries that aren't hidden; none if there is no such folder."""
