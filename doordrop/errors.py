@@ -4,6 +4,8 @@ from enum import StrEnum
 
 
 class ErrorCode(StrEnum):
+    """The values of an ``error_code`` column."""
+
     WORKER_ERROR = "WORKER_ERROR"
     UNKNOWN_CATEGORY = "UNKNOWN_CATEGORY"
     FILE_NOT_FOUND = "FILE_NOT_FOUND"

@@ -32,6 +32,7 @@ def snake_case(heading: Sql) -> Sql:
 
 
 def title_case(snake_name: Sql) -> Sql:
+    """A snake-case name as capitalised words."""
     return f"initcap(replace({snake_name}, '_', ' '))"
 
 

@@ -37,10 +37,12 @@ def literal(value: object) -> Sql:
 
 
 def array(items: Iterable[Sql]) -> Sql:
+    """An array of formulas."""
     return f"array({', '.join(items)})"
 
 
 def struct(**fields: Sql) -> Sql:
+    """A struct of named formulas, in the order given."""
     return f"named_struct({', '.join(f'{literal(name)}, {sql}' for name, sql in fields.items())})"
 
 

@@ -72,10 +72,12 @@ def with_cells(routes: DataFrame, shapes: DataFrame, write_cell: CellWriter) ->
 
 
 def plain_cell(column: str, _: str) -> Sql:
+    """A value as text that reads back to the same value."""
     return f"string({column})"
 
 
 def json_cell(column: str, spark_type: str) -> Sql:
+    """A value as JSON text; null if it is missing or not finite."""
     if spark_type == "string":
         return f"IF({column} IS NULL, NULL, {_json_text(column)})"
     return f"string({finite(column) if spark_type == 'double' else column})"

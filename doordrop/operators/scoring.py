@@ -78,6 +78,7 @@ def plan_runs(accepted: DataFrame, presets: Sequence[Preset]) -> DataFrame:
 
 
 def is_preset(preset: Preset) -> Sql:
+    """Whether a report of a known category names this preset."""
     return f"(category = {literal(preset.category)} AND preset <=> {literal(preset.name)})"
 
 

@@ -56,6 +56,7 @@ def screen_reports(uploads: DataFrame) -> DataFrame:
 
 
 def accepted_reports(uploads: DataFrame) -> DataFrame:
+    """The route reports that can be scored, with their parsed specs."""
     return screen_reports(uploads).where("accepted")
 
 

@@ -31,6 +31,15 @@ def test_oversized_uploads_give_the_same_result(spark, mixed_dir, mixed, small_t
     assert_same_rows(jobs()[name](spark, mixed_dir), mixed.table(name))
 
 
+def test_cleaning_before_the_shuffle_as_on_large_tables(spark, mixed_dir, mixed, monkeypatch, capsys):
+    monkeypatch.setattr("doordrop.operators.groups._MIN_TASK_ROWS", 1)
+    plan = jobs()["cumulative_reach"](spark, mixed_dir)
+    plan.explain()
+    _, before_shuffle = capsys.readouterr().out.split("REPARTITION_BY_NUM", 1)
+    assert "RLIKE(income" in before_shuffle
+    assert_same_rows(plan, mixed.table("cumulative_reach"))
+
+
 def test_a_definition_stands_alone(mixed):
     alone = mixed.connection.sql(f"SELECT count(*) FROM ({definition('score_routes')})").fetchall()
     assert alone == [(mixed.table("score_routes").num_rows,)]
