@@ -38,12 +38,15 @@ def set_aside(rows: DataFrame, /, **inputs: Sql) -> tuple[DataFrame, Callable[..
     """Rename the caller's columns out of the way, so that no working column can clash with them.
 
     Returns the rows with the named ``inputs``, and a function ``restore(worked, **outputs)`` that gives
-    back the caller's columns followed by the outputs. An output replaces a column of the same name.
+    back the caller's columns followed by the outputs. An output takes the place of a column of the same name.
     """
     carried = {f"_carried_{place}": name for place, name in enumerate(rows.columns)}
 
     def restore(worked: DataFrame, /, **outputs: Sql) -> DataFrame:
-        own = [F.col(alias).alias(name) for alias, name in carried.items() if name.lower() not in outputs]
+        own = []
+        for alias, name in carried.items():
+            name = name.lower() if name.lower() in outputs else name
+            own.append(F.expr(outputs.pop(name, alias)).alias(name))
         return worked.select(*own, *named(outputs))
 
     return rows.select("*", *named(inputs)).toDF(*carried, *inputs), restore

@@ -6,13 +6,17 @@
 * ``embeddings``: ``vec_id``, ``embedding``, ``label``
 """
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 
 from doordrop.functions.sql import Sql, literal
 from doordrop.llm.embedding_dedup import near_duplicate_vectors
 from doordrop.llm.frames import read_table, read_texts
 from doordrop.llm.identifiers import KINDS
-from doordrop.llm.mixing import DIMENSIONS, fit_mixture, sample_mixture, tempered_targets
+from doordrop.llm.mixing import DIMENSIONS, Mixture, fit_mixture, sample_mixture, tempered_targets
+from doordrop.llm.packing import cut_pieces, place_pieces
 from doordrop.llm.quality_classifier import document_statistics, fit_quality_model, score_quality
 from doordrop.llm.quality_rules import apply_quality_rules, fit_log_ratios
 from doordrop.llm.sanitising import TERM, disclosing_terms, sanitise
@@ -25,6 +29,7 @@ from doordrop.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls, host_reputa
 from doordrop.sources.scratch import materialize
 
 MIN_QUALITY_SCORE = 0.3
+TOKENIZER_FILE = "byte_bpe_50k.json"
 URL_RULES = (
     Rule(BLOCK, "net", "/"),
     Rule(ALLOW, "example.net", "/en/"),
@@ -62,7 +67,13 @@ def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw half of the corpus's tokens, with small sources, languages and topics given more than their share."""
-    return mixture_draws(read_texts(spark, data_dir, "documents"))
+    profiles = token_profiles(read_texts(spark, data_dir, "documents"))
+    return sample_mixture(profiles, tempered_mixture(profiles))
+
+
+def pack_documents(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Tokenise all documents and place them in as few training sequences as possible, cutting only long ones."""
+    return packing_plan(read_texts(spark, data_dir, "documents"), tokenizer_file)
 
 
 def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +103,7 @@ def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document, and say whether it is long, varied and trustworthy enough to keep."""
     documents = read_texts(spark, data_dir, "documents").select("doc_id", "text")
-    return with_quality_verdicts(documents, read_table(spark, data_dir, "labels")).drop("text")
+    return with_quality_verdicts(documents, data_dir).drop("text")
 
 
 def group_similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,9 +126,10 @@ def judge_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     return filter_urls(pages, host_reputation(pages, outcomes), URL_RULES).drop("url")
 
 
-def with_quality_verdicts(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """The quality rules, trusting the documents whose label has ``quality`` 1."""
-    return apply_quality_rules(documents, fit_log_ratios(documents, labels.where("int(quality) = 1")))
+def with_quality_verdicts(documents: DataFrame, data_dir: str) -> DataFrame:
+    """The quality rules, trusting the documents that have ``quality`` 1 in the folder's ``labels``."""
+    trusted = read_table(documents.sparkSession, data_dir, "labels").where("int(quality) = 1")
+    return apply_quality_rules(documents, fit_log_ratios(documents, trusted))
 
 
 def with_secrets(documents: DataFrame) -> DataFrame:
@@ -127,7 +139,20 @@ def with_secrets(documents: DataFrame) -> DataFrame:
     return scan_secrets(documents, model)
 
 
-def mixture_draws(documents: DataFrame) -> DataFrame:
-    """Each document's categories, tokens, probability and draw under tempered targets. Texts are read once."""
-    profiles = materialize(with_topics(documents).select("doc_id", *DIMENSIONS, "n_tokens"))
-    return sample_mixture(profiles, fit_mixture(profiles, tempered_targets(profiles)))
+def token_profiles(documents: DataFrame) -> DataFrame:
+    """A written table of each document's id, source, language, topic and number of tokens."""
+    return materialize(with_topics(documents).select("doc_id", *DIMENSIONS, "n_tokens"))
+
+
+def tempered_mixture(profiles: DataFrame) -> Mixture:
+    """The mixture that draws half of the tokens at tempered shares."""
+    return fit_mixture(profiles, tempered_targets(profiles))
+
+
+def packing_plan(documents: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
+    """Where each piece goes, with a checksum in place of its ids.
+
+    The tokenizer defaults to ``TOKENIZER_FILE`` in the folder that the variable ``TOKENIZER_DIR`` names.
+    """
+    pieces = cut_pieces(documents, tokenizer_file or Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    return place_pieces(pieces.selectExpr("doc_id", "piece", "start", "length", "crc32(ids) AS ids_crc32"))
