@@ -11,6 +11,9 @@ LIMITS = ("min_income", "max_income", "max_distance", "min_owner", "max_penetrat
 
 IS_ROI = r"coalesce(kind RLIKE '(?i)^roi\\z', false)"
 
+# Any JSON escape, with half a surrogate pair in groups of its own.
+_ESCAPE = r"(?i)(\\[^u]|\\ud[89ab]\w\w\\ud[c-f]\w\w)|(\\)(ud[89a-f]\p{XDigit}{2})"
+
 
 def score_uploads(uploads: DataFrame) -> DataFrame:
     """The route reports: every upload that isn't marked as a campaign file."""
@@ -31,14 +34,14 @@ def parse_specs(uploads: DataFrame) -> DataFrame:
     """Replace ``job_spec`` by its parameters, and label each upload's report.
 
     A missing spec is an empty one. ``spec_ok`` is false for text that isn't a JSON object. A value
-    of the wrong JSON type counts as absent, and nothing absent gets a default.
+    of the wrong JSON type counts as absent, and nothing absent gets a default. The escape of half a
+    surrogate pair stands for no character, and is kept as the text that it is written with.
     """
     text = "coalesce(nullif(job_spec, ''), '{}')"
     # The parser stops after the first value, so text that trails the spec would go unnoticed. Read
     # as an array, the spec is followed by its own digest only if it is exactly one value.
-    framed = derive_once(
-        uploads, "_framed", f"""try_parse_json(concat('[', {text}, ',"', md5({text}), '"]'))"""
-    )
+    readable = f"regexp_replace({text}, {literal(_ESCAPE)}, '$1$2$2$3')"
+    framed = derive_once(uploads, "_framed", f"""try_parse_json(concat('[', {readable}, ',"', md5({text}), '"]'))""")
     whole = f"try_variant_get(_framed, '$[1]', 'string') = md5({text})"
     specs = derive(framed, _spec=f"IF({whole}, try_variant_get(_framed, '$[0]'), NULL)")
     file_name = f"coalesce(nullif({_text('originalName')}, ''), input_ref)"

@@ -15,16 +15,16 @@ from pyspark.sql import DataFrame
 
 from doordrop.errors import ErrorCode
 from doordrop.functions.labels import file_format
-from doordrop.functions.sql import first_match
-from doordrop.sources import records
-from doordrop.sources.records import Record, UnreadableFile, csv_records, sheet_records
+from doordrop.functions.sql import Sql, first_match, literal
+from doordrop.sources import grids, records
+from doordrop.sources.grids import Grid, csv_grid, sheet_grid
+from doordrop.sources.records import Record, UnreadableFile
 
 # The decoders travel with the tasks, so executors needn't have this package installed.
-cloudpickle.register_pickle_by_value(records)
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+for module in (grids, records, sys.modules[__name__]):
+    cloudpickle.register_pickle_by_value(module)
 
-_ROWS_PER_BATCH = 10_000
-_CELLS = pa.list_(pa.string())
+_BYTES_PER_BATCH = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -51,6 +51,16 @@ class DecodedFiles:
         cells = [f"cells[{at}] AS {name}" for at, name in enumerate(columns)] if columns else ["cells"]
         return self.lines.where("row_no IS NOT NULL").selectExpr("file_id", "row_no", *cells)
 
+    def other_cells(self, columns: Mapping[str, str]) -> DataFrame:
+        """The ``cells`` under the :func:`other_headers`, for the rows of files that have any."""
+        rows = self.lines.where(f"row_no IS NOT NULL AND size(cells) > {len(columns)}")
+        return rows.selectExpr("file_id", "row_no", f"slice(cells, {len(columns) + 1}, size(cells)) AS cells")
+
+
+def other_headers(columns: Mapping[str, str]) -> Sql:
+    """A file's distinct ``headers`` that belong to none of ``columns``, in file order."""
+    return f"array_except(array_compact(headers), {literal(list(columns.values()))})"
+
 
 def decode_files(
     files: DataFrame,
@@ -61,8 +71,8 @@ def decode_files(
     """Decode a table or stream of ``file_id``, ``input_ref`` and ``file_bytes``.
 
     With ``columns``, a map from column name to header, cells are picked by header wherever it stands
-    in the file. ``sheet`` names the sheet of a workbook to read instead of the first. An unreadable
-    file gives no data rows and doesn't affect the others.
+    in the file, and those of other headers follow. ``sheet`` names the sheet of a workbook to read
+    instead of the first. An unreadable file gives no data rows and doesn't affect the others.
     """
     own = ", ".join(name for name in files.columns if name not in ("file_id", "file_bytes"))
     described = files.selectExpr(
@@ -82,46 +92,52 @@ def decode_files(
 def _decode_batches(
     batches: Iterator[pa.RecordBatch], headers: Sequence[str] | None, sheet: str | None, with_rows: bool
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        file_type = pa.struct([field.with_nullable(True) for field in batch["file"].type])
-        lines = []
-        for file_id, file, content in zip(*(batch[name] for name in ("file_id", "file", "file_bytes"))):
-            file_id, file = file_id.as_py(), file.as_py()
-            header, *rows = _read(content.as_py(), file["file_format"], sheet) or [None]
-            lines.append((file_id, file, len(rows) if header else None, None, header))
-            if with_rows and rows:
-                picked = _pick(header, rows, headers) if headers else rows
-                lines += ((file_id, None, None, row_no, cells) for row_no, cells in enumerate(picked))
-            if len(lines) >= _ROWS_PER_BATCH:
-                yield from _as_batches(lines, file_type)
-                lines = []
-        yield from _as_batches(lines, file_type)
-
-
-def _read(content: bytes | None, kind: str | None, sheet: str | None) -> list[Record] | None:
-    if content is None or kind is None:
-        return None
-    try:
-        return csv_records(content) if kind == "csv" else sheet_records(content, sheet)
-    except UnreadableFile:
-        return None
-
-
-def _pick(header: Record, rows: list[Record], headers: Sequence[str]) -> Iterator[Record]:
-    """The cells under ``headers``. Of a header that comes twice the first counts."""
-    places = [header.index(name) if name in header else None for name in headers]
-    return ([None if place is None else cells[place] for place in places] for cells in rows)
-
-
-def _as_batches(lines: list[tuple], file_type: pa.DataType) -> Iterator[pa.RecordBatch]:
+    held, size = [], 0
+    for lines in (lines for batch in batches for lines in _lines(batch, headers, sheet, with_rows)):
+        held.append(lines)
+        size += lines.nbytes
+        if size >= _BYTES_PER_BATCH:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _lines(
+    batch: pa.RecordBatch, headers: Sequence[str] | None, sheet: str | None, with_rows: bool
+) -> Iterator[pa.RecordBatch]:
     schema = pa.schema(
         {
             "file_id": pa.int64(),
-            "file": file_type,
+            "file": pa.struct([field.with_nullable(True) for field in batch["file"].type]),
             "row_count": pa.int64(),
             "row_no": pa.int64(),
-            "cells": _CELLS,
+            "cells": pa.list_(pa.string()),
         }
     )
-    for start in range(0, len(lines), _ROWS_PER_BATCH):
-        yield pa.record_batch(list(zip(*lines[start : start + _ROWS_PER_BATCH])), schema=schema)
+    for file_id, file, content in zip(batch["file_id"].to_pylist(), batch["file"].to_pylist(), batch["file_bytes"]):
+        grid = _read(content.as_py(), file["file_format"], sheet)
+        line = (file_id, file, grid and grid.row_count, None, grid and grid.header)
+        yield pa.record_batch([[value] for value in line], schema=schema)
+        done = 0
+        for cells in grid.rows(_places(grid.header, headers)) if grid and with_rows else ():
+            count, blank = len(cells), [None] * len(cells)
+            yield pa.record_batch([[file_id] * count, blank, blank, range(done, done + count), cells], schema=schema)
+            done += count
+
+
+def _read(content: bytes | None, kind: str | None, sheet: str | None) -> Grid | None:
+    if content is None or kind is None:
+        return None
+    try:
+        return csv_grid(content) if kind == "csv" else sheet_grid(content, sheet)
+    except UnreadableFile:
+        return None
+
+
+def _places(header: Record, wanted: Sequence[str] | None) -> Sequence[int | None]:
+    """Where the ``wanted`` headers stand, and then all others. Of a header that comes twice the first counts."""
+    if wanted is None:
+        return range(len(header))
+    first = {name: place for place, name in reversed(list(enumerate(header))) if name is not None}
+    return [*(first.pop(name, None) for name in wanted), *sorted(first.values())]

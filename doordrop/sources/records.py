@@ -1,10 +1,12 @@
-"""Split the bytes of one CSV file or XLSX workbook into records of text cells, header first."""
+"""Split the bytes of one CSV file or XLSX workbook into records of text cells, header first.
+
+Records are made one at a time, so damage shows only when the reader reaches it.
+"""
 
 import io
 import posixpath
 import re
 import zipfile
-import zlib
 from collections.abc import Iterator
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
@@ -14,35 +16,29 @@ Record = list[str | None]
 # An optional quoted part, then plain text, then whatever ends the field. A lone CR is plain text.
 _CSV_FIELD = re.compile(r'(?:"((?:[^"]++|"")*+)"|(?!"))((?:[^,\r\n]++|\r(?!\n))*+)(,|\r?\n|\Z)')
 
-# How a damaged archive, a missing part or malformed XML makes itself known.
-_WORKBOOK_ERRORS = (
-    zipfile.BadZipFile,
-    zlib.error,
-    ElementTree.ParseError,
-    EOFError,
-    LookupError,
-    OSError,
-    RuntimeError,
-    ValueError,
-)
+_CELL_ADDRESS = re.compile("([A-Z]{0,3})[0-9]*")
+# The last column of a sheet is XFD.
+_MAX_COLUMNS = 16_384
 
 
 class UnreadableFile(Exception):
     """The bytes aren't a whole table with a header."""
 
 
-def csv_records(content: bytes) -> list[Record]:
+def csv_records(content: bytes) -> Iterator[Record]:
     """The records of a UTF-8 CSV file, padded to the header's length. Empty fields are ``None``."""
     try:
-        records = list(_csv_fields(content.decode("utf-8-sig")))
+        text = content.decode("utf-8-sig")
     except UnicodeDecodeError as error:
         raise UnreadableFile("not UTF-8") from error
-    if not records:
+    width = 0
+    for fields in _csv_fields(text):
+        width = width or len(fields)
+        if len(fields) > width:
+            raise UnreadableFile("a record is longer than the header")
+        yield [field or None for field in fields] + [None] * (width - len(fields))
+    if not width:
         raise UnreadableFile("no header")
-    width = len(records[0])
-    if any(len(fields) > width for fields in records):
-        raise UnreadableFile("a record is longer than the header")
-    return [[field or None for field in fields] + [None] * (width - len(fields)) for fields in records]
 
 
 def _csv_fields(text: str) -> Iterator[list[str]]:
@@ -70,20 +66,24 @@ def _quoted_record(text: str, position: int) -> tuple[list[str], int]:
     raise UnreadableFile("unclosed quote")
 
 
-def sheet_records(content: bytes, sheet: str | None = None) -> list[Record]:
+def sheet_records(content: bytes, sheet: str | None = None) -> Iterator[Record]:
     """The non-empty rows of a workbook's first or named sheet, fitted to the header's length.
 
     Cells are the values as stored, without number formats, so dates stay serial numbers.
     """
+    width = 0
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            rows = [cells for cells in _sheet_rows(archive, sheet) if cells]
-    except _WORKBOOK_ERRORS as error:
+            for cells in filter(None, _sheet_rows(archive, sheet)):
+                width = width or max(cells)
+                yield list(map(cells.get, range(1, width + 1)))
+    except MemoryError:
+        raise
+    except Exception as error:
+        # Every decompressor and parser has errors of its own. All mean that this one file is damaged.
         raise UnreadableFile("not a whole workbook") from error
-    if not rows:
+    if not width:
         raise UnreadableFile("no header")
-    columns = range(1, max(rows[0]) + 1)
-    return [[cells.get(column) for column in columns] for cells in rows]
 
 
 def _sheet_rows(archive: zipfile.ZipFile, sheet: str | None) -> Iterator[dict[int, str]]:
@@ -141,10 +141,16 @@ def _cell_text(cell: Element, shared: list[str]) -> str | None:
         if name == "is":
             return _string_item(child)
         if name == "v" and child.text:
-            return shared[int(child.text)] if cell.get("t") == "s" else child.text
+            return _shared_string(int(child.text), shared) if cell.get("t") == "s" else child.text
     return None
 
 
+def _shared_string(index: int, shared: list[str]) -> str:
+    if not 0 <= index < len(shared):
+        raise UnreadableFile(f"no shared string {index}")
+    return shared[index]
+
+
 def _string_item(item: Element) -> str:
     """Plain text, or rich-text runs joined. Phonetic hints aren't part of the value."""
     pieces = []
@@ -158,7 +164,9 @@ def _string_item(item: Element) -> str:
 
 def _column_number(address: str) -> int:
     """The column from 1 of an address such as ``AB12``; 0 if there is no address."""
-    number = 0
-    for letter in address.rstrip("0123456789"):
+    match, number = _CELL_ADDRESS.fullmatch(address), 0
+    for letter in match[1] if match else "":
         number = number * 26 + ord(letter) - ord("A") + 1
+    if not match or number > _MAX_COLUMNS:
+        raise UnreadableFile(f"no sheet has a cell {address}")
     return number

@@ -71,6 +71,13 @@ def test_only_one_whole_json_object_is_a_spec(spark, data_dir):
     assert column(parse_job_specs(spark, data_dir), "spec_ok", "upload_id") == [True] * len(good) + [False] * len(bad)
 
 
+def test_half_surrogate_pairs_in_a_spec_stay_distinct_text(spark, data_dir):
+    spec = r'{"weights": {"\ud800": 0.5, "\uD801": 0.5}, "clientName": "\\ud800 \ud83d\ude00 \udc00"}'
+    (parsed,) = parse_job_specs(spark, write_tables(data_dir, uploads=[report(1, job_spec=spec)])).collect()
+    assert (parsed.spec_ok, parsed.weight_count) == (True, 2)
+    assert parsed.report_label == "\\ud800 \N{GRINNING FACE} \\udc00"
+
+
 def test_values_of_the_wrong_json_type_are_absent(spark, data_dir):
     spec = {
         "weights": {"a": 0.25, "b": "0.5", "c": True, "d": None, "e": 1},
