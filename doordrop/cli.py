@@ -5,7 +5,7 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import datetime
 from importlib import import_module
 from time import sleep
 
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from doordrop import plans, streaming
 from doordrop.errors import JobError
 from doordrop.plans.comparison import compare_runs, overall_parity
+from doordrop.session import PREFERRED_SETTINGS
 
 EXIT_OK, EXIT_REFUSED, EXIT_DIFFERENT = 0, 2, 3
 
@@ -27,6 +28,8 @@ _OPTIONS = {
     "known_scores": (str, "Parquet table of the scores to explain"),
     "upload_id": (int, "the upload to look up"),
     "store": (str, "name of a store, such as runs"),
+    "original_store": (str, "folder of the run store with the original side of each pair"),
+    "current_store": (str, "folder of the run store with the current side; by default the same"),
     "table": (str, "name of one of its tables"),
     "now": (datetime.fromisoformat, "UTC time at which leases are judged; by default the current time"),
     "test_start": (datetime.fromisoformat, "campaigns from this time on test the model"),
@@ -51,7 +54,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
         name: function
         for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }
 
 
@@ -82,11 +85,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     options = {name: value for name, value in vars(args).items() if name in _OPTIONS and value is not None}
     if args.every and "output_dir" not in options:
         parser.error("--every needs --output-dir, where the job keeps its progress")
-    if "now" in vars(args):
-        options.setdefault("now", datetime.now(UTC).replace(tzinfo=None))
     logging.basicConfig(format="%(asctime)s %(message)s")
     _LOG.setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"doordrop {args.job.__name__}").getOrCreate()
+    for setting, value in PREFERRED_SETTINGS.items():
+        spark.conf.set(setting, spark.conf.get(setting, value))
     try:
         result = args.job(spark, args.data_dir, **options)
         while args.every:

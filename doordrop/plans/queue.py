@@ -1,11 +1,11 @@
 """Work off the jobs that wait in the ``uploads`` table, all of them at once."""
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from doordrop.functions.sql import Sql, derive, literal, summarize
-from doordrop.operators.joins import of_uploads, routes_of
+from doordrop.operators.joins import of_uploads
 from doordrop.plans.inputs import parents_of
 from doordrop.plans.saved import saved_runs, write_roi, write_runs
 from doordrop.sources.folders import Folder
@@ -13,26 +13,23 @@ from doordrop.sources.scratch import materialize
 from doordrop.sources.store import Batch, Store, output_folder
 from doordrop.sources.tables import Tables
 
-# The time that leases are judged at unless the caller gives one. It is fixed so that the same
-# tables always give the same queue; the command line passes the current time instead.
-DEFAULT_RUN_TIME = datetime(2027, 1, 1)
-
 _STATE = ("job_status", "attempts", "error_code", "total_rows")
 
 
 def run_pending_uploads(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, now: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, now: datetime | None = None
 ) -> DataFrame:
     """Run every queued job, and every running one whose lease has expired with attempts left.
 
     Results go to the stores ``runs`` and ``roi``. Only then are the outcomes merged into the store
     ``queue``, so a run that dies midway leaves its jobs due, and the next one replaces their rows.
-    Returns the whole queue; ``processed`` marks the jobs of this run.
+    Leases are judged at ``now``, by default the current UTC time. Returns the whole queue;
+    ``processed`` marks the jobs of this run.
     """
     tables = Tables(spark, data_dir)
     output = output_folder(spark, output_dir)
     store = Store(output / "queue")
-    queue = materialize(_current_queue(tables.uploads, store, now))
+    queue = materialize(_current_queue(tables.uploads, store, now or datetime.now(UTC)))
     due = of_uploads(tables.uploads, queue.where("processed"))
     changes = queue.where("is_new AND NOT processed").selectExpr(
         "upload_id", "job_status", "attempts", "string(NULL) AS error_code", "bigint(NULL) AS total_rows"
@@ -76,7 +73,7 @@ def run_jobs(output: Folder, tables: Tables, reports: DataFrame, campaigns: Data
     """
     runs = Store(output / "runs")
     with runs.batch() as scoring:
-        write_runs(scoring, reports, routes_of(tables.route_rows, reports), tables.presets)
+        write_runs(scoring, reports, tables.route_rows, tables.presets)
     with Store(output / "roi").batch() as measuring:
         write_roi(measuring, campaigns, tables.mailings, saved_runs(runs))
     return _outcomes(scoring, "score").unionByName(

@@ -1,4 +1,4 @@
-"""Spark settings that suit these jobs. None of them changes a result."""
+"""Settings that suit these jobs, for whoever makes the session. Jobs never change a session themselves."""
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -17,14 +17,6 @@ PREFERRED_SETTINGS = {
 }
 
 
-def tune(spark: SparkSession) -> SparkSession:
-    """Apply the preferred settings that the session's owner hasn't set."""
-    for setting, value in PREFERRED_SETTINGS.items():
-        if spark.conf.get(setting, None) is None:
-            spark.conf.set(setting, value)
-    return spark
-
-
 def concurrently[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Run independent steps side by side, so that small Spark jobs don't leave the cluster idle."""
     with ThreadPoolExecutor(len(steps)) as pool:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doordrop.schema import TABLE_SCHEMAS
-from doordrop.session import tune
 from doordrop.settings import Layout, Preset, read_layouts, read_presets
 from doordrop.sources.folders import Folder
 
@@ -25,7 +24,7 @@ class Tables:
     """The tables of one data folder, read with their declared schemas."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
-        self.spark = tune(spark)
+        self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
 
     def read(self, table: str) -> DataFrame:
