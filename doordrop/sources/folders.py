@@ -1,5 +1,6 @@
 """The few file operations that jobs need, on whichever file system Spark is set up to reach."""
 
+import re
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -30,13 +31,13 @@ class Folder:
         file_system, path = self._locate()
         return file_system.makeQualified(path).toUri().toASCIIString()
 
-    def names(self) -> list[str]:
-        """The sorted names of the entries that aren't hidden; none if there is no such folder."""
-        file_system, path = self._locate()
-        if not file_system.exists(path):
-            return []
-        names = (entry.getPath().getName() for entry in file_system.listStatus(path))
-        return sorted(name for name in names if not name.startswith("."))
+    def last_name(self) -> str | None:
+        """The name that sorts last among the entries that aren't hidden, if there is one."""
+        escaped = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
+        file_system, pattern = (Folder(self.spark, escaped) / "[^.]*")._locate()
+        # Matches come sorted, so only one of them has to be fetched from the JVM.
+        entries = file_system.globStatus(pattern)
+        return entries[len(entries) - 1].getPath().getName() if entries else None
 
     def read_text(self, name: str) -> str:
         file_system, path = (self / name)._locate()

@@ -3,10 +3,13 @@
 Each run of a job adds one batch of files and then a commit record::
 
     <store>/<table>/batch=<name>/*.parquet
+    <store>/_files/batch=<name>/*.parquet    which file holds which key
     <store>/_commits/<name>.json
 
 Readers see committed batches only, and for each key only the last batch that lists it. Nothing is
 ever overwritten or deleted, so a job that dies leaves the store as it was and can simply run again.
+Every few batches are merged into one, so the number that a reader opens grows only with the logarithm
+of the number of runs.
 """
 
 import json
@@ -14,28 +17,38 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from functools import partial, reduce
+from itertools import islice
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from doordrop.functions.sql import literal, summarize
+from doordrop.operators.joins import SaltedJoin
 from doordrop.session import concurrently
 from doordrop.sources.folders import Folder
 from doordrop.sources.scratch import scratch_folder, write_table
 
-_COMMITS = "_commits"
+_COMMITS, _FILES = "_commits", "_files"
+_MERGED_AT_ONCE = 8
+_READING_ORDER = ("route_rank", "part", "panel", "dimension", "place", "heading", "row_no")
 
 
 @dataclass
 class Commit:
-    """What a batch holds. ``delivery`` is the last streamed delivery that the store reflects."""
+    """What a batch holds. ``delivery`` is the last streamed delivery that the store reflects.
+
+    ``previous`` names the next older commit that still counts, and ``runs`` is how many batches were merged
+    into this one.
+    """
 
     name: str
     key: Sequence[str]
     index: str
     delivery: int
-    replaces_all: bool = False
+    previous: str | None
+    runs: int = 1
     schemas: dict[str, dict] = field(default_factory=dict)
 
 
@@ -52,15 +65,15 @@ class Store:
         self.index = index
 
     @contextmanager
-    def batch(self, delivery: int | None = None, replaces_all: bool = False) -> Iterator["Batch"]:
+    def batch(self, delivery: int | None = None) -> Iterator["Batch"]:
         """Write tables that become visible together when the block ends without an error."""
-        log = self.folder / _COMMITS
-        name = f"b{len(log.names()) + 1:09d}-{uuid4().hex[:8]}"
-        commit = Commit(name, self.key, self.index, delivery or self.last_delivery(), replaces_all)
-        yield Batch(self, commit)
-        if self.index not in commit.schemas:
-            raise ValueError(f"A batch must list its keys in the table {self.index!r}.")
-        log.publish_text(f"{name}.json", json.dumps(asdict(commit)))
+        with self._batch(delivery) as batch:
+            yield batch
+        while True:
+            recent = list(islice(_newest_first(self.folder), _MERGED_AT_ONCE))
+            if len(recent) < _MERGED_AT_ONCE or recent[-1].runs > recent[0].runs:
+                return
+            self._merge(recent)
 
     def is_empty(self) -> bool:
         return next(_newest_first(self.folder), None) is None
@@ -68,56 +81,107 @@ class Store:
     def last_delivery(self) -> int:
         return next((commit.delivery for commit in _newest_first(self.folder)), 0)
 
-    def read(self, table: str) -> DataFrame:
-        """The current rows of a table."""
+    def read(self, table: str, near: DataFrame | None = None) -> DataFrame:
+        """The current rows of a table.
+
+        With ``near``, only the files that hold a value of its first key column are opened, so rows of
+        other keys may be missing.
+        """
+        return self._current(table, list(_newest_first(self.folder)), near)
+
+    def salvage(self, table: str) -> DataFrame | None:
+        """The current rows that are left of a table whose files may have been removed, if any."""
         commits = list(_newest_first(self.folder))
-        holding = [commit for commit in commits if table in commit.schemas]
-        if not holding:
-            raise FileNotFoundError(f"No table {table!r} has been committed to {self.folder.path}.")
-        rows = self._scan(table, holding)
-        later = commits[: commits.index(holding[-1])]
-        if later:
-            listed = self._scan(self.index, later)
-            same_key = (rows[column] == listed[column] for column in self.key)
-            replaced = reduce(lambda a, b: a & b, same_key, rows["batch"] < listed["batch"])
-            rows = rows.join(listed, replaced, "anti")
-        return rows.drop("batch")
+        for commit in commits:
+            if not self.location(table, commit).exists():
+                commit.schemas.pop(table, None)
+        return self._current(table, commits) if any(table in commit.schemas for commit in commits) else None
 
     def lookup(self, *key_values: object) -> dict[str, DataFrame]:
         """One key's rows in each table that still exists; nothing if the key is unknown.
 
-        Only the batch that holds the key is opened. Its files are sorted by key, so Parquet's
-        statistics and dictionaries skip the row groups and pages of other keys.
+        Only the files that hold the key are opened. They are sorted by key, so Parquet's statistics skip
+        the row groups and pages of other keys.
         """
-        wanted = reduce(
-            lambda a, b: a & b,
-            (F.col(column) == value for column, value in zip(self.key, key_values, strict=True)),
-        )
+        conditions = [F.col(column) == value for column, value in zip(self.key, key_values, strict=True)]
+        wanted = reduce(lambda a, b: a & b, conditions)
         commits = {commit.name: commit for commit in _newest_first(self.folder)}
         if not commits:
             return {}
         listed = self._scan(self.index, list(commits.values())).where(wanted)
         owner = commits.get(listed.agg(F.max("batch")).first()[0])
+        if owner is None:
+            return {}
+        files = self._scan(_FILES, [owner]).where(conditions[0]).collect()
         return {
-            table: self._scan(table, [owner]).where(wanted).drop("batch")
-            for table in (owner.schemas if owner else ())
-            if self.location(table, owner).exists()
+            table: self._scan(table, [owner], files).where(wanted).drop("batch")
+            for table in owner.schemas
+            if table != _FILES and self.location(table, owner).exists()
         }
 
     def compact(self) -> None:
-        """Rewrite the current rows as one batch. Folders of earlier batches are then unused."""
-        tables = {table for commit in _newest_first(self.folder) for table in commit.schemas}
-        if tables:
-            with self.batch(replaces_all=True) as batch:
-                batch.write_all(**{table: self.read(table) for table in tables})
+        """Rewrite the current rows as one batch. The tables of earlier batches are then unused."""
+        if commits := list(_newest_first(self.folder)):
+            self._merge(commits)
 
     def location(self, table: str, commit: Commit) -> Folder:
         return self.folder / table / f"batch={commit.name}"
 
-    def _scan(self, table: str, commits: Sequence[Commit]) -> DataFrame:
+    @contextmanager
+    def _batch(self, delivery: int | None = None, replaces: Sequence[Commit] = ()) -> Iterator["Batch"]:
+        latest = next(_newest_first(self.folder), None)
+        number = int(latest.name[1:].partition("-")[0]) + 1 if latest else 1
+        commit = Commit(
+            name=f"b{number:09d}-{uuid4().hex[:8]}",
+            key=self.key,
+            index=self.index,
+            delivery=delivery or (latest.delivery if latest else 0),
+            previous=replaces[-1].previous if replaces else latest and latest.name,
+            runs=sum(replaced.runs for replaced in replaces) or 1,
+        )
+        batch = Batch(self, commit)
+        yield batch
+        if self.index not in commit.schemas:
+            raise ValueError(f"A batch must list its keys in the table {self.index!r}.")
+        holdings = (
+            rows.selectExpr(self.key[0], f"{literal(table)} AS table", "_metadata.file_name AS file")
+            for table, rows in batch.tables.items()
+        )
+        batch.write(_FILES, reduce(DataFrame.union, holdings).distinct())
+        (self.folder / _COMMITS).publish_text(f"{commit.name}.json", json.dumps(asdict(commit)))
+
+    def _merge(self, newest: Sequence[Commit]) -> None:
+        tables = {table for commit in newest for table in commit.schemas} - {_FILES}
+        with self._batch(replaces=newest) as batch:
+            batch.write_all(**{table: self._current(table, newest) for table in tables})
+
+    def _current(self, table: str, commits: Sequence[Commit], near: DataFrame | None = None) -> DataFrame:
+        holding = [commit for commit in commits if table in commit.schemas]
+        if not holding:
+            raise FileNotFoundError(f"No table {table!r} has been committed to {self.folder.path}.")
+        files = None
+        if near is not None:
+            files = self._scan(_FILES, commits).join(near, self.key[0], "semi").drop(self.key[0]).distinct().collect()
+        rows = self._scan(table, holding, files)
+        later = commits[: commits.index(holding[-1])]
+        if not later:
+            return rows.drop("batch")
+        owners = summarize(self._scan(self.index, later, files), self.key, _owner="max(batch)")
+        if "row_no" in rows.columns and len(self.key) == 1:
+            owned = SaltedJoin(self.key[0], rows)(rows, owners, "row_no", "left")
+        else:
+            owned = rows.join(owners, list(self.key), "left")
+        return owned.where("_owner IS NULL OR batch >= _owner").select(rows.columns).drop("batch")
+
+    def _scan(self, table: str, commits: Sequence[Commit], files: Sequence[Row] | None = None) -> DataFrame:
+        """A table's rows in ``commits``, or in just those of ``files`` that belong to it."""
         schema = StructType.fromJson(commits[0].schemas[table]).add("batch", "string")
         reader = self.spark.read.schema(schema).option("basePath", (self.folder / table).path)
-        return reader.parquet(*(self.location(table, commit).path for commit in commits))
+        folders = {commit.name: self.location(table, commit) for commit in commits}
+        if files is None:
+            return reader.parquet(*(folder.path for folder in folders.values()))
+        own = (file for file in files if file.table == table and file.batch in folders)
+        return reader.parquet(*((folders[file.batch] / file.file).path for file in own))
 
 
 @dataclass(frozen=True)
@@ -132,28 +196,28 @@ class Batch:
         """Where this batch keeps a table, or other files of the kind ``name``."""
         return self.store.location(name, self.commit)
 
-    def write(self, table: str, rows: DataFrame, order: Sequence[str] = ()) -> DataFrame:
-        """Write a table and return a scan of it. Files are sorted by key, then by what it has of ``order``."""
-        ordered = rows.sortWithinPartitions(*self.store.key, *(name for name in order if name in rows.columns))
+    def write(self, table: str, rows: DataFrame) -> DataFrame:
+        """Write a table and return a scan of it. Files are sorted by key, and a key's rows in reading order."""
+        ordered = rows.sortWithinPartitions(*self.store.key, *(name for name in _READING_ORDER if name in rows.columns))
         written = write_table(ordered, self.folder(table).path)
         self.commit.schemas[table] = written.schema.jsonValue()
         self.tables[table] = written
         return written
 
-    def write_all(self, order: Sequence[str] = (), /, **tables: DataFrame) -> dict[str, DataFrame]:
+    def write_all(self, /, **tables: DataFrame) -> dict[str, DataFrame]:
         """Write independent tables side by side."""
-        writes = (partial(self.write, table, rows, order) for table, rows in tables.items())
+        writes = (partial(self.write, table, rows) for table, rows in tables.items())
         return dict(zip(tables, concurrently(self.store.spark, *writes), strict=True))
 
 
 def _newest_first(folder: Folder) -> Iterator[Commit]:
     """The commits that still count."""
     log = folder / _COMMITS
-    for name in reversed(log.names()):
-        commit = Commit(**json.loads(log.read_text(name)))
+    record = log.last_name()
+    while record:
+        commit = Commit(**json.loads(log.read_text(record)))
         yield commit
-        if commit.replaces_all:
-            return
+        record = commit.previous and f"{commit.previous}.json"
 
 
 def open_store(spark: SparkSession, output_dir: str, name: str) -> Store:

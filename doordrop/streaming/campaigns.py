@@ -33,7 +33,7 @@ def _running_totals(tables: Tables, store: Store, as_parts: Step, add_up: Step)
     if delivery := receive(as_parts(clean_mailings(tables.stream("mailings"))), store):
         totals = add_up(delivery.rows)
         if not store.is_empty():
-            before = store.read("totals").join(totals, list(store.key), "semi")
+            before = store.read("totals", near=delivery.rows).join(totals, list(store.key), "semi")
             totals = add_up(totals.unionByName(before))
         with store.batch(delivery.number) as batch:
             batch.write("totals", totals)

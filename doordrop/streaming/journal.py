@@ -14,8 +14,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from doordrop.functions.sql import Sql
 from doordrop.sources.store import Store
 
+_BUCKETS = 16
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -25,19 +28,24 @@ class Delivery:
     rows: DataFrame
     journal: DataFrame
 
+    def history(self, keys: DataFrame) -> DataFrame:
+        """The journal's buckets that the values of a one-column table are filed in. The others aren't read."""
+        buckets = keys.selectExpr(_bucket(keys.columns[0])).distinct().collect()
+        return self.journal.where(F.col("bucket").isin([bucket for (bucket,) in buckets])).drop("bucket")
+
 
-def receive(stream: DataFrame, store: Store, retry: DataFrame | None = None) -> Delivery | None:
+def receive(stream: DataFrame, store: Store, filed_by: Sql = "0", retry: DataFrame | None = None) -> Delivery | None:
     """Run ``stream`` until it has caught up. Returns nothing if the store is up to date.
 
-    ``retry`` holds the keys of earlier rows to deliver again. The caller writes its results in
-    ``store.batch(delivery.number)``.
+    ``filed_by`` is the key by which earlier rows will be looked up, and ``retry`` holds the keys of earlier
+    rows to deliver again. The caller writes its results in ``store.batch(delivery.number)``.
     """
     committed = store.last_delivery()
     path = (store.folder / "journal").path
-    numbered = stream.withColumn("delivery", F.lit(committed + 1))
+    numbered = stream.withColumns({"bucket": F.expr(_bucket(filed_by)), "delivery": F.lit(committed + 1)})
     query = (
         numbered.writeStream.format("parquet")
-        .partitionBy("delivery")
+        .partitionBy("bucket", "delivery")
         .option("checkpointLocation", (store.folder / "checkpoint").path)
         .trigger(availableNow=True)
         .start(path)
@@ -45,10 +53,14 @@ def receive(stream: DataFrame, store: Store, retry: DataFrame | None = None) ->
     query.awaitTermination()
     journal = store.spark.read.schema(numbered.schema).parquet(path)
     rows = journal.where(F.col("delivery") > committed)
-    if retry is not None:
+    if retry is not None and not retry.isEmpty():
         earlier = journal.where(F.col("delivery") <= committed)
         rows = rows.unionByName(earlier.join(retry, retry.columns, "semi"))
     # The first delivery is made even if it is empty, so that the store's tables exist.
     if committed and rows.isEmpty():
         return None
-    return Delivery(committed + 1, rows.drop("delivery"), journal.drop("delivery"))
+    return Delivery(committed + 1, rows.drop("bucket", "delivery"), journal.drop("delivery"))
+
+
+def _bucket(key: Sql) -> Sql:
+    return f"pmod(hash({key}), {_BUCKETS})"

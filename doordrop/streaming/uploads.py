@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from doordrop.operators.joins import of_uploads, routes_of
+from doordrop.operators.joins import of_uploads
 from doordrop.operators.scoring import RANKING_COLUMNS
 from doordrop.operators.specs import roi_uploads
 from doordrop.plans.queue import run_jobs
@@ -23,9 +23,9 @@ def stream_upload_queue(spark: SparkSession, data_dir: str, output_dir: str | No
     tables = Tables(spark, data_dir)
     output = output_folder(spark, output_dir)
     store = Store(output / "status")
-    if delivery := receive(tables.stream("uploads"), store):
+    if delivery := receive(tables.stream("uploads"), store, filed_by="parent_id"):
         new_parents = delivery.rows.selectExpr("upload_id AS parent_id")
-        waiting = roi_uploads(delivery.journal).join(new_parents, "parent_id", "semi")
+        waiting = roi_uploads(delivery.history(new_parents)).join(new_parents, "parent_id", "semi")
         due = delivery.rows.unionByName(waiting.join(delivery.rows, "upload_id", "anti"))
         outcomes = run_jobs(output, tables, delivery.rows, due)
         with store.batch(delivery.number) as batch:
@@ -42,8 +42,8 @@ def stream_route_rescoring(spark: SparkSession, data_dir: str, output_dir: str |
     """
     tables = Tables(spark, data_dir)
     store = Store(output_folder(spark, output_dir) / "runs")
-    if delivery := receive(tables.stream("route_rows"), store):
+    if delivery := receive(tables.stream("route_rows"), store, filed_by="upload_id"):
         grown = materialize(delivery.rows.select("upload_id").distinct())
         with store.batch(delivery.number) as batch:
-            write_runs(batch, of_uploads(tables.uploads, grown), routes_of(delivery.journal, grown), tables.presets)
+            write_runs(batch, of_uploads(tables.uploads, grown), delivery.history(grown), tables.presets)
     return store.read("routes").select("upload_id", *RANKING_COLUMNS)
