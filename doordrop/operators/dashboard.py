@@ -16,7 +16,9 @@ METRICS = ("selected", "house_count", "total_spend")
 KPIS = ("house_count", "total_spend", "zip_count", "geocode_count", "city_count")
 TOP_PLACES = 10
 HISTOGRAM_BINS = 20
-DASHBOARD_COLUMNS = ("geocode", "zip_code", "city", *METRICS, *BRACKET_STARTS, "customer_count", "revenue")
+DASHBOARD_COLUMNS = (
+    "geocode", "zip_code", "city", *METRICS, *BRACKET_STARTS, "customer_count", "revenue", "score_range",
+)
 
 _METRIC_SUMS = {metric: f"coalesce(sum({metric}), 0)" for metric in METRICS}
 
@@ -82,9 +84,9 @@ def _leaders(rows: DataFrame, order: Sql, places: int) -> DataFrame:
     ).where(f"place <= {places}")
 
 
-def score_histogram(scores: DataFrame, per_upload: PerGroup, bins: int = HISTOGRAM_BINS) -> DataFrame:
-    """Count each upload's ``composite_score`` values in equal bins from the lowest to the highest."""
-    ranged = per_upload.with_aggregates(scores, low="min(composite_score)", high="max(composite_score)")
+def score_histogram(scores: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
+    """Count each upload's ``composite_score`` values in equal bins across its ``score_range``."""
+    ranged = scores.select("upload_id", "composite_score", "score_range.*")
     margin = f"IF(high - low > {EPSILON}, 0D, 0.5D)"
     width = f"((high - low) / {bins})"
     binned = derive(
@@ -129,13 +131,12 @@ def dashboard(routes: DataFrame, runs: DataFrame) -> DataFrame:
         struct(place=literal(place), label=literal(name), amount=f"double({name})")
         for place, name in enumerate(KPIS, start=1)
     )
-    histogram = by_group_size(routes.select("upload_id", "composite_score"), "upload_id", score_histogram)
     panels = [
         as_panel(kpis(routes, runs).selectExpr("upload_id", f"inline({figures})"), "'kpis'"),
         as_panel(top_zips(routes), "concat('zip_', metric)"),
         as_panel(top_routes(routes, runs), "concat('route_', metric)"),
         as_panel(bracket_series(routes, runs), "concat(series, '_', dimension)"),
-        as_panel(histogram, "'histogram'", amount="route_count"),
+        as_panel(score_histogram(routes), "'histogram'", amount="route_count"),
         as_panel(profile_notes(runs), "'profile'", label="note", amount="ideal", detail="profile_mode"),
     ]
     return reduce(DataFrame.unionByName, panels)

@@ -14,7 +14,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from doordrop.functions.sql import Sql, array, derive, literal, summarize
+from doordrop.functions.sql import Sql, array, derive, literal, named, summarize
 from doordrop.sources.scratch import materialize
 
 MAX_GROUP_ROWS_SETTING = "spark.doordrop.maxGroupRows"
@@ -22,6 +22,7 @@ DEFAULT_MAX_GROUP_ROWS = 200_000
 # A table with a few short rows per oversized group is broadcast up to this many groups.
 MAX_BROADCAST_GROUPS = 20_000
 
+_SIEVE_BUCKETS = 1 << 22
 _WAVES = 4
 _MIN_TASK_ROWS, _MAX_TASK_ROWS = 15_000, 1_000_000
 _MIN_TASKS, _MAX_TASKS = 8, 500_000
@@ -66,11 +67,12 @@ class PerGroup(ABC):
 
     @abstractmethod
     def with_rank(
-        self, rows: DataFrame, name: str, order: Sequence[Sql], within: Sequence[str] = ()
+        self, rows: DataFrame, name: str, order: Sequence[Sql], within: Sequence[str] = (), row_id: str | None = None
     ) -> DataFrame:
         """Number each group's rows from 1 by ascending ``order``, which must leave no ties.
 
-        Also adds ``group_size``. The columns ``within`` divide the groups further.
+        Also adds ``group_size``. The columns ``within`` divide the groups further. For wide rows, name
+        a ``row_id`` that is unique in the group, so that the other columns needn't be sorted along.
         """
 
     @abstractmethod
@@ -86,12 +88,14 @@ def by_group_size(
     build: Callable[[DataFrame, PerGroup], DataFrame],
     prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     sized_like: DataFrame | None = None,
+    needed: DataFrame | None = None,
 ) -> DataFrame:
     """Apply ``prepare`` and ``build`` to the ordinary and to the oversized groups, and unite the results.
 
     ``prepare`` is work on single rows, such as cleaning. ``key`` must not be null. The groups are counted
     at once, by a job that reads only that column. If ``rows`` are costly to compute, ``sized_like`` is a
-    cheap table with at least as many per key.
+    cheap table with at least as many per key. If ``build`` keeps only the groups that some table lists,
+    give that as ``needed``, and the others are dropped before they are prepared and shuffled.
     """
     spark = rows.sparkSession
     sizes = (rows if sized_like is None else sized_like).groupBy(key).count()
@@ -106,11 +110,26 @@ def by_group_size(
             return build(prepare(ordinary.repartition(tasks, key)), InTask(key))
         return build(prepare(ordinary).repartition(tasks, key), InTask(key))
 
+    ordinary = rows if needed is None else sieve(rows, key, needed)
     if not oversized_groups:
-        return in_tasks(rows)
+        return in_tasks(ordinary)
     across = AcrossTasks(key, materialize(sizes.where(is_oversized).select(key)), oversized_groups)
+    ordinary = ordinary.join(across.groups, key, "anti")
+    if needed is not None and needed.join(across.groups, key, "semi").isEmpty():
+        return in_tasks(ordinary)
     oversized = build(prepare(rows.join(across.groups, key, "semi")), across)
-    return in_tasks(rows.join(across.groups, key, "anti")).unionByName(oversized) if ordinary_rows else oversized
+    return in_tasks(ordinary).unionByName(oversized) if ordinary_rows else oversized
+
+
+def sieve(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """Drop, without a shuffle, nearly all rows whose ``key`` isn't in ``wanted``. An exact join must follow.
+
+    What is broadcast are the hash buckets that wanted keys fall in, and their number is fixed.
+    """
+    bucket = f"pmod(hash({key}), {_SIEVE_BUCKETS})"
+    keys = wanted.select(F.col(key).cast(rows.schema[key].dataType))
+    buckets = keys.selectExpr(f"{bucket} AS _wanted_bucket").distinct()
+    return rows.join(F.broadcast(buckets), F.expr(f"{bucket} = _wanted_bucket"), "semi")
 
 
 def _task_count(spark: SparkSession, rows: int) -> int:
@@ -149,7 +168,7 @@ class InTask(PerGroup):
             rows, **{name: f"percentile({sql}, {wanted})" for name, sql in values.items()}
         )
 
-    def with_rank(self, rows, name, order, within=()):
+    def with_rank(self, rows, name, order, within=(), row_id=None):
         ranking = Window.partitionBy(self.key, *within).orderBy(*_columns(order))
         whole = ranking.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         return rows.withColumns(
@@ -191,8 +210,12 @@ class AcrossTasks(PerGroup):
         quantiles = materialize(self._select_quantiles(rows, values, fractions))
         return rows.join(self._join_side(quantiles), self.key, "left")
 
-    def with_rank(self, rows, name, order, within=()):
+    def with_rank(self, rows, name, order, within=(), row_id=None):
         keys = [self.key, *within]
+        if row_id:
+            criteria = {f"_order_{place}": formula for place, formula in enumerate(order)}
+            ranks = self.with_rank(rows.select(*keys, row_id, *named(criteria)), name, list(criteria), within)
+            return rows.join(ranks.drop(*criteria), [*keys, row_id])
         sliced = _sorted_slices(rows, [*keys, *order])
         slices = summarize(sliced, [*keys, "_slice"], _rows="count(*)", _first="min(_position)")
         offsets = slices.selectExpr(

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doordrop.functions.sql import Sql, derive, summarize
-from doordrop.operators.groups import MAX_BROADCAST_GROUPS, max_group_rows
+from doordrop.operators.groups import MAX_BROADCAST_GROUPS, max_group_rows, sieve
+from doordrop.sources.scratch import materialize
 
 # Up to this many partners per row, a join's output is about as evenly spread as its input.
 _MILD_FAN_OUT = 8
@@ -24,13 +25,12 @@ class SaltedJoin:
 
     def __init__(self, key: str, rows_like: DataFrame, partners_like: DataFrame | None = None):
         self.key = key
-        # A key outside the heaviest ones has a negligible share of the output, and joins unsplit.
-        heaviest = _heavy_keys(key, rows_like, partners_like).orderBy(F.desc("_slices")).limit(MAX_BROADCAST_GROUPS)
-        self._heavy = heaviest.toArrow()
-
-    @property
-    def has_heavy_keys(self) -> bool:
-        return self._heavy.num_rows > 0
+        heavy = _heavy_keys(key, rows_like, partners_like)
+        count, self._fan_out = heavy.selectExpr("count(*)", "max(partner_count)").first()
+        self.has_heavy_keys = count > 0
+        if self.has_heavy_keys:
+            slices = materialize(heavy.select(key, "_slices"))
+            self._slices = F.broadcast(slices) if count <= MAX_BROADCAST_GROUPS else slices
 
     def __call__(self, rows: DataFrame, partners: DataFrame, spread_by: Sql, how: str = "inner") -> DataFrame:
         """An inner, left or semi join that deals the rows of heavy keys by the hash of ``spread_by``."""
@@ -38,15 +38,14 @@ class SaltedJoin:
             return rows.join(partners, self.key, how)
         dealt = self._salted(rows, f"pmod(xxhash64({spread_by}), coalesce(_slices, 1))")
         repeated = self._salted(partners, "explode(sequence(0L, coalesce(_slices, 1) - 1))")
-        if max(self._heavy["partner_count"].to_pylist()) > _MILD_FAN_OUT:
+        if self._fan_out > _MILD_FAN_OUT:
             # A fixed count keeps adaptive execution from merging slices that are small only as input.
             tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
             dealt = dealt.repartition(tasks, self.key, "_salt")
         return dealt.join(repeated, [self.key, "_salt"], how).drop("_salt")
 
     def _salted(self, side: DataFrame, salt: Sql) -> DataFrame:
-        slices = side.sparkSession.createDataFrame(self._heavy.select([self.key, "_slices"]))
-        return derive(side.join(F.broadcast(slices), self.key, "left"), _salt=salt).drop("_slices")
+        return derive(side.join(self._slices, self.key, "left"), _salt=salt).drop("_slices")
 
 
 def _heavy_keys(key: str, rows: DataFrame, partners: DataFrame | None) -> DataFrame:
@@ -73,7 +72,7 @@ def join_uploads(
 
 def routes_of(routes: DataFrame, uploads: DataFrame) -> DataFrame:
     """The route rows whose ``upload_id`` is in ``uploads``."""
-    return join_uploads(routes, uploads.select("upload_id"), "semi")
+    return join_uploads(sieve(routes, "upload_id", uploads), uploads.select("upload_id"), "semi", sized_like=routes)
 
 
 def of_uploads(rows: DataFrame, uploads: DataFrame) -> DataFrame:
@@ -81,6 +80,11 @@ def of_uploads(rows: DataFrame, uploads: DataFrame) -> DataFrame:
     return rows.join(uploads.select("upload_id"), "upload_id", "semi")
 
 
+def rows_of(rows: DataFrame, uploads: DataFrame) -> DataFrame:
+    """The rows of ``uploads`` in any part of a run. A part with a ``row_no`` grows with the upload."""
+    return routes_of(rows, uploads) if "row_no" in rows.columns else of_uploads(rows, uploads)
+
+
 def splittable(totals: DataFrame) -> DataFrame:
     """Prepare an aggregate for a join on its own keys with rows that may be skewed.
 

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from doordrop.categories import CATEGORIES, DYNAMIC_MODE, FIXED_MODE, KNOWN_CATEGORY, NO_HISTORY_PRESET, category_where
 from doordrop.functions.cells import valid_year
-from doordrop.functions.sql import EPSILON, Sql, array, clamp, derive, literal, struct, total
+from doordrop.functions.sql import EPSILON, Sql, array, clamp, derive, literal, struct, summarize, total
 from doordrop.operators.cleaning import clean_routes, with_fractions
 from doordrop.operators.derived import VEHICLE_FACTS, VEHICLE_SCORE
 from doordrop.operators.groups import PerGroup, by_group_size
-from doordrop.operators.joins import join_uploads, routes_of
+from doordrop.operators.joins import join_uploads
 from doordrop.operators.screening import AVAILABLE_DRIVERS
 from doordrop.operators.specs import has
 from doordrop.schema import DEMOGRAPHICS, DRIVERS, HEADINGS, SHARES, headings
@@ -165,6 +165,10 @@ def profile_inputs(route_rows: DataFrame) -> DataFrame:
     return route_rows.selectExpr("upload_id", "row_no", *DRIVERS, *ATTRIBUTE_INPUTS)
 
 
+def _per_job(route_rows: DataFrame, jobs: DataFrame, build: Callable[[DataFrame, PerGroup], DataFrame]) -> DataFrame:
+    return by_group_size(profile_inputs(route_rows), "upload_id", build, clean_routes, needed=jobs)
+
+
 def top_quartile_routes(route_rows: DataFrame) -> DataFrame:
     """Per upload and driver, the routes at or above the exact 0.75 quantile. Ties all qualify."""
     per_driver = array(
@@ -190,14 +194,14 @@ def driver_profiles(route_rows: DataFrame, jobs: DataFrame) -> DataFrame:
         facts = jobs.selectExpr("upload_id", *VEHICLE_FACTS)
         return _leading_medians(attribute_values(per_upload.attach(rows, facts)), per_upload)
 
-    return _exact_profiles(jobs, by_group_size(profile_inputs(route_rows), "upload_id", build, clean_routes))
+    return _exact_profiles(jobs, _per_job(route_rows, jobs, build))
 
 
 def scored_profiles(routes: DataFrame, runs: DataFrame) -> DataFrame:
     """The :func:`driver_profiles` of the runs that learned their ideals, from their scored routes."""
     learning = runs.where("driver_no IS NOT NULL")
-    values = routes_of(routes, learning).selectExpr("upload_id", *DRIVERS, *ATTRIBUTES)
-    return _exact_profiles(learning, by_group_size(values, "upload_id", _leading_medians))
+    values = routes.selectExpr("upload_id", *DRIVERS, *ATTRIBUTES)
+    return _exact_profiles(learning, by_group_size(values, "upload_id", _leading_medians, needed=learning))
 
 
 def _leading_medians(routes: DataFrame, per_upload: PerGroup) -> DataFrame:
@@ -251,8 +255,18 @@ def resolve_ideals(route_rows: DataFrame, jobs: DataFrame) -> DataFrame:
         leaders = _with_leaders(rows, per_upload, learning).where("leads")
         return per_upload.quantiles(leaders, leading_values("own", "true"), [MEDIAN])
 
-    medians = by_group_size(profile_inputs(route_rows), "upload_id", build, clean_routes)
-    return _fill_ideals(jobs.join(medians, "upload_id", "left"))
+    return _fill_ideals(jobs.join(_per_job(route_rows, learning, build), "upload_id", "left"))
+
+
+def stand_in_ideals(route_rows: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Like :func:`resolve_ideals` for callers that ask only which ideals exist. No median is computed."""
+    learning = jobs.where("driver_no IS NOT NULL")
+
+    def build(rows: DataFrame, per_upload: PerGroup) -> DataFrame:
+        any_value = {f"own_{name}": f"array(double(max({name})))" for name in ATTRIBUTES}
+        return summarize(_with_leaders(rows, per_upload, learning).where("leads"), ["upload_id"], **any_value)
+
+    return _fill_ideals(jobs.join(_per_job(route_rows, learning, build), "upload_id", "left"))
 
 
 def list_ideals(resolved: DataFrame) -> DataFrame:
@@ -285,7 +299,7 @@ def profile_matches(
     def build(rows: DataFrame, per_upload: PerGroup) -> DataFrame:
         return matches(with_ideals(_with_leaders(rows, per_upload, jobs), per_upload), attribute_weights)
 
-    return by_group_size(profile_inputs(route_rows), "upload_id", build, clean_routes)
+    return _per_job(route_rows, jobs, build)
 
 
 def lookalike_matches(route_rows: DataFrame, accepted: DataFrame, driver: str = "house_count") -> DataFrame:

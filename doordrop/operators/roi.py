@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 
 from doordrop.functions.sql import Sql, derive, first_match, literal, named, summarize
 from doordrop.operators.brackets import BRACKET_STARTS, bracket_totals, fill_brackets
+from doordrop.operators.cleaning import clean_mailings
+from doordrop.operators.groups import sieve
 from doordrop.operators.joins import SaltedJoin, join_uploads, splittable
 from doordrop.operators.specs import has
 from doordrop.schema import HEADINGS, MAILING_MEASURES, RESULT_HEADINGS
@@ -71,8 +73,9 @@ def campaign_summary(mailings: DataFrame) -> DataFrame:
 
 
 def summary_of(campaigns: DataFrame, mailings: DataFrame) -> DataFrame:
-    """The :func:`campaign_summary` of the clean mailings of ``campaigns``, with that table's columns."""
-    return join_uploads(campaign_summary(mailings), campaigns, spread_by="geocode", sized_like=mailings)
+    """The :func:`campaign_summary` of the raw mailings of ``campaigns``, with that table's columns."""
+    totals = campaign_summary(clean_mailings(sieve(mailings, "upload_id", campaigns)))
+    return join_uploads(totals, campaigns, spread_by="geocode", sized_like=mailings)
 
 
 def add_up_weeks(parts: DataFrame) -> DataFrame:
@@ -112,7 +115,11 @@ def per_campaign(routes: DataFrame, campaigns: DataFrame) -> Callable[..., DataF
 
 def with_results(routes: DataFrame, summary: DataFrame) -> DataFrame:
     """Add its campaign's results to each route repeated :func:`per_campaign`. Unmailed ones get nulls."""
-    return derive(routes.join(summary, ROUTE_KEY, "left"), response_pct="rint(response_rate * 100 * 100) / 100")
+    # Routes without a geocode match nothing. A key of their own keeps them from all meeting in one task.
+    apart = derive(routes, _keyless="IF(geocode IS NULL, row_no, -1L)")
+    totals = derive(summary, _keyless="IF(geocode IS NULL, NULL, -1L)")
+    joined = apart.join(totals, [*ROUTE_KEY, "_keyless"], "left").drop("_keyless")
+    return derive(joined, response_pct="rint(response_rate * 100 * 100) / 100")
 
 
 def mailed_routes(routes: DataFrame, campaigns: DataFrame, mailings: DataFrame) -> DataFrame:

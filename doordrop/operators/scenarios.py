@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from doordrop.categories import NO_HISTORY_PRESET
 from doordrop.functions.sql import EPSILON, Sql, array, derive, first_match, literal, lookup, one_of, struct, summarize
 from doordrop.operators.groups import PerGroup
-from doordrop.operators.joins import SaltedJoin
+from doordrop.operators.joins import SaltedJoin, of_uploads
 from doordrop.operators.profiles import MEDIAN, leading_values, learned_ideals, match_score
 from doordrop.operators.roi import RATE_INPUTS, ROUTE_KEY, per_campaign, sums, with_rates
 from doordrop.operators.scoring import BEST_FIRST, COMPOSITE_SCORE, TERMS, scaled_headings, weighted_sum, with_terms
@@ -44,7 +44,8 @@ def score_scenarios(
         scored = tried.selectExpr("scenario_id", *kept, "status", f"{COMPOSITE_SCORE} AS composite_score")
         return per_upload.with_rank(scored, "route_rank", [*BEST_FIRST, "row_no"], within=["scenario_id"])
 
-    return with_terms(route_rows, runs, rank, columns).withColumnRenamed("group_size", "route_count")
+    ranked = with_terms(route_rows, of_uploads(runs, scenarios), rank, columns)
+    return ranked.withColumnRenamed("group_size", "route_count")
 
 
 def _weightings(runs: DataFrame, scenarios: DataFrame, scenario_weights: DataFrame) -> DataFrame:

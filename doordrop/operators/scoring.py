@@ -122,7 +122,7 @@ def with_terms(
         routes = with_ideals(derive(routes, norms=_norms()), per_upload)
         return finish(derive(routes, match_score=match_score()), per_upload)
 
-    return by_group_size(_inputs(route_rows, carry), "upload_id", build, clean_routes)
+    return by_group_size(_inputs(route_rows, carry), "upload_id", build, clean_routes, needed=runs)
 
 
 def _inputs(route_rows: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
@@ -172,16 +172,19 @@ def score(route_rows: DataFrame, runs: DataFrame, columns: Sequence[str] = ()) -
     """Score and rank the routes of planned runs.
 
     Returns ``upload_id``, ``row_no``, ``composite_score``, ``status``, ``route_rank`` and the upload's
-    ``route_count``. ``columns`` adds any column that has a report heading, ``ideals`` or ``fences``.
+    ``route_count``. ``columns`` adds any column that has a report heading, or the upload's ``ideals``,
+    ``fences`` or ``score_range``.
     """
     wanted = list(dict.fromkeys(("upload_id", "row_no", *columns, "composite_score", "status")))
     carry = [column for column in wanted if column in _ROW_COLUMNS]
     struct_of = {f"{name}_norm": "norms" for name in SCALABLE} | dict.fromkeys(carry, "route")
-    packed = dict.fromkeys(struct_of.get(column, column) for column in wanted)
+    packed = dict.fromkeys(struct_of.get(column, column) for column in wanted if column != "score_range")
 
     def rank(routes: DataFrame, per_upload: PerGroup) -> DataFrame:
         scored = derive(routes, composite_score=COMPOSITE_SCORE).selectExpr(*packed)
-        return per_upload.with_rank(scored, "route_rank", [*BEST_FIRST, "row_no"])
+        if "score_range" in wanted:
+            scored = with_score_range(scored, per_upload)
+        return per_upload.with_rank(scored, "route_rank", [*BEST_FIRST, "row_no"], row_id="row_no")
 
     def unpacked(column: str) -> Sql:
         return f"{struct_of[column]}.{column.removesuffix('_norm')} AS {column}" if column in struct_of else column
@@ -190,6 +193,12 @@ def score(route_rows: DataFrame, runs: DataFrame, columns: Sequence[str] = ()) -
     return ranked.selectExpr(*map(unpacked, wanted), "route_rank", "group_size AS route_count")
 
 
+def with_score_range(scored: DataFrame, per_upload: PerGroup) -> DataFrame:
+    """Give every route the ``score_range`` of its upload, from ``low`` to ``high``."""
+    ranged = per_upload.with_aggregates(scored, low="min(composite_score)", high="max(composite_score)")
+    return derive(ranged, score_range="struct(low, high)").drop("low", "high")
+
+
 def route_terms(route_rows: DataFrame, runs: DataFrame) -> DataFrame:
     """Each route's ``composite_score``, unranked, and its ``terms`` in the order of ``COMPONENTS``."""
 
@@ -245,5 +254,5 @@ def score_pooled(route_rows: DataFrame, runs: DataFrame) -> DataFrame:
         order = [*BEST_FIRST, "upload_id", "row_no"]
         return per_category.with_rank(scored, "pooled_rank", order).drop("group_size")
 
-    matched = materialize(by_group_size(_inputs(route_rows), "upload_id", match, clean_routes))
+    matched = materialize(by_group_size(_inputs(route_rows), "upload_id", match, clean_routes, needed=runs))
     return by_group_size(matched, "category", rank)

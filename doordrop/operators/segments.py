@@ -49,9 +49,9 @@ def with_segments(points: DataFrame, segments: int = SEGMENTS, seed: int = 0) ->
         moved = _tally(points, _nearest(proposal), previous=_nearest(centres))
         is_complete = len(centres) == len(found.sizes) == len(proposal)
         if is_complete and moved.changed <= SETTLED_SHARE * found.sizes.sum():
-            break
+            return derive(points, segment=_nearest(centres))
         centres, found = proposal, moved
-    return derive(points, segment=_nearest(centres))
+    raise RuntimeError(f"The segments haven't settled after {MAX_ITERATIONS} passes.")
 
 
 def describe_segments(segmented: DataFrame) -> DataFrame:

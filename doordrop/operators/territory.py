@@ -80,7 +80,9 @@ class _Territories:
         )
         small_key, large_key = ["geocode", "small_root"], ["geocode", "large_root"]
         roots = self._by_geocode(small.select(small_key).distinct(), large.select(large_key).distinct(), "small_root")
-        return small.join(roots.where("small_root != large_root"), small_key).join(large, large_key)
+        halves = materialize(small.join(roots.where("small_root != large_root"), small_key))
+        halves, large = (derive(side, met="struct(geocode, large_root)").drop(*large_key) for side in (halves, large))
+        return SaltedJoin("met", halves, large)(halves, large, "small")
 
     def _verified(self, meetings: DataFrame) -> DataFrame:
         """Of the pairs whose prefixes meet, those that really overlap enough, with their ``shared_count``."""

@@ -7,7 +7,7 @@ from doordrop.operators.brackets import BRACKET_STARTS
 from doordrop.operators.dashboard import DASHBOARD_COLUMNS, METRICS
 from doordrop.operators.groups import PerGroup
 from doordrop.operators.runs import score_runs
-from doordrop.operators.scoring import COMPOSITE_SCORE, score, with_terms
+from doordrop.operators.scoring import COMPOSITE_SCORE, score, with_score_range, with_terms
 from doordrop.operators.specs import score_uploads
 from doordrop.plans.inputs import cleaned_routes, planned_runs
 from doordrop.sources.scratch import clears_scratch
@@ -78,6 +78,6 @@ def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def count(routes: DataFrame, per_upload: PerGroup) -> DataFrame:
         scores = routes.selectExpr("upload_id", f"{COMPOSITE_SCORE} AS composite_score")
-        return dashboard.score_histogram(per_upload.pin(scores), per_upload)
+        return dashboard.score_histogram(with_score_range(per_upload.pin(scores), per_upload))
 
     return with_terms(tables.route_rows, planned_runs(tables), count)

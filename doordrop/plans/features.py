@@ -46,8 +46,14 @@ def _per_predictor(tables: Tables, operator: Callable[..., DataFrame], suffix: s
     return _per_upload(tables, PREDICTORS, build)
 
 
-def _per_upload(tables: Tables, columns: Sequence[str], build: Callable[[DataFrame, PerGroup], DataFrame]) -> DataFrame:
-    return by_group_size(tables.route_rows.select("upload_id", "row_no", *columns), "upload_id", build, clean_routes)
+def _per_upload(
+    tables: Tables,
+    columns: Sequence[str],
+    build: Callable[[DataFrame, PerGroup], DataFrame],
+    needed: DataFrame | None = None,
+) -> DataFrame:
+    rows = tables.route_rows.select("upload_id", "row_no", *columns)
+    return by_group_size(rows, "upload_id", build, clean_routes, needed=needed)
 
 
 def penetration_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +73,7 @@ def vehicle_density_score(spark: SparkSession, data_dir: str) -> DataFrame:
     def build(routes: DataFrame, per_upload: PerGroup) -> DataFrame:
         return _raw_and_scaled(with_fractions(per_upload.attach(routes, facts)), per_upload, VEHICLE_SCORE)
 
-    return _per_upload(tables, VEHICLES, build)
+    return _per_upload(tables, VEHICLES, build, needed=facts)
 
 
 def _raw_and_scaled(routes: DataFrame, per_upload: PerGroup, formula: str) -> DataFrame:

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 
 from doordrop.operators import roi
 from doordrop.operators.cleaning import clean_mailings, clean_routes
-from doordrop.operators.profiles import resolve_ideals, with_profile_settings
+from doordrop.operators.profiles import stand_in_ideals, with_profile_settings
 from doordrop.operators.scoring import plan_runs
 from doordrop.operators.screening import accepted_reports, screen_campaigns
 from doordrop.operators.specs import parse_specs, roi_uploads, score_uploads
+from doordrop.sources.scratch import materialize
 from doordrop.sources.tables import Tables
 
 
@@ -36,9 +37,9 @@ def planned_runs(tables: Tables) -> DataFrame:
     return plan_runs(accepted_reports(tables.uploads), tables.presets)
 
 
-def resolved_runs(tables: Tables) -> DataFrame:
-    """The planned runs with their ideals, for jobs that need no scores."""
-    return resolve_ideals(tables.route_rows, planned_runs(tables))
+def outlined_runs(tables: Tables) -> DataFrame:
+    """The planned runs with stand-ins for their learned ideals, for jobs that need only the shape of a run."""
+    return stand_in_ideals(tables.route_rows, planned_runs(tables))
 
 
 def accepted_campaigns(tables: Tables) -> DataFrame:
@@ -46,6 +47,12 @@ def accepted_campaigns(tables: Tables) -> DataFrame:
     return screen_campaigns(tables.uploads, accepted_reports(tables.uploads)).where("accepted")
 
 
+def campaign_results(tables: Tables, parents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Written tables of the campaign files that can be measured against some runs, and of their summaries."""
+    campaigns = materialize(screen_campaigns(tables.uploads, parents).where("accepted"))
+    return campaigns, materialize(roi.summary_of(campaigns.select("upload_id"), tables.mailings))
+
+
 def summarized(mailings: DataFrame) -> DataFrame:
     """The campaign summary of raw mailing lines."""
     return roi.campaign_summary(clean_mailings(mailings))

@@ -69,4 +69,4 @@ def mailed_routes(tables: Tables, runs: DataFrame, columns: Sequence[str] = ())
     """Each accepted campaign's results per route, with the route's rank and ``columns`` in ``runs``."""
     parent_rows = routes_of(tables.route_rows, parents_of(tables.uploads))
     routes = score(parent_rows, runs, ("geocode", *columns))
-    return roi.mailed_routes(routes, accepted_campaigns(tables), clean_mailings(tables.mailings))
+    return roi.mailed_routes(routes, accepted_campaigns(tables), tables.mailings)

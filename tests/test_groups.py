@@ -71,7 +71,9 @@ def test_an_oversized_group_is_ranked_by_several_tasks(spark, small_tasks):
     assert ranked.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 2_000
 
 
-def test_salted_join_spreads_heavy_keys_and_loses_nothing(spark, small_tasks):
+@pytest.mark.parametrize("broadcast_limit", [100, 1])
+def test_salted_join_spreads_heavy_keys_and_loses_nothing(spark, small_tasks, monkeypatch, broadcast_limit):
+    monkeypatch.setattr("doordrop.operators.joins.MAX_BROADCAST_GROUPS", broadcast_limit)
     key = "CASE WHEN id < 600 THEN 1 WHEN id < 640 THEN 2 WHEN id < 645 THEN 3 END"
     rows = spark.range(700).selectExpr(f"{key} AS key", "id")
     partners = spark.range(60).selectExpr("CASE WHEN id < 5 THEN id WHEN id < 58 THEN 2 END AS key", "id AS partner")

@@ -5,10 +5,17 @@ import re
 import pytest
 
 from doordrop.cli import jobs
+from doordrop.operators.roi import summary_of
+from doordrop.operators.runs import REPORT_COLUMNS
 from doordrop.operators.scoring import score
-from doordrop.plans.inputs import planned_runs
+from doordrop.plans.inputs import accepted_campaigns, planned_runs
+from doordrop.session import PREFERRED_SETTINGS
+from doordrop.sources import scratch
 from doordrop.sources.tables import Tables
 
+# The join that drops unwanted uploads. What it broadcasts has a fixed bound.
+SIEVE = r"BroadcastHashJoin .*_wanted_bucket.* LeftSemi"
+
 
 @pytest.fixture
 def plan_of(spark, capsys):
@@ -30,14 +37,52 @@ def test_scoring_reads_and_shuffles_the_routes_once(spark, sample_dir, plan_of):
     tables = Tables(spark, sample_dir)
     plan = plan_of(score(tables.route_rows, planned_runs(tables)))
     assert plan.count("route_rows.parquet") == 1
-    assert plan.count("Exchange hashpartitioning(upload_id") == plan.count("Exchange") == 2
+    assert sorted(re.findall(r" Exchange \w+\((\w+)", plan)) == ["_wanted_bucket", "upload_id", "upload_id"]
     assert "notes" not in plan
 
 
 @pytest.mark.parametrize("name", ["clean_routes", "score_scenarios", "roi_by_geography", "snap_weights", "rank_shifts"])
-def test_no_python_cross_join_or_single_partition(spark, sample_dir, plan_of, name):
+def test_no_python_cross_join_single_partition_or_unbounded_broadcast(spark, sample_dir, plan_of, name):
     plan = plan_of(jobs()[name](spark, sample_dir))
-    assert not re.findall("Python|Arrow|Cartesian|NestedLoop|SinglePartition|BroadcastExchange", plan)
+    assert not re.findall("Python|Arrow|Cartesian|NestedLoop|SinglePartition", plan)
+    assert plan.count("BroadcastExchange") == len(re.findall(SIEVE, plan))
+
+
+def first_stage(plan: str, table: str) -> str:
+    """What is done to a table's rows between their scan and their first shuffle."""
+    return plan.partition(f"{table}.parquet")[0].rpartition(" Exchange ")[2]
+
+
+@pytest.mark.parametrize("name", ["resolve_ideals", "vehicle_density_score", "profile_notes", "score_scenarios"])
+def test_unwanted_uploads_are_dropped_before_routes_are_shuffled(spark, sample_dir, plan_of, name):
+    assert re.search(SIEVE, first_stage(plan_of(jobs()[name](spark, sample_dir)), "route_rows"))
+
+
+def test_unwanted_mailings_are_dropped_before_they_are_cleaned_and_totalled(spark, sample_dir, plan_of):
+    tables = Tables(spark, sample_dir)
+    plan = plan_of(summary_of(accepted_campaigns(tables), tables.mailings))
+    assert re.search(f"(?s)partial_sum.*RLIKE.revenue.*{SIEVE}", first_stage(plan, "mailings"))
+
+
+def test_the_columns_of_a_report_need_no_medians(spark, sample_dir, plan_of):
+    assert "collect_list" not in plan_of(jobs()["report_columns"](spark, sample_dir))
+
+
+def test_an_oversized_upload_is_written_down_at_full_width_once(spark, sample_dir, small_tasks, monkeypatch):
+    written, write = [], scratch.write_table
+    monkeypatch.setattr(scratch, "write_table", lambda rows, path: written.append(rows.schema) or write(rows, path))
+    tables = Tables(spark, sample_dir)
+    score(tables.route_rows, planned_runs(tables), REPORT_COLUMNS)
+    assert sum("notes" in schema.simpleString() for schema in written) == 1
+
+
+def test_a_job_leaves_the_session_as_it_was(spark, sample_dir):
+    session = spark.newSession()
+    for setting in PREFERRED_SETTINGS:
+        session.conf.unset(setting)
+    before = session.conf.getAll
+    jobs()["outlier_fences"](session, sample_dir).count()
+    assert session.conf.getAll == before
 
 
 def test_top_routes_are_limited_before_the_shuffle(spark, sample_dir, plan_of):
