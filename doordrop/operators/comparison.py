@@ -16,10 +16,10 @@ DEFAULT_TOLERANCE = 1e-6
 # Sums of large amounts differ in their last digits with the order in which they were added.
 RELATIVE_TOLERANCE = 1e-12
 
-_PRESENCE = first_match(
+PRESENCE = first_match(
     ("current IS NULL", "original_only"), ("original IS NULL", "current_only"), otherwise="both"
 )
-_IN_BOTH = "original IS NOT NULL AND current IS NOT NULL"
+IN_BOTH = "original IS NOT NULL AND current IS NOT NULL"
 _DIFF_COUNTS = ("key_diffs", "cell_diffs", "summary_diffs", "dashboard_diffs")
 
 
@@ -52,8 +52,8 @@ def _sides(pairs: DataFrame) -> DataFrame:
     return pairs.selectExpr("pair_id", f"inline({array(sides)})")
 
 
-def _differs(field: str, tolerance: Sql | None = None) -> Sql:
-    """Two nulls match, and null differs from any value."""
+def differs(field: str, tolerance: Sql | None = None) -> Sql:
+    """Whether a field of aligned rows differs. Two nulls match, and null differs from any value."""
     original, current = f"original.{field}", f"current.{field}"
     exactly = f"NOT {original} <=> {current}"
     return f"({exactly})" if tolerance is None else f"coalesce(abs({original} - {current}) > {tolerance}, {exactly})"
@@ -61,7 +61,26 @@ def _differs(field: str, tolerance: Sql | None = None) -> Sql:
 
 def _amount_differs(field: str, tolerance: Sql) -> Sql:
     magnitude = f"greatest(abs(original.{field}), abs(current.{field}))"
-    return _differs(field, f"{tolerance} + {RELATIVE_TOLERANCE} * {magnitude}")
+    return differs(field, f"{tolerance} + {RELATIVE_TOLERANCE} * {magnitude}")
+
+
+# When each field of a profile note or audit line differs.
+SUMMARY_CHECKS = {name: differs(name) for name in ("profile_mode", "has_outliers", "clipped_count", "preview")} | {
+    name: _amount_differs(name, literal(EPSILON)) for name in ("ideal", "lower_fence", "upper_fence")
+}
+
+
+def align_routes(routes: DataFrame, pairs: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Align ranked routes by geocode. A missing one counts as ``''``, and a repeated one by its last rank."""
+    return align(routes.fillna({"geocode": ""}), pairs, ["geocode"], ["row_no", *columns], "route_rank")
+
+
+def align_summaries(notes: DataFrame, audit: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Align profile notes and audit lines by their ``label``."""
+    lines = notes.withColumnRenamed("note", "label").unionByName(
+        audit.withColumnRenamed("heading", "label"), allowMissingColumns=True
+    )
+    return align(lines, pairs, ["label"], list(SUMMARY_CHECKS))
 
 
 def named_uploads(pairs: DataFrame) -> DataFrame:
@@ -93,17 +112,15 @@ def compare_keys(routes: DataFrame, pairs: DataFrame) -> DataFrame:
 def compare_routes(routes: DataFrame, comparable: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per pair: geocodes in one run only, geocodes in both, and ``mismatches`` per shared heading."""
     types = dict(routes.dtypes)
-    # Routes are aligned with '' for a missing geocode, which changes no comparison of that cell.
-    aligned = align(routes.fillna({"geocode": ""}), comparable, ["geocode"], ["row_no", *columns], "route_rank")
     counts = array(
-        f"count_if({_IN_BOTH} AND {_differs(name, None if types[name] == 'string' else literal(EPSILON))})"
+        f"count_if({IN_BOTH} AND {differs(name, None if types[name] == 'string' else literal(EPSILON))})"
         for name in columns
     )
     tallies = summarize(
-        aligned,
+        align_routes(routes, comparable, columns),
         ["pair_id"],
-        key_diffs=f"count_if(NOT ({_IN_BOTH}))",
-        compared_count=f"count_if({_IN_BOTH})",
+        key_diffs=f"count_if(NOT ({IN_BOTH}))",
+        compared_count=f"count_if({IN_BOTH})",
         by_heading=f"map_from_arrays({literal(headings(tuple(columns)))}, {counts})",
     )
     mismatch = struct(heading="heading", mismatch_count="coalesce(by_heading[heading], 0L)")
@@ -117,24 +134,18 @@ def compare_routes(routes: DataFrame, comparable: DataFrame, columns: Sequence[s
 
 def diff_summaries(notes: DataFrame, audit: DataFrame, comparable: DataFrame) -> DataFrame:
     """Per pair and label of a profile note or audit line: how many of its fields differ."""
-    exact = ("profile_mode", "has_outliers", "clipped_count", "preview")
-    amounts = ("ideal", "lower_fence", "upper_fence")
-    lines = notes.withColumnRenamed("note", "label").unionByName(
-        audit.withColumnRenamed("heading", "label"), allowMissingColumns=True
-    )
-    differences = [*map(_differs, exact), *(_amount_differs(name, literal(EPSILON)) for name in amounts)]
-    return align(lines, comparable, ["label"], [*exact, *amounts]).selectExpr(
+    return align_summaries(notes, audit, comparable).selectExpr(
         "pair_id",
         "label",
-        f"{_PRESENCE} AS presence",
-        f"IF({_IN_BOTH}, {total(f'int({differs})' for differs in differences)}, 1) AS diff_count",
+        f"{PRESENCE} AS presence",
+        f"IF({IN_BOTH}, {total(f'int({check})' for check in SUMMARY_CHECKS.values())}, 1) AS diff_count",
     )
 
 
 def diff_dashboards(dashboards: DataFrame, comparable: DataFrame) -> DataFrame:
     """The dashboard figures that differ beyond each pair's tolerance. ``$`` in labels is ignored."""
     tolerance = f"coalesce(float_tolerance, {DEFAULT_TOLERANCE})"
-    relabelled = f"NOT replace(original.label, '$') <=> replace(current.label, '$') OR {_differs('detail')}"
+    relabelled = f"NOT replace(original.label, '$') <=> replace(current.label, '$') OR {differs('detail')}"
     content = first_match((relabelled, "label"), (_amount_differs("amount", tolerance), "amount"))
     return (
         align(dashboards, comparable, ["panel", "place"], ["label", "amount", "detail"])
@@ -143,7 +154,7 @@ def diff_dashboards(dashboards: DataFrame, comparable: DataFrame) -> DataFrame:
             "pair_id",
             "panel",
             "place",
-            f"IF({_IN_BOTH}, {content}, {_PRESENCE}) AS difference",
+            f"IF({IN_BOTH}, {content}, {PRESENCE}) AS difference",
             "original.label AS original_label",
             "current.label AS current_label",
             "original.amount AS original_amount",
@@ -186,7 +197,7 @@ def rank_shifts(routes: DataFrame, pairs: DataFrame, sized_like: DataFrame | Non
     fields = ["route_rank", "composite_score", "status"]
     return (
         align(routes.where("geocode IS NOT NULL"), pairs, ["geocode"], fields, "route_rank", sized_like)
-        .where(_IN_BOTH)
+        .where(IN_BOTH)
         .selectExpr(
             "pair_id",
             "geocode",

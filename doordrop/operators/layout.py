@@ -8,8 +8,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from doordrop.functions.cells import finite
-from doordrop.functions.sql import Sql, array, derive, derive_once, first_match, literal, lookup
+from doordrop.functions.sql import Sql, array, derive, derive_once, first_match, literal, lookup, struct
 from doordrop.operators.joins import join_uploads
 from doordrop.operators.profiles import HAS_USABLE_IDEAL
 from doordrop.operators.specs import has
@@ -23,7 +22,8 @@ CellWriter = Callable[[str, str], Sql]
 def with_headings(runs: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     """Add to runs with resolved ideals the ``placed`` headings in order, and the ``unplaced`` ones.
 
-    Sheets show only the placed headings. JSON records keep both.
+    Sheets show only the placed headings. JSON records keep both. ``available`` also has those that the layout
+    drops, and ``computed`` has those that scoring fills.
     """
     optional = array(
         [
@@ -35,13 +35,13 @@ def with_headings(runs: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     )
     always = literal(headings(("penetration_score_norm", "composite_score", "status")))
     norms = "transform(scaled, heading -> concat(heading, '_Norm'))"
-    available = f"array_compact(concat(headers, scaled, {norms}, {optional}, {always}))"
+    computed = derive(runs, computed=f"array_compact(concat(scaled, {norms}, {optional}, {always}))")
     placed = lookup("category", {layout.category: layout.placed for layout in layouts}, [])
     listed = lookup("category", {layout.category: layout.placed + layout.dropped for layout in layouts}, [])
     return derive(
-        runs,
-        placed=f"array_intersect({placed}, {available})",
-        unplaced=f"array_except({available}, {listed})",
+        derive(computed, available="array_union(array_compact(headers), computed)"),
+        placed=f"array_intersect({placed}, available)",
+        unplaced=f"array_except(available, {listed})",
     )
 
 
@@ -71,46 +71,17 @@ def with_cells(routes: DataFrame, shapes: DataFrame, write_cell: CellWriter) ->
     return derive(written, cells="transform(_slots, slot -> get(_texts, slot))").drop("_shown", "_slots", "_texts")
 
 
-def plain_cell(column: str, _: str) -> Sql:
-    """A value as text that reads back to the same value."""
-    return f"string({column})"
-
-
-def json_cell(column: str, spark_type: str) -> Sql:
-    """A value as JSON text; null if it is missing or not finite."""
-    if spark_type == "string":
-        return f"IF({column} IS NULL, NULL, {_json_text(column)})"
-    return f"string({finite(column) if spark_type == 'double' else column})"
-
-
-def _json_text(text: Sql) -> Sql:
-    return f"btrim(to_json(array({text})), '[]')"
-
-
-def ranked_sheet(routes: DataFrame, reports: DataFrame, write_cell: CellWriter = plain_cell) -> DataFrame:
-    """Each route's ``cells`` under the placed headings of its report."""
-    cells = with_cells(routes, reports.selectExpr("upload_id", "placed AS headings"), write_cell)
-    return cells.select("upload_id", "route_rank", "row_no", "geocode", "cells")
-
-
-def json_records(routes: DataFrame, reports: DataFrame) -> DataFrame:
-    """Each route as one strict JSON object. Missing values are written as null, never left out."""
-    shapes = derive(
-        reports.selectExpr("upload_id", "concat(placed, unplaced) AS headings"),
-        keys=f"transform(headings, heading -> {_json_text('heading')})",
-    )
-    fields = "zip_with(keys, cells, (key, cell) -> concat(key, ':', coalesce(cell, 'null')))"
-    return with_cells(routes, shapes, json_cell).selectExpr(
-        "upload_id",
-        "row_no",
-        "route_rank",
-        f"concat('{{', array_join({fields}, ','), '}}') AS record",
-        "size(cells) AS field_count",
-        "size(cells) - size(array_compact(cells)) AS null_count",
+def ranked_sheet(routes: DataFrame, reports: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
+    """Each route with the struct ``cells``: its typed values, null under headings that its report doesn't show."""
+    columns = placed_columns(layouts)
+    shown = f"transform({literal(headings(columns))}, heading -> array_contains(placed, heading)) AS _shown"
+    cells = struct(**{column: f"IF(_shown[{at}], {column}, NULL)" for at, column in enumerate(columns)})
+    return join_uploads(routes, reports.selectExpr("upload_id", shown)).selectExpr(
+        "upload_id", "route_rank", "row_no", "geocode", f"{cells} AS cells"
     )
 
 
 def placed_columns(layouts: Sequence[Layout]) -> tuple[str, ...]:
-    """The route columns that at least one layout gives a place."""
-    placed = {heading for layout in layouts for heading in layout.placed}
+    """The geocode, and the route columns that at least one layout gives a place."""
+    placed = {HEADINGS["geocode"]} | {heading for layout in layouts for heading in layout.placed}
     return tuple(column for column, heading in HEADINGS.items() if heading in placed)

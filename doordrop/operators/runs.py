@@ -1,6 +1,6 @@
 """Finished runs: ranked routes that are computed once, and one row of metadata for each run."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from doordrop.categories import DYNAMIC_MODE
 from doordrop.functions.sql import array, derive, first_match, literal, struct
 from doordrop.operators.audits import audit_details, audit_summary
-from doordrop.operators.joins import join_uploads, of_uploads, routes_of
+from doordrop.operators.joins import join_uploads, of_uploads, routes_of, rows_of
 from doordrop.operators.profiles import HAS_USABLE_IDEAL, profile_notes, scored_profiles
 from doordrop.operators.scoring import is_preset, score
 from doordrop.operators.specs import LIMITS, has
@@ -18,8 +18,8 @@ from doordrop.session import concurrently
 from doordrop.settings import Preset
 from doordrop.sources.scratch import materialize
 
-# Everything that a report shows of a route, and the fences that its audit is made from.
-REPORT_COLUMNS = (*HEADINGS, "fences")
+# Everything that a report shows of a route, and what its audit and histogram are made from.
+REPORT_COLUMNS = (*HEADINGS, "fences", "score_range")
 
 _SETTINGS = (
     "upload_id",
@@ -39,10 +39,14 @@ _SETTINGS = (
 
 @dataclass(frozen=True)
 class ScoredRuns:
-    """Scans of written tables, so that any number of reports can be drawn from the same rows."""
+    """Scans of written tables, so that any number of reports can be drawn from the same rows.
+
+    Runs that come from a store have their supporting tables in ``saved``.
+    """
 
     runs: DataFrame
     routes: DataFrame
+    saved: Mapping[str, DataFrame] | None = None
 
     def clipped_cells(self) -> DataFrame:
         """The audit details, for runs that were scored with the ``AUDIT_COLUMNS``."""
@@ -50,6 +54,8 @@ class ScoredRuns:
 
     def supporting_tables(self) -> dict[str, DataFrame]:
         """What explains the scores: audits, profile notes and learned profiles."""
+        if self.saved:
+            return dict(self.saved)
         clipped = self.clipped_cells()
         return {
             "notes": profile_notes(self.runs),
@@ -62,7 +68,9 @@ class ScoredRuns:
         """The runs whose ``upload_id`` is in ``uploads``."""
         if self.runs.join(uploads, "upload_id", "anti").isEmpty():
             return self
-        return ScoredRuns(materialize(of_uploads(self.runs, uploads)), materialize(routes_of(self.routes, uploads)))
+        runs = materialize(of_uploads(self.runs, uploads))
+        saved = self.saved and {part: rows_of(rows, runs) for part, rows in self.saved.items()}
+        return ScoredRuns(runs, materialize(routes_of(self.routes, runs)), saved)
 
 
 def ranked_routes(route_rows: DataFrame, planned: DataFrame, columns: Sequence[str] = REPORT_COLUMNS) -> DataFrame:

@@ -18,8 +18,8 @@ _BROKEN_SPEC = first_match(("NOT spec_ok", ErrorCode.WORKER_ERROR))
 _CAMPAIGN_HEADERS = [MAILING_HEADERS[column] for column in ("campaigns", *MAILING_MEASURES)]
 
 
-def validate(uploads: DataFrame, route_rows: DataFrame) -> DataFrame:
-    """Check each report's headers, and list the drivers and filters that its columns allow."""
+def validate(uploads: DataFrame) -> DataFrame:
+    """Check the headers of reports with a ``row_count``, and list the drivers and filters that they allow."""
     reports = derive(
         score_uploads(uploads), error_code=f"coalesce({_UNKNOWN_CATEGORY}, {_file_error(uploads)})"
     )
@@ -28,9 +28,9 @@ def validate(uploads: DataFrame, route_rows: DataFrame) -> DataFrame:
         "missing_columns": _missing_columns("preset"),
         "available_drivers": AVAILABLE_DRIVERS,
         "disabled_filters": f"array_compact({array(unusable)})",
-        "row_count": "coalesce(count, 0)",
+        "row_count": "coalesce(row_count, 0)",
     }
-    return reports.join(route_rows.groupBy("upload_id").count(), "upload_id", "left").selectExpr(
+    return reports.selectExpr(
         "upload_id",
         "error_code",
         f"error_code IS NULL AND size({findings['missing_columns']}) = 0 AS ok",

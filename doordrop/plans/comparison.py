@@ -2,22 +2,26 @@
 
 import json
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from doordrop.functions.sql import summarize
-from doordrop.operators import comparison
+from doordrop.functions.sql import derive, literal, struct, summarize
+from doordrop.operators import comparison, drift
 from doordrop.operators.audits import AUDIT_COLUMNS, audit_summary
 from doordrop.operators.dashboard import DASHBOARD_COLUMNS, dashboard
-from doordrop.operators.joins import routes_of
+from doordrop.operators.joins import join_uploads, of_uploads, routes_of
 from doordrop.operators.layout import placed_columns, with_headings
 from doordrop.operators.profiles import profile_notes
 from doordrop.operators.runs import score_runs
 from doordrop.operators.scoring import score
 from doordrop.plans.inputs import cleaned_routes, planned_runs
+from doordrop.plans.scoring import score_routes
 from doordrop.session import concurrently
+from doordrop.settings import Layout
+from doordrop.sources.folders import Folder
 from doordrop.sources.scratch import clears_scratch, materialize
-from doordrop.sources.store import Store, output_folder
+from doordrop.sources.store import Batch, Store, output_folder
 from doordrop.sources.tables import Tables
 
 
@@ -61,9 +65,90 @@ def compare_runs(spark: SparkSession, data_dir: str, output_dir: str | None = No
     diffs = concurrently(spark, paired.route_diffs, paired.summary_diffs, paired.dashboard_diffs, paired.reordered)
     store = Store(output_folder(spark, output_dir) / "comparisons", key=["pair_id"], index="verdicts")
     with store.batch() as batch:
-        verdicts = batch.write("verdicts", comparison.verdicts(tables.run_pairs, *diffs))
-        batch.folder("overall").publish_text("parity.json", json.dumps(overall_parity(verdicts).first().asDict()))
-    return verdicts
+        return _write_verdicts(batch, comparison.verdicts(tables.run_pairs, *diffs))
+
+
+@clears_scratch
+def compare_saved_runs(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    original_store: str | None = None,
+    current_store: str | None = None,
+) -> DataFrame:
+    """Show drift between stored results: every route, cell, summary field and figure in which a pair differs.
+
+    Each side is read as it was saved in its run store, and nothing is scored again. Without ``original_store``
+    it is the store ``runs``, which is filled first if it is empty. The store ``saved_comparisons`` receives
+    the ``differences``, each pair's verdict, and a ``parity.json`` that says whether all agree.
+    """
+    tables = Tables(spark, data_dir)
+    output = output_folder(spark, output_dir)
+    original = Folder(spark, str(original_store)) if original_store else output / "runs"
+    current = Folder(spark, str(current_store)) if current_store else original
+    if not original_store and Store(original).is_empty():
+        score_routes(spark, data_dir, output.path)
+    # Two stores may use one id for different runs, so a run goes by its store's number as well.
+    numbers = {folder: number for number, folder in enumerate(dict.fromkeys((original, current)))}
+    pairs = derive(
+        tables.run_pairs,
+        original_id=_run_name(numbers[original], "original_id"),
+        current_id=_run_name(numbers[current], "current_id"),
+    )
+    named = comparison.named_uploads(tables.run_pairs)
+    sides = [side for folder, number in numbers.items() if (side := _whole_runs(Store(folder), number, named))]
+    if sides:
+        saved = {part: reduce(DataFrame.unionByName, (side[part] for side in sides)) for part in sides[0]}
+        differences, reordered = _list_differences(saved, pairs, tables.layouts)
+    else:
+        differences, reordered = drift.incomparable(pairs), pairs.select("pair_id")
+    with Store(output / "saved_comparisons", key=["pair_id"], index="verdicts").batch() as batch:
+        written = batch.write("differences", differences)
+        _write_verdicts(batch, drift.pair_verdicts(pairs, written, reordered))
+    return written
+
+
+def _run_name(store_number: int, upload_id: str) -> str:
+    return f"concat({literal(f'{store_number}:')}, {upload_id})"
+
+
+def _whole_runs(store: Store, number: int, wanted: DataFrame) -> dict[str, DataFrame] | None:
+    """The parts and dashboards of the wanted runs of which nothing is missing."""
+    runs, routes, audit, notes = parts = [store.salvage(part) for part in ("runs", "routes", "audit", "notes")]
+    if any(part is None for part in parts):
+        return None
+    routes = routes_of(routes, wanted).drop("score_range")
+    ranges = summarize(
+        routes, ["upload_id"], score_range=struct(low="min(composite_score)", high="max(composite_score)")
+    )
+    # Every run audits at least its distances.
+    audited = of_uploads(of_uploads(runs, wanted), audit).join(ranges, "upload_id", "left")
+    runs = materialize(audited.where("route_count = 0 OR score_range IS NOT NULL"))
+    routes = materialize(join_uploads(routes, runs.select("upload_id", "score_range")))
+    whole = {"runs": runs, "routes": routes, "audit": audit, "notes": notes, "dashboard": dashboard(routes, runs)}
+    return {part: derive(rows, upload_id=_run_name(number, "upload_id")) for part, rows in whole.items()}
+
+
+def _list_differences(
+    saved: dict[str, DataFrame], pairs: DataFrame, layouts: Sequence[Layout]
+) -> tuple[DataFrame, DataFrame]:
+    """All differences of the pairs, and the pairs whose order differs."""
+    comparable = materialize(comparison.comparable_pairs(pairs, with_headings(saved["runs"], layouts)))
+    *found, reordered = concurrently(
+        pairs.sparkSession,
+        partial(drift.route_differences, saved["routes"], comparable, placed_columns(layouts)),
+        partial(drift.summary_differences, saved["notes"], saved["audit"], comparable),
+        lambda: drift.dashboard_differences(comparison.diff_dashboards(materialize(saved["dashboard"]), comparable)),
+        partial(comparison.reordered_pairs, saved["routes"], comparable),
+    )
+    refused = drift.incomparable(pairs.join(comparable, "pair_id", "anti"))
+    return reduce(DataFrame.unionByName, found, refused), reordered
+
+
+def _write_verdicts(batch: Batch, verdicts: DataFrame) -> DataFrame:
+    written = batch.write("verdicts", verdicts)
+    batch.folder("overall").publish_text("parity.json", json.dumps(overall_parity(written).first().asDict()))
+    return written
 
 
 def overall_parity(verdicts: DataFrame) -> DataFrame:

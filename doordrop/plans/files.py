@@ -3,7 +3,8 @@
 Once decoded, a file is an upload like any other, and its ``file_id`` serves as the ``upload_id``.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from doordrop.functions.labels import file_format
 from doordrop.operators.runs import ScoredRuns
 from doordrop.operators.scoring import RANKING_COLUMNS
+from doordrop.operators.screening import validate
 from doordrop.operators.specs import roi_uploads, score_uploads
 from doordrop.plans.saved import saved_runs, write_roi, write_runs
 from doordrop.schema import MAILING_HEADERS, ROUTE_HEADERS
@@ -18,7 +20,7 @@ from doordrop.session import concurrently
 from doordrop.sources.files import DecodedFiles, decode_files
 from doordrop.sources.folders import Folder
 from doordrop.sources.scratch import clears_scratch, materialize
-from doordrop.sources.store import Store, output_folder
+from doordrop.sources.store import Batch, Store, output_folder
 from doordrop.sources.tables import Tables
 
 
@@ -83,6 +85,13 @@ def triage_files(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return files
 
 
+def validate_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell each client whether their file can be read, what it lacks, and what it can be filtered by."""
+    reports = score_uploads(Tables(spark, data_dir).inbox_files).drop("job_spec")
+    uploads = decode_files(reports, with_rows=False).files().withColumnRenamed("file_id", "upload_id")
+    return validate(uploads).withColumnRenamed("upload_id", "file_id")
+
+
 @clears_scratch
 def load_route_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land route reports of any format and column order in the store ``route_landing``, as raw text."""
@@ -143,13 +152,24 @@ def score_files(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     """Score route reports from raw file to ranked routes, into the run store ``file_runs``."""
     tables = Tables(spark, data_dir)
     store = Store(output_folder(spark, output_dir) / "file_runs")
-    _score(store, score_uploads(tables.inbox_files), tables)
+    save_file_runs(store, score_uploads(tables.inbox_files), tables)
     return file_rankings(store)
 
 
-def _score(store: Store, files: DataFrame, tables: Tables) -> None:
+def save_file_runs(store: Store, files: DataFrame, tables: Tables) -> dict[str, DataFrame]:
+    """Score route files into a run store, and return the tables that were written."""
     with store.batch() as batch:
-        write_runs(batch, *as_uploads(_decode_once(files, ROUTE_HEADERS), ROUTE_HEADERS), tables.presets)
+        write_file_runs(batch, _decode_once(files, ROUTE_HEADERS), tables)
+    return batch.tables
+
+
+def write_file_runs(batch: Batch, decoded: DecodedFiles, tables: Tables) -> None:
+    """Save the runs of decoded route files, and as ``extras`` their cells under unknown headers."""
+    concurrently(
+        tables.spark,
+        lambda: write_runs(batch, *as_uploads(decoded, ROUTE_HEADERS), tables.presets),
+        lambda: batch.write("extras", decoded.other_cells(ROUTE_HEADERS).withColumnRenamed("file_id", "upload_id")),
+    )
 
 
 def save_unseen_files(store: Store, files: DataFrame, tables: Tables) -> ScoredRuns:
@@ -158,7 +178,7 @@ def save_unseen_files(store: Store, files: DataFrame, tables: Tables) -> ScoredR
     if not store.is_empty():
         unseen = unseen.join(store.read("jobs").selectExpr("upload_id AS file_id"), "file_id", "anti")
     if store.is_empty() or not unseen.isEmpty():
-        _score(store, unseen, tables)
+        save_file_runs(store, unseen, tables)
     return saved_runs(store)
 
 
@@ -170,14 +190,17 @@ def roi_files(spark: SparkSession, data_dir: str, output_dir: str | None = None)
     """
     tables = Tables(spark, data_dir)
     output = output_folder(spark, output_dir)
-    campaigns = roi_uploads(tables.inbox_files)
-    parent_files = tables.inbox_files.join(campaigns.selectExpr("parent_id AS file_id"), "file_id", "semi")
-    parents, decoded = concurrently(
-        spark,
-        lambda: save_unseen_files(Store(output / "file_runs"), parent_files, tables),
-        lambda: _decode_once(campaigns, MAILING_HEADERS),
-    )
+    parent_ids = roi_uploads(tables.inbox_files).selectExpr("parent_id AS file_id")
+    parent_files = tables.inbox_files.join(parent_ids, "file_id", "semi")
     store = Store(output / "file_roi")
+    save_file_roi(store, tables, lambda: save_unseen_files(Store(output / "file_runs"), parent_files, tables))
+    return file_results(store)
+
+
+def save_file_roi(store: Store, tables: Tables, save_parents: Callable[[], ScoredRuns]) -> dict[str, DataFrame]:
+    """Decode the campaign files while their parents are saved, measure them, and return the written tables."""
+    decode = partial(_decode_once, roi_uploads(tables.inbox_files), MAILING_HEADERS)
+    parents, decoded = concurrently(tables.spark, save_parents, decode)
     with store.batch() as batch:
         write_roi(batch, *as_uploads(decoded, MAILING_HEADERS), parents)
-    return file_results(store)
+    return batch.tables

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from doordrop.functions.sql import summarize
 from doordrop.operators import quality, screening, weights
 from doordrop.operators.specs import LIMITS, parse_specs
 from doordrop.plans.inputs import score_jobs
@@ -15,7 +16,8 @@ from doordrop.sources.tables import Tables
 def validate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell each client which required columns their report lacks, and what it can be filtered by."""
     tables = Tables(spark, data_dir)
-    return screening.validate(tables.uploads, tables.route_rows)
+    sizes = summarize(tables.route_rows, ["upload_id"], row_count="count(*)")
+    return screening.validate(tables.uploads.join(sizes, "upload_id", "left"))
 
 
 def parse_job_specs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from doordrop.errors import ErrorCode, JobError
 from doordrop.operators.scoring import RANKING_COLUMNS
 from doordrop.plans.saved import load_run
+from doordrop.schema import HEADINGS, RESULT_HEADINGS
 from doordrop.sources.store import Store, open_store, output_folder
 
 
@@ -15,14 +16,17 @@ def show_run(spark: SparkSession, data_dir: str, upload_id: int) -> DataFrame:
     return routes.select(*RANKING_COLUMNS).orderBy("route_rank")
 
 
-def show_report(spark: SparkSession, data_dir: str, upload_id: int) -> DataFrame:
-    """The ranked sheet of one exported report, with its own headings as the column names."""
-    sheets = Store(output_folder(spark, data_dir) / "reports").lookup(upload_id)
+def show_report(spark: SparkSession, data_dir: str, upload_id: int, store: str = "reports") -> DataFrame:
+    """The ranked sheet of one exported score or ROI report, typed, with its own headings as the column names."""
+    sheets = Store(output_folder(spark, data_dir) / store).lookup(upload_id)
     title = sheets["titles"].first() if sheets else None
     if title is None:
         raise JobError(ErrorCode.RANKED_NOT_FOUND, f"Upload {upload_id} has no exported report.")
-    columns = (F.col("cells")[place].alias(heading) for place, heading in enumerate(title.headings))
-    return sheets["ranked"].orderBy("route_rank").select(*columns)
+    sources = {heading: f"cells.{column}" for column, heading in HEADINGS.items()}
+    if "ranked_roi" in sheets:
+        sources |= {heading: column for column, heading in RESULT_HEADINGS.items()}
+    columns = (F.expr(sources.get(heading, "string(NULL)")).alias(heading) for heading in title.headings)
+    return sheets.get("ranked_roi", sheets.get("ranked")).orderBy("route_rank").select(*columns)
 
 
 def show_table(spark: SparkSession, data_dir: str, store: str, table: str) -> DataFrame:

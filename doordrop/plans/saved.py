@@ -2,9 +2,8 @@
 
 Batch jobs, file jobs, the queue and the streams all go through these steps.
 
-A run store has the tables ``jobs``, ``rejected``, ``routes`` and ``runs`` (metadata and warnings), and for
-complete runs also ``audit``, ``clipped``, ``notes`` and ``profiles``. An ROI store has ``jobs``,
-``rejected``, ``campaigns`` and ``routes``.
+A run store has the tables ``jobs``, ``rejected``, ``routes``, ``runs`` (metadata and warnings), ``audit``,
+``clipped``, ``notes`` and ``profiles``. An ROI store has ``jobs``, ``rejected``, ``campaigns`` and ``routes``.
 """
 
 from collections.abc import Sequence
@@ -12,8 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from doordrop.errors import ErrorCode, JobError
-from doordrop.operators.cleaning import clean_mailings
-from doordrop.operators.joins import of_uploads, routes_of
+from doordrop.operators.joins import of_uploads
 from doordrop.operators.roi import MEASURED_COLUMNS, per_campaign, summary_of, with_results
 from doordrop.operators.runs import ScoredRuns, describe_runs, ranked_routes, with_warnings
 from doordrop.operators.scoring import RANKING_COLUMNS, plan_runs
@@ -24,7 +22,8 @@ from doordrop.settings import Preset
 from doordrop.sources.store import Batch, Store
 from doordrop.sources.tables import Tables
 
-RUN_PARTS = ("runs", "routes", "audit", "clipped", "notes", "profiles")
+SUPPORTING_PARTS = ("audit", "clipped", "notes", "profiles")
+RUN_PARTS = ("runs", "routes", *SUPPORTING_PARTS)
 REPORT_VERDICT = ("upload_id", "accepted", "error_code", "missing_columns", "weight_sum")
 CAMPAIGN_VERDICT = ("upload_id", "parent_id", "accepted", "error_code")
 
@@ -34,8 +33,8 @@ def rejected(screened: DataFrame, verdict: Sequence[str]) -> DataFrame:
     return screened.where("NOT accepted").select(*verdict).drop("accepted")
 
 
-def write_runs(batch: Batch, uploads: DataFrame, route_rows: DataFrame, presets: Sequence[Preset]) -> ScoredRuns:
-    """Screen the reports among ``uploads``, set the refused ones aside, and score the others."""
+def write_runs(batch: Batch, uploads: DataFrame, route_rows: DataFrame, presets: Sequence[Preset]) -> None:
+    """Screen the reports among ``uploads``, set the refused ones aside, and save a whole run for each other."""
     jobs = batch.write("jobs", screen_reports(uploads))
     planned = plan_runs(jobs.where("accepted"), presets)
     routes, _ = concurrently(
@@ -43,12 +42,13 @@ def write_runs(batch: Batch, uploads: DataFrame, route_rows: DataFrame, presets:
         lambda: batch.write("routes", ranked_routes(route_rows, planned)),
         lambda: batch.write("rejected", rejected(jobs, REPORT_VERDICT)),
     )
-    return ScoredRuns(batch.write("runs", with_warnings(describe_runs(planned, routes), presets)), routes)
+    runs = batch.write("runs", with_warnings(describe_runs(planned, routes), presets))
+    batch.write_all(**ScoredRuns(runs, routes).supporting_tables())
 
 
 def saved_runs(store: Store) -> ScoredRuns:
     """All runs of a run store."""
-    return ScoredRuns(store.read("runs"), store.read("routes"))
+    return ScoredRuns(store.read("runs"), store.read("routes"), {part: store.read(part) for part in SUPPORTING_PARTS})
 
 
 def load_run(store: Store, upload_id: int, parts: Sequence[str] = RUN_PARTS) -> dict[str, DataFrame]:
@@ -68,7 +68,7 @@ def save_missing_parents(store: Store, tables: Tables, campaigns: DataFrame) ->
         missing = missing.join(store.read("runs"), "upload_id", "anti")
     if store.is_empty() or not screen_reports(missing).where("accepted").isEmpty():
         with store.batch() as batch:
-            write_runs(batch, missing, routes_of(tables.route_rows, missing), tables.presets)
+            write_runs(batch, missing, tables.route_rows, tables.presets)
     return saved_runs(store)
 
 
@@ -76,7 +76,7 @@ def write_roi(batch: Batch, uploads: DataFrame, mailings: DataFrame, parents: Sc
     """Screen the campaign files among ``uploads``, and measure the accepted ones against ``parents``."""
     jobs = batch.write("jobs", screen_campaigns(uploads, parents.runs))
     campaigns = jobs.where("accepted")
-    summary = summary_of(campaigns.select("upload_id"), clean_mailings(mailings))
+    summary = summary_of(campaigns.select("upload_id"), mailings)
     written = batch.write_all(campaigns=summary, rejected=rejected(jobs, CAMPAIGN_VERDICT))
     ranking = parents.routes.select("upload_id", *RANKING_COLUMNS)
     measured = with_results(per_campaign(ranking, campaigns)(ranking, "row_no"), written["campaigns"])

@@ -8,10 +8,10 @@ from doordrop.functions.labels import driver_label
 from doordrop.functions.sql import literal, summarize
 from doordrop.operators import reach, scoring
 from doordrop.operators.runs import with_warnings
-from doordrop.plans.inputs import planned_runs, resolved_runs
+from doordrop.plans.inputs import outlined_runs, planned_runs
 from doordrop.plans.saved import write_runs
 from doordrop.sources.scratch import clears_scratch
-from doordrop.sources.store import Store, output_folder
+from doordrop.sources.store import Batch, Store, output_folder
 from doordrop.sources.tables import Tables
 
 # The column that counts each stored part of a run.
@@ -29,28 +29,28 @@ def score_routes(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """The main job: which routes should each client mail first?
 
     Every report is checked, cleaned, scaled, matched to its ideal customer, weighted and ranked by
-    its own spec and statistics. The store ``runs`` receives the ranked routes with their clean and
-    scaled columns, each run's warnings, and the refused uploads. A rerun replaces an upload's rows.
+    its own spec and statistics. The store ``runs`` receives each whole run: the ranked routes with their
+    clean and scaled columns, warnings, audits, notes and profiles. It also lists the refused uploads.
+    A rerun replaces an upload's rows.
     """
-    tables = Tables(spark, data_dir)
-    with Store(output_folder(spark, output_dir) / "runs").batch() as batch:
-        scored = write_runs(batch, tables.uploads, tables.route_rows, tables.presets)
-    return scored.routes.select("upload_id", *scoring.RANKING_COLUMNS)
+    return _save_runs(spark, data_dir, output_dir).tables["routes"].select("upload_id", *scoring.RANKING_COLUMNS)
 
 
 @clears_scratch
 def store_runs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Score like :func:`score_routes`, also saving audits, notes and profiles, and list the store."""
+    """Score and save like :func:`score_routes`, and list what the store then holds of each run."""
+    return list_runs(_save_runs(spark, data_dir, output_dir).store)
+
+
+def _save_runs(spark: SparkSession, data_dir: str, output_dir: str | None) -> Batch:
     tables = Tables(spark, data_dir)
-    store = Store(output_folder(spark, output_dir) / "runs")
-    with store.batch() as batch:
-        scored = write_runs(batch, tables.uploads, tables.route_rows, tables.presets)
-        batch.write_all(**scored.supporting_tables())
-    return list_runs(store)
+    with Store(output_folder(spark, output_dir) / "runs").batch() as batch:
+        write_runs(batch, tables.uploads, tables.route_rows, tables.presets)
+    return batch
 
 
 def list_runs(store: Store) -> DataFrame:
-    """One row per complete run in a store: its metadata and how many rows of each part load back."""
+    """One row per run in a store: its metadata and how many rows of each part load back."""
     rows = (
         store.read(part).selectExpr(
             "upload_id", f"{literal(part)} AS part", f"{'composite_score' if part == 'routes' else '0D'} AS score"
@@ -68,7 +68,7 @@ def list_runs(store: Store) -> DataFrame:
 def score_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What silently weakens each run: dropped or idle weights, missing inputs, unusable settings."""
     tables = Tables(spark, data_dir)
-    return with_warnings(resolved_runs(tables), tables.presets).selectExpr("upload_id", "inline(warnings)")
+    return with_warnings(outlined_runs(tables), tables.presets).selectExpr("upload_id", "inline(warnings)")
 
 
 def score_contributions(spark: SparkSession, data_dir: str) -> DataFrame:

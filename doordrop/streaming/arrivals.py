@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from doordrop.errors import ErrorCode
 from doordrop.operators.specs import roi_uploads, score_uploads
-from doordrop.plans.files import as_uploads, file_rankings, file_results, save_unseen_files
-from doordrop.plans.saved import write_roi, write_runs
+from doordrop.plans.files import as_uploads, file_rankings, file_results, save_unseen_files, write_file_runs
+from doordrop.plans.saved import write_roi
 from doordrop.schema import MAILING_HEADERS, ROUTE_HEADERS
 from doordrop.sources.files import DecodedFiles, decode_files
 from doordrop.sources.scratch import clears_scratch
@@ -22,7 +22,7 @@ def score_arrivals(spark: SparkSession, data_dir: str, output_dir: str | None =
     arriving = decode_files(score_uploads(tables.stream("inbox_files")), ROUTE_HEADERS)
     if delivery := receive(arriving.lines, store):
         with store.batch(delivery.number) as batch:
-            write_runs(batch, *as_uploads(DecodedFiles(delivery.rows), ROUTE_HEADERS), tables.presets)
+            write_file_runs(batch, DecodedFiles(delivery.rows), tables)
     return file_rankings(store)
 
 

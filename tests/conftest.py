@@ -5,10 +5,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
-from doordrop.operators.groups import MAX_GROUP_ROWS_SETTING
 from doordrop.schema import TABLE_SCHEMAS
+from doordrop.session import PREFERRED_SETTINGS
 from tests.awkward import awkward_tables
-from tests.helpers import Definitions, write_tables
+from tests.helpers import SMALL_TASKS, Definitions, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -16,11 +16,12 @@ def spark():
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "4g")
+        .config("spark.driver.memory", "6g")
         .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config(map=PREFERRED_SETTINGS)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -78,9 +79,8 @@ def output_dir(tmp_path) -> str:
 @pytest.fixture
 def small_tasks(spark):
     """Make groups of over 50 rows oversized, and keep their slices in separate tasks."""
-    settings = {MAX_GROUP_ROWS_SETTING: "50", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    for setting, value in settings.items():
+    for setting, value in SMALL_TASKS.items():
         spark.conf.set(setting, value)
-    yield 50
-    for setting in settings:
+    yield
+    for setting in SMALL_TASKS:
         spark.conf.unset(setting)

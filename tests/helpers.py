@@ -4,8 +4,11 @@ import csv
 import io
 import json
 import zipfile
+from collections.abc import Iterable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 from uuid import uuid4
 from xml.sax.saxutils import escape
 
@@ -13,13 +16,19 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from doordrop.cli import jobs
 from doordrop.definitions import statements, steps
+from doordrop.operators.groups import MAX_GROUP_ROWS_SETTING
 from doordrop.schema import MAILING_HEADERS, ROUTE_HEADERS, TABLE_SCHEMAS
 
 BASE_COLUMNS = ("geocode", "income", "home_value", "owner_occupied", "year_built", "distance_miles")
+# Make groups of over 50 rows oversized, and keep their slices in separate tasks.
+SMALL_TASKS = {MAX_GROUP_ROWS_SETTING: "50", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+# The time at which the queue's SQL definition judges leases.
+QUEUE_TIME = datetime(2027, 1, 1)
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -97,7 +106,7 @@ def sheet_xml(records: list[list]) -> str:
     return "".join(f"<row>{''.join(map(cell, record))}</row>" for record in records)
 
 
-def xlsx_bytes(shared_strings: str = "", **sheets: str) -> bytes:
+def xlsx_bytes(shared_strings: str = "", method: int = zipfile.ZIP_DEFLATED, **sheets: str) -> bytes:
     """A workbook with the given rows per sheet. The parts are numbered against the order of the tabs."""
     main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
     links = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -107,7 +116,7 @@ def xlsx_bytes(shared_strings: str = "", **sheets: str) -> bytes:
         f'<Relationship Id="r{n}" Type="{links}/worksheet" Target="worksheets/sheet{n}.xml"/>' for n in numbers.values()
     )
     content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+    with zipfile.ZipFile(content, "w", method) as archive:
         archive.writestr("xl/workbook.xml", f'<workbook {main} xmlns:r="{links}"><sheets>{tabs}</sheets></workbook>')
         archive.writestr("xl/_rels/workbook.xml.rels", f"<Relationships>{targets}</Relationships>")
         archive.writestr("xl/sharedStrings.xml", f"<sst {main}>{shared_strings}</sst>")
@@ -117,6 +126,29 @@ def xlsx_bytes(shared_strings: str = "", **sheets: str) -> bytes:
     return content.getvalue()
 
 
+def local_path(uri: str) -> Path:
+    return Path(unquote(urlparse(uri).path))
+
+
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    session = spark.newSession()
+    for setting, value in settings.items():
+        session.conf.set(setting, value)
+    return session
+
+
+def run_together(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, Future[pa.Table]]:
+    """Run jobs side by side, since each leaves most cores idle. A job's error is raised when its result is read."""
+    by_name = jobs()
+
+    def run(name: str) -> pa.Table:
+        options = {"now": QUEUE_TIME} if name == "run_pending_uploads" else {}
+        return by_name[name](spark, data_dir, **options).toArrow()
+
+    with ThreadPoolExecutor(5) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
 def rows(frame: DataFrame, *order: str) -> list[dict]:
     return sorted(frame.toArrow().to_pylist(), key=lambda row: [row[name] for name in order])
 
@@ -130,10 +162,11 @@ def about(value):
     return pytest.approx(value, rel=1e-9, abs=1e-9) if isinstance(value, float) else value
 
 
-def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows in any order. Numbers may differ by rounding noise."""
-    found = actual.toArrow()
-    assert actual.schema.simpleString() == from_arrow_schema(expected.schema, prefer_timestamp_ntz=True).simpleString()
+    found = actual if isinstance(actual, pa.Table) else actual.toArrow()
+    schemas = [from_arrow_schema(table.schema, prefer_timestamp_ntz=True).simpleString() for table in (found, expected)]
+    assert schemas[0] == schemas[1]
     exact_first = sorted(found.schema, key=lambda field: pa.types.is_floating(field.type))
     order = [(field.name, "ascending") for field in exact_first if not pa.types.is_list(field.type)]
     found, expected = found.sort_by(order), expected.sort_by(order)

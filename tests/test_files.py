@@ -1,23 +1,32 @@
 """Decoding uploaded files. The damaged files are made up for the tests."""
 
+import json
 import random
+import tracemalloc
+import zipfile
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from doordrop.plans import files
-from doordrop.schema import MAILING_HEADERS, ROUTE_HEADERS
+from doordrop.plans import files, results
+from doordrop.plans.records import export_file_records
+from doordrop.plans.reports import report_files
+from doordrop.plans.saved import load_run
+from doordrop.schema import MAILING_HEADERS, ROUTE_HEADERS, headings
+from doordrop.sources.grids import csv_grid, sheet_grid
 from doordrop.sources.records import UnreadableFile, csv_records, sheet_records
 from doordrop.sources.store import open_store
 from doordrop.streaming.arrivals import roi_arrivals, score_arrivals
 from tests.helpers import (
+    BASE_COLUMNS,
     Definitions,
     as_file,
     assert_same_rows,
     campaign,
     column,
     csv_bytes,
+    local_path,
     report,
     rows,
     sheet_xml,
@@ -32,9 +41,9 @@ TABLES = st.integers(1, 4).flatmap(lambda width: st.lists(st.lists(CELLS, min_si
 @settings(database=None, deadline=None)
 @given(TABLES)
 def test_both_formats_round_trip(records):
-    assert csv_records(csv_bytes(records)) == records
+    assert list(csv_records(csv_bytes(records))) == records
     header = ["heading"] * len(records[0])
-    assert sheet_records(xlsx_bytes(only=sheet_xml([header, *records]))) == [header, *filter(any, records)]
+    assert list(sheet_records(xlsx_bytes(only=sheet_xml([header, *records])))) == [header, *filter(any, records)]
 
 
 @pytest.mark.parametrize(
@@ -47,13 +56,36 @@ def test_both_formats_round_trip(records):
     ],
 )
 def test_csv_oddities(content, expected):
-    assert csv_records(content) == expected
+    assert list(csv_records(content)) == expected
 
 
 @pytest.mark.parametrize("content", [b"", b"\n\r\n", b"a\n\xff", b'a\n"open', b'a\n"x""', b"a,b\n1,2,"])
 def test_unreadable_csv(content):
     with pytest.raises(UnreadableFile):
-        csv_records(content)
+        csv_grid(content)
+
+
+@settings(database=None, deadline=None, max_examples=1500)
+@given(st.text('a,,""\n\n\r\ufeff ', max_size=14).map(str.encode) | TABLES.map(csv_bytes))
+def test_the_fast_csv_reader_follows_the_same_rules(content):
+    try:
+        expected = list(csv_records(content))
+    except UnreadableFile:
+        with pytest.raises(UnreadableFile):
+            csv_grid(content)
+    else:
+        grid = csv_grid(content)
+        found = [row for block in grid.rows(range(len(grid.header))) for row in block.to_pylist()]
+        assert [grid.header, *found] == expected and grid.row_count == len(found)
+
+
+def test_a_wide_sparse_sheet_is_never_held_whole():
+    content = xlsx_bytes(only='<row><c r="XFD1"><v>1</v></c></row>' + "<row><c><v>2</v></c></row>" * 300)
+    tracemalloc.start()
+    cells = [row for block in sheet_grid(content).rows([0, None]) for row in block.to_pylist()]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert cells == [["2", None]] * 300 and peak < 10e6
 
 
 def test_workbook_cells_are_read_as_stored():
@@ -65,11 +97,11 @@ def test_workbook_cells_are_read_as_stored():
         '<row r="9"><c r="AA9"><v>1</v></c></row>'
     )
     content = xlsx_bytes(shared, first=first, second=sheet_xml([["other"]]))
-    assert sheet_records(content) == [[None, " a ", "rich"], ["3.50E2", None, "#DIV/0!"], [None, None, None]]
-    assert sheet_records(content, "second") == [["other"]]
+    assert list(sheet_records(content)) == [[None, " a ", "rich"], ["3.50E2", None, "#DIV/0!"], [None, None, None]]
+    assert list(sheet_records(content, "second")) == [["other"]]
     for damaged, sheet in ((content[:-30], None), (b"", None), (content, "third"), (xlsx_bytes(empty=""), None)):
         with pytest.raises(UnreadableFile):
-            sheet_records(damaged, sheet)
+            sheet_grid(damaged, sheet)
 
 
 def test_bad_files_are_set_aside_without_stopping_the_others(spark, data_dir, output_dir):
@@ -96,6 +128,100 @@ def test_bad_files_are_set_aside_without_stopping_the_others(spark, data_dir, ou
         assert column(files.load_route_files(spark, data_dir, output_dir), "geocode", "file_id") == ["007", "007"]
 
 
+def test_damaged_workbooks_stop_neither_a_batch_nor_a_stream(spark, data_dir, output_dir):
+    table = sheet_xml([headings(BASE_COLUMNS), ["A", "1"]])
+    lzma = bytearray(xlsx_bytes(method=zipfile.ZIP_LZMA, only=table))
+    start = lzma.index(b"xl/worksheets/sheet1.xml") + 40
+    lzma[start : start + 20] = bytes(20)
+    contents = [
+        xlsx_bytes(only=table),
+        bytes(lzma),
+        xlsx_bytes(only=table + '<row><c r="XFE3"><v>1</v></c></row>'),
+        xlsx_bytes(only='<row><c r="ZZZZZZZ1"><v>1</v></c></row>'),
+        xlsx_bytes("<si><t>last</t></si>", only=table + '<row><c t="s"><v>-1</v></c></row>'),
+    ]
+    write_tables(data_dir, inbox_files=[as_file(report(n), content, "xlsx") for n, content in enumerate(contents)])
+    codes = [None] + ["UNREADABLE_FILE"] * 4
+    assert column(files.triage_files(spark, data_dir), "error_code", "file_id") == codes
+    assert column(score_arrivals(spark, data_dir, output_dir), "geocode", "file_id") == ["A"]
+    store = open_store(spark, output_dir, "file_runs")
+    assert column(store.read("jobs"), "error_code", "upload_id") == codes
+    assert load_run(store, 0)["audit"].count() == 5
+
+
+@pytest.fixture
+def inbox_dir(data_dir) -> str:
+    """One report as CSV, the same as a workbook with its columns reversed, a campaign, and three bad files."""
+    table = [
+        [*headings(BASE_COLUMNS), "CITY", "Status", "Distance_Norm", "Vehicle Density Score"],
+        ["A", "$10", "1", "1", "1990", "5", ' "x" ', "mine", "9", "7"],
+        ["A", "$30", "1", "1", "1990", "5", None, "mine", "9", "007"],
+    ]
+    results_file = [list(MAILING_HEADERS.values()), ["A", "100", "1", "2", "50", "10"]]
+    return write_tables(
+        data_dir,
+        inbox_files=[
+            as_file(report(1, spec={"clientName": "Elm"}), csv_bytes([[*line, "CITY"] for line in table])),
+            as_file(report(2), xlsx_bytes(only=sheet_xml([line[::-1] for line in table])), "xlsx"),
+            as_file(campaign(3, 1), csv_bytes(results_file)),
+            as_file(report(4), b"$ Income,House Count\n"),
+            as_file(report(5), csv_bytes(table) + b'"cut off'),
+            as_file(report(6, category="Bakery"), None),
+        ],
+    )
+
+
+def test_files_are_validated_by_their_own_headers(spark, inbox_dir):
+    missing = ["$ Home Value", "Owner Occupied", "Median Year Structure Built", "Distance"]
+    assert sorted(files.validate_files(spark, inbox_dir).collect()) == [
+        (1, None, True, [], [], ["max_penetration"], 2),
+        (2, None, True, [], [], ["max_penetration"], 2),
+        (4, None, False, missing, ["House Count"], ["max_distance", "min_owner", "max_penetration"], 0),
+        (5, "UNREADABLE_FILE", False, None, None, None, None),
+        (6, "UNKNOWN_CATEGORY", False, None, None, None, None),
+    ]
+
+
+def test_records_keep_a_files_unknown_columns(spark, inbox_dir, output_dir):
+    exported = rows(export_file_records(spark, inbox_dir, output_dir), "file_id", "route_rank")
+    extra = ["CITY", "Vehicle Density Score"]
+    assert [(row["extra_headings"], row["extra_cells"]) for row in exported] == [
+        (extra, [None, "007"]),
+        (extra, [' "x" ', "7"]),
+        (extra[::-1], ["007", None]),
+        (extra[::-1], ["7", ' "x" ']),
+    ]
+    records = [json.loads(row["record"]) for row in exported]
+    assert records[:2] == records[2:]
+    assert [records[1].get(key) for key in (*extra, "$ Income", "Status", "Distance_Norm")] == [
+        ' "x" ', "7", 10, "Included", None,
+    ]
+    (file,) = open_store(spark, output_dir, "file_records").lookup(2)["files"].collect()
+    assert local_path(file.path).read_text().splitlines() == [row["record"] for row in exported[2:]]
+
+
+def test_files_go_from_bytes_to_reports_and_workbooks(spark, inbox_dir, output_dir):
+    found = sorted(report_files(spark, inbox_dir, output_dir).collect())
+
+    def panel(file_id: int, name: str) -> list[tuple]:
+        return [row[3:] for row in found if row[:2] == (file_id, name)]
+
+    assert [panel(file_id, "job") for file_id in (1, 2, 3)] == [[("Elm", 2, None)], [("file", 2, None)], [("Elm", 2, None)]]
+    assert [row[3:] for row in found if row.file_id > 3] == [
+        (None, None, code) for code in ("MISSING_COLUMNS", "UNREADABLE_FILE", "UNKNOWN_CATEGORY")
+    ]
+    csv, xlsx = ([row[1:] for row in found if row.file_id == n and row.panel != "job"] for n in (1, 2))
+    assert csv == xlsx
+    assert panel(1, "warnings")[:2] == [("NO_PENETRATION_INPUT", None, name) for name in ("$ Total Spend", "Selected")]
+    assert panel(1, "sheets")[1:3] == [("Ranked Geocodes", 2, "visible"), ("Audit", 5, "hidden")]
+    assert panel(1, "revenue_income") == [] and panel(3, "revenue_income")[0] == ("$0-$39,999", 100, None)
+
+    assert [row["$ Income"] for row in results.show_report(spark, output_dir, 2, "file_reports").collect()] == [30, 10]
+    path = open_store(spark, output_dir, "file_workbooks").lookup(3)["sheets"].first().path
+    header, best, _ = sheet_records(local_path(path).read_bytes(), "Ranked + ROI Summary")
+    assert float(best[header.index("Overall ROAS")]) == 5
+
+
 def test_a_long_file_is_landed_whole(spark, data_dir):
     lines = [["Revenue", "expense", "Campaigns"], *([str(n), "1", "G"] for n in range(25_000))]
     write_tables(data_dir, inbox_files=[as_file(campaign(1, None), csv_bytes(lines))])

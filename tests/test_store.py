@@ -1,19 +1,23 @@
 """Stored results: replacing, surviving a crash, and loading one run."""
 
+import json
+import shutil
 from datetime import datetime
 from pathlib import Path
 
 import pytest
 
 from doordrop.errors import ErrorCode, JobError
+from doordrop.functions.sql import derive
+from doordrop.plans.comparison import compare_saved_runs
 from doordrop.plans.markets import upsert_route_catalog
 from doordrop.plans.saved import RUN_PARTS, load_run
 from doordrop.plans.scoring import score_routes, store_runs
 from doordrop.session import concurrently
 from doordrop.sources.folders import Folder
 from doordrop.sources.scratch import CHECKPOINT_SETTING, clears_scratch, materialize, scratch_folder
-from doordrop.sources.store import Store, output_folder
-from tests.helpers import column, report, routes, write_tables
+from doordrop.sources.store import Store, open_store, output_folder
+from tests.helpers import column, report, routes, rows, write_tables
 
 
 @pytest.fixture
@@ -42,6 +46,25 @@ def test_a_batch_replaces_exactly_the_keys_it_lists(store):
     assert len({Path(file).parent for file in store.read("values").inputFiles()}) == 1
 
 
+def test_a_lookup_opens_only_the_file_that_holds_its_key(spark, store):
+    keys = spark.range(100).toDF("upload_id").repartition(8, "upload_id")
+    with store.batch() as batch:
+        batch.write_all(jobs=keys, values=keys.where("upload_id != 5"))
+    assert len(store.read("values").inputFiles()) == 8
+    assert len(store.lookup(7)["values"].inputFiles()) == 1
+    assert len(store.read("values", near=keys.where("upload_id = 7")).inputFiles()) == 1
+    assert store.lookup(5)["values"].isEmpty()
+
+
+def test_many_batches_leave_few_commits_to_read(store, monkeypatch):
+    for step in range(18):
+        put(store, [step % 11], (step % 11, str(step)))
+    opened, read_text = [], Folder.read_text
+    monkeypatch.setattr(Folder, "read_text", lambda folder, name: opened.append(name) or read_text(folder, name))
+    assert sorted(store.read("values").collect()) == sorted((step % 11, str(step)) for step in range(7, 18))
+    assert len(opened) == 4
+
+
 def test_a_run_loads_whole_or_says_what_is_missing(spark, sample, data_dir, output_dir, store, tmp_path):
     write_tables(
         data_dir,
@@ -63,6 +86,9 @@ def test_a_run_loads_whole_or_says_what_is_missing(spark, sample, data_dir, outp
     assert [(row.original_value, row.clipped_value) for row in run["clipped"].collect()] == [(1000, 70)]
     assert column(store.read("routes"), "upload_id") == [1] * 5 + [2]
     assert column(store.read("clipped"), "upload_id") == [1]
+    assert load_run(store, 2)["audit"].count() == 5
+
+    shutil.rmtree(max(Path(store.folder.path, "runs").iterdir()))
     refusals = {2: ErrorCode.RUN_PARTS_NOT_FOUND} | dict.fromkeys((3, 4, 5), ErrorCode.RANKED_NOT_FOUND)
     for upload_id, code in refusals.items():
         with pytest.raises(JobError) as refusal:
@@ -70,6 +96,37 @@ def test_a_run_loads_whole_or_says_what_is_missing(spark, sample, data_dir, outp
         assert refusal.value.code == code
 
 
+def test_a_value_altered_in_a_store_shows_as_drift(spark, data_dir, output_dir, store, tmp_path):
+    write_tables(
+        data_dir,
+        uploads=[report(n) for n in (1, 2, 3)],
+        route_rows=[row for n in (1, 2, 3) for row in routes(n, income=[10, 20])],
+        run_pairs=[{"pair_id": n, "original_id": n, "current_id": n} for n in (1, 2, 3, 4)],
+    )
+    score_routes(spark, data_dir, output_dir)
+    saved = {part: store.read(part) for part in ("jobs", *RUN_PARTS)}
+    saved["routes"] = derive(saved["routes"], income="IF(upload_id = 2 AND row_no = 0, 11D, income)")
+    saved["audit"] = saved["audit"].where("upload_id != 3")
+    copy = Store(Folder(spark, str(tmp_path / "copy")))
+    with copy.batch() as batch:
+        batch.write_all(**saved)
+    before = sorted(tmp_path.rglob("_commits/*"))
+
+    found = compare_saved_runs(spark, data_dir, str(tmp_path.parent / "drift"), store.folder.path, copy.folder.path)
+    assert sorted(found.collect()) == [
+        (2, "ranked", "G0", "$ Income", "changed", 10, 11, None, None),
+        *((n, "run", "", "", "not_comparable", None, None, None, None) for n in (3, 4)),
+    ]
+    verdicts = rows(open_store(spark, tmp_path.parent / "drift", "saved_comparisons").read("verdicts"), "pair_id")
+    assert [tuple(row.values())[1:] for row in verdicts[:3]] == [
+        ("parity", 0, True),
+        ("different", 1, True),
+        ("not_comparable", None, None),
+    ]
+    assert not json.loads(next((tmp_path.parent / "drift").rglob("parity.json")).read_text())["all_parity"]
+    assert sorted(tmp_path.rglob("_commits/*")) == before
+
+
 def test_a_late_older_report_never_overwrites_the_catalog(spark, tmp_path, output_dir):
     merges = [(1, 2026, [None, 20]), (2, 2025, [1, 2, 3]), (3, 2027, [100]), (1, 2026, [None, 20])]
     seen = []

@@ -6,9 +6,12 @@ from contextlib import contextmanager
 import pytest
 
 from doordrop.plans.queue import run_pending_uploads
+from doordrop.plans.saved import RUN_PARTS, load_run
 from doordrop.sources.folders import Folder
-from doordrop.sources.store import open_store
+from doordrop.sources.store import Store, open_store
+from doordrop.sources.tables import Tables
 from doordrop.streaming.campaigns import stream_campaign_summary, stream_weekly_response
+from doordrop.streaming.journal import receive
 from doordrop.streaming.uploads import stream_route_rescoring, stream_upload_queue
 from tests.awkward import awkward_tables
 from tests.helpers import Definitions, assert_same_rows, campaign, column, report, routes, rows, write_tables
@@ -60,6 +63,16 @@ def test_only_reports_that_gain_rows_are_rescored(spark, data_dir, output_dir):
     assert store.lookup(1)["routes"].inputFiles() == complete
 
 
+def test_only_the_journal_buckets_of_changed_uploads_are_read(spark, data_dir, output_dir, capsys):
+    write_tables(data_dir, route_rows=[row for n in range(60) for row in routes(n, income=[1])])
+    arriving = Tables(spark, data_dir).stream("route_rows")
+    delivery = receive(arriving, Store(Folder(spark, output_dir)), filed_by="upload_id")
+    history = delivery.history(spark.range(7, 8))
+    history.explain()
+    assert "PartitionFilters: [isnotnull(bucket" in capsys.readouterr().out
+    assert 7 in column(history, "upload_id") and history.count() < 15
+
+
 def test_an_roi_job_completes_once_its_parent_arrives(spark, data_dir, output_dir):
     files = [upload for upload in AWKWARD["uploads"] if "parent_id" in upload]
     write_tables(data_dir, **AWKWARD | {"uploads": files})
@@ -87,3 +100,4 @@ def test_a_restarted_queue_finishes_and_then_finds_nothing_due(spark, data_dir,
     assert second == [row | {"processed": False} for row in first]
     assert column(open_store(spark, output_dir, "runs").read("routes"), "upload_id") == [1, 1, 3]
     assert column(open_store(spark, output_dir, "roi").read("routes"), "upload_id") == [2, 2]
+    assert tuple(load_run(open_store(spark, output_dir, "runs"), 3)) == RUN_PARTS
