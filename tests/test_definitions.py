@@ -1,34 +1,57 @@
 """Every job that SQL can state, against its DuckDB definition, on sample and awkward uploads."""
 
+from collections import Counter
+
 import pytest
 
 from doordrop.cli import jobs
 from doordrop.definitions import definition, statements
-from tests.helpers import assert_same_rows
+from tests.helpers import SMALL_TASKS, assert_same_rows, run_together, session_with
 
 DEFINED = sorted(jobs().keys() & statements().keys())
-# Between them, these use every operation on oversized groups and every kind of salted join.
-SKEW_SENSITIVE = (
-    "score_routes",
-    "outlier_fences",
-    "driver_profiles",
-    "cumulative_reach",
-    "score_scenarios",
-    "roi_revenue_by_bracket",
-    "compare_keys",
-)
+# These work row by row or only aggregate, so they have no separate way for oversized uploads.
+SIZE_BLIND = {
+    "assign_brackets", "campaign_summary", "canonical_headers", "check_weights", "clean_mailings", "clean_routes",
+    "clean_year_built", "customers_by_bracket", "dashboard_kpis", "effective_weights", "normalize_weights",
+    "parse_job_specs", "repeated_geocodes", "revenue_by_bracket", "route_cell_quality", "screen_roi_uploads",
+    "screen_score_uploads", "top_routes", "top_zips", "validate_uploads",
+}
+
+
+def selected(request, test: str) -> list[str]:
+    return [item.callspec.params["name"] for item in request.session.items if item.originalname == test]
+
+
+@pytest.fixture(scope="module")
+def results(spark, mixed_dir, request):
+    return run_together(spark, mixed_dir, ["compare_saved_runs", *selected(request, "test_job_matches_its_definition")])
+
+
+@pytest.fixture(scope="module")
+def split_results(spark, mixed_dir, request):
+    names = selected(request, "test_oversized_uploads_give_the_same_result")
+    return run_together(session_with(spark, SMALL_TASKS), mixed_dir, names)
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_job_matches_its_definition(spark, mixed_dir, mixed, name):
+def test_job_matches_its_definition(results, mixed, name):
     expected = mixed.table(name)
     assert expected.num_rows > 0
-    assert_same_rows(jobs()[name](spark, mixed_dir), expected)
+    assert_same_rows(results[name].result(), expected)
+
+
+def test_saved_runs_differ_in_just_what_the_parity_job_counts(results, mixed):
+    listed = Counter((row["pair_id"], row["part"]) for row in results["compare_saved_runs"].result().to_pylist())
+    for row in mixed.rows("compare_runs"):
+        counted = [1, 0, 0, 0]
+        if row["verdict"] != "not_comparable":
+            counted = [0, row["key_diffs"] + row["cell_diffs"], row["summary_diffs"], row["dashboard_diffs"]]
+        assert [listed[row["pair_id"], part] for part in ("run", "ranked", "summary", "dashboard")] == counted
 
 
-@pytest.mark.parametrize("name", SKEW_SENSITIVE)
-def test_oversized_uploads_give_the_same_result(spark, mixed_dir, mixed, small_tasks, name):
-    assert_same_rows(jobs()[name](spark, mixed_dir), mixed.table(name))
+@pytest.mark.parametrize("name", sorted(set(DEFINED) - SIZE_BLIND))
+def test_oversized_uploads_give_the_same_result(split_results, mixed, name):
+    assert_same_rows(split_results[name].result(), mixed.table(name))
 
 
 def test_cleaning_before_the_shuffle_as_on_large_tables(spark, mixed_dir, mixed, monkeypatch, capsys):
