@@ -5,6 +5,7 @@ are cut there, each distinct fragment is encoded once, and the ids are put back
 the tokenizer's. Tokenizers of other kinds get the texts whole.
 """
 
+import re
 import string
 import struct
 from collections.abc import Iterator
@@ -24,22 +25,47 @@ _MEMBERS = {
 }
 _BYTE_KINDS = bytes(sum(kind for kind, members in _MEMBERS.items() if chr(byte) in members) for byte in range(256))
 
-_BYTES_AT_ONCE = 2 << 20
-_FRAGMENTS_AT_ONCE = 2000
-_CACHE_BYTES, _ENTRY_BYTES = 160 << 20, 130
+# The byte-level alphabet: printable bytes stand for themselves, and the others for the characters from U+0100 on.
+_UNPRINTABLE = bytes(byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable())
+_ALPHABET = "".join(chr(256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256))
+# A word of Latin-1 letters in UTF-8, which the byte-level pattern never splits.
+_PLAIN_WORD = re.compile(rb" ?(?:[A-Za-z]++|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])++")
+
+_BYTES_AT_ONCE = 8 << 20
+_CACHE_BYTES, _ENTRY_BYTES = 200 << 20, 130
+
+
+class _Fragments(dict[bytes, bytes]):
+    """The packed ids of fragments, encoded when first asked for and forgotten when they take too much room."""
+
+    def __init__(self, tokenizer: Tokenizer, is_byte_level: bool):
+        self._tokenizer, self._merge = tokenizer, tokenizer.model.tokenize
+        self._is_byte_level = is_byte_level
+        self._bytes = 0
+
+    def __missing__(self, fragment: bytes) -> bytes:
+        if self._is_byte_level and _PLAIN_WORD.fullmatch(fragment):
+            ids = [token.id for token in self._merge(fragment.decode("latin-1").translate(_ALPHABET))]
+        else:
+            ids = self._tokenizer.encode(fragment.decode(errors="replace"), add_special_tokens=False).ids
+        if self._bytes > _CACHE_BYTES:
+            self.clear()
+            self._bytes = 0
+        packed = self[fragment] = struct.pack(f"<{len(ids)}I", *ids)
+        self._bytes += len(fragment) + len(packed) + _ENTRY_BYTES
+        return packed
 
 
 class Encoder:
     """Encodes texts with the tokenizer that the JSON ``definition`` describes, adding no special tokens."""
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._added_tokens = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        self._can_cut = self._tokenizer.normalizer is None and _splits_like_byte_level(self._tokenizer)
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self._added_tokens = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        self._can_cut = tokenizer.normalizer is None and _splits_like_byte_level(tokenizer)
+        self._fragments = _Fragments(tokenizer, self._can_cut)
 
     def encode(self, texts: pa.BinaryArray) -> Iterator[bytes]:
         """The ids of each UTF-8 text, as little-endian unsigned 32-bit numbers."""
@@ -48,7 +74,8 @@ class Encoder:
         for start, count in zip(starts, np.diff(starts, append=len(texts)), strict=True):
             fragments = self._cut(texts.slice(start, count))
             coded = fragments.values.dictionary_encode()
-            ids = self._ids_of(coded.dictionary.to_pylist()).take(coded.indices)
+            distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+            ids = pa.array([self._fragments[fragment] for fragment in distinct], pa.binary()).take(coded.indices)
             yield from pc.binary_join(pa.ListArray.from_arrays(fragments.offsets, ids), b"").to_pylist()
 
     def _cut(self, texts: pa.BinaryArray) -> pa.ListArray:
@@ -66,19 +93,6 @@ class Encoder:
         fragments = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
         return pa.ListArray.from_arrays(np.searchsorted(offsets, bounds).astype(np.int32), fragments)
 
-    def _ids_of(self, fragments: list[bytes]) -> pa.BinaryArray:
-        if self._known_bytes > _CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
-        new = [fragment for fragment in fragments if fragment not in self._known]
-        for start in range(0, len(new), _FRAGMENTS_AT_ONCE):
-            part = new[start : start + _FRAGMENTS_AT_ONCE]
-            texts = [fragment.decode(errors="replace") for fragment in part]
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            packed = [struct.pack(f"<{len(encoding)}I", *encoding.ids) for encoding in encodings]
-            self._known.update(zip(part, packed, strict=True))
-            self._known_bytes += sum(map(len, part + packed)) + _ENTRY_BYTES * len(part)
-        return pa.array([self._known[fragment] for fragment in fragments], pa.binary())
-
 
 def _splits_like_byte_level(tokenizer: Tokenizer) -> bool:
     splitter = tokenizer.pre_tokenizer
