@@ -16,6 +16,7 @@ from doordrop.functions.sql import Sql, derive, derive_once, literal, one_of, st
 from doordrop.llm.frames import attach, set_aside
 from doordrop.llm.identifiers import KINDS, Kind, find_identifiers
 from doordrop.llm.text import all_matches, excerpt, let, located_matches, replace_spans, running, with_excerpts
+from doordrop.operators.groups import sieve
 from doordrop.operators.joins import splittable
 from doordrop.sources.scratch import materialize
 
@@ -24,7 +25,6 @@ TERM, REMOVED = "term", "[REMOVED]"
 _IN_TERM = r"\p{L}\p{M}\p{N}"
 _TERM = f"[{_IN_TERM}]+"
 _UNCUT_TERM = f"(?<=[^{_IN_TERM}])[{_IN_TERM}]++(?=[^{_IN_TERM}])"
-_SIEVE_BUCKETS = 1 << 22
 _INPUTS = {"text": "coalesce(text, '')", "document": "xxhash64(doc_id, text)"}
 
 
@@ -57,10 +57,12 @@ def disclosing_terms(
     ties = materialize(ties.where(f"together >= {min_documents}").join(splittable(entities), "entity"))
 
     vocabulary = derive_once(texts, "terms", _with_broader(all_matches("lower(text)", _TERM), broader_terms))
-    frequencies = summarize(_sieve(vocabulary.selectExpr("explode(terms) AS term"), ties), ["term"], holders="count(*)")
+    tied_terms = sieve(vocabulary.selectExpr("explode(terms) AS term"), "term", ties)
+    frequencies = summarize(tied_terms, ["term"], holders="count(*)")
     information = f"ln(greatest({texts.count()} / entity_passages, 1))"
     given_term = "passages / (passages + greatest(holders - together, 0))"
-    measured = derive(ties.join(splittable(frequencies), "term"), share=f"1 + try_divide(ln({given_term}), {information})")
+    share = f"try_divide({information} + ln({given_term}), {information})"
+    measured = derive(ties.join(splittable(frequencies), "term"), share=share)
     strong = materialize(measured.where(f"share > {literal(float(max_disclosure))}").select("term", "share"))
 
     terms = derive(summarize(strong, ["term"], disclosure="max(share)"), broader=_broader("term", broader_terms))
@@ -82,7 +84,7 @@ def sanitise(documents: DataFrame, terms: DataFrame, kinds: Sequence[Kind] = KIN
     rows, restore = set_aside(documents, missing="text IS NULL", **_INPUTS)
     uses = rows.selectExpr("document", f"posexplode({all_matches('lower(text)', _TERM)}) AS (place, term)")
     hits = summarize(
-        _sieve(uses, terms).join(terms, "term"), ["document"], hits="collect_set(struct(place, replacement))"
+        sieve(uses, "term", terms).join(terms, "term"), ["document"], hits="collect_set(struct(place, replacement))"
     )
     rows = attach(rows, materialize(hits), "document")
 
@@ -138,10 +140,3 @@ def _with_broader(terms: Sql, broader_terms: Mapping[str, str]) -> Sql:
     narrow = f"filter(own, term -> term < ':' OR {one_of('term', broader_terms)})"
     broad = f"transform({narrow}, term -> {_broader('term', broader_terms)})"
     return let("own", terms, f"array_union(own, {broad})")
-
-
-def _sieve(uses: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Drop most rows whose ``term`` isn't ``wanted`` before any shuffle, by a fixed number of hash buckets."""
-    bucket = f"pmod(hash(term), {_SIEVE_BUCKETS})"
-    buckets = wanted.selectExpr(f"{bucket} AS bucket").distinct()
-    return derive(uses, bucket=bucket).join(F.broadcast(buckets), "bucket", "semi")

@@ -96,7 +96,8 @@ def scan_secrets(documents: DataFrame, model: SecretModel, path: Sql = "source",
         path="path",
     )
     features = let("finding", finding, struct(**_features(model.dictionary)))
-    scored = struct(start="one.start", end="one.end", score=let("features", features, model.forest.vote_share("features")))
+    score = let("features", features, model.forest.vote_share("features"))
+    scored = struct(start="one.start", end="one.end", score=score)
     judged = with_excerpts("text", f"transform(candidates, one -> {scored})")
     secrets = f"IF(size(candidates) = 0, array(), filter({judged}, one -> one.score >= {literal(float(min_score))}))"
     return restore(

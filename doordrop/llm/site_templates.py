@@ -52,8 +52,8 @@ def extract_main_text(
         .select("page", "site", "html")
         .mapInArrow(_outline, "version long, content array<long>, layout array<long>, page long, site long")
     )
-    subtrees = outlines.selectExpr(
-        "page", "site", "version", "size(content) AS in_content", "posexplode(concat(content, layout)) AS (place, digest)"
+    subtrees = derive(outlines, in_content="size(content)").selectExpr(
+        "page", "site", "version", "in_content", "posexplode(concat(content, layout)) AS (place, digest)"
     )
     counts = summarize(
         subtrees, ["site", "digest"], holders="count(DISTINCT version)", is_content="bool_or(place < in_content)"
