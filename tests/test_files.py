@@ -206,7 +206,7 @@ def test_files_go_from_bytes_to_reports_and_workbooks(spark, inbox_dir, output_d
     def panel(file_id: int, name: str) -> list[tuple]:
         return [row[3:] for row in found if row[:2] == (file_id, name)]
 
-    assert [panel(file_id, "job") for file_id in (1, 2, 3)] == [[("Elm", 2, None)], [("file", 2, None)], [("Elm", 2, None)]]
+    assert [panel(n, "job") for n in (1, 2, 3)] == [[(label, 2, None)] for label in ("Elm", "file", "Elm")]
     assert [row[3:] for row in found if row.file_id > 3] == [
         (None, None, code) for code in ("MISSING_COLUMNS", "UNREADABLE_FILE", "UNKNOWN_CATEGORY")
     ]
