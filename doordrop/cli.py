@@ -4,10 +4,11 @@ import argparse
 import inspect
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 from importlib import import_module
 from time import sleep
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,14 +39,17 @@ _OPTIONS = {
     "preset": (str, "preset of the reports"),
     "job_spec": (str, "JSON with weights, filters and profile"),
     "parent_id": (int, "for campaign files, the file id of the report that they measure"),
+    "tokenizer_file": (str, "JSON file of the tokenizer"),
 }
 
 _LOG = logging.getLogger("doordrop")
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of a session and a data folder, by name."""
-    modules = (
+
+def jobs(*modules: ModuleType) -> Jobs:
+    """Every public function of a session and a data folder, by name. By default, the direct-mail jobs."""
+    modules = modules or tuple(
         import_module(f"{package.__name__}.{module.name}")
         for package in (plans, streaming)
         for module in pkgutil.iter_modules(package.__path__)
@@ -54,14 +58,16 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
         name: function
         for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(offered: Jobs) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="doordrop", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in sorted(jobs().items()):
+    for name, job in sorted(offered.items()):
         about = inspect.getdoc(job)
         aliases = [_ALIASES[name]] if name in _ALIASES else []
         command = commands.add_parser(name, aliases=aliases, help=about.splitlines()[0], description=about)
@@ -78,9 +84,9 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, offered: Jobs | None = None) -> int:
     """Run one job. Exits with 2 if a lookup finds nothing, and with 3 if compared runs differ."""
-    parser = _parser()
+    parser = _parser(offered or jobs())
     args = parser.parse_args(argv)
     options = {name: value for name, value in vars(args).items() if name in _OPTIONS and value is not None}
     if args.every and "output_dir" not in options:

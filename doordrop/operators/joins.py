@@ -19,13 +19,15 @@ class SaltedJoin:
     its partners are repeated for each slice.
 
     The keys are counted at once, from any cheap tables with about as many rows and partners per key
-    as those that will be joined; without ``partners_like``, a key has one partner. The counts decide
-    only the spread, never the result.
+    as those that will be joined; without ``partners_like``, a key has one partner, and ``row_count`` may
+    be an aggregate that reads counts already made. The counts decide only the spread, never the result.
     """
 
-    def __init__(self, key: str, rows_like: DataFrame, partners_like: DataFrame | None = None):
+    def __init__(
+        self, key: str, rows_like: DataFrame, partners_like: DataFrame | None = None, row_count: Sql = "count(*)"
+    ):
         self.key = key
-        heavy = _heavy_keys(key, rows_like, partners_like)
+        heavy = _heavy_keys(key, rows_like, partners_like, row_count)
         count, self._fan_out = heavy.selectExpr("count(*)", "max(partner_count)").first()
         self.has_heavy_keys = count > 0
         if self.has_heavy_keys:
@@ -48,9 +50,9 @@ class SaltedJoin:
         return derive(side.join(self._slices, self.key, "left"), _salt=salt).drop("_slices")
 
 
-def _heavy_keys(key: str, rows: DataFrame, partners: DataFrame | None) -> DataFrame:
+def _heavy_keys(key: str, rows: DataFrame, partners: DataFrame | None, row_count: Sql) -> DataFrame:
     if partners is None:
-        sizes = summarize(rows, [key], row_count="count(*)", partner_count="1L")
+        sizes = summarize(rows, [key], row_count=row_count, partner_count="1L")
     else:
         sides = rows.selectExpr(key, "true AS is_row").union(partners.selectExpr(key, "false"))
         sizes = summarize(sides, [key], row_count="count_if(is_row)", partner_count="count_if(NOT is_row)")
