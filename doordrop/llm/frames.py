@@ -66,17 +66,25 @@ def bounded_sample(rows: DataFrame, key: str, max_rows: int) -> DataFrame:
     return thinned.orderBy(F.expr(uniform(key)), key).limit(max_rows)
 
 
-def attach(rows: DataFrame, facts: DataFrame, key: str, how: str = "left", spread_by: Sql | None = None) -> DataFrame:
+def attach(
+    rows: DataFrame,
+    facts: DataFrame,
+    key: str,
+    how: str = "left",
+    spread_by: Sql | None = None,
+    rows_per_key: str | None = None,
+) -> DataFrame:
     """Join a written table that has one row per key, leaving ``rows`` in place if its measured size allows.
 
-    Beyond ``MAX_BROADCAST_BYTES`` both sides are shuffled. Give ``spread_by`` if one key may have many
-    rows: they are then dealt out by its hash.
+    Beyond ``MAX_BROADCAST_BYTES`` both sides are shuffled. Give ``spread_by`` if one key may have many rows:
+    they are then dealt out by its hash. If a column of ``facts`` has the ``rows_per_key``, they aren't counted again.
     """
     if _size_in_bytes(facts) <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(facts), key, how)
     if spread_by is None:
         return rows.join(facts, key, how)
-    return SaltedJoin(key, rows)(rows, facts, spread_by, how)
+    join = SaltedJoin(key, facts, row_count=f"sum({rows_per_key})") if rows_per_key else SaltedJoin(key, rows)
+    return join(rows, facts, spread_by, how)
 
 
 def _size_in_bytes(table: DataFrame) -> int:

@@ -26,6 +26,7 @@ from doordrop.llm.site_templates import extract_main_text
 from doordrop.llm.starter_findings import CODE_WORDS, starter_findings
 from doordrop.llm.topics import with_topics
 from doordrop.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls, host_reputation, path_of
+from doordrop.operators.joins import SaltedJoin
 from doordrop.sources.scratch import materialize
 
 MIN_QUALITY_SCORE = 0.3
@@ -122,7 +123,8 @@ def judge_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read_table(spark, data_dir, "labels").selectExpr(
         "doc_id", "greatest(1 - int(quality), int(toxic)) = 1 AS bad"
     )
-    outcomes = pages.selectExpr("url", f"{doc_id} AS doc_id").join(labels, "doc_id")
+    numbered = pages.selectExpr("page_id", "url", f"{doc_id} AS doc_id")
+    outcomes = SaltedJoin("doc_id", numbered)(numbered, labels, "page_id")
     return filter_urls(pages, host_reputation(pages, outcomes), URL_RULES).drop("url")
 
 

@@ -17,7 +17,6 @@ from doordrop.llm.frames import attach, set_aside
 from doordrop.llm.identifiers import KINDS, Kind, find_identifiers
 from doordrop.llm.text import all_matches, excerpt, let, located_matches, replace_spans, running, with_excerpts
 from doordrop.operators.groups import sieve
-from doordrop.operators.joins import splittable
 from doordrop.sources.scratch import materialize
 
 TERM, REMOVED = "term", "[REMOVED]"
@@ -47,28 +46,29 @@ def disclosing_terms(
     """
     texts, _ = set_aside(documents, **_INPUTS)
     mentions = materialize(_mentions(texts, kinds, broader_terms, context_chars))
-    entities = summarize(mentions, ["entity"], entity_passages="count(DISTINCT passage)")
+    entities = materialize(summarize(mentions, ["entity"], entity_passages="count(DISTINCT passage)"))
     ties = summarize(
         derive(mentions, term="explode(terms)"),
         ["entity", "term"],
         passages="count(DISTINCT passage)",
         together="count(DISTINCT document)",
     )
-    ties = materialize(ties.where(f"together >= {min_documents}").join(splittable(entities), "entity"))
+    ties = materialize(ties.where(f"together >= {min_documents}"))
 
     vocabulary = derive_once(texts, "terms", _with_broader(all_matches("lower(text)", _TERM), broader_terms))
     tied_terms = sieve(vocabulary.selectExpr("explode(terms) AS term"), "term", ties)
-    frequencies = summarize(tied_terms, ["term"], holders="count(*)")
+    frequencies = materialize(summarize(tied_terms, ["term"], holders="count(*)"))
     information = f"ln(greatest({texts.count()} / entity_passages, 1))"
     given_term = "passages / (passages + greatest(holders - together, 0))"
     share = f"try_divide({information} + ln({given_term}), {information})"
-    measured = derive(ties.join(splittable(frequencies), "term"), share=share)
-    strong = materialize(measured.where(f"share > {literal(float(max_disclosure))}").select("term", "share"))
+    counted = attach(attach(ties, entities, "entity", "inner", "term"), frequencies, "term", "inner", "entity")
+    strongest = summarize(counted, ["term"], disclosure=f"max({share})")
+    terms = materialize(strongest.where(f"disclosure > {literal(float(max_disclosure))}"))
 
-    terms = derive(summarize(strong, ["term"], disclosure="max(share)"), broader=_broader("term", broader_terms))
-    unsafe = splittable(terms.selectExpr("term AS broader", "true AS unsafe"))
+    unsafe = terms.selectExpr("term AS broader", "true AS unsafe")
+    broadened = attach(derive(terms, broader=_broader("term", broader_terms)), unsafe, "broader", spread_by="term")
     replacement = f"IF(unsafe, {literal(REMOVED)}, broader) AS replacement"
-    return materialize(terms.join(unsafe, "broader", "left").selectExpr("term", "disclosure", replacement))
+    return materialize(broadened.selectExpr("term", "disclosure", replacement))
 
 
 def sanitise(documents: DataFrame, terms: DataFrame, kinds: Sequence[Kind] = KINDS) -> DataFrame:
@@ -82,10 +82,9 @@ def sanitise(documents: DataFrame, terms: DataFrame, kinds: Sequence[Kind] = KIN
     are replaced, and all others are passed on.
     """
     rows, restore = set_aside(documents, missing="text IS NULL", **_INPUTS)
-    uses = rows.selectExpr("document", f"posexplode({all_matches('lower(text)', _TERM)}) AS (place, term)")
-    hits = summarize(
-        sieve(uses, "term", terms).join(terms, "term"), ["document"], hits="collect_set(struct(place, replacement))"
-    )
+    uses = rows.selectExpr("document", f"posexplode({all_matches('text', _TERM)}) AS (place, term)")
+    suspects = sieve(derive(uses, term="lower(term)"), "term", terms)
+    hits = summarize(suspects.join(terms, "term"), ["document"], hits="collect_set(struct(place, replacement))")
     rows = attach(rows, materialize(hits), "document")
 
     direct = struct(

@@ -13,9 +13,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from doordrop.functions.sql import derive, summarize
+from doordrop.llm.frames import attach
 from doordrop.llm.html_blocks import Page
 from doordrop.llm.url_filter import site_of
-from doordrop.operators.joins import splittable
 from doordrop.sources.scratch import materialize
 
 _DIGESTS = pa.list_(pa.int64())
@@ -58,13 +58,10 @@ def extract_main_text(
     counts = summarize(
         subtrees, ["site", "digest"], holders="count(DISTINCT version)", is_content="bool_or(place < in_content)"
     )
-    sizes = summarize(outlines, ["site"], versions="count(DISTINCT version)")
-    template = materialize(
-        counts.where(f"holders >= {min_pages}")
-        .join(splittable(sizes), "site")
-        .where(f"holders >= versions * IF(is_content, {content_share}, {layout_share})")
-        .select("digest")
-    )
+    sizes = materialize(summarize(outlines, ["site"], versions="count(DISTINCT version)"))
+    recurring = attach(counts.where(f"holders >= {min_pages}"), sizes, "site", "inner", "digest", "versions")
+    frequent = f"holders >= versions * IF(is_content, {content_share}, {layout_share})"
+    template = materialize(recurring.where(frequent).select("digest"))
 
     if template.count() <= max_broadcast_subtrees:
         shared = frozenset(template.toArrow()["digest"].to_pylist())
