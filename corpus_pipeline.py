@@ -2,8 +2,13 @@
 
 A stage is a function of a session, the documents that its predecessor kept, and the data folder. All but the
 last return the columns that they were given. Each takes null, empty and repeated rows as its operator does.
+
+As a script: ``spark-submit corpus_pipeline.py <data folder> <new folder for the packed pieces>``.
 """
 
+import argparse
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from doordrop.llm import jobs
@@ -11,7 +16,7 @@ from doordrop.llm.frames import read_texts, set_aside
 from doordrop.llm.mixing import sample_mixture
 from doordrop.llm.simhash import drop_near_duplicates
 from doordrop.llm.topics import with_topics
-from doordrop.sources.scratch import materialize
+from doordrop.sources.scratch import clears_scratch, scratch_folder, write_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,8 +60,30 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents``. Each result is written as Parquet and read back."""
-    docs = read_texts(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    """Apply the stages to the table ``documents``.
+
+    Each result is written to the shared scratch folder and read back, and is removed once the next is written.
+    """
+    docs, used_up = read_texts(spark, sf_dir, "documents"), None
+    for name, stage in STAGES:
+        folder = scratch_folder(spark).new_temporary(name)
+        docs = _write_stage(spark, stage, docs, sf_dir, (folder / "rows").path)
+        if used_up:
+            used_up.remove()
+        used_up = folder
     return docs
+
+
+@clears_scratch
+def _write_stage(
+    spark: SparkSession, stage: Callable[..., DataFrame], docs: DataFrame, sf_dir: str, path: str
+) -> DataFrame:
+    return write_table(stage(spark, docs, sf_dir), path)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder with the tables documents and labels")
+    parser.add_argument("result", help="new Parquet folder for the packed pieces")
+    args = parser.parse_args()
+    run(SparkSession.builder.appName("corpus pipeline").getOrCreate(), args.data_dir).write.parquet(args.result)
