@@ -83,10 +83,14 @@ def ranked_routes(route_rows: DataFrame, planned: DataFrame, columns: Sequence[s
     return derive(routes, findings=f"IF(route_rank = 1, struct({', '.join(per_run)}), NULL)").drop(*per_run)
 
 
+def run_findings(routes: DataFrame) -> DataFrame:
+    """One row per run that has :func:`ranked_routes`, with its findings."""
+    return routes.where("route_rank = 1").selectExpr("upload_id", "findings.*")
+
+
 def describe_runs(planned: DataFrame, routes: DataFrame) -> DataFrame:
     """Each run's settings together with the findings in its :func:`ranked_routes`, if it has any."""
-    findings = routes.where("route_rank = 1").selectExpr("upload_id", "findings.*")
-    runs = planned.selectExpr(*_SETTINGS, "ideals AS supplied").join(findings, "upload_id", "left")
+    runs = planned.selectExpr(*_SETTINGS, "ideals AS supplied").join(run_findings(routes), "upload_id", "left")
     return derive(runs, ideals="coalesce(ideals, supplied)", route_count="coalesce(route_count, 0)").drop("supplied")
 
 

@@ -11,9 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from doordrop.errors import ErrorCode, JobError
+from doordrop.operators.audits import audit_summary
 from doordrop.operators.joins import of_uploads
+from doordrop.operators.profiles import profile_notes, scored_profiles
 from doordrop.operators.roi import MEASURED_COLUMNS, per_campaign, summary_of, with_results
-from doordrop.operators.runs import ScoredRuns, describe_runs, ranked_routes, with_warnings
+from doordrop.operators.runs import ScoredRuns, describe_runs, ranked_routes, run_findings, with_warnings
 from doordrop.operators.scoring import RANKING_COLUMNS, plan_runs
 from doordrop.operators.screening import screen_campaigns, screen_reports
 from doordrop.plans.inputs import parents_of
@@ -42,8 +44,16 @@ def write_runs(batch: Batch, uploads: DataFrame, route_rows: DataFrame, presets:
         lambda: batch.write("routes", ranked_routes(route_rows, planned)),
         lambda: batch.write("rejected", rejected(jobs, REPORT_VERDICT)),
     )
-    runs = batch.write("runs", with_warnings(describe_runs(planned, routes), presets))
-    batch.write_all(**ScoredRuns(runs, routes).supporting_tables())
+    concurrently(
+        uploads.sparkSession,
+        lambda: _write_findings(batch, with_warnings(describe_runs(planned, routes), presets), routes),
+        lambda: batch.write("profiles", scored_profiles(routes, planned)),
+    )
+
+
+def _write_findings(batch: Batch, runs: DataFrame, routes: DataFrame) -> None:
+    written = batch.write_all(runs=runs, clipped=ScoredRuns(run_findings(routes), routes).clipped_cells())
+    batch.write_all(audit=audit_summary(written["clipped"], written["runs"]), notes=profile_notes(written["runs"]))
 
 
 def saved_runs(store: Store) -> ScoredRuns:
