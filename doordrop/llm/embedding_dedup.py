@@ -13,11 +13,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from doordrop.functions.sql import derive, summarize
+from doordrop.functions.sql import derive, struct, summarize
 from doordrop.llm.tiles import Pairs, link_members, shared_buckets, with_component_ids
+from doordrop.operators.joins import SaltedJoin
 from doordrop.sources.scratch import materialize
 
-_DIGEST = ["digest_a", "digest_b"]
 _VALUES_AT_ONCE = 1 << 21
 
 
@@ -63,12 +63,17 @@ def near_duplicate_vectors(
     """
     usable = """label IS NOT NULL AND exists(embedding, x -> x != 0)
         AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"""
+    # Equal vectors share a 128-bit digest. Unusable ones get one that matches nothing and keeps them apart.
+    digest = struct(high="xxhash64(0, label, embedding)", low="xxhash64(1, label, embedding)")
     rows = derive(
         embeddings.selectExpr("bigint(vec_id) AS vec_id", "label", "embedding"),
-        **{name: f"IF({usable}, xxhash64({salt}, label, embedding), NULL)" for salt, name in enumerate(_DIGEST)},
+        digest=f"IF({usable}, {digest}, {struct(high='xxhash64(vec_id)', low='bigint(NULL)')})",
     )
     distinct = summarize(
-        rows.where("digest_a IS NOT NULL"), [*_DIGEST, "label", "embedding"], first_id="min(vec_id)", copies="count(*)"
+        rows.where("digest.low IS NOT NULL"),
+        ["digest", "label", "embedding"],
+        first_id="min(vec_id)",
+        copies="count(*)",
     )
     numbered = derive(distinct, node="monotonically_increasing_id()")
     signed = derive(numbered, signatures="CAST(NULL AS array<bigint>)").schema
@@ -82,11 +87,12 @@ def near_duplicate_vectors(
     links = materialize(link_members(met, partial(_verify, min_cosine), weight="copies"))
 
     partners = summarize(links, ["node"], partners="sum(partners)")
-    nodes = with_component_ids(vectors.select("node", *_DIGEST, "first_id", "copies"), links)
+    nodes = with_component_ids(vectors.select("node", "digest", "first_id", "copies"), links)
     outcomes = nodes.join(partners, "node", "left").selectExpr(
-        *_DIGEST, "copies - 1 + coalesce(partners, 0) AS n_links", "component_id"
+        "digest", "copies - 1 + coalesce(partners, 0) AS n_links", "component_id"
     )
-    judged = rows.select("vec_id", *_DIGEST).join(outcomes, _DIGEST, "left").selectExpr(
+    join = SaltedJoin("digest", nodes, row_count="sum(copies)")
+    judged = join(rows.select("vec_id", "digest"), outcomes, "vec_id", "left").selectExpr(
         "vec_id", "coalesce(n_links, 0L) AS n_links", "coalesce(component_id, vec_id) AS component_id"
     )
     return derive(judged, kept="vec_id <=> component_id")

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from doordrop.functions.sql import array, struct, summarize
 from doordrop.llm.frames import attach, set_aside
 from doordrop.llm.tiles import Pairs, link_members, shared_buckets, with_component_ids
+from doordrop.operators.joins import SaltedJoin
 from doordrop.sources.scratch import materialize
 
 _BITS = 64
@@ -102,7 +103,7 @@ def near_duplicates(
     """
     texts = documents.selectExpr("bigint(doc_id) AS doc_id", "binary(coalesce(text, '')) AS text")
     prints = materialize(texts.mapInArrow(partial(_fingerprint_batches, shingle_words), "doc_id long, node long"))
-    nodes = summarize(prints, ["node"], first_id="min(doc_id)")
+    nodes = summarize(prints, ["node"], first_id="min(doc_id)", copies="count(*)")
     ring = Ring(max_distance)
     keys = array(
         struct(start=str(start), mask=f"{np.uint64(mask).view(np.int64)}L")
@@ -112,7 +113,8 @@ def near_duplicates(
         "node", "start", "xxhash64(start, mask, node & mask) AS bucket"
     )
     links = link_members(shared_buckets(members, block_rows), ring.verify)
-    return prints.join(with_component_ids(nodes, links), "node").selectExpr(
+    grouped = with_component_ids(nodes, links)
+    return SaltedJoin("node", grouped, row_count="sum(copies)")(prints, grouped, "doc_id").selectExpr(
         "doc_id", "lower(lpad(hex(node), 16, '0')) AS fingerprint", "component_id"
     )
 

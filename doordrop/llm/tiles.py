@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from doordrop.functions.sql import Sql, derive, summarize
+from doordrop.llm.frames import attach
 from doordrop.operators.components import connected_components
-from doordrop.operators.joins import splittable
 from doordrop.sources.scratch import materialize
 
 Pairs = tuple[np.ndarray, np.ndarray]
@@ -27,9 +27,9 @@ _PAIRS_AT_ONCE = 1 << 16
 
 def shared_buckets(members: DataFrame, block_rows: int) -> DataFrame:
     """The members that aren't alone in their ``bucket``, with the number of ``blocks`` that it is cut into."""
-    sizes = summarize(members, ["bucket"], members="count(*)").where("members > 1")
-    blocks = sizes.selectExpr("bucket", f"int(ceil(members / {block_rows})) AS blocks")
-    return members.join(splittable(blocks), "bucket")
+    sizes = materialize(summarize(members, ["bucket"], size="count(*)").where("size > 1"))
+    sized = attach(members, sizes, "bucket", "inner", spread_by="node", rows_per_key="size")
+    return derive(sized, blocks=f"int(ceil(size / {block_rows}))").drop("size")
 
 
 def link_members(members: DataFrame, verify: Verifier, weight: Sql = "1L") -> DataFrame:
@@ -53,8 +53,8 @@ def with_component_ids(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Add to each ``node`` its ``component_id``: the least ``first_id`` of all nodes that ``links`` lead to."""
     roots = connected_components(links.select("node", "root"))
     members = roots.unionByName(roots.selectExpr("root AS node", "root").distinct())
-    least = summarize(members.join(nodes, "node"), ["root"], component_id="min(first_id)")
-    linked = members.join(splittable(least), "root").drop("root")
+    least = materialize(summarize(members.join(nodes, "node"), ["root"], component_id="min(first_id)", size="count(*)"))
+    linked = attach(members, least, "root", spread_by="node", rows_per_key="size").select("node", "component_id")
     return materialize(derive(nodes.join(linked, "node", "left"), component_id="coalesce(component_id, first_id)"))
 
 
