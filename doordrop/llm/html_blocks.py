@@ -21,7 +21,8 @@ _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,}+;?")
 
 # Element names by the part they play.
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-_PROSE = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_PROSE = _HEADINGS | {"blockquote", "p", "pre"}
 _FURNITURE = frozenset("aside button dialog footer form header menu nav object select svg template".split())
 _BLOCKS = _PROSE | _FURNITURE | frozenset(
     """address article body caption center dd details div dl dt fieldset figcaption figure hr html li main ol
@@ -43,6 +44,7 @@ _FURNITURE_WORDS = frozenset(
     notice pagination popup promo related replies share sidebar social sponsor sponsored subscribe""".split()
 )
 _DESCRIBING_WORDS = frozenset("category has is no tag with".split())
+_MAIN_PART = re.compile("content|(article|entry|main|post|story)([-_]?(body|content|text))?")
 
 _OUTSIDE, _IN_MAIN, _IN_ARTICLE = range(3)
 
@@ -88,9 +90,13 @@ class Page:
 
     def subtrees(self) -> dict[int, bool]:
         """The digest of every subtree with text, and whether it looks like content rather than layout."""
-        half = self.elements[0].chars / 2
+        page = self.elements[0]
+        story = {one.parent for one in self.elements if one.tag == "h1" and one.parent.chars < page.chars}
+        for one in self.elements:
+            if one.parent in story or one.region != _OUTSIDE or one.tag in _PROSE:
+                story.add(one)
         return {
-            one.digest: one.tag in _PROSE or one.region != _OUTSIDE or one.holds_headline or one.chars > half
+            one.digest: one in story or one.holds_headline or 2 * one.chars > page.chars
             for one in self.elements[1:]
             if one.chars
         }
@@ -98,7 +104,8 @@ class Page:
     def main_text(self, template: Container[int] = ()) -> str:
         """The text that is left without furniture and the subtrees whose digest is in ``template``.
 
-        Where the page marks an article or a main part, only that counts. Elsewhere, link lists are menus.
+        Where the page marks an article or a main part, only that counts, with the headline if it stands
+        outside. Link lists are menus, except within an article.
         """
         deleted = set()
         for one in self.elements[1:]:
@@ -106,9 +113,13 @@ class Page:
                 deleted.add(one)
         blocks = [block for block in self._blocks if block[0] not in deleted]
         region = max((element.region for element, _, _ in blocks), default=_OUTSIDE)
-        if region == _OUTSIDE:
-            return " ".join(text for one, text, is_link in blocks if not is_link or one.tag in _PROSE)
-        return " ".join(text for one, text, _ in blocks if one.region == region or (one.region and one.tag == "h1"))
+        untitled = not any(one.tag == "h1" and one.region == region for one, _, _ in blocks)
+        return " ".join(
+            text
+            for one, text, is_link in blocks
+            if one.region == region or (untitled and one.tag == "h1")
+            if not is_link or one.tag in _PROSE or region == _IN_ARTICLE
+        )
 
     def text_digest(self) -> int:
         """A hash that pages share if they differ only in markup and declared furniture."""
@@ -120,7 +131,9 @@ class Page:
             self._linked_chars += len(text.strip())
 
     def _start(self, tag: str, attributes: str) -> None:
-        marks = _marks(attributes) if attributes else set()
+        # The names of headings and of highlighted code describe their text, not their place in the layout.
+        is_named_by_text = tag in _HEADINGS or self._open_count["pre"] or self._open_count["code"]
+        marks = _marks(attributes) if attributes and not is_named_by_text else set()
         if tag in _BLOCKS:
             self._end_block()
             while (innermost := self._open[-1][1].tag) in _ENDS.get(tag, ("p",)):
@@ -130,7 +143,7 @@ class Page:
         if tag in _VOID or attributes.endswith((" /", '"/', "'/")) or attributes == "/":
             return
         element = self._open[-1][1]
-        if tag in _BLOCKS or marks:
+        if tag in _BLOCKS or marks - {"main"}:
             self._end_block()
             element = _child(element, tag, marks)
             self.elements.append(element)
@@ -159,7 +172,7 @@ class Page:
 
     def _close(self, element: Element) -> None:
         element.digest = _digest("\0".join([f"{self._site} {element.region} {element.tag}", *element.parts]))
-        element.holds_content |= element.tag == "article" and element.holds_headline
+        element.holds_content |= element.holds_headline and element.region > element.parent.region
         parent = element.parent
         parent.holds_headline |= element.holds_headline
         parent.holds_content |= element.holds_content
@@ -179,9 +192,9 @@ def _marks(attributes: str) -> set[str]:
         value = quoted.strip("\"'")
         if name == "hidden" or (name == "style" and "display:none" in value.replace(" ", "")):
             marks.add("hidden")
-        elif name == "role" and value == "main":
-            marks.add("main")
         elif name in ("class", "id", "role"):
+            if any(map(_MAIN_PART.fullmatch, value.split())):
+                marks.add("main")
             for words in (re.split("[-_]+", label) for label in value.split()):
                 if words[0] not in _DESCRIBING_WORDS:
                     marks |= _FURNITURE_WORDS.intersection(words)
@@ -191,9 +204,9 @@ def _marks(attributes: str) -> set[str]:
 def _child(parent: Element, tag: str, marks: set[str]) -> Element:
     is_main = tag == "main" or "main" in marks
     region = max(parent.region, _IN_ARTICLE if tag == "article" else _IN_MAIN if is_main else _OUTSIDE)
-    reasons = marks | (_FURNITURE & {tag})
+    reasons = (marks - {"main"}) | (_FURNITURE & {tag})
     if region == _IN_ARTICLE:
         # An article's own header holds its headline.
         reasons -= {"header"}
     furniture = bool(reasons) and tag not in ("html", "body")
-    return Element(tag, parent, region, furniture, holds_headline=tag == "h1", holds_content=is_main)
+    return Element(tag, parent, region, furniture, holds_headline=tag == "h1", holds_content=tag == "main")

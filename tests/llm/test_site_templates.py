@@ -28,6 +28,9 @@ SCHEMA = "page_id long, url string, html string"
         ('<body class="sidebar"><form><div class="has-sidebar"><main>Body<button>Go</button></main></div>', "Body"),
         ('<ul><li><a href="/">Home</a><li><a href=/a/>About</a></ul><div>Body <a>link</a> on</div>', "Body link on"),
         ('<div hidden>a</div><div style="display: none">b</div><div class="cookie-notice">c</div>d', "d"),
+        ('<h1>Title</h1><div>teaser</div><div class="entry-content">Body</div>', "Title Body"),
+        ('<div id="content">Body<div class="comment"><div class="content">Nice</div></div></div>', "Body"),
+        ('<h2 id="related-work">Work</h2><pre>x <span class="comment"># y</span></pre>', "Work x # y"),
         ("<table><tr><td>a<td>b<tr><td>c</table><svg/>d<div", "a b c d"),
     ],
 )
@@ -44,7 +47,7 @@ def test_hostile_pages_are_read_whole():
 @pytest.mark.parametrize("max_broadcast_subtrees", [1000, 0])
 def test_what_a_site_repeats_is_deleted_on_that_site_only(spark, max_broadcast_subtrees):
     def body(number: int) -> str:
-        return f"<h1>Story {number}</h1><p>Text {number}" + "<p>A popular quote" * (number % 2)
+        return f"<h1>Story {number}</h1><p>Text {number}" + "<p>A popular quote<div>by a poet</div>" * (number % 2)
 
     def page(number: int) -> str:
         return (
