@@ -2,8 +2,12 @@
 
 Each table hashes a vector to the sides of some random hyperplanes that it lies on. Vectors of one label that
 share a signature get an exact cosine check, in the first table where they meet, so each link counts once.
+
+A crowd of near copies would still take quadratic work. Those within half the link angle of the crowd's centre
+are all linked by the triangle inequality, so they are counted as a clique and compared only with outsiders.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -13,7 +17,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from doordrop.functions.sql import derive, struct, summarize
+from doordrop.functions.sql import Sql, derive, derive_once, literal, struct, summarize
+from doordrop.llm.frames import attach
+from doordrop.llm.text import sum_of
 from doordrop.llm.tiles import Pairs, link_members, shared_buckets, with_component_ids
 from doordrop.operators.joins import SaltedJoin
 from doordrop.sources.scratch import materialize
@@ -50,7 +56,7 @@ class Hyperplanes:
 
 
 def near_duplicate_vectors(
-    embeddings: DataFrame, min_cosine: float = 0.98, planes: Hyperplanes = Hyperplanes(), block_rows: int = 512
+    embeddings: DataFrame, min_cosine: float = 0.98, planes: Hyperplanes = Hyperplanes(), block_rows: int = 128
 ) -> DataFrame:
     """Link the rows of one ``label`` whose ``embedding`` has a cosine of ``min_cosine`` or more.
 
@@ -82,9 +88,9 @@ def near_duplicate_vectors(
     members = vectors.selectExpr(
         "node", "label", "size(embedding) AS width", "posexplode(signatures) AS (table_no, signature)"
     ).selectExpr("node", "table_no", "xxhash64(label, width, table_no, signature) AS bucket")
-    # A vector travels only to the buckets where it has company.
-    met = shared_buckets(members, block_rows).join(vectors.select("node", "embedding", "signatures", "copies"), "node")
-    links = materialize(link_members(met, partial(_verify, min_cosine), weight="copies"))
+    shared = materialize(shared_buckets(members))
+    cliques = _cliques(shared.where(f"size > {block_rows}"), vectors, min_cosine)
+    links = materialize(_other_links(shared, vectors, cliques, min_cosine, block_rows).unionByName(cliques))
 
     partners = summarize(links, ["node"], partners="sum(partners)")
     nodes = with_component_ids(vectors.select("node", "digest", "first_id", "copies"), links)
@@ -98,6 +104,46 @@ def near_duplicate_vectors(
     return derive(judged, kept="vec_id <=> component_id")
 
 
+def _cliques(crowded: DataFrame, vectors: DataFrame, min_cosine: float) -> DataFrame:
+    """Each ``node`` at the heart of a crowd, its clique's least node as ``root``, and its ``partners`` in it."""
+    # Nearly every copy shares some bucket with the least of them, so this gives a crowd one hub.
+    crowds = summarize(crowded, ["node"], hub="min(hub)").join(vectors.select("node", "embedding", "copies"), "node")
+    measured = derive_once(crowds, "norm", _norm("embedding")).where("norm BETWEEN 1e-100 AND 1e100")
+    units = materialize(measured.selectExpr("node", "hub", "copies", "transform(embedding, x -> x / norm) AS unit"))
+    axes = summarize(units.selectExpr("hub", "posexplode(unit) AS (axis, x)"), ["hub", "axis"], x="avg(x)")
+    centres = materialize(summarize(axes, ["hub"], centre="sort_array(collect_list(struct(axis, x))).x"))
+
+    projection = sum_of("zip_with(unit, centre, (x, y) -> x * y)", "term", "term", zero="0D")
+    half_angle_cosine = literal(math.cos(math.acos(min_cosine) / 2) + 1e-9)
+    is_central = f"{projection} > {half_angle_cosine} * {_norm('centre')}"
+    inner = attach(units, centres, "hub", spread_by="node").where(is_central)
+    totals = materialize(summarize(inner, ["hub"], root="min(node)", total="sum(copies)"))
+    counted = attach(inner, totals, "hub", spread_by="node", rows_per_key="total")
+    return materialize(counted.selectExpr("node", "root", "total - copies AS partners"))
+
+
+def _norm(vector: Sql) -> Sql:
+    return f"sqrt({sum_of(vector, 'x', 'double(x) * x', zero='0D')})"
+
+
+def _other_links(
+    shared: DataFrame, vectors: DataFrame, cliques: DataFrame, min_cosine: float, block_rows: int
+) -> DataFrame:
+    """The links that don't lie within a clique. A vector travels only to the buckets where it has company."""
+    members = attach(shared, cliques.selectExpr("node", "root AS clique"), "node")
+    parts = summarize(members.where("clique IS NOT NULL"), ["bucket", "clique"], size="count(*)")
+    largest = materialize(summarize(parts, ["bucket"], largest="max(struct(size, clique))"))
+    marked = derive(attach(members, largest, "bucket", spread_by="node"), clique="coalesce(clique, node)")
+    return link_members(
+        marked.join(vectors.select("node", "embedding", "signatures", "copies"), "node"),
+        partial(_verify, min_cosine),
+        block_rows,
+        weight="copies",
+        settled="clique <=> largest.clique",
+        settled_size="coalesce(largest.size, 0)",
+    )
+
+
 def _matrix(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The vectors as rows of doubles, padded with zeros, and scaled by powers of two so that squares stay finite."""
     widths = pc.list_value_length(embeddings).to_numpy()
@@ -111,9 +157,11 @@ def _verify(min_cosine: float, members: pa.Table, candidates: Iterable[Pairs]) -
     vectors = _matrix(members["embedding"])
     norms = np.linalg.norm(vectors, axis=1)
     signatures = pc.list_flatten(members["signatures"]).to_numpy().reshape(len(members), -1).T.copy()
-    table_of = members["table_no"].to_numpy()
+    table_of, clique_of = members["table_no"].to_numpy(), members["clique"].to_numpy()
     step = max(_VALUES_AT_ONCE // vectors.shape[1], 1)
     for left, right in candidates:
+        uncounted = clique_of[left] != clique_of[right]
+        left, right = left[uncounted], right[uncounted]
         for table, signature in enumerate(signatures):
             unseen = (signature[left] != signature[right]) | (table_of[left] <= table)
             left, right = left[unseen], right[unseen]

@@ -112,7 +112,7 @@ def near_duplicates(
     members = nodes.selectExpr("node", f"inline({keys})").selectExpr(
         "node", "start", "xxhash64(start, mask, node & mask) AS bucket"
     )
-    links = link_members(shared_buckets(members, block_rows), ring.verify)
+    links = link_members(shared_buckets(members), ring.verify, block_rows)
     grouped = with_component_ids(nodes, links)
     return SaltedJoin("node", grouped, row_count="sum(copies)")(prints, grouped, "doc_id").selectExpr(
         "doc_id", "lower(lpad(hex(node), 16, '0')) AS fingerprint", "component_id"

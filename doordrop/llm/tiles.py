@@ -25,27 +25,42 @@ _TILE = ("bucket", "low_block", "high_block")
 _PAIRS_AT_ONCE = 1 << 16
 
 
-def shared_buckets(members: DataFrame, block_rows: int) -> DataFrame:
-    """The members that aren't alone in their ``bucket``, with the number of ``blocks`` that it is cut into."""
-    sizes = materialize(summarize(members, ["bucket"], size="count(*)").where("size > 1"))
-    sized = attach(members, sizes, "bucket", "inner", spread_by="node", rows_per_key="size")
-    return derive(sized, blocks=f"int(ceil(size / {block_rows}))").drop("size")
-
-
-def link_members(members: DataFrame, verify: Verifier, weight: Sql = "1L") -> DataFrame:
+def shared_buckets(members: DataFrame) -> DataFrame:
+    """The members that aren't alone in their ``bucket``, with its ``size`` and its least node, the ``hub``."""
+    sizes = materialize(summarize(members, ["bucket"], size="count(*)", hub="min(node)").where("size > 1"))
+    return attach(members, sizes, "bucket", "inner", spread_by="node", rows_per_key="size")
+
+
+def link_members(
+    members: DataFrame,
+    verify: Verifier,
+    block_rows: int,
+    weight: Sql = "1L",
+    settled: Sql = "false",
+    settled_size: Sql = "0",
+) -> DataFrame:
     """Offer ``verify`` every two :func:`shared_buckets` members of a bucket once, and condense its links.
 
+    Two members that are both ``settled``, as ``settled_size`` of their bucket are, don't meet.
+
     Returns rows of ``node``, a ``root`` that it is connected to, and ``partners``, the total ``weight`` of
     the nodes linked to it directly. A node has a row from each task that found it a link.
     """
-    placed = derive(
+    sized = derive(
         members,
         weight=weight,
-        block="int(pmod(xxhash64(node), blocks))",
-        other_block="explode(sequence(0, blocks - 1))",
+        settled=settled,
+        first_open=f"int(ceil({settled_size} / {block_rows}))",
+        open_blocks=f"int(ceil((size - {settled_size}) / {block_rows}))",
+    )
+    placed = derive(
+        sized.where("open_blocks > 0"),
+        block="IF(settled, pmod(hash(node), first_open), first_open + pmod(hash(node), open_blocks))",
+        other_block="explode(sequence(IF(settled, first_open, 0), first_open + open_blocks - 1))",
     )
     tiles = derive(placed, low_block="least(block, other_block)", high_block="greatest(block, other_block)")
-    ordered = tiles.drop("blocks", "other_block").repartition(*_TILE).sortWithinPartitions(*_TILE, "block")
+    needed = tiles.drop("size", "hub", "settled", "first_open", "open_blocks", "other_block")
+    ordered = needed.repartition(*_TILE).sortWithinPartitions(*_TILE, "block")
     return ordered.mapInArrow(partial(_link_tiles, verify), "node long, root long, partners long")
 
 

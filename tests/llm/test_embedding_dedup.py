@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from doordrop.llm.embedding_dedup import Hyperplanes, near_duplicate_vectors
-from tests.helpers import session_with
+from tests.helpers import SMALL_TASKS, session_with
 from tests.llm.corpus import least_connected, with_clashing_columns
 
 SCHEMA = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32()), "label": pa.int32()})
@@ -23,14 +23,16 @@ def is_linked(one: dict, other: dict) -> bool:
     return math.sumprod(a, b) / (math.hypot(*a) * math.hypot(*b)) >= 0.98
 
 
-@pytest.mark.parametrize("block_rows", [512, 8])
-def test_links_match_comparing_every_pair(spark, block_rows):
+@pytest.mark.parametrize(("block_rows", "broadcast_bytes"), [(512, 1 << 20), (8, 0)])
+def test_links_match_comparing_every_pair(spark, monkeypatch, block_rows, broadcast_bytes):
+    monkeypatch.setattr("doordrop.llm.frames.MAX_BROADCAST_BYTES", broadcast_bytes)
     random = np.random.default_rng(0)
     centres = random.normal(size=(30, 16))
     vectors = [(centres[n % 30 if n < 150 else 0] + random.normal(0, 0.13, 16)).tolist() for n in range(220)]
+    vectors += [(centres[n % 2] + random.normal(0, 0.06, 16)).tolist() for n in range(100)]
     vectors += [[math.cos(step / 6), math.sin(step / 6)] for step in range(12)]
     vectors += [None, [], [0, 0], [1, None], [1, math.nan], [1, math.inf], [1, 0, 0], [3e38, 1], [1e-40, 0]] * 2
-    vectors += [vectors[0]] * 20
+    vectors += [vectors[0]] * 60
     labels = [1] * (len(vectors) - 5) + [2, 2, None, None, 1]
     ids = random.permutation(len(vectors)).tolist()
     ids[-1] = ids[0]
@@ -40,11 +42,20 @@ def test_links_match_comparing_every_pair(spark, block_rows):
     links = [(a, b) for a, b in combinations(range(len(ids)), 2) if is_linked(given[a], given[b])]
     degrees = np.bincount(np.ravel(links), minlength=len(ids))
     expected = [(*row, row[0] == row[2]) for row in zip(ids, degrees, least_connected(ids, links), strict=True)]
-    session = session_with(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"})
+    session = session_with(spark, SMALL_TASKS | {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"})
     found = near_duplicate_vectors(with_clashing_columns(session.createDataFrame(table)), block_rows=block_rows)
     assert sorted(found.collect()) == sorted(expected)
 
 
+def test_a_crowd_of_near_copies_is_never_compared_pair_by_pair(spark, monkeypatch):
+    monkeypatch.setattr("doordrop.llm.embedding_dedup._verify", lambda *_: 1 / 0)
+    noise = "transform(sequence(1, 16), axis -> float(1 + hash(id, axis) / 1e11))"
+    crowd = spark.range(3000).selectExpr("id AS vec_id", f"{noise} AS embedding", "0 AS label")
+    assert near_duplicate_vectors(crowd, block_rows=2).select("n_links", "component_id").distinct().collect() == [
+        (2999, 0)
+    ]
+
+
 def test_a_link_at_the_threshold_is_rarely_missed():
     assert Hyperplanes().miss_probability(0.98) == pytest.approx(1e-4, rel=0.1)
 
