@@ -65,7 +65,8 @@ def near_duplicate_vectors(
 
     A row links with nothing if its label is null or its vector is null, empty, zero or holds a null or
     non-finite number. Vectors of different lengths never link. Equal vectors, repeated rows included, are
-    hashed once and all link with each other. A null id never names a component. Other columns are ignored.
+    hashed once and all link with each other. A null id never names a component. Other columns are ignored,
+    and an empty table gives no rows.
     """
     usable = """label IS NOT NULL AND exists(embedding, x -> x != 0)
         AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"""

@@ -45,7 +45,7 @@ def cut_pieces(
     little-endian unsigned 32-bit numbers. All pieces but a document's first are full.
 
     A null or empty text is just ``end_id``. Every row is a document of its own, whatever its id, so repeated
-    rows are packed as often as they occur. Other columns are ignored.
+    rows are packed as often as they occur. Other columns are ignored, and an empty table gives no pieces.
     """
     tokenizer = documents.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text("utf-8")})
     texts = documents.selectExpr("bigint(doc_id) AS doc_id", "binary(coalesce(text, '')) AS text")

@@ -155,7 +155,8 @@ def fit_quality_model(
 def score_quality(statistics: DataFrame, model: QualityModel) -> DataFrame:
     """For every row: ``doc_id``, ``score`` (the probability of quality 1) and the raw ``ridge_score``.
 
-    A score depends on the text alone, so copies and repeated rows tie. Empty texts are scored like others.
+    A score depends on the whole text and on no other column, so copies and repeated rows tie. Null and empty
+    texts are scored like others, a null id is passed on, and an empty table gives no rows.
     """
     return statistics.mapInArrow(model.score, "doc_id long, score double, ridge_score double")
 

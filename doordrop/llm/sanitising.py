@@ -78,8 +78,9 @@ def sanitise(documents: DataFrame, terms: DataFrame, kinds: Sequence[Kind] = KIN
     the kind ``term``, every use of one of the :func:`disclosing_terms` outside them. They are ordered by start
     and then by kind, and identifiers of different kinds may overlap.
 
-    A null text has no spans and stays null. Repeated rows are sanitised alike. Columns with these two names
-    are replaced, and all others are passed on.
+    Null and empty texts have no spans and stay as they are, and long ones are searched whole. Repeated rows are
+    sanitised alike, whatever their ids. Columns with these two names are replaced, all others are passed on, and
+    an empty table stays empty.
     """
     rows, restore = set_aside(documents, missing="text IS NULL", **_INPUTS)
     uses = rows.selectExpr("document", f"posexplode({all_matches('text', _TERM)}) AS (place, term)")

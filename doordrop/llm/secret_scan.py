@@ -6,19 +6,20 @@ from secrets by their length, character transitions, dictionary coverage, path a
 Scanning is one projection over the texts, with no shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doordrop.functions.sql import Sql, derive_once, first_match, literal, struct, summarize
+from doordrop.functions.sql import Sql, derive_once, literal, struct, summarize
 from doordrop.llm.forest import Forest, fit_forest
 from doordrop.llm.frames import bounded_sample, set_aside
 from doordrop.llm.text import all_matches, excerpt, let, located_matches, replace_spans, running, with_excerpts
 
 REDACTED = "[SECRET]"
 
+# A private-key block, the password in a URL, an assigned value, or any long unbroken token.
 _CANDIDATE = "|".join(
     (
         r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[\w+/=\s\\]*+-----END [A-Z ]{0,20}PRIVATE KEY-----"
@@ -37,6 +38,13 @@ _PLACEHOLDER_WORDS = r"changeme|dummy|example|placeholder|redacted|sample|xxxx|y
 _SETTINGS_PATHS = r"\.env|\.ini|\.pem|\.properties|\.ya?ml|config|credential|secret|settings"
 _SAMPLE_PATHS = r"\.lock|\.md|docs?/|example|fixture|sample|test"
 _MIN_WORD, _MAX_WORD = 4, 12
+_CHARS_BEFORE, _CHARS_AFTER = 48, 24
+_FINDING = struct(
+    value="one.value",
+    before=excerpt(f"greatest(one.start - {_CHARS_BEFORE}, 0)", "one.start"),
+    after=excerpt("one.end", f"one.end + {_CHARS_AFTER}"),
+    path="path",
+)
 
 
 @dataclass(frozen=True)
@@ -54,6 +62,13 @@ def common_words(documents: DataFrame, size: int = 3000) -> list[str]:
     return [row.word for row in counts.orderBy(F.desc("texts"), "word").limit(size).collect()]
 
 
+def list_findings(documents: DataFrame, path: Sql = "source") -> DataFrame:
+    """Every candidate as a finding with its ``doc_id``, for someone to label. Null texts have none."""
+    rows, _ = _with_candidates(documents, path, doc_id="doc_id")
+    findings = with_excerpts("text", f"transform(candidates, one -> {_FINDING})")
+    return rows.where("size(candidates) > 0").selectExpr("doc_id", f"inline({findings})")
+
+
 def fit_secret_model(
     findings: DataFrame,
     dictionary: Sequence[str],
@@ -84,17 +99,11 @@ def scan_secrets(documents: DataFrame, model: SecretModel, path: Sql = "source",
     A secret has a ``start``, an ``end`` and a ``score``, the share of trees that voted for it, of at least
     ``min_score``. ``path`` is the column that tells where a text came from; null is an empty path.
 
-    A null text has no candidates and stays null. Every row is scanned alone and whole, so repeated rows are
-    redacted alike. Columns with these three names are replaced, and all others are passed on.
+    Null and empty texts have no candidates and stay as they are. Every row is scanned alone and whole, however
+    long, so repeated rows are redacted alike and an empty table stays empty. Columns with these three names are
+    replaced, and all others are passed on.
     """
-    rows, restore = set_aside(documents, text="text", path=f"coalesce(string({path}), '')")
-    rows = derive_once(rows, "candidates", located_matches("coalesce(text, '')", _CANDIDATE))
-    finding = struct(
-        value="one.value",
-        before=excerpt("greatest(one.start - 48, 0)", "one.start"),
-        after=excerpt("one.end", "one.end + 24"),
-        path="path",
-    )
+    rows, restore = _with_candidates(documents, path)
     features = let("finding", finding, struct(**_features(model.dictionary)))
     score = let("features", features, model.forest.vote_share("features"))
     scored = struct(start="one.start", end="one.end", score=score)
@@ -108,6 +117,11 @@ def scan_secrets(documents: DataFrame, model: SecretModel, path: Sql = "source",
     )
 
 
+def _with_candidates(documents: DataFrame, path: Sql, **inputs: Sql) -> tuple[DataFrame, Callable[..., DataFrame]]:
+    rows, restore = set_aside(documents, text="text", path=f"coalesce(string({path}), '')", **inputs)
+    return derive_once(rows, "candidates", located_matches("coalesce(text, '')", _CANDIDATE)), restore
+
+
 def _features(dictionary: Sequence[str]) -> dict[str, Sql]:
     """What the forest knows of a struct called ``finding``."""
 
@@ -117,8 +131,8 @@ def _features(dictionary: Sequence[str]) -> dict[str, Sql]:
     def holds(text: Sql, pattern: str) -> Sql:
         return f"double({text} RLIKE {literal(pattern)})"
 
-    before = "right(finding.before, 48)"
-    around = f"concat({before}, ' ', left(finding.after, 24))"
+    before = f"right(finding.before, {_CHARS_BEFORE})"
+    around = f"concat({before}, ' ', left(finding.after, {_CHARS_AFTER}))"
     return {
         "length": "double(length(finding.value))",
         "digits": rate("[0-9]"),
@@ -144,7 +158,7 @@ def _features(dictionary: Sequence[str]) -> dict[str, Sql]:
 def _coverage(value: Sql, dictionary: Sequence[str]) -> Sql:
     """The share of a value's characters that lie in some dictionary word."""
     ahead = f"regexp_extract_all(lower({value}), '(?s)(?=(.{{1,{_MAX_WORD}}}))')"
-    known = first_match((f"left(letters, width) IN ({', '.join(map(literal, ['', *dictionary]))})", 1), otherwise=0)
-    widths = f"transform(sequence({_MIN_WORD}, {_MAX_WORD}), width -> least(width, length(letters)) * {known})"
+    known = f"left(letters, width) IN ({', '.join(map(literal, ['', *dictionary]))})"
+    widths = f"transform(sequence({_MIN_WORD}, {_MAX_WORD}), width -> IF({known}, least(width, length(letters)), 0))"
     reach = running(f"transform({ahead}, (letters, at) -> at + array_max({widths}))", "greatest({}, {})")
     return f"size(filter({reach}, (covered_to, at) -> covered_to > at)) / length({value})"

@@ -97,9 +97,9 @@ def near_duplicates(
     distance 4, chains of 3, 4 and 5 give a fingerprint 25, 70 and 210 keys of about 26, 32 and 38 bits, so
     raise it once the fingerprints outnumber the possible keys. ``block_rows`` bounds a task's share of a bucket.
 
-    Null and blank texts have fingerprint 0 and link like any other. Copies are compared once, as one
-    fingerprint, and repeated rows each get their row. A null id never names a component. Other columns
-    are ignored.
+    Texts of any length are hashed whole. Null and blank ones have fingerprint 0 and link like any other, and a
+    bit whose vote is tied is 0. Copies are compared once, as one fingerprint, and repeated rows each get their
+    row. A null id never names a component. Other columns are ignored, and an empty table gives no rows.
     """
     texts = documents.selectExpr("bigint(doc_id) AS doc_id", "binary(coalesce(text, '')) AS text")
     prints = materialize(texts.mapInArrow(partial(_fingerprint_batches, shingle_words), "doc_id long, node long"))

@@ -38,7 +38,8 @@ def extract_main_text(
     Up to ``max_broadcast_subtrees`` template hashes are sent to every task. Beyond that each page is joined
     with its own, which gives the same result. Either way no task gathers a host.
 
-    A null or empty page gives an empty text. Pages without a host have no template. Other columns are ignored.
+    A null or empty page gives an empty text, and a long or deeply nested one is read whole. Pages without a host
+    have no template. Other columns are ignored, and an empty table gives no rows.
     """
     rows = pages.selectExpr(
         "bigint(page_id) AS page_id",
