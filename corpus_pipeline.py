@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 A stage is a function of a session, the documents that its predecessor kept, and the data folder. All but the
-last return the columns that they were given. Each takes null, empty and repeated rows as its operator does.
+last return the columns that they were given, whatever their names. Every stage reads texts whole, however long,
+and gives no rows for an empty table.
 
 As a script: ``spark-submit corpus_pipeline.py <data folder> <new folder for the packed pieces>``.
 """
@@ -20,25 +21,37 @@ from doordrop.sources.scratch import clears_scratch, scratch_folder, write_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject."""
+    """Drop the documents that the quality rules reject.
+
+    Null and empty texts go. Repeated rows stay or go together, and nulls in other columns don't matter.
+    """
     rows, restore = set_aside(docs, doc_id="doc_id", text="text")
     return restore(jobs.with_quality_verdicts(rows, sf_dir).where("kept"))
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of SimHash near copies."""
+    """Keep the document with the least id of each group of SimHash near copies.
+
+    Null and empty texts are copies of each other. Of repeated rows one stays, and rows without an id all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace the credentials in every text by a marker, and bring ``n_chars`` up to date."""
+    """Replace the credentials in every text by a marker, and bring ``n_chars`` up to date.
+
+    No row goes. Null and empty texts stay as they are, and repeated rows are redacted alike.
+    """
     rows, restore = set_aside(docs, text="text", source="source")
     scanned = jobs.with_secrets(rows)
     return restore(scanned, text="redacted_text", n_chars="bigint(length(redacted_text))")
 
 
 def keep_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are drawn for the target mixture of sources, languages and topics."""
+    """Keep the documents that are drawn for the target mixture of sources, languages and topics.
+
+    Null sources and languages form a category, a null text has no tokens, and rows with one id share their draw.
+    """
     rows, restore = set_aside(docs, **{name: name for name in ("doc_id", "text", "source", "lang")})
     # Reading the texts twice is cheaper than shuffling them to meet their draws.
     mixture = jobs.tempered_mixture(jobs.token_profiles(rows))
@@ -46,7 +59,10 @@ def keep_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document's tokens in training sequences. Returns one row per piece."""
+    """Place every document's tokens in training sequences. Returns one row per piece.
+
+    A null or empty text is just the end token, and repeated rows are packed as often as they occur.
+    """
     return jobs.packing_plan(docs)
 
 
