@@ -79,7 +79,7 @@ def apply_quality_rules(
     )
     failed = f"(m.n_words < {min_words} OR 100L * m.n_repeat_words > {max_repeat_percent}L * m.n_words)"
     return restore(
-        derive_once(_with_grams(rows), "m", measures),
+        derive_once(derive(_with_grams(rows), keys=_window_keys()), "m", measures),
         **{name: f"bigint(m.{name})" for name in _MEASURES},
         base_failed=failed,
         kept=f"NOT {failed} AND m.log_ratio >= {literal(float(min_log_ratio))}",
@@ -98,16 +98,20 @@ def _bucket(buckets: int) -> Sql:
     return f"int(pmod(gram, {buckets}L))"
 
 
+def _window_keys() -> Sql:
+    """Sorted numbers that hold each window's hash above its position. Without nulls, they sort as primitives."""
+    starts = f"slice(pairs, 1, greatest(size(pairs) - {_WINDOW - 1}, 0))"
+    return f"sort_array(transform({starts}, (pair, at) -> coalesce(shiftleft(pair ^ singles[at + 2], 32) | at, 0L)))"
+
+
 def _repeated_words() -> Sql:
     """How many words lie in a repeated window.
 
-    Sorting numbers that hold a window's hash above its position brings the suspects together cheaply.
-    Only those are then compared as text, which makes the count exact.
+    The sorted ``keys`` bring the suspects together cheaply. Only those are then compared as text, which makes
+    the count exact.
     """
-    keys = f"""sort_array(transform(slice(pairs, 1, greatest(size(words) - {_WINDOW - 1}, 0)),
-        (pair, at) -> shiftleft(pair ^ singles[at + 2], 32) | at))"""
     twinned = " OR ".join(f"shiftright(packed ^ get(keys, at {side} 1), 32) = 0" for side in "-+")
-    suspects = let("keys", keys, f"transform(filter(keys, (packed, at) -> {twinned}), k -> int(k & {(1 << 32) - 1}))")
+    suspects = f"transform(filter(keys, (packed, at) -> {twinned}), packed -> int(packed & {(1 << 32) - 1}))"
     window = struct(phrase="concat_ws(' ', words[at], words[at + 1], words[at + 2])", start="at")
     equal = " OR ".join(f"one.phrase = get(phrases, at {side} 1).phrase" for side in "-+")
     starts = let(
