@@ -62,7 +62,8 @@ def apply_quality_rules(
     * ``kept``: not failed, and ``log_ratio``, the mean over the text's n-grams, is ``min_log_ratio`` or more.
 
     A null text is empty: its measures are 0 and it fails. Every row is judged alone and whole, so repeated
-    rows get the same verdict. Columns with these names are replaced, and all others are passed on.
+    rows get the same verdict. Columns with these names are replaced, all others are passed on, and an empty
+    table stays empty.
     """
     rows, restore = set_aside(documents, text="coalesce(text, '')")
     # One string is parsed far faster than as many literals, and Spark folds it into a constant array.

@@ -104,7 +104,7 @@ def scan_secrets(documents: DataFrame, model: SecretModel, path: Sql = "source",
     replaced, and all others are passed on.
     """
     rows, restore = _with_candidates(documents, path)
-    features = let("finding", finding, struct(**_features(model.dictionary)))
+    features = let("finding", _FINDING, struct(**_features(model.dictionary)))
     score = let("features", features, model.forest.vote_share("features"))
     scored = struct(start="one.start", end="one.end", score=score)
     judged = with_excerpts("text", f"transform(candidates, one -> {scored})")
