@@ -8,6 +8,7 @@ entity. Both figures are estimated from co-occurrence in the whole corpus.
 
 from collections.abc import Mapping, Sequence
 from types import MappingProxyType
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,19 @@ _IN_TERM = r"\p{L}\p{M}\p{N}"
 _TERM = f"[{_IN_TERM}]+"
 _UNCUT_TERM = f"(?<=[^{_IN_TERM}])[{_IN_TERM}]++(?=[^{_IN_TERM}])"
 _INPUTS = {"text": "coalesce(text, '')", "document": "xxhash64(doc_id, text)"}
+_COMMON_TERMS, _MAX_COMMON_LENGTH = 200_000, 30
+
+
+class Disclosures(NamedTuple):
+    """What a corpus gives away.
+
+    ``terms`` has each lower-case ``term`` whose ``disclosure`` is too high, its ``replacement``, and how many
+    documents are its ``holders``. ``common`` has a bounded number of the most frequent other terms. They make up
+    nearly all of any text, so setting them aside keeps the search for ``terms`` from shuffling the corpus.
+    """
+
+    terms: DataFrame
+    common: DataFrame
 
 
 def disclosing_terms(
@@ -34,8 +48,8 @@ def disclosing_terms(
     max_disclosure: float = 0.95,
     min_documents: int = 2,
     context_chars: int = 80,
-) -> DataFrame:
-    """A written table of each lower-case ``term`` whose ``disclosure`` is too high, and its ``replacement``.
+) -> Disclosures:
+    """Find the terms that disclose some identifier by more than ``max_disclosure``.
 
     A term co-occurs with an identifier if it stands within ``context_chars`` of it, and it must do so in
     ``min_documents`` documents. Copies of one passage count once towards the strength of the tie, so a much
@@ -62,16 +76,20 @@ def disclosing_terms(
     given_term = "passages / (passages + greatest(holders - together, 0))"
     share = f"try_divide({information} + ln({given_term}), {information})"
     counted = attach(attach(ties, entities, "entity", "inner", "term"), frequencies, "term", "inner", "entity")
-    strongest = summarize(counted, ["term"], disclosure=f"max({share})")
+    strongest = summarize(counted, ["term"], disclosure=f"max({share})", holders="max(holders)")
     terms = materialize(strongest.where(f"disclosure > {literal(float(max_disclosure))}"))
 
     unsafe = terms.selectExpr("term AS broader", "true AS unsafe")
     broadened = attach(derive(terms, broader=_broader("term", broader_terms)), unsafe, "broader", spread_by="term")
     replacement = f"IF(unsafe, {literal(REMOVED)}, broader) AS replacement"
-    return materialize(broadened.selectExpr("term", "disclosure", replacement))
+    harmless = frequencies.where(f"length(term) <= {_MAX_COMMON_LENGTH}").join(terms, "term", "anti")
+    return Disclosures(
+        materialize(broadened.selectExpr("term", "disclosure", replacement, "holders")),
+        harmless.orderBy(F.desc("holders"), "term").limit(_COMMON_TERMS).select("term"),
+    )
 
 
-def sanitise(documents: DataFrame, terms: DataFrame, kinds: Sequence[Kind] = KINDS) -> DataFrame:
+def sanitise(documents: DataFrame, disclosures: Disclosures, kinds: Sequence[Kind] = KINDS) -> DataFrame:
     """Add to every row the ``spans`` of personal data in its ``text``, and the ``sanitised_text``.
 
     A span has a ``kind``, ``start``, ``end`` and ``replacement``. Spans are the direct identifiers and, with
@@ -84,8 +102,10 @@ def sanitise(documents: DataFrame, terms: DataFrame, kinds: Sequence[Kind] = KIN
     """
     rows, restore = set_aside(documents, missing="text IS NULL", **_INPUTS)
     uses = rows.selectExpr("document", f"posexplode({all_matches('text', _TERM)}) AS (place, term)")
-    suspects = sieve(derive(uses, term="lower(term)"), "term", terms)
-    hits = summarize(suspects.join(terms, "term"), ["document"], hits="collect_set(struct(place, replacement))")
+    suspects = sieve(derive(uses, term="lower(term)"), "term", disclosures.terms)
+    rare = suspects.join(F.broadcast(disclosures.common), "term", "anti")
+    found = attach(rare, disclosures.terms, "term", "inner", spread_by="document", rows_per_key="holders")
+    hits = summarize(found, ["document"], hits="collect_set(struct(place, replacement))")
     rows = attach(rows, materialize(hits), "document")
 
     direct = struct(

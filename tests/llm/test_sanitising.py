@@ -63,13 +63,14 @@ def test_terms_that_give_an_entity_away_are_broadened_or_removed(spark, monkeypa
     ordinary = [f"{prose(chance, 40)} plays lute at 90{n:03} write to" for n in range(300)]
     texts = [*about, "Ask QUILLON about the theorbo in 90417.", *ordinary, "write to Ada Example at 10.0.0.1 once"]
     kinds, corpus = (*KINDS, listed_names(["ada example"])), documents(spark, texts)
-    terms = disclosing_terms(corpus, kinds, broader_terms={"theorbo": "lute", "quillon": "nickname"})
+    disclosures = disclosing_terms(corpus, kinds, broader_terms={"theorbo": "lute", "quillon": "nickname"})
 
     disclosure = math.log(len(texts) * 12 / (12 * 13)) / math.log(len(texts) / 12)
-    assert {row.term: row.disclosure for row in terms.collect()} == pytest.approx(
+    assert {row.term: row.disclosure for row in disclosures.terms.collect()} == pytest.approx(
         dict.fromkeys(("quillon", "nickname", "theorbo", "90417"), disclosure)
     )
-    sanitised = sanitise(corpus, terms, kinds)
+    assert ("plays",) in disclosures.common.collect()
+    sanitised = sanitise(corpus, disclosures, kinds)
     found = column(sanitised, "sanitised_text", "doc_id")
     assert found[0].endswith(" [REMOVED] plays lute at 90xxx, [EMAIL]")
     assert found[12:] == ["Ask [REMOVED] about the lute in 90xxx.", *ordinary, "write to [NAME] at [IP] once"]
