@@ -31,8 +31,8 @@ _ALPHABET = "".join(chr(256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE e
 # A word of Latin-1 letters in UTF-8, which the byte-level pattern never splits.
 _PLAIN_WORD = re.compile(rb" ?(?:[A-Za-z]++|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])++")
 
-_BYTES_AT_ONCE = 8 << 20
-_CACHE_BYTES, _ENTRY_BYTES = 200 << 20, 130
+_BYTES_AT_ONCE = 4 << 20
+_CACHE_BYTES, _ENTRY_BYTES = 144 << 20, 130
 
 
 class _Fragments(dict[bytes, bytes]):
