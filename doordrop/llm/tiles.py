@@ -67,7 +67,7 @@ def link_members(
 def with_component_ids(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Add to each ``node`` its ``component_id``: the least ``first_id`` of all nodes that ``links`` lead to."""
     roots = connected_components(links.select("node", "root"))
-    members = roots.unionByName(roots.selectExpr("root AS node", "root").distinct())
+    members = roots.selectExpr("explode(array(node, root)) AS node", "root").distinct()
     least = materialize(summarize(members.join(nodes, "node"), ["root"], component_id="min(first_id)", size="count(*)"))
     linked = attach(members, least, "root", spread_by="node", rows_per_key="size").select("node", "component_id")
     return materialize(derive(nodes.join(linked, "node", "left"), component_id="coalesce(component_id, first_id)"))
