@@ -65,9 +65,9 @@ class Store:
         self.index = index
 
     @contextmanager
-    def batch(self, delivery: int | None = None) -> Iterator["Batch"]:
+    def batch(self, delivery: int | None = None, replaces_all: bool = False) -> Iterator["Batch"]:
         """Write tables that become visible together when the block ends without an error."""
-        with self._batch(delivery) as batch:
+        with self._batch(delivery, list(_newest_first(self.folder)) if replaces_all else ()) as batch:
             yield batch
         while True:
             recent = list(islice(_newest_first(self.folder), _MERGED_AT_ONCE))
