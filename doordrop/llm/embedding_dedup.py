@@ -21,10 +21,12 @@ from doordrop.functions.sql import Sql, derive, derive_once, literal, struct, su
 from doordrop.llm.frames import attach
 from doordrop.llm.text import sum_of
 from doordrop.llm.tiles import Pairs, link_members, shared_buckets, with_component_ids
+from doordrop.operators.groups import sieve
 from doordrop.operators.joins import SaltedJoin
 from doordrop.sources.scratch import materialize
 
 _VALUES_AT_ONCE = 1 << 21
+_EARLIER_SIGNATURES = "slice(signatures, 1, table_no)"
 
 
 @dataclass(frozen=True)
@@ -130,13 +132,12 @@ def _norm(vector: Sql) -> Sql:
 def _other_links(
     shared: DataFrame, vectors: DataFrame, cliques: DataFrame, min_cosine: float, block_rows: int
 ) -> DataFrame:
-    """The links that don't lie within a clique. A vector travels only to the buckets where it has company."""
+    """The links that don't lie within a clique. A vector travels only to the buckets that may hold a new pair."""
     members = attach(shared, cliques.selectExpr("node", "root AS clique"), "node")
-    parts = summarize(members.where("clique IS NOT NULL"), ["bucket", "clique"], size="count(*)")
-    largest = materialize(summarize(parts, ["bucket"], largest="max(struct(size, clique))"))
-    marked = derive(attach(members, largest, "bucket", spread_by="node"), clique="coalesce(clique, node)")
+    marked = attach(members, _distinct_buckets(members), "bucket", "inner", spread_by="node")
+    accompanied = sieve(vectors.select("node", "embedding", "signatures", "copies"), "node", shared)
     return link_members(
-        marked.join(vectors.select("node", "embedding", "signatures", "copies"), "node"),
+        derive(marked.join(accompanied, "node"), clique="coalesce(clique, node)", signatures=_EARLIER_SIGNATURES),
         partial(_verify, min_cosine),
         block_rows,
         weight="copies",
@@ -145,11 +146,27 @@ def _other_links(
     )
 
 
+def _distinct_buckets(members: DataFrame) -> DataFrame:
+    """Each ``bucket`` with its ``largest`` clique, but of buckets with the very same members only the first table's."""
+    roster = {"table_no": "min(table_no)", "roster": "bit_xor(roster)"}
+    parts = summarize(derive(members, roster="xxhash64(node)"), ["bucket", "hub", "clique"], size="count(*)", **roster)
+    largest = "max(struct(size, clique)) FILTER (WHERE clique IS NOT NULL)"
+    buckets = summarize(parts, ["bucket", "hub"], largest=largest, **roster)
+    firsts = summarize(buckets, ["hub", "roster"], first="min_by(struct(bucket, largest), table_no)")
+    return materialize(firsts.select("first.*"))
+
+
+def _padded(lists: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
+    """The lists as rows, filled up with zeros."""
+    widths = pc.list_value_length(lists).to_numpy()
+    rows = np.zeros((len(widths), widths.max()), dtype)
+    rows[np.arange(rows.shape[1]) < widths[:, None]] = pc.list_flatten(lists).to_numpy()
+    return rows
+
+
 def _matrix(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """The vectors as rows of doubles, padded with zeros, and scaled by powers of two so that squares stay finite."""
-    widths = pc.list_value_length(embeddings).to_numpy()
-    vectors = np.zeros((len(widths), widths.max()))
-    vectors[np.arange(vectors.shape[1]) < widths[:, None]] = pc.list_flatten(embeddings).to_numpy()
+    """The vectors as rows of doubles, scaled by powers of two so that squares stay finite."""
+    vectors = _padded(embeddings, np.float64)
     _, exponents = np.frexp(np.abs(vectors).max(axis=1, keepdims=True))
     return np.ldexp(vectors, -exponents)
 
@@ -157,7 +174,7 @@ def _matrix(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
 def _verify(min_cosine: float, members: pa.Table, candidates: Iterable[Pairs]) -> Iterator[Pairs]:
     vectors = _matrix(members["embedding"])
     norms = np.linalg.norm(vectors, axis=1)
-    signatures = pc.list_flatten(members["signatures"]).to_numpy().reshape(len(members), -1).T.copy()
+    signatures = _padded(members["signatures"], np.int64).T.copy()
     table_of, clique_of = members["table_no"].to_numpy(), members["clique"].to_numpy()
     step = max(_VALUES_AT_ONCE // vectors.shape[1], 1)
     for left, right in candidates:
