@@ -27,6 +27,9 @@ from doordrop.sources.scratch import materialize
 
 _VALUES_AT_ONCE = 1 << 21
 _EARLIER_SIGNATURES = "slice(signatures, 1, table_no)"
+# Unless more bits are needed to keep buckets sparse, one table finds this share of the weakest links.
+_TABLE_RECALL = 0.2
+_BUCKETS_PER_VECTOR, _MAX_BITS = 16, 62
 
 
 @dataclass(frozen=True)
@@ -37,6 +40,19 @@ class Hyperplanes:
     bits: int = 24
     seed: int = 0
 
+    @classmethod
+    def sized_for(cls, vectors: int, min_cosine: float, max_miss: float = 1e-4) -> "Hyperplanes":
+        """Enough bits to keep unrelated ``vectors`` apart, and enough tables to miss only ``max_miss`` of the links.
+
+        Bits grow with the logarithm of the table, so that recall and chance meetings are alike at every size.
+        """
+        if not 0 < min_cosine <= 1:
+            raise ValueError("The least cosine of a link must be above 0 and at most 1.")
+        same_side = min(1 - math.acos(min_cosine) / math.pi, 1 - 1e-9)
+        sparse = (_BUCKETS_PER_VECTOR * vectors).bit_length()
+        bits = min(max(int(math.log(_TABLE_RECALL, same_side)), sparse), _MAX_BITS)
+        return cls(math.ceil(math.log(max_miss) / math.log1p(-(same_side**bits))), bits)
+
     def miss_probability(self, cosine: float) -> float:
         """The chance that two vectors share no signature. By default it is 1 in 10,000 at 0.98."""
         return float((1 - (1 - np.arccos(cosine) / np.pi) ** self.bits) ** self.tables)
@@ -58,18 +74,20 @@ class Hyperplanes:
 
 
 def near_duplicate_vectors(
-    embeddings: DataFrame, min_cosine: float = 0.98, planes: Hyperplanes = Hyperplanes(), block_rows: int = 128
+    embeddings: DataFrame, min_cosine: float = 0.98, planes: Hyperplanes | None = None, block_rows: int = 128
 ) -> DataFrame:
     """Link the rows of one ``label`` whose ``embedding`` has a cosine of ``min_cosine`` or more.
 
     Returns for every row its ``vec_id``, ``n_links`` (other rows linked directly), ``component_id`` (the least
-    id that links lead to) and ``kept`` (that is its own id).
+    id that links lead to) and ``kept`` (that is its own id). By default the ``planes`` are sized for the table and
+    the cosine, so that a link at the threshold is missed once in 10,000 times.
 
     A row links with nothing if its label is null or its vector is null, empty, zero or holds a null or
     non-finite number. Vectors of different lengths never link. Equal vectors, repeated rows included, are
     hashed once and all link with each other. A null id never names a component. Other columns are ignored,
     and an empty table gives no rows.
     """
+    planes = planes or Hyperplanes.sized_for(embeddings.count(), min_cosine)
     usable = """label IS NOT NULL AND exists(embedding, x -> x != 0)
         AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"""
     # Equal vectors share a 128-bit digest. Unusable ones get one that matches nothing and keeps them apart.

@@ -60,6 +60,20 @@ def test_a_link_at_the_threshold_is_rarely_missed():
     assert Hyperplanes().miss_probability(0.98) == pytest.approx(1e-4, rel=0.1)
 
 
+@pytest.mark.parametrize("min_cosine", [0.8, 0.9, 0.98, 1])
+@pytest.mark.parametrize("vectors", [0, 10**3, 10**7, 10**10])
+def test_recall_is_the_same_at_every_size_and_threshold(vectors, min_cosine):
+    planes = Hyperplanes.sized_for(vectors, min_cosine)
+    assert planes.miss_probability(min_cosine) <= 1e-4 and 2**planes.bits > 16 * vectors
+
+
+def test_a_lower_threshold_loses_no_links(spark):
+    arc = [[math.cos(step * 0.64), math.sin(step * 0.64)] for step in range(9)]
+    table = spark.createDataFrame(pa.table([list(range(9)), arc, [0] * 9], schema=SCHEMA))
+    found = sorted(near_duplicate_vectors(table, min_cosine=0.8).collect())
+    assert [(row.n_links, row.component_id) for row in found] == [(1, 0), *[(2, 0)] * 7, (1, 0)]
+
+
 def test_empty_tables_and_rows_without_an_id(spark):
     assert near_duplicate_vectors(spark.createDataFrame(SCHEMA.empty_table())).isEmpty()
     table = spark.createDataFrame(pa.table([[None, 4], [[1, 0], [2, 0]], [0, 0]], schema=SCHEMA))
