@@ -25,6 +25,7 @@ from doordrop.sources.scratch import materialize
 
 _BITS = 64
 _SEED = 42
+_MIN_CHAIN_LENGTH = 3
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -68,6 +69,13 @@ class Ring:
                     masks.append((start, sum(halves) - sum(halves[half] for half in left_out)))
         return masks
 
+    def chain_length_for(self, fingerprints: int) -> int:
+        """The shortest chain whose keys outnumber the ``fingerprints``, so that unrelated ones rarely meet."""
+        for length in range(_MIN_CHAIN_LENGTH, self.segments):
+            if all(1 << mask.bit_count() >= fingerprints for _, mask in self.bucket_masks(length)):
+                return length
+        return self.segments
+
     def verify(self, members: pa.Table, candidates: Iterable[Pairs]) -> Iterator[Pairs]:
         """Keep the pairs whose chains from their bucket's ``start`` stay within budget and that are close."""
         prints, starts = members["node"].to_numpy().view(np.uint64), members["start"].to_numpy()
@@ -89,13 +97,17 @@ class Ring:
 
 
 def near_duplicates(
-    documents: DataFrame, shingle_words: int = 4, max_distance: int = 4, chain_length: int = 3, block_rows: int = 512
+    documents: DataFrame,
+    shingle_words: int = 4,
+    max_distance: int = 4,
+    chain_length: int | None = None,
+    block_rows: int = 512,
 ) -> DataFrame:
     """For every row: ``doc_id``, its ``fingerprint`` in hex, and ``component_id``, the least id it is linked to.
 
     Two settings change the cost and never the result. ``chain_length`` segments make a bucket key: at
-    distance 4, chains of 3, 4 and 5 give a fingerprint 25, 70 and 210 keys of about 26, 32 and 38 bits, so
-    raise it once the fingerprints outnumber the possible keys. ``block_rows`` bounds a task's share of a bucket.
+    distance 4, chains of 3, 4 and 5 give a fingerprint 25, 70 and 210 keys of about 26, 32 and 38 bits. By
+    default it grows with the number of documents. ``block_rows`` bounds a task's share of a bucket.
 
     Texts of any length are hashed whole. Null and blank ones have fingerprint 0 and link like any other, and a
     bit whose vote is tied is 0. Copies are compared once, as one fingerprint, and repeated rows each get their
@@ -105,6 +117,7 @@ def near_duplicates(
     prints = materialize(texts.mapInArrow(partial(_fingerprint_batches, shingle_words), "doc_id long, node long"))
     nodes = summarize(prints, ["node"], first_id="min(doc_id)", copies="count(*)")
     ring = Ring(max_distance)
+    chain_length = chain_length or ring.chain_length_for(prints.count())
     keys = array(
         struct(start=str(start), mask=f"{np.uint64(mask).view(np.int64)}L")
         for start, mask in ring.bucket_masks(min(chain_length, ring.segments))

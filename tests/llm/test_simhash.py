@@ -24,7 +24,7 @@ def plain_fingerprint(text: str | None) -> int:
 
 
 @settings(database=None, deadline=None, max_examples=400)
-@given(st.integers(0, 6), st.integers(1, 4), st.sets(st.integers(0, 63), max_size=8))
+@given(st.integers(0, 6), st.integers(1, 5), st.sets(st.integers(0, 63), max_size=8))
 def test_the_ring_passes_exactly_the_close_pairs(distance, length, flipped):
     ring, difference = Ring(distance), sum(1 << bit for bit in flipped)
     prints = np.array([12345, 12345 ^ difference], np.uint64).view(np.int64)
@@ -34,7 +34,12 @@ def test_the_ring_passes_exactly_the_close_pairs(distance, length, flipped):
     assert any(map(len, links)) == (len(flipped) <= distance)
 
 
-@pytest.mark.parametrize("options", [{}, {"chain_length": 1, "block_rows": 5}])
+def test_chains_grow_with_the_corpus():
+    assert [Ring(4).chain_length_for(count) for count in (0, 10**7, 10**9, 10**11)] == [3, 3, 4, 5]
+    assert Ring(0).chain_length_for(10**11) == 1
+
+
+@pytest.mark.parametrize("options", [{}, {"chain_length": 1, "block_rows": 5}, {"chain_length": 5}])
 def test_groups_match_comparing_every_pair(spark, options):
     chance = random.Random(0)
     drifting, texts = prose(chance, 500).split(), [*ODD_TEXTS, "One two", "ONE  two", "Één", "één"]
