@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from doordrop.functions.sql import array, summarize
+from doordrop.llm.frames import attach
 from doordrop.sources.scratch import materialize
 
 _BYTE_CLASSES = {
@@ -132,7 +133,8 @@ def fit_quality_model(
     centre, spread = _moments(statistics)
     features = FourierFeatures.draw(centre, bandwidth * spread, feature_count, seed)
     verdicts = labels.selectExpr("doc_id", "double(quality) AS quality").where("quality IN (0, 1)")
-    labelled = statistics.join(summarize(verdicts, ["doc_id"], quality="avg(quality)"), "doc_id")
+    verdicts = materialize(summarize(verdicts, ["doc_id"], quality="avg(quality)"))
+    labelled = attach(statistics, verdicts, "doc_id", "inner", spread_by="statistics")
     count, base_rate = labelled.selectExpr("count(*)", "avg(quality)").first()
     if not count:
         return QualityModel(features, np.zeros(len(features)), np.zeros(1), np.full(1, 0.5))
