@@ -25,7 +25,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     Null and empty texts go. Repeated rows stay or go together, and nulls in other columns don't matter.
     """
-    rows, restore = set_aside(docs, doc_id="doc_id", text="text")
+    rows, restore = set_aside(docs, doc_id="doc_id", text="text", lang="lang")
     return restore(jobs.with_quality_verdicts(rows, sf_dir).where("kept"))
 
 

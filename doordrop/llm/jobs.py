@@ -103,8 +103,8 @@ def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document, and say whether it is long, varied and trustworthy enough to keep."""
-    documents = read_texts(spark, data_dir, "documents").select("doc_id", "text")
-    return with_quality_verdicts(documents, data_dir).drop("text")
+    documents = read_texts(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    return with_quality_verdicts(documents, data_dir).drop("text", "lang")
 
 
 def group_similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

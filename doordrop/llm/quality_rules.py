@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doordrop.functions.sql import Sql, derive, derive_once, literal, struct, summarize
-from doordrop.llm.frames import bounded_sample, set_aside
+from doordrop.llm.frames import attach, bounded_sample, set_aside
 from doordrop.llm.text import let, sum_of, words
+from doordrop.sources.scratch import materialize
 
 _WINDOW = 3
 _MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -25,20 +26,25 @@ def fit_log_ratios(
     buckets: int = 1 << 16,
     pseudo_count: float = 8.0,
     max_trusted: int = 500_000,
+    stratum: Sql = "lang",
 ) -> list[float]:
     """For each hash bucket, the log of how much likelier its n-grams are in trusted text than in the corpus.
 
     ``trusted`` lists the ``doc_id`` of good documents; at most ``max_trusted`` of them are used. The raw
     model counts every document. It is scaled to the trusted model's size before both get ``pseudo_count``
     in each bucket, so that thin evidence gives a ratio near 0. Without trusted words, all ratios are 0.
+
+    The raw model is given the trusted text's mix of ``stratum`` values, null being one. Otherwise clean text
+    would look bad just for being in a language of which little is trusted.
     """
     ids = bounded_sample(trusted.select("doc_id").dropna().distinct(), "doc_id", max_trusted)
-    marked = documents.select("doc_id", "text").join(F.broadcast(derive(ids, trusted="true")), "doc_id", "left")
-    grams = _with_grams(marked).selectExpr("trusted", "explode(concat(singles, pairs)) AS gram")
+    texts = documents.selectExpr("doc_id", "text", f"xxhash64({stratum}) AS stratum")
+    marked = _with_weights(texts.join(F.broadcast(derive(ids, trusted="true")), "doc_id", "left"))
+    grams = _with_grams(marked).selectExpr("trusted", "weight", "explode(concat(singles, pairs)) AS gram")
     counts = summarize(
-        derive(grams, bucket=_bucket(buckets)), ["bucket"], raw="count(*)", target="count(trusted)"
+        derive(grams, bucket=_bucket(buckets)), ["bucket"], raw="sum(weight)", target="count(trusted)"
     ).collect()
-    scale = sum(row.target for row in counts) / max(sum(row.raw for row in counts), 1)
+    scale = sum(row.target for row in counts) / (math.fsum(row.raw for row in counts) or 1)
     ratios = [0.0] * buckets
     for bucket, raw, target in counts:
         ratios[bucket] = math.log((target + pseudo_count) / (raw * scale + pseudo_count))
@@ -88,6 +94,18 @@ def apply_quality_rules(
     )
 
 
+def _with_weights(marked: DataFrame) -> DataFrame:
+    """Add the ``weight`` of each ``stratum``: its share of the trusted text over its share of all text.
+
+    One without trusted text weighs 1.
+    """
+    size = "octet_length(text)"
+    strata = materialize(summarize(marked, ["stratum"], raw=f"sum({size})", target=f"sum(IF(trusted, {size}, 0))"))
+    overall = strata.selectExpr("coalesce(try_divide(sum(target), sum(raw)), 0D)").first()[0]
+    weights = strata.where("target > 0").selectExpr("stratum", f"target / raw / {literal(overall)} AS weight")
+    return derive(attach(marked, weights, "stratum", spread_by="doc_id"), weight="coalesce(weight, 1D)")
+
+
 def _with_grams(rows: DataFrame) -> DataFrame:
     """Add ``words``, their hashes as ``singles``, and as ``pairs`` the hash of each with its successor."""
     rows = derive_once(rows, "words", words("text"))

@@ -58,6 +58,22 @@ def test_text_unlike_the_trusted_is_rejected_whatever_its_length(spark):
     assert all(verdicts[text] for text in clean) and not any(verdicts[text] for text in (*junk, None))
 
 
+def test_a_language_of_which_little_is_trusted_keeps_its_clean_text(spark):
+    chance = random.Random(2)
+    texts = [prose(chance, 200) for _ in range(400)]
+    texts[200:] = [text.upper() for text in texts[200:]]
+    texts += [prose(chance, 200).replace(" ", "$$ ") for _ in range(20)]
+    corpus = documents(spark, texts, lang=["en"] * 200 + [None] * 200 + ["en", "unknown"] * 10)
+    trusted = spark.range(50, 220).toDF("doc_id")
+
+    def kept(**options: str) -> list[int]:
+        judged = apply_quality_rules(corpus, fit_log_ratios(corpus, trusted, **options))
+        return sorted(row.doc_id for row in judged.where("kept").collect())
+
+    assert kept() == list(range(400))
+    assert kept(stratum="0") == list(range(200))
+
+
 def test_without_evidence_the_ratios_are_zero(spark):
     corpus = documents(spark, ["some words"])
     assert fit_log_ratios(corpus, corpus.limit(0), buckets=4) == [0] * 4
