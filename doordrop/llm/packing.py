@@ -20,8 +20,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from doordrop.functions.sql import clamp, derive, summarize
 from doordrop.llm.cutting_stock import Configuration, plan_sequences
-from doordrop.llm.frames import set_aside
+from doordrop.llm.frames import attach, set_aside
 from doordrop.llm.tokenizing import Encoder
+from doordrop.operators.groups import max_group_rows
 from doordrop.sources.scratch import materialize
 
 SEQUENCE_LENGTH = 2048
@@ -55,10 +56,14 @@ def cut_pieces(
 def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
     """Add to rows with a ``doc_id``, ``piece`` and ``length`` their ``sequence_id`` and ``offset`` in it.
 
-    Sequences are numbered from 0 and filled without gaps. Pieces of equal length take their places in a fixed
-    order. Columns with these two names are replaced, and all others are passed on.
+    Sequences are numbered from 0 and filled without gaps. Pieces of equal length take their places by the hash of
+    ``doc_id`` and ``piece``. Where the id is null or repeated, the order in which they were stored decides, so a
+    retried task places them as before. Columns with these two names are replaced, and all others are passed on.
     """
-    rows, restore = set_aside(materialize(pieces), length="bigint(length)", draw="xxhash64(doc_id, piece)")
+    rows, restore = set_aside(
+        pieces, length="bigint(length)", name="xxhash64(doc_id, piece)", serial="monotonically_increasing_id()"
+    )
+    rows = materialize(rows)
     histogram = dict(rows.groupBy(F.expr(clamp("length", "0", str(capacity + 1)))).count().collect())
     if 0 in histogram or capacity + 1 in histogram:
         raise ValueError(f"Every piece must have a length from 1 to {capacity}.")
@@ -108,13 +113,18 @@ def _cut_batches(
 
 
 def _numbered(rows: DataFrame) -> DataFrame:
-    """Give the pieces of each length a ``number`` from 0. They are dealt into slices, so no task gets a length."""
+    """Give the pieces of each length a ``number`` from 0.
+
+    They are dealt into slices, so that no task gets a whole length, nor all pieces of a much repeated ``name``.
+    """
     slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = derive(rows, slice=f"pmod(draw, {slices})")
+    sizes = summarize(rows, ["name"], crowded=f"count(*) > {max_group_rows(rows.sparkSession)}")
+    marked = attach(rows, materialize(sizes.where("crowded")), "name", spread_by="serial")
+    dealt = derive(marked, slice=f"pmod(IF(crowded, xxhash64(serial), name), {slices})")
     offsets = summarize(dealt, ["length", "slice"], pieces="count(*)").selectExpr(
         "length", "slice", "sum(pieces) OVER (PARTITION BY length ORDER BY slice) - pieces AS before"
     )
-    place = "row_number() OVER (PARTITION BY length, slice ORDER BY draw)"
+    place = "row_number() OVER (PARTITION BY length, slice ORDER BY name, serial)"
     return derive(dealt.join(offsets, ["length", "slice"]), number=f"before + {place} - 1")
 
 

@@ -16,6 +16,7 @@ from doordrop.llm.cutting_stock import best_fit, most_valuable, plan_sequences,
 from doordrop.llm.jobs import TOKENIZER_FILE
 from doordrop.llm.packing import assemble_sequences, cut_pieces, place_pieces
 from doordrop.llm.tokenizing import Encoder
+from tests.helpers import SMALL_TASKS, session_with
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
 PARTS = [*" \n\t\r.,'!é1sT\N{NO-BREAK SPACE}\x85\x1f\N{GRINNING FACE}", "  ", "\n\n", "the", "'ll", "<|endoftext|>"]
@@ -90,6 +91,14 @@ def test_sequences_hold_exactly_the_documents(spark):
     assert max(lengths) == capacity and len(lengths) <= sum(lengths) / capacity + 2
 
 
+def test_pieces_of_one_much_repeated_id_are_spread_over_tasks(spark):
+    session = session_with(spark, SMALL_TASKS | {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    pieces = session.range(4000).selectExpr("bigint(NULL) AS doc_id", "0 AS piece", "16 AS length")
+    placed = place_pieces(pieces, 64).selectExpr("sequence_id", "offset", "spark_partition_id() AS task").collect()
+    assert sorted(row[:2] for row in placed) == [(place // 4, place % 4 * 16) for place in range(4000)]
+    assert max(Counter(row.task for row in placed).values()) < 2000
+
+
 def test_no_documents_and_overlong_pieces(spark):
     assert place_pieces(cut_pieces(documents(spark, []), tokenizer_file())).isEmpty()
     with pytest.raises(ValueError):
