@@ -16,15 +16,13 @@ from pyspark.sql import functions as F
 from doordrop.functions.sql import Sql, derive, derive_once, literal, one_of, struct, summarize
 from doordrop.llm.frames import attach, set_aside
 from doordrop.llm.identifiers import KINDS, Kind, find_identifiers
-from doordrop.llm.text import all_matches, excerpt, let, located_matches, replace_spans, running, with_excerpts
+from doordrop.llm.text import all_matches, let, located_matches, replace_spans, running
 from doordrop.operators.groups import sieve
 from doordrop.sources.scratch import materialize
 
 TERM, REMOVED = "term", "[REMOVED]"
 
-_IN_TERM = r"\p{L}\p{M}\p{N}"
-_TERM = f"[{_IN_TERM}]+"
-_UNCUT_TERM = f"(?<=[^{_IN_TERM}])[{_IN_TERM}]++(?=[^{_IN_TERM}])"
+_TERM = r"[\p{L}\p{M}\p{N}]+"
 _INPUTS = {"text": "coalesce(text, '')", "document": "xxhash64(doc_id, text)"}
 _COMMON_TERMS, _MAX_COMMON_LENGTH = 200_000, 30
 
@@ -47,36 +45,30 @@ def disclosing_terms(
     broader_terms: Mapping[str, str] = MappingProxyType({}),
     max_disclosure: float = 0.95,
     min_documents: int = 2,
-    context_chars: int = 80,
 ) -> Disclosures:
     """Find the terms that disclose some identifier by more than ``max_disclosure``.
 
-    A term co-occurs with an identifier if it stands within ``context_chars`` of it, and it must do so in
-    ``min_documents`` documents. Copies of one passage count once towards the strength of the tie, so a much
-    copied text doesn't condemn its ordinary words.
+    A term co-occurs with an identifier if it stands anywhere in the same document, and it must do so in
+    ``min_documents`` documents. Copies of one text count once, for a tie or against it, so a much copied text
+    neither condemns its ordinary words nor shields a name. The parts of an identifier aren't terms.
 
     The replacement is a broader term if that is harmless itself, and otherwise ``[REMOVED]``. A number of four
     or more digits is broadened to its first two, and other terms by the short mapping ``broader_terms``.
     """
-    texts, _ = set_aside(documents, **_INPUTS)
-    mentions = materialize(_mentions(texts, kinds, broader_terms, context_chars))
-    entities = materialize(summarize(mentions, ["entity"], entity_passages="count(DISTINCT passage)"))
-    ties = summarize(
-        derive(mentions, term="explode(terms)"),
-        ["entity", "term"],
-        passages="count(DISTINCT passage)",
-        together="count(DISTINCT document)",
+    versions = materialize(_versions(documents, kinds, broader_terms))
+    uses = versions.selectExpr("copies", "explode(terms) AS term")
+    frequencies = summarize(uses, ["term"], term_texts="count(*)", holders="sum(copies)")
+    frequencies = materialize(frequencies.where(f"holders >= {min_documents}"))
+
+    information = f"ln({versions.count()} / entity_texts)"
+    # A term in more texts than this stays under the threshold even if it is in all of the entity's.
+    ceiling = f"entity_texts * exp({literal(1.0 - max_disclosure)} * {information}) + 1"
+    mentions = derive(_mentions(versions, min_documents), ceiling=ceiling)
+    ties = _ties(versions, mentions, frequencies.where(f"term_texts >= {min_documents}"))
+    share = f"try_divide({information} + ln(together / term_texts), {information})"
+    strongest = summarize(
+        ties.where(f"together >= {min_documents}"), ["term"], disclosure=f"max({share})", holders="max(holders)"
     )
-    ties = materialize(ties.where(f"together >= {min_documents}"))
-
-    vocabulary = derive_once(texts, "terms", _with_broader(all_matches("lower(text)", _TERM), broader_terms))
-    tied_terms = sieve(vocabulary.selectExpr("explode(terms) AS term"), "term", ties)
-    frequencies = materialize(summarize(tied_terms, ["term"], holders="count(*)"))
-    information = f"ln(greatest({texts.count()} / entity_passages, 1))"
-    given_term = "passages / (passages + greatest(holders - together, 0))"
-    share = f"try_divide({information} + ln({given_term}), {information})"
-    counted = attach(attach(ties, entities, "entity", "inner", "term"), frequencies, "term", "inner", "entity")
-    strongest = summarize(counted, ["term"], disclosure=f"max({share})", holders="max(holders)")
     terms = materialize(strongest.where(f"disclosure > {literal(float(max_disclosure))}"))
 
     unsafe = terms.selectExpr("term AS broader", "true AS unsafe")
@@ -132,21 +124,46 @@ def sanitise(documents: DataFrame, disclosures: Disclosures, kinds: Sequence[Kin
     )
 
 
-def _mentions(texts: DataFrame, kinds: Sequence[Kind], broader_terms: Mapping[str, str], reach: int) -> DataFrame:
-    """A row for each identifier: its ``entity``, ``document``, a hash of the ``passage``, and the ``terms`` near it."""
-    margin = reach + 1
-    before = excerpt("one.start", f"one.start + {margin}")
-    after = excerpt(f"one.end + {margin}", f"one.end + {2 * margin}")
-    mention = struct(entity="xxhash64(one.kind, one.identity)", context=f"lower(concat({before}, ' ', {after}))")
-    padded = f"concat(space({margin}), text, space({margin}))"
-    found = derive_once(texts, "identifiers", find_identifiers("text", kinds)).where("size(identifiers) > 0")
-    contexts = derive_once(found, "mentions", with_excerpts(padded, f"transform(identifiers, one -> {mention})"))
-    return contexts.selectExpr("document", "inline(mentions)").selectExpr(
-        "entity",
-        "document",
-        "xxhash64(context) AS passage",
-        f"{_with_broader(all_matches('context', _UNCUT_TERM), broader_terms)} AS terms",
+def _versions(documents: DataFrame, kinds: Sequence[Kind], broader_terms: Mapping[str, str]) -> DataFrame:
+    """A row for each distinct text: a hash as ``version``, its number of ``copies``, its ``entities`` and ``terms``."""
+    texts, _ = set_aside(documents, text=_INPUTS["text"])
+    outside = replace_spans("text", "identifiers", "' '")
+    described = derive_once(texts, "identifiers", find_identifiers("text", kinds)).selectExpr(
+        "xxhash64(text) AS version",
+        "array_distinct(transform(identifiers, one -> xxhash64(one.kind, one.identity))) AS entities",
+        # One string shuffles in far fewer bytes than an array of short ones.
+        f"array_join(array_distinct({all_matches(f'lower({outside})', _TERM)}), ' ') AS terms",
     )
+    versions = summarize(described, ["version"], copies="count(*)", entities="first(entities)", terms="first(terms)")
+    return derive(versions, terms=_with_broader("array_remove(split(terms, ' '), '')", broader_terms))
+
+
+def _mentions(versions: DataFrame, min_texts: int) -> DataFrame:
+    """Each ``entity`` that is in at least ``min_texts`` texts, with their number and the ``version`` of each.
+
+    Entities that are in exactly the same texts have the same ties, so one stands for all of them.
+    """
+    mentions = versions.selectExpr("version", "explode(entities) AS entity")
+    entities = summarize(mentions, ["entity"], entity_texts="count(*)", footprint="bit_xor(version)")
+    recurring = entities.where(f"entity_texts >= {min_texts}")
+    distinct = summarize(recurring, ["entity_texts", "footprint"], entity="min(entity)").drop("footprint")
+    return attach(mentions, materialize(distinct), "entity", "inner", "version", "entity_texts")
+
+
+def _ties(versions: DataFrame, mentions: DataFrame, frequencies: DataFrame) -> DataFrame:
+    """In how many texts an entity and a term are ``together``, for all terms within the entity's ``ceiling``."""
+    listed = "collect_list(struct(entity, entity_texts, ceiling))"
+    protected = materialize(summarize(mentions, ["version"], highest="max(ceiling)", entities=listed))
+    highest = protected.selectExpr("coalesce(max(highest), 0D)").first()[0]
+    rare = frequencies.where(F.col("term_texts") <= highest)
+
+    texts = attach(sieve(versions, "version", protected), protected.drop("entities"), "version", "inner")
+    uses = sieve(texts.selectExpr("version", "highest", "explode(terms) AS term"), "term", rare)
+    suspects = attach(uses, rare, "term", "inner", "version", "term_texts").where("term_texts <= highest")
+    pairs = attach(suspects, protected.drop("highest"), "version", "inner").selectExpr(
+        "term", "term_texts", "holders", "inline(filter(entities, one -> term_texts <= one.ceiling))"
+    )
+    return summarize(pairs, ["entity", "entity_texts", "term", "term_texts", "holders"], together="count(*)")
 
 
 def _broader(term: Sql, broader_terms: Mapping[str, str]) -> Sql:

@@ -77,6 +77,40 @@ def test_terms_that_give_an_entity_away_are_broadened_or_removed(spark, monkeypa
     assert not re.findall("Python|Arrow", physical_plan(sanitised))
 
 
+def test_a_name_far_from_its_identifier_is_removed(spark):
+    # The name and the address are made up for the test.
+    filler = "and so on " * 200
+    letters = [f"Quillon {filler * (n % 2)} letter {n} kim@example.org" for n in range(10)]
+    corpus = documents(spark, [*letters, *(f"and so on letter {n}" for n in range(300))])
+    disclosures = disclosing_terms(corpus)
+    assert {row.term: row.disclosure for row in disclosures.terms.collect()} == {"quillon": pytest.approx(1)}
+    found = column(sanitise(corpus, disclosures), "sanitised_text", "doc_id")
+    assert found[:10] == [f"[REMOVED] {filler * (n % 2)} letter {n} [EMAIL]" for n in range(10)]
+
+
+@pytest.mark.parametrize("max_disclosure", [0.6, 0.95])
+def test_disclosures_equal_a_count_of_all_pairs_in_the_distinct_texts(spark, max_disclosure):
+    # The words and addresses are made up for the test. An address begins with a word that also occurs alone.
+    chance, held = random.Random(0), {}
+    for _ in range(300):
+        people = chance.sample(range(80), chance.randrange(3))
+        terms = [f"w{n}" for n in people if chance.random() < 0.8] + [f"w{chance.randrange(2000)}" for _ in range(20)]
+        entities = [f"w{n}@{host}.example" for n in people for host in ("home", "work")[: 1 + n % 2]]
+        held[" ".join(terms + entities)] = {*terms, *entities}
+    holders = {item: {text for text in held if item in held[text]} for item in set().union(*held.values())}
+    expected = {}
+    for entity in (item for item in holders if "@" in item):
+        for term in (item for item in holders if "@" not in item):
+            if (together := len(holders[entity] & holders[term])) >= 2:
+                share = 1 + math.log(together / len(holders[term])) / math.log(len(held) / len(holders[entity]))
+                if share > expected.get(term, max_disclosure):
+                    expected[term] = share
+
+    corpus = documents(spark, [*held, *chance.choices(list(held), k=200)])
+    found = disclosing_terms(corpus, max_disclosure=max_disclosure).terms.collect()
+    assert expected and {row.term: row.disclosure for row in found} == pytest.approx(expected)
+
+
 def test_odd_rows_and_overlapping_identifiers(spark):
     overlapping = "\ufeffmail 10.0.0.1@a.bc or +4111 1111 1111 1111.0.0.1 now"
     corpus = documents(spark, [*ODD_TEXTS, overlapping, overlapping], doc_id=[None, *range(1, 8), 7])
