@@ -70,6 +70,7 @@ class Page:
     def __init__(self, html: str, site: int | None = None):
         self.elements = [Element("")]
         self._site = site
+        self._language = ""
         self._blocks: list[tuple[Element, str, bool]] = []
         self._open: list[tuple[str, Element]] = [("", self.elements[0])]
         self._open_count: Counter[str] = Counter()
@@ -125,6 +126,10 @@ class Page:
         """A hash that pages share if they differ only in markup and declared furniture."""
         return _digest(self.main_text())
 
+    def language_digest(self) -> int | None:
+        """A hash that a site's pages share if they declare the same language."""
+        return _digest(f"{self._site} {self._language}") if self._language else None
+
     def _add_text(self, text: str) -> None:
         self._run.append(unescape(text))
         if self._open_count["a"]:
@@ -140,6 +145,9 @@ class Page:
                 self._end(innermost)
         elif tag == "br":
             self._run.append(" ")
+        if tag == "html" and not self._language:
+            declared = dict(_ATTRIBUTE.findall(attributes.lower())).get("lang", "")
+            self._language = re.split("[-_]", declared.strip("\"' "))[0]
         if tag in _VOID or attributes.endswith((" /", '"/', "'/")) or attributes == "/":
             return
         element = self._open[-1][1]

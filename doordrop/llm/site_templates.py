@@ -1,8 +1,8 @@
 """The main text of web pages, by removing what their site repeats.
 
-One pass hashes every element's subtree, and Spark counts the hashes per host. A second pass deletes the
-subtrees that recur, along with what the markup itself declares to be furniture. Parsing twice is cheaper
-than storing and shuffling parsed pages.
+One pass hashes every element's subtree, and Spark counts the hashes per host and per section of it. A second
+pass deletes the subtrees that recur, along with what the markup itself declares to be furniture. Parsing twice
+is cheaper than storing and shuffling parsed pages.
 """
 
 from collections.abc import Iterable, Iterator
@@ -12,14 +12,20 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from doordrop.functions.sql import derive, summarize
+from doordrop.functions.sql import array, derive, literal, summarize
 from doordrop.llm.frames import attach
 from doordrop.llm.html_blocks import Page
-from doordrop.llm.url_filter import site_of
+from doordrop.llm.url_filter import path_of, site_of
+from doordrop.operators.groups import sieve
 from doordrop.sources.scratch import materialize
 
 _DIGESTS = pa.list_(pa.int64())
-_OUTLINE = pa.schema([("version", pa.int64()), ("content", _DIGESTS), ("layout", _DIGESTS)])
+_OUTLINE = pa.schema([("version", pa.int64()), ("content", _DIGESTS), ("layout", _DIGESTS), ("sections", _DIGESTS)])
+# A path's first folder, and the one below a language's folder.
+_FOLDERS = ("^(/[^/]+)/[^/]", "(?i)^(/[a-z]{2}(?:[-_][a-z]{2,4})?/[^/]+)/[^/]")
+# Chernoff's bound on the chance of so many holders, if each version held the subtree at the given rate.
+_COINCIDENCE = """IF(holders <= rate * versions, 1D, exp(holders * ln(rate * versions / holders)
+    + coalesce((versions - holders) * ln(try_divide((1 - rate) * versions, versions - holders)), 0D)))"""
 
 
 def extract_main_text(
@@ -28,6 +34,7 @@ def extract_main_text(
     layout_share: float = 0.01,
     content_share: float = 0.8,
     max_broadcast_subtrees: int = 1_000_000,
+    max_coincidence: float = 0.001,
 ) -> DataFrame:
     """For every row: ``page_id``, ``url``, the ``text`` of its ``html``, ``n_chars`` and ``n_template_subtrees``.
 
@@ -35,26 +42,37 @@ def extract_main_text(
     Articles quote each other, so paragraphs and anything within an article need ``content_share`` instead.
     Pages with the same text count as one, so copies and repeated rows never erase each other.
 
+    The same rule holds within each section of a host, for what stands under ``min_pages`` different URLs there.
+    A section is a declared language, a first folder of the path, or a folder below a language's, as ``/en/sport``.
+    The few pages of a small section may share a popular paragraph by luck, so the chance of that, at the
+    paragraph's rate on the whole host, must be under ``max_coincidence``.
+
     Up to ``max_broadcast_subtrees`` template hashes are sent to every task. Beyond that each page is joined
     with its own, which gives the same result. Either way no task gathers a host.
 
     A null or empty page gives an empty text, and a long or deeply nested one is read whole. Pages without a host
     have no template. Other columns are ignored, and an empty table gives no rows.
     """
+    folders = array(f"regexp_extract({path_of('url')}, {literal(pattern)})" for pattern in _FOLDERS)
     rows = pages.selectExpr(
         "bigint(page_id) AS page_id",
         "string(url) AS url",
         "binary(coalesce(html, '')) AS html",
         "xxhash64(page_id, url) AS page",
         f"IF({site_of('url')} = '', NULL, xxhash64({site_of('url')})) AS site",
+        f"transform(array_remove({folders}, ''), folder -> xxhash64({site_of('url')}, folder)) AS folders",
     )
     outlines = materialize(
         rows.where("site IS NOT NULL")
-        .select("page", "site", "html")
-        .mapInArrow(_outline, "version long, content array<long>, layout array<long>, page long, site long")
+        .selectExpr("page", "site", "html", "folders", "xxhash64(url) AS address")
+        .mapInArrow(
+            _outline,
+            "version long, content array<long>, layout array<long>, sections array<long>, "
+            "page long, site long, address long",
+        )
     )
     subtrees = derive(outlines, in_content="size(content)").selectExpr(
-        "page", "site", "version", "in_content", "posexplode(concat(content, layout)) AS (place, digest)"
+        "* EXCEPT (content, layout)", "posexplode(concat(content, layout)) AS (place, digest)"
     )
     counts = summarize(
         subtrees, ["site", "digest"], holders="count(DISTINCT version)", is_content="bool_or(place < in_content)"
@@ -62,14 +80,31 @@ def extract_main_text(
     sizes = materialize(summarize(outlines, ["site"], versions="count(DISTINCT version)"))
     recurring = attach(counts.where(f"holders >= {min_pages}"), sizes, "site", "inner", "digest", "versions")
     frequent = f"holders >= versions * IF(is_content, {content_share}, {layout_share})"
-    template = materialize(recurring.where(frequent).select("digest"))
+    recurring = materialize(recurring.selectExpr("digest", "holders / versions AS rate", f"{frequent} AS on_host"))
+
+    # What recurs in a section recurs on its host, so only those subtrees are counted again.
+    undecided = recurring.where("NOT on_host").select("digest", "rate")
+    placed = derive(sieve(subtrees, "digest", undecided), section="explode(sections)")
+    local_counts = summarize(
+        placed,
+        ["section", "digest"],
+        holders="count(DISTINCT version)",
+        addresses="count(DISTINCT address)",
+        is_content="bool_or(place < in_content)",
+    ).where(f"least(holders, addresses) >= {min_pages}")
+    members = derive(outlines, section="explode(sections)")
+    local_sizes = materialize(summarize(members, ["section"], versions="count(DISTINCT version)"))
+    sized = attach(local_counts, local_sizes, "section", "inner", "digest", "versions").where(frequent)
+    local = attach(sized, undecided, "digest", "inner", "section").where(f"{_COINCIDENCE} < {max_coincidence}")
+    template = materialize(recurring.where("on_host").select("digest").union(local.selectExpr("digest ^ section")))
 
     if template.count() <= max_broadcast_subtrees:
         shared = frozenset(template.toArrow()["digest"].to_pylist())
         rows = derive(rows, own_template="CAST(NULL AS array<long>)")
     else:
         shared = frozenset()
-        own = summarize(subtrees.join(template, "digest", "semi"), ["page"], own_template="collect_set(digest)")
+        held = subtrees.select("page", "digest").union(placed.selectExpr("page", "digest ^ section"))
+        own = summarize(held.join(template, "digest", "semi"), ["page"], own_template="collect_set(digest)")
         rows = rows.join(own, "page", "left")
     texts = rows.mapInArrow(
         partial(_extract, pages.sparkSession.sparkContext.broadcast(shared)),
@@ -78,33 +113,39 @@ def extract_main_text(
     return texts.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars", "n_template_subtrees")
 
 
-def _read(batch: pa.RecordBatch) -> Iterator[Page]:
-    for html, site in zip(batch["html"], batch["site"].to_pylist(), strict=True):
-        yield Page(html.as_py().decode(errors="replace"), site)
+def _read(batch: pa.RecordBatch) -> Iterator[tuple[Page, list[int]]]:
+    """Each page, and the hashes of the sections that it is in."""
+    for html, site, folders in zip(batch["html"], batch["site"].to_pylist(), batch["folders"].to_pylist(), strict=True):
+        page = Page(html.as_py().decode(errors="replace"), site)
+        yield page, [section for section in (*folders, page.language_digest()) if section is not None]
 
 
 def _outline(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each page's subtree digests, and as ``version`` a hash of its text."""
+    """Each page's subtree digests and sections, and as ``version`` a hash of its text."""
     for batch in batches:
         outlines = []
-        for page in _read(batch):
+        for page, sections in _read(batch):
             subtrees = page.subtrees()
             outlines.append(
                 {
                     "version": page.text_digest(),
                     "content": [digest for digest, is_content in subtrees.items() if is_content],
                     "layout": [digest for digest, is_content in subtrees.items() if not is_content],
+                    "sections": sections,
                 }
             )
         described = pa.RecordBatch.from_pylist(outlines, _OUTLINE)
-        yield described.append_column("page", batch["page"]).append_column("site", batch["site"])
+        for name in ("page", "site", "address"):
+            described = described.append_column(name, batch[name])
+        yield described
 
 
 def _extract(shared: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts, removed = [], []
-        for page, own in zip(_read(batch), batch["own_template"], strict=True):
-            template = shared.value.intersection(subtrees := page.subtrees()) | subtrees.keys() & (own.as_py() or ())
+        for (page, sections), own in zip(_read(batch), batch["own_template"], strict=True):
+            keys = {digest ^ section: digest for digest in page.subtrees() for section in (0, *sections)}
+            template = {keys[key] for key in shared.value.intersection(keys) | keys.keys() & (own.as_py() or ())}
             texts.append(page.main_text(template))
             removed.append(len(template))
         extracted = batch.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))

@@ -69,6 +69,21 @@ def test_what_a_site_repeats_is_deleted_on_that_site_only(spark, max_broadcast_s
     assert found[0]["n_template_subtrees"] == 4
 
 
+@pytest.mark.parametrize("max_broadcast_subtrees", [1000, 0])
+def test_what_a_section_or_language_repeats_is_deleted_there_only(spark, max_broadcast_subtrees):
+    notices = {("sport/", "en"): "Bet wisely", ("en/money/", "en"): "No advice", ("", "de-AT"): "Ohne Gewähr"}
+    given = [(f"en/world/{n}", "en", f"World {n}", "") for n in range(20)]
+    given += [(f"{at}{n}", lang, f"Story {at}{n}", notice) for (at, lang), notice in notices.items() for n in range(4)]
+    given += [("en/world/quote", "en", "They say<p>Bet wisely", "")]
+    given += [("blog/only", "fr", f"Un seul texte<p>Version {n}", "") for n in range(3)]
+    pages = [
+        (n, f"https://news.example/{path}", f'<html lang="{lang}"><article><p>{story}<p>{notice}</article>')
+        for n, (path, lang, story, notice) in enumerate(given)
+    ]
+    found = extract_main_text(spark.createDataFrame(pages, SCHEMA), max_broadcast_subtrees=max_broadcast_subtrees)
+    assert [row["text"] for row in rows(found, "page_id")] == [story.replace("<p>", " ") for _, _, story, _ in given]
+
+
 def test_empty_tables_and_null_rows(spark):
     assert extract_main_text(spark.createDataFrame([], SCHEMA)).isEmpty()
     assert extract_main_text(spark.createDataFrame([(None,) * 3], SCHEMA)).collect() == [(None, None, "", 0, 0)]
