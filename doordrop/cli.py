@@ -29,6 +29,8 @@ _OPTIONS = {
     "known_scores": (str, "Parquet table of the scores to explain"),
     "upload_id": (int, "the upload to look up"),
     "store": (str, "name of a store, such as runs"),
+    "run_store": (str, "folder of a run store to take the saved runs from"),
+    "upload_ids": (lambda listed: list(map(int, listed.split(","))), "the runs to deliver, separated by commas"),
     "original_store": (str, "folder of the run store with the original side of each pair"),
     "current_store": (str, "folder of the run store with the current side; by default the same"),
     "table": (str, "name of one of its tables"),

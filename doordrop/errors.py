@@ -21,6 +21,24 @@ class ErrorCode(StrEnum):
     ROI_MERGE_FAILED = "ROI_MERGE_FAILED"
 
 
+# What a client is told with each code.
+ERROR_MESSAGES = {
+    ErrorCode.WORKER_ERROR: "The job spec isn't a JSON object.",
+    ErrorCode.UNKNOWN_CATEGORY: "The business category isn't known.",
+    ErrorCode.FILE_NOT_FOUND: "The uploaded file is missing.",
+    ErrorCode.UNSUPPORTED_FILE: "The file is neither CSV nor XLSX.",
+    ErrorCode.UNREADABLE_FILE: "The file is damaged or has no header.",
+    ErrorCode.MISSING_COLUMNS: "The report lacks columns that its category and preset need.",
+    ErrorCode.WEIGHTS_REQUIRED: "The job spec gives no weights.",
+    ErrorCode.WEIGHTS_SUM: "The weights don't add up to 1.",
+    ErrorCode.NO_SCORABLE_WEIGHTS: "No weight is on anything that the report has.",
+    ErrorCode.ROI_NO_PARENT: "The job doesn't say which report was mailed from.",
+    ErrorCode.RANKED_NOT_FOUND: "The report has no saved ranking.",
+    ErrorCode.RUN_PARTS_NOT_FOUND: "Part of the report's saved run is missing.",
+    ErrorCode.ROI_MERGE_FAILED: "The campaign file or its report lacks a column that joining them needs.",
+}
+
+
 class JobError(Exception):
     """A request that cannot be served, with the code that says why."""
 

@@ -5,7 +5,7 @@ the JVM, which adds up to seconds for such a plan, whereas a formula given as te
 """
 
 from collections.abc import Iterable, Mapping
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +29,8 @@ def literal(value: object) -> Sql:
             return str(value)
         case datetime():
             return f"TIMESTAMP_NTZ '{value:%Y-%m-%d %H:%M:%S.%f}'"
+        case date():
+            return f"DATE '{value.isoformat()}'"
         case dict():
             return f"map({', '.join(literal(part) for item in value.items() for part in item)})"
         case list() | tuple():
@@ -69,6 +71,12 @@ def one_of(value: Sql, choices: Iterable[str]) -> Sql:
     return f"coalesce({value} IN ({listed}), false)" if listed else "false"
 
 
+def is_in(column: str, values: Iterable[object]) -> Sql:
+    """A filter for some constants, in the form that Spark hands down to a scan."""
+    listed = ", ".join(map(literal, sorted(values)))
+    return f"{column} IN ({listed})" if listed else "false"
+
+
 def clamp(value: Sql, low: Sql, high: Sql) -> Sql:
     """``value`` limited to a range. A null bound is off, and a null value gives a bound."""
     return f"least(greatest({value}, {low}), {high})"

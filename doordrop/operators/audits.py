@@ -2,75 +2,84 @@
 
 from pyspark.sql import DataFrame
 
-from doordrop.functions.sql import EPSILON, Sql, array, clamp, derive, literal, struct, summarize
+from doordrop.functions.sql import array, literal, struct, summarize
 from doordrop.operators.groups import PerGroup
+from doordrop.operators.joins import gather
+from doordrop.operators.scaling import CLIPPED_CELLS, is_clipped
 from doordrop.operators.scoring import with_terms
 from doordrop.schema import HEADINGS, SCALABLE
 
 PREVIEW_LENGTH = 10
-AUDIT_COLUMNS = ("geocode", *SCALABLE, "fences")
-
-
-def _per_column(**fields: str) -> Sql:
-    """A generator of one row per scalable column. In ``fields``, ``{}`` stands for the column."""
-    rows = (
-        struct(
-            heading=literal(HEADINGS[column]),
-            lower_fence=f"fences.{column}[0]",
-            upper_fence=f"fences.{column}[1]",
-            **{name: template.format(column) for name, template in fields.items()},
-        )
-        for column in SCALABLE
-    )
-    return f"inline({array(rows)})"
+AUDIT_COLUMNS = ("geocode", "clipped")
+# Aggregates over the routes of a run that still have their ``fences``.
+CLIPPED_COUNTS = {f"{column}_clipped": f"count_if({is_clipped(column)})" for column in SCALABLE}
 
 
 def fenced_routes(route_rows: DataFrame, runs: DataFrame) -> DataFrame:
-    """The ``AUDIT_COLUMNS`` of the routes of planned runs, for an audit that needs no scores."""
+    """The routes of planned runs with their ``fences`` and ``AUDIT_COLUMNS``, for an audit that needs no scores."""
 
     def finish(routes: DataFrame, _: PerGroup) -> DataFrame:
-        return routes.selectExpr("upload_id", "row_no", "route.geocode", *SCALABLE, "fences")
+        return routes.selectExpr(
+            "upload_id", "row_no", "route.geocode", *SCALABLE, "fences", f"{CLIPPED_CELLS} AS clipped"
+        )
 
     return with_terms(route_rows, runs, finish, ["geocode"], fenced=True)
 
 
 def audit_details(routes: DataFrame) -> DataFrame:
     """One row per clipped cell of routes that have the ``AUDIT_COLUMNS``."""
-    return (
-        routes.selectExpr("upload_id", "row_no", "geocode", _per_column(original_value="double({})"))
-        .where(f"original_value < lower_fence - {EPSILON} OR original_value > upper_fence + {EPSILON}")
-        .selectExpr(
-            "upload_id",
-            "heading",
-            "row_no",
-            "geocode",
-            "original_value",
-            f"{clamp('original_value', 'lower_fence', 'upper_fence')} AS clipped_value",
-        )
-    )
+    cells = routes.selectExpr("upload_id", "row_no", "geocode", "inline(clipped)")
+    return cells.select("upload_id", "heading", "row_no", "geocode", "original_value", "clipped_value")
 
 
-def audit_summary(details: DataFrame, runs: DataFrame) -> DataFrame:
-    """One row per scaled column of runs with ``fences``: these, the clipped count and the first geocodes."""
-    column = ["upload_id", "heading"]
+def audit_previews(details: DataFrame) -> DataFrame:
+    """Per run and column with clipped cells, the ``preview`` of their first geocodes."""
     # Spark applies a limit on row_number before the shuffle, so no task gets a column's outliers.
-    first = derive(details, place="row_number() OVER (PARTITION BY upload_id, heading ORDER BY row_no)")
-    previews = summarize(
+    first = details.selectExpr("*", "row_number() OVER (PARTITION BY upload_id, heading ORDER BY row_no) AS place")
+    return summarize(
         first.where(f"place <= {PREVIEW_LENGTH}"),
-        column,
+        ["upload_id", "heading"],
         preview="array_join(sort_array(collect_list(struct(place, geocode))).geocode, ', ')",
     )
+
+
+def audited_runs(runs: DataFrame, fenced: DataFrame) -> DataFrame:
+    """What :func:`audit_summary` needs to know of planned runs, from their :func:`fenced_routes`."""
+    return gather(
+        "upload_id",
+        settings=runs.select("upload_id", "scaled"),
+        totals=summarize(fenced, ["upload_id"], fences="first(fences)", **CLIPPED_COUNTS),
+        previews=audit_previews(audit_details(fenced)),
+    ).selectExpr(
+        "upload_id",
+        "settings[0].scaled AS scaled",
+        "get(totals, 0).fences AS fences",
+        "get(totals, 0) AS clipped_counts",
+        "previews",
+    )
+
+
+def audit_summary(runs: DataFrame) -> DataFrame:
+    """One row per scaled column of audited runs: its fences, the clipped count and the first geocodes."""
+    columns = array(
+        struct(
+            heading=literal(HEADINGS[column]),
+            lower_fence=f"fences.{column}[0]",
+            upper_fence=f"fences.{column}[1]",
+            clipped_count=f"coalesce(clipped_counts.{column}_clipped, 0)",
+        )
+        for column in SCALABLE
+    )
     return (
-        runs.selectExpr("upload_id", "scaled", _per_column())
+        runs.selectExpr("upload_id", "scaled", "previews", f"inline({columns})")
         .where("array_contains(scaled, heading)")
-        .join(summarize(details, column, clipped_count="count(*)"), column, "left")
-        .join(previews, column, "left")
         .selectExpr(
-            *column,
-            "clipped_count IS NOT NULL AS has_outliers",
+            "upload_id",
+            "heading",
+            "clipped_count > 0 AS has_outliers",
             "lower_fence",
             "upper_fence",
-            "coalesce(clipped_count, 0) AS clipped_count",
-            "coalesce(preview, '') AS preview",
+            "clipped_count",
+            "coalesce(map_from_entries(previews)[heading], '') AS preview",
         )
     )

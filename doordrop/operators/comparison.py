@@ -88,14 +88,20 @@ def named_uploads(pairs: DataFrame) -> DataFrame:
     return _sides(pairs).select("upload_id")
 
 
-def comparable_pairs(pairs: DataFrame, reports: DataFrame) -> DataFrame:
-    """The pairs of two runs that name their routes, with the ``shared`` headings that both show."""
+def comparable_pairs(pairs: DataFrame, reports: DataFrame, content: Sql = "upload_id") -> DataFrame:
+    """The pairs of two runs that name their routes, with the ``shared`` headings that both show.
+
+    ``is_identical`` says whether the formula ``content`` has the same value for both.
+    """
     keyed = reports.where(has("geocode"))
     for side in ("original", "current"):
-        pairs = pairs.join(keyed.selectExpr(f"upload_id AS {side}_id", f"placed AS {side}_placed"), f"{side}_id")
-    return derive(pairs, shared="array_intersect(original_placed, current_placed)").drop(
-        "original_placed", "current_placed"
-    )
+        facts = struct(placed="placed", content=content)
+        pairs = pairs.join(keyed.selectExpr(f"upload_id AS {side}_id", f"{facts} AS {side}"), f"{side}_id")
+    return derive(
+        pairs,
+        shared="array_intersect(original.placed, current.placed)",
+        is_identical="original.content <=> current.content",
+    ).drop("original", "current")
 
 
 def compare_keys(routes: DataFrame, pairs: DataFrame) -> DataFrame:

@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from doordrop.functions.sql import Sql, array, derive, literal, named, summarize
-from doordrop.sources.scratch import materialize
+from doordrop.session import power_of_two
+from doordrop.sources.scratch import materialize, materialize_observed
 
 MAX_GROUP_ROWS_SETTING = "spark.doordrop.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 200_000
@@ -24,6 +25,7 @@ MAX_BROADCAST_GROUPS = 20_000
 
 _SIEVE_BUCKETS = 1 << 22
 _WAVES = 4
+_MAX_SCATTERED_GROUPS = 16
 _MIN_TASK_ROWS, _MAX_TASK_ROWS = 15_000, 1_000_000
 _MIN_TASKS, _MAX_TASKS = 8, 500_000
 
@@ -45,6 +47,10 @@ class PerGroup(ABC):
     def pin(self, rows: DataFrame) -> DataFrame:
         """Keep costly rows from being computed again by operations that make several passes."""
 
+    @abstractmethod
+    def regroup(self, rows: DataFrame, position: str) -> DataFrame:
+        """Arrange numbered rows so that writing them by group doesn't make a tiny file per task and group."""
+
     @abstractmethod
     def with_aggregates(self, rows: DataFrame, **aggregates: Sql) -> DataFrame:
         """Give every row aggregates of its group."""
@@ -61,9 +67,9 @@ class PerGroup(ABC):
 
     @abstractmethod
     def with_quantiles(
-        self, rows: DataFrame, values: Mapping[str, Sql], fractions: Sequence[float]
+        self, rows: DataFrame, values: Mapping[str, Sql], fractions: Sequence[float], **also: Sql
     ) -> DataFrame:
-        """Give every row the :meth:`quantiles` of its group."""
+        """Give every row the :meth:`quantiles` of its group, and the aggregates ``also``."""
 
     @abstractmethod
     def with_rank(
@@ -100,8 +106,12 @@ def by_group_size(
     spark = rows.sparkSession
     sizes = (rows if sized_like is None else sized_like).groupBy(key).count()
     is_oversized = f"count > {max_group_rows(spark)}"
-    census = sizes.selectExpr(f"coalesce(sum(IF({is_oversized}, 0, count)), 0)", f"count_if({is_oversized})")
-    ordinary_rows, oversized_groups = census.first()
+    oversized_sizes, (ordinary_rows, oversized_groups) = materialize_observed(
+        sizes,
+        keep=is_oversized,
+        ordinary_rows=f"coalesce(sum(IF({is_oversized}, 0, count)), 0)",
+        oversized_groups=f"count_if({is_oversized})",
+    )
 
     def in_tasks(ordinary: DataFrame) -> DataFrame:
         tasks = _task_count(spark, ordinary_rows)
@@ -113,7 +123,7 @@ def by_group_size(
     ordinary = rows if needed is None else sieve(rows, key, needed)
     if not oversized_groups:
         return in_tasks(ordinary)
-    across = AcrossTasks(key, materialize(sizes.where(is_oversized).select(key)), oversized_groups)
+    across = AcrossTasks(key, oversized_sizes.select(key), oversized_groups)
     ordinary = ordinary.join(across.groups, key, "anti")
     if needed is not None and needed.join(across.groups, key, "semi").isEmpty():
         return in_tasks(ordinary)
@@ -133,9 +143,12 @@ def sieve(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
 
 
 def _task_count(spark: SparkSession, rows: int) -> int:
-    """A few waves of tasks, so that uneven groups even out, but none too small to be worth starting."""
+    """A few waves of tasks, so that uneven groups even out, but none too small to be worth starting.
+
+    Being a power of two, they line up with the buckets of any store.
+    """
     tasks = min(_WAVES * spark.sparkContext.defaultParallelism, rows // _MIN_TASK_ROWS)
-    return min(max(tasks, rows // _MAX_TASK_ROWS, _MIN_TASKS), _MAX_TASKS)
+    return power_of_two(min(max(tasks, rows // _MAX_TASK_ROWS, _MIN_TASKS), _MAX_TASKS))
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -152,6 +165,9 @@ class InTask(PerGroup):
     def pin(self, rows):
         return rows
 
+    def regroup(self, rows, position):
+        return rows
+
     def with_aggregates(self, rows, **aggregates):
         window = f"OVER (PARTITION BY {self.key})"
         return derive(rows, **{name: f"{sql} {window}" for name, sql in aggregates.items()})
@@ -162,11 +178,12 @@ class InTask(PerGroup):
         groups = summarize(rows, [self.key], **ordered, **also)
         return derive(groups, **{name: _quantiles_of_array(name, fractions) for name in values})
 
-    def with_quantiles(self, rows, values, fractions):
-        wanted = literal([float(fraction) for fraction in fractions])
-        return self.with_aggregates(
-            rows, **{name: f"percentile({sql}, {wanted})" for name, sql in values.items()}
-        )
+    def with_quantiles(self, rows, values, fractions, **also):
+        # A window copies its results into every row, and a number is much narrower than an array of one.
+        wanted = literal([float(fraction) for fraction in fractions] if len(fractions) > 1 else float(fractions[0]))
+        percentiles = {name: f"percentile({sql}, {wanted})" for name, sql in values.items()}
+        found = self.with_aggregates(rows, **percentiles, **also)
+        return found if len(fractions) > 1 else derive(found, **{name: f"array({name})" for name in values})
 
     def with_rank(self, rows, name, order, within=(), row_id=None):
         ranking = Window.partitionBy(self.key, *within).orderBy(*_columns(order))
@@ -189,7 +206,7 @@ class AcrossTasks(PerGroup):
 
     def __init__(self, key: str, groups: DataFrame, group_count: int):
         super().__init__(key)
-        self._few_groups = group_count <= MAX_BROADCAST_GROUPS
+        self._group_count = group_count
         self.groups = self._join_side(groups)
 
     def attach(self, rows, facts):
@@ -198,6 +215,11 @@ class AcrossTasks(PerGroup):
     def pin(self, rows):
         return materialize(rows)
 
+    def regroup(self, rows, position):
+        if self._group_count <= _MAX_SCATTERED_GROUPS:
+            return rows
+        return rows.repartition(self.key, F.expr(f"{position} DIV {max_group_rows(rows.sparkSession)}"))
+
     def with_aggregates(self, rows, **aggregates):
         totals = materialize(summarize(rows, [self.key], **aggregates))
         return rows.join(self._join_side(totals), self.key)
@@ -206,9 +228,12 @@ class AcrossTasks(PerGroup):
         groups = summarize(rows, [self.key], _rows="count(*)", **also).drop("_rows")
         return groups.join(self._select_quantiles(rows, values, fractions), self.key, "left")
 
-    def with_quantiles(self, rows, values, fractions):
+    def with_quantiles(self, rows, values, fractions, **also):
+        measured = self.with_aggregates(rows, **also) if also else rows
+        if not values:
+            return measured
         quantiles = materialize(self._select_quantiles(rows, values, fractions))
-        return rows.join(self._join_side(quantiles), self.key, "left")
+        return measured.join(self._join_side(quantiles), self.key, "left")
 
     def with_rank(self, rows, name, order, within=(), row_id=None):
         keys = [self.key, *within]
@@ -243,7 +268,7 @@ class AcrossTasks(PerGroup):
 
     def _join_side(self, per_group: DataFrame) -> DataFrame:
         """Broadcast when the groups are few; otherwise adaptive execution splits the skewed join."""
-        return F.broadcast(per_group) if self._few_groups else per_group
+        return F.broadcast(per_group) if self._group_count <= MAX_BROADCAST_GROUPS else per_group
 
     def _select_quantiles(
         self, rows: DataFrame, values: Mapping[str, Sql], fractions: Sequence[float]

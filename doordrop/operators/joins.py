@@ -1,14 +1,19 @@
 """Joins that stay even when one key has most of the rows, most of the partners, or both."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doordrop.functions.sql import Sql, derive, summarize
 from doordrop.operators.groups import MAX_BROADCAST_GROUPS, max_group_rows, sieve
+from doordrop.session import even_parallelism
 from doordrop.sources.scratch import materialize
 
 # Up to this many partners per row, a join's output is about as evenly spread as its input.
 _MILD_FAN_OUT = 8
+# The size of a run as its metadata states it.
+STORED_COUNT = "max(route_count)"
 
 
 class SaltedJoin:
@@ -35,7 +40,7 @@ class SaltedJoin:
             self._slices = F.broadcast(slices) if count <= MAX_BROADCAST_GROUPS else slices
 
     def __call__(self, rows: DataFrame, partners: DataFrame, spread_by: Sql, how: str = "inner") -> DataFrame:
-        """An inner, left or semi join that deals the rows of heavy keys by the hash of ``spread_by``."""
+        """An inner, left, semi or anti join that deals the rows of heavy keys by the hash of ``spread_by``."""
         if not self.has_heavy_keys:
             return rows.join(partners, self.key, how)
         dealt = self._salted(rows, f"pmod(xxhash64({spread_by}), coalesce(_slices, 1))")
@@ -54,8 +59,9 @@ def _heavy_keys(key: str, rows: DataFrame, partners: DataFrame | None, row_count
     if partners is None:
         sizes = summarize(rows, [key], row_count=row_count, partner_count="1L")
     else:
-        sides = rows.selectExpr(key, "true AS is_row").union(partners.selectExpr(key, "false"))
-        sizes = summarize(sides, [key], row_count="count_if(is_row)", partner_count="count_if(NOT is_row)")
+        sides = rows.unionByName(partners.selectExpr(key, "true AS _partner"), allowMissingColumns=True)
+        own_rows = f"{row_count} FILTER (WHERE _partner IS NULL)"
+        sizes = summarize(sides, [key], row_count=own_rows, partner_count="count(_partner)")
     load = f"row_count / {max_group_rows(rows.sparkSession)} * greatest(partner_count, 1)"
     # Slices are a quarter of a task's load, so that those that meet in one task still fit.
     return derive(sizes.where(f"{load} > 1"), _slices=f"least(row_count, ceil(4 * {load}))")
@@ -72,6 +78,23 @@ def join_uploads(
     return SaltedJoin("upload_id", rows if sized_like is None else sized_like)(rows, facts, spread_by, how)
 
 
+def join_runs(rows: DataFrame, runs: DataFrame, how: str = "inner") -> DataFrame:
+    """Like :func:`join_uploads` for a table that states each upload's ``route_count``, so no rows are counted."""
+    return SaltedJoin("upload_id", runs, row_count=STORED_COUNT)(rows, runs.drop("route_count"), "row_no", how)
+
+
+def dealt_by(rows: DataFrame, key: str) -> DataFrame:
+    """Shuffle a table with few rows per key over all cores, in partitions that line up with a store's buckets."""
+    return rows.repartition(even_parallelism(rows.sparkSession), key)
+
+
+def gather(key: str, /, **tables: DataFrame) -> DataFrame:
+    """One row per key, with the few rows that each table has for it as an array. One shuffle serves them all."""
+    packed = (rows.selectExpr(key, f"struct(* EXCEPT ({key})) AS {name}") for name, rows in tables.items())
+    united = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), packed)
+    return summarize(dealt_by(united, key), [key], **{name: f"collect_list({name})" for name in tables})
+
+
 def routes_of(routes: DataFrame, uploads: DataFrame) -> DataFrame:
     """The route rows whose ``upload_id`` is in ``uploads``."""
     return join_uploads(sieve(routes, "upload_id", uploads), uploads.select("upload_id"), "semi", sized_like=routes)

@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from doordrop.functions.sql import Sql, array, derive, derive_once, first_match, literal, lookup, struct
-from doordrop.operators.joins import join_uploads
+from doordrop.operators.joins import join_runs
 from doordrop.operators.profiles import HAS_USABLE_IDEAL
 from doordrop.operators.specs import has
 from doordrop.schema import HEADINGS, headings
@@ -56,7 +56,7 @@ def list_headings(reports: DataFrame) -> DataFrame:
 def with_cells(routes: DataFrame, shapes: DataFrame, write_cell: CellWriter) -> DataFrame:
     """Add ``cells``, a route's values as text under the ``headings`` of its upload in ``shapes``.
 
-    A heading that no route column stands for gives null.
+    A heading that no route column stands for gives null. ``shapes`` also has each upload's ``route_count``.
     """
     types = dict(routes.dtypes)
     columns = tuple(column for column in HEADINGS if column in types)
@@ -67,7 +67,7 @@ def with_cells(routes: DataFrame, shapes: DataFrame, write_cell: CellWriter) ->
         _slots=f"transform(headings, heading -> int(array_position({known}, heading)) - 1)",
     )
     texts = array(f"IF(_shown[{at}], {write_cell(column, types[column])}, NULL)" for at, column in enumerate(columns))
-    written = derive_once(join_uploads(routes, picks.drop("headings")), "_texts", texts)
+    written = derive_once(join_runs(routes, picks.drop("headings")), "_texts", texts)
     return derive(written, cells="transform(_slots, slot -> get(_texts, slot))").drop("_shown", "_slots", "_texts")
 
 
@@ -76,7 +76,7 @@ def ranked_sheet(routes: DataFrame, reports: DataFrame, layouts: Sequence[Layout
     columns = placed_columns(layouts)
     shown = f"transform({literal(headings(columns))}, heading -> array_contains(placed, heading)) AS _shown"
     cells = struct(**{column: f"IF(_shown[{at}], {column}, NULL)" for at, column in enumerate(columns)})
-    return join_uploads(routes, reports.selectExpr("upload_id", shown)).selectExpr(
+    return join_runs(routes, reports.selectExpr("upload_id", "route_count", shown)).selectExpr(
         "upload_id", "route_rank", "row_no", "geocode", f"{cells} AS cells"
     )
 

@@ -60,6 +60,8 @@ PROFILE_FACTS = (*MATCH_FACTS, "driver_no")
 HAS_USABLE_IDEAL = "({})".format(
     " OR ".join(f"(ideals.{name} IS NOT NULL AND {_is_comparable(name)})" for name in ATTRIBUTES)
 )
+# Whether such a run has any :func:`profile_notes`.
+HAS_NOTES = f"((profile_mode != '') IS TRUE OR coalesce({', '.join(f'ideals.{n}' for n in ATTRIBUTES)}) IS NOT NULL)"
 
 
 def is_profiled(attribute: str) -> Sql:
@@ -197,32 +199,40 @@ def driver_profiles(route_rows: DataFrame, jobs: DataFrame) -> DataFrame:
     return _exact_profiles(jobs, _per_job(route_rows, jobs, build))
 
 
-def scored_profiles(routes: DataFrame, runs: DataFrame) -> DataFrame:
-    """The :func:`driver_profiles` of the runs that learned their ideals, from their scored routes."""
-    learning = runs.where("driver_no IS NOT NULL")
-    values = routes.selectExpr("upload_id", *DRIVERS, *ATTRIBUTES)
-    return _exact_profiles(learning, by_group_size(values, "upload_id", _leading_medians, needed=learning))
+def leaders_by_driver(threshold: str) -> tuple[dict[str, Sql], dict[str, Sql]]:
+    """The :func:`leading_values` of every driver, and the aggregates that count its ``<driver>_routes``.
 
-
-def _leading_medians(routes: DataFrame, per_upload: PerGroup) -> DataFrame:
+    In ``threshold``, ``{}`` stands for the driver.
+    """
     leading, counts = {}, {}
     for driver in DRIVERS:
-        leads = f"{driver} >= {driver}_threshold[0]"
+        leads = f"{driver} >= {threshold.format(driver)}"
         leading |= leading_values(driver, leads)
         counts[f"{driver}_routes"] = f"count_if({leads})"
+    return leading, counts
+
+
+def learned_profiles(runs: DataFrame) -> DataFrame:
+    """The :func:`driver_profiles` of the finished runs that learned their ideals, from their ``leaders``."""
+    return _exact_profiles(runs.where("driver_no IS NOT NULL").select("upload_id", "category", "headers", "leaders.*"))
+
+
+def _leading_medians(routes: DataFrame, per_upload: PerGroup) -> DataFrame:
+    leading, counts = leaders_by_driver("{}_threshold[0]")
     return per_upload.quantiles(_with_thresholds(routes, per_upload, DRIVERS), leading, [MEDIAN], **counts)
 
 
-def _exact_profiles(jobs: DataFrame, medians: DataFrame) -> DataFrame:
+def _exact_profiles(jobs: DataFrame, medians: DataFrame | None = None) -> DataFrame:
     profiles = list_profiles(jobs, medians, route_count="coalesce({driver}_routes, 0)")
     is_year = f"attribute = {literal(HEADINGS['year_built'])}"
     return derive(profiles, ideal=f"IF({is_year}, {valid_year('ideal')}, ideal)")
 
 
-def list_profiles(jobs: DataFrame, medians: DataFrame, **figures: str) -> DataFrame:
+def list_profiles(jobs: DataFrame, medians: DataFrame | None, **figures: str) -> DataFrame:
     """Turn per-upload medians of :func:`leading_values` into one row per driver and attribute.
 
-    ``figures`` are further columns, as formulas in which ``{driver}`` stands for the driver.
+    Without ``medians``, they are columns of ``jobs``. ``figures`` are further columns, as formulas in which
+    ``{driver}`` stands for the driver.
     """
     per_driver = array(
         struct(
@@ -236,10 +246,10 @@ def list_profiles(jobs: DataFrame, medians: DataFrame, **figures: str) -> DataFr
         struct(attribute=literal(HEADINGS[name]), ideal=f"medians[{at}]", profiled=is_profiled(name))
         for at, name in enumerate(ATTRIBUTES)
     )
+    if medians is not None:
+        jobs = jobs.select("upload_id", "category", "headers").join(medians, "upload_id", "left")
     return (
-        jobs.select("upload_id", "category", "headers")
-        .join(medians, "upload_id", "left")
-        .selectExpr("upload_id", "category", "headers", f"inline({per_driver})")
+        jobs.selectExpr("upload_id", "category", "headers", f"inline({per_driver})")
         .where("array_contains(headers, driver)")
         .selectExpr("upload_id", "driver", f"inline({per_attribute})", *figures)
         .where("profiled")

@@ -99,13 +99,14 @@ def week_parts(mailings: DataFrame) -> DataFrame:
     )
 
 
-def per_campaign(routes: DataFrame, campaigns: DataFrame) -> Callable[..., DataFrame]:
+def per_campaign(sizes: DataFrame, campaigns: DataFrame, row_count: Sql = "count(*)") -> Callable[..., DataFrame]:
     """A function that repeats rows of parent runs for each campaign file, under the file's ``upload_id``.
 
-    It suits any table with about as many rows per run as ``routes``, or fewer.
+    It suits any table with at most about ``row_count`` rows per run, an aggregate over ``sizes``. Saved runs
+    state their own size, so their routes needn't be counted.
     """
     files = campaigns.select("upload_id", "parent_id")
-    join = SaltedJoin("parent_id", routes.selectExpr("upload_id AS parent_id"), files)
+    join = SaltedJoin("parent_id", sizes.withColumnRenamed("upload_id", "parent_id"), files, row_count)
 
     def repeat(parent_rows: DataFrame, spread_by: Sql = "*") -> DataFrame:
         return join(parent_rows.withColumnRenamed("upload_id", "parent_id"), files, spread_by)

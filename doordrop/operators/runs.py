@@ -1,25 +1,26 @@
 """Finished runs: ranked routes that are computed once, and one row of metadata for each run."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from doordrop.categories import DYNAMIC_MODE
-from doordrop.functions.sql import array, derive, first_match, literal, struct
-from doordrop.operators.audits import audit_details, audit_summary
-from doordrop.operators.joins import join_uploads, of_uploads, routes_of, rows_of
-from doordrop.operators.profiles import HAS_USABLE_IDEAL, profile_notes, scored_profiles
-from doordrop.operators.scoring import is_preset, score
+from doordrop.functions.sql import Sql, array, derive, first_match, literal, struct
+from doordrop.operators.audits import CLIPPED_COUNTS, audit_details, audit_previews, audit_summary
+from doordrop.operators.groups import PerGroup
+from doordrop.operators.joins import gather
+from doordrop.operators.profiles import HAS_USABLE_IDEAL, MEDIAN, leaders_by_driver, learned_profiles, profile_notes
+from doordrop.operators.scoring import SCORE_RANGE, is_preset, score, while_scoring
 from doordrop.operators.specs import LIMITS, has
 from doordrop.operators.weights import is_kept, kept_totals, share_of
 from doordrop.schema import HEADINGS, PENETRATION_INPUTS
-from doordrop.session import concurrently
 from doordrop.settings import Preset
 from doordrop.sources.scratch import materialize
 
-# Everything that a report shows of a route, and what its audit and histogram are made from.
-REPORT_COLUMNS = (*HEADINGS, "fences", "score_range")
+# Everything that a report shows of a route, and what its audit, histogram and profiles are made from.
+REPORT_COLUMNS = (*HEADINGS, "clipped", "score_range", "leaders")
+SAVED_COLUMNS = (*REPORT_COLUMNS, "digest")
 
 _SETTINGS = (
     "upload_id",
@@ -48,59 +49,74 @@ class ScoredRuns:
     routes: DataFrame
     saved: Mapping[str, DataFrame] | None = None
 
-    def clipped_cells(self) -> DataFrame:
-        """The audit details, for runs that were scored with the ``AUDIT_COLUMNS``."""
-        return audit_details(join_uploads(self.routes, self.runs.select("upload_id", "fences")))
-
     def supporting_tables(self) -> dict[str, DataFrame]:
-        """What explains the scores: audits, profile notes and learned profiles."""
+        """What explains the scores of runs with the ``REPORT_COLUMNS``: audits, profile notes and learned profiles."""
         if self.saved:
             return dict(self.saved)
-        clipped = self.clipped_cells()
-        return {
-            "notes": profile_notes(self.runs),
-            "audit": audit_summary(clipped, self.runs),
-            "profiles": scored_profiles(self.routes, self.runs),
-            "clipped": clipped,
-        }
-
-    def only(self, uploads: DataFrame) -> "ScoredRuns":
-        """The runs whose ``upload_id`` is in ``uploads``."""
-        if self.runs.join(uploads, "upload_id", "anti").isEmpty():
-            return self
-        runs = materialize(of_uploads(self.runs, uploads))
-        saved = self.saved and {part: rows_of(rows, runs) for part, rows in self.saved.items()}
-        return ScoredRuns(runs, materialize(routes_of(self.routes, runs)), saved)
+        return summary_tables(self.runs) | {"clipped": audit_details(self.routes)}
 
 
-def ranked_routes(route_rows: DataFrame, planned: DataFrame, columns: Sequence[str] = REPORT_COLUMNS) -> DataFrame:
-    """The scored routes with ``columns``.
+def summary_tables(runs: DataFrame) -> dict[str, DataFrame]:
+    """The supporting tables that follow from the metadata of runs alone."""
+    return {"notes": profile_notes(runs), "audit": audit_summary(runs), "profiles": learned_profiles(runs)}
 
-    What scoring finds out about a run as a whole is kept once, as ``findings`` of its best route.
-    """
-    routes = score(route_rows, planned, (*columns, "ideals"))
-    per_run = [name for name in ("route_count", "ideals", "fences") if name in routes.columns]
-    return derive(routes, findings=f"IF(route_rank = 1, struct({', '.join(per_run)}), NULL)").drop(*per_run)
 
+def content_digest(cell: Callable[[str], Sql] = str) -> Sql:
+    """An aggregate over a run's routes that changes with any of their cells, and not with the order of rows."""
+    # The hash skips nulls, so it is told where they are.
+    cells = ", ".join(f"{cell(column)}, {cell(column)} IS NULL" for column in HEADINGS)
+    return f"bit_xor(xxhash64(row_no, {cells}))"
 
-def run_findings(routes: DataFrame) -> DataFrame:
-    """One row per run that has :func:`ranked_routes`, with its findings."""
-    return routes.where("route_rank = 1").selectExpr("upload_id", "findings.*")
+
+def ranked_routes(route_rows: DataFrame, planned: DataFrame, columns: Sequence[str] = REPORT_COLUMNS) -> DataFrame:
+    """The scored routes with ``columns``. The first row of each run also has the ``findings`` about it as a whole.
+
+    These are taken while the run's rows are together for scoring, so nothing has to shuffle them again. They are
+    its ``route_count`` and ``ideals``; with ``clipped`` among the columns its ``fences`` and ``clipped_counts``;
+    and if named there, the medians and counts of its ``leaders`` by each driver, and its ``digest``.
+    The run's ``score_range`` can be asked for as a column of every route.
+    """
+    totals = {"first_row": "min(row_no)", "route_count": "count(*)", **SCORE_RANGE}
+    findings, medians = {"route_count": "route_count", "ideals": "ideals"}, {}
+    if "clipped" in columns:
+        totals |= CLIPPED_COUNTS
+        findings |= {"fences": "fences", "clipped_counts": f"struct({', '.join(CLIPPED_COUNTS)})"}
+    if "leaders" in columns:
+        medians, counts = leaders_by_driver("IF(driver_no IS NULL, NULL, {}_quartiles[2])")
+        totals |= counts
+        findings["leaders"] = f"struct({', '.join(medians | counts)})"
+    if "digest" in columns:
+        totals["digest"], findings["digest"] = content_digest(while_scoring), "digest"
+
+    def examine(routes: DataFrame, per_upload: PerGroup) -> DataFrame:
+        return derive(
+            per_upload.with_quantiles(routes, medians, [MEDIAN], **totals),
+            score_range="struct(low, high)",
+            findings=f"IF(row_no = first_row, {struct(**findings)}, NULL)",
+        )
+
+    own = [column for column in columns if column not in findings]
+    return score(route_rows, planned, (*own, "findings"), examine).drop("route_count")
 
 
 def describe_runs(planned: DataFrame, routes: DataFrame) -> DataFrame:
     """Each run's settings together with the findings in its :func:`ranked_routes`, if it has any."""
-    runs = planned.selectExpr(*_SETTINGS, "ideals AS supplied").join(run_findings(routes), "upload_id", "left")
+    audited = {"previews": audit_previews(audit_details(routes))} if "clipped" in routes.columns else {}
+    runs = gather(
+        "upload_id",
+        settings=planned.selectExpr(*_SETTINGS, "ideals AS supplied"),
+        findings=routes.where("findings.route_count > 0").select("upload_id", "findings.*"),
+        **audited,
+    )
+    runs = derive(runs, settings="settings[0]", findings="get(findings, 0)")
+    runs = runs.select("upload_id", "settings.*", "findings.*", *audited)
     return derive(runs, ideals="coalesce(ideals, supplied)", route_count="coalesce(route_count, 0)").drop("supplied")
 
 
 def score_runs(route_rows: DataFrame, planned: DataFrame, columns: Sequence[str] = REPORT_COLUMNS) -> ScoredRuns:
     """Score planned runs into scratch tables that hold the route ``columns`` asked for."""
-    routes, settings = concurrently(
-        planned.sparkSession,
-        lambda: materialize(ranked_routes(route_rows, planned, columns)),
-        lambda: materialize(planned.selectExpr(*_SETTINGS, "ideals")),
-    )
+    settings = materialize(planned)
+    routes = materialize(ranked_routes(route_rows, settings, columns))
     return ScoredRuns(materialize(describe_runs(settings, routes)), routes)
 
 

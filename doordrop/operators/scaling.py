@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from doordrop.functions.sql import EPSILON, Sql, array, clamp, derive, literal, struct
 from doordrop.operators.groups import PerGroup
-from doordrop.schema import HEADINGS
+from doordrop.schema import HEADINGS, SCALABLE
 
 # Positions in a ``<column>_quartiles`` array: minimum, first quartile, third quartile, maximum.
 QUARTILES = (0, 0.25, 0.75, 1)
@@ -30,6 +30,24 @@ def column_fences(column: str) -> tuple[Sql, Sql]:
     return fences(f"{column}_quartiles[1]", f"{column}_quartiles[2]")
 
 
+def is_clipped(column: str) -> Sql:
+    """Whether a cell lies outside its column's two fences in the struct ``fences``."""
+    return f"({column} < fences.{column}[0] - {EPSILON} OR {column} > fences.{column}[1] + {EPSILON})"
+
+
+def _clipped_cell(column: str) -> Sql:
+    cell = struct(
+        heading=literal(HEADINGS[column]),
+        original_value=f"double({column})",
+        clipped_value=clamp(f"double({column})", f"fences.{column}[0]", f"fences.{column}[1]"),
+    )
+    return f"IF({is_clipped(column)}, {cell}, NULL)"
+
+
+# For a route with its ``fences``, the cells that scaling clips, before and after.
+CLIPPED_CELLS = f"array_compact({array(map(_clipped_cell, SCALABLE))})"
+
+
 def scale_ranges(columns: Sequence[str]) -> dict[str, Sql]:
     """From the quartiles, each column's extremes once it is clipped: ``<column>_low`` and ``_high``."""
     ranges = {}

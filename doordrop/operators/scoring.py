@@ -23,7 +23,7 @@ from doordrop.operators.profiles import (
     with_ideals,
     with_profile_settings,
 )
-from doordrop.operators.scaling import column_fences, scale_ranges, scaled, with_quartiles
+from doordrop.operators.scaling import CLIPPED_CELLS, column_fences, scale_ranges, scaled, with_quartiles
 from doordrop.operators.specs import has
 from doordrop.operators.weights import effective_weights, kept_totals, term_weights
 from doordrop.schema import (
@@ -53,6 +53,8 @@ TERMS = {column: f"coalesce(norms.{column}, 0D)" for column in SCALABLE} | {
 # Included routes first, then the best score. Nine decimals keep rounding noise from breaking ties.
 BEST_FIRST = (f"status != '{INCLUDED}'", "-floor(composite_score * 1e9 + 0.5D)")
 
+SCORE_RANGE = {"low": "min(composite_score)", "high": "max(composite_score)"}
+
 _ROW_COLUMNS = (*ROUTE_HEADERS, "penetration_score", "vehicle_score", "penetration_flag")
 _LEADS = f"{own_driver()} >= {own_driver('{}_quartiles[2]')}"
 
@@ -168,35 +170,44 @@ def weighted_sum(weights: Sql, terms: Sequence[Sql] = tuple(TERMS.values())) ->
 COMPOSITE_SCORE = weighted_sum("term_weights")
 
 
-def score(route_rows: DataFrame, runs: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+def score(
+    route_rows: DataFrame,
+    runs: DataFrame,
+    columns: Sequence[str] = (),
+    examine: Callable[[DataFrame, PerGroup], DataFrame] = lambda routes, _: routes,
+) -> DataFrame:
     """Score and rank the routes of planned runs.
 
     Returns ``upload_id``, ``row_no``, ``composite_score``, ``status``, ``route_rank`` and the upload's
-    ``route_count``. ``columns`` adds any column that has a report heading, or the upload's ``ideals``,
-    ``fences`` or ``score_range``.
+    ``route_count``. ``columns`` adds any column that has a report heading, the route's ``clipped`` cells,
+    or a column that ``examine`` derives from the scored rows of :func:`with_terms`.
     """
     wanted = list(dict.fromkeys(("upload_id", "row_no", *columns, "composite_score", "status")))
     carry = [column for column in wanted if column in _ROW_COLUMNS]
-    struct_of = {f"{name}_norm": "norms" for name in SCALABLE} | dict.fromkeys(carry, "route")
-    packed = dict.fromkeys(struct_of.get(column, column) for column in wanted if column != "score_range")
+    packed = dict.fromkeys(while_scoring(column).partition(".")[0] for column in wanted)
 
     def rank(routes: DataFrame, per_upload: PerGroup) -> DataFrame:
-        scored = derive(routes, composite_score=COMPOSITE_SCORE).selectExpr(*packed)
-        if "score_range" in wanted:
-            scored = with_score_range(scored, per_upload)
-        return per_upload.with_rank(scored, "route_rank", [*BEST_FIRST, "row_no"], row_id="row_no")
+        clipped = {"clipped": CLIPPED_CELLS} if "clipped" in wanted else {}
+        scored = derive(routes, composite_score=COMPOSITE_SCORE, **clipped)
+        examined = examine(scored, per_upload).selectExpr(*packed)
+        ranked = per_upload.with_rank(examined, "route_rank", [*BEST_FIRST, "row_no"], row_id="row_no")
+        return per_upload.regroup(ranked, "route_rank")
+
+    return with_terms(route_rows, runs, rank, carry, fenced="clipped" in wanted).selectExpr(
+        *(f"{while_scoring(column)} AS {column}" for column in wanted), "route_rank", "group_size AS route_count"
+    )
 
-    def unpacked(column: str) -> Sql:
-        return f"{struct_of[column]}.{column.removesuffix('_norm')} AS {column}" if column in struct_of else column
 
-    ranked = with_terms(route_rows, runs, rank, carry, fenced="fences" in wanted)
-    return ranked.selectExpr(*map(unpacked, wanted), "route_rank", "group_size AS route_count")
+def while_scoring(column: str) -> Sql:
+    """Where a column of the ranked routes is found in the rows of :func:`with_terms`."""
+    if column in _ROW_COLUMNS:
+        return f"route.{column}"
+    return f"norms.{column.removesuffix('_norm')}" if column.endswith("_norm") else column
 
 
 def with_score_range(scored: DataFrame, per_upload: PerGroup) -> DataFrame:
     """Give every route the ``score_range`` of its upload, from ``low`` to ``high``."""
-    ranged = per_upload.with_aggregates(scored, low="min(composite_score)", high="max(composite_score)")
-    return derive(ranged, score_range="struct(low, high)").drop("low", "high")
+    return derive(per_upload.with_aggregates(scored, **SCORE_RANGE), score_range="struct(low, high)").drop(*SCORE_RANGE)
 
 
 def route_terms(route_rows: DataFrame, runs: DataFrame) -> DataFrame:

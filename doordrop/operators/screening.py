@@ -7,6 +7,7 @@ from doordrop.errors import ErrorCode
 from doordrop.functions.labels import file_format
 from doordrop.functions.sql import Sql, array, derive, derive_once, first_match, literal, one_of
 from doordrop.operators.eligibility import LIMITED_COLUMNS
+from doordrop.operators.joins import SaltedJoin
 from doordrop.operators.specs import has, parse_specs, roi_uploads, score_uploads, weight_total
 from doordrop.operators.weights import is_kept, weights_error
 from doordrop.schema import DRIVERS, MAILING_HEADERS, MAILING_MEASURES, headings
@@ -79,7 +80,8 @@ def screen_campaigns(uploads: DataFrame, runs: DataFrame) -> DataFrame:
         "upload_id AS parent_id",
         f"struct(category, headers, report_label, {has('geocode')} AS has_geocode) AS parent",
     )
-    jobs = parse_specs(roi_uploads(uploads)).join(parents, "parent_id", "left")
+    files = roi_uploads(uploads)
+    jobs = SaltedJoin("parent_id", files)(parse_specs(files), parents, "upload_id", "left")
     incomplete = f"size(array_except({literal(_CAMPAIGN_HEADERS)}, headers)) > 0"
     error_code = f"""coalesce(
         {first_match(("parent_id IS NULL", ErrorCode.ROI_NO_PARENT))},

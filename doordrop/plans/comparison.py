@@ -6,24 +6,28 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from doordrop.functions.sql import derive, literal, struct, summarize
+from doordrop.functions.sql import array, derive, literal, one_of, summarize
 from doordrop.operators import comparison, drift
 from doordrop.operators.audits import AUDIT_COLUMNS, audit_summary
 from doordrop.operators.dashboard import DASHBOARD_COLUMNS, dashboard
-from doordrop.operators.joins import join_uploads, of_uploads, routes_of
+from doordrop.operators.inspection import Condition
+from doordrop.operators.joins import join_runs, routes_of
 from doordrop.operators.layout import placed_columns, with_headings
 from doordrop.operators.profiles import profile_notes
 from doordrop.operators.runs import score_runs
 from doordrop.operators.scoring import score
 from doordrop.plans.inputs import cleaned_routes, planned_runs
-from doordrop.plans.scoring import score_routes
+from doordrop.plans.saved import filled_run_store, inspected_runs
 from doordrop.session import concurrently
 from doordrop.settings import Layout
 from doordrop.sources.folders import Folder
 from doordrop.sources.scratch import clears_scratch, materialize
-from doordrop.sources.store import Batch, Store, output_folder
+from doordrop.sources.store import Batch, Snapshot, Store, output_folder
 from doordrop.sources.tables import Tables
 
+# All that the ranked rows and the dashboard of an inspected run are made from.
+_CONTENT = "struct(found_count, found_digest, rank_digest, array_sort(headers) AS headers, profile_mode, ideals)"
+
 
 class _PairedRuns:
     """The runs that some pair names, scored once with the given route columns."""
@@ -40,8 +44,7 @@ class _PairedRuns:
         return comparison.compare_routes(self.routes, self.pairs, self.placed)
 
     def summary_diffs(self) -> DataFrame:
-        audit = materialize(audit_summary(self.scored.clipped_cells(), self.runs))
-        return comparison.diff_summaries(profile_notes(self.runs), audit, self.pairs)
+        return comparison.diff_summaries(profile_notes(self.runs), audit_summary(self.runs), self.pairs)
 
     def dashboard_diffs(self) -> DataFrame:
         return comparison.diff_dashboards(materialize(dashboard(self.routes, self.runs)), self.pairs)
@@ -79,27 +82,25 @@ def compare_saved_runs(
     """Show drift between stored results: every route, cell, summary field and figure in which a pair differs.
 
     Each side is read as it was saved in its run store, and nothing is scored again. Without ``original_store``
-    it is the store ``runs``, which is filled first if it is empty. The store ``saved_comparisons`` receives
-    the ``differences``, each pair's verdict, and a ``parity.json`` that says whether all agree.
+    it is the store ``runs``, which is filled first if it is empty. Only the runs that a pair names are opened.
+    Their routes are digested as they are now, and aligned only for the pairs whose digests differ.
+
+    The store ``saved_comparisons`` receives the ``differences``, each pair's verdict, and a ``parity.json`` that
+    says whether all agree.
     """
     tables = Tables(spark, data_dir)
     output = output_folder(spark, output_dir)
-    original = Folder(spark, str(original_store)) if original_store else output / "runs"
+    original = filled_run_store(tables, output, original_store).folder
     current = Folder(spark, str(current_store)) if current_store else original
-    if not original_store and Store(original).is_empty():
-        score_routes(spark, data_dir, output.path)
-    # Two stores may use one id for different runs, so a run goes by its store's number as well.
-    numbers = {folder: number for number, folder in enumerate(dict.fromkeys((original, current)))}
-    pairs = derive(
-        tables.run_pairs,
-        original_id=_run_name(numbers[original], "original_id"),
-        current_id=_run_name(numbers[current], "current_id"),
-    )
-    named = comparison.named_uploads(tables.run_pairs)
-    sides = [side for folder, number in numbers.items() if (side := _whole_runs(Store(folder), number, named))]
+    roles = {"original_id": original, "current_id": current}
+    pairs, sides = tables.run_pairs, []
+    for number, folder in enumerate(dict.fromkeys(roles.values())):
+        columns = [column for column in roles if roles[column] == folder]
+        pairs = derive(pairs, **{column: _run_name(number, column) for column in columns})
+        if not Store(folder).is_empty():
+            sides.append(_SavedSide(Store(folder).snapshot(), number, columns, tables.run_pairs))
     if sides:
-        saved = {part: reduce(DataFrame.unionByName, (side[part] for side in sides)) for part in sides[0]}
-        differences, reordered = _list_differences(saved, pairs, tables.layouts)
+        differences, reordered = _list_differences(sides, pairs, tables.layouts)
     else:
         differences, reordered = drift.incomparable(pairs), pairs.select("pair_id")
     with Store(output / "saved_comparisons", key=["pair_id"], index="verdicts").batch() as batch:
@@ -109,42 +110,54 @@ def compare_saved_runs(
 
 
 def _run_name(store_number: int, upload_id: str) -> str:
+    """Two stores may use one id for different runs, so a run goes by its store's number as well."""
     return f"concat({literal(f'{store_number}:')}, {upload_id})"
 
 
-def _whole_runs(store: Store, number: int, wanted: DataFrame) -> dict[str, DataFrame] | None:
-    """The parts and dashboards of the wanted runs of which nothing is missing."""
-    runs, routes, audit, notes = parts = [store.salvage(part) for part in ("runs", "routes", "audit", "notes")]
-    if any(part is None for part in parts):
-        return None
-    routes = routes_of(routes, wanted).drop("score_range")
-    ranges = summarize(
-        routes, ["upload_id"], score_range=struct(low="min(composite_score)", high="max(composite_score)")
-    )
-    # Every run audits at least its distances.
-    audited = of_uploads(of_uploads(runs, wanted), audit).join(ranges, "upload_id", "left")
-    runs = materialize(audited.where("route_count = 0 OR score_range IS NOT NULL"))
-    routes = materialize(join_uploads(routes, runs.select("upload_id", "score_range")))
-    whole = {"runs": runs, "routes": routes, "audit": audit, "notes": notes, "dashboard": dashboard(routes, runs)}
-    return {part: derive(rows, upload_id=_run_name(number, "upload_id")) for part, rows in whole.items()}
+class _SavedSide:
+    """The runs of one store that the pairs name in some ``columns``, and that have all their parts."""
+
+    def __init__(self, saved: Snapshot, number: int, columns: Sequence[str], pairs: DataFrame):
+        self._saved, self._number = saved, number
+        left, inspection = inspected_runs(saved, pairs.selectExpr(f"explode({array(columns)}) AS upload_id"))
+        self._runs = materialize(inspection.where(one_of("condition", (Condition.WHOLE, Condition.MISCOUNTED))))
+        self.summaries = self._named(runs=self._runs, notes=left.saved["notes"], audit=left.saved["audit"])
+
+    def details(self, pairs: DataFrame) -> dict[str, DataFrame]:
+        """The routes and dashboards of just the runs in some of the pairs."""
+        named = comparison.named_uploads(pairs).toDF("name")
+        runs = derive(self._runs, name=_run_name(self._number, "upload_id")).join(named, "name", "semi")
+        saved = self._saved.only(runs).salvage("routes").drop("score_range", "findings")
+        routes = materialize(join_runs(saved, runs.select("upload_id", "route_count", "score_range")))
+        return self._named(routes=routes, dashboard=dashboard(routes, runs))
+
+    def _named(self, **parts: DataFrame) -> dict[str, DataFrame]:
+        return {part: derive(rows, upload_id=_run_name(self._number, "upload_id")) for part, rows in parts.items()}
 
 
 def _list_differences(
-    saved: dict[str, DataFrame], pairs: DataFrame, layouts: Sequence[Layout]
+    sides: Sequence[_SavedSide], pairs: DataFrame, layouts: Sequence[Layout]
 ) -> tuple[DataFrame, DataFrame]:
     """All differences of the pairs, and the pairs whose order differs."""
-    comparable = materialize(comparison.comparable_pairs(pairs, with_headings(saved["runs"], layouts)))
+    saved = _united([side.summaries for side in sides])
+    comparable = materialize(comparison.comparable_pairs(pairs, with_headings(saved["runs"], layouts), _CONTENT))
+    unequal = comparable.where("NOT is_identical")
+    saved |= _united([side.details(unequal) for side in sides])
     *found, reordered = concurrently(
         pairs.sparkSession,
-        partial(drift.route_differences, saved["routes"], comparable, placed_columns(layouts)),
+        partial(drift.route_differences, saved["routes"], unequal, placed_columns(layouts)),
         partial(drift.summary_differences, saved["notes"], saved["audit"], comparable),
-        lambda: drift.dashboard_differences(comparison.diff_dashboards(materialize(saved["dashboard"]), comparable)),
-        partial(comparison.reordered_pairs, saved["routes"], comparable),
+        lambda: drift.dashboard_differences(comparison.diff_dashboards(materialize(saved["dashboard"]), unequal)),
+        partial(comparison.reordered_pairs, saved["routes"], unequal),
     )
     refused = drift.incomparable(pairs.join(comparable, "pair_id", "anti"))
     return reduce(DataFrame.unionByName, found, refused), reordered
 
 
+def _united(sides: Sequence[dict[str, DataFrame]]) -> dict[str, DataFrame]:
+    return {part: reduce(DataFrame.unionByName, (side[part] for side in sides)) for part in sides[0]}
+
+
 def _write_verdicts(batch: Batch, verdicts: DataFrame) -> DataFrame:
     written = batch.write("verdicts", verdicts)
     batch.folder("overall").publish_text("parity.json", json.dumps(overall_parity(written).first().asDict()))

@@ -3,24 +3,23 @@
 Once decoded, a file is an upload like any other, and its ``file_id`` serves as the ``upload_id``.
 """
 
-from collections.abc import Callable, Mapping
-from functools import partial
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doordrop.functions.labels import file_format
-from doordrop.operators.runs import ScoredRuns
 from doordrop.operators.scoring import RANKING_COLUMNS
 from doordrop.operators.screening import validate
 from doordrop.operators.specs import roi_uploads, score_uploads
+from doordrop.plans.inputs import parents_of
 from doordrop.plans.saved import saved_runs, write_roi, write_runs
 from doordrop.schema import MAILING_HEADERS, ROUTE_HEADERS
 from doordrop.session import concurrently
 from doordrop.sources.files import DecodedFiles, decode_files
 from doordrop.sources.folders import Folder
-from doordrop.sources.scratch import clears_scratch, materialize
-from doordrop.sources.store import Batch, Store, output_folder
+from doordrop.sources.scratch import clears_scratch
+from doordrop.sources.store import Store, output_folder
 from doordrop.sources.tables import Tables
 
 
@@ -76,6 +75,7 @@ def _contents(files: DataFrame) -> DataFrame:
     return files.select("file_id", "input_ref", "file_bytes")
 
 
+@clears_scratch
 def triage_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Register each file's format, header and size in the store ``triage``, or why it can't be read."""
     decoded = decode_files(_contents(Tables(spark, data_dir).inbox_files), with_rows=False)
@@ -118,13 +118,9 @@ def _unreadable(register: DataFrame) -> DataFrame:
     return register.where("error_code IS NOT NULL").select("file_id", "file_format", "error_code")
 
 
-def _decode_once(files: DataFrame, columns: Mapping[str, str]) -> DecodedFiles:
-    return DecodedFiles(materialize(decode_files(files, columns).lines))
-
-
 def _land(store: Store, files: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """The headers go into the table ``files``, since in ``rows`` an absent column looks blank."""
-    decoded = _decode_once(_contents(files), columns)
+    decoded = decode_files(_contents(files), columns)
     register = _register(decoded)
     with store.batch() as batch:
         batch.write_all(files=register, rejected=_unreadable(register), rows=decoded.rows(columns))
@@ -156,51 +152,54 @@ def score_files(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     return file_rankings(store)
 
 
-def save_file_runs(store: Store, files: DataFrame, tables: Tables) -> dict[str, DataFrame]:
-    """Score route files into a run store, and return the tables that were written."""
-    with store.batch() as batch:
-        write_file_runs(batch, _decode_once(files, ROUTE_HEADERS), tables)
-    return batch.tables
-
+def save_file_runs(store: Store, files: DataFrame, tables: Tables, delivery: str | None = None) -> dict[str, DataFrame]:
+    """Score route files into a run store, with their cells under unknown headers as ``extras``.
 
-def write_file_runs(batch: Batch, decoded: DecodedFiles, tables: Tables) -> None:
-    """Save the runs of decoded route files, and as ``extras`` their cells under unknown headers."""
-    concurrently(
-        tables.spark,
-        lambda: write_runs(batch, *as_uploads(decoded, ROUTE_HEADERS), tables.presets),
-        lambda: batch.write("extras", decoded.other_cells(ROUTE_HEADERS).withColumnRenamed("file_id", "upload_id")),
-    )
+    Returns the tables that were written.
+    """
+    decoded = decode_files(files, ROUTE_HEADERS)
+    extras = decoded.other_cells(ROUTE_HEADERS).withColumnRenamed("file_id", "upload_id")
+    with store.batch(delivery) as batch:
+        concurrently(
+            tables.spark,
+            lambda: write_runs(batch, *as_uploads(decoded, ROUTE_HEADERS), tables.presets),
+            lambda: batch.write("extras", extras),
+        )
+    return batch.tables
 
 
-def save_unseen_files(store: Store, files: DataFrame, tables: Tables) -> ScoredRuns:
-    """Score the route reports among ``files`` that the store hasn't seen, and return all its runs."""
+def save_unseen_files(store: Store, files: DataFrame, tables: Tables) -> None:
+    """Score the route reports among ``files`` that the store hasn't seen."""
     unseen = score_uploads(files)
     if not store.is_empty():
-        unseen = unseen.join(store.read("jobs").selectExpr("upload_id AS file_id"), "file_id", "anti")
+        seen = store.only(unseen.selectExpr("file_id AS upload_id")).read("jobs")
+        unseen = unseen.join(seen.selectExpr("upload_id AS file_id"), "file_id", "anti")
     if store.is_empty() or not unseen.isEmpty():
         save_file_runs(store, unseen, tables)
-    return saved_runs(store)
 
 
 @clears_scratch
 def roi_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Measure campaign files from their bytes, into the ROI store ``file_roi``.
 
-    The parents come from the store ``file_runs``. Those that aren't there yet are scored first.
+    Only the parents are read from the store ``file_runs``. Those that aren't there yet are scored first.
     """
     tables = Tables(spark, data_dir)
     output = output_folder(spark, output_dir)
     parent_ids = roi_uploads(tables.inbox_files).selectExpr("parent_id AS file_id")
-    parent_files = tables.inbox_files.join(parent_ids, "file_id", "semi")
-    store = Store(output / "file_roi")
-    save_file_roi(store, tables, lambda: save_unseen_files(Store(output / "file_runs"), parent_files, tables))
+    runs, store = Store(output / "file_runs"), Store(output / "file_roi")
+    save_unseen_files(runs, tables.inbox_files.join(parent_ids, "file_id", "semi"), tables)
+    save_file_roi(store, tables.inbox_files, runs)
     return file_results(store)
 
 
-def save_file_roi(store: Store, tables: Tables, save_parents: Callable[[], ScoredRuns]) -> dict[str, DataFrame]:
-    """Decode the campaign files while their parents are saved, measure them, and return the written tables."""
-    decode = partial(_decode_once, roi_uploads(tables.inbox_files), MAILING_HEADERS)
-    parents, decoded = concurrently(tables.spark, save_parents, decode)
+def save_file_roi(store: Store, files: DataFrame, runs: Store) -> dict[str, DataFrame]:
+    """Measure the campaign files among ``files`` against their parents in ``runs``. Returns the written tables."""
+    decoded, parents = concurrently(
+        store.spark,
+        lambda: decode_files(roi_uploads(files), MAILING_HEADERS),
+        lambda: saved_runs(runs, parents_of(files)),
+    )
     with store.batch() as batch:
         write_roi(batch, *as_uploads(decoded, MAILING_HEADERS), parents)
     return batch.tables

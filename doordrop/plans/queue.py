@@ -63,7 +63,7 @@ def _current_queue(uploads: DataFrame, store: Store, now: datetime) -> DataFrame
 
 def _unsaved_parents(due: DataFrame, runs: Store) -> DataFrame:
     parents = parents_of(due)
-    return parents if runs.is_empty() else parents.join(runs.read("runs"), "upload_id", "anti")
+    return parents if runs.is_empty() else parents.join(runs.only(parents).read("runs"), "upload_id", "anti")
 
 
 def run_jobs(output: Folder, tables: Tables, reports: DataFrame, campaigns: DataFrame) -> DataFrame:
@@ -75,7 +75,7 @@ def run_jobs(output: Folder, tables: Tables, reports: DataFrame, campaigns: Data
     with runs.batch() as scoring:
         write_runs(scoring, reports, tables.route_rows, tables.presets)
     with Store(output / "roi").batch() as measuring:
-        write_roi(measuring, campaigns, tables.mailings, saved_runs(runs))
+        write_roi(measuring, campaigns, tables.mailings, saved_runs(runs, parents_of(campaigns)))
     return _outcomes(scoring, "score").unionByName(
         _outcomes(measuring, "roi", roi_revenue="sum(revenue)"), allowMissingColumns=True
     )

@@ -18,15 +18,16 @@ def show_run(spark: SparkSession, data_dir: str, upload_id: int) -> DataFrame:
 
 def show_report(spark: SparkSession, data_dir: str, upload_id: int, store: str = "reports") -> DataFrame:
     """The ranked sheet of one exported score or ROI report, typed, with its own headings as the column names."""
-    sheets = Store(output_folder(spark, data_dir) / store).lookup(upload_id)
-    title = sheets["titles"].first() if sheets else None
+    sheets = open_store(spark, data_dir, store).lookup(upload_id)
+    title = sheets.read("titles").first()
     if title is None:
         raise JobError(ErrorCode.RANKED_NOT_FOUND, f"Upload {upload_id} has no exported report.")
+    is_measured = "ranked_roi" in sheets.commit.schemas
     sources = {heading: f"cells.{column}" for column, heading in HEADINGS.items()}
-    if "ranked_roi" in sheets:
+    if is_measured:
         sources |= {heading: column for column, heading in RESULT_HEADINGS.items()}
     columns = (F.expr(sources.get(heading, "string(NULL)")).alias(heading) for heading in title.headings)
-    return sheets.get("ranked_roi", sheets.get("ranked")).orderBy("route_rank").select(*columns)
+    return sheets.read("ranked_roi" if is_measured else "ranked").orderBy("route_rank").select(*columns)
 
 
 def show_table(spark: SparkSession, data_dir: str, store: str, table: str) -> DataFrame:

@@ -10,7 +10,7 @@ from doordrop.operators.cleaning import clean_mailings
 from doordrop.operators.joins import routes_of
 from doordrop.operators.scoring import score
 from doordrop.plans.inputs import accepted_campaigns, cleaned_routes, parents_of, planned_runs, summarized
-from doordrop.plans.saved import save_missing_parents, write_roi
+from doordrop.plans.saved import parent_runs, write_roi
 from doordrop.sources.scratch import clears_scratch, materialize
 from doordrop.sources.store import Store, output_folder
 from doordrop.sources.tables import Tables
@@ -20,16 +20,15 @@ from doordrop.sources.tables import Tables
 def measure_roi(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The return job: each campaign file's results beside the saved ranking that it was mailed from.
 
-    The parents come from the store ``runs``; those that aren't there yet are scored first. The store
+    Only the parents are read from the store ``runs``; those that aren't there yet are scored first. The store
     ``roi`` receives the merged routes, the campaign summaries and the refused files.
     """
     tables = Tables(spark, data_dir)
     output = output_folder(spark, output_dir)
-    parents = save_missing_parents(Store(output / "runs"), tables, tables.uploads)
-    store = Store(output / "roi")
-    with store.batch() as batch:
+    parents = parent_runs(Store(output / "runs"), tables)
+    with Store(output / "roi").batch() as batch:
         write_roi(batch, tables.uploads, tables.mailings, parents)
-    return store.read("routes")
+    return batch.tables["routes"]
 
 
 def campaign_summary(spark: SparkSession, data_dir: str) -> DataFrame:

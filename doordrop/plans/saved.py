@@ -6,22 +6,34 @@ A run store has the tables ``jobs``, ``rejected``, ``routes``, ``runs`` (metadat
 ``clipped``, ``notes`` and ``profiles``. An ROI store has ``jobs``, ``rejected``, ``campaigns`` and ``routes``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from doordrop.errors import ErrorCode, JobError
-from doordrop.operators.audits import audit_summary
-from doordrop.operators.joins import of_uploads
-from doordrop.operators.profiles import profile_notes, scored_profiles
+from doordrop.operators.audits import audit_details
+from doordrop.operators.inspection import CONDITION_ERROR, DIGESTS, Condition, inspect_runs, restricted
+from doordrop.operators.joins import STORED_COUNT, dealt_by, of_uploads
 from doordrop.operators.roi import MEASURED_COLUMNS, per_campaign, summary_of, with_results
-from doordrop.operators.runs import ScoredRuns, describe_runs, ranked_routes, run_findings, with_warnings
+from doordrop.operators.runs import (
+    REPORT_COLUMNS,
+    SAVED_COLUMNS,
+    ScoredRuns,
+    describe_runs,
+    ranked_routes,
+    score_runs,
+    summary_tables,
+    with_warnings,
+)
 from doordrop.operators.scoring import RANKING_COLUMNS, plan_runs
 from doordrop.operators.screening import screen_campaigns, screen_reports
-from doordrop.plans.inputs import parents_of
+from doordrop.operators.specs import score_uploads
+from doordrop.plans.inputs import parents_of, planned_runs
 from doordrop.session import concurrently
 from doordrop.settings import Preset
-from doordrop.sources.store import Batch, Store
+from doordrop.sources.folders import Folder
+from doordrop.sources.scratch import materialize_observed
+from doordrop.sources.store import Batch, Snapshot, Store
 from doordrop.sources.tables import Tables
 
 SUPPORTING_PARTS = ("audit", "clipped", "notes", "profiles")
@@ -36,58 +48,112 @@ def rejected(screened: DataFrame, verdict: Sequence[str]) -> DataFrame:
 
 
 def write_runs(batch: Batch, uploads: DataFrame, route_rows: DataFrame, presets: Sequence[Preset]) -> None:
-    """Screen the reports among ``uploads``, set the refused ones aside, and save a whole run for each other."""
-    jobs = batch.write("jobs", screen_reports(uploads))
+    """Screen the reports among ``uploads``, set the refused ones aside, and save a whole run for each other.
+
+    The routes are shuffled once, for scoring. Every other table is drawn from what that pass leaves with them.
+    """
+    jobs = batch.write("jobs", screen_reports(dealt_by(uploads, "upload_id")), clustered=True)
     planned = plan_runs(jobs.where("accepted"), presets)
     routes, _ = concurrently(
         uploads.sparkSession,
-        lambda: batch.write("routes", ranked_routes(route_rows, planned)),
-        lambda: batch.write("rejected", rejected(jobs, REPORT_VERDICT)),
+        lambda: batch.write("routes", ranked_routes(route_rows, planned, SAVED_COLUMNS), clustered=True),
+        lambda: batch.write("rejected", rejected(jobs, REPORT_VERDICT), clustered=True),
     )
-    concurrently(
-        uploads.sparkSession,
-        lambda: _write_findings(batch, with_warnings(describe_runs(planned, routes), presets), routes),
-        lambda: batch.write("profiles", scored_profiles(routes, planned)),
+
+    def describe() -> None:
+        runs = batch.write("runs", with_warnings(describe_runs(planned, routes), presets), clustered=True)
+        batch.write_all(clustered=True, **summary_tables(runs))
+
+    concurrently(uploads.sparkSession, describe, lambda: batch.write("clipped", audit_details(routes), clustered=True))
+
+
+def save_all_runs(store: Store, tables: Tables) -> Batch:
+    """Score and save every report of a data folder."""
+    with store.batch() as batch:
+        write_runs(batch, tables.uploads, tables.route_rows, tables.presets)
+    return batch
+
+
+def filled_run_store(tables: Tables, output: Folder, run_store: str | None) -> Store:
+    """The store in the folder ``run_store``, or else the store ``runs``, which is filled first if it is empty."""
+    store = Store(Folder(tables.spark, str(run_store)) if run_store else output / "runs")
+    if not run_store and store.is_empty():
+        save_all_runs(store, tables)
+    return store
+
+
+def saved_runs(store: Store, wanted: DataFrame) -> ScoredRuns:
+    """The saved runs whose ``upload_id`` is in ``wanted``. Only their buckets are opened."""
+    return _parts(store.only(wanted).read)
+
+
+def inspected_runs(saved: Snapshot, wanted: DataFrame) -> tuple[ScoredRuns, DataFrame]:
+    """What is left of the wanted runs in a store that may have lost files, and their :func:`inspect_runs`."""
+    narrowed = saved.only(wanted)
+    left = _parts(narrowed.salvage)
+    return left, inspect_runs(left, narrowed.salvage("jobs"), wanted)
+
+
+def whole_runs(store: Store, wanted: DataFrame) -> tuple[ScoredRuns, DataFrame]:
+    """The wanted runs of which nothing is lost, as saved, and every wanted ``upload_id`` with its ``error_code``."""
+    left, inspection = inspected_runs(store.snapshot(), wanted)
+    is_whole = f"condition = '{Condition.WHOLE}'"
+    inspected, (changed,) = materialize_observed(
+        inspection.drop(*DIGESTS),
+        changed=f"count_if(IF({is_whole}, NOT saved_range <=> score_range, accepted OR found_count > 0))",
     )
+    whole = inspected.where(is_whole)
+    runs = restricted(left, whole) if changed else ScoredRuns(whole, left.routes, left.saved)
+    return runs, inspected.selectExpr("upload_id", f"{CONDITION_ERROR} AS error_code")
 
 
-def _write_findings(batch: Batch, runs: DataFrame, routes: DataFrame) -> None:
-    written = batch.write_all(runs=runs, clipped=ScoredRuns(run_findings(routes), routes).clipped_cells())
-    batch.write_all(audit=audit_summary(written["clipped"], written["runs"]), notes=profile_notes(written["runs"]))
+def runs_to_export(tables: Tables, run_store: str | None, columns: Sequence[str] = REPORT_COLUMNS) -> ScoredRuns:
+    """The runs of a data folder's reports: as saved in the folder ``run_store``, or else scored now."""
+    if run_store:
+        return whole_runs(Store(Folder(tables.spark, str(run_store))), score_uploads(tables.uploads))[0]
+    return score_runs(tables.route_rows, planned_runs(tables), columns)
 
 
-def saved_runs(store: Store) -> ScoredRuns:
-    """All runs of a run store."""
-    return ScoredRuns(store.read("runs"), store.read("routes"), {part: store.read(part) for part in SUPPORTING_PARTS})
+def _parts(read: Callable[[str], DataFrame]) -> ScoredRuns:
+    return ScoredRuns(read("runs"), read("routes"), {part: read(part) for part in SUPPORTING_PARTS})
 
 
 def load_run(store: Store, upload_id: int, parts: Sequence[str] = RUN_PARTS) -> dict[str, DataFrame]:
-    """The tables of one run by name, read without scanning those of other runs."""
-    tables = store.lookup(upload_id)
-    if "routes" not in tables or tables["jobs"].where("accepted").isEmpty():
+    """The tables of one run by name, read from its bucket alone."""
+    saved = None if store.is_empty() else store.lookup(upload_id)
+    if saved is None or saved.salvage("jobs").where("accepted").isEmpty() or saved.has_lost("routes"):
         raise JobError(ErrorCode.RANKED_NOT_FOUND, f"Upload {upload_id} has no saved ranking.")
-    if missing := [part for part in parts if part not in tables]:
+    if missing := [part for part in parts if saved.has_lost(part)]:
         raise JobError(ErrorCode.RUN_PARTS_NOT_FOUND, f"Run {upload_id} lacks {', '.join(missing)}.")
-    return {part: tables[part] for part in parts}
+    return {part: saved.salvage(part) for part in parts}
 
 
-def save_missing_parents(store: Store, tables: Tables, campaigns: DataFrame) -> ScoredRuns:
-    """Score those parents of ``campaigns`` that the store hasn't seen. Saved runs stay as they are."""
-    missing = of_uploads(tables.uploads, parents_of(campaigns))
+def save_missing_parents(store: Store, tables: Tables) -> None:
+    """Score those parents of a data folder's campaign files that the store hasn't seen. Saved runs stay as they are."""
+    parents = parents_of(tables.uploads)
+    missing = of_uploads(tables.uploads, parents)
     if not store.is_empty():
-        missing = missing.join(store.read("runs"), "upload_id", "anti")
+        missing = missing.join(store.only(parents).salvage("jobs").where("accepted"), "upload_id", "anti")
     if store.is_empty() or not screen_reports(missing).where("accepted").isEmpty():
         with store.batch() as batch:
             write_runs(batch, missing, tables.route_rows, tables.presets)
-    return saved_runs(store)
+
+
+def parent_runs(store: Store, tables: Tables) -> ScoredRuns:
+    """The saved runs that a data folder's campaign files measure, after :func:`save_missing_parents`."""
+    save_missing_parents(store, tables)
+    return saved_runs(store, parents_of(tables.uploads))
 
 
 def write_roi(batch: Batch, uploads: DataFrame, mailings: DataFrame, parents: ScoredRuns) -> None:
     """Screen the campaign files among ``uploads``, and measure the accepted ones against ``parents``."""
     jobs = batch.write("jobs", screen_campaigns(uploads, parents.runs))
     campaigns = jobs.where("accepted")
-    summary = summary_of(campaigns.select("upload_id"), mailings)
-    written = batch.write_all(campaigns=summary, rejected=rejected(jobs, CAMPAIGN_VERDICT))
-    ranking = parents.routes.select("upload_id", *RANKING_COLUMNS)
-    measured = with_results(per_campaign(ranking, campaigns)(ranking, "row_no"), written["campaigns"])
+    summary, repeat, _ = concurrently(
+        uploads.sparkSession,
+        lambda: batch.write("campaigns", summary_of(campaigns.select("upload_id"), mailings)),
+        lambda: per_campaign(parents.runs, campaigns, STORED_COUNT),
+        lambda: batch.write("rejected", rejected(jobs, CAMPAIGN_VERDICT), clustered=True),
+    )
+    measured = with_results(repeat(parents.routes.select("upload_id", *RANKING_COLUMNS), "row_no"), summary)
     batch.write("routes", measured.select("upload_id", *MEASURED_COLUMNS))

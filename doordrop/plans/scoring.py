@@ -8,8 +8,9 @@ from doordrop.functions.labels import driver_label
 from doordrop.functions.sql import literal, summarize
 from doordrop.operators import reach, scoring
 from doordrop.operators.runs import with_warnings
+from doordrop.operators.specs import score_uploads
 from doordrop.plans.inputs import outlined_runs, planned_runs
-from doordrop.plans.saved import write_runs
+from doordrop.plans.saved import filled_run_store, inspected_runs, save_all_runs
 from doordrop.sources.scratch import clears_scratch
 from doordrop.sources.store import Batch, Store, output_folder
 from doordrop.sources.tables import Tables
@@ -43,10 +44,21 @@ def store_runs(spark: SparkSession, data_dir: str, output_dir: str | None = None
 
 
 def _save_runs(spark: SparkSession, data_dir: str, output_dir: str | None) -> Batch:
+    return save_all_runs(Store(output_folder(spark, output_dir) / "runs"), Tables(spark, data_dir))
+
+
+def verify_saved_runs(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_store: str | None = None
+) -> DataFrame:
+    """Is every report's saved run still whole, and are its routes still as they were scored?
+
+    Run it after copying, restoring or pruning a store. The runs are those in the folder ``run_store``, by default
+    the store ``runs``, which is filled first if it is empty. ``condition`` is whole, miscounted, incomplete or missing.
+    """
     tables = Tables(spark, data_dir)
-    with Store(output_folder(spark, output_dir) / "runs").batch() as batch:
-        write_runs(batch, tables.uploads, tables.route_rows, tables.presets)
-    return batch
+    store = filled_run_store(tables, output_folder(spark, output_dir), run_store)
+    _, inspection = inspected_runs(store.snapshot(), score_uploads(tables.uploads))
+    return inspection.select("upload_id", "condition", "route_count", "found_count", "is_altered")
 
 
 def list_runs(store: Store) -> DataFrame:

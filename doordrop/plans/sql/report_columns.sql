@@ -1,17 +1,9 @@
-WITH results AS (
-    SELECT upload_id, unnest(present || ['Weighted Penetration Score_Norm', 'Composite Score', 'Status']) AS heading
-    FROM accepted_runs
-    UNION SELECT upload_id, unnest([heading, heading || '_Norm']) FROM scaled_columns
-    UNION SELECT upload_id, 'Customer Profile Match Score' FROM usable_ideals
-    UNION SELECT upload_id, 'Penetration Flag' FROM accepted_runs
-        WHERE 'House Penetration%' IN present AND max_penetration IS NOT NULL
-)
 SELECT
     upload_id,
     heading,
     if(layout.place IS NULL, NULL, row_number() OVER (PARTITION BY upload_id ORDER BY layout.place, heading))::INT
         AS place
-FROM results
+FROM result_headings
 JOIN accepted_runs USING (upload_id)
 LEFT JOIN report_layouts AS layout USING (category, heading)
 WHERE layout.heading IS NULL OR layout.place IS NOT NULL

@@ -17,6 +17,16 @@ PREFERRED_SETTINGS = {
 }
 
 
+def power_of_two(at_least: int) -> int:
+    """The least power of two that isn't below a number. Hash partitions in such numbers nest in each other."""
+    return 1 << max(at_least - 1, 0).bit_length()
+
+
+def even_parallelism(spark: SparkSession) -> int:
+    """A :func:`power_of_two` of partitions that keeps every core busy."""
+    return power_of_two(max(spark.sparkContext.defaultParallelism, 8))
+
+
 def concurrently[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Run independent steps side by side, so that small Spark jobs don't leave the cluster idle."""
     with ThreadPoolExecutor(len(steps)) as pool:

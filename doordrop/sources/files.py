@@ -2,36 +2,48 @@
 
 Spark's CSV reader binds the columns of a set of files by position, and Spark has no XLSX reader. So
 executors split each file's bytes into records, and everything after that is DataFrame work.
+
+Every file is parsed once. Its rows leave the task as they are read, and a closing line then says whether the file
+was whole; the rows of those that weren't are joined away. A large CSV file is parsed by many tasks, in pieces.
 """
 
 import sys
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
-from functools import partial
+from contextlib import suppress
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
 
 from doordrop.errors import ErrorCode
 from doordrop.functions.labels import file_format
-from doordrop.functions.sql import Sql, first_match, literal
+from doordrop.functions.sql import Sql, first_match, literal, summarize
+from doordrop.operators.joins import SaltedJoin
 from doordrop.sources import grids, records
-from doordrop.sources.grids import Grid, csv_grid, sheet_grid
+from doordrop.sources.csv_ranges import cut_ranges, whole_records
+from doordrop.sources.grids import csv_grid, sheet_grid
 from doordrop.sources.records import Record, UnreadableFile
+from doordrop.sources.scratch import materialize, materialize_observed
 
 # The decoders travel with the tasks, so executors needn't have this package installed.
 for module in (grids, records, sys.modules[__name__]):
     cloudpickle.register_pickle_by_value(module)
 
+RANGE_BYTES_SETTING = "spark.doordrop.csvRangeBytes"
+DEFAULT_RANGE_BYTES = 8 << 20
+
 _BYTES_PER_BATCH = 2 << 20
+_GAVE_ROWS_IN_VAIN = "cells IS NULL AND row_count > 0"
 
 
 @dataclass(frozen=True)
 class DecodedFiles:
-    """Two views of ``lines``, which has a line for each file and one for each of its data rows."""
+    """Written tables with the closing line of each file, and with the ``cells`` of the readable ones' rows."""
 
-    lines: DataFrame
+    closings: DataFrame
+    records: DataFrame
 
     def files(self) -> DataFrame:
         """Each file's own columns, format, ``headers`` and ``row_count``, or its ``read_error``."""
@@ -40,20 +52,22 @@ class DecodedFiles:
             ("file.file_format IS NULL", ErrorCode.UNSUPPORTED_FILE),
             ("cells IS NULL", ErrorCode.UNREADABLE_FILE),
         )
-        return (
-            self.lines.where("row_no IS NULL")
-            .selectExpr("file_id", "file.*", f"{read_error} AS read_error", "cells AS headers", "row_count")
-            .drop("_missing")
-        )
+        return self.closings.selectExpr(
+            "file_id",
+            "file.*",
+            f"{read_error} AS read_error",
+            "cells AS headers",
+            "IF(cells IS NULL, NULL, row_count) AS row_count",
+        ).drop("_missing")
 
     def rows(self, columns: Mapping[str, str] | None = None) -> DataFrame:
         """The numbered data rows, as ``cells`` or under the ``columns`` they were decoded for."""
         cells = [f"cells[{at}] AS {name}" for at, name in enumerate(columns)] if columns else ["cells"]
-        return self.lines.where("row_no IS NOT NULL").selectExpr("file_id", "row_no", *cells)
+        return self.records.selectExpr("file_id", "row_no", *cells)
 
     def other_cells(self, columns: Mapping[str, str]) -> DataFrame:
         """The ``cells`` under the :func:`other_headers`, for the rows of files that have any."""
-        rows = self.lines.where(f"row_no IS NOT NULL AND size(cells) > {len(columns)}")
+        rows = self.records.where(f"size(cells) > {len(columns)}")
         return rows.selectExpr("file_id", "row_no", f"slice(cells, {len(columns) + 1}, size(cells)) AS cells")
 
 
@@ -68,7 +82,7 @@ def decode_files(
     sheet: str | None = None,
     with_rows: bool = True,
 ) -> DecodedFiles:
-    """Decode a table or stream of ``file_id``, ``input_ref`` and ``file_bytes``.
+    """Decode a table of ``file_id``, ``input_ref`` and ``file_bytes`` into scratch tables.
 
     With ``columns``, a map from column name to header, cells are picked by header wherever it stands
     in the file, and those of other headers follow. ``sheet`` names the sheet of a workbook to read
@@ -77,25 +91,114 @@ def decode_files(
     own = ", ".join(name for name in files.columns if name not in ("file_id", "file_bytes"))
     described = files.selectExpr(
         "file_id",
+        "0 AS piece",
         f"struct({own}, {file_format('input_ref')} AS file_format, file_bytes IS NULL AS _missing) AS file",
         "file_bytes",
     )
-    schema = (
-        f"file_id bigint, file {described.schema['file'].dataType.simpleString()}, "
-        "row_count bigint, row_no bigint, cells array<string>"
+    range_bytes = int(files.sparkSession.conf.get(RANGE_BYTES_SETTING, str(DEFAULT_RANGE_BYTES)))
+    decoder = _Decoder(tuple(columns.values()) if columns else None, sheet, with_rows, range_bytes)
+    lines, (range_count, spoilt_count) = materialize_observed(
+        decoder.apply(described), range_count="count(content)", spoilt_count=f"count_if({_GAVE_ROWS_IN_VAIN})"
+    )
+    decoded = DecodedFiles(_closings(lines), _records(lines))
+    if range_count:
+        pieces = whole_records(lines.where("content IS NOT NULL"), range_count)
+        as_files = pieces.selectExpr("*", "struct('csv' AS file_format) AS file")
+        decoded, spoilt_count = _with_pieces(decoded, materialize(replace(decoder, range_bytes=None).apply(as_files)))
+    if not spoilt_count:
+        return decoded
+    spoilt = decoded.closings.where(_GAVE_ROWS_IN_VAIN).select("file_id")
+    join = SaltedJoin("file_id", decoded.closings, row_count="max(row_count)")
+    return replace(decoded, records=join(decoded.records, spoilt, "row_no", "anti"))
+
+
+def _closings(lines: DataFrame) -> DataFrame:
+    return lines.where("row_count IS NOT NULL").select("file_id", "piece", "file", "cells", "row_count")
+
+
+def _records(lines: DataFrame) -> DataFrame:
+    return lines.where("row_no IS NOT NULL").select("file_id", "piece", "row_no", "cells")
+
+
+def _with_pieces(headers: DecodedFiles, lines: DataFrame) -> tuple[DecodedFiles, int]:
+    """Add the ``lines`` of their pieces to files of which only the header was read. Also counts the spoilt files."""
+    offsets = _closings(lines).selectExpr(
+        "file_id", "piece", "sum(row_count) OVER (PARTITION BY file_id ORDER BY piece) - row_count AS before"
+    )
+    rows = _records(lines).join(offsets, ["file_id", "piece"])
+    totals = summarize(_closings(lines), ["file_id"], more_rows="sum(row_count)", is_damaged="any(cells IS NULL)")
+    closings, (spoilt_count,) = materialize_observed(
+        headers.closings.join(totals, "file_id", "left").selectExpr(
+            "file_id", "file", "IF(is_damaged, NULL, cells) AS cells", "row_count + ifnull(more_rows, 0) AS row_count"
+        ),
+        spoilt_count=f"count_if({_GAVE_ROWS_IN_VAIN})",
     )
-    headers = list(columns.values()) if columns else None
-    decode = partial(_decode_batches, headers=headers, sheet=sheet, with_rows=with_rows)
-    return DecodedFiles(described.mapInArrow(decode, schema))
+    numbered = rows.selectExpr("file_id", "piece", "before + row_no AS row_no", "cells")
+    return DecodedFiles(closings, headers.records.union(numbered)), spoilt_count
 
 
-def _decode_batches(
-    batches: Iterator[pa.RecordBatch], headers: Sequence[str] | None, sheet: str | None, with_rows: bool
-) -> Iterator[pa.RecordBatch]:
+@dataclass(frozen=True)
+class _Decoder:
+    """Turns files into lines of three kinds.
+
+    A data row has a ``row_no``. A closing line has the ``row_count`` given so far, and as ``cells`` the header if
+    the file was whole. A CSV file of over ``range_bytes`` is passed on in ranges, which have ``content``.
+    """
+
+    headers: Sequence[str] | None
+    sheet: str | None
+    with_rows: bool
+    range_bytes: int | None
+
+    def apply(self, files: DataFrame) -> DataFrame:
+        own = to_arrow_type(files.schema["file"].dataType)
+        schema = pa.schema(
+            {
+                "file_id": pa.int64(),
+                "piece": pa.int32(),
+                "file": pa.struct([field.with_nullable(True) for field in own]),
+                "row_count": pa.int64(),
+                "row_no": pa.int64(),
+                "cells": pa.list_(pa.string()),
+                "heading": pa.binary(),
+                "content": pa.binary(),
+            }
+        )
+        return files.mapInArrow(
+            lambda batches: _pooled(lines for batch in batches for lines in self._lines(batch, schema)),
+            from_arrow_schema(schema, prefer_timestamp_ntz=True),
+        )
+
+    def _lines(self, batch: pa.RecordBatch, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+        for own, content in zip(batch.drop_columns("file_bytes").to_pylist(), batch["file_bytes"]):
+            for given in self._decode(own["file"], content.as_buffer()):
+                count = len(next(iter(given.values())))
+                columns = {"file_id": [own["file_id"]] * count, "piece": [own["piece"]] * count} | given
+                arrays = [columns.get(field.name, pa.nulls(count, field.type)) for field in schema]
+                yield pa.record_batch(arrays, schema=schema)
+
+    def _decode(self, file: dict, content: pa.Buffer | None) -> Iterator[dict]:
+        kind, header, done = file["file_format"], None, 0
+        if kind == "csv" and content is not None and self.range_bytes and len(content) > self.range_bytes:
+            content, ranges = cut_ranges(content, self.range_bytes) or (None, ())
+            for number, lines in enumerate(ranges, start=1):
+                yield {"piece": [number], "heading": [content], "content": [bytes(lines)]}
+        if content is not None and kind:
+            with suppress(UnreadableFile):
+                grid = csv_grid(bytes(content)) if kind == "csv" else sheet_grid(pa.BufferReader(content), self.sheet)
+                for cells in grid.rows(_places(grid.header, self.headers) if self.with_rows else [None]):
+                    if self.with_rows:
+                        yield {"row_no": range(done, done + len(cells)), "cells": cells}
+                    done += len(cells)
+                header = grid.header
+        yield {"file": [file], "row_count": [done], "cells": [header]}
+
+
+def _pooled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held, size = [], 0
-    for lines in (lines for batch in batches for lines in _lines(batch, headers, sheet, with_rows)):
-        held.append(lines)
-        size += lines.nbytes
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
         if size >= _BYTES_PER_BATCH:
             yield pa.concat_batches(held)
             held, size = [], 0
@@ -103,38 +206,6 @@ def _decode_batches(
         yield pa.concat_batches(held)
 
 
-def _lines(
-    batch: pa.RecordBatch, headers: Sequence[str] | None, sheet: str | None, with_rows: bool
-) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema(
-        {
-            "file_id": pa.int64(),
-            "file": pa.struct([field.with_nullable(True) for field in batch["file"].type]),
-            "row_count": pa.int64(),
-            "row_no": pa.int64(),
-            "cells": pa.list_(pa.string()),
-        }
-    )
-    for file_id, file, content in zip(batch["file_id"].to_pylist(), batch["file"].to_pylist(), batch["file_bytes"]):
-        grid = _read(content.as_py(), file["file_format"], sheet)
-        line = (file_id, file, grid and grid.row_count, None, grid and grid.header)
-        yield pa.record_batch([[value] for value in line], schema=schema)
-        done = 0
-        for cells in grid.rows(_places(grid.header, headers)) if grid and with_rows else ():
-            count, blank = len(cells), [None] * len(cells)
-            yield pa.record_batch([[file_id] * count, blank, blank, range(done, done + count), cells], schema=schema)
-            done += count
-
-
-def _read(content: bytes | None, kind: str | None, sheet: str | None) -> Grid | None:
-    if content is None or kind is None:
-        return None
-    try:
-        return csv_grid(content) if kind == "csv" else sheet_grid(content, sheet)
-    except UnreadableFile:
-        return None
-
-
 def _places(header: Record, wanted: Sequence[str] | None) -> Sequence[int | None]:
     """Where the ``wanted`` headers stand, and then all others. Of a header that comes twice the first counts."""
     if wanted is None:

@@ -1,10 +1,10 @@
 """One uploaded file as its header and blocks of data rows, each block of a bounded number of cells."""
 
 import io
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
 from itertools import batched
+from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +18,13 @@ _END_MARK = "end"
 
 @dataclass(frozen=True)
 class Grid:
-    """A file that is known to be whole. A block holds the cells of some rows, one row after another."""
+    """A file being read. A block holds the cells of some rows, one row after another.
+
+    Blocks can be taken once. Damage raises ``UnreadableFile`` when the reader reaches it.
+    """
 
     header: Record
-    row_count: int
-    blocks: Iterable[pa.StringArray]
+    blocks: Iterator[pa.StringArray]
 
     def rows(self, places: Sequence[int | None]) -> Iterator[pa.ListArray]:
         """Block by block, each row's cells at ``places``. A place of ``None`` gives null."""
@@ -35,32 +37,22 @@ class Grid:
 
 def csv_grid(content: bytes) -> Grid:
     """Read a CSV file, with Arrow's parser wherever that follows the rules of :func:`csv_records`."""
-    return _regular_csv(content) or _from_records(partial(csv_records, content))
+    return _regular_csv(content) or _from_records(csv_records(content))
 
 
-def sheet_grid(content: bytes, sheet: str | None = None) -> Grid:
+def sheet_grid(content: bytes | BinaryIO, sheet: str | None = None) -> Grid:
     """Read a workbook's first or named sheet."""
-    return _from_records(partial(sheet_records, content, sheet))
+    return _from_records(sheet_records(content, sheet))
 
 
 def _rows_per_block(header: Record) -> int:
     return max(_CELLS_PER_BLOCK // max(len(header), 50), 1)
 
 
-def _from_records(read: Callable[[], Iterator[Record]]) -> Grid:
-    """A damaged file must give no rows, so one that is longer than a block is checked first and then read again."""
-    records = read()
+def _from_records(records: Iterator[Record]) -> Grid:
     header = next(records)
-    first = next(batched(records, _rows_per_block(header)), ())
-    further = sum(1 for _ in records)
-
-    def blocks() -> Iterator[pa.StringArray]:
-        rows = read() if further else iter((header, *first))
-        next(rows)
-        for block in batched(rows, _rows_per_block(header)):
-            yield pa.array(block, pa.list_(pa.string())).flatten()
-
-    return Grid(header, len(first) + further, blocks())
+    blocks = batched(records, _rows_per_block(header))
+    return Grid(header, (pa.array(block, pa.list_(pa.string())).flatten() for block in blocks))
 
 
 def _regular_csv(content: bytes) -> Grid | None:
@@ -85,7 +77,7 @@ def _regular_csv(content: bytes) -> Grid | None:
     if table.columns[-1][-1].as_py() != _END_MARK:
         return None
     rows = table.slice(1, len(table) - 2)
-    return Grid(header, len(rows), map(_row_by_row, rows.to_batches(_rows_per_block(header))))
+    return Grid(header, map(_row_by_row, rows.to_batches(_rows_per_block(header))))
 
 
 def _row_by_row(batch: pa.RecordBatch) -> pa.StringArray:

@@ -8,6 +8,7 @@ import posixpath
 import re
 import zipfile
 from collections.abc import Iterator
+from typing import BinaryIO
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -66,14 +67,14 @@ def _quoted_record(text: str, position: int) -> tuple[list[str], int]:
     raise UnreadableFile("unclosed quote")
 
 
-def sheet_records(content: bytes, sheet: str | None = None) -> Iterator[Record]:
+def sheet_records(content: bytes | BinaryIO, sheet: str | None = None) -> Iterator[Record]:
     """The non-empty rows of a workbook's first or named sheet, fitted to the header's length.
 
     Cells are the values as stored, without number formats, so dates stay serial numbers.
     """
     width = 0
     try:
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        with zipfile.ZipFile(io.BytesIO(content) if isinstance(content, bytes) else content) as archive:
             for cells in filter(None, _sheet_rows(archive, sheet)):
                 width = width or max(cells)
                 yield list(map(cells.get, range(1, width + 1)))

@@ -6,8 +6,9 @@ from contextvars import ContextVar
 from functools import cache, wraps
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 
+from doordrop.functions.sql import Sql, named
 from doordrop.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -52,6 +53,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return write_table(frame, (folder / uuid4().hex).path)
 
 
+def materialize_observed(frame: DataFrame, /, keep: Sql = "true", **aggregates: Sql) -> tuple[DataFrame, Row]:
+    """:func:`materialize` the rows to ``keep``, and take some ``aggregates`` of all rows without a further job."""
+    observation = Observation()
+    written = materialize(frame.observe(observation, *named(aggregates)).where(keep))
+    return written, Row(**observation.get)
+
+
 def write_table(frame: DataFrame, path: str) -> DataFrame:
     """Write ``frame`` as Parquet to a path that doesn't exist yet, and return a scan of it."""
     frame.write.parquet(path)

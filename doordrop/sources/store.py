@@ -1,56 +1,128 @@
 """Parquet result tables whose rows are replaced key by key, all together or not at all.
 
-Each run of a job adds one batch of files and then a commit record::
+Each run of a job adds a batch to every table, partitioned by a hash bucket of the key, and then one marker::
 
-    <store>/<table>/batch=<name>/*.parquet
-    <store>/_files/batch=<name>/*.parquet    which file holds which key
+    <store>/<table>/batch=<name>/bucket=<number>/*.parquet
     <store>/_commits/<name>.json
 
-Readers see committed batches only, and for each key only the last batch that lists it. Nothing is
-ever overwritten or deleted, so a job that dies leaves the store as it was and can simply run again.
-Every few batches are merged into one, so the number that a reader opens grows only with the logarithm
-of the number of runs.
+The newest marker lists the batches that count, and for each key readers see only the last batch that lists it.
+Nothing is ever overwritten or deleted, so a job that dies leaves the store as it was and can simply run again.
+Finding the files of a key is left to Spark's partition pruning.
 """
 
 import json
-from collections.abc import Iterator, Sequence
+import logging
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
-from functools import partial, reduce
-from itertools import islice
+from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from doordrop.functions.sql import literal, summarize
-from doordrop.operators.joins import SaltedJoin
-from doordrop.session import concurrently
+from doordrop.functions.sql import derive, is_in
+from doordrop.operators.groups import sieve
+from doordrop.session import concurrently, even_parallelism, power_of_two
 from doordrop.sources.folders import Folder
-from doordrop.sources.scratch import scratch_folder, write_table
+from doordrop.sources.scratch import materialize, scratch_folder
 
-_COMMITS, _FILES = "_commits", "_files"
-_MERGED_AT_ONCE = 8
+BUCKETS_SETTING = "spark.doordrop.storeBuckets"
+# Up to this many wanted keys are written into a scan's filter. More are joined.
+MAX_LISTED_KEYS = 2_000
+
+_COMMITS = "_commits"
+_MANY_BATCHES = 200
 _READING_ORDER = ("route_rank", "part", "panel", "dimension", "place", "heading", "row_no")
 
+_LOG = logging.getLogger(__name__)
 
-@dataclass
-class Commit:
-    """What a batch holds. ``delivery`` is the last streamed delivery that the store reflects.
 
-    ``previous`` names the next older commit that still counts, and ``runs`` is how many batches were merged
-    into this one.
-    """
+@dataclass(frozen=True)
+class Commit:
+    """A marker: each table's ``batches``, oldest first, and the last streamed ``delivery`` that they reflect."""
 
-    name: str
     key: Sequence[str]
     index: str
-    delivery: int
-    previous: str | None
-    runs: int = 1
+    buckets: int
+    delivery: str = ""
+    batches: dict[str, list[str]] = field(default_factory=dict)
     schemas: dict[str, dict] = field(default_factory=dict)
 
+    def with_bucket(self, rows: DataFrame) -> DataFrame:
+        """Add the key's ``bucket``. It uses the hash that Spark shuffles by."""
+        return derive(rows, bucket=f"pmod(hash({self.key[0]}), {self.buckets})")
+
+
+@dataclass(frozen=True)
+class Snapshot:
+    """A store as of one commit, so that all tables read through it belong together."""
+
+    folder: Folder
+    commit: Commit
+    narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+
+    def only(self, keys: DataFrame) -> "Snapshot":
+        """Just the rows whose first key column has a value in ``keys``. No other bucket is opened.
+
+        A few keys become a filter, with which Parquet's statistics also skip other keys inside the buckets.
+        Many prune the buckets while the query runs. Batches that list none of the keys are left out as well.
+        """
+        key, index = self.commit.key[0], self.commit.index
+        typed = keys.select(F.col(key).cast(self._schema(index)[key].dataType))
+        wanted = self.commit.with_bucket(typed.dropna().distinct())
+        listed = wanted.take(MAX_LISTED_KEYS + 1)
+        if len(listed) > MAX_LISTED_KEYS:
+            narrowed = replace(self, narrow=partial(_of_keys, key, materialize(wanted)))
+        else:
+            condition = " AND ".join(is_in(name, {row[name] for row in listed}) for name in ("bucket", key))
+            narrowed = replace(self, narrow=lambda rows: rows.where(condition))
+        return narrowed._without_idle_batches() if len(self._batches(index)) > 1 else narrowed
+
+    def read(self, table: str) -> DataFrame:
+        """The current rows of a table."""
+        return self._current(table, self._batches(table))
+
+    def salvage(self, table: str) -> DataFrame:
+        """The current rows that are left of a table whose folders may have been removed."""
+        lost = self._lost(table)
+        return self._current(table, [name for name in self._batches(table) if name not in lost])
+
+    def has_lost(self, table: str) -> bool:
+        """Whether a table's folder is gone from a batch that holds the current rows of some key."""
+        index, lost = self.commit.index, self._lost(table)
+        return bool(lost) and not self._current(index, sorted(lost - self._lost(index))).isEmpty()
+
+    def _without_idle_batches(self) -> "Snapshot":
+        index = self.commit.index
+        indexed = set(self._batches(index)) - self._lost(index)
+        listings = self.narrow(_scan(self.folder, index, sorted(indexed), self._schema(index)))
+        idle = indexed - {row.batch for row in listings.select("batch").distinct().collect()}
+        batches = {table: [name for name in names if name not in idle] for table, names in self.commit.batches.items()}
+        return replace(self, commit=replace(self.commit, batches=batches))
+
+    def _lost(self, table: str) -> set[str]:
+        return {name for name in self._batches(table) if not _location(self.folder, table, name).exists()}
+
+    def _batches(self, table: str) -> list[str]:
+        if table not in self.commit.batches:
+            raise FileNotFoundError(f"No table {table!r} has been committed to {self.folder.path}.")
+        return self.commit.batches[table]
+
+    def _schema(self, table: str) -> StructType:
+        return StructType.fromJson(self.commit.schemas[table])
+
+    def _current(self, table: str, batches: Sequence[str]) -> DataFrame:
+        index, key = self.commit.index, self.commit.key
+        rows = self.narrow(_scan(self.folder, table, batches, self._schema(table)))
+        if later := [name for name in self._batches(index) if batches and name > batches[0]]:
+            listings = self.narrow(_scan(self.folder, index, later, self._schema(index)))
+            newer = listings.selectExpr(*(f"{name} AS _newer_{name}" for name in (*key, "batch")))
+            is_replaced = " AND ".join([*(f"{name} = _newer_{name}" for name in key), "batch < _newer_batch"])
+            rows = rows.join(newer, F.expr(is_replaced), "anti")
+        return rows.drop("batch", "bucket")
+
 
 class Store:
     """Tables that share a key. A batch replaces the keys that its ``index`` table lists.
@@ -65,170 +137,126 @@ class Store:
         self.index = index
 
     @contextmanager
-    def batch(self, delivery: int | None = None, replaces_all: bool = False) -> Iterator["Batch"]:
+    def batch(self, delivery: str | None = None, replaces_all: bool = False) -> Iterator["Batch"]:
         """Write tables that become visible together when the block ends without an error."""
-        with self._batch(delivery, list(_newest_first(self.folder)) if replaces_all else ()) as batch:
-            yield batch
-        while True:
-            recent = list(islice(_newest_first(self.folder), _MERGED_AT_ONCE))
-            if len(recent) < _MERGED_AT_ONCE or recent[-1].runs > recent[0].runs:
-                return
-            self._merge(recent)
+        latest = _latest_commit(self.folder)
+        number = int(latest.batches[latest.index][-1][1:].partition("-")[0]) + 1 if latest else 1
+        base = latest if latest and not replaces_all else Commit(self.key, self.index, _bucket_count(self.spark))
+        batch = Batch(self, f"b{number:09d}-{uuid4().hex[:8]}", base)
+        yield batch
+        if self.index not in batch.tables:
+            raise ValueError(f"A batch must list its keys in the table {self.index!r}.")
+        commit = replace(
+            base,
+            delivery=delivery or (latest.delivery if latest else ""),
+            batches=base.batches | {table: [*base.batches.get(table, ()), batch.name] for table in batch.tables},
+            schemas=base.schemas | {table: rows.schema.jsonValue() for table, rows in batch.tables.items()},
+        )
+        (self.folder / _COMMITS).publish_text(f"{batch.name}.json", json.dumps(asdict(commit)))
+        if len(commit.batches[self.index]) > _MANY_BATCHES:
+            _LOG.warning("%s has over %d batches; compact it to keep reads fast.", self.folder.path, _MANY_BATCHES)
 
     def is_empty(self) -> bool:
-        return next(_newest_first(self.folder), None) is None
-
-    def last_delivery(self) -> int:
-        return next((commit.delivery for commit in _newest_first(self.folder)), 0)
+        return _latest_commit(self.folder) is None
 
-    def read(self, table: str, near: DataFrame | None = None) -> DataFrame:
-        """The current rows of a table.
+    def last_delivery(self) -> str:
+        """The label of the last streamed delivery that was committed; empty if there was none."""
+        latest = _latest_commit(self.folder)
+        return latest.delivery if latest else ""
 
-        With ``near``, only the files that hold a value of its first key column are opened, so rows of
-        other keys may be missing.
-        """
-        return self._current(table, list(_newest_first(self.folder)), near)
+    def snapshot(self) -> Snapshot:
+        latest = _latest_commit(self.folder)
+        if latest is None:
+            raise FileNotFoundError(f"Nothing has been committed to {self.folder.path}.")
+        return Snapshot(self.folder, latest)
 
-    def salvage(self, table: str) -> DataFrame | None:
-        """The current rows that are left of a table whose files may have been removed, if any."""
-        commits = list(_newest_first(self.folder))
-        for commit in commits:
-            if not self.location(table, commit).exists():
-                commit.schemas.pop(table, None)
-        return self._current(table, commits) if any(table in commit.schemas for commit in commits) else None
+    def read(self, table: str) -> DataFrame:
+        """The current rows of a table."""
+        return self.snapshot().read(table)
 
-    def lookup(self, *key_values: object) -> dict[str, DataFrame]:
-        """One key's rows in each table that still exists; nothing if the key is unknown.
+    def only(self, keys: DataFrame) -> Snapshot:
+        """The store's present state, narrowed by :meth:`Snapshot.only`."""
+        return self.snapshot().only(keys)
 
-        Only the files that hold the key are opened. They are sorted by key, so Parquet's statistics skip
-        the row groups and pages of other keys.
-        """
-        conditions = [F.col(column) == value for column, value in zip(self.key, key_values, strict=True)]
-        wanted = reduce(lambda a, b: a & b, conditions)
-        commits = {commit.name: commit for commit in _newest_first(self.folder)}
-        if not commits:
-            return {}
-        listed = self._scan(self.index, list(commits.values())).where(wanted)
-        owner = commits.get(listed.agg(F.max("batch")).first()[0])
-        if owner is None:
-            return {}
-        files = self._scan(_FILES, [owner]).where(conditions[0]).collect()
-        return {
-            table: self._scan(table, [owner], files).where(wanted).drop("batch")
-            for table in owner.schemas
-            if table != _FILES and self.location(table, owner).exists()
-        }
+    def lookup(self, value: object) -> Snapshot:
+        """The store narrowed to one value of its first key column."""
+        return self.only(self.spark.range(1).select(F.lit(value).alias(self.key[0])))
 
     def compact(self) -> None:
-        """Rewrite the current rows as one batch. The tables of earlier batches are then unused."""
-        if commits := list(_newest_first(self.folder)):
-            self._merge(commits)
-
-    def location(self, table: str, commit: Commit) -> Folder:
-        return self.folder / table / f"batch={commit.name}"
-
-    @contextmanager
-    def _batch(self, delivery: int | None = None, replaces: Sequence[Commit] = ()) -> Iterator["Batch"]:
-        latest = next(_newest_first(self.folder), None)
-        number = int(latest.name[1:].partition("-")[0]) + 1 if latest else 1
-        commit = Commit(
-            name=f"b{number:09d}-{uuid4().hex[:8]}",
-            key=self.key,
-            index=self.index,
-            delivery=delivery or (latest.delivery if latest else 0),
-            previous=replaces[-1].previous if replaces else latest and latest.name,
-            runs=sum(replaced.runs for replaced in replaces) or 1,
-        )
-        batch = Batch(self, commit)
-        yield batch
-        if self.index not in commit.schemas:
-            raise ValueError(f"A batch must list its keys in the table {self.index!r}.")
-        holdings = (
-            rows.selectExpr(self.key[0], f"{literal(table)} AS table", "_metadata.file_name AS file")
-            for table, rows in batch.tables.items()
-        )
-        batch.write(_FILES, reduce(DataFrame.union, holdings).distinct())
-        (self.folder / _COMMITS).publish_text(f"{commit.name}.json", json.dumps(asdict(commit)))
-
-    def _merge(self, newest: Sequence[Commit]) -> None:
-        tables = {table for commit in newest for table in commit.schemas} - {_FILES}
-        with self._batch(replaces=newest) as batch:
-            batch.write_all(**{table: self._current(table, newest) for table in tables})
-
-    def _current(self, table: str, commits: Sequence[Commit], near: DataFrame | None = None) -> DataFrame:
-        holding = [commit for commit in commits if table in commit.schemas]
-        if not holding:
-            raise FileNotFoundError(f"No table {table!r} has been committed to {self.folder.path}.")
-        files = None
-        if near is not None:
-            files = self._scan(_FILES, commits).join(near, self.key[0], "semi").drop(self.key[0]).distinct().collect()
-        rows = self._scan(table, holding, files)
-        later = commits[: commits.index(holding[-1])]
-        if not later:
-            return rows.drop("batch")
-        owners = summarize(self._scan(self.index, later, files), self.key, _owner="max(batch)")
-        if "row_no" in rows.columns and len(self.key) == 1:
-            owned = SaltedJoin(self.key[0], rows)(rows, owners, "row_no", "left")
-        else:
-            owned = rows.join(owners, list(self.key), "left")
-        return owned.where("_owner IS NULL OR batch >= _owner").select(rows.columns).drop("batch")
-
-    def _scan(self, table: str, commits: Sequence[Commit], files: Sequence[Row] | None = None) -> DataFrame:
-        """A table's rows in ``commits``, or in just those of ``files`` that belong to it."""
-        schema = StructType.fromJson(commits[0].schemas[table]).add("batch", "string")
-        reader = self.spark.read.schema(schema).option("basePath", (self.folder / table).path)
-        folders = {commit.name: self.location(table, commit) for commit in commits}
-        if files is None:
-            return reader.parquet(*(folder.path for folder in folders.values()))
-        own = (file for file in files if file.table == table and file.batch in folders)
-        return reader.parquet(*((folders[file.batch] / file.file).path for file in own))
+        """Rewrite the current rows as one batch, in as many buckets as a new store would get."""
+        if not self.is_empty():
+            current = self.snapshot()
+            with self.batch(replaces_all=True) as batch:
+                batch.write_all(**{table: current.read(table) for table in current.commit.schemas})
 
 
 @dataclass(frozen=True)
 class Batch:
-    """The tables that one run of a job adds to a store."""
+    """The tables that one run of a job adds to a store whose state was ``base``."""
 
     store: Store
-    commit: Commit
+    name: str
+    base: Commit
     tables: dict[str, DataFrame] = field(default_factory=dict)
 
     def folder(self, name: str) -> Folder:
         """Where this batch keeps a table, or other files of the kind ``name``."""
-        return self.store.location(name, self.commit)
+        return _location(self.store.folder, name, self.name)
 
-    def write(self, table: str, rows: DataFrame) -> DataFrame:
-        """Write a table and return a scan of it. Files are sorted by key, and a key's rows in reading order."""
-        ordered = rows.sortWithinPartitions(*self.store.key, *(name for name in _READING_ORDER if name in rows.columns))
-        written = write_table(ordered, self.folder(table).path)
-        self.commit.schemas[table] = written.schema.jsonValue()
-        self.tables[table] = written
-        return written
+    def write(self, table: str, rows: DataFrame, clustered: bool = False) -> DataFrame:
+        """Write a table and return a scan of it. Files are sorted by key, and a key's rows in reading order.
 
-    def write_all(self, /, **tables: DataFrame) -> dict[str, DataFrame]:
+        Rows are shuffled by bucket first, large buckets in several parts, so that not every task writes a file
+        to every bucket. That is skipped for ``clustered`` rows: those that come straight from a store's table,
+        or from a shuffle by the key into a power of two of partitions.
+        """
+        placed = self.base.with_bucket(rows)
+        order = ["bucket", *self.store.key, *(name for name in _READING_ORDER if name in rows.columns)]
+        ordered = (placed if clustered else placed.hint("rebalance", "bucket")).sortWithinPartitions(*order)
+        ordered.write.partitionBy("bucket").parquet(self.folder(table).path)
+        self.tables[table] = _scan(self.store.folder, table, [self.name], rows.schema).drop("batch", "bucket")
+        return self.tables[table]
+
+    def write_all(self, /, clustered: bool = False, **tables: DataFrame) -> dict[str, DataFrame]:
         """Write independent tables side by side."""
-        writes = (partial(self.write, table, rows) for table, rows in tables.items())
+        writes = (partial(self.write, table, rows, clustered) for table, rows in tables.items())
         return dict(zip(tables, concurrently(self.store.spark, *writes), strict=True))
 
 
-def _newest_first(folder: Folder) -> Iterator[Commit]:
-    """The commits that still count."""
-    log = folder / _COMMITS
-    record = log.last_name()
-    while record:
-        commit = Commit(**json.loads(log.read_text(record)))
-        yield commit
-        record = commit.previous and f"{commit.previous}.json"
-
-
 def open_store(spark: SparkSession, output_dir: str, name: str) -> Store:
     """A store that a job has written to ``output_dir``, with the key that it was written by."""
     folder = Folder(spark, str(output_dir)) / name
-    latest = next(_newest_first(folder), None)
-    if latest is None:
-        raise FileNotFoundError(f"Nothing has been committed to {folder.path}.")
+    latest = Store(folder).snapshot().commit
     return Store(folder, latest.key, latest.index)
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> Folder:
     """Where a job keeps its stores: ``output_dir``, or else a new scratch folder."""
     return Folder(spark, str(output_dir)) if output_dir else scratch_folder(spark) / f"output-{uuid4().hex}"
+
+
+def _bucket_count(spark: SparkSession) -> int:
+    return power_of_two(int(spark.conf.get(BUCKETS_SETTING, None) or even_parallelism(spark)))
+
+
+def _latest_commit(folder: Folder) -> Commit | None:
+    markers = folder / _COMMITS
+    name = markers.last_name()
+    return Commit(**json.loads(markers.read_text(name))) if name else None
+
+
+def _location(folder: Folder, table: str, batch: str) -> Folder:
+    return folder / table / f"batch={batch}"
+
+
+def _scan(folder: Folder, table: str, batches: Sequence[str], schema: StructType) -> DataFrame:
+    partitioned = StructType(list(schema)).add("batch", "string").add("bucket", "integer")
+    reader = folder.spark.read.schema(partitioned).option("basePath", (folder / table).path)
+    return reader.parquet(*(_location(folder, table, name).path for name in batches))
+
+
+def _of_keys(key: str, wanted: DataFrame, rows: DataFrame) -> DataFrame:
+    # Spark prunes partitions by a join only if the other side has a filter. The buckets' number is fixed.
+    buckets = wanted.select("bucket").where("bucket >= 0").distinct()
+    pruned = rows.join(F.broadcast(buckets), "bucket", "semi")
+    return sieve(pruned, key, wanted).join(wanted.select(key), key, "semi").select(rows.columns)

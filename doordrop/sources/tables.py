@@ -1,14 +1,20 @@
 """The input tables: one Parquet file or folder each, named ``<table>.parquet``."""
 
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from doordrop.functions.sql import is_in
 from doordrop.schema import TABLE_SCHEMAS
+from doordrop.session import even_parallelism
 from doordrop.settings import Layout, Preset, read_layouts, read_presets
 from doordrop.sources.folders import Folder
 
+STEP_BYTES_SETTING = "spark.doordrop.maxBytesPerStep"
+_STEP_BYTES_PER_CORE = 256 << 20
+
 # About the size of a Parquet row group, which a scan can't split, and the least that is worth a task.
 _SPLIT_BYTES = 4 << 20
 _TASK_BYTES = 64 << 10
@@ -31,21 +37,26 @@ class Tables:
         reader = self.spark.read.schema(TABLE_SCHEMAS[table])
         return reader.parquet(f"{self.data_dir}/{table}.parquet")
 
-    def spread(self, table: str) -> DataFrame:
+    def spread(self, table: str, files: Mapping[str, int] | None = None) -> DataFrame:
         """The table dealt out to several tasks if it is too small for Spark to split.
 
-        This pays where each row takes far longer to work on than to read, as in parsing.
+        This pays where each row takes far longer to work on than to read, as in parsing. With ``files``, the
+        sizes of some of the table's files by path, no other file is opened.
         """
-        cores = self.spark.sparkContext.defaultParallelism
-        size = Folder(self.spark, f"{self.data_dir}/{table}.parquet").size()
+        rows, cores = self.read(table), self.spark.sparkContext.defaultParallelism
+        if files is None:
+            size = Folder(self.spark, f"{self.data_dir}/{table}.parquet").size()
+        else:
+            rows, size = rows.where(is_in("_metadata.file_path", files)), sum(files.values())
         tasks = min(cores, size // _TASK_BYTES)
         if tasks <= 1 or size >= cores * _SPLIT_BYTES:
-            return self.read(table)
-        return self.read(table).repartition(tasks, F.expr(_DEALT_BY[table]))
+            return rows
+        return rows.repartition(tasks, F.expr(_DEALT_BY[table]))
 
     def stream(self, table: str) -> DataFrame:
-        """The table as a stream of the files that appear in it."""
-        reader = self.spark.readStream.schema(TABLE_SCHEMAS[table])
+        """The table as a stream of the files that appear in it, in steps of a bounded size."""
+        step = self.spark.conf.get(STEP_BYTES_SETTING, None) or even_parallelism(self.spark) * _STEP_BYTES_PER_CORE
+        reader = self.spark.readStream.schema(TABLE_SCHEMAS[table]).option("maxBytesPerTrigger", int(step))
         # A file stream refuses the path of a single file, but takes a pattern that matches one.
         return reader.parquet(f"{self.data_dir}/{{{table}.parquet}}")
 

@@ -2,4 +2,5 @@
 
 Each call takes in what has arrived since the last call with the same ``output_dir``, updates the
 stored results, and returns them. Call a job on a schedule, or keep it running with ``--every``.
+A backlog is worked off in steps of at most ``spark.doordrop.maxBytesPerStep``, each committed on its own.
 """

@@ -1,17 +1,14 @@
-"""Score and measure dropped-off files as they arrive. Each file is decoded and processed once."""
+"""Score and measure dropped-off files as they arrive. A step reads its own files and their parents, no others."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from doordrop.errors import ErrorCode
 from doordrop.operators.specs import roi_uploads, score_uploads
-from doordrop.plans.files import as_uploads, file_rankings, file_results, save_unseen_files, write_file_runs
-from doordrop.plans.saved import write_roi
-from doordrop.schema import MAILING_HEADERS, ROUTE_HEADERS
-from doordrop.sources.files import DecodedFiles, decode_files
+from doordrop.plans.files import file_rankings, file_results, save_file_roi, save_file_runs, save_unseen_files
 from doordrop.sources.scratch import clears_scratch
 from doordrop.sources.store import Store, output_folder
 from doordrop.sources.tables import Tables
-from doordrop.streaming.journal import receive
+from doordrop.streaming.journal import delivered_in_place
 
 
 @clears_scratch
@@ -19,10 +16,8 @@ def score_arrivals(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Score each new route file against its own statistics, and add it to the store ``file_runs``."""
     tables = Tables(spark, data_dir)
     store = Store(output_folder(spark, output_dir) / "file_runs")
-    arriving = decode_files(score_uploads(tables.stream("inbox_files")), ROUTE_HEADERS)
-    if delivery := receive(arriving.lines, store):
-        with store.batch(delivery.number) as batch:
-            write_file_runs(batch, DecodedFiles(delivery.rows), tables)
+    for label, files in delivered_in_place(tables, "inbox_files", store):
+        save_file_runs(store, score_uploads(files), tables, label)
     return file_rankings(store)
 
 
@@ -30,24 +25,29 @@ def score_arrivals(spark: SparkSession, data_dir: str, output_dir: str | None =
 def roi_arrivals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Measure each new campaign file against its parent's run, and add it to the store ``file_roi``.
 
-    Route files that aren't in the store ``file_runs`` yet are scored first. A campaign file that
-    comes before its parent is set aside, and measured once the parent is there.
+    Arriving route files that aren't in the store ``file_runs`` yet are scored first. A campaign file that
+    comes before its parent is set aside, and waits under that parent's id in the store ``waiting_files``.
+    It is measured in the step that brings the parent.
     """
     tables = Tables(spark, data_dir)
     output = output_folder(spark, output_dir)
-    store = Store(output / "file_roi")
-    parents = save_unseen_files(Store(output / "file_runs"), tables.inbox_files, tables)
-    arriving = decode_files(roi_uploads(tables.stream("inbox_files")), MAILING_HEADERS)
-    if delivery := receive(arriving.lines, store, retry=_adopted_orphans(store, parents.runs)):
-        with store.batch(delivery.number) as batch:
-            write_roi(batch, *as_uploads(DecodedFiles(delivery.rows), MAILING_HEADERS), parents)
-    return file_results(store)
-
-
-def _adopted_orphans(store: Store, runs: DataFrame) -> DataFrame | None:
-    """The ids of the campaign files that were refused for want of a parent which is now in ``runs``."""
-    if store.is_empty():
-        return None
-    orphans = store.read("rejected").where(f"error_code = '{ErrorCode.RANKED_NOT_FOUND}'")
-    adopted = orphans.join(runs.selectExpr("upload_id AS parent_id"), "parent_id", "semi")
-    return adopted.selectExpr("upload_id AS file_id")
+    runs, results = Store(output / "file_runs"), Store(output / "file_roi")
+    waiting = Store(output / "waiting_files", key=("parent_id", "file_id"), index="changes")
+    for label, files in delivered_in_place(tables, "inbox_files", waiting):
+        save_unseen_files(runs, files, tables)
+        adopted = _waiting_for(waiting, score_uploads(files))
+        due = roi_uploads(files).unionByName(adopted)
+        refused = save_file_roi(results, due, runs)["rejected"].withColumnRenamed("upload_id", "file_id")
+        orphans = refused.where(f"error_code = '{ErrorCode.RANKED_NOT_FOUND}'").select(*waiting.key)
+        # The steps so far can be repeated without harm. Progress is recorded last, together with the state.
+        with waiting.batch(label) as batch:
+            batch.write_all(
+                changes=orphans.union(adopted.select(*waiting.key)), files=due.join(orphans, "file_id", "semi")
+            )
+    return file_results(results)
+
+
+def _waiting_for(waiting: Store, reports: DataFrame) -> DataFrame:
+    if waiting.is_empty():
+        return reports.limit(0)
+    return waiting.only(reports.selectExpr("file_id AS parent_id")).read("files")

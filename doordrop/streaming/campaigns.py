@@ -6,19 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from doordrop.operators import roi
 from doordrop.operators.cleaning import clean_mailings
+from doordrop.sources.scratch import clears_scratch
 from doordrop.sources.store import Store, output_folder
 from doordrop.sources.tables import Tables
-from doordrop.streaming.journal import receive
+from doordrop.streaming.journal import deliveries
 
 Step = Callable[[DataFrame], DataFrame]
 
 
+@clears_scratch
 def stream_campaign_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Totals, response rate and return on ad spend per file and route, in the store ``route_totals``."""
     store = Store(output_folder(spark, output_dir) / "route_totals", key=roi.ROUTE_KEY, index="totals")
     return roi.reported_totals(_running_totals(Tables(spark, data_dir), store, roi.route_parts, roi.add_up_routes))
 
 
+@clears_scratch
 def stream_weekly_response(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Mail volume, response and return per delivery week over all files, in the store ``week_totals``."""
     store = Store(output_folder(spark, output_dir) / "week_totals", key=["week_start"], index="totals")
@@ -30,11 +33,11 @@ def stream_weekly_response(spark: SparkSession, data_dir: str, output_dir: str |
 
 def _running_totals(tables: Tables, store: Store, as_parts: Step, add_up: Step) -> DataFrame:
     """Add the totals of the new lines to the stored ones, writing only the keys that changed."""
-    if delivery := receive(as_parts(clean_mailings(tables.stream("mailings"))), store):
+    for delivery in deliveries(as_parts(clean_mailings(tables.stream("mailings"))), store):
         totals = add_up(delivery.rows)
         if not store.is_empty():
-            before = store.read("totals", near=delivery.rows).join(totals, list(store.key), "semi")
+            before = store.only(delivery.rows).read("totals").join(totals, list(store.key), "semi")
             totals = add_up(totals.unionByName(before))
-        with store.batch(delivery.number) as batch:
+        with store.batch(delivery.label) as batch:
             batch.write("totals", totals)
     return store.read("totals")

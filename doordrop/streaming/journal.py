@@ -4,62 +4,76 @@ A score depends on quartiles and ranks over a whole report, and a campaign line
 it is. Neither fits a streaming operator whose state is bounded by a watermark. So the stream does
 the per-row work and appends to a Parquet journal, and the results themselves are the state.
 
-Journal rows are numbered with a *delivery*: the one after the last that the store has committed.
-Until the store commits that number, every restart adds to the same delivery and takes it up again
-in full. Nothing is lost or counted twice, wherever the job stops.
+Each micro-batch is one *delivery*, with a partition of its own and a label that sorts after the last one
+that the store has committed. Deliveries are settled in order, each with a commit that records its label.
+So a backlog is worked off in bounded steps, a restart takes up the first unsettled one, and nothing is lost or
+counted twice. A settled delivery is opened again only through :meth:`Delivery.history`.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doordrop.functions.sql import Sql
+from doordrop.functions.sql import Sql, derive, is_in
 from doordrop.sources.store import Store
+from doordrop.sources.tables import Tables
 
 _BUCKETS = 16
 
 
 @dataclass(frozen=True)
 class Delivery:
-    """The rows that a store doesn't reflect yet, and the journal of all rows so far."""
+    """The rows of one step, and the journal of all rows up to and including them."""
 
-    number: int
+    label: str
     rows: DataFrame
     journal: DataFrame
 
     def history(self, keys: DataFrame) -> DataFrame:
         """The journal's buckets that the values of a one-column table are filed in. The others aren't read."""
         buckets = keys.selectExpr(_bucket(keys.columns[0])).distinct().collect()
-        return self.journal.where(F.col("bucket").isin([bucket for (bucket,) in buckets])).drop("bucket")
+        return self.journal.where(is_in("bucket", (bucket for (bucket,) in buckets))).drop("bucket")
 
 
-def receive(stream: DataFrame, store: Store, filed_by: Sql = "0", retry: DataFrame | None = None) -> Delivery | None:
-    """Run ``stream`` until it has caught up. Returns nothing if the store is up to date.
+def deliveries(stream: DataFrame, store: Store, filed_by: Sql = "0") -> Iterator[Delivery]:
+    """Run ``stream`` until it has caught up, then yield the deliveries that ``store`` doesn't reflect yet.
 
-    ``filed_by`` is the key by which earlier rows will be looked up, and ``retry`` holds the keys of earlier
-    rows to deliver again. The caller writes its results in ``store.batch(delivery.number)``.
+    The caller writes the results of each in ``store.batch(delivery.label)``. ``filed_by`` is the key by which
+    earlier rows will be looked up. A new store gets a delivery even without rows, so that its tables exist.
     """
-    committed = store.last_delivery()
+    settled = store.last_delivery()
+    # Counting calls keeps the labels in order even if the clock is set back between two of them.
+    call = f"{int(settled.partition('-')[0] or 0) + 1:09d}"
     path = (store.folder / "journal").path
-    numbered = stream.withColumns({"bucket": F.expr(_bucket(filed_by)), "delivery": F.lit(committed + 1)})
+    labelled = derive(
+        stream, delivery=f"format_string('{call}-%015d', unix_millis(current_timestamp()))", bucket=_bucket(filed_by)
+    )
     query = (
-        numbered.writeStream.format("parquet")
-        .partitionBy("bucket", "delivery")
+        labelled.writeStream.format("parquet")
+        .partitionBy("delivery", "bucket")
         .option("checkpointLocation", (store.folder / "checkpoint").path)
         .trigger(availableNow=True)
         .start(path)
     )
     query.awaitTermination()
-    journal = store.spark.read.schema(numbered.schema).parquet(path)
-    rows = journal.where(F.col("delivery") > committed)
-    if retry is not None and not retry.isEmpty():
-        earlier = journal.where(F.col("delivery") <= committed)
-        rows = rows.unionByName(earlier.join(retry, retry.columns, "semi"))
-    # The first delivery is made even if it is empty, so that the store's tables exist.
-    if committed and rows.isEmpty():
-        return None
-    return Delivery(committed + 1, rows.drop("bucket", "delivery"), journal.drop("delivery"))
+    journal = store.spark.read.schema(labelled.schema).parquet(path)
+    unsettled = journal.where(F.col("delivery") > settled).select("delivery").distinct().collect()
+    for label in sorted(row.delivery for row in unsettled) or ([] if settled else [call]):
+        rows = journal.where(F.col("delivery") == label).drop("delivery", "bucket")
+        yield Delivery(label, rows, journal.where(F.col("delivery") <= label).drop("delivery"))
+
+
+def delivered_in_place(tables: Tables, table: str, store: Store) -> Iterator[tuple[str, DataFrame]]:
+    """The label and rows of each of the :func:`deliveries` of a table whose rows are too large to copy.
+
+    The journal only notes which of the table's files they came in, and they are read from there.
+    """
+    arriving = tables.stream(table).select("_metadata.file_path", "_metadata.file_size")
+    for delivery in deliveries(arriving, store):
+        # These are the files of one micro-batch, which the stream's step size bounds.
+        yield delivery.label, tables.spread(table, dict(delivery.rows.distinct().collect()))
 
 
 def _bucket(key: Sql) -> Sql:

@@ -10,7 +10,7 @@ from doordrop.plans.saved import write_runs
 from doordrop.sources.scratch import clears_scratch, materialize
 from doordrop.sources.store import Store, output_folder
 from doordrop.sources.tables import Tables
-from doordrop.streaming.journal import receive
+from doordrop.streaming.journal import deliveries
 
 
 @clears_scratch
@@ -23,12 +23,12 @@ def stream_upload_queue(spark: SparkSession, data_dir: str, output_dir: str | No
     tables = Tables(spark, data_dir)
     output = output_folder(spark, output_dir)
     store = Store(output / "status")
-    if delivery := receive(tables.stream("uploads"), store, filed_by="parent_id"):
+    for delivery in deliveries(tables.stream("uploads"), store, filed_by="parent_id"):
         new_parents = delivery.rows.selectExpr("upload_id AS parent_id")
         waiting = roi_uploads(delivery.history(new_parents)).join(new_parents, "parent_id", "semi")
         due = delivery.rows.unionByName(waiting.join(delivery.rows, "upload_id", "anti"))
         outcomes = run_jobs(output, tables, delivery.rows, due)
-        with store.batch(delivery.number) as batch:
+        with store.batch(delivery.label) as batch:
             batch.write("jobs", outcomes)
     return store.read("jobs")
 
@@ -42,8 +42,8 @@ def stream_route_rescoring(spark: SparkSession, data_dir: str, output_dir: str |
     """
     tables = Tables(spark, data_dir)
     store = Store(output_folder(spark, output_dir) / "runs")
-    if delivery := receive(tables.stream("route_rows"), store, filed_by="upload_id"):
+    for delivery in deliveries(tables.stream("route_rows"), store, filed_by="upload_id"):
         grown = materialize(delivery.rows.select("upload_id").distinct())
-        with store.batch(delivery.number) as batch:
+        with store.batch(delivery.label) as batch:
             write_runs(batch, of_uploads(tables.uploads, grown), delivery.history(grown), tables.presets)
     return store.read("routes").select("upload_id", *RANKING_COLUMNS)

@@ -4,9 +4,11 @@ import csv
 import io
 import json
 import zipfile
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime
+from itertools import count
 from pathlib import Path
 from urllib.parse import unquote, urlparse
 from uuid import uuid4
@@ -23,6 +25,8 @@ from doordrop.cli import jobs
 from doordrop.definitions import statements, steps
 from doordrop.operators.groups import MAX_GROUP_ROWS_SETTING
 from doordrop.schema import MAILING_HEADERS, ROUTE_HEADERS, TABLE_SCHEMAS
+from doordrop.sources.folders import Folder
+from doordrop.sources.store import Store
 
 BASE_COLUMNS = ("geocode", "income", "home_value", "owner_occupied", "year_built", "distance_miles")
 # Make groups of over 50 rows oversized, and keep their slices in separate tasks.
@@ -137,6 +141,53 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     return session
 
 
+def jobs_started(spark: SparkSession) -> int:
+    """How many Spark jobs the application has run so far."""
+    return spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs()
+
+
+def bytes_read(spark: SparkSession) -> int:
+    """How many bytes the application has read from files so far."""
+    return sum(counts.getBytesRead() for counts in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+
+def spoil_other_buckets(store: Store, *keys: int) -> int:
+    """Make every file unreadable that isn't in the bucket of one of ``keys``, and say how many those are."""
+    listed = store.spark.createDataFrame(pa.table({store.key[0]: keys}))
+    spared = {f"bucket={row.bucket}" for row in store.snapshot().commit.with_bucket(listed).collect()}
+    others = [file for file in Path(store.folder.path).glob("*/batch=*/*/*.parquet") if file.parent.name not in spared]
+    for file in others:
+        file.write_bytes(b"made-up damage")
+    return len(others)
+
+
+def altered_copy(store: Store, path: Path, **changes: Callable[[DataFrame], DataFrame]) -> Store:
+    """A new store with the current rows of another, some of its tables changed."""
+    saved, copy = store.snapshot(), Store(Folder(store.spark, str(path)))
+    tables = {table: saved.read(table) for table in saved.commit.schemas}
+    with copy.batch() as batch:
+        batch.write_all(**tables | {table: change(tables[table]) for table, change in changes.items()})
+    return copy
+
+
+@contextmanager
+def dying_before_commit_to(store: str, after: int = 0):
+    """Stop the job at the worst moment: its files are written, but the store hasn't committed them.
+
+    The first ``after`` commits go through.
+    """
+    publish, commits = Folder.publish_text, count()
+
+    def die(folder: Folder, name: str, text: str) -> None:
+        if f"/{store}/" in folder.path and next(commits) >= after:
+            raise InterruptedError
+        publish(folder, name, text)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "publish_text", die)
+        yield
+
+
 def run_together(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, Future[pa.Table]]:
     """Run jobs side by side, since each leaves most cores idle. A job's error is raised when its result is read."""
     by_name = jobs()

@@ -4,7 +4,10 @@ import json
 import random
 import tracemalloc
 import zipfile
+from contextlib import suppress
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -14,9 +17,11 @@ from doordrop.plans.records import export_file_records
 from doordrop.plans.reports import report_files
 from doordrop.plans.saved import load_run
 from doordrop.schema import MAILING_HEADERS, ROUTE_HEADERS, headings
+from doordrop.sources.files import RANGE_BYTES_SETTING, decode_files
 from doordrop.sources.grids import csv_grid, sheet_grid
 from doordrop.sources.records import UnreadableFile, csv_records, sheet_records
 from doordrop.sources.store import open_store
+from doordrop.sources.tables import Tables
 from doordrop.streaming.arrivals import roi_arrivals, score_arrivals
 from tests.helpers import (
     BASE_COLUMNS,
@@ -29,6 +34,7 @@ from tests.helpers import (
     local_path,
     report,
     rows,
+    session_with,
     sheet_xml,
     write_tables,
     xlsx_bytes,
@@ -62,7 +68,7 @@ def test_csv_oddities(content, expected):
 @pytest.mark.parametrize("content", [b"", b"\n\r\n", b"a\n\xff", b'a\n"open', b'a\n"x""', b"a,b\n1,2,"])
 def test_unreadable_csv(content):
     with pytest.raises(UnreadableFile):
-        csv_grid(content)
+        list(csv_grid(content).blocks)
 
 
 @settings(database=None, deadline=None, max_examples=1500)
@@ -72,11 +78,71 @@ def test_the_fast_csv_reader_follows_the_same_rules(content):
         expected = list(csv_records(content))
     except UnreadableFile:
         with pytest.raises(UnreadableFile):
-            csv_grid(content)
+            list(csv_grid(content).blocks)
     else:
         grid = csv_grid(content)
         found = [row for block in grid.rows(range(len(grid.header))) for row in block.to_pylist()]
-        assert [grid.header, *found] == expected and grid.row_count == len(found)
+        assert [grid.header, *found] == expected
+
+
+def test_a_csv_file_read_in_ranges_gives_the_same_rows_and_errors(spark):
+    chance = random.Random(0)
+    marks = ["a", ",", '"', '""', "\n", "\r\n", "\r", "\ufeff", "ü"]
+
+    def text(length: int) -> str:
+        return "".join(chance.choices(marks, k=chance.randrange(length)))
+
+    tables = [csv_bytes([[text(12) for _ in range(3)] for _ in range(chance.randrange(1, 6))]) for _ in range(60)]
+    contents = [
+        *tables,
+        *(("a,b,c,d,e\n" + text(40)).encode() for _ in range(150)),
+        *(text(30).encode() for _ in range(100)),
+        *(tables[0] + ending for ending in (b"\xff", b"1,2,3,4", b'"open\n\n')),
+        b"\xef\xbb\xbf" + b"\n" * 30 + b'"a\nb"\n' + b"\r\n" * 30 + b'"' + b"long\n" * 30 + b'"\nlast',
+    ]
+    inbox = pa.table({"file_id": range(len(contents)), "input_ref": ["a.csv"] * len(contents), "file_bytes": contents})
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("doordrop.sources.csv_ranges._MAX_TASKS", 8)
+        decoded = decode_files(session_with(spark, {RANGE_BYTES_SETTING: "5"}).createDataFrame(inbox))
+    found = {file["file_id"]: file["headers"] and [file["headers"]] for file in rows(decoded.files())}
+    for row in rows(decoded.rows(), "file_id", "row_no"):
+        assert row["row_no"] == len(found[row["file_id"]]) - 1
+        found[row["file_id"]].append(row["cells"])
+
+    def read_whole(content: bytes) -> list | None:
+        with suppress(UnreadableFile):
+            return list(csv_records(content))
+
+    expected = list(map(read_whole, contents))
+    assert found == dict(enumerate(expected)) and 50 < expected.count(None) < 200
+    assert column(decoded.files(), "row_count", "file_id") == [table and len(table) - 1 for table in expected]
+
+
+def test_a_large_csv_file_is_parsed_by_several_tasks(spark, data_dir):
+    lines = [["Notes", "Geocode"], *([f'line {n}\n"goes on",\nand on', n] for n in range(6_000))]
+    small = [as_file(report(n), csv_bytes(lines[:121])) for n in range(1, 101)]
+    write_tables(data_dir, inbox_files=[as_file(report(0), csv_bytes(lines)), *small])
+    inbox = Tables(session_with(spark, {RANGE_BYTES_SETTING: "20000"}), data_dir).inbox_files
+    decoded = decode_files(inbox, ROUTE_HEADERS).rows(ROUTE_HEADERS)
+    assert decoded.where("geocode = row_no AND startswith(notes, concat('line ', row_no, chr(10)))").count() == 18_000
+    per_task = [pq.read_table(local_path(file)).to_pydict() for file in decoded.inputFiles()]
+    parsed = [sum(n is not None for n, file in zip(task["row_no"], task["file_id"]) if file == 0) for task in per_task]
+    assert sum(parsed) == 6_000 and max(parsed) < 2_500
+
+
+def test_a_long_sheet_is_parsed_once_and_late_damage_still_gives_no_rows(spark, data_dir, monkeypatch):
+    long_sheet = sheet_xml([["a"]] * 12_001)
+    opened, open_part = [], zipfile.ZipFile.open
+    content = xlsx_bytes(only=long_sheet)
+    with monkeypatch.context() as patch:
+        patch.setattr(zipfile.ZipFile, "open", lambda archive, name: opened.append(name) or open_part(archive, name))
+        assert sum(map(len, sheet_grid(content).rows([0]))) == 12_000
+    assert opened.count("xl/worksheets/sheet1.xml") == 1
+
+    contents = [content, xlsx_bytes(only=long_sheet + "<row><c>")]
+    write_tables(data_dir, inbox_files=[as_file(report(n), content, "xlsx") for n, content in enumerate(contents)])
+    assert files.scan_workbooks(spark, data_dir).groupBy("file_id").count().collect() == [(0, 12_000)]
+    assert column(files.triage_files(spark, data_dir), "row_count", "file_id") == [12_000, None]
 
 
 def test_a_wide_sparse_sheet_is_never_held_whole():
@@ -196,7 +262,7 @@ def test_records_keep_a_files_unknown_columns(spark, inbox_dir, output_dir):
     assert [records[1].get(key) for key in (*extra, "$ Income", "Status", "Distance_Norm")] == [
         ' "x" ', "7", 10, "Included", None,
     ]
-    (file,) = open_store(spark, output_dir, "file_records").lookup(2)["files"].collect()
+    (file,) = open_store(spark, output_dir, "file_records").lookup(2).read("files").collect()
     assert local_path(file.path).read_text().splitlines() == [row["record"] for row in exported[2:]]
 
 
@@ -217,7 +283,7 @@ def test_files_go_from_bytes_to_reports_and_workbooks(spark, inbox_dir, output_d
     assert panel(1, "revenue_income") == [] and panel(3, "revenue_income")[0] == ("$0-$39,999", 100, None)
 
     assert [row["$ Income"] for row in results.show_report(spark, output_dir, 2, "file_reports").collect()] == [30, 10]
-    path = open_store(spark, output_dir, "file_workbooks").lookup(3)["sheets"].first().path
+    path = open_store(spark, output_dir, "file_workbooks").lookup(3).read("sheets").first().path
     header, best, _ = sheet_records(local_path(path).read_bytes(), "Ranked + ROI Summary")
     assert float(best[header.index("Overall ROAS")]) == 5
 

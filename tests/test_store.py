@@ -1,6 +1,7 @@
 """Stored results: replacing, surviving a crash, and loading one run."""
 
 import json
+import re
 import shutil
 from datetime import datetime
 from pathlib import Path
@@ -9,6 +10,7 @@ import pytest
 
 from doordrop.errors import ErrorCode, JobError
 from doordrop.functions.sql import derive
+from doordrop.operators.joins import dealt_by
 from doordrop.plans.comparison import compare_saved_runs
 from doordrop.plans.markets import upsert_route_catalog
 from doordrop.plans.saved import RUN_PARTS, load_run
@@ -16,8 +18,8 @@ from doordrop.plans.scoring import score_routes, store_runs
 from doordrop.session import concurrently
 from doordrop.sources.folders import Folder
 from doordrop.sources.scratch import CHECKPOINT_SETTING, clears_scratch, materialize, scratch_folder
-from doordrop.sources.store import Store, open_store, output_folder
-from tests.helpers import column, report, routes, rows, write_tables
+from doordrop.sources.store import BUCKETS_SETTING, Store, open_store, output_folder
+from tests.helpers import altered_copy, column, report, routes, rows, session_with, spoil_other_buckets, write_tables
 
 
 @pytest.fixture
@@ -40,29 +42,45 @@ def test_a_batch_replaces_exactly_the_keys_it_lists(store):
         put(store, [1, 2], (2, "half-written"), crash=True)
     for _ in range(2):
         assert sorted(store.read("values").collect()) == [(1, "e"), (2, "c")]
-        assert store.lookup(2)["values"].collect() == [(2, "c")]
-        assert store.lookup(9) == {}
+        assert store.lookup(2).read("values").collect() == [(2, "c")]
+        assert store.lookup(3).read("values").isEmpty() and store.lookup(9).read("jobs").isEmpty()
         store.compact()
-    assert len({Path(file).parent for file in store.read("values").inputFiles()}) == 1
+    assert len({Path(file).parents[1] for file in store.read("values").inputFiles()}) == 1
 
 
-def test_a_lookup_opens_only_the_file_that_holds_its_key(spark, store):
-    keys = spark.range(100).toDF("upload_id").repartition(8, "upload_id")
+@pytest.mark.parametrize(("listed_keys", "pruning"), [(10, r"bucket#\d+ (=|IN)"), (1, "dynamicpruning")])
+def test_only_the_buckets_of_wanted_keys_are_opened(spark, store, monkeypatch, capsys, listed_keys, pruning):
+    monkeypatch.setattr("doordrop.sources.store.MAX_LISTED_KEYS", listed_keys)
+    put(store, list(range(100)), *((key, "old") for key in range(100) if key != 5))
+    put(store, [7, 8], (7, "new"), (8, "new"))
+    assert spoil_other_buckets(store, 5, 7, 30) >= 10
+    wanted = spark.range(100).where("id IN (5, 7, 30)").selectExpr("explode(array(int(id), NULL)) AS upload_id")
+    values = store.only(wanted).read("values")
+    values.explain("formatted")
+    assert re.search(f"PartitionFilters: .*{pruning}", capsys.readouterr().out)
+    assert sorted(values.collect()) == [(7, "new"), (30, "old")]
+
+
+def test_a_table_gets_one_file_per_bucket_however_its_rows_were_spread(spark, store):
+    keys = spark.range(1000, numPartitions=7).toDF("upload_id")
     with store.batch() as batch:
-        batch.write_all(jobs=keys, values=keys.where("upload_id != 5"))
-    assert len(store.read("values").inputFiles()) == 8
-    assert len(store.lookup(7)["values"].inputFiles()) == 1
-    assert len(store.read("values", near=keys.where("upload_id = 7")).inputFiles()) == 1
-    assert store.lookup(5)["values"].isEmpty()
+        shuffled, aligned = batch.write("jobs", keys), batch.write("values", dealt_by(keys, "upload_id"), True)
+    assert len(shuffled.inputFiles()) == len(aligned.inputFiles()) == store.snapshot().commit.buckets
 
 
-def test_many_batches_leave_few_commits_to_read(store, monkeypatch):
-    for step in range(18):
-        put(store, [step % 11], (step % 11, str(step)))
+def test_one_marker_describes_many_batches_and_compacting_rebuckets_them(spark, store, monkeypatch):
+    for step in range(6):
+        put(store, [step % 4], (step % 4, str(step)))
+    expected = sorted((step % 4, str(step)) for step in range(2, 6))
     opened, read_text = [], Folder.read_text
     monkeypatch.setattr(Folder, "read_text", lambda folder, name: opened.append(name) or read_text(folder, name))
-    assert sorted(store.read("values").collect()) == sorted((step % 11, str(step)) for step in range(7, 18))
-    assert len(opened) == 4
+    assert sorted(store.read("values").collect()) == expected
+    assert len(opened) == 1
+
+    Store(Folder(session_with(spark, {BUCKETS_SETTING: "100"}), store.folder.path)).compact()
+    assert store.snapshot().commit.buckets == 128
+    assert sorted(store.read("values").collect()) == expected
+    assert store.lookup(1).read("values").collect() == [(1, "5")]
 
 
 def test_a_run_loads_whole_or_says_what_is_missing(spark, sample, data_dir, output_dir, store, tmp_path):
@@ -104,12 +122,12 @@ def test_a_value_altered_in_a_store_shows_as_drift(spark, data_dir, output_dir,
         run_pairs=[{"pair_id": n, "original_id": n, "current_id": n} for n in (1, 2, 3, 4)],
     )
     score_routes(spark, data_dir, output_dir)
-    saved = {part: store.read(part) for part in ("jobs", *RUN_PARTS)}
-    saved["routes"] = derive(saved["routes"], income="IF(upload_id = 2 AND row_no = 0, 11D, income)")
-    saved["audit"] = saved["audit"].where("upload_id != 3")
-    copy = Store(Folder(spark, str(tmp_path / "copy")))
-    with copy.batch() as batch:
-        batch.write_all(**saved)
+    copy = altered_copy(
+        store,
+        tmp_path / "copy",
+        routes=lambda saved: derive(saved, income="IF(upload_id = 2 AND row_no = 0, 11D, income)"),
+        audit=lambda saved: saved.where("upload_id != 3"),
+    )
     before = sorted(tmp_path.rglob("_commits/*"))
 
     found = compare_saved_runs(spark, data_dir, str(tmp_path.parent / "drift"), store.folder.path, copy.folder.path)

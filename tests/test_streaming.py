@@ -1,39 +1,43 @@
 """Streams and the queue end with the batch result, however rows arrive and wherever a run stops."""
 
 import random
-from contextlib import contextmanager
+import re
+from pathlib import Path
 
 import pytest
 
 from doordrop.plans.queue import run_pending_uploads
 from doordrop.plans.saved import RUN_PARTS, load_run
+from doordrop.schema import MAILING_HEADERS, headings
 from doordrop.sources.folders import Folder
 from doordrop.sources.store import Store, open_store
-from doordrop.sources.tables import Tables
+from doordrop.sources.tables import STEP_BYTES_SETTING, Tables
+from doordrop.streaming.arrivals import roi_arrivals, score_arrivals
 from doordrop.streaming.campaigns import stream_campaign_summary, stream_weekly_response
-from doordrop.streaming.journal import receive
+from doordrop.streaming.journal import deliveries
 from doordrop.streaming.uploads import stream_route_rescoring, stream_upload_queue
 from tests.awkward import awkward_tables
-from tests.helpers import Definitions, assert_same_rows, campaign, column, report, routes, rows, write_tables
+from tests.helpers import (
+    BASE_COLUMNS,
+    Definitions,
+    as_file,
+    assert_same_rows,
+    bytes_read,
+    campaign,
+    column,
+    csv_bytes,
+    dying_before_commit_to,
+    mailing,
+    report,
+    routes,
+    rows,
+    session_with,
+    write_tables,
+)
 
 AWKWARD = awkward_tables(seed=1, reports=20)
 
 
-@contextmanager
-def dying_before_commit_to(store: str):
-    """Stop the job at the worst moment: its files are written, but the store hasn't committed them."""
-    publish = Folder.publish_text
-
-    def die(folder: Folder, name: str, text: str) -> None:
-        if f"/{store}/" in folder.path:
-            raise InterruptedError
-        publish(folder, name, text)
-
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Folder, "publish_text", die)
-        yield
-
-
 @pytest.mark.parametrize(
     ("job", "store", "definition"),
     [
@@ -56,23 +60,83 @@ def test_only_reports_that_gain_rows_are_rescored(spark, data_dir, output_dir):
     pieces = AWKWARD["route_rows"]
     write_tables(data_dir, uploads=[*AWKWARD["uploads"], report(1)], route_rows=routes(1, income=[1]) + pieces[1::2])
     stream_route_rescoring(spark, data_dir, output_dir)
-    store = open_store(spark, output_dir, "runs")
-    complete = store.lookup(1)["routes"].inputFiles()
     ranking = stream_route_rescoring(spark, write_tables(data_dir, route_rows=pieces[::2]), output_dir)
     assert_same_rows(ranking, Definitions(data_dir).table("score_routes"))
-    assert store.lookup(1)["routes"].inputFiles() == complete
+    every_version = spark.read.parquet(f"{output_dir}/runs/routes")
+    assert every_version.where("upload_id = 1").count() == 1 and every_version.count() > ranking.count()
 
 
 def test_only_the_journal_buckets_of_changed_uploads_are_read(spark, data_dir, output_dir, capsys):
     write_tables(data_dir, route_rows=[row for n in range(60) for row in routes(n, income=[1])])
     arriving = Tables(spark, data_dir).stream("route_rows")
-    delivery = receive(arriving, Store(Folder(spark, output_dir)), filed_by="upload_id")
+    (delivery,) = deliveries(arriving, Store(Folder(spark, output_dir)), filed_by="upload_id")
     history = delivery.history(spark.range(7, 8))
-    history.explain()
-    assert "PartitionFilters: [isnotnull(bucket" in capsys.readouterr().out
+    history.explain("formatted")
+    assert re.search(r"PartitionFilters: .*bucket#\d+ = \d+", capsys.readouterr().out)
     assert 7 in column(history, "upload_id") and history.count() < 15
 
 
+def test_a_backlog_commits_in_bounded_steps_and_resumes_in_the_middle(spark, data_dir, output_dir):
+    one_file_a_step = session_with(spark, {STEP_BYTES_SETTING: "1"})
+    for _ in range(4):
+        write_tables(data_dir, mailings=[mailing(1, "A", mailing_qty=5)] * 3)
+    with dying_before_commit_to("route_totals", after=2):
+        stream_campaign_summary(one_file_a_step, data_dir, output_dir)
+    store = open_store(spark, output_dir, "route_totals")
+    assert column(store.read("totals"), "times_mailed", "geocode") == [6]
+
+    journal = sorted(Path(store.folder.path).glob("journal/delivery=*/*/*.parquet"))
+    assert journal[1].parents[1].name == f"delivery={store.last_delivery()}"
+    for settled in journal[:2]:
+        settled.write_bytes(b"made-up damage")
+    assert column(stream_campaign_summary(one_file_a_step, data_dir, output_dir), "mailing_qty", "geocode") == [60]
+    assert len(store.snapshot().commit.batches["totals"]) == 4
+
+
+def route_file(file_id: int, length: int = 2) -> dict:
+    chance = random.Random(file_id)
+    lines = ([f"G{n}", *(chance.random() for _ in BASE_COLUMNS[1:])] for n in range(length))
+    return as_file(report(file_id), csv_bytes([headings(BASE_COLUMNS), *lines]))
+
+
+def campaign_file(file_id: int, parent_id: int, length: int = 1) -> dict:
+    chance = random.Random(file_id)
+    lines = ([f"G{n}", 100, 1, 2, chance.random(), chance.random()] for n in range(length))
+    return as_file(campaign(file_id, parent_id), csv_bytes([list(MAILING_HEADERS.values()), *lines]))
+
+
+def test_arriving_files_are_scored_step_by_step_and_never_copied(spark, data_dir, output_dir):
+    one_file_a_step = session_with(spark, {STEP_BYTES_SETTING: "1"})
+    for file_id in (1, 2):
+        write_tables(data_dir, inbox_files=[route_file(file_id, length=500)])
+    with dying_before_commit_to("file_runs", after=1):
+        score_arrivals(one_file_a_step, data_dir, output_dir)
+    assert open_store(spark, output_dir, "file_runs").read("routes").count() == 500
+    assert column(score_arrivals(one_file_a_step, data_dir, output_dir), "file_id", "file_id") == [1] * 500 + [2] * 500
+    assert sum(file.stat().st_size for file in Path(output_dir).glob("file_runs/journal/*/*/*.parquet")) < 10_000
+
+
+def test_what_a_delivery_reads_does_not_grow_with_history(spark, data_dir, output_dir):
+    def read_for(*files: dict) -> int:
+        write_tables(data_dir, inbox_files=list(files))
+        before = bytes_read(spark)
+        roi_arrivals(spark, data_dir, output_dir)
+        return bytes_read(spark) - before
+
+    read_for(route_file(1), campaign_file(11, 2), campaign_file(12, 3))
+    early = read_for(route_file(2), campaign_file(13, 1))
+    parents = range(1000, 1200)
+    orphans = [campaign_file(2000 + n, 9000 + n, length=200) for n in range(100)]
+    history = read_for(*(route_file(n, 200) for n in parents), *(campaign_file(n + 500, n) for n in parents), *orphans)
+    late = read_for(route_file(3), campaign_file(14, 1))
+    assert late - early < 0.01 * history
+
+    measured = open_store(spark, output_dir, "file_roi").read("routes").where("upload_id < 100")
+    assert column(measured, "parent_id") == [2, 2, 3, 3, 1, 1, 1, 1]
+    waiting = open_store(spark, output_dir, "waiting_files").read("files")
+    assert column(waiting, "file_id", "file_id") == [file["file_id"] for file in orphans]
+
+
 def test_an_roi_job_completes_once_its_parent_arrives(spark, data_dir, output_dir):
     files = [upload for upload in AWKWARD["uploads"] if "parent_id" in upload]
     write_tables(data_dir, **AWKWARD | {"uploads": files})
