@@ -4,6 +4,7 @@
 * ``labels``: ``doc_id``, and ``quality`` and ``toxic`` as 0 or 1, for some of the documents
 * ``pages``: ``page_id``, ``url``, ``html``
 * ``embeddings``: ``vec_id``, ``embedding``, ``label``
+* ``conversations``: ``conv_id``, ``turn``, ``role``, ``text``
 """
 
 import os
@@ -11,12 +12,16 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from doordrop.functions.sql import Sql, literal
+from doordrop.functions.sql import Sql, derive, derive_once, literal
+from doordrop.llm.chat_format import ChatTemplate, format_conversations, read_masked
+from doordrop.llm.digests import digest_lists, digest_parts
+from doordrop.llm.divergence import audit_sources
 from doordrop.llm.embedding_dedup import near_duplicate_vectors
 from doordrop.llm.frames import read_table, read_texts
 from doordrop.llm.identifiers import KINDS
 from doordrop.llm.mixing import DIMENSIONS, Mixture, fit_mixture, sample_mixture, tempered_targets
 from doordrop.llm.packing import cut_pieces, place_pieces
+from doordrop.llm.prefix_trie import prefix_trie
 from doordrop.llm.quality_classifier import document_statistics, fit_quality_model, score_quality
 from doordrop.llm.quality_rules import apply_quality_rules, fit_log_ratios
 from doordrop.llm.sanitising import TERM, disclosing_terms, sanitise
@@ -25,6 +30,7 @@ from doordrop.llm.simhash import near_duplicates
 from doordrop.llm.site_templates import extract_main_text
 from doordrop.llm.starter_findings import CODE_WORDS, starter_findings
 from doordrop.llm.topics import with_topics
+from doordrop.llm.turns import digest_turns
 from doordrop.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls, host_reputation, path_of
 from doordrop.operators.joins import SaltedJoin
 from doordrop.sources.scratch import materialize
@@ -128,6 +134,44 @@ def judge_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     return filter_urls(pages, host_reputation(pages, outcomes), URL_RULES).drop("url")
 
 
+def map_shared_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which conversations begin with the same turns, and how much text sharing these would save."""
+    return describe_trie(digest_turns(read_table(spark, data_dir, "conversations")))
+
+
+def format_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every conversation as one training text, with the spans that the loss falls on."""
+    return format_conversations(read_table(spark, data_dir, "conversations"))
+
+
+def compare_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far apart the sources of each language are in their words, and list the words typical of each."""
+    return audit_sources(read_texts(spark, data_dir, "documents"))
+
+
+def describe_trie(turns: DataFrame) -> DataFrame:
+    """The nodes of the trie of digested turns, each with a digest of the ids of the conversations that end there."""
+    trie, node = prefix_trie(turns), ["conv_id", "depth"]
+    digests = digest_lists(materialize(trie.endings), node, "member")
+    return trie.nodes.join(digests, node, "left").selectExpr(
+        *trie.nodes.columns, "coalesce(member_sha256, sha2('', 256)) AS ends_sha256"
+    )
+
+
+def read_back_chats(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """Per conversation, sizes and digests of its turns and its loss text, taken from the formatted text alone."""
+    parsed = derive_once(formatted, "parsed", template.read_turns("text"))
+    parts = derive(
+        derive_once(parsed, "loss", read_masked("text", "loss_spans")),
+        n_turns="size(parsed)",
+        turns=r"array_join(transform(parsed, turn -> concat(turn.role, '\n', turn.text, '\n')), '')",
+        loss_chars="length(loss)",
+        formatted_chars="length(text)",
+    )
+    digests = digest_parts(parts, ["conv_id"], ["turns", "loss"], ["n_turns", "loss_chars", "formatted_chars"])
+    return digests.select("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars")
+
+
 def with_quality_verdicts(documents: DataFrame, data_dir: str) -> DataFrame:
     """The quality rules, trusting the documents that have ``quality`` 1 in the folder's ``labels``."""
     trusted = read_table(documents.sparkSession, data_dir, "labels").where("int(quality) = 1")
