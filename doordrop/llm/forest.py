@@ -5,7 +5,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 
@@ -52,6 +52,11 @@ def fit_forest(examples: DataFrame, features: Sequence[str], trees: int, max_dep
         model = learner.fit(VectorAssembler(inputCols=list(features), outputCol="features").transform(ordered))
     finally:
         ordered.unpersist()
+    return read_forest(model, features)
+
+
+def read_forest(model: RandomForestClassificationModel, features: Sequence[str]) -> Forest:
+    """The trees of a model whose ``features`` are all continuous."""
 
     def read(nodes: Iterator[re.Match]) -> Split | int:
         feature, threshold, vote = next(nodes).groups()

@@ -1,8 +1,8 @@
 """Find and redact credentials in text.
 
-Broad patterns propose candidates: assigned values, long unbroken tokens and private-key blocks. Most are
-hashes, identifiers, placeholders or long words. A random forest, trained on labelled findings, tells those
-from secrets by their length, character transitions, dictionary coverage, path and neighbouring words.
+Broad patterns propose candidates: whole assigned values of any length, long unbroken tokens and private-key
+blocks. Most are words, hashes, identifiers or placeholders. A random forest, trained on labelled findings, tells
+those from secrets by their length, character transitions, dictionary coverage, path and neighbouring words.
 Scanning is one projection over the texts, with no shuffle.
 """
 
@@ -19,29 +19,37 @@ from doordrop.llm.text import all_matches, excerpt, let, located_matches, replac
 
 REDACTED = "[SECRET]"
 
-# A private-key block, the password in a URL, an assigned value, or any long unbroken token.
-_CANDIDATE = "|".join(
-    (
-        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[\w+/=\s\\]*+-----END [A-Z ]{0,20}PRIVATE KEY-----"
-        r"|(?:\s++[\w+/=]{16,}+)*+)",
-        r"(?<=:)[^\s:/@]{6,}+(?=@[\w-]++[.:/])",
-        r"""(?<=[=:"' ])(?<=[=:] ?["']?)[^\s"'`,;&=/][^\s"'`,;&=]{7,}+={0,2}""",
-        r"(?<![\w+/-])[\w+/-]{16,}+(?:\.[\w-]{10,}+)*+(?:={1,2}+(?![^\s,;]))?",
-    )
+_KEY_MARK = r"-{{4,5}} ?{} [A-Z0-9 ]{{0,30}}PRIVATE KEY(?: BLOCK)? ?-{{4,5}}"
+# Up to its end mark, or if it was cut off, its header lines and lines of encoded bytes.
+_KEY_BLOCK = (
+    rf"{_KEY_MARK.format('BEGIN')}(?:(?:[^-]++|-(?!-{{3,4}} ?(?:BEGIN|END) ))*+{_KEY_MARK.format('END')}"
+    r"|(?:(?:\s|\\[nr])++(?:[A-Z][\w-]*+: [^\n\\]*+|[\w+/=]{16,}+|[\w+/]*+=++))*+)"
+)
+# What stands between a name and its value, and between a URL's scheme and its password.
+_ASSIGNMENT, _URL_USER = r"(?>:=|=>|=++|:(?!//))[ \t]*+", r"://[^\s:/@]*+:"
+_LEAD = rf"""^(?:{_URL_USER}|{_ASSIGNMENT}["'`]?)"""
+# Each pattern is searched for on its own, since a quoted value may hold further candidates.
+_CANDIDATES = (
+    # A quoted value, whole, and one without quotes up to white space or to the next assignment in a list.
+    _ASSIGNMENT + "(?:" + "|".join(rf"{quote}(?:[^{quote}\\\n]++|\\.)++(?={quote})" for quote in "\"'`") + ")",
+    rf"""{_URL_USER}[^\s/"'`]+(?=@[\w\[-])|{_ASSIGNMENT}(?:[^\s"'`,;&]++|[,;&](?![\w.-]++=|[\s"'`]|\z))++""",
+    # A private-key block, or any long unbroken token.
+    rf"{_KEY_BLOCK}|(?<![\w+/-])[\w+/-]{{16,}}+(?:\.[\w-]{{10,}}+)*+(?:={{1,2}}+(?![^\s,;]))?",
 )
 
 # How issuers begin their keys, and words that hint at what a value or a file is.
-_ISSUER_PREFIX = "^(-----BEGIN|AIza|AKIA|ASIA|eyJ|gh[opsu]_|github_pat_|glpat-|sk[-_]|xox[abp]-)"
-_CREDENTIAL_WORDS = "auth|bearer|credential|key|passw|pwd|secret|token"
+_ISSUER_PREFIX = "^(-----BEGIN|---- BEGIN|AIza|AKIA|ASIA|eyJ|gh[opsu]_|github_pat_|glpat-|sk[-_]|xox[abp]-)"
+_CREDENTIAL_WORDS = r"auth|bearer|credential|key|pass(w|phrase|\b)|pwd|secret|token"
 _DIGEST_WORDS = r"checksum|commit|digest|etag|hash|(?<![a-z])id\b|md5|revision|sha\d|uuid|version"
 _PLACEHOLDER_WORDS = r"changeme|dummy|example|placeholder|redacted|sample|xxxx|your|^[$<\[{*]"
 _SETTINGS_PATHS = r"\.env|\.ini|\.pem|\.properties|\.ya?ml|config|credential|secret|settings"
 _SAMPLE_PATHS = r"\.lock|\.md|docs?/|example|fixture|sample|test"
 _MIN_WORD, _MAX_WORD = 4, 12
 _CHARS_BEFORE, _CHARS_AFTER = 48, 24
+_PRECEDING = excerpt(f"greatest(one.lead_start - {_CHARS_BEFORE}, 0)", "one.start")
 _FINDING = struct(
     value="one.value",
-    before=excerpt(f"greatest(one.start - {_CHARS_BEFORE}, 0)", "one.start"),
+    before=f"right(regexp_replace({_PRECEDING}, {literal(r'[ \t]+')}, ' '), {_CHARS_BEFORE})",
     after=excerpt("one.end", f"one.end + {_CHARS_AFTER}"),
     path="path",
 )
@@ -97,7 +105,8 @@ def scan_secrets(documents: DataFrame, model: SecretModel, path: Sql = "source",
     """Add to every row ``n_candidates``, the ``secrets`` among them, and the ``redacted_text``.
 
     A secret has a ``start``, an ``end`` and a ``score``, the share of trees that voted for it, of at least
-    ``min_score``. ``path`` is the column that tells where a text came from; null is an empty path.
+    ``min_score``; one that lies within another isn't listed. ``path`` is the column that tells where a text came
+    from; null is an empty path.
 
     Null and empty texts have no candidates and stay as they are. Every row is scanned alone and whole, however
     long, so repeated rows are redacted alike and an empty table stays empty. Columns with these three names are
@@ -108,7 +117,10 @@ def scan_secrets(documents: DataFrame, model: SecretModel, path: Sql = "source",
     score = let("features", features, model.forest.vote_share("features"))
     scored = struct(start="one.start", end="one.end", score=score)
     judged = with_excerpts("text", f"transform(candidates, one -> {scored})")
-    secrets = f"IF(size(candidates) = 0, array(), filter({judged}, one -> one.score >= {literal(float(min_score))}))"
+    reach = running("transform(likely, one -> one.end)", "greatest({}, {})")
+    outermost = let("reach", reach, "filter(likely, (one, at) -> one.end > coalesce(get(reach, at - 1), 0))")
+    likely = let("likely", f"filter({judged}, one -> one.score >= {literal(float(min_score))})", outermost)
+    secrets = f"IF(size(candidates) = 0, array(), {likely})"
     return restore(
         derive_once(rows, "secrets", secrets),
         n_candidates="bigint(size(candidates))",
@@ -119,7 +131,16 @@ def scan_secrets(documents: DataFrame, model: SecretModel, path: Sql = "source",
 
 def _with_candidates(documents: DataFrame, path: Sql, **inputs: Sql) -> tuple[DataFrame, Callable[..., DataFrame]]:
     rows, restore = set_aside(documents, text="text", path=f"coalesce(string({path}), '')", **inputs)
-    return derive_once(rows, "candidates", located_matches("coalesce(text, '')", _CANDIDATE)), restore
+    matches = ", ".join(located_matches("coalesce(text, '')", pattern) for pattern in _CANDIDATES)
+    # Ordered by start, and then the longest first.
+    candidate = struct(
+        start="match.end - length(bare)", order="-match.end", lead_start="match.start", end="match.end", value="bare"
+    )
+    trimmed = let("bare", f"regexp_replace(match.value, {literal(_LEAD)}, '')", candidate)
+    is_new = "at = 0 OR one.start != proposed[at - 1].start OR one.end != proposed[at - 1].end"
+    ordered = f"sort_array(transform(concat({matches}), match -> {trimmed}))"
+    distinct = let("proposed", ordered, f"filter(proposed, (one, at) -> {is_new})")
+    return derive_once(rows, "candidates", distinct), restore
 
 
 def _features(dictionary: Sequence[str]) -> dict[str, Sql]:
@@ -142,13 +163,14 @@ def _features(dictionary: Sequence[str]) -> dict[str, Sql]:
         "case_changes": rate("[a-z](?=[A-Z])|[A-Z](?=[a-z])"),
         "symbol_changes": rate(r"\p{Alnum}(?=\P{Alnum})"),
         "consonant_vowel_changes": rate("(?i)[b-df-hj-np-tv-z](?=[aeiou])"),
+        "spaces": rate(" "),
         "repeats": rate(r"(.)(?=\1)"),
         "dictionary_coverage": _coverage("finding.value", dictionary),
         "issuer_prefix": holds("finding.value", _ISSUER_PREFIX),
         "placeholder": holds("finding.value", f"(?i){_PLACEHOLDER_WORDS}"),
         "settings_path": holds("finding.path", f"(?i){_SETTINGS_PATHS}"),
         "sample_path": holds("finding.path", f"(?i){_SAMPLE_PATHS}"),
-        "assigned": holds(before, r"""[=:] ?["']?\z"""),
+        "assigned": holds(before, r"""[=:]>? ?["'`]?\z"""),
         "named_as_credential": holds(before, rf"(?i)({_CREDENTIAL_WORDS})\w{{0,4}}(\W+is)?\W{{1,6}}\z|://[^\s:/]*:\z"),
         "credential_nearby": holds(around, f"(?i){_CREDENTIAL_WORDS}"),
         "digest_nearby": holds(around, f"(?i){_DIGEST_WORDS}"),

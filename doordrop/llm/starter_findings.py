@@ -21,6 +21,7 @@ CODE_WORDS = (
 _CREDENTIAL_LEADS = (
     'api_key = "', "API_KEY=", "Authorization: Bearer ", "aws_secret_access_key = ", '"client_secret": "',
     "DB_PASSWORD=", "password: ", "postgres://admin:", "secret = '", 'token = "', "?access_token=", "the key is ",
+    'password = "', "DB_PASSWORD = ", "'pwd' => '",
 )
 _DIGEST_LEADS = ('checksum = "', "commit ", 'etag: "', '"id": "', "md5=", "request_id=", "revision ", "sha256:")
 _NEUTRAL_LEADS = ("", "", "", "", "see ", 'name = "', "class=", "title: ")
@@ -29,7 +30,7 @@ _SAMPLE_PATHS = ("docs/setup.md", "examples/login.py", "tests/fixtures/users.jso
 _OTHER_PATHS = ("", ".env", "config/production.yml", "crawl", "deploy/run.sh", "forum", "src/client.py")
 
 
-def starter_findings(spark: SparkSession, dictionary: Sequence[str] = CODE_WORDS, count: int = 4000) -> DataFrame:
+def starter_findings(spark: SparkSession, dictionary: Sequence[str] = CODE_WORDS, count: int = 5500) -> DataFrame:
     """``count`` findings for :func:`doordrop.llm.secret_scan.fit_secret_model`, amid words of ``dictionary``."""
     hexes = ["left(hexes, 32)", "left(hexes, 40)", "upper(left(hexes, 40))", "left(hexes, 64)"]
     uuid = "regexp_replace(left(hexes, 32), '(.{8})(.{4})(.{4})(.{4})', '$1-$2-$3-$4-')"
@@ -42,8 +43,29 @@ def starter_findings(spark: SparkSession, dictionary: Sequence[str] = CODE_WORDS
         "concat('xoxb-', left(digits, 12), '-', left(letters, 24))",
         "concat('eyJ', left(letters, 33), '.eyJ', reverse(letters), '.', right(letters, 43))",
         "concat('-----BEGIN PRIVATE KEY-----', repeat(concat(chr(10), encoded), 1 + spare))",
+        r"concat('-----BEGIN PGP PRIVATE KEY BLOCK-----\n', repeat(concat('\n', encoded), 1 + spare))",
+        r"concat('-----BEGIN RSA PRIVATE KEY-----\nProc-Type: 4,ENCRYPTED\n', repeat('\n' || encoded, 1 + spare))",
+    ]
+    symbol = "substring('&,;=#%@!?', 1 + spare % 9, 1)"
+    passwords = [
+        "concat(initcap(word[0]), left(digits, 3 + spare % 3), '!')",
+        "left(letters, 9 + spare % 8)",
+        "concat(left(letters, 1 + spare % 3), left(digits, 1), right(letters, 3 + spare % 2))",
+        f"concat(left(letters, 3 + spare % 7), {symbol}, right(letters, 2 + spare % 5))",
+        f"concat(translate(initcap(word[0]), 'aeio', '4310'), {symbol}, left(letters, 1 + spare % 8))",
+        "concat(word[0], left(digits, 1 + spare % 4))",
+    ]
+    ordinary = [
+        "word[0]",
+        "initcap(left(word[0], 2 + spare % 6))",
+        "left(word[0], 1 + spare % 4)",
+        "array('true', 'false', 'null', 'None', 'required', 'string')[spare % 6]",
+        "left(digits, 1 + spare % 4)",
+        "concat(left(digits, 1), '.', right(digits, 1 + spare % 2))",
+        "concat_ws(' ', initcap(word[0]), slice(word, 2, 1 + spare % 3))",
+        "concat('https://', word[0], '.org/', word[1])",
+        "concat('/', word[0], '/', word[1], '.pem')",
     ]
-    passwords = ["concat(initcap(word[0]), left(digits, 3 + spare % 3), '!')", "left(letters, 9 + spare % 8)"]
     placeholders = [
         "concat('your_', word[0], '_key_here')",
         "concat('<', upper(word[0]), '_TOKEN>')",
@@ -65,6 +87,9 @@ def starter_findings(spark: SparkSession, dictionary: Sequence[str] = CODE_WORDS
         _finding(opaque, _CREDENTIAL_LEADS, anywhere, is_secret=True),
         _finding(issued, _CREDENTIAL_LEADS + _NEUTRAL_LEADS, anywhere, is_secret=True),
         _finding(passwords, _CREDENTIAL_LEADS, _OTHER_PATHS, is_secret=True),
+        _finding(passwords[1:], _CREDENTIAL_LEADS, anywhere, is_secret=True),
+        _finding(ordinary, _CREDENTIAL_LEADS, anywhere, is_secret=False),
+        _finding(ordinary + passwords, _NEUTRAL_LEADS[-3:] + _DIGEST_LEADS, anywhere, is_secret=False),
         _finding(passwords[:1], _CREDENTIAL_LEADS, _SAMPLE_PATHS, is_secret=False),
         _finding(placeholders + wordy[3:], _CREDENTIAL_LEADS, anywhere, is_secret=False),
         _finding(opaque, _DIGEST_LEADS, anywhere, is_secret=False),
