@@ -2,9 +2,10 @@
 
 import re
 from collections import Counter
-from collections.abc import Container
+from collections.abc import Callable, Container, Iterable
 from dataclasses import dataclass, field
 from html import unescape
+from typing import NamedTuple
 
 import xxhash
 
@@ -37,26 +38,38 @@ _ENDS = {
     "th": ("p", "td", "th"),
     "tr": ("p", "td", "th", "tr"),
 }
-# Words in a class, id or role that mark page furniture, and first words of names that only describe a page.
+# Words in a class, id or role that mark page furniture.
 _FURNITURE_WORDS = frozenset(
     """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary
     consent contentinfo cookie cookies dialog footer header masthead menu modal nav navbar navigation newsletter
     notice pagination popup promo related replies share sidebar social sponsor sponsored subscribe""".split()
 )
+_COMMENT_WORDS = frozenset({"comment", "comments", "replies"})
+# Words that may complete the name of furniture. With any other, a section's id is taken from its heading.
+_LAYOUT_WORDS = frozenset("area articles bar box buttons form links list posts section stories widget wrap".split())
+# First words of names that only describe a page.
 _DESCRIBING_WORDS = frozenset("category has is no tag with".split())
 _MAIN_PART = re.compile("content|(article|entry|main|post|story)([-_]?(body|content|text))?")
 
 _OUTSIDE, _IN_MAIN, _IN_ARTICLE = range(3)
+# Text that is this many times longer than other text is taken for the story, whatever the markup or the site says.
+_DWARFING = 4
+# So much text is a story even without paragraphs.
+_STORY_CHARS = 200
 
 
 @dataclass(eq=False)
 class Element:
-    """A block element. Once it is closed, ``digest`` stands for the tags and text of its whole subtree."""
+    """A block element. Once it is closed, ``digest`` stands for the tags and text of its whole subtree.
+
+    ``furniture`` has the tag and the words by which its markup says that it is no part of the story.
+    """
 
     tag: str
     parent: "Element | None" = None
     region: int = _OUTSIDE
-    furniture: bool = False
+    furniture: frozenset[str] = frozenset()
+    holds_prose: bool = False
     holds_headline: bool = False
     holds_content: bool = False
     chars: int = 0
@@ -64,6 +77,14 @@ class Element:
     parts: list[str] = field(default_factory=list)
 
 
+class Block(NamedTuple):
+    """A run of text directly within an element. ``is_link`` says that most of it is."""
+
+    element: Element
+    text: str
+    is_link: bool
+
+
 class Page:
     """The elements of a page in their order, and its blocks of text."""
 
@@ -71,7 +92,7 @@ class Page:
         self.elements = [Element("")]
         self._site = site
         self._language = ""
-        self._blocks: list[tuple[Element, str, bool]] = []
+        self._blocks: list[Block] = []
         self._open: list[tuple[str, Element]] = [("", self.elements[0])]
         self._open_count: Counter[str] = Counter()
         self._run: list[str] = []
@@ -105,31 +126,67 @@ class Page:
     def main_text(self, template: Container[int] = ()) -> str:
         """The text that is left without furniture and the subtrees whose digest is in ``template``.
 
-        Where the page marks an article or a main part, only that counts, with the headline if it stands
-        outside. Link lists are menus, except within an article.
+        Markup is only a hint. Furniture that wraps the story stays, and a marked article or main part is preferred
+        to the text around it unless that is clearly the story. Link lists are menus, except within an article. A
+        page of which the template leaves only a scrap without a heading is a near copy of others, and keeps its text.
         """
-        deleted = set()
-        for one in self.elements[1:]:
-            if one.parent in deleted or one.digest in template or (one.furniture and not one.holds_content):
-                deleted.add(one)
-        blocks = [block for block in self._blocks if block[0] not in deleted]
-        region = max((element.region for element, _, _ in blocks), default=_OUTSIDE)
-        untitled = not any(one.tag == "h1" and one.region == region for one, _, _ in blocks)
-        return " ".join(
-            text
-            for one, text, is_link in blocks
-            if one.region == region or (untitled and one.tag == "h1")
-            if not is_link or one.tag in _PROSE or region == _IN_ARTICLE
-        )
+        blocks = self._story(template)
+        if template and not any(block.element.tag in _HEADINGS for block in blocks):
+            whole = self._story(())
+            if _length(whole) > _DWARFING * _length(blocks) and _length(blocks) < _STORY_CHARS:
+                blocks = whole
+        return " ".join(block.text for block in blocks)
 
     def text_digest(self) -> int:
-        """A hash that pages share if they differ only in markup and declared furniture."""
-        return _digest(self.main_text())
+        """A hash that copies of a story share, and near copies too if they have its first heading and longest block."""
+        blocks = self._story(())
+        texts = [block.text for block in blocks]
+        headings = [block.text for block in blocks if block.element.tag in _HEADINGS]
+        return _digest(" ".join([headings[0], max(texts, key=len)] if headings else texts))
 
     def language_digest(self) -> int | None:
         """A hash that a site's pages share if they declare the same language."""
         return _digest(f"{self._site} {self._language}") if self._language else None
 
+    def _story(self, template: Container[int]) -> list[Block]:
+        own = self._without(lambda one: one.digest in template)
+        blocks = self._without(lambda one: one.digest in template or (one.furniture and not one.holds_content))
+        if 2 * _length(blocks) < _length(own) and (wrappers := self._wrappers(own, blocks)):
+            blocks = self._without(
+                lambda one: one.digest in template or (one.furniture and not one.holds_content and one not in wrappers)
+            )
+        region = next((marked for marked in (_IN_ARTICLE, _IN_MAIN) if _holds_story(marked, blocks)), _OUTSIDE)
+        untitled = not any(one.tag == "h1" and one.region == region for one, _, _ in blocks)
+        return [
+            block
+            for block in blocks
+            if block.element.region == region or (untitled and block.element.tag == "h1")
+            if not block.is_link or block.element.tag in _PROSE or region == _IN_ARTICLE
+        ]
+
+    def _without(self, is_unwanted: Callable[[Element], object]) -> list[Block]:
+        deleted = set()
+        for one in self.elements[1:]:
+            if one.parent in deleted or is_unwanted(one):
+                deleted.add(one)
+        return [block for block in self._blocks if block.element not in deleted]
+
+    def _wrappers(self, own: list[Block], outside_furniture: list[Block]) -> set[Element]:
+        """The elements that hold most of the page's ``own`` text, with its headline or with no story beside them."""
+        lengths = Counter()
+        for block in own:
+            lengths[block.element] += _length([block])
+        for one in reversed(self.elements[1:]):
+            lengths[one.parent] += lengths[one]
+        story_beside = any(one.region != _OUTSIDE or one.tag == "h1" for one, _, _ in outside_furniture)
+        return {
+            one
+            for one in self.elements
+            if 2 * lengths[one] > lengths[self.elements[0]] and "hidden" not in one.furniture
+            if one.holds_headline or not (story_beside or one.furniture & _COMMENT_WORDS)
+            if one.holds_prose or lengths[one] >= _STORY_CHARS
+        }
+
     def _add_text(self, text: str) -> None:
         self._run.append(unescape(text))
         if self._open_count["a"]:
@@ -138,7 +195,7 @@ class Page:
     def _start(self, tag: str, attributes: str) -> None:
         # The names of headings and of highlighted code describe their text, not their place in the layout.
         is_named_by_text = tag in _HEADINGS or self._open_count["pre"] or self._open_count["code"]
-        marks = _marks(attributes) if attributes and not is_named_by_text else set()
+        marks = _marks(tag, attributes) if attributes and not is_named_by_text else set()
         if tag in _BLOCKS:
             self._end_block()
             while (innermost := self._open[-1][1].tag) in _ENDS.get(tag, ("p",)):
@@ -175,7 +232,7 @@ class Page:
                 element = self._open[-1][1]
                 element.parts.append(text)
                 element.chars += len(text)
-                self._blocks.append((element, text, 2 * self._linked_chars > len(text)))
+                self._blocks.append(Block(element, text, 2 * self._linked_chars > len(text)))
             self._run, self._linked_chars = [], 0
 
     def _close(self, element: Element) -> None:
@@ -184,16 +241,31 @@ class Page:
         parent = element.parent
         parent.holds_headline |= element.holds_headline
         parent.holds_content |= element.holds_content
+        parent.holds_prose |= element.holds_prose
         if element.chars:
             parent.parts.append(f"<{element.digest}>")
             parent.chars += element.chars
 
 
+def _length(blocks: Iterable[Block]) -> int:
+    return sum(len(block.text) for block in blocks if not block.is_link)
+
+
+def _holds_story(region: int, blocks: list[Block]) -> bool:
+    """Whether a marked region has the headline, or at least isn't outweighed by what lies around it like a teaser."""
+    inside = [block for block in blocks if block.element.region == region]
+    around = [block for block in blocks if block.element.region < region and block.element.tag != "h1"]
+    if next((one.region == region for one, _, _ in blocks if one.tag == "h1"), False):
+        return True
+    prose = _length(block for block in around if block.element.tag in _PROSE)
+    return bool(inside) and prose <= _length(inside) and _length(around) <= _DWARFING * _length(inside)
+
+
 def _digest(text: str) -> int:
     return xxhash.xxh3_64_intdigest(text.encode()) >> 1
 
 
-def _marks(attributes: str) -> set[str]:
+def _marks(tag: str, attributes: str) -> set[str]:
     """The furniture words in a start tag, and ``hidden`` or ``main`` if it says so."""
     marks = set()
     for name, quoted in _ATTRIBUTE.findall(attributes.lower()):
@@ -204,11 +276,16 @@ def _marks(attributes: str) -> set[str]:
             if any(map(_MAIN_PART.fullmatch, value.split())):
                 marks.add("main")
             for words in (re.split("[-_]+", label) for label in value.split()):
-                if words[0] not in _DESCRIBING_WORDS:
+                is_topic = (tag, name) == ("section", "id") and not all(map(_names_furniture, words))
+                if words[0] not in _DESCRIBING_WORDS and not is_topic:
                     marks |= _FURNITURE_WORDS.intersection(words)
     return marks
 
 
+def _names_furniture(word: str) -> bool:
+    return word in _FURNITURE_WORDS or word in _LAYOUT_WORDS or word.isdigit()
+
+
 def _child(parent: Element, tag: str, marks: set[str]) -> Element:
     is_main = tag == "main" or "main" in marks
     region = max(parent.region, _IN_ARTICLE if tag == "article" else _IN_MAIN if is_main else _OUTSIDE)
@@ -216,5 +293,12 @@ def _child(parent: Element, tag: str, marks: set[str]) -> Element:
     if region == _IN_ARTICLE:
         # An article's own header holds its headline.
         reasons -= {"header"}
-    furniture = bool(reasons) and tag not in ("html", "body")
-    return Element(tag, parent, region, furniture, holds_headline=tag == "h1", holds_content=tag == "main")
+    return Element(
+        tag,
+        parent,
+        region,
+        furniture=frozenset(() if tag in ("html", "body") else reasons),
+        holds_prose=tag in _PROSE or tag == "article",
+        holds_headline=tag == "h1",
+        holds_content=tag == "main",
+    )

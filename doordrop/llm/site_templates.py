@@ -40,7 +40,7 @@ def extract_main_text(
 
     A subtree is template if ``min_pages`` of its host's pages hold it, and at least ``layout_share`` of them.
     Articles quote each other, so paragraphs and anything within an article need ``content_share`` instead.
-    Pages with the same text count as one, so copies and repeated rows never erase each other.
+    Copies and near copies of a story count as one page, so they and repeated rows never erase each other.
 
     The same rule holds within each section of a host, for what stands under ``min_pages`` different URLs there.
     A section is a declared language, a first folder of the path, or a folder below a language's, as ``/en/sport``.

@@ -1,7 +1,9 @@
 """Main text by markup alone, and by what a site repeats. The pages, broken ones included, are made up."""
 
 import html
+import random
 import re
+from collections import Counter
 
 import pandas as pd
 import pytest
@@ -38,6 +40,60 @@ def test_markup_alone(markup, text):
     assert Page(markup).main_text() == text
 
 
+STORY = "The river rose all night. By dawn the lower town was cut off, and boats took the place of buses."
+PARAGRAPHS = "<p>" + STORY.replace(". ", ".<p>")
+
+
+@pytest.mark.parametrize(
+    "markup",
+    [
+        f"<main><h1>Title</h1>{PARAGRAPHS}<article><h2>Also read</h2><p>A teaser of some length</article></main>",
+        f"<div><h1>Title</h1>{PARAGRAPHS}</div><article>A teaser</article>",
+        f'<form id="aspnetForm"><nav>Home</nav><div><h1>Title</h1>{PARAGRAPHS}</div><button>Go</button></form>',
+        f'<header><h1>Site</h1></header><div class="content-sidebar-wrap"><article><h2>Title</h2>{PARAGRAPHS}</article>'
+        '<div class="sidebar"><p>About us</div></div>',
+        f'<article><h1>Title</h1><section id="related-work">{PARAGRAPHS}</section><section id="related-posts">More',
+        f'<article><h1>Title</h1><section id="social-history">{PARAGRAPHS}</section><section id="comments">Nice',
+        f'<div><h2>Title</h2>{PARAGRAPHS}</div><div class="comment-list">{PARAGRAPHS * 9}</div>',
+        f'<article><h1>Title</h1>{PARAGRAPHS}</article><div class="cookie-notice">{PARAGRAPHS * 9}</div>',
+    ],
+)
+def test_markup_never_costs_a_page_its_story(markup):
+    assert Page(markup).main_text() == f"Title {STORY}"
+
+
+def test_near_copies_do_not_erase_each_other(spark):
+    heads = {"titled": "<h1>Title</h1>", "untitled": ""}
+    pages = [
+        (n, f"https://{host}.example/{n}", f"<article>{head}{PARAGRAPHS}<p>Viewed {n} times</article>")
+        for host, head in heads.items()
+        for n in range(3)
+    ]
+    found = rows(extract_main_text(spark.createDataFrame(pages, SCHEMA)), "url")
+    expected = [f"{head}{STORY} Viewed {n} times" for head in ("Title ", "") for n in range(3)]
+    assert [row["text"] for row in found] == expected
+
+
+def test_without_telling_markup_recurrence_deletes_what_a_plain_count_finds(spark, larger_dir):
+    chance = random.Random(0)
+    sample = pd.read_parquet(f"{larger_dir}/pages.parquet").html.str.extract("(?s)(<h1>(.*?)</h1>.*)</article>")
+    pages, holders = [], Counter()
+    for number, article in enumerate(sample.drop_duplicates(1)[0]):
+        host = chance.choice(["big", "big", "big", "small"])
+        furniture = ["Home News Sport", f"Offer {int(60 ** chance.random())}", f"Run by {host}"]
+        pages.append((number, host, article, furniture))
+        holders.update((host, block) for block in furniture)
+
+    def markup(article: str, furniture: list[str]) -> str:
+        return "".join(f"<div>{part}</div>" for part in (*furniture, article))
+
+    given = [(number, f"https://{host}.example/{number}", markup(*parts)) for number, host, *parts in pages]
+    rare = [markup(story, [one for one in around if holders[host, one] < 3]) for _, host, story, around in pages]
+    found = [row["text"] for row in rows(extract_main_text(spark.createDataFrame(given, SCHEMA)), "page_id")]
+    assert found == [" ".join(html.unescape(re.sub("<.*?>", " ", page)).split()) for page in rare]
+    assert not any("Run by" in text for text in found) and 0 < sum("Offer" in text for text in found) < len(found) / 2
+
+
 def test_hostile_pages_are_read_whole():
     assert Page("<div><b>" * 30_000 + "deep" + "</i>" * 30_000).main_text() == "deep"
     assert Page("<p>" + "word " * 500_000).main_text() == ("word " * 500_000).strip()
