@@ -20,7 +20,7 @@ from doordrop.llm.embedding_dedup import near_duplicate_vectors
 from doordrop.llm.frames import read_table, read_texts
 from doordrop.llm.identifiers import KINDS
 from doordrop.llm.mixing import DIMENSIONS, Mixture, fit_mixture, sample_mixture, tempered_targets
-from doordrop.llm.packing import cut_pieces, place_pieces
+from doordrop.llm.packing import assemble_sequences, cut_pieces, place_pieces
 from doordrop.llm.prefix_trie import prefix_trie
 from doordrop.llm.quality_classifier import document_statistics, fit_quality_model, score_quality
 from doordrop.llm.quality_rules import apply_quality_rules, fit_log_ratios
@@ -73,9 +73,13 @@ def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw half of the corpus's tokens, with small sources, languages and topics given more than their share."""
+    """Draw half of the corpus's tokens, with small sources, languages and topics given more than their share.
+
+    Every row also says whether the raking ``converged``, and as ``miss`` the largest gap to a target share.
+    """
     profiles = token_profiles(read_texts(spark, data_dir, "documents"))
-    return sample_mixture(profiles, tempered_mixture(profiles))
+    mixture = tempered_mixture(profiles)
+    return derive(sample_mixture(profiles, mixture), converged=literal(mixture.converged), miss=literal(mixture.miss))
 
 
 def pack_documents(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
@@ -83,6 +87,11 @@ def pack_documents(spark: SparkSession, data_dir: str, tokenizer_file: str | Non
     return packing_plan(read_texts(spark, data_dir, "documents"), tokenizer_file)
 
 
+def write_sequences(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Pack all documents like ``pack_documents``, and give each training sequence's token ids."""
+    return assemble_sequences(packed_pieces(read_texts(spark, data_dir, "documents"), tokenizer_file))
+
+
 def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and locate the personal data in every document, without repeating any of it.
 
@@ -195,10 +204,19 @@ def tempered_mixture(profiles: DataFrame) -> Mixture:
     return fit_mixture(profiles, tempered_targets(profiles))
 
 
-def packing_plan(documents: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
-    """Where each piece goes, with a checksum in place of its ids.
+def packed_pieces(documents: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
+    """Each piece with its token ``ids``, their checksum, and its place in a sequence.
 
     The tokenizer defaults to ``TOKENIZER_FILE`` in the folder that the variable ``TOKENIZER_DIR`` names.
     """
+    return place_pieces(_pieces(documents, tokenizer_file))
+
+
+def packing_plan(documents: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
+    """The :func:`packed_pieces` without their ids, which then needn't be stored or shuffled."""
+    return place_pieces(_pieces(documents, tokenizer_file).drop("ids"))
+
+
+def _pieces(documents: DataFrame, tokenizer_file: str | None) -> DataFrame:
     pieces = cut_pieces(documents, tokenizer_file or Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
-    return place_pieces(pieces.selectExpr("doc_id", "piece", "start", "length", "crc32(ids) AS ids_crc32"))
+    return derive(pieces, ids_crc32="crc32(ids)")

@@ -1,11 +1,17 @@
 """The stages in order on a corpus with planted cases. The credential is made up."""
 
+import os
 import random
+from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from doordrop.llm.jobs import TOKENIZER_FILE
+from doordrop.llm.packing import assemble_sequences
 from doordrop.sources.scratch import materialize
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, prose
 
@@ -17,6 +23,15 @@ def write_labels(folder, good_ids) -> None:
     pq.write_table(pa.table(labels), folder / "labels.parquet")
 
 
+def decoded(pieces) -> dict[int | None, str]:
+    """Each document's text, from nothing but the ids of its pieces."""
+    ids = defaultdict(list)
+    for row in sorted(pieces, key=lambda row: row.piece):
+        ids[row.doc_id] += np.frombuffer(row.ids, "<u4").tolist()
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    return {doc_id: tokenizer.decode([token for token in own if token]) for doc_id, own in ids.items()}
+
+
 def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     chance = random.Random(0)
     clean = [prose(chance, 200) for _ in range(200)]
@@ -38,7 +53,26 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     redacted = [text.replace(SECRET, "[SECRET]") for text in clean]
     assert [(row.text, row.n_chars) for row in seen["secrets"]] == [(text, len(text)) for text in redacted]
     assert 75 < len(seen["mixing"]) < 125 and set(seen["mixing"]) <= set(seen["secrets"])
-    assert {row.doc_id for row in seen["packing"]} == {row.doc_id for row in seen["mixing"]}
+    assert decoded(seen["packing"]) == {row.doc_id: row.text for row in seen["mixing"]}
+
+
+def test_each_later_stage_takes_odd_rows_itself(spark, tmp_path):
+    texts = [*ODD_TEXTS, *[f'token = "{SECRET}"'] * 2, "no id"]
+    ids = [*range(len(ODD_TEXTS)), 7, 7, None]
+    docs = materialize(documents(spark, texts, doc_id=ids, lang=[None, "en"] * 5, source=["web", None] * 5))
+    stages = dict(corpus_pipeline.STAGES[1:])
+    found = {name: stage(spark, docs, str(tmp_path)) for name, stage in stages.items()}
+    assert all(found[name].dtypes == docs.dtypes for name in list(stages)[:-1])
+
+    assert Counter(row.doc_id for row in found["near_duplicates"].collect()) == Counter([0, 3, 4, 5, 6, 7, None])
+    redacted = found["secrets"].collect()
+    assert Counter(row.text for row in redacted) == Counter(text and text.replace(SECRET, "[SECRET]") for text in texts)
+    drawn = Counter(found["mixing"].collect())
+    assert all(count == Counter(docs.collect())[row] for row, count in drawn.items())
+    pieces = found["packing"].collect()
+    assert decoded(pieces) == {doc_id: (text or "") * ids.count(doc_id) for doc_id, text in zip(ids, texts)}
+    sequences = {row.sequence_id: row.ids for row in assemble_sequences(found["packing"]).collect()}
+    assert all(sequences[row.sequence_id].startswith(row.ids, 4 * row.offset) for row in pieces)
 
 
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
