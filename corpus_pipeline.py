@@ -4,7 +4,7 @@ A stage is a function of a session, the documents that its predecessor kept, and
 last return the columns that they were given, whatever their names. Every stage reads texts whole, however long,
 and gives no rows for an empty table.
 
-As a script: ``spark-submit corpus_pipeline.py <data folder> <new folder for the packed pieces>``.
+As a script: ``spark-submit corpus_pipeline.py <data folder> <new folder>`` writes one row per training sequence.
 """
 
 import argparse
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from doordrop.llm import jobs
 from doordrop.llm.frames import read_texts, set_aside
 from doordrop.llm.mixing import sample_mixture
+from doordrop.llm.packing import assemble_sequences
 from doordrop.llm.simhash import drop_near_duplicates
 from doordrop.llm.topics import with_topics
 from doordrop.sources.scratch import clears_scratch, scratch_folder, write_table
@@ -23,7 +24,8 @@ from doordrop.sources.scratch import clears_scratch, scratch_folder, write_table
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject.
 
-    Null and empty texts go. Repeated rows stay or go together, and nulls in other columns don't matter.
+    Null and empty texts go. Repeated rows stay or go together, as do texts whose scores tie, and nulls in other
+    columns don't matter.
     """
     rows, restore = set_aside(docs, doc_id="doc_id", text="text", lang="lang")
     return restore(jobs.with_quality_verdicts(rows, sf_dir).where("kept"))
@@ -40,7 +42,8 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace the credentials in every text by a marker, and bring ``n_chars`` up to date.
 
-    No row goes. Null and empty texts stay as they are, and repeated rows are redacted alike.
+    No row goes. Null and empty texts stay as they are, and repeated rows are redacted alike. Rows are
+    never compared, so there are no ties.
     """
     rows, restore = set_aside(docs, text="text", source="source")
     scanned = jobs.with_secrets(rows)
@@ -51,6 +54,7 @@ def keep_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     """Keep the documents that are drawn for the target mixture of sources, languages and topics.
 
     Null sources and languages form a category, a null text has no tokens, and rows with one id share their draw.
+    Rows that tie in all three categories have the same chance.
     """
     rows, restore = set_aside(docs, **{name: name for name in ("doc_id", "text", "source", "lang")})
     # Reading the texts twice is cheaper than shuffling them to meet their draws.
@@ -61,9 +65,11 @@ def keep_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every document's tokens in training sequences. Returns one row per piece.
 
-    A null or empty text is just the end token, and repeated rows are packed as often as they occur.
+    A piece has its token ``ids`` as little-endian 32-bit numbers, its ``sequence_id`` and its ``offset`` there.
+    A null or empty text is just the end token, repeated rows are packed as often as they occur, and pieces of equal
+    length take their places by a hash of their document's id.
     """
-    return jobs.packing_plan(docs)
+    return jobs.packed_pieces(docs)
 
 
 STAGES = [
@@ -100,6 +106,7 @@ def _write_stage(
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="folder with the tables documents and labels")
-    parser.add_argument("result", help="new Parquet folder for the packed pieces")
+    parser.add_argument("result", help="new Parquet folder for the training sequences")
     args = parser.parse_args()
-    run(SparkSession.builder.appName("corpus pipeline").getOrCreate(), args.data_dir).write.parquet(args.result)
+    pieces = run(SparkSession.builder.appName("corpus pipeline").getOrCreate(), args.data_dir)
+    assemble_sequences(pieces).write.parquet(args.result)
