@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from doordrop.functions.sql import array, literal, struct, summarize
 from doordrop.operators.groups import PerGroup
 from doordrop.operators.joins import gather
-from doordrop.operators.scaling import CLIPPED_CELLS, is_clipped
+from doordrop.operators.scaling import CLIPPED_CELLS, is_clipped, stored_fences
 from doordrop.operators.scoring import with_terms
 from doordrop.schema import HEADINGS, SCALABLE
 
@@ -48,13 +48,13 @@ def audited_runs(runs: DataFrame, fenced: DataFrame) -> DataFrame:
     return gather(
         "upload_id",
         settings=runs.select("upload_id", "scaled"),
-        totals=summarize(fenced, ["upload_id"], fences="first(fences)", **CLIPPED_COUNTS),
+        totals=summarize(fenced, ["upload_id"], fences="first(fences)", counts=array(CLIPPED_COUNTS.values())),
         previews=audit_previews(audit_details(fenced)),
     ).selectExpr(
         "upload_id",
         "settings[0].scaled AS scaled",
         "get(totals, 0).fences AS fences",
-        "get(totals, 0) AS clipped_counts",
+        "get(totals, 0).counts AS clipped_counts",
         "previews",
     )
 
@@ -64,11 +64,11 @@ def audit_summary(runs: DataFrame) -> DataFrame:
     columns = array(
         struct(
             heading=literal(HEADINGS[column]),
-            lower_fence=f"fences.{column}[0]",
-            upper_fence=f"fences.{column}[1]",
-            clipped_count=f"coalesce(clipped_counts.{column}_clipped, 0)",
+            lower_fence=stored_fences(column)[0],
+            upper_fence=stored_fences(column)[1],
+            clipped_count=f"coalesce(clipped_counts[{place}], 0)",
         )
-        for column in SCALABLE
+        for place, column in enumerate(SCALABLE)
     )
     return (
         runs.selectExpr("upload_id", "scaled", "previews", f"inline({columns})")

@@ -196,7 +196,8 @@ def driver_profiles(route_rows: DataFrame, jobs: DataFrame) -> DataFrame:
         facts = jobs.selectExpr("upload_id", *VEHICLE_FACTS)
         return _leading_medians(attribute_values(per_upload.attach(rows, facts)), per_upload)
 
-    return _exact_profiles(jobs, _per_job(route_rows, jobs, build))
+    medians = _per_job(route_rows, jobs, build)
+    return _with_whole_years(list_profiles(jobs, medians, route_count="coalesce({driver}_routes, 0)"))
 
 
 def leaders_by_driver(threshold: str) -> tuple[dict[str, Sql], dict[str, Sql]]:
@@ -214,7 +215,15 @@ def leaders_by_driver(threshold: str) -> tuple[dict[str, Sql], dict[str, Sql]]:
 
 def learned_profiles(runs: DataFrame) -> DataFrame:
     """The :func:`driver_profiles` of the finished runs that learned their ideals, from their ``leaders``."""
-    return _exact_profiles(runs.where("driver_no IS NOT NULL").select("upload_id", "category", "headers", "leaders.*"))
+    per_driver = array(
+        struct(
+            driver=literal(HEADINGS[driver]),
+            medians=f"slice(leaders.medians, {place * len(ATTRIBUTES) + 1}, {len(ATTRIBUTES)})",
+            route_count=f"coalesce(leaders.counts[{place}], 0)",
+        )
+        for place, driver in enumerate(DRIVERS)
+    )
+    return _with_whole_years(_profile_rows(runs.where("driver_no IS NOT NULL"), per_driver, ["route_count"]))
 
 
 def _leading_medians(routes: DataFrame, per_upload: PerGroup) -> DataFrame:
@@ -222,17 +231,15 @@ def _leading_medians(routes: DataFrame, per_upload: PerGroup) -> DataFrame:
     return per_upload.quantiles(_with_thresholds(routes, per_upload, DRIVERS), leading, [MEDIAN], **counts)
 
 
-def _exact_profiles(jobs: DataFrame, medians: DataFrame | None = None) -> DataFrame:
-    profiles = list_profiles(jobs, medians, route_count="coalesce({driver}_routes, 0)")
+def _with_whole_years(profiles: DataFrame) -> DataFrame:
     is_year = f"attribute = {literal(HEADINGS['year_built'])}"
     return derive(profiles, ideal=f"IF({is_year}, {valid_year('ideal')}, ideal)")
 
 
-def list_profiles(jobs: DataFrame, medians: DataFrame | None, **figures: str) -> DataFrame:
+def list_profiles(jobs: DataFrame, medians: DataFrame, **figures: str) -> DataFrame:
     """Turn per-upload medians of :func:`leading_values` into one row per driver and attribute.
 
-    Without ``medians``, they are columns of ``jobs``. ``figures`` are further columns, as formulas in which
-    ``{driver}`` stands for the driver.
+    ``figures`` are further columns, as formulas in which ``{driver}`` stands for the driver.
     """
     per_driver = array(
         struct(
@@ -242,12 +249,15 @@ def list_profiles(jobs: DataFrame, medians: DataFrame | None, **figures: str) ->
         )
         for driver in DRIVERS
     )
+    described = jobs.select("upload_id", "category", "headers").join(medians, "upload_id", "left")
+    return _profile_rows(described, per_driver, list(figures))
+
+
+def _profile_rows(jobs: DataFrame, per_driver: Sql, figures: Sequence[str]) -> DataFrame:
     per_attribute = array(
         struct(attribute=literal(HEADINGS[name]), ideal=f"medians[{at}]", profiled=is_profiled(name))
         for at, name in enumerate(ATTRIBUTES)
     )
-    if medians is not None:
-        jobs = jobs.select("upload_id", "category", "headers").join(medians, "upload_id", "left")
     return (
         jobs.selectExpr("upload_id", "category", "headers", f"inline({per_driver})")
         .where("array_contains(headers, driver)")

@@ -76,15 +76,16 @@ def ranked_routes(route_rows: DataFrame, planned: DataFrame, columns: Sequence[s
     and if named there, the medians and counts of its ``leaders`` by each driver, and its ``digest``.
     The run's ``score_range`` can be asked for as a column of every route.
     """
+    # Parquet writes a null for every field of a struct in every other row, but only one for an array.
     totals = {"first_row": "min(row_no)", "route_count": "count(*)", **SCORE_RANGE}
     findings, medians = {"route_count": "route_count", "ideals": "ideals"}, {}
     if "clipped" in columns:
         totals |= CLIPPED_COUNTS
-        findings |= {"fences": "fences", "clipped_counts": f"struct({', '.join(CLIPPED_COUNTS)})"}
+        findings |= {"fences": "fences", "clipped_counts": array(CLIPPED_COUNTS)}
     if "leaders" in columns:
         medians, counts = leaders_by_driver("IF(driver_no IS NULL, NULL, {}_quartiles[2])")
         totals |= counts
-        findings["leaders"] = f"struct({', '.join(medians | counts)})"
+        findings["leaders"] = struct(medians=array(f"{name}[0]" for name in medians), counts=array(counts))
     if "digest" in columns:
         totals["digest"], findings["digest"] = content_digest(while_scoring), "digest"
 

@@ -30,16 +30,23 @@ def column_fences(column: str) -> tuple[Sql, Sql]:
     return fences(f"{column}_quartiles[1]", f"{column}_quartiles[2]")
 
 
+def stored_fences(column: str) -> tuple[Sql, Sql]:
+    """A column's fences in the array ``fences``, which has the lower and the upper one of each scalable column."""
+    place = 2 * SCALABLE.index(column)
+    return f"fences[{place}]", f"fences[{place + 1}]"
+
+
 def is_clipped(column: str) -> Sql:
-    """Whether a cell lies outside its column's two fences in the struct ``fences``."""
-    return f"({column} < fences.{column}[0] - {EPSILON} OR {column} > fences.{column}[1] + {EPSILON})"
+    """Whether a cell lies outside its column's :func:`stored_fences`."""
+    lower, upper = stored_fences(column)
+    return f"({column} < {lower} - {EPSILON} OR {column} > {upper} + {EPSILON})"
 
 
 def _clipped_cell(column: str) -> Sql:
     cell = struct(
         heading=literal(HEADINGS[column]),
         original_value=f"double({column})",
-        clipped_value=clamp(f"double({column})", f"fences.{column}[0]", f"fences.{column}[1]"),
+        clipped_value=clamp(f"double({column})", *stored_fences(column)),
     )
     return f"IF({is_clipped(column)}, {cell}, NULL)"
 

@@ -111,7 +111,7 @@ def with_terms(
     shuffle. Besides ``upload_id`` and ``row_no`` it can use:
 
     * ``status``, ``match_score``, and each scalable column with its ``<column>_quartiles``;
-    * the structs ``norms`` and ``ideals``, and ``fences`` if ``fenced`` is set;
+    * the structs ``norms`` and ``ideals``, and the array ``fences`` if ``fenced`` is set;
     * the struct ``route``, with the clean columns named in ``carry``;
     * ``category``, ``term_weights`` and the named ``facts``, which are formulas over ``runs``.
 
@@ -157,8 +157,8 @@ def _norms() -> Sql:
 
 
 def _fences() -> Sql:
-    """Per scaled column, an array of its lower and upper fence."""
-    return struct(**{name: f"IF(scales.{name}, {array(column_fences(name))}, NULL)" for name in SCALABLE})
+    """Null for a column that the run doesn't scale."""
+    return array(f"IF(scales.{name}, {fence}, NULL)" for name in SCALABLE for fence in column_fences(name))
 
 
 def weighted_sum(weights: Sql, terms: Sequence[Sql] = tuple(TERMS.values())) -> Sql:
