@@ -26,7 +26,7 @@ _KEY_BLOCK = (
     r"|(?:(?:\s|\\[nr])++(?:[A-Z][\w-]*+: [^\n\\]*+|[\w+/=]{16,}+|[\w+/]*+=++))*+)"
 )
 # What stands between a name and its value, and between a URL's scheme and its password.
-_ASSIGNMENT, _URL_USER = r"(?>:=|=>|=++|:(?!//))[ \t]*+", r"://[^\s:/@]*+:"
+_ASSIGNMENT, _URL_USER = r"(?>:=|=>|(?<!=)=++|:(?!//))[ \t]*+", r"://[^\s:/@]*+:"
 _LEAD = rf"""^(?:{_URL_USER}|{_ASSIGNMENT}["'`]?)"""
 # Each pattern is searched for on its own, since a quoted value may hold further candidates.
 _CANDIDATES = (
