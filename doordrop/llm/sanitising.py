@@ -18,12 +18,15 @@ from doordrop.llm.frames import attach, set_aside
 from doordrop.llm.identifiers import KINDS, Kind, find_identifiers
 from doordrop.llm.text import all_matches, let, located_matches, replace_spans, running
 from doordrop.operators.groups import sieve
+from doordrop.operators.joins import SaltedJoin
 from doordrop.sources.scratch import materialize
 
 TERM, REMOVED = "term", "[REMOVED]"
 
 _TERM = r"[\p{L}\p{M}\p{N}]+"
 _INPUTS = {"text": "coalesce(text, '')", "document": "xxhash64(doc_id, text)"}
+# Stands for the set of distinct texts that a term or an entity is in.
+_FOOTPRINT = "xxhash64(count(*), bit_xor(version), bit_xor(xxhash64(version)))"
 _COMMON_TERMS, _MAX_COMMON_LENGTH = 200_000, 30
 
 
@@ -50,7 +53,9 @@ def disclosing_terms(
 
     A term co-occurs with an identifier if it stands anywhere in the same document, and it must do so in
     ``min_documents`` documents. Copies of one text count once, for a tie or against it, so a much copied text
-    neither condemns its ordinary words nor shields a name. The parts of an identifier aren't terms.
+    neither condemns its ordinary words nor shields a name. The parts of an identifier aren't terms. With
+    ``min_documents`` at 1, a name that stands only once beside an identifier goes too, and so does every other word
+    that no further text has. A long text with many identifiers is counted in full, by several tasks.
 
     The replacement is a broader term if that is harmless itself, and otherwise ``[REMOVED]``. A number of four
     or more digits is broadened to its first two, and other terms by the short mapping ``broader_terms``.
@@ -63,12 +68,10 @@ def disclosing_terms(
     information = f"ln({versions.count()} / entity_texts)"
     # A term in more texts than this stays under the threshold even if it is in all of the entity's.
     ceiling = f"entity_texts * exp({literal(1.0 - max_disclosure)} * {information}) + 1"
-    mentions = derive(_mentions(versions, min_documents), ceiling=ceiling)
-    ties = _ties(versions, mentions, frequencies.where(f"term_texts >= {min_documents}"))
+    entities = materialize(derive(_entities(versions, min_documents), ceiling=ceiling))
+    ties = _ties(versions, entities, frequencies, min_documents)
     share = f"try_divide({information} + ln(together / term_texts), {information})"
-    strongest = summarize(
-        ties.where(f"together >= {min_documents}"), ["term"], disclosure=f"max({share})", holders="max(holders)"
-    )
+    strongest = summarize(ties, ["term"], disclosure=f"max({share})", holders="max(holders)")
     terms = materialize(strongest.where(f"disclosure > {literal(float(max_disclosure))}"))
 
     unsafe = terms.selectExpr("term AS broader", "true AS unsafe")
@@ -138,32 +141,51 @@ def _versions(documents: DataFrame, kinds: Sequence[Kind], broader_terms: Mappin
     return derive(versions, terms=_with_broader("array_remove(split(terms, ' '), '')", broader_terms))
 
 
-def _mentions(versions: DataFrame, min_texts: int) -> DataFrame:
-    """Each ``entity`` that is in at least ``min_texts`` texts, with their number and the ``version`` of each.
+def _entities(versions: DataFrame, min_texts: int) -> DataFrame:
+    """Each ``entity`` that is in at least ``min_texts`` texts, with their number and ``footprint``.
 
     Entities that are in exactly the same texts have the same ties, so one stands for all of them.
     """
     mentions = versions.selectExpr("version", "explode(entities) AS entity")
-    entities = summarize(mentions, ["entity"], entity_texts="count(*)", footprint="bit_xor(version)")
+    entities = summarize(mentions, ["entity"], entity_texts="count(*)", footprint=_FOOTPRINT)
     recurring = entities.where(f"entity_texts >= {min_texts}")
-    distinct = summarize(recurring, ["entity_texts", "footprint"], entity="min(entity)").drop("footprint")
-    return attach(mentions, materialize(distinct), "entity", "inner", "version", "entity_texts")
+    return summarize(recurring, ["footprint", "entity_texts"], entity="min(entity)")
+
 
+def _ties(versions: DataFrame, entities: DataFrame, frequencies: DataFrame, min_texts: int) -> DataFrame:
+    """For the terms within some entity's ``ceiling``, in how many texts they are ``together`` with their closest ones.
 
-def _ties(versions: DataFrame, mentions: DataFrame, frequencies: DataFrame) -> DataFrame:
-    """In how many texts an entity and a term are ``together``, for all terms within the entity's ``ceiling``."""
-    listed = "collect_list(struct(entity, entity_texts, ceiling))"
-    protected = materialize(summarize(mentions, ["version"], highest="max(ceiling)", entities=listed))
+    A term with the very footprint of an entity discloses as much as any can, so it is paired with no other. Of the
+    rest, one stands for all that share a footprint, and a text with many pairs is dealt out to several tasks.
+    """
+    listed = versions.selectExpr("version", "explode(entities) AS entity")
+    mentions = materialize(attach(listed, entities.drop("footprint"), "entity", "inner", "version", "entity_texts"))
+    suspects = materialize(_suspects(versions, mentions, frequencies.where(f"term_texts >= {min_texts}")))
+    terms = summarize(suspects, ["term", "term_texts", "holders"], shared="count(*)", footprint=_FOOTPRINT)
+    twinned = attach(terms.where(f"shared >= {min_texts}"), entities, "footprint", spread_by="term")
+    terms = materialize(derive(twinned, is_settled="entity_texts <=> term_texts").drop("entity", "ceiling"))
+
+    unsettled = terms.where("NOT is_settled").drop("entity_texts")
+    delegates = materialize(summarize(unsettled, ["footprint"], term="min(term)", fewest="min(term_texts)"))
+    uses = attach(suspects.select("version", "term"), delegates, "term", "inner", "version", "fewest")
+    pairs = SaltedJoin("version", uses, mentions)(uses, mentions, "term").where("fewest <= ceiling")
+    counts = summarize(pairs, ["footprint", "entity", "entity_texts"], together="count(*)")
+    closest = summarize(counts.where(f"together >= {min_texts}"), ["footprint", "entity_texts"], most="max(together)")
+    by_footprint = materialize(summarize(closest, ["footprint"], ties="collect_list(struct(entity_texts, most))"))
+    found = attach(unsettled, by_footprint, "footprint", "inner", spread_by="term")
+    own = ("term", "term_texts", "holders")
+    settled = terms.where("is_settled").selectExpr(*own, "entity_texts", "entity_texts AS together")
+    return settled.union(found.selectExpr(*own, "inline(ties)"))
+
+
+def _suspects(versions: DataFrame, mentions: DataFrame, frequencies: DataFrame) -> DataFrame:
+    """Each text's terms that are rare enough to disclose one of its entities."""
+    protected = materialize(summarize(mentions, ["version"], highest="max(ceiling)"))
     highest = protected.selectExpr("coalesce(max(highest), 0D)").first()[0]
     rare = frequencies.where(F.col("term_texts") <= highest)
-
-    texts = attach(sieve(versions, "version", protected), protected.drop("entities"), "version", "inner")
+    texts = attach(sieve(versions, "version", protected), protected, "version", "inner")
     uses = sieve(texts.selectExpr("version", "highest", "explode(terms) AS term"), "term", rare)
-    suspects = attach(uses, rare, "term", "inner", "version", "term_texts").where("term_texts <= highest")
-    pairs = attach(suspects, protected.drop("highest"), "version", "inner").selectExpr(
-        "term", "term_texts", "holders", "inline(filter(entities, one -> term_texts <= one.ceiling))"
-    )
-    return summarize(pairs, ["entity", "entity_texts", "term", "term_texts", "holders"], together="count(*)")
+    return attach(uses, rare, "term", "inner", "version", "term_texts").where("term_texts <= highest")
 
 
 def _broader(term: Sql, broader_terms: Mapping[str, str]) -> Sql:

@@ -8,6 +8,7 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
+from doordrop.llm import sanitising
 from doordrop.llm.identifiers import KINDS, listed_names
 from doordrop.llm.jobs import find_personal_data
 from doordrop.llm.sanitising import disclosing_terms, sanitise
@@ -111,6 +112,19 @@ def test_disclosures_equal_a_count_of_all_pairs_in_the_distinct_texts(spark, max
     assert expected and {row.term: row.disclosure for row in found} == pytest.approx(expected)
 
 
+def test_logs_full_of_identifiers_and_names_are_not_paired_up(spark, monkeypatch):
+    # The log lines, the name and the addresses are made up for the test.
+    chance, paired, join = random.Random(0), [], sanitising.SaltedJoin
+    lines = [f"login user{n} from 10.0.{n // 250}.{n % 250}" for n in range(4000)]
+    logs = ["\n".join(chance.sample(lines, 1000)) for _ in range(16)]
+    texts = ["Belmira Oxtoby has a cold, write to bo@example.org", "she has a cold, login from home to write", *logs]
+    monkeypatch.setattr(sanitising, "SaltedJoin", lambda *sides: paired.append(sides[1].count()) or join(*sides))
+    corpus = documents(spark, texts)
+    found = column(sanitise(corpus, disclosing_terms(corpus, min_documents=1)), "sanitised_text", "doc_id")
+    assert found[:2] == ["[REMOVED] [REMOVED] has a cold, write to [EMAIL]", texts[1]]
+    assert set(found[2:]) == {"\n".join(["login [REMOVED] from [IP]"] * 1000)} and paired[0] < 50
+
+
 def test_odd_rows_and_overlapping_identifiers(spark):
     overlapping = "\ufeffmail 10.0.0.1@a.bc or +4111 1111 1111 1111.0.0.1 now"
     corpus = documents(spark, [*ODD_TEXTS, overlapping, overlapping], doc_id=[None, *range(1, 8), 7])
