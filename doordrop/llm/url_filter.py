@@ -94,8 +94,9 @@ def filter_urls(
 
     The longest fitting rule decides, and of equally long ones the first. Without one, a page is blocked if
     its host's ``bad_rate_bound`` in :func:`host_reputation` is over ``max_bad_rate``; that bound and
-    ``bad_rate`` are added too. Null and malformed URLs share the empty host. Repeated rows get the same
-    verdict. Columns with these names are replaced, all others are passed on, and an empty table stays empty.
+    ``bad_rate`` are added too. Null and malformed URLs share the empty host, and long ones are read whole.
+    Repeated rows get the same verdict. Columns with these names are replaced, all others are passed on, and an
+    empty table stays empty.
     """
     rows, restore = set_aside(pages, url="url", host=host_of("url"), path=path_of("url"), site=site_of("url"))
     ordered = sorted(rules, key=lambda rule: -len(rule.name))

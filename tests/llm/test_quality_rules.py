@@ -1,11 +1,13 @@
 """The measures against a plain count, and the verdicts against labels."""
 
+import math
 import random
 import re
 from collections import Counter
 
 import pandas as pd
 import pytest
+import xxhash
 
 from doordrop.llm.frames import bounded_sample
 from doordrop.llm.jobs import check_quality_rules
@@ -89,3 +91,26 @@ def test_verdicts_agree_with_the_labels(spark, larger_dir):
     judged = check_quality_rules(spark, larger_dir).toPandas().merge(pd.read_parquet(f"{larger_dir}/labels.parquet"))
     kept = judged[judged.n_words >= 50].groupby("quality").kept.mean()
     assert kept[1] == pytest.approx(1, abs=0.03) and kept[0] == pytest.approx(0, abs=0.1)
+
+
+def test_log_ratios_equal_a_plain_count_of_hashed_grams(spark):
+    def buckets(text: str) -> list[int]:
+        singles = [xxhash.xxh64_intdigest(word.encode(), 42) for word in text.split()]
+        pairs = []
+        for at in range(len(singles)):
+            pairs.append(42)
+            for single in singles[at : at + 2]:
+                pairs[-1] = xxhash.xxh64_intdigest(single.to_bytes(8, "little"), pairs[-1])
+        return [gram % 512 for gram in singles + pairs]
+
+    chance = random.Random(3)
+    texts = [prose(chance, 60).replace(" ", "$ ", 60 * (n >= 30)) for n in range(40)]
+    raw, trusted = (Counter(bucket for text in some for bucket in buckets(text)) for some in (texts, texts[:20]))
+    scale = trusted.total() / raw.total()
+    ratios = [math.log((trusted[bucket] + 8) / (raw[bucket] * scale + 8)) for bucket in range(512)]
+
+    corpus = documents(spark, texts)
+    fitted = fit_log_ratios(corpus, corpus.where("doc_id < 20"), buckets=512)
+    assert fitted == pytest.approx(ratios)
+    found = [row["log_ratio"] for row in rows(apply_quality_rules(corpus, fitted), "doc_id")]
+    assert found == pytest.approx([sum(ratios[bucket] for bucket in buckets(text)) / 120 for text in texts], abs=5e-4)

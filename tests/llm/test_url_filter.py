@@ -1,6 +1,8 @@
 """Rules by hand, and reputation on hosts with planted outcomes."""
 
+import math
 import re
+from itertools import product
 
 import numpy as np
 import pytest
@@ -77,3 +79,30 @@ def test_every_sample_page_is_judged_and_no_page_gives_no_row(spark, sample_dir)
     assert len(judged) == spark.read.parquet(f"{sample_dir}/pages.parquet").count() and judged.bad_rate.nunique() > 1
     nothing = spark.createDataFrame([], OUTCOMES)
     assert filter_urls(nothing, host_reputation(nothing, nothing)).isEmpty()
+
+
+def test_posteriors_equal_a_plain_walk_from_suffix_to_host(spark, monkeypatch):
+    rho, random = 0.2, np.random.default_rng(0)
+    monkeypatch.setattr("doordrop.llm.url_filter._correlation", lambda *_: rho)
+    hosts = product(("com", "org"), ("a", "b", "c"), ("www", "blog"))
+    pages = {host: random.random(random.integers(1, 40)) < random.random() for host in hosts}
+
+    def evidence(node: tuple, without: tuple = ()) -> np.ndarray:
+        """Bad and all outcomes below a node, each child's discounted for being alike."""
+        if node in pages:
+            return np.array([pages[node].sum(), len(pages[node])])
+        children = {host[: len(node) + 1] for host in pages if host[: len(node)] == node} - {without}
+        return sum(own / (1 + max(own[1] - 1, 0) * rho) for own in map(evidence, children))
+
+    outcomes = [(f"https://{'.'.join(host[::-1])}/", bool(bad)) for host, seen in pages.items() for bad in seen]
+    labelled = spark.createDataFrame(outcomes, OUTCOMES)
+    for row in host_reputation(labelled, labelled).collect():
+        host, belief = tuple(row.site.split(".")[::-1]), np.array([1.0, 2.0])
+        for depth in range(3):
+            alpha, strength = belief + evidence(host[:depth], without=host[: depth + 1])
+            belief = np.array([alpha / strength, 1]) * (1 / (rho + (1 - rho) / (strength + 1)) - 1)
+        alpha, strength = belief + evidence(host)
+        assert row.bad_rate == pytest.approx(alpha / strength)
+        # Wilson's bound is the rate from which the mean lies just 1.645 standard errors away.
+        error = math.sqrt(row.bad_rate_bound * (1 - row.bad_rate_bound) / (strength + 1))
+        assert (row.bad_rate - row.bad_rate_bound) / error == pytest.approx(1.645, abs=1e-3)
