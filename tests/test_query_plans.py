@@ -6,7 +6,7 @@ import pytest
 
 from doordrop.cli import jobs
 from doordrop.operators.roi import summary_of
-from doordrop.operators.runs import REPORT_COLUMNS
+from doordrop.operators.runs import SAVED_COLUMNS, ranked_routes
 from doordrop.operators.scoring import score
 from doordrop.plans.inputs import accepted_campaigns, planned_runs
 from doordrop.session import PREFERRED_SETTINGS
@@ -72,7 +72,7 @@ def test_an_oversized_upload_is_written_down_at_full_width_once(spark, sample_di
     written, write = [], scratch.write_table
     monkeypatch.setattr(scratch, "write_table", lambda rows, path: written.append(rows.schema) or write(rows, path))
     tables = Tables(spark, sample_dir)
-    score(tables.route_rows, planned_runs(tables), REPORT_COLUMNS)
+    ranked_routes(tables.route_rows, planned_runs(tables), SAVED_COLUMNS)
     assert sum("notes" in schema.simpleString() for schema in written) == 1
 
 
