@@ -1,7 +1,10 @@
 """The first steps that many jobs share."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
 
+from pyspark.sql import DataFrame, SparkSession
+
+from doordrop.functions.sql import literal
 from doordrop.operators import roi
 from doordrop.operators.cleaning import clean_mailings, clean_routes
 from doordrop.operators.profiles import stand_in_ideals, with_profile_settings
@@ -12,6 +15,11 @@ from doordrop.sources.scratch import materialize
 from doordrop.sources.tables import Tables
 
 
+def listed_uploads(spark: SparkSession, upload_ids: Sequence[int]) -> DataFrame:
+    """A few ids as a table."""
+    return spark.sql(f"SELECT explode(CAST({literal(list(upload_ids))} AS array<bigint>)) AS upload_id")
+
+
 def parents_of(uploads: DataFrame) -> DataFrame:
     """The ``upload_id`` of the report that each campaign file among ``uploads`` measures."""
     return roi_uploads(uploads).selectExpr("parent_id AS upload_id")

@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from doordrop.errors import ErrorCode, JobError
+from doordrop.errors import ERROR_MESSAGES, ErrorCode, JobError
 from doordrop.operators.audits import audit_details
 from doordrop.operators.inspection import CONDITION_ERROR, DIGESTS, Condition, inspect_runs, restricted
 from doordrop.operators.joins import STORED_COUNT, dealt_by, of_uploads
@@ -28,7 +28,7 @@ from doordrop.operators.runs import (
 from doordrop.operators.scoring import RANKING_COLUMNS, plan_runs
 from doordrop.operators.screening import screen_campaigns, screen_reports
 from doordrop.operators.specs import score_uploads
-from doordrop.plans.inputs import parents_of, planned_runs
+from doordrop.plans.inputs import listed_uploads, parents_of, planned_runs
 from doordrop.session import concurrently
 from doordrop.settings import Preset
 from doordrop.sources.folders import Folder
@@ -118,14 +118,15 @@ def _parts(read: Callable[[str], DataFrame]) -> ScoredRuns:
     return ScoredRuns(read("runs"), read("routes"), {part: read(part) for part in SUPPORTING_PARTS})
 
 
-def load_run(store: Store, upload_id: int, parts: Sequence[str] = RUN_PARTS) -> dict[str, DataFrame]:
-    """The tables of one run by name, read from its bucket alone."""
-    saved = None if store.is_empty() else store.lookup(upload_id)
-    if saved is None or saved.salvage("jobs").where("accepted").isEmpty() or saved.has_lost("routes"):
-        raise JobError(ErrorCode.RANKED_NOT_FOUND, f"Upload {upload_id} has no saved ranking.")
-    if missing := [part for part in parts if saved.has_lost(part)]:
-        raise JobError(ErrorCode.RUN_PARTS_NOT_FOUND, f"Run {upload_id} lacks {', '.join(missing)}.")
-    return {part: saved.salvage(part) for part in parts}
+def load_run(store: Store, upload_id: int) -> dict[str, DataFrame]:
+    """The tables of one whole run by name, read from its bucket alone."""
+    error_code = ErrorCode.RANKED_NOT_FOUND
+    if not store.is_empty():
+        run, inspection = inspected_runs(store.snapshot(), listed_uploads(store.spark, [upload_id]))
+        (error_code,) = inspection.selectExpr(CONDITION_ERROR).first()
+    if error_code:
+        raise JobError(ErrorCode(error_code), f"Upload {upload_id}. {ERROR_MESSAGES[error_code]}")
+    return {"runs": run.runs, "routes": run.routes, **run.saved}
 
 
 def save_missing_parents(store: Store, tables: Tables) -> None:

@@ -89,11 +89,6 @@ class Snapshot:
         lost = self._lost(table)
         return self._current(table, [name for name in self._batches(table) if name not in lost])
 
-    def has_lost(self, table: str) -> bool:
-        """Whether a table's folder is gone from a batch that holds the current rows of some key."""
-        index, lost = self.commit.index, self._lost(table)
-        return bool(lost) and not self._current(index, sorted(lost - self._lost(index))).isEmpty()
-
     def _without_idle_batches(self) -> "Snapshot":
         index = self.commit.index
         indexed = set(self._batches(index)) - self._lost(index)
@@ -120,6 +115,7 @@ class Snapshot:
             listings = self.narrow(_scan(self.folder, index, later, self._schema(index)))
             newer = listings.selectExpr(*(f"{name} AS _newer_{name}" for name in (*key, "batch")))
             is_replaced = " AND ".join([*(f"{name} = _newer_{name}" for name in key), "batch < _newer_batch"])
+            # Both sides come straight from a scan, so adaptive execution can split a key with many rows.
             rows = rows.join(newer, F.expr(is_replaced), "anti")
         return rows.drop("batch", "bucket")
 
