@@ -21,8 +21,6 @@ from doordrop.functions.sql import derive, struct, summarize
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_MAX_TASKS = 100_000
-
 # A quote opens a field only at the field's start. Elsewhere it is plain text.
 _UNTIL_CLOSED = rb'(?:[^"]++|"")*+"'
 _QUOTES = rb'(?<=[^,\n])"|"' + _UNTIL_CLOSED
@@ -77,13 +75,13 @@ def scan_quotes(lines: Buffer) -> QuoteScan:
     )
 
 
-def whole_records(ranges: DataFrame, range_count: int) -> DataFrame:
+def whole_records(ranges: DataFrame, tasks: int) -> DataFrame:
     """Turn the ``heading`` and ``content`` of each ``file_id`` and numbered ``piece`` into small CSV files.
 
     Their ``file_bytes`` hold the header and some whole records, and in order of ``piece`` all of the file's.
     They are null for a file with an unclosed quote.
     """
-    tasks, place = min(range_count, _MAX_TASKS), ["file_id", "piece"]
+    place = ["file_id", "piece"]
     scans = ranges.select(*place, "content").repartition(tasks, *place).mapInArrow(_scan, from_arrow_schema(_SCANS))
 
     def is_quoted(up_to: str) -> str:

@@ -4,13 +4,15 @@ Spark's CSV reader binds the columns of a set of files by position, and Spark ha
 executors split each file's bytes into records, and everything after that is DataFrame work.
 
 Every file is parsed once. Its rows leave the task as they are read, and a closing line then says whether the file
-was whole; the rows of those that weren't are joined away. A large CSV file is parsed by many tasks, in pieces.
+was whole; the rows of those that weren't are joined away. A large file is parsed by many tasks, in pieces.
 """
 
+import json
 import sys
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import suppress
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -19,22 +21,26 @@ from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
 
 from doordrop.errors import ErrorCode
 from doordrop.functions.labels import file_format
-from doordrop.functions.sql import Sql, first_match, literal, summarize
+from doordrop.functions.sql import Sql, derive, first_match, literal, summarize
 from doordrop.operators.joins import SaltedJoin
 from doordrop.sources import grids, records
 from doordrop.sources.csv_ranges import cut_ranges, whole_records
-from doordrop.sources.grids import csv_grid, sheet_grid
+from doordrop.sources.grids import Grid, csv_grid, record_grid, sheet_grid
 from doordrop.sources.records import Record, UnreadableFile
 from doordrop.sources.scratch import materialize, materialize_observed
+from doordrop.sources.sheet_ranges import cut_workbook, is_worth_cutting, resolved_grid, resolved_ranges, sheet_header
 
 # The decoders travel with the tasks, so executors needn't have this package installed.
 for module in (grids, records, sys.modules[__name__]):
     cloudpickle.register_pickle_by_value(module)
 
-RANGE_BYTES_SETTING = "spark.doordrop.csvRangeBytes"
+RANGE_BYTES_SETTING = "spark.doordrop.fileRangeBytes"
 DEFAULT_RANGE_BYTES = 8 << 20
 
 _BYTES_PER_BATCH = 2 << 20
+_MAX_TASKS = 100_000
+# What a range of a CSV file is listing, and the format of a parsed range of a sheet.
+_LINES, _SHEET_RANGE = "lines", "sheet range"
 _GAVE_ROWS_IN_VAIN = "cells IS NULL AND row_count > 0"
 
 
@@ -62,7 +68,8 @@ class DecodedFiles:
 
     def rows(self, columns: Mapping[str, str] | None = None) -> DataFrame:
         """The numbered data rows, as ``cells`` or under the ``columns`` they were decoded for."""
-        cells = [f"cells[{at}] AS {name}" for at, name in enumerate(columns)] if columns else ["cells"]
+        # A caller's filter may be moved before the one that sets the closing lines aside, whose cells can be fewer.
+        cells = [f"get(cells, {at}) AS {name}" for at, name in enumerate(columns)] if columns else ["cells"]
         return self.records.selectExpr("file_id", "row_no", *cells)
 
     def other_cells(self, columns: Mapping[str, str]) -> DataFrame:
@@ -97,14 +104,16 @@ def decode_files(
     )
     range_bytes = int(files.sparkSession.conf.get(RANGE_BYTES_SETTING, str(DEFAULT_RANGE_BYTES)))
     decoder = _Decoder(tuple(columns.values()) if columns else None, sheet, with_rows, range_bytes)
-    lines, (range_count, spoilt_count) = materialize_observed(
-        decoder.apply(described), range_count="count(content)", spoilt_count=f"count_if({_GAVE_ROWS_IN_VAIN})"
+    lines, counts = materialize_observed(
+        decoder.apply(described),
+        csv_ranges=f"count_if(listing = '{_LINES}')",
+        sheet_ranges=f"count_if(listing != '{_LINES}')",
+        spoilt=f"count_if({_GAVE_ROWS_IN_VAIN})",
     )
-    decoded = DecodedFiles(_closings(lines), _records(lines))
-    if range_count:
-        pieces = whole_records(lines.where("content IS NOT NULL"), range_count)
-        as_files = pieces.selectExpr("*", "struct('csv' AS file_format) AS file")
-        decoded, spoilt_count = _with_pieces(decoded, materialize(replace(decoder, range_bytes=None).apply(as_files)))
+    decoded, spoilt_count = DecodedFiles(_closings(lines), _records(lines)), counts.spoilt
+    if counts.csv_ranges or counts.sheet_ranges:
+        pieces = _pieces_as_files(lines, counts.csv_ranges, counts.sheet_ranges)
+        decoded, spoilt_count = _with_pieces(decoded, materialize(replace(decoder, range_bytes=None).apply(pieces)))
     if not spoilt_count:
         return decoded
     spoilt = decoded.closings.where(_GAVE_ROWS_IN_VAIN).select("file_id")
@@ -120,13 +129,27 @@ def _records(lines: DataFrame) -> DataFrame:
     return lines.where("row_no IS NOT NULL").select("file_id", "piece", "row_no", "cells")
 
 
+def _pieces_as_files(lines: DataFrame, csv_ranges: int, sheet_ranges: int) -> DataFrame:
+    """The ranges among ``lines`` as small files that can be read on their own, about one to a task."""
+    pieces = {}
+    if csv_ranges:
+        pieces["csv"] = whole_records(lines.where(f"listing = '{_LINES}'"), min(csv_ranges, _MAX_TASKS))
+    if sheet_ranges:
+        pieces[_SHEET_RANGE] = resolved_ranges(lines.where(f"listing != '{_LINES}'"), min(sheet_ranges, _MAX_TASKS))
+    files = (rows.selectExpr("*", f"struct({literal(kind)} AS file_format) AS file") for kind, rows in pieces.items())
+    return reduce(DataFrame.unionByName, files)
+
+
 def _with_pieces(headers: DecodedFiles, lines: DataFrame) -> tuple[DecodedFiles, int]:
     """Add the ``lines`` of their pieces to files of which only the header was read. Also counts the spoilt files."""
-    offsets = _closings(lines).selectExpr(
-        "file_id", "piece", "sum(row_count) OVER (PARTITION BY file_id ORDER BY piece) - row_count AS before"
+    # The ranges of a sheet still hold its header, as the first of all their rows.
+    pieces = derive(_closings(lines), header_rows=f"int(file.file_format = '{_SHEET_RANGE}')")
+    so_far = "sum(row_count) OVER (PARTITION BY file_id ORDER BY piece)"
+    offsets = pieces.selectExpr("file_id", "piece", f"{so_far} - row_count - header_rows AS before")
+    rows = _records(lines).join(offsets, ["file_id", "piece"]).where("before + row_no >= 0")
+    totals = summarize(
+        pieces, ["file_id"], more_rows="sum(row_count) - max(header_rows)", is_damaged="any(cells IS NULL)"
     )
-    rows = _records(lines).join(offsets, ["file_id", "piece"])
-    totals = summarize(_closings(lines), ["file_id"], more_rows="sum(row_count)", is_damaged="any(cells IS NULL)")
     closings, (spoilt_count,) = materialize_observed(
         headers.closings.join(totals, "file_id", "left").selectExpr(
             "file_id", "file", "IF(is_damaged, NULL, cells) AS cells", "row_count + ifnull(more_rows, 0) AS row_count"
@@ -142,7 +165,7 @@ class _Decoder:
     """Turns files into lines of three kinds.
 
     A data row has a ``row_no``. A closing line has the ``row_count`` given so far, and as ``cells`` the header if
-    the file was whole. A CSV file of over ``range_bytes`` is passed on in ranges, which have ``content``.
+    the file was whole. A file of over ``range_bytes`` is passed on in ranges, which have ``content``.
     """
 
     headers: Sequence[str] | None
@@ -160,6 +183,7 @@ class _Decoder:
                 "row_count": pa.int64(),
                 "row_no": pa.int64(),
                 "cells": pa.list_(pa.string()),
+                "listing": pa.string(),
                 "heading": pa.binary(),
                 "content": pa.binary(),
             }
@@ -179,13 +203,11 @@ class _Decoder:
 
     def _decode(self, file: dict, content: pa.Buffer | None) -> Iterator[dict]:
         kind, header, done = file["file_format"], None, 0
-        if kind == "csv" and content is not None and self.range_bytes and len(content) > self.range_bytes:
-            content, ranges = cut_ranges(content, self.range_bytes) or (None, ())
-            for number, lines in enumerate(ranges, start=1):
-                yield {"piece": [number], "heading": [content], "content": [bytes(lines)]}
         if content is not None and kind:
             with suppress(UnreadableFile):
-                grid = csv_grid(bytes(content)) if kind == "csv" else sheet_grid(pa.BufferReader(content), self.sheet)
+                grid, heading, ranges = self._open(kind, content)
+                for number, (listing, piece) in enumerate(ranges, start=1):
+                    yield {"piece": [number], "listing": [listing], "heading": [heading], "content": [piece]}
                 for cells in grid.rows(_places(grid.header, self.headers) if self.with_rows else [None]):
                     if self.with_rows:
                         yield {"row_no": range(done, done + len(cells)), "cells": cells}
@@ -193,6 +215,21 @@ class _Decoder:
                 header = grid.header
         yield {"file": [file], "row_count": [done], "cells": [header]}
 
+    def _open(self, kind: str, content: pa.Buffer) -> tuple[Grid, bytes | None, Iterable[tuple[str, bytes]]]:
+        """A whole file. Or just a large one's header, also as bytes, with the ranges that are left to other tasks."""
+        if kind == _SHEET_RANGE:
+            return resolved_grid(bytes(content)), None, ()
+        if kind == "csv":
+            if not self.range_bytes or len(content) <= self.range_bytes:
+                return csv_grid(bytes(content)), None, ()
+            heading, ranges = cut_ranges(content, self.range_bytes) or (b"", ())
+            return csv_grid(heading), heading, ((_LINES, bytes(lines)) for lines in ranges)
+        book = (pa.BufferReader(content), self.sheet)
+        if not is_worth_cutting(*book, self.range_bytes):
+            return sheet_grid(*book), None, ()
+        header = sheet_header(*book)
+        return record_grid(iter([header])), json.dumps(header).encode(), cut_workbook(*book, self.range_bytes)
+
 
 def _pooled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held, size = [], 0

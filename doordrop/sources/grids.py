@@ -37,19 +37,20 @@ class Grid:
 
 def csv_grid(content: bytes) -> Grid:
     """Read a CSV file, with Arrow's parser wherever that follows the rules of :func:`csv_records`."""
-    return _regular_csv(content) or _from_records(csv_records(content))
+    return _regular_csv(content) or record_grid(csv_records(content))
 
 
 def sheet_grid(content: bytes | BinaryIO, sheet: str | None = None) -> Grid:
     """Read a workbook's first or named sheet."""
-    return _from_records(sheet_records(content, sheet))
+    return record_grid(sheet_records(content, sheet))
 
 
 def _rows_per_block(header: Record) -> int:
     return max(_CELLS_PER_BLOCK // max(len(header), 50), 1)
 
 
-def _from_records(records: Iterator[Record]) -> Grid:
+def record_grid(records: Iterator[Record]) -> Grid:
+    """Records of equal length, of which the first is the header."""
     header = next(records)
     blocks = batched(records, _rows_per_block(header))
     return Grid(header, (pa.array(block, pa.list_(pa.string())).flatten() for block in blocks))

@@ -6,20 +6,29 @@ Records are made one at a time, so damage shows only when the reader reaches it.
 import io
 import posixpath
 import re
+import string
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
+from functools import cache
 from typing import BinaryIO
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
 Record = list[str | None]
+# The filled cells of a sheet's row: each one's column from 1, with its text or the number of a shared string.
+StoredRow = Sequence[tuple[int, str | int]]
+
+# The elements that a sheet and a table of shared strings list.
+ROW, STRING = "row", "si"
 
 # An optional quoted part, then plain text, then whatever ends the field. A lone CR is plain text.
 _CSV_FIELD = re.compile(r'(?:"((?:[^"]++|"")*+)"|(?!"))((?:[^,\r\n]++|\r(?!\n))*+)(,|\r?\n|\Z)')
 
-_CELL_ADDRESS = re.compile("([A-Z]{0,3})[0-9]*")
-# The last column of a sheet is XFD.
-_MAX_COLUMNS = 16_384
+_COLUMN_LETTERS = re.compile("[A-Z]{0,3}")
+# The last column of a sheet is XFD, and shared strings are numbered in 32 bits.
+_MAX_COLUMNS, _MAX_STRINGS = 16_384, 1 << 32
 
 
 class UnreadableFile(Exception):
@@ -72,35 +81,77 @@ def sheet_records(content: bytes | BinaryIO, sheet: str | None = None) -> Iterat
 
     Cells are the values as stored, without number formats, so dates stay serial numbers.
     """
-    width = 0
+    with open_workbook(content, sheet) as book:
+        yield from fitted_records(book.rows(), list(book.strings()))
+
+
+@dataclass(frozen=True)
+class Workbook:
+    """An open archive, with the ``paths`` of one sheet and of any shared strings by the element that they list."""
+
+    archive: zipfile.ZipFile
+    paths: Mapping[str, str]
+
+    def rows(self) -> Iterator[StoredRow]:
+        with self.archive.open(self.paths[ROW]) as part:
+            yield from stored_rows(part)
+
+    def strings(self) -> Iterator[str]:
+        if STRING in self.paths:
+            with self.archive.open(self.paths[STRING]) as part:
+                yield from shared_strings(part)
+
+
+@contextmanager
+def open_workbook(content: bytes | BinaryIO, sheet: str | None) -> Iterator[Workbook]:
+    """A workbook at its first or named sheet. Errors inside the block are taken :func:`as_damage`."""
+    with as_damage(), zipfile.ZipFile(io.BytesIO(content) if isinstance(content, bytes) else content) as archive:
+        sheet_path, strings_path = _locate_parts(archive, sheet)
+        strings = {STRING: strings_path} if strings_path in archive.namelist() else {}
+        yield Workbook(archive, {ROW: sheet_path} | strings)
+
+
+@contextmanager
+def as_damage() -> Iterator[None]:
+    """Every decompressor and parser has errors of its own. All mean that this one file is damaged."""
     try:
-        with zipfile.ZipFile(io.BytesIO(content) if isinstance(content, bytes) else content) as archive:
-            for cells in filter(None, _sheet_rows(archive, sheet)):
-                width = width or max(cells)
-                yield list(map(cells.get, range(1, width + 1)))
-    except MemoryError:
+        yield
+    except (MemoryError, UnreadableFile):
         raise
     except Exception as error:
-        # Every decompressor and parser has errors of its own. All mean that this one file is damaged.
         raise UnreadableFile("not a whole workbook") from error
-    if not width:
-        raise UnreadableFile("no header")
 
 
-def _sheet_rows(archive: zipfile.ZipFile, sheet: str | None) -> Iterator[dict[int, str]]:
-    sheet_path, strings_path = _locate_parts(archive, sheet)
-    shared = []
-    if strings_path in archive.namelist():
-        shared = [_string_item(item) for item in _elements(archive, strings_path, "si")]
-    for row in _elements(archive, sheet_path, "row"):
-        cells, column = {}, 0
+def stored_rows(part: BinaryIO) -> Iterator[StoredRow]:
+    """The rows in a sheet's XML."""
+    column_number = cache(_column_number)
+    for row in _streamed(part, ROW):
+        cells, column = [], 0
         for cell in row:
-            column = _column_number(cell.get("r", "")) or column + 1
-            if text := _cell_text(cell, shared):
-                cells[column] = text
+            column = column_number(cell.get("r", "").rstrip(string.digits)) or column + 1
+            if (value := _stored_value(cell)) != "":
+                cells.append((column, value))
         yield cells
 
 
+def shared_strings(part: BinaryIO) -> Iterator[str]:
+    """The texts in the XML of a table of shared strings."""
+    return map(_string_item, _streamed(part, STRING))
+
+
+def fitted_records(
+    rows: Iterable[StoredRow], shared: Sequence[str] | Mapping[int, str], width: int = 0
+) -> Iterator[Record]:
+    """The rows that have any text, cut or padded to ``width``, by default that of the first."""
+    for row in rows:
+        cells = {column: text for column, value in row if (text := shared[value] if isinstance(value, int) else value)}
+        if cells:
+            width = width or max(cells)
+            yield list(map(cells.get, range(1, width + 1)))
+    if not width:
+        raise UnreadableFile("no header")
+
+
 def _locate_parts(archive: zipfile.ZipFile, sheet: str | None) -> tuple[str, str]:
     """The paths of the sheet and of the shared strings. File names say nothing about tab order."""
     book = _links(archive, "").get("officeDocument", "xl/workbook.xml")
@@ -124,32 +175,36 @@ def _links(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
 
 
 def _elements(archive: zipfile.ZipFile, path: str, name: str) -> Iterator[Element]:
-    """Stream the elements of one name. Each is emptied once the next one is asked for."""
     with archive.open(path) as part:
-        for _, element in ElementTree.iterparse(part):
-            if element.tag.endswith(name) and _local_name(element) == name:
-                yield element
-                element.clear()
+        yield from _streamed(part, name)
+
+
+def _streamed(part: BinaryIO, name: str) -> Iterator[Element]:
+    """The elements of one name. Each is emptied once the next one is asked for."""
+    for _, element in ElementTree.iterparse(part):
+        if element.tag.endswith(name) and _local_name(element) == name:
+            yield element
+            element.clear()
 
 
 def _local_name(element: Element) -> str:
     return element.tag.rpartition("}")[2]
 
 
-def _cell_text(cell: Element, shared: list[str]) -> str | None:
+def _stored_value(cell: Element) -> str | int:
     for child in cell:
         name = _local_name(child)
         if name == "is":
             return _string_item(child)
         if name == "v" and child.text:
-            return _shared_string(int(child.text), shared) if cell.get("t") == "s" else child.text
-    return None
+            return _string_number(child.text) if cell.get("t") == "s" else child.text
+    return ""
 
 
-def _shared_string(index: int, shared: list[str]) -> str:
-    if not 0 <= index < len(shared):
-        raise UnreadableFile(f"no shared string {index}")
-    return shared[index]
+def _string_number(text: str) -> int:
+    if not 0 <= (number := int(text)) < _MAX_STRINGS:
+        raise UnreadableFile(f"no shared string {number}")
+    return number
 
 
 def _string_item(item: Element) -> str:
@@ -163,11 +218,11 @@ def _string_item(item: Element) -> str:
     return "".join(pieces)
 
 
-def _column_number(address: str) -> int:
-    """The column from 1 of an address such as ``AB12``; 0 if there is no address."""
-    match, number = _CELL_ADDRESS.fullmatch(address), 0
-    for letter in match[1] if match else "":
+def _column_number(letters: str) -> int:
+    """The column from 1 that letters such as ``AB`` name; 0 if there are none."""
+    match, number = _COLUMN_LETTERS.fullmatch(letters), 0
+    for letter in letters if match else "":
         number = number * 26 + ord(letter) - ord("A") + 1
     if not match or number > _MAX_COLUMNS:
-        raise UnreadableFile(f"no sheet has a cell {address}")
+        raise UnreadableFile(f"no sheet has a column {letters}")
     return number

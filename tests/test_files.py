@@ -102,7 +102,7 @@ def test_a_csv_file_read_in_ranges_gives_the_same_rows_and_errors(spark):
     ]
     inbox = pa.table({"file_id": range(len(contents)), "input_ref": ["a.csv"] * len(contents), "file_bytes": contents})
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr("doordrop.sources.csv_ranges._MAX_TASKS", 8)
+        patch.setattr("doordrop.sources.files._MAX_TASKS", 8)
         decoded = decode_files(session_with(spark, {RANGE_BYTES_SETTING: "5"}).createDataFrame(inbox))
     found = {file["file_id"]: file["headers"] and [file["headers"]] for file in rows(decoded.files())}
     for row in rows(decoded.rows(), "file_id", "row_no"):
