@@ -75,9 +75,10 @@ def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw half of the corpus's tokens, with small sources, languages and topics given more than their share.
 
-    Every row also says whether the raking ``converged``, and as ``miss`` the largest gap to a target share.
+    The topics are learned from the texts. Every row also says whether the raking ``converged``, and as ``miss`` the
+    largest gap to a target share.
     """
-    profiles = token_profiles(read_texts(spark, data_dir, "documents"))
+    profiles = token_profiles(with_topics(read_texts(spark, data_dir, "documents")))
     mixture = tempered_mixture(profiles)
     return derive(sample_mixture(profiles, mixture), converged=literal(mixture.converged), miss=literal(mixture.miss))
 
@@ -194,9 +195,9 @@ def with_secrets(documents: DataFrame) -> DataFrame:
     return scan_secrets(documents, model)
 
 
-def token_profiles(documents: DataFrame) -> DataFrame:
+def token_profiles(tagged: DataFrame) -> DataFrame:
     """A written table of each document's id, source, language, topic and number of tokens."""
-    return materialize(with_topics(documents).select("doc_id", *DIMENSIONS, "n_tokens"))
+    return materialize(tagged.select("doc_id", *DIMENSIONS, "n_tokens"))
 
 
 def tempered_mixture(profiles: DataFrame) -> Mixture:
