@@ -51,15 +51,15 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def keep_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are drawn for the target mixture of sources, languages and topics.
+    """Keep the documents that are drawn for the target mixture of sources, languages and learned topics.
 
     Null sources and languages form a category, a null text has no tokens, and rows with one id share their draw.
     Rows that tie in all three categories have the same chance.
     """
     rows, restore = set_aside(docs, **{name: name for name in ("doc_id", "text", "source", "lang")})
-    # Reading the texts twice is cheaper than shuffling them to meet their draws.
-    mixture = jobs.tempered_mixture(jobs.token_profiles(rows))
-    return restore(sample_mixture(with_topics(rows), mixture).where("sampled"))
+    tagged = with_topics(rows)
+    mixture = jobs.tempered_mixture(jobs.token_profiles(tagged))
+    return restore(sample_mixture(tagged, mixture).where("sampled"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
