@@ -59,19 +59,21 @@ class Hyperplanes:
 
     def sign(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Add each ``embedding``'s ``signatures``, one per table."""
-        planes = np.empty((0, self.tables * self.bits))
-        step = max(_VALUES_AT_ONCE // planes.shape[1], 1)
+        step = max(_VALUES_AT_ONCE // (self.tables * self.bits), 1)
         for part in (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step)):
-            vectors = _matrix(part["embedding"])
-            width = vectors.shape[1]
-            if width > len(planes):
-                # The same seed gives the same leading rows at every width.
-                planes = np.random.default_rng(self.seed).standard_normal((width, planes.shape[1]))
-            sides = (vectors @ planes[:width] > 0).reshape(-1, self.bits)
+            sides = np.empty((len(part), self.tables * self.bits), bool)
+            for places, vectors in _by_width(part["embedding"]):
+                sides[places] = self._project(vectors, step) > 0
             offsets = np.arange(len(part) + 1, dtype=np.int32) * self.tables
-            signatures = pa.ListArray.from_arrays(offsets, sides @ (1 << np.arange(self.bits)))
+            signatures = pa.ListArray.from_arrays(offsets, sides.reshape(-1, self.bits) @ (1 << np.arange(self.bits)))
             yield part.append_column("signatures", signatures)
 
+    def _project(self, vectors: np.ndarray, step: int) -> np.ndarray:
+        """The planes are drawn ``step`` coordinates at a time, so those of a very long vector are never held whole."""
+        chance = np.random.default_rng(self.seed)
+        stretches = (vectors[:, start : start + step] for start in range(0, vectors.shape[1], step))
+        return sum(own @ chance.standard_normal((own.shape[1], self.tables * self.bits)) for own in stretches)
+
 
 def near_duplicate_vectors(
     embeddings: DataFrame, min_cosine: float = 0.98, planes: Hyperplanes | None = None, block_rows: int = 128
@@ -83,9 +85,9 @@ def near_duplicate_vectors(
     the cosine, so that a link at the threshold is missed once in 10,000 times.
 
     A row links with nothing if its label is null or its vector is null, empty, zero or holds a null or
-    non-finite number. Vectors of different lengths never link. Equal vectors, repeated rows included, are
-    hashed once and all link with each other. A null id never names a component. Other columns are ignored,
-    and an empty table gives no rows.
+    non-finite number. Vectors of different lengths never link, and a very long one is used whole without
+    widening the others. Equal vectors, repeated rows included, are hashed once and all link with each other. A null
+    id never names a component. Other columns are ignored, and an empty table gives no rows.
     """
     planes = planes or Hyperplanes.sized_for(embeddings.count(), min_cosine)
     usable = """label IS NOT NULL AND exists(embedding, x -> x != 0)
@@ -189,19 +191,39 @@ def _matrix(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.ldexp(vectors, -exponents)
 
 
+def _by_width(embeddings: pa.Array | pa.ChunkedArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length that occurs, the places of its vectors and their :func:`_matrix`."""
+    widths = pc.list_value_length(embeddings).to_numpy()
+    for width in np.unique(widths):
+        places = np.flatnonzero(widths == width)
+        yield places, _matrix(embeddings.take(places))
+
+
 def _verify(min_cosine: float, members: pa.Table, candidates: Iterable[Pairs]) -> Iterator[Pairs]:
-    vectors = _matrix(members["embedding"])
-    norms = np.linalg.norm(vectors, axis=1)
+    matrices, (matrix_of, row_of), norms = [], np.empty((2, len(members)), int), np.empty(len(members))
+    for places, vectors in _by_width(members["embedding"]):
+        matrix_of[places], row_of[places] = len(matrices), np.arange(len(places))
+        norms[places] = np.linalg.norm(vectors, axis=1)
+        matrices.append(vectors)
+    for left, right in _first_meetings(members, candidates):
+        for number, vectors in enumerate(matrices):
+            alike = np.flatnonzero((matrix_of[left] == number) & (matrix_of[right] == number))
+            step = max(_VALUES_AT_ONCE // vectors.shape[1], 1)
+            for start in range(0, len(alike), step):
+                one, other = left[alike[start : start + step]], right[alike[start : start + step]]
+                products = np.einsum("ij,ij->i", vectors[row_of[one]], vectors[row_of[other]])
+                linked = products / (norms[one] * norms[other]) >= min_cosine
+                yield one[linked], other[linked]
+
+
+def _first_meetings(members: pa.Table, candidates: Iterable[Pairs]) -> Iterator[Pairs]:
+    """The candidates that neither share a clique nor have met in an earlier table."""
     signatures = _padded(members["signatures"], np.int64).T.copy()
     table_of, clique_of = members["table_no"].to_numpy(), members["clique"].to_numpy()
-    step = max(_VALUES_AT_ONCE // vectors.shape[1], 1)
     for left, right in candidates:
         uncounted = clique_of[left] != clique_of[right]
         left, right = left[uncounted], right[uncounted]
         for table, signature in enumerate(signatures):
             unseen = (signature[left] != signature[right]) | (table_of[left] <= table)
             left, right = left[unseen], right[unseen]
-        for start in range(0, len(left), step):
-            one, other = left[start : start + step], right[start : start + step]
-            linked = np.einsum("ij,ij->i", vectors[one], vectors[other]) / (norms[one] * norms[other]) >= min_cosine
-            yield one[linked], other[linked]
+        yield left, right

@@ -1,6 +1,7 @@
 """Links and components against comparing every pair."""
 
 import math
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
@@ -78,3 +79,19 @@ def test_empty_tables_and_rows_without_an_id(spark):
     assert near_duplicate_vectors(spark.createDataFrame(SCHEMA.empty_table())).isEmpty()
     table = spark.createDataFrame(pa.table([[None, 4], [[1, 0], [2, 0]], [0, 0]], schema=SCHEMA))
     assert set(near_duplicate_vectors(table).collect()) == {(None, 1, 4, False), (4, 1, 4, True)}
+
+
+def test_a_very_long_vector_neither_widens_its_batch_nor_changes_other_signatures():
+    random = np.random.default_rng(0)
+    short, long = random.normal(size=(1_000, 8)).tolist(), random.normal(size=30_000).tolist()
+
+    def signatures(vectors: list) -> list:
+        (signed,) = Hyperplanes().sign([pa.record_batch({"embedding": vectors})])
+        return signed["signatures"].to_pylist()
+
+    tracemalloc.start()
+    together = signatures([long, *short])
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert together == signatures([long]) + signatures(short) and peak < 50e6
+    assert signatures([long[:-1] + [1e6]]) != together[:1]
