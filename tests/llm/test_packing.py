@@ -103,3 +103,24 @@ def test_no_documents_and_overlong_pieces(spark):
     assert place_pieces(cut_pieces(documents(spark, []), tokenizer_file())).isEmpty()
     with pytest.raises(ValueError):
         place_pieces(spark.range(1).selectExpr("id AS doc_id", "0 AS piece", "2049 AS length"))
+
+
+def fewest_sequences(lengths: list[int], capacity: int) -> int:
+    """Tries every way of putting each piece into an open sequence or a new one."""
+    loads = {()}
+    for length in lengths:
+        loads = {
+            tuple(sorted((*load[:at], used + length, *load[at + 1 :])))
+            for load in loads
+            for at, used in enumerate((*load, 0))
+            if used + length <= capacity
+        }
+    return min(map(len, loads))
+
+
+def test_small_plans_against_an_exhaustive_search():
+    chance, excess = random.Random(0), Counter()
+    for _ in range(25):
+        lengths = chance.choices(range(3, 13), k=10)
+        excess[plan_sequences(np.bincount(lengths, minlength=21)).total() - fewest_sequences(lengths, 20)] += 1
+    assert excess.keys() <= {0, 1} and excess[0] >= 22

@@ -66,3 +66,27 @@ def test_held_out_labels_are_predicted_but_never_learned(spark, larger_dir, tmp_
     tested = scores.merge(labels[held_out])
     assert tested.held_out.all() and (tested.predicted == tested.quality).mean() > 0.97
     assert ((tested.score - tested.quality) ** 2).mean() < 0.02
+
+
+def test_calibration_equals_refitting_without_each_example(spark):
+    random = np.random.default_rng(0)
+    points = random.normal(size=(40, len(describe(b""))))
+    quality = (points[:, 0] + random.normal(size=40) > 0).astype(int)
+    table = spark.createDataFrame(pa.table({"doc_id": range(40), "statistics": points.tolist(), "quality": quality}))
+    model = fit_quality_model(table.drop("quality"), table.drop("statistics"), feature_count=16)
+
+    mapped, targets, unseen = model.features(pa.array(points.tolist())), quality - quality.mean(), np.empty(40)
+    for left_out in range(40):
+        others, wanted = np.delete(mapped, left_out, axis=0), np.delete(targets, left_out)
+        weights = np.linalg.lstsq(others.T @ others + 0.1 * np.eye(16), others.T @ wanted)[0]
+        unseen[left_out] = round(mapped[left_out] @ weights, 3)
+
+    def monotone_rate(score: float) -> float:
+        def mean(low: float, high: float) -> float:
+            return quality[(unseen >= low) & (unseen <= high)].mean()
+
+        return max(min(mean(low, high) for high in unseen[unseen >= score]) for low in unseen[unseen <= score])
+
+    rates = np.array([monotone_rate(score) for score in unseen])
+    assert len(set(rates)) > 2 and list(model.probabilities) == pytest.approx(sorted(set(rates)))
+    assert list(model.knots) == pytest.approx([unseen[rates == rate].mean() for rate in sorted(set(rates))])
