@@ -5,11 +5,13 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doordrop.functions.sql import Sql, derive, summarize
+from doordrop.functions.sql import Sql, derive, is_in, summarize
 from doordrop.operators.groups import MAX_BROADCAST_GROUPS, max_group_rows, sieve
 from doordrop.session import even_parallelism
 from doordrop.sources.scratch import materialize
 
+# Up to this many wanted keys are written into a scan's filter. More are joined.
+MAX_LISTED_KEYS = 2_000
 # Up to this many partners per row, a join's output is about as evenly spread as its input.
 _MILD_FAN_OUT = 8
 # The size of a run as its metadata states it.
@@ -100,6 +102,12 @@ def routes_of(routes: DataFrame, uploads: DataFrame) -> DataFrame:
     return join_uploads(sieve(routes, "upload_id", uploads), uploads.select("upload_id"), "semi", sized_like=routes)
 
 
+def narrowed_to(rows: DataFrame, uploads: DataFrame) -> DataFrame:
+    """At least the rows of ``uploads``. If these are few, Parquet's statistics let the scan skip the others."""
+    listed = uploads.select("upload_id").dropna().distinct().take(MAX_LISTED_KEYS + 1)
+    return rows if len(listed) > MAX_LISTED_KEYS else rows.where(is_in("upload_id", (key for (key,) in listed)))
+
+
 def of_uploads(rows: DataFrame, uploads: DataFrame) -> DataFrame:
     """Of a table with few rows per upload, those whose ``upload_id`` is in ``uploads``."""
     return rows.join(uploads.select("upload_id"), "upload_id", "semi")

@@ -48,7 +48,7 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
-        """Write a new file that readers see either whole or not at all."""
+        """Write a new file that readers see either whole or not at all. A name that is taken is refused."""
         file_system, draft = (self / f".draft-{uuid4().hex}")._locate()
         _, final = (self / name)._locate()
         stream = file_system.create(draft, False)
@@ -56,6 +56,8 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
+        if file_system.exists(final):
+            raise FileExistsError(f"Another job has published {name} in {self.path} meanwhile.")
         if not file_system.rename(draft, final):
             raise OSError(f"Could not publish {name} in {self.path}.")
 

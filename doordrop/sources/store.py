@@ -3,7 +3,7 @@
 Each run of a job adds a batch to every table, partitioned by a hash bucket of the key, and then one marker::
 
     <store>/<table>/batch=<name>/bucket=<number>/*.parquet
-    <store>/_commits/<name>.json
+    <store>/_commits/<number>.json
 
 The newest marker lists the batches that count, and for each key readers see only the last batch that lists it.
 Nothing is ever overwritten or deleted, so a job that dies leaves the store as it was and can simply run again.
@@ -24,13 +24,12 @@ from pyspark.sql.types import StructType
 
 from doordrop.functions.sql import derive, is_in
 from doordrop.operators.groups import sieve
+from doordrop.operators.joins import MAX_LISTED_KEYS
 from doordrop.session import concurrently, even_parallelism, power_of_two
 from doordrop.sources.folders import Folder
 from doordrop.sources.scratch import materialize, scratch_folder
 
 BUCKETS_SETTING = "spark.doordrop.storeBuckets"
-# Up to this many wanted keys are written into a scan's filter. More are joined.
-MAX_LISTED_KEYS = 2_000
 
 _COMMITS = "_commits"
 _MANY_BATCHES = 200
@@ -123,7 +122,8 @@ class Snapshot:
 class Store:
     """Tables that share a key. A batch replaces the keys that its ``index`` table lists.
 
-    One job writes to a store at a time; any number may read it meanwhile.
+    One job writes to a store at a time; any number may read it meanwhile. If two do overlap, both want the same
+    marker, and the later one fails with ``FileExistsError`` instead of hiding the other's results. It can run again.
     """
 
     def __init__(self, folder: Folder, key: Sequence[str] = ("upload_id",), index: str = "jobs"):
@@ -148,7 +148,7 @@ class Store:
             batches=base.batches | {table: [*base.batches.get(table, ()), batch.name] for table in batch.tables},
             schemas=base.schemas | {table: rows.schema.jsonValue() for table, rows in batch.tables.items()},
         )
-        (self.folder / _COMMITS).publish_text(f"{batch.name}.json", json.dumps(asdict(commit)))
+        (self.folder / _COMMITS).publish_text(f"b{number:09d}.json", json.dumps(asdict(commit)))
         if len(commit.batches[self.index]) > _MANY_BATCHES:
             _LOG.warning("%s has over %d batches; compact it to keep reads fast.", self.folder.path, _MANY_BATCHES)
 

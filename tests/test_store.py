@@ -48,6 +48,15 @@ def test_a_batch_replaces_exactly_the_keys_it_lists(store):
     assert len({Path(file).parents[1] for file in store.read("values").inputFiles()}) == 1
 
 
+def test_of_two_overlapping_writers_the_later_fails_and_can_run_again(spark, store):
+    with pytest.raises(FileExistsError), store.batch() as slower:
+        slower.write("jobs", spark.range(1).toDF("upload_id"))
+        put(store, [1], (1, "faster"))
+    assert store.read("jobs").collect() == [(1,)]
+    put(store, [0], (0, "slower"))
+    assert sorted(store.read("values").collect()) == [(0, "slower"), (1, "faster")]
+
+
 @pytest.mark.parametrize(("listed_keys", "pruning"), [(10, r"bucket#\d+ (=|IN)"), (1, "dynamicpruning")])
 def test_only_the_buckets_of_wanted_keys_are_opened(spark, store, monkeypatch, capsys, listed_keys, pruning):
     monkeypatch.setattr("doordrop.sources.store.MAX_LISTED_KEYS", listed_keys)
