@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from doordrop.functions.sql import Sql, derive, derive_once, literal, struct, summarize
 from doordrop.llm.text import excerpt, let, running, with_excerpts
-from doordrop.llm.turns import TURN_DIGEST, digest_turns, plain_turns
+from doordrop.llm.turns import split_turns
 from doordrop.operators.groups import PerGroup, by_group_size, max_group_rows
 from doordrop.operators.joins import SaltedJoin
 from doordrop.sources.scratch import materialize, materialize_observed
@@ -103,16 +103,15 @@ def format_conversations(
     Null turns come first, tied ones go by role and text, and repeated rows are turns of their own. Rows without a
     ``conv_id`` are left out.
     """
-    links = digest_turns(conversations).selectExpr(
+    order, texts = split_turns(conversations)
+    links = order.selectExpr(
         "conv_id AS tree_id",
         "position AS message_id",
         "nullif(position - 1, 0) AS parent_id",
         "0D AS score",
-        "digest AS content_id",
-    )
-    contents = plain_turns(conversations).selectExpr(
-        "conv_id AS tree_id", f"{TURN_DIGEST} AS content_id", "0 AS precedence", "role", "text"
+        "content_id",
     )
+    contents = texts.selectExpr("conv_id AS tree_id", "content_id", "0 AS precedence", "role", "text")
     formatted = _format_paths(choose_paths(links), contents, template, turns_per_part)
     return formatted.withColumnRenamed("tree_id", "conv_id")
 
@@ -203,9 +202,12 @@ def _format_paths(steps: DataFrame, contents: DataFrame, template: ChatTemplate,
     closing = len(template.closing)
     ends = running(f"transform(turns, turn -> length(turn.lead) + length(turn.body) + {closing})")
     span = struct(start=f"ends[at] - {closing} - length(turn.body)", end=f"ends[at] - {closing}")
+    # Given a constant, Spark drops what a reader does for continued conversations, which would format all again.
+    is_continued = not steps.where(f"n_turns > {turns_per_part}").isEmpty()
+    n_parts = f"(n_turns - 1) DIV {turns_per_part} + 1" if is_continued else "1L"
     return derive_once(parts, "ends", ends).selectExpr(
         *path,
-        f"(n_turns - 1) DIV {turns_per_part} + 1 AS n_parts",
+        f"{n_parts} AS n_parts",
         f"array_join(transform(turns, turn -> concat(turn.lead, turn.body, {literal(template.closing)})), '') AS text",
         f"array_compact(transform(turns, (turn, at) -> IF(turn.is_trained, {span}, NULL))) AS loss_spans",
     )

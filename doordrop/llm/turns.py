@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from doordrop.functions.sql import Sql, derive, named, struct
 from doordrop.operators.groups import PerGroup, by_group_size
 from doordrop.sources.scratch import materialize
 
@@ -26,18 +27,40 @@ def digest_turns(conversations: DataFrame) -> DataFrame:
     Only the texts of tied rows are shuffled, and a conversation too long for one task is numbered by several.
     """
     turns = plain_turns(conversations)
-    ties = turns.groupBy("conv_id", "turn").count().where("count > 1")
-    tied_buckets = ties.selectExpr(f"{_TIE_BUCKET} AS tied_bucket").distinct()
-    narrow = turns.join(F.broadcast(tied_buckets), F.expr(f"{_TIE_BUCKET} = tied_bucket"), "left").selectExpr(
-        "conv_id",
-        "turn",
-        "IF(tied_bucket IS NULL, NULL, struct(role, text)) AS tie_break",
-        f"{TURN_DIGEST} AS digest",
-        "length(text) AS n_chars",
+    return _numbered(_beside(turns, _tied_buckets(turns)), turns, digest=TURN_DIGEST, n_chars="length(text)")
+
+
+def split_turns(conversations: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each row's ``position`` as in :func:`digest_turns`, and apart from that its ``role`` and ``text``.
+
+    Both tables have its ``conv_id`` and a ``content_id`` by which they meet again. That is just the ``turn`` unless
+    rows may share it, since digests don't compress and would outweigh all other ids in every later shuffle.
+    """
+    turns = plain_turns(conversations)
+    keyed = derive(
+        _beside(turns, materialize(_tied_buckets(turns))),
+        content_id=struct(turn="turn", digest=f"IF(tied_bucket IS NULL, NULL, {TURN_DIGEST})"),
     )
+    return _numbered(keyed, turns, content_id="content_id"), keyed.select("conv_id", "content_id", "role", "text")
+
+
+def _tied_buckets(turns: DataFrame) -> DataFrame:
+    """Of a fixed number of hash buckets, those that hold rows with the same conversation and turn."""
+    ties = turns.groupBy("conv_id", "turn").count().where("count > 1")
+    return ties.selectExpr(f"{_TIE_BUCKET} AS tied_bucket").distinct()
+
+
+def _beside(turns: DataFrame, tied_buckets: DataFrame) -> DataFrame:
+    return turns.join(F.broadcast(tied_buckets), F.expr(f"{_TIE_BUCKET} = tied_bucket"), "left")
+
+
+def _numbered(turns: DataFrame, sized_like: DataFrame, /, **columns: Sql) -> DataFrame:
+    """A written table of ``conv_id``, ``position`` and ``columns``, for turns that have their ``tied_bucket``."""
+    tie_break = "IF(tied_bucket IS NULL, NULL, struct(role, text))"
+    narrow = turns.select("conv_id", "turn", *named({"tie_break": tie_break} | columns))
 
     def number(rows: DataFrame, per_conversation: PerGroup) -> DataFrame:
         return per_conversation.with_rank(rows, "position", ["turn", "tie_break"])
 
-    numbered = by_group_size(narrow, "conv_id", number, sized_like=turns)
-    return materialize(numbered.select("conv_id", "position", "digest", "n_chars"))
+    numbered = by_group_size(narrow, "conv_id", number, sized_like=sized_like)
+    return materialize(numbered.select("conv_id", "position", *columns))

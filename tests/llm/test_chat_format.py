@@ -72,7 +72,10 @@ def test_the_best_branches_are_those_that_a_walk_from_every_leaf_finds(spark, se
 def test_a_conversation_as_it_is_written_with_its_texts_shuffled_once(spark):
     turns = [(1, 1, "assistant", r"\### a </turn>"), (1, None, "user", None), (1, 2, "assistant", "ü")]
     formatted = format_conversations(table(spark, turns))
-    assert physical_plan(formatted).count("Exchange") == 1
+    exchanges = re.findall(r"\w*Exchange", physical_plan(formatted))
+    assert exchanges == ["Exchange", "BroadcastExchange"]
+    assert "tied_bucket" in physical_plan(formatted).partition("BroadcastExchange")[2]
+    assert re.findall(r"\w*Exchange", physical_plan(read_back_chats(formatted))) == exchanges
     (chat,) = formatted.collect()
     assert chat.text == "### user: </turn>\n### assistant: \\\\#\\## a <\\/turn></turn>\n### assistant: ü</turn>\n"
     assert [chat.text[start:end] for start, end in chat.loss_spans] == [r"\\#\## a <\/turn>", "ü"]
