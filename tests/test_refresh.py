@@ -6,19 +6,22 @@ from pathlib import Path
 
 import pytest
 
-from doordrop.operators.changes import campaign_digests, report_digests, with_changes
+from doordrop.operators.changes import campaign_digests, delivery_digests, report_digests, with_changes
 from doordrop.operators.joins import narrowed_to
 from doordrop.plans.inputs import listed_uploads
-from doordrop.plans.refresh import refresh_roi, refresh_runs
+from doordrop.plans.refresh import refresh_deliveries, refresh_roi, refresh_runs
 from doordrop.plans.scoring import score_routes
+from doordrop.sources.records import sheet_records
 from doordrop.sources.store import open_store
 from doordrop.sources.tables import Tables
 from tests.helpers import (
     Definitions,
+    altered_copy,
     assert_same_rows,
     campaign,
     column,
     dying_before_commit_to,
+    local_path,
     mailing,
     report,
     routes,
@@ -32,7 +35,7 @@ NO_RUNS = "upload_id long, digest long, route_count long, category string, repor
 def folder(sample, tmp_path):
     """Makes a data folder with the settings tables and some rows."""
     settings = {table: sample[table] for table in ("preset_weights", "report_layouts")}
-    return lambda name, **tables: write_tables(tmp_path / name, **settings, **tables)
+    return lambda name, **tables: write_tables(tmp_path / name, **settings | tables)
 
 
 def changed(changes) -> dict[int, str]:
@@ -125,5 +128,35 @@ def test_refreshed_stores_equal_a_full_run_and_unchanged_uploads_are_not_rewritt
     assert set(Path(output_dir).rglob("*")) == files
 
 
+def test_only_changed_or_restored_runs_get_new_workbooks(spark, folder, output_dir, tmp_path):
+    def workbooks() -> dict[int, Path]:
+        listed = open_store(spark, output_dir, "deliveries").read("artifacts").where("sheet IS NOT NULL")
+        return {row.upload_id: local_path(row.path) for row in listed.collect()}
+
+    lines = [row for n in (1, 2, 3) for row in routes(n, income=[10, 20])]
+    data_dir = folder("data", uploads=[report(1), report(2), report(3), report(4, job_spec="{}")], route_rows=lines)
+    refresh_runs(spark, data_dir, output_dir)
+    runs = open_store(spark, output_dir, "runs")
+    damaged = altered_copy(runs, tmp_path / "damaged", audit=lambda saved: saved.where("upload_id != 3"))
+    first = refresh_deliveries(spark, data_dir, output_dir, damaged.folder.path)
+    assert column(first, "error_code", "upload_id") == [None, None, "RUN_PARTS_NOT_FOUND", "RANKED_NOT_FOUND"]
+    before = workbooks()
+
+    refresh_runs(spark, write_tables(data_dir, route_rows=routes(2, income=[10, 20, 30])[2:]), output_dir)
+    second = refresh_deliveries(spark, data_dir, output_dir)
+    assert changed(second) == {2: "parent", 3: "untracked"}
+    assert column(second, "route_count", "upload_id") == [2, 3, 2, None]
+    after = workbooks()
+    assert after[1] == before[1] and after[2] != before[2]
+    header, *ranked = sheet_records(after[2].read_bytes(), "Ranked Geocodes")
+    assert [line[header.index("Geocode")] for line in ranked] == ["G2", "G1", "G0"]
+
+    metadata, layouts = runs.read("runs"), Tables(spark, data_dir).layouts
+    saved = delivery_digests(metadata, metadata, layouts)
+    for category, expected in (("Automotive", {}), ("Home Services", dict.fromkeys((1, 2, 3), "settings"))):
+        edited = [replace(own, placed=own.placed[::-1]) if own.category == category else own for own in layouts]
+        assert changed(with_changes(delivery_digests(metadata, metadata, edited), saved, saved)) == expected
+
+
 def test_empty_tables_give_empty_stores(spark, data_dir, output_dir):
-    assert all(job(spark, data_dir, output_dir).isEmpty() for job in (refresh_runs, refresh_roi))
+    assert all(job(spark, data_dir, output_dir).isEmpty() for job in (refresh_runs, refresh_roi, refresh_deliveries))
