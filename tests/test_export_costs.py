@@ -95,3 +95,9 @@ def test_a_page_that_lies_in_pieces_is_still_one_whole_file(spark, tmp_path, mon
     files = rows(write_json_lines(lines, Folder(spark, str(tmp_path))), "page")
     found = [list(map(int, local_path(file["path"]).read_text().split())) for file in files]
     assert found == [list(range(first, first + 10)) for first in (1, 11, 21, 31)]
+
+
+def test_delivered_runs_shuffle_neither_records_nor_sheet_xml(writes_of):
+    writes = writes_of("deliver_saved_runs")
+    assert_records_stay_in_place(writes)
+    assert not any({"chunk", "line"} <= shuffle for _, shuffles in writes for shuffle in shuffles)
