@@ -1,7 +1,9 @@
 """Rendered text is several times as large as its values, so exports must write it where they make it."""
 
 import re
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -101,3 +103,8 @@ def test_delivered_runs_shuffle_neither_records_nor_sheet_xml(writes_of):
     writes = writes_of("deliver_saved_runs")
     assert_records_stay_in_place(writes)
     assert not any({"chunk", "line"} <= shuffle for _, shuffles in writes for shuffle in shuffles)
+
+
+def test_stored_tables_are_tightly_compressed(saved):
+    files = Path(saved[1], "runs", "routes").rglob("*.parquet")
+    assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"ZSTD"}
