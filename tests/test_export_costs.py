@@ -108,3 +108,9 @@ def test_delivered_runs_shuffle_neither_records_nor_sheet_xml(writes_of):
 def test_stored_tables_are_tightly_compressed(saved):
     files = Path(saved[1], "runs", "routes").rglob("*.parquet")
     assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"ZSTD"}
+
+
+def test_workbook_chunks_are_shuffled_once_and_never_written_down(writes_of):
+    writes = writes_of("write_report_workbooks")
+    assert not any("crc" in columns for columns, _ in writes)
+    assert sum("crc" in shuffle for _, shuffles in writes for shuffle in shuffles) == 1
