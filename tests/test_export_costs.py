@@ -114,3 +114,7 @@ def test_workbook_chunks_are_shuffled_once_and_never_written_down(writes_of):
     writes = writes_of("write_report_workbooks")
     assert not any("crc" in columns for columns, _ in writes)
     assert sum("crc" in shuffle for _, shuffles in writes for shuffle in shuffles) == 1
+
+
+def test_exported_roi_records_are_not_shuffled(writes_of):
+    assert_records_stay_in_place(writes_of("export_roi_records", from_store=False))
