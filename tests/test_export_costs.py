@@ -118,3 +118,7 @@ def test_workbook_chunks_are_shuffled_once_and_never_written_down(writes_of):
 
 def test_exported_roi_records_are_not_shuffled(writes_of):
     assert_records_stay_in_place(writes_of("export_roi_records", from_store=False))
+
+
+def test_the_records_of_score_results_are_not_shuffled(writes_of):
+    assert_records_stay_in_place(writes_of("export_score_results"))
