@@ -122,3 +122,7 @@ def test_exported_roi_records_are_not_shuffled(writes_of):
 
 def test_the_records_of_score_results_are_not_shuffled(writes_of):
     assert_records_stay_in_place(writes_of("export_score_results"))
+
+
+def test_exported_records_are_not_shuffled(writes_of):
+    assert_records_stay_in_place(writes_of("export_records"))
