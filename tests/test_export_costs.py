@@ -126,3 +126,8 @@ def test_the_records_of_score_results_are_not_shuffled(writes_of):
 
 def test_exported_records_are_not_shuffled(writes_of):
     assert_records_stay_in_place(writes_of("export_records"))
+
+
+def test_the_ranked_sheet_is_shuffled_once(writes_of):
+    (shuffles,) = (shuffles for columns, shuffles in writes_of("export_report") if "cells" in columns)
+    assert sum("route_rank" in shuffle for shuffle in shuffles) == 1
