@@ -40,7 +40,7 @@ def score_scenarios(
     def rank(routes: DataFrame, per_upload: PerGroup) -> DataFrame:
         carried = (f"route.{column}" for column in columns)
         terms = routes.selectExpr("row_no", "upload_id", *carried, "status", "norms", "match_score")
-        tried = join(terms, weightings, "row_no")
+        tried = join(terms, weightings.hint("merge"), "row_no")
         scored = tried.selectExpr("scenario_id", *kept, "status", f"{COMPOSITE_SCORE} AS composite_score")
         return per_upload.with_rank(scored, "route_rank", [*BEST_FIRST, "row_no"], within=["scenario_id"])
 
@@ -49,14 +49,18 @@ def score_scenarios(
 
 
 def _weightings(runs: DataFrame, scenarios: DataFrame, scenario_weights: DataFrame) -> DataFrame:
-    """The ``term_weights`` of each scenario that keeps a component of an accepted report."""
+    """The ``term_weights`` of each scenario that keeps a component of an accepted report.
+
+    These tables all grow with the uploads, and their files are so much smaller than their rows that Spark would
+    gather them on the driver to broadcast them. The hints keep them on the executors.
+    """
     tried = scenarios.select("scenario_id", "upload_id").join(
-        runs.select("upload_id", "category", "headers", "scaled"), "upload_id"
+        runs.select("upload_id", "category", "headers", "scaled").hint("merge"), "upload_id"
     )
     # Only the few components that can have a term are listed; the others count in the totals.
     listed = f"collect_list(struct(component, weight)) FILTER (WHERE {one_of('component', headings(COMPONENTS))})"
     totals = summarize(
-        scenario_weights.join(tried, "scenario_id").where(is_kept("component")),
+        scenario_weights.join(tried.hint("merge"), "scenario_id").where(is_kept("component")),
         ["scenario_id", "upload_id", "scaled"],
         weights=f"map_from_entries({listed})",
         kept=struct(total="sum(greatest(weight, 0D))", count="count(*)"),

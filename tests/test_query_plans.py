@@ -48,6 +48,12 @@ def test_no_python_cross_join_single_partition_or_unbounded_broadcast(spark, sam
     assert plan.count("BroadcastExchange") == len(re.findall(SIEVE, plan))
 
 
+@pytest.mark.parametrize("name", ["score_scenarios"])
+def test_weightings_stay_off_the_driver_however_small_their_files_are(spark, sample_dir, capsys, name):
+    jobs()[name](spark, sample_dir).explain()
+    assert not re.findall(r"BroadcastHashJoin \[scenario_id", capsys.readouterr().out)
+
+
 def first_stage(plan: str, table: str) -> str:
     """What is done to a table's rows between their scan and their first shuffle."""
     return plan.partition(f"{table}.parquet")[0].rpartition(" Exchange ")[2]
