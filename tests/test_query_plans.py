@@ -48,7 +48,7 @@ def test_no_python_cross_join_single_partition_or_unbounded_broadcast(spark, sam
     assert plan.count("BroadcastExchange") == len(re.findall(SIEVE, plan))
 
 
-@pytest.mark.parametrize("name", ["score_scenarios"])
+@pytest.mark.parametrize("name", ["score_scenarios", "scenario_rank_stability"])
 def test_weightings_stay_off_the_driver_however_small_their_files_are(spark, sample_dir, capsys, name):
     jobs()[name](spark, sample_dir).explain()
     assert not re.findall(r"BroadcastHashJoin \[scenario_id", capsys.readouterr().out)
