@@ -8,39 +8,38 @@ depend on how the rows are partitioned. Executors run only Spark SQL.
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doordrop.functions.sql import EPSILON, Sql, array, derive_once, literal, summarize
-from doordrop.llm.frames import attach, bounded_sample, set_aside
+from doordrop.functions.sql import EPSILON, Sql, array, derive_once, literal, summarize, total
+from doordrop.llm.frames import attach, set_aside
 from doordrop.llm.text import let, sum_of, words
 from doordrop.sources.scratch import materialize, materialize_observed
 
 GENERAL = "general"
 
+# A bucket's number fits in two bytes, which keeps the texts small when they are shuffled.
 _WORD_BUCKETS = 1 << 15
 # The whole number that stands for 1 in sketches and centres.
 _UNIT = 1000
-_POWER_STEPS, _SEEDINGS, _SEEDING_ROUNDS = 8, 8, 20
+_AXIS_PASSES, _SEEDINGS, _SEEDING_ROUNDS = 3, 8, 20
 
 
 def with_topics(documents: DataFrame, count: int = 8, rounds: int = 3, seed_texts: int = 2_000) -> DataFrame:
     """Add ``n_tokens``, the words of ``text``, and one of up to ``count`` topics, from ``topic-1`` on.
 
-    The axes and the first centres come from at most ``seed_texts`` texts, chosen by hash. Word weights, language means
-    and each of the ``rounds`` of k-means cover all texts, whole. Copies and repeated rows count once, so a much copied
-    text can't claim a topic for itself, and they get the same topic. Ties go to the lower number. A text without
-    words, a null text too, is ``general``, and a null ``lang`` is a language of its own. Columns with these two names
-    are replaced, all others are passed on, and an empty table stays empty.
+    Word weights, axes, language means, the first centres and each of the ``rounds`` of k-means cover all texts, whole.
+    For the first centres, all texts are pooled by direction into at most ``seed_texts`` average ones. Copies and
+    repeated rows count once, so a much copied text can't claim a topic for itself, and they get the same topic. Ties go
+    to the lower number. A text without words, a null text too, is ``general``, and a null ``lang`` is a language of its
+    own. Columns with these two names are replaced, all others are passed on, and an empty table stays empty.
     """
     hashes = {"language": "xxhash64(lang)", "version": "xxhash64(lang, 0, text)"}
     rows, restore = set_aside(documents, doc_id="doc_id", text="text", **hashes)
     bags, weights = _weighted_words(rows)
-    seeds = bounded_sample(bags.where("n_tokens > 0"), "version", seed_texts).toArrow().sort_by("version")
-    axes, seed_sketches = _main_axes(seeds, weights, count)
-    sketches = _centred(_sketches(bags, weights, axes))
-    centres = _first_centres(seed_sketches, count)
+    axes = _main_axes(bags, weights, count)
+    sketches = materialize(_centred(_sketches(bags, weights, axes)))
+    centres = _first_centres(_pools(sketches.where("n_tokens > 0"), len(axes), seed_texts), count)
     for _ in range(rounds):
         centres = _moved_centres(sketches.where("n_tokens > 0"), centres)
     topic = f"IF(n_tokens = 0, {literal(GENERAL)}, concat('topic-', {_nearest(centres)} + 1))"
@@ -50,7 +49,7 @@ def with_topics(documents: DataFrame, count: int = 8, rounds: int = 3, seed_text
 
 def _weighted_words(rows: DataFrame) -> tuple[DataFrame, np.ndarray]:
     """A written table of each ``version`` of a text with the ``buckets`` of its words, and each bucket's weight."""
-    buckets = f"array_distinct(transform(tokens, word -> pmod(hash(word), {_WORD_BUCKETS})))"
+    buckets = f"array_distinct(transform(tokens, word -> smallint(pmod(hash(word), {_WORD_BUCKETS}))))"
     hashed = derive_once(rows, "tokens", words("lower(coalesce(text, ''))")).selectExpr(
         "version", "language", "bigint(size(tokens)) AS n_tokens", f"{buckets} AS buckets"
     )
@@ -62,36 +61,47 @@ def _weighted_words(rows: DataFrame) -> tuple[DataFrame, np.ndarray]:
     return bags, weights
 
 
-def _main_axes(seeds: pa.Table, weights: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The leading singular vectors of some texts, by subspace iteration, and the texts' sketches on them."""
-    if not len(seeds):
-        return np.zeros((1, _WORD_BUCKETS)), np.zeros((0, 1))
-    bags = seeds["buckets"].combine_chunks()
-    texts, buckets = pc.list_parent_indices(bags).to_numpy(), bags.flatten().to_numpy().astype(np.intp)
-    lengths = np.sqrt(np.bincount(texts, weights[buckets] ** 2))
-    values = weights[buckets] / np.where(lengths > 0, lengths, 1)[texts]
-    _, language_of, sizes = np.unique(seeds["language"], return_inverse=True, return_counts=True)
-
-    def centred(scores: np.ndarray) -> np.ndarray:
-        return scores - (np.bincount(language_of, scores) / sizes)[language_of]
-
-    sketches = np.random.default_rng(0).standard_normal((len(seeds), count))
-    for _ in range(_POWER_STEPS):
-        basis = map(centred, np.linalg.qr(sketches).Q.T)
-        axes = _directions(np.array([np.bincount(buckets, values * own[texts], _WORD_BUCKETS) for own in basis]), 0)
-        sketches = np.column_stack([centred(np.bincount(texts, values * axis[buckets])) for axis in axes])
-    return axes, sketches
+def _main_axes(bags: DataFrame, weights: np.ndarray, count: int) -> np.ndarray:
+    """The leading singular vectors of all texts, by block Krylov iteration (Musco and Musco, 2015)."""
+    if not weights.any():
+        return np.zeros((1, _WORD_BUCKETS))
+    block = np.random.default_rng(0).standard_normal((count, _WORD_BUCKETS)) * (weights > 0)
+    basis = images = np.zeros((0, _WORD_BUCKETS))
+    for _ in range(_AXIS_PASSES):
+        unexplored = np.linalg.qr(np.vstack([basis, block]).T).Q.T[len(basis) :]
+        block = _times_covariance(bags, weights, unexplored)
+        basis, images = np.vstack([basis, unexplored]), np.vstack([images, block])
+    within = basis @ images.T
+    leading = np.linalg.eigh(within + within.T).eigenvectors.T[::-1][:count]
+    return _directions(leading @ images, 0)
+
+
+def _times_covariance(bags: DataFrame, weights: np.ndarray, axes: np.ndarray) -> np.ndarray:
+    """For each axis, the sum of all texts weighted by their place on it. What is collected has a row per bucket."""
+    # Texts lie almost at right angles to a trial axis, so it is stretched for their sketches to keep some digits.
+    sketches = _centred(_sketches(bags, weights, _UNIT * axes))
+    names = [f"axis{number}" for number in range(len(axes))]
+    shares = sketches.selectExpr(
+        "version", *(f"bigint(rint(sketch[{at}] / length * {_UNIT})) AS {name}" for at, name in enumerate(names))
+    )
+    texts = attach(bags, shares, "version", "inner")
+    uses = texts.selectExpr(*names, "explode(buckets) AS bucket")
+    sums = summarize(uses, ["bucket"], **{name: f"sum({name})" for name in names}).toArrow()
+    images = np.zeros_like(axes)
+    images[:, sums["bucket"].to_numpy()] = [sums[name].to_numpy() for name in names]
+    return images * weights / _UNIT**2
 
 
 def _sketches(bags: DataFrame, weights: np.ndarray, axes: np.ndarray) -> DataFrame:
-    """A written table with every text's ``sketch``. What is broadcast has a row per bucket."""
+    """A written table with every text's ``length`` and ``sketch``. What is broadcast has a row per bucket."""
     amounts = {"square": weights**2} | {f"axis{number}": weights * axis for number, axis in enumerate(axes)}
     whole = {name: np.rint(_UNIT**2 * amount).astype(np.int64) for name, amount in amounts.items()}
     loadings = bags.sparkSession.createDataFrame(pa.table({"bucket": np.arange(_WORD_BUCKETS, dtype=np.int32)} | whole))
     text = ["version", "language", "n_tokens"]
     uses = bags.selectExpr(*text, "explode_outer(buckets) AS bucket").join(F.broadcast(loadings), "bucket", "left")
-    sketch = array(f"int(rint(sum(axis{number}) / sqrt(greatest(sum(square), 1))))" for number in range(len(axes)))
-    return materialize(summarize(uses, text, sketch=sketch))
+    length = "sqrt(greatest(sum(square), 1))"
+    sketch = array(f"int(rint(sum(axis{number}) / {length}))" for number in range(len(axes)))
+    return materialize(summarize(uses, text, length=length, sketch=sketch))
 
 
 def _centred(sketches: DataFrame) -> DataFrame:
@@ -99,7 +109,7 @@ def _centred(sketches: DataFrame) -> DataFrame:
     axes = summarize(values, ["language", "axis"], x="int(sum(x) DIV count(*))")
     means = materialize(summarize(axes, ["language"], mean="sort_array(collect_list(struct(axis, x))).x"))
     beside = attach(sketches, means, "language", spread_by="version")
-    return materialize(beside.selectExpr("version", "n_tokens", "zip_with(sketch, mean, (x, y) -> x - y) AS sketch"))
+    return beside.selectExpr("version", "n_tokens", "length", "zip_with(sketch, mean, (x, y) -> x - y) AS sketch")
 
 
 def _nearest(centres: np.ndarray) -> Sql:
@@ -113,28 +123,41 @@ def _moved_centres(points: DataFrame, centres: np.ndarray) -> np.ndarray:
     """One round over all points. What is collected is a sum per centre and axis."""
     values = derive_once(points, "topic", _nearest(centres)).selectExpr("topic", "posexplode(sketch) AS (axis, x)")
     sums = np.zeros_like(centres)
-    for topic, axis, total in summarize(values, ["topic", "axis"], total="sum(x)").collect():
-        sums[topic, axis] = total
+    for topic, axis, amount in summarize(values, ["topic", "axis"], total="sum(x)").collect():
+        sums[topic, axis] = amount
     return _directions(sums, centres)
 
 
-def _first_centres(sample: np.ndarray, count: int) -> np.ndarray:
-    """The best of some k-means++ seedings (Arthur and Vassilvitskii, 2007), each refined on the sample."""
-    directions, chance = _directions(sample, 0), np.random.default_rng(0)
-    points = directions[directions.any(axis=1)]
-    if not len(points):
-        return np.zeros((1, sample.shape[1]))
+def _pools(points: DataFrame, width: int, most: int) -> np.ndarray:
+    """All sketches, added up in at ``most`` so many pools by the side of some planes on which they lie."""
+    planes = np.random.default_rng(0).standard_normal((most.bit_length() - 1, width)).tolist()
+    heights = (total(f"{literal(slope)} * sketch[{axis}]" for axis, slope in enumerate(plane)) for plane in planes)
+    pool = total(["0L", *(f"IF({height} > 0, {1 << bit}, 0)" for bit, height in enumerate(heights))])
+    pooled = points.selectExpr(f"{pool} AS pool", "sketch")
+    sums = summarize(pooled, ["pool"], sketch=array(f"sum(sketch[{axis}])" for axis in range(width))).collect()
+    return np.array([sketch for _, sketch in sorted(sums)], float).reshape(-1, width)
+
+
+def _first_centres(pools: np.ndarray, count: int) -> np.ndarray:
+    """The best of some k-means++ seedings (Arthur and Vassilvitskii, 2007), each refined on the pools.
+
+    A pool weighs as much as its sum is long.
+    """
+    sums, chance = pools[pools.any(axis=1)], np.random.default_rng(0)
+    if not len(sums):
+        return np.zeros((1, pools.shape[1]))
+    points, sizes = _directions(sums, 0), np.linalg.norm(sums, axis=1)
 
     def seeding() -> np.ndarray:
-        centres = chance.choice(points, 1)
-        while len(centres) < count and (gaps := (1 - (points @ centres.T).max(axis=1)).round(9)).any():
+        centres = chance.choice(points, 1, p=sizes / sizes.sum())
+        while len(centres) < count and (gaps := sizes * (1 - (points @ centres.T).max(axis=1)).round(9)).any():
             centres = np.vstack([centres, chance.choice(points, 1, p=gaps / gaps.sum())])
         for _ in range(_SEEDING_ROUNDS):
             members = np.eye(len(centres))[(points @ centres.T).argmax(axis=1)]
-            centres = _directions(members.T @ points, centres)
+            centres = _directions(members.T @ sums, centres)
         return centres
 
-    return max((seeding() for _ in range(_SEEDINGS)), key=lambda centres: (points @ centres.T).max(axis=1).sum())
+    return max((seeding() for _ in range(_SEEDINGS)), key=lambda centres: (sums @ centres.T).max(axis=1).sum())
 
 
 def _directions(vectors: np.ndarray, if_zero: np.ndarray | float) -> np.ndarray:

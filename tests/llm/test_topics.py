@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from doordrop.llm.topics import GENERAL, _moved_centres, with_topics
+from doordrop.llm.topics import _WORD_BUCKETS, GENERAL, _main_axes, _moved_centres, with_topics
 from tests.helpers import SMALL_TASKS, session_with
 from tests.llm.corpus import ODD_TEXTS, documents, physical_plan, prose
 
@@ -44,6 +44,27 @@ def test_planted_topics_are_found_across_languages_however_the_rows_are_spread(s
     assert topics_of(with_topics(scattered, count=4, seed_texts=200)) == found
 
 
+def test_topics_are_learned_from_all_texts_however_few_seeds_there_are(spark):
+    # Four texts drawn from these would hardly ever include one about the rare subject.
+    chance, subjects = random.Random(0), ["common"] * 395 + ["rare"] * 5
+    texts = [" ".join(f"{subject}{word}" for word in chance.sample(range(20), 20)) for subject in subjects]
+    found = topics_of(with_topics(documents(spark, texts, lang=["en"] * 400), count=2, seed_texts=4))
+    assert len(set(found[395:])) == 1 and found[395] not in found[:395]
+
+
+def test_the_axes_are_those_of_the_whole_corpus(spark):
+    chance = random.Random(0)
+    bags = [sorted(20 * (number % 3) + word for word in chance.sample(range(20), 12)) for number in range(2_500)]
+    weights, matrix = np.zeros(_WORD_BUCKETS), np.zeros((len(bags), 60))
+    weights[:60] = np.linspace(1, 2, 60)
+    for row, bag in zip(matrix, bags):
+        row[bag] = weights[bag] / np.linalg.norm(weights[bag])
+    exact = np.linalg.svd(matrix - matrix.mean(axis=0), full_matrices=False).Vh[:2]
+    table = spark.createDataFrame(pa.table({"version": range(len(bags)), "buckets": bags}))
+    axes = _main_axes(table.selectExpr("*", "0L AS language", "12L AS n_tokens"), weights, 2)
+    assert np.linalg.svd(axes[:, :60] @ exact.T).S == pytest.approx([1, 1], abs=1e-3)
+
+
 def test_a_round_in_spark_is_a_round_of_plain_k_means(spark):
     points, centres = np.random.default_rng(0).integers(-200, 200, (300, 64), np.int32), np.eye(64)[[0, 1, 2, 2]]
     sums = np.array([points[points[:, :3].argmax(axis=1) == topic].sum(axis=0) for topic in range(3)])
