@@ -79,3 +79,11 @@ def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     pq.write_table(DOCUMENTS.empty_table(), tmp_path / "documents.parquet")
     write_labels(tmp_path, [])
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+def test_the_mixing_stage_fits_nothing_on_texts_that_are_taken_to_the_driver(spark, sample_dir, monkeypatch):
+    docs = documents(spark, ["red green", "red blue", "oak elm", "oak ash"])
+    fetched, to_arrow = [], type(docs).toArrow
+    monkeypatch.setattr(type(docs), "toArrow", lambda frame: fetched.append(frame.columns) or to_arrow(frame))
+    assert corpus_pipeline.keep_mixture(spark, docs, sample_dir).columns == docs.columns
+    assert fetched and not any({"version", "buckets", "text"} & set(columns) for columns in fetched)
