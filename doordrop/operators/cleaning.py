@@ -46,8 +46,11 @@ def read_year_built(route_rows: DataFrame, last_year: int = LAST_YEAR) -> DataFr
     is_year = f"_number BETWEEN {FIRST_YEAR} AND {last_year}"
     last_serial = min(_LAST_SERIAL, (date(last_year + 1, 1, 1) - _SERIAL_EPOCH).days - EPSILON)
     is_serial = f"_number BETWEEN 1 AND {literal(last_serial)}"
+    # A lambda keeps Spark from fusing the projection that cleans all the columns. Fused, that is one method of over
+    # 8,000 bytes, which the JVM never compiles; by itself, it is split into small ones.
+    number = f"transform(array(year_built), cell -> {plain_number('cell')})[0]"
     years = derive(
-        derive(route_rows, _number=plain_number("year_built")),
+        derive(route_rows, _number=number),
         year_built=f"""int(CASE
             WHEN {is_year} THEN rint(_number)
             WHEN {is_serial} THEN year(date_add(DATE '{_SERIAL_EPOCH}', int(_number)))

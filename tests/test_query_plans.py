@@ -5,6 +5,7 @@ import re
 import pytest
 
 from doordrop.cli import jobs
+from doordrop.operators.cleaning import clean_routes
 from doordrop.operators.roi import summary_of
 from doordrop.operators.runs import SAVED_COLUMNS, ranked_routes
 from doordrop.operators.scoring import score
@@ -12,6 +13,7 @@ from doordrop.plans.inputs import accepted_campaigns, planned_runs
 from doordrop.session import PREFERRED_SETTINGS
 from doordrop.sources import scratch
 from doordrop.sources.tables import Tables
+from tests.helpers import session_with
 
 # The join that drops unwanted uploads. What it broadcasts has a fixed bound.
 SIEVE = r"BroadcastHashJoin .*_wanted_bucket.* LeftSemi"
@@ -93,3 +95,10 @@ def test_a_job_leaves_the_session_as_it_was(spark, sample_dir):
 
 def test_top_routes_are_limited_before_the_shuffle(spark, sample_dir, plan_of):
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan_of(jobs()["top_routes"](spark, sample_dir)))
+
+
+def test_cleaning_is_small_enough_to_be_compiled_in_any_session(spark, sample_dir, capsys):
+    session = session_with(spark, {"spark.sql.adaptive.enabled": "false"})
+    session.conf.unset("spark.sql.codegen.hugeMethodLimit")
+    clean_routes(Tables(session, sample_dir).route_rows).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) <= 8000
