@@ -6,15 +6,19 @@ since the clusters would otherwise just be the languages. Spark adds up only who
 depend on how the rows are partitioned. Executors run only Spark SQL.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doordrop.functions.sql import EPSILON, Sql, array, derive_once, literal, summarize, total
 from doordrop.llm.frames import attach, set_aside
 from doordrop.llm.text import let, sum_of, words
-from doordrop.sources.scratch import materialize, materialize_observed
+from doordrop.sources.scratch import materialize
 
 GENERAL = "general"
 
@@ -36,9 +40,10 @@ def with_topics(documents: DataFrame, count: int = 8, rounds: int = 3, seed_text
     """
     hashes = {"language": "xxhash64(lang)", "version": "xxhash64(lang, 0, text)"}
     rows, restore = set_aside(documents, doc_id="doc_id", text="text", **hashes)
-    bags, weights = _weighted_words(rows)
-    axes = _main_axes(bags, weights, count)
-    sketches = materialize(_centred(_sketches(bags, weights, axes)))
+    with _bags_of_words(rows) as bags:
+        weights = _word_weights(bags)
+        axes = _main_axes(bags, weights, count)
+        sketches = materialize(_centred(_sketches(bags, weights, axes)))
     centres = _first_centres(_pools(sketches.where("n_tokens > 0"), len(axes), seed_texts), count)
     for _ in range(rounds):
         centres = _moved_centres(sketches.where("n_tokens > 0"), centres)
@@ -47,18 +52,31 @@ def with_topics(documents: DataFrame, count: int = 8, rounds: int = 3, seed_text
     return restore(attach(rows, topics, "version", spread_by="doc_id"), n_tokens="n_tokens", topic="topic")
 
 
-def _weighted_words(rows: DataFrame) -> tuple[DataFrame, np.ndarray]:
-    """A written table of each ``version`` of a text with the ``buckets`` of its words, and each bucket's weight."""
+@contextmanager
+def _bags_of_words(rows: DataFrame) -> Iterator[DataFrame]:
+    """Each ``version`` of a text with the ``buckets`` of its words, on the executors' disks until the block ends.
+
+    Unlike a written table, a persisted one is known to be partitioned by ``version``, so no pass shuffles it again.
+    """
     buckets = f"array_distinct(transform(tokens, word -> smallint(pmod(hash(word), {_WORD_BUCKETS}))))"
     hashed = derive_once(rows, "tokens", words("lower(coalesce(text, ''))")).selectExpr(
         "version", "language", "bigint(size(tokens)) AS n_tokens", f"{buckets} AS buckets"
     )
-    bags, (text_count,) = materialize_observed(hashed.distinct(), text_count="count(*)")
+    bags = hashed.dropDuplicates(["version"]).persist(StorageLevel.DISK_ONLY)
+    try:
+        yield bags
+    finally:
+        bags.unpersist()
+
+
+def _word_weights(bags: DataFrame) -> np.ndarray:
+    """The inverse document frequency of each bucket."""
+    text_count = bags.count()
     # A word that only one text has says nothing about what texts have in common.
     shared = bags.selectExpr("explode(buckets) AS bucket").groupBy("bucket").count().where("count > 1").toArrow()
     weights = np.zeros(_WORD_BUCKETS)
     weights[shared["bucket"].to_numpy()] = np.log(text_count / shared["count"].to_numpy())
-    return bags, weights
+    return weights
 
 
 def _main_axes(bags: DataFrame, weights: np.ndarray, count: int) -> np.ndarray:
@@ -84,7 +102,7 @@ def _times_covariance(bags: DataFrame, weights: np.ndarray, axes: np.ndarray) ->
     shares = sketches.selectExpr(
         "version", *(f"bigint(rint(sketch[{at}] / length * {_UNIT})) AS {name}" for at, name in enumerate(names))
     )
-    texts = attach(bags, shares, "version", "inner")
+    texts = bags.join(shares.hint("shuffle_hash"), "version")
     uses = texts.selectExpr(*names, "explode(buckets) AS bucket")
     sums = summarize(uses, ["bucket"], **{name: f"sum({name})" for name in names}).toArrow()
     images = np.zeros_like(axes)

@@ -80,3 +80,16 @@ def test_every_row_keeps_its_columns_and_gets_a_topic(spark, texts):
     assert Counter(row.text for row in found) == Counter(texts)
     assert len(set(found)) == len(set(texts))
     assert all((row.topic == GENERAL) == (row.text in ODD_TEXTS[:3]) and row.bucket == "mine" for row in found)
+
+
+def test_no_pass_shuffles_the_hashed_words_again_and_they_are_released(spark, monkeypatch, capsys):
+    monkeypatch.setattr("doordrop.llm.frames.MAX_BROADCAST_BYTES", 0)
+    texts, langs, _ = planted(20)
+    given = documents(session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), texts, lang=langs)
+    kept, persist, to_arrow = [], type(given).persist, type(given).toArrow
+    monkeypatch.setattr(type(given), "persist", lambda frame, level: kept.append(frame) or persist(frame, level))
+    monkeypatch.setattr(type(given), "toArrow", lambda frame: frame.explain("formatted") or to_arrow(frame))
+    with_topics(given, count=2, rounds=1)
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out)
+    assert shuffled and not any("buckets#" in columns for columns in shuffled)
+    assert not any(frame.storageLevel.useDisk for frame in kept)
