@@ -73,13 +73,15 @@ def attach(
     how: str = "left",
     spread_by: Sql | None = None,
     rows_per_key: str | None = None,
+    known_bytes: int | None = None,
 ) -> DataFrame:
     """Join a written table that has one row per key, leaving ``rows`` in place if its measured size allows.
 
     Beyond ``MAX_BROADCAST_BYTES`` both sides are shuffled. Give ``spread_by`` if one key may have many rows:
     they are then dealt out by its hash. If a column of ``facts`` has the ``rows_per_key``, they aren't counted again.
+    Giving the table's size as ``known_bytes`` saves the job that measures it.
     """
-    if _size_in_bytes(facts) <= MAX_BROADCAST_BYTES:
+    if (_size_in_bytes(facts) if known_bytes is None else known_bytes) <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(facts), key, how)
     if spread_by is None:
         return rows.join(facts, key, how)

@@ -14,9 +14,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from doordrop.functions.sql import Sql, derive, literal, summarize
+from doordrop.functions.sql import Sql, array, derive, literal, summarize
 from doordrop.llm.frames import attach, set_aside, uniform
-from doordrop.sources.scratch import materialize, scratch_folder, write_table
+from doordrop.sources.scratch import materialize, materialize_observed, scratch_folder, write_table
 
 # For each column, the share of all sampled tokens that each of its values should have: a short mapping, or a table
 # with one row per ``category`` and its ``share``. What the shares leave of 1 goes to all other values together,
@@ -29,6 +29,8 @@ MAX_LOCAL_ROWS = 1_000_000
 _TOKENS = "greatest(bigint(n_tokens), 0L)"
 _OTHERS = "xxhash64(string(NULL))"
 _MAX_FACTOR = 1e12
+# The size of a row with a category's key and one number.
+_ROW_BYTES = 32
 _LOG = logging.getLogger(__name__)
 
 
@@ -50,13 +52,19 @@ def tempered_targets(documents: DataFrame, dimensions: Sequence[str] = DIMENSION
 
     Every value that has tokens gets a share of its own, however many there are. What they leave is null's.
     """
-    targets, weight = {}, f"pow(tokens, {literal(float(exponent))})"
-    for column in dimensions:
-        values = documents.selectExpr(f"string(`{column}`) AS category", f"{_TOKENS} AS tokens")
-        sizes = materialize(summarize(values, ["category"], tokens="sum(tokens)").where("tokens > 0"))
-        whole = sizes.selectExpr(f"coalesce(sum({weight}), 1D)").first()[0]
-        targets[column] = sizes.dropna().selectExpr("category", f"{weight} / {literal(whole)} AS share")
-    return targets
+    if not dimensions:
+        return {}
+    categories = array(f"string(`{column}`)" for column in dimensions)
+    values = documents.selectExpr(f"posexplode({categories}) AS (place, category)", f"{_TOKENS} AS tokens")
+    weight = f"pow(tokens, {literal(float(exponent))})"
+    sizes, wholes = materialize_observed(
+        summarize(values, ["place", "category"], tokens="sum(tokens)").where("tokens > 0"),
+        **{f"whole{at}": f"coalesce(sum(IF(place = {at}, {weight}, NULL)), 1D)" for at in range(len(dimensions))},
+    )
+    return {
+        column: sizes.where(f"place = {at}").dropna().selectExpr("category", f"{weight} / {literal(whole)} AS share")
+        for at, (column, whole) in enumerate(zip(dimensions, wholes, strict=True))
+    }
 
 
 def fit_mixture(
@@ -72,8 +80,9 @@ def fit_mixture(
     steps, with the same result.
     """
     shares, sizes = zip(*(_keyed_shares(documents, named) for named in targets.values()), strict=True)
-    cells = materialize(_cells(documents, list(targets), shares))
-    count, tokens = cells.selectExpr("count(*)", "coalesce(sum(tokens), 0L)").first()
+    cells, (count, tokens) = materialize_observed(
+        _cells(documents, list(targets), shares, sizes), cells="count(*)", tokens="coalesce(sum(tokens), 0L)"
+    )
     budget = float(token_share * tokens)
     wanted = [table.selectExpr("key", f"share * {literal(budget)} AS wanted") for table in shares]
     rake = _rake_in_memory if count + sum(sizes) <= MAX_LOCAL_ROWS else _rake_in_spark
@@ -101,8 +110,10 @@ def sample_mixture(documents: DataFrame, mixture: Mixture, seed: int = 0) -> Dat
     weights = []
     for key, factors in zip(keys, mixture.factors.values(), strict=True):
         if isinstance(factors, DataFrame):
-            rows = attach(rows, factors.toDF(key, f"{key}_factor"), key, spread_by="draw")
-            weights.append(f"coalesce({key}_factor, {literal(factors.where(f'key = {_OTHERS}').first().factor)})")
+            size, others = factors.selectExpr("count(*)", f"max(factor) FILTER (WHERE key = {_OTHERS})").first()
+            named = factors.toDF(key, f"{key}_factor")
+            rows = attach(rows, named, key, spread_by="draw", known_bytes=size * _ROW_BYTES)
+            weights.append(f"coalesce({key}_factor, {literal(others)})")
         else:
             listed = f"CAST({literal(dict(factors))} AS map<bigint, double>)"
             weights.append(f"coalesce({listed}[{key}], {listed}[{_OTHERS}])")
@@ -127,13 +138,16 @@ def _keyed_shares(documents: DataFrame, named: Mapping[str, float] | DataFrame)
     return named.selectExpr(f"{_key('category')} AS key", "double(share) AS share").union(others), count + 1
 
 
-def _cells(documents: DataFrame, columns: Sequence[str], shares: Sequence[DataFrame]) -> DataFrame:
+def _cells(
+    documents: DataFrame, columns: Sequence[str], shares: Sequence[DataFrame], sizes: Sequence[int]
+) -> DataFrame:
     """The ``tokens`` of each combination of categories, which has a key for each of the columns."""
     keys = {f"key{place}": _key(column) for place, column in enumerate(columns)}
     rows, _ = set_aside(documents, **keys, tokens=_TOKENS)
     cells = summarize(rows, keys, tokens="sum(tokens)")
-    for key, table in zip(keys, shares, strict=True):
-        marked = attach(cells, table.toDF(key, "share"), key, spread_by=f"xxhash64({', '.join(keys)})")
+    spread_by = f"xxhash64({', '.join(keys)})"
+    for key, table, size in zip(keys, shares, sizes, strict=True):
+        marked = attach(cells, table.toDF(key, "share"), key, spread_by=spread_by, known_bytes=size * _ROW_BYTES)
         cells = derive(marked, **{key: f"IF(share IS NULL, {_OTHERS}, {key})"}).drop("share")
     return summarize(cells, keys, tokens="sum(tokens)")
 

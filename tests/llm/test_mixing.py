@@ -9,6 +9,7 @@ import pytest
 
 from doordrop.llm.mixing import fit_mixture, sample_mixture, tempered_targets
 from doordrop.llm.topics import with_topics
+from tests.helpers import jobs_started
 from tests.llm.corpus import documents, physical_plan, with_clashing_columns
 
 TARGETS = {"source": {"web": 0.4, "books": 0.35}, "lang": {"en": 0.5, "de": 0.5}, "topic": {"legal": 0.3}}
@@ -112,3 +113,14 @@ def test_topics_and_tempered_targets_of_odd_documents(spark):
     for table in (tagged, tagged.where("n_tokens = 0"), tagged.limit(0)):
         drawn = sample_mixture(table, fit_mixture(table, tempered_targets(table))).collect()
         assert len(drawn) == table.count() and all(0 <= row.probability <= 1 for row in drawn)
+
+
+def test_targets_take_one_pass_and_counted_tables_are_not_measured_again(spark, profiles, monkeypatch):
+    def jobs_for(*dimensions: str) -> int:
+        before = jobs_started(spark)
+        tempered_targets(profiles, dimensions)
+        return jobs_started(spark) - before
+
+    assert jobs_for("source") >= jobs_for("source", "lang", "topic")
+    monkeypatch.setattr("doordrop.llm.frames._size_in_bytes", lambda table: pytest.fail("A table was measured again."))
+    assert sample_mixture(profiles, fit_mixture(profiles, tempered_targets(profiles))).count() == 20_000
