@@ -7,12 +7,14 @@ from doordrop.operators.scoring import RANKING_COLUMNS
 from doordrop.operators.specs import roi_uploads
 from doordrop.plans.queue import run_jobs
 from doordrop.plans.saved import write_runs
+from doordrop.session import compiles_wide_rows
 from doordrop.sources.scratch import clears_scratch, materialize
 from doordrop.sources.store import Store, output_folder
 from doordrop.sources.tables import Tables
 from doordrop.streaming.journal import deliveries
 
 
+@compiles_wide_rows
 @clears_scratch
 def stream_upload_queue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A standing worker: run each new upload as a job, and record its outcome in the store ``status``.

@@ -11,6 +11,7 @@ from tests.helpers import campaign, mailing, report, routes, session_with, write
 # How many rows each job gives for the queued uploads.
 WIDE_JOBS = {
     "compare_saved_runs": 1,
+    "stream_upload_queue": 2,
 }
 
 
