@@ -12,6 +12,7 @@ from tests.helpers import campaign, mailing, report, routes, session_with, write
 WIDE_JOBS = {
     "compare_saved_runs": 1,
     "stream_upload_queue": 2,
+    "export_roi_report": 5,
 }
 
 
