@@ -8,6 +8,7 @@ from doordrop.functions.sql import Sql, derive, literal, summarize
 from doordrop.operators.joins import of_uploads
 from doordrop.plans.inputs import parents_of
 from doordrop.plans.saved import saved_runs, write_roi, write_runs
+from doordrop.session import compiles_wide_rows
 from doordrop.sources.folders import Folder
 from doordrop.sources.scratch import materialize
 from doordrop.sources.store import Batch, Store, output_folder
@@ -16,6 +17,7 @@ from doordrop.sources.tables import Tables
 _STATE = ("job_status", "attempts", "error_code", "total_rows")
 
 
+@compiles_wide_rows
 def run_pending_uploads(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, now: datetime | None = None
 ) -> DataFrame:

@@ -13,6 +13,7 @@ WIDE_JOBS = {
     "compare_saved_runs": 1,
     "stream_upload_queue": 2,
     "export_roi_report": 5,
+    "run_pending_uploads": 2,
 }
 
 
