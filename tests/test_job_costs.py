@@ -14,6 +14,7 @@ WIDE_JOBS = {
     "stream_upload_queue": 2,
     "export_roi_report": 5,
     "run_pending_uploads": 2,
+    "refresh_roi": 1,
 }
 
 
