@@ -11,6 +11,7 @@ from doordrop.operators.runs import with_warnings
 from doordrop.operators.specs import score_uploads
 from doordrop.plans.inputs import outlined_runs, planned_runs
 from doordrop.plans.saved import filled_run_store, inspected_runs, save_all_runs
+from doordrop.session import compiles_wide_rows
 from doordrop.sources.scratch import clears_scratch
 from doordrop.sources.store import Batch, Store, output_folder
 from doordrop.sources.tables import Tables
@@ -47,6 +48,7 @@ def _save_runs(spark: SparkSession, data_dir: str, output_dir: str | None) -> Ba
     return save_all_runs(Store(output_folder(spark, output_dir) / "runs"), Tables(spark, data_dir))
 
 
+@compiles_wide_rows
 def verify_saved_runs(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_store: str | None = None
 ) -> DataFrame:

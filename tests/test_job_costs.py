@@ -15,6 +15,7 @@ WIDE_JOBS = {
     "export_roi_report": 5,
     "run_pending_uploads": 2,
     "refresh_roi": 1,
+    "verify_saved_runs": 1,
 }
 
 
