@@ -9,6 +9,8 @@ import re
 import string
 import struct
 from collections.abc import Iterator
+from itertools import chain
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -31,29 +33,59 @@ _ALPHABET = "".join(chr(256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE e
 # A word of Latin-1 letters in UTF-8, which the byte-level pattern never splits.
 _PLAIN_WORD = re.compile(rb" ?(?:[A-Za-z]++|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])++")
 
-_BYTES_AT_ONCE = 4 << 20
-_CACHE_BYTES, _ENTRY_BYTES = 144 << 20, 130
+# Cutting texts takes about twenty times their size.
+_BYTES_AT_ONCE = 1 << 20
+_CACHE_BYTES, _CACHE_FRAGMENTS = 24 << 20, 1 << 20
 
 
-class _Fragments(dict[bytes, bytes]):
-    """The packed ids of fragments, encoded when first asked for and forgotten when they take too much room."""
+class _Fragments:
+    """The packed ids of fragments, encoded when first asked for and forgotten when their fixed room is full.
+
+    Every worker keeps such a cache beside the executor's heap. As Python objects its entries would take four times
+    the memory, so fragments and their ids alternate in one buffer. A fragment's checksum picks a slot, which holds
+    the place of the last fragment stored for it. Unused slots lead to the first entry, an empty fragment.
+    """
 
     def __init__(self, tokenizer: Tokenizer, is_byte_level: bool):
         self._tokenizer, self._merge = tokenizer, tokenizer.model.tokenize
         self._is_byte_level = is_byte_level
-        self._bytes = 0
-
-    def __missing__(self, fragment: bytes) -> bytes:
+        self._content = np.zeros(_CACHE_BYTES, np.uint8)
+        self._offsets = np.zeros(2 * _CACHE_FRAGMENTS + 1, np.int32)
+        self._places = np.zeros(2 * _CACHE_FRAGMENTS, np.int32)
+        self._count = 2
+
+    def ids(self, fragments: pa.BinaryArray) -> pa.BinaryArray:
+        """The packed ids of each of some distinct fragments."""
+        listed = fragments.to_numpy(zero_copy_only=False)
+        slots = np.fromiter(map(crc32, listed), np.int64, len(listed)) % len(self._places)
+        stored, places = _binary_array(self._offsets[: self._count + 1], self._content), self._places[slots]
+        is_new = pc.not_equal(stored.take(places), fragments).to_numpy(zero_copy_only=False)
+        encoded = list(map(self._encode, listed[is_new]))
+        ids = pc.replace_with_mask(stored.take(places + 1), is_new, pa.array(encoded, pa.binary()))
+        self._store(slots[is_new], list(chain.from_iterable(zip(listed[is_new], encoded, strict=True))))
+        return ids
+
+    def _encode(self, fragment: bytes) -> bytes:
         if self._is_byte_level and _PLAIN_WORD.fullmatch(fragment):
             ids = [token.id for token in self._merge(fragment.decode("latin-1").translate(_ALPHABET))]
         else:
             ids = self._tokenizer.encode(fragment.decode(errors="replace"), add_special_tokens=False).ids
-        if self._bytes > _CACHE_BYTES:
-            self.clear()
-            self._bytes = 0
-        packed = self[fragment] = struct.pack(f"<{len(ids)}I", *ids)
-        self._bytes += len(fragment) + len(packed) + _ENTRY_BYTES
-        return packed
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _store(self, slots: np.ndarray, values: list[bytes]) -> None:
+        """Keep for each slot a fragment and its ids, which alternate in ``values``."""
+        bounds = np.cumsum([0, *map(len, values)])
+        if not self._has_room(len(values), bounds[-1]):
+            self._places[:], self._count = 0, 2
+        if self._has_room(len(values), bounds[-1]):
+            first, self._count = self._count, self._count + len(values)
+            bounds += self._offsets[first]
+            self._content[bounds[0] : bounds[-1]] = np.frombuffer(b"".join(values), np.uint8)
+            self._offsets[first : self._count + 1] = bounds
+            self._places[slots] = np.arange(first, self._count, 2)
+
+    def _has_room(self, values: int, size: int) -> bool:
+        return self._count + values < len(self._offsets) and self._offsets[self._count] + size <= len(self._content)
 
 
 class Encoder:
@@ -74,8 +106,7 @@ class Encoder:
         for start, count in zip(starts, np.diff(starts, append=len(texts)), strict=True):
             fragments = self._cut(texts.slice(start, count))
             coded = fragments.values.dictionary_encode()
-            distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-            ids = pa.array([self._fragments[fragment] for fragment in distinct], pa.binary()).take(coded.indices)
+            ids = self._fragments.ids(coded.dictionary).take(coded.indices)
             yield from pc.binary_join(pa.ListArray.from_arrays(fragments.offsets, ids), b"").to_pylist()
 
     def _cut(self, texts: pa.BinaryArray) -> pa.ListArray:
@@ -89,11 +120,15 @@ class Encoder:
                     cuts[bounds[text] : bounds[text + 1]] = False
         cuts[bounds] = True
         offsets = np.flatnonzero(cuts).astype(np.int32)
-        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(content)]
-        fragments = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+        fragments = _binary_array(offsets, content)
         return pa.ListArray.from_arrays(np.searchsorted(offsets, bounds).astype(np.int32), fragments)
 
 
+def _binary_array(offsets: np.ndarray, content: bytes | np.ndarray) -> pa.BinaryArray:
+    """The stretches of ``content`` between the offsets, without a copy."""
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(content)])
+
+
 def _splits_like_byte_level(tokenizer: Tokenizer) -> bool:
     splitter = tokenizer.pre_tokenizer
     return isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex and not splitter.add_prefix_space

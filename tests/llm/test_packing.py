@@ -2,6 +2,8 @@
 
 import os
 import random
+import string
+import tracemalloc
 from collections import Counter
 from pathlib import Path
 
@@ -12,6 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from doordrop.llm import tokenizing
 from doordrop.llm.cutting_stock import best_fit, most_valuable, plan_sequences, solve_program
 from doordrop.llm.jobs import TOKENIZER_FILE
 from doordrop.llm.packing import assemble_sequences, cut_pieces, place_pieces
@@ -45,6 +48,37 @@ def test_fragments_give_exactly_the_tokenizers_ids(name):
     check()
 
 
+def random_words(chance: random.Random, count: int) -> list[str]:
+    return ["".join(chance.choices(string.ascii_lowercase, k=chance.randint(4, 9))) for _ in range(count)]
+
+
+def test_an_encoder_takes_no_more_memory_however_many_words_it_has_seen():
+    chance, definition = random.Random(0), tokenizer_file().read_text("utf-8")
+    batches = [pa.array([" ".join(random_words(chance, 10_000))], pa.binary()) for _ in range(5)]
+    held, in_arrow = [], pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        encoder = Encoder(definition)
+        for texts in batches:
+            assert all(encoder.encode(texts))
+            held.append(tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - in_arrow)
+    finally:
+        tracemalloc.stop()
+    assert held[-1] - held[0] < 1 << 20 and max(held) < 48 << 20
+
+
+@pytest.mark.parametrize(("limit", "room"), [("_CACHE_BYTES", 400), ("_CACHE_FRAGMENTS", 16)])
+def test_ids_stay_exact_when_the_cache_overflows(monkeypatch, limit, room):
+    monkeypatch.setattr(tokenizing, limit, room)
+    chance, definition = random.Random(0), tokenizer_file().read_text("utf-8")
+    encoder, tokenizer = Encoder(definition), Tokenizer.from_str(definition)
+    words = [*random_words(chance, 40), "long" * 200]
+    for _ in range(300):
+        texts = [" ".join(chance.choices(words, k=chance.choice([0, 1, 3, 5, 30]))) for _ in range(2)]
+        found = encoder.encode(pa.array(texts, pa.binary()))
+        assert list(map(as_ids, found)) == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 def test_pricing_finds_the_most_valuable_configuration_of_each_length():
     assert most_valuable(np.array([0, 0, 0, 0.3, 0.45, 0, 0.5, 0.9, 0, 0, 0])) == {(7, 3), (4, 3, 3), (6, 4)}
 
