@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 
 from doordrop.categories import NO_HISTORY_PRESET
 from doordrop.functions.sql import EPSILON, Sql, array, derive, first_match, literal, lookup, one_of, struct, summarize
-from doordrop.operators.groups import PerGroup
-from doordrop.operators.joins import SaltedJoin, of_uploads
+from doordrop.operators.groups import PerGroup, sieve
+from doordrop.operators.joins import SaltedJoin
 from doordrop.operators.profiles import MEDIAN, leading_values, learned_ideals, match_score
 from doordrop.operators.roi import RATE_INPUTS, ROUTE_KEY, per_campaign, sums, with_rates
 from doordrop.operators.scoring import BEST_FIRST, COMPOSITE_SCORE, TERMS, scaled_headings, weighted_sum, with_terms
@@ -40,11 +40,14 @@ def score_scenarios(
     def rank(routes: DataFrame, per_upload: PerGroup) -> DataFrame:
         carried = (f"route.{column}" for column in columns)
         terms = routes.selectExpr("row_no", "upload_id", *carried, "status", "norms", "match_score")
-        tried = join(terms, weightings.hint("merge"), "row_no")
+        tried = join(terms, weightings, "row_no", hint="merge")
         scored = tried.selectExpr("scenario_id", *kept, "status", f"{COMPOSITE_SCORE} AS composite_score")
         return per_upload.with_rank(scored, "route_rank", [*BEST_FIRST, "row_no"], within=["scenario_id"])
 
-    ranked = with_terms(route_rows, of_uploads(runs, scenarios), rank, columns)
+    # Like the weightings, the scenarios' ids and the runs' settings grow with the uploads, so neither is broadcast.
+    # The join with the weightings drops the few untried runs that pass the sieve.
+    tried_runs = sieve(runs, "upload_id", scenarios).hint("merge")
+    ranked = with_terms(route_rows, tried_runs, rank, columns)
     return ranked.withColumnRenamed("group_size", "route_count")
 
 

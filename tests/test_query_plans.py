@@ -6,6 +6,7 @@ import pytest
 
 from doordrop.cli import jobs
 from doordrop.operators.cleaning import clean_routes
+from doordrop.operators.groups import MAX_GROUP_ROWS_SETTING
 from doordrop.operators.roi import summary_of
 from doordrop.operators.runs import SAVED_COLUMNS, ranked_routes
 from doordrop.operators.scoring import score
@@ -13,7 +14,7 @@ from doordrop.plans.inputs import accepted_campaigns, planned_runs
 from doordrop.session import PREFERRED_SETTINGS
 from doordrop.sources import scratch
 from doordrop.sources.tables import Tables
-from tests.helpers import session_with
+from tests.helpers import report, routes, session_with, write_tables
 
 # The join that drops unwanted uploads. What it broadcasts has a fixed bound.
 SIEVE = r"BroadcastHashJoin .*_wanted_bucket.* LeftSemi"
@@ -56,6 +57,28 @@ def test_weightings_stay_off_the_driver_however_small_their_files_are(spark, sam
     assert not re.findall(r"BroadcastHashJoin \[scenario_id", capsys.readouterr().out)
 
 
+@pytest.mark.parametrize("task_rows", [100, 4], ids=["plain", "salted"])
+def test_rank_stability_broadcasts_no_table_with_a_row_per_upload_or_scenario(spark, data_dir, capsys, task_rows):
+    write_tables(
+        data_dir,
+        uploads=[report(1), report(2)],
+        route_rows=routes(1, income=[10, 30, 20]) + routes(2, income=[5]),
+        scenarios=[{"scenario_id": number, "upload_id": 1} for number in (1, 2)],
+        scenario_weights=[
+            {"scenario_id": number, "place": 0, "component": "$ Income", "weight": 1.0} for number in (1, 2)
+        ],
+    )
+    session = session_with(spark, {MAX_GROUP_ROWS_SETTING: str(task_rows)})
+    stability = jobs()["scenario_rank_stability"](session, data_dir)
+    ranks = sorted((row.row_no, row.scenario_count, row.best_rank, row.worst_rank) for row in stability.collect())
+    assert ranks == [(0, 2, 3, 3), (1, 2, 1, 1), (2, 2, 2, 2)]
+
+    stability.explain()
+    joins = re.findall("BroadcastHashJoin .*", capsys.readouterr().out)
+    # The only outer joins look up the slices of heavy uploads, which are counted before they are broadcast.
+    assert joins and [join for join in joins if not re.search(f"{SIEVE}|LeftOuter", join)] == []
+
+
 def first_stage(plan: str, table: str) -> str:
     """What is done to a table's rows between their scan and their first shuffle."""
     return plan.partition(f"{table}.parquet")[0].rpartition(" Exchange ")[2]
