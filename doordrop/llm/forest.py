@@ -10,6 +10,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 
 from doordrop.functions.sql import Sql, literal
+from doordrop.sources.scratch import materialize_observed
 
 # The lines of a tree's description that stand for a node, which come in pre-order.
 _NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
@@ -43,15 +44,14 @@ class Forest:
 
 def fit_forest(examples: DataFrame, features: Sequence[str], trees: int, max_depth: int, seed: int) -> Forest:
     """Train on a bounded table of numeric ``features`` and a ``label`` of 0 or 1. Without rows, vote for all."""
+    # A persisted table would carry the features' formulas into each of the learner's queries, whose plans Spark keeps.
+    written, (count,) = materialize_observed(examples, examples="count(*)")
+    if not count:
+        return Forest((1,))
     # One sorted partition makes the bootstrap samples the same on every cluster.
-    ordered = examples.repartition(1).sortWithinPartitions("label", *features).persist()
-    try:
-        if ordered.isEmpty():
-            return Forest((1,))
-        learner = RandomForestClassifier(numTrees=trees, maxDepth=max_depth, featureSubsetStrategy="0.4", seed=seed)
-        model = learner.fit(VectorAssembler(inputCols=list(features), outputCol="features").transform(ordered))
-    finally:
-        ordered.unpersist()
+    ordered = written.coalesce(1).sortWithinPartitions("label", *features)
+    learner = RandomForestClassifier(numTrees=trees, maxDepth=max_depth, featureSubsetStrategy="0.4", seed=seed)
+    model = learner.fit(VectorAssembler(inputCols=list(features), outputCol="features").transform(ordered))
     return read_forest(model, features)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql.types import NumericType
 from doordrop.functions.sql import Sql, named
 from doordrop.operators.joins import SaltedJoin
 from doordrop.sources.folders import Folder
+from doordrop.sources.scratch import materialize_observed
 
 MAX_BROADCAST_BYTES = 16 << 20
 
@@ -89,9 +90,20 @@ def attach(
     return join(rows, facts, spread_by, how)
 
 
-def _size_in_bytes(table: DataFrame) -> int:
+def write_and_attach(rows: DataFrame, facts: DataFrame, key: str, how: str = "left", **options: Sql) -> DataFrame:
+    """:func:`attach` a table that is yet to be written. It is measured on the way, without a job of its own."""
+    written, (size,) = materialize_observed(facts, bytes=total_bytes(facts))
+    return attach(rows, written, key, how, known_bytes=size, **options)
+
+
+def total_bytes(table: DataFrame) -> Sql:
+    """An aggregate that gives the size by which :func:`attach` judges a table."""
     widths = (
         "8" if isinstance(field.dataType, NumericType) else f"octet_length(to_json(array({field.name})))"
         for field in table.schema
     )
-    return table.selectExpr(f"coalesce(sum(16L + {' + '.join(widths)}), 0)").first()[0]
+    return f"coalesce(sum(16L + {' + '.join(widths)}), 0)"
+
+
+def _size_in_bytes(table: DataFrame) -> int:
+    return table.selectExpr(total_bytes(table)).first()[0]

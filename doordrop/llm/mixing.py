@@ -79,7 +79,9 @@ def fit_mixture(
     Up to ``MAX_LOCAL_ROWS`` categories and combinations are raked in memory. Beyond that Spark takes the same
     steps, with the same result.
     """
-    shares, sizes = zip(*(_keyed_shares(documents, named) for named in targets.values()), strict=True)
+    listed = {column: _share_table(documents, named) for column, named in targets.items()}
+    totals = _totals(listed, "count(*)", "double(min(share))", "double(sum(share))")
+    shares, sizes = zip(*(_keyed_shares(table, *totals[column]) for column, table in listed.items()), strict=True)
     cells, (count, tokens) = materialize_observed(
         _cells(documents, list(targets), shares, sizes), cells="count(*)", tokens="coalesce(sum(tokens), 0L)"
     )
@@ -107,10 +109,13 @@ def sample_mixture(documents: DataFrame, mixture: Mixture, seed: int = 0) -> Dat
     """
     keys = {f"key{place}": _key(column) for place, column in enumerate(mixture.factors)}
     rows, restore = set_aside(documents, **keys, draw=uniform("doc_id", f"{seed}L"))
+    by_key = dict(zip(keys, mixture.factors.values(), strict=True))
+    tables = {key: factors for key, factors in by_key.items() if isinstance(factors, DataFrame)}
+    totals = _totals(tables, "count(*)", f"max(factor) FILTER (WHERE key = {_OTHERS})")
     weights = []
-    for key, factors in zip(keys, mixture.factors.values(), strict=True):
-        if isinstance(factors, DataFrame):
-            size, others = factors.selectExpr("count(*)", f"max(factor) FILTER (WHERE key = {_OTHERS})").first()
+    for key, factors in by_key.items():
+        if key in tables:
+            size, others = totals[key]
             named = factors.toDF(key, f"{key}_factor")
             rows = attach(rows, named, key, spread_by="draw", known_bytes=size * _ROW_BYTES)
             weights.append(f"coalesce({key}_factor, {literal(others)})")
@@ -125,16 +130,24 @@ def _key(column: str) -> Sql:
     return f"xxhash64(string(`{column}`))"
 
 
-def _keyed_shares(documents: DataFrame, named: Mapping[str, float] | DataFrame) -> tuple[DataFrame, int]:
+def _totals(tables: Mapping[str, DataFrame], *aggregates: Sql) -> dict[str, tuple]:
+    """The same ``aggregates`` of each of some tables, from a single query."""
+    rows = [table.selectExpr(literal(name), *aggregates) for name, table in tables.items()]
+    return {row[0]: row[1:] for row in reduce(DataFrame.union, rows).collect()} if rows else {}
+
+
+def _share_table(documents: DataFrame, named: Mapping[str, float] | DataFrame) -> DataFrame:
+    if isinstance(named, DataFrame):
+        return named
+    schema = pa.schema({"category": pa.string(), "share": pa.float64()})
+    return documents.sparkSession.createDataFrame(pa.table([list(map(str, named)), [*named.values()]], schema=schema))
+
+
+def _keyed_shares(named: DataFrame, count: int, least: float | None, whole: float | None) -> tuple[DataFrame, int]:
     """The ``key`` and ``share`` of each named category and of all others together, and the number of these rows."""
-    spark = documents.sparkSession
-    if not isinstance(named, DataFrame):
-        schema = pa.schema({"category": pa.string(), "share": pa.float64()})
-        named = spark.createDataFrame(pa.table([list(map(str, named)), list(named.values())], schema=schema))
-    count, least, whole = named.selectExpr("count(*)", "double(min(share))", "double(sum(share))").first()
     if count and (least < 0 or whole > 1 + 1e-9):
         raise ValueError("The shares of a column must not be negative or add up to more than 1.")
-    others = spark.sql(f"SELECT {_OTHERS}, {literal(round(max(1.0 - (whole or 0), 0.0), 12))}")
+    others = named.sparkSession.sql(f"SELECT {_OTHERS}, {literal(round(max(1.0 - (whole or 0), 0.0), 12))}")
     return named.selectExpr(f"{_key('category')} AS key", "double(share) AS share").union(others), count + 1
 
 

@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from doordrop.functions.sql import clamp, derive, summarize
 from doordrop.llm.cutting_stock import Configuration, plan_sequences
-from doordrop.llm.frames import attach, set_aside
+from doordrop.llm.frames import set_aside, write_and_attach
 from doordrop.llm.tokenizing import Encoder
 from doordrop.operators.groups import max_group_rows
 from doordrop.sources.scratch import materialize
@@ -119,7 +119,7 @@ def _numbered(rows: DataFrame) -> DataFrame:
     """
     slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sizes = summarize(rows, ["name"], crowded=f"count(*) > {max_group_rows(rows.sparkSession)}")
-    marked = attach(rows, materialize(sizes.where("crowded")), "name", spread_by="serial")
+    marked = write_and_attach(rows, sizes.where("crowded"), "name", spread_by="serial")
     dealt = derive(marked, slice=f"pmod(IF(crowded, xxhash64(serial), name), {slices})")
     offsets = summarize(dealt, ["length", "slice"], pieces="count(*)").selectExpr(
         "length", "slice", "sum(pieces) OVER (PARTITION BY length ORDER BY slice) - pieces AS before"

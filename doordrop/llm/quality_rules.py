@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from doordrop.functions.sql import Sql, derive, derive_once, literal, struct, summarize
 from doordrop.llm.frames import attach, bounded_sample, set_aside
 from doordrop.llm.text import let, sum_of, words
-from doordrop.sources.scratch import materialize
+from doordrop.sources.scratch import materialize_observed
 
 _WINDOW = 3
 _MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+# The size of a row with a stratum and its weight.
+_ROW_BYTES = 32
 
 
 def fit_log_ratios(
@@ -43,10 +45,10 @@ def fit_log_ratios(
     grams = _with_grams(marked).selectExpr("trusted", "weight", "explode(concat(singles, pairs)) AS gram")
     counts = summarize(
         derive(grams, bucket=_bucket(buckets)), ["bucket"], raw="sum(weight)", target="count(trusted)"
-    ).collect()
-    scale = sum(row.target for row in counts) / (math.fsum(row.raw for row in counts) or 1)
+    ).toArrow().to_pydict()
+    scale = sum(counts["target"]) / (math.fsum(counts["raw"]) or 1)
     ratios = [0.0] * buckets
-    for bucket, raw, target in counts:
+    for bucket, raw, target in zip(*counts.values(), strict=True):
         ratios[bucket] = math.log((target + pseudo_count) / (raw * scale + pseudo_count))
     return ratios
 
@@ -100,10 +102,14 @@ def _with_weights(marked: DataFrame) -> DataFrame:
     One without trusted text weighs 1.
     """
     size = "octet_length(text)"
-    strata = materialize(summarize(marked, ["stratum"], raw=f"sum({size})", target=f"sum(IF(trusted, {size}, 0))"))
-    overall = strata.selectExpr("coalesce(try_divide(sum(target), sum(raw)), 0D)").first()[0]
+    strata, (overall, count) = materialize_observed(
+        summarize(marked, ["stratum"], raw=f"sum({size})", target=f"sum(IF(trusted, {size}, 0))"),
+        overall="coalesce(try_divide(sum(target), sum(raw)), 0D)",
+        weighted="count_if(target > 0)",
+    )
     weights = strata.where("target > 0").selectExpr("stratum", f"target / raw / {literal(overall)} AS weight")
-    return derive(attach(marked, weights, "stratum", spread_by="doc_id"), weight="coalesce(weight, 1D)")
+    weighted = attach(marked, weights, "stratum", spread_by="doc_id", known_bytes=count * _ROW_BYTES)
+    return derive(weighted, weight="coalesce(weight, 1D)")
 
 
 def _with_grams(rows: DataFrame) -> DataFrame:

@@ -18,10 +18,10 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from doordrop.functions.sql import array, struct, summarize
-from doordrop.llm.frames import attach, set_aside
+from doordrop.llm.frames import attach, set_aside, total_bytes
 from doordrop.llm.tiles import Pairs, link_members, shared_buckets, with_component_ids
 from doordrop.operators.joins import SaltedJoin
-from doordrop.sources.scratch import materialize
+from doordrop.sources.scratch import materialize_observed
 
 _BITS = 64
 _SEED = 42
@@ -114,10 +114,12 @@ def near_duplicates(
     row. A null id never names a component. Other columns are ignored, and an empty table gives no rows.
     """
     texts = documents.selectExpr("bigint(doc_id) AS doc_id", "binary(coalesce(text, '')) AS text")
-    prints = materialize(texts.mapInArrow(partial(_fingerprint_batches, shingle_words), "doc_id long, node long"))
+    prints, (count,) = materialize_observed(
+        texts.mapInArrow(partial(_fingerprint_batches, shingle_words), "doc_id long, node long"), texts="count(*)"
+    )
     nodes = summarize(prints, ["node"], first_id="min(doc_id)", copies="count(*)")
     ring = Ring(max_distance)
-    chain_length = chain_length or ring.chain_length_for(prints.count())
+    chain_length = chain_length or ring.chain_length_for(count)
     keys = array(
         struct(start=str(start), mask=f"{np.uint64(mask).view(np.int64)}L")
         for start, mask in ring.bucket_masks(min(chain_length, ring.segments))
@@ -144,12 +146,13 @@ def drop_near_duplicates(documents: DataFrame, **options: int) -> DataFrame:
         leads="bool_or(doc_id = component_id)",
         copies="count(*)",
     )
-    exceptions = materialize(verdicts.where("NOT leads OR copies > 1").selectExpr("doc_id AS id", "leads"))
+    listed = verdicts.where("NOT leads OR copies > 1").selectExpr("doc_id AS id", "leads")
+    exceptions, found = materialize_observed(listed, bytes=total_bytes(listed), repeated="count_if(leads)")
     rows, restore = set_aside(documents, id="doc_id", content="text")
-    kept = restore(attach(rows, exceptions, "id", "anti"))
-    repeated = exceptions.where("leads")
-    if repeated.isEmpty():
+    kept = restore(attach(rows, exceptions, "id", "anti", known_bytes=found.bytes))
+    if not found.repeated:
         return kept
+    repeated = exceptions.where("leads")
     return kept.union(restore(attach(rows, repeated, "id", "semi").dropDuplicates(["id", "content"])))
 
 

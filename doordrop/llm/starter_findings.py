@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from doordrop.functions.sql import Sql, derive, derive_once, literal, struct
+from doordrop.llm.text import let
+from doordrop.sources.scratch import materialize
 
 # Words that names in code are made of. They complete any dictionary that is taken from a corpus.
 CODE_WORDS = (
@@ -31,7 +33,10 @@ _OTHER_PATHS = ("", ".env", "config/production.yml", "crawl", "deploy/run.sh", "
 
 
 def starter_findings(spark: SparkSession, dictionary: Sequence[str] = CODE_WORDS, count: int = 5500) -> DataFrame:
-    """``count`` findings for :func:`doordrop.llm.secret_scan.fit_secret_model`, amid words of ``dictionary``."""
+    """A written table of ``count`` findings amid words of ``dictionary``.
+
+    They are the input of :func:`doordrop.llm.secret_scan.fit_secret_model`.
+    """
     hexes = ["left(hexes, 32)", "left(hexes, 40)", "upper(left(hexes, 40))", "left(hexes, 64)"]
     uuid = "regexp_replace(left(hexes, 32), '(.{8})(.{4})(.{4})(.{4})', '$1-$2-$3-$4-')"
     opaque = [*hexes, uuid, "left(letters, 20 + spare)", "concat(left(encoded, 43), '=')"]
@@ -105,7 +110,9 @@ def starter_findings(spark: SparkSession, dictionary: Sequence[str] = CODE_WORDS
         word=f"transform(sequence(0, 7), slot -> {words}[int(pmod(xxhash64(id, slot), {len(dictionary)}))])",
     )
     material = derive(material, letters="translate(encoded, '+/', '')", digits="translate(hexes, 'abcdef', '')")
-    return derive_once(material, "finding", _any_of(cases, "case")).select("finding.*")
+    # Inside ``let`` Spark interprets the many cases. Compiling them would cost far more than these few rows do.
+    finding = let("chosen", _any_of(cases, "case"), "chosen")
+    return materialize(derive_once(material, "finding", finding).select("finding.*"))
 
 
 def _finding(values: Sequence[Sql], leads: Sequence[str], paths: Sequence[str], is_secret: bool) -> Sql:

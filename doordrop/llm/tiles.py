@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from doordrop.functions.sql import Sql, derive, summarize
-from doordrop.llm.frames import attach
+from doordrop.llm.frames import write_and_attach
 from doordrop.operators.components import connected_components
 from doordrop.sources.scratch import materialize
 
@@ -27,8 +27,8 @@ _PAIRS_AT_ONCE = 1 << 16
 
 def shared_buckets(members: DataFrame) -> DataFrame:
     """The members that aren't alone in their ``bucket``, with its ``size`` and its least node, the ``hub``."""
-    sizes = materialize(summarize(members, ["bucket"], size="count(*)", hub="min(node)").where("size > 1"))
-    return attach(members, sizes, "bucket", "inner", spread_by="node", rows_per_key="size")
+    sizes = summarize(members, ["bucket"], size="count(*)", hub="min(node)").where("size > 1")
+    return write_and_attach(members, sizes, "bucket", "inner", spread_by="node", rows_per_key="size")
 
 
 def link_members(
@@ -68,9 +68,10 @@ def with_component_ids(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Add to each ``node`` its ``component_id``: the least ``first_id`` of all nodes that ``links`` lead to."""
     roots = connected_components(links.select("node", "root"))
     members = roots.selectExpr("explode(array(node, root)) AS node", "root").distinct()
-    least = materialize(summarize(members.join(nodes, "node"), ["root"], component_id="min(first_id)", size="count(*)"))
-    linked = attach(members, least, "root", spread_by="node", rows_per_key="size").select("node", "component_id")
-    return materialize(derive(nodes.join(linked, "node", "left"), component_id="coalesce(component_id, first_id)"))
+    least = summarize(members.join(nodes, "node"), ["root"], component_id="min(first_id)", size="count(*)")
+    linked = write_and_attach(members, least, "root", spread_by="node", rows_per_key="size")
+    joined = nodes.join(linked.select("node", "component_id"), "node", "left")
+    return materialize(derive(joined, component_id="coalesce(component_id, first_id)"))
 
 
 def _link_tiles(verify: Verifier, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

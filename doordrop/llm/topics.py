@@ -12,11 +12,11 @@ from contextlib import contextmanager
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doordrop.functions.sql import EPSILON, Sql, array, derive_once, literal, summarize, total
-from doordrop.llm.frames import attach, set_aside
+from doordrop.llm.frames import set_aside, write_and_attach
 from doordrop.llm.text import let, sum_of, words
 from doordrop.sources.scratch import materialize
 
@@ -24,6 +24,7 @@ GENERAL = "general"
 
 # A bucket's number fits in two bytes, which keeps the texts small when they are shuffled.
 _WORD_BUCKETS = 1 << 15
+_BUCKETS_PER_ROW = 1 << 9
 # The whole number that stands for 1 in sketches and centres.
 _UNIT = 1000
 _AXIS_PASSES, _SEEDINGS, _SEEDING_ROUNDS = 3, 8, 20
@@ -43,13 +44,13 @@ def with_topics(documents: DataFrame, count: int = 8, rounds: int = 3, seed_text
     with _bags_of_words(rows) as bags:
         weights = _word_weights(bags)
         axes = _main_axes(bags, weights, count)
-        sketches = materialize(_centred(_sketches(bags, weights, axes)))
+        sketches = materialize(_centred(_sketches(bags, weights, axes), len(axes)))
     centres = _first_centres(_pools(sketches.where("n_tokens > 0"), len(axes), seed_texts), count)
     for _ in range(rounds):
         centres = _moved_centres(sketches.where("n_tokens > 0"), centres)
     topic = f"IF(n_tokens = 0, {literal(GENERAL)}, concat('topic-', {_nearest(centres)} + 1))"
-    topics = materialize(sketches.selectExpr("version", "n_tokens", f"{topic} AS topic"))
-    return restore(attach(rows, topics, "version", spread_by="doc_id"), n_tokens="n_tokens", topic="topic")
+    topics = sketches.selectExpr("version", "n_tokens", f"{topic} AS topic")
+    return restore(write_and_attach(rows, topics, "version", spread_by="doc_id"), n_tokens="n_tokens", topic="topic")
 
 
 @contextmanager
@@ -97,7 +98,7 @@ def _main_axes(bags: DataFrame, weights: np.ndarray, count: int) -> np.ndarray:
 def _times_covariance(bags: DataFrame, weights: np.ndarray, axes: np.ndarray) -> np.ndarray:
     """For each axis, the sum of all texts weighted by their place on it. What is collected has a row per bucket."""
     # Texts lie almost at right angles to a trial axis, so it is stretched for their sketches to keep some digits.
-    sketches = _centred(_sketches(bags, weights, _UNIT * axes))
+    sketches = _centred(_sketches(bags, weights, _UNIT * axes), len(axes))
     names = [f"axis{number}" for number in range(len(axes))]
     shares = sketches.selectExpr(
         "version", *(f"bigint(rint(sketch[{at}] / length * {_UNIT})) AS {name}" for at, name in enumerate(names))
@@ -114,7 +115,7 @@ def _sketches(bags: DataFrame, weights: np.ndarray, axes: np.ndarray) -> DataFra
     """A written table with every text's ``length`` and ``sketch``. What is broadcast has a row per bucket."""
     amounts = {"square": weights**2} | {f"axis{number}": weights * axis for number, axis in enumerate(axes)}
     whole = {name: np.rint(_UNIT**2 * amount).astype(np.int64) for name, amount in amounts.items()}
-    loadings = bags.sparkSession.createDataFrame(pa.table({"bucket": np.arange(_WORD_BUCKETS, dtype=np.int32)} | whole))
+    loadings = _bucket_table(bags.sparkSession, whole)
     text = ["version", "language", "n_tokens"]
     uses = bags.selectExpr(*text, "explode_outer(buckets) AS bucket").join(F.broadcast(loadings), "bucket", "left")
     length = "sqrt(greatest(sum(square), 1))"
@@ -122,11 +123,17 @@ def _sketches(bags: DataFrame, weights: np.ndarray, axes: np.ndarray) -> DataFra
     return materialize(summarize(uses, text, length=length, sketch=sketch))
 
 
-def _centred(sketches: DataFrame) -> DataFrame:
-    values = sketches.where("n_tokens > 0").selectExpr("language", "posexplode(sketch) AS (axis, x)")
-    axes = summarize(values, ["language", "axis"], x="int(sum(x) DIV count(*))")
-    means = materialize(summarize(axes, ["language"], mean="sort_array(collect_list(struct(axis, x))).x"))
-    beside = attach(sketches, means, "language", spread_by="version")
+def _bucket_table(spark: SparkSession, amounts: dict[str, np.ndarray]) -> DataFrame:
+    """Each ``bucket`` with its ``amounts``. A plan holds local rows as objects, so executors unfold a few wide ones."""
+    columns = {"bucket": np.arange(_WORD_BUCKETS, dtype=np.int32)} | amounts
+    folded = pa.table({name: list(values.reshape(-1, _BUCKETS_PER_ROW)) for name, values in columns.items()})
+    return spark.createDataFrame(folded).selectExpr(f"inline(arrays_zip({', '.join(columns)}))")
+
+
+def _centred(sketches: DataFrame, width: int) -> DataFrame:
+    mean = array(f"int(sum(sketch[{axis}]) DIV count(*))" for axis in range(width))
+    means = summarize(sketches.where("n_tokens > 0"), ["language"], mean=mean)
+    beside = write_and_attach(sketches, means, "language", spread_by="version")
     return beside.selectExpr("version", "n_tokens", "length", "zip_with(sketch, mean, (x, y) -> x - y) AS sketch")
 
 

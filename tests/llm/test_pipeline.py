@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -81,6 +82,15 @@ def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
 
 
+@pytest.mark.parametrize("name", ["quality_rules", "near_duplicates", "mixing", "packing"])
+def test_a_stage_starts_no_job_just_to_measure_a_table_that_it_wrote(spark, tmp_path, monkeypatch, name):
+    monkeypatch.setattr("doordrop.llm.frames._size_in_bytes", lambda table: pytest.fail("A table was read again."))
+    chance = random.Random(0)
+    write_labels(tmp_path, range(20))
+    docs = documents(spark, [prose(chance, 200) for _ in range(20)])
+    assert dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path)).collect()
+
+
 def test_the_mixing_stage_fits_nothing_on_texts_that_are_taken_to_the_driver(spark, sample_dir, monkeypatch):
     docs = documents(spark, ["red green", "red blue", "oak elm", "oak ash"])
     fetched, to_arrow = [], type(docs).toArrow
