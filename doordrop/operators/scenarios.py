recover_scenario: spend less CPU on the scoring formulas

Symptom: Finding the lost settings of 1.16M routes took 2,052 CPU seconds per GB.
Evidence: The scoring formulas were fused into methods of 8 to 28 KB, which the JVM only interprets. They also added up a preset's weights again for each component, and carried all weights through the sort and the medians.
Fix: Run the job under the limit on generated methods, total a preset once per report, join the weights after the sort and apply them before the medians. preset_driver_scores shares the last three; results are the same.
Effect: at 1 GB of input CPU 2560 -> 1872 s, shuffle 2.68 -> 2.68 GB, spill 0.00 -> 0.00 GB, read 2.10 -> 2.10 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 420 -> 420 MB; at 6 GB of input CPU 11804 -> 6588 s, shuffle 16.26 -> 16.29 GB, spill 0.00 -> 0.00 GB, read 12.58 -> 12.58 GB, longest task 38 -> 28 s, peak JVM execution memory of a task 406 -> 405 MB; with hot keys, at 1 GB of input CPU 2857 -> 2002 s, shuffle 2.68 -> 2.68 GB, spill 0.00 -> 0.00 GB, read 2.10 -> 2.10 GB, longest task 25 -> 22 s, peak JVM execution memory of a task 420 -> 420 MB.

@@ -124,10 +124,18 @@ def _candidate_scores(
     reports = derive(
         runs.where(f"size({AVAILABLE_DRIVERS}) > 0"), scaled=scaled_headings(literal(headings(PREDICTORS)))
     )
-    facts = {column: _preset_weights(name, presets) for name, column in weights.items()}
+    for name, column in weights.items():
+        reports = _with_preset_weights(reports, column, name, presets)
+    facts = {column: column for column in weights.values()}
     facts["learns"] = struct(**{driver: has(driver) for driver in DRIVERS})
 
     def blend(routes: DataFrame, per_upload: PerGroup) -> DataFrame:
+        # Weighted first, a route takes two numbers per preset through the medians instead of all norms and weights.
+        routes = derive(
+            routes,
+            **{f"{w}_rest": weighted_sum(w, [TERMS[name] for name in SCALABLE]) for w in weights.values()},
+            **{f"{w}_match": f"{w}[{len(SCALABLE)}]" for w in weights.values()},
+        )
         leading = {}
         for driver in DRIVERS:
             leading |= leading_values(driver, f"{driver} >= {driver}_quartiles[2]")
@@ -136,22 +144,23 @@ def _candidate_scores(
         routes = derive(
             routes,
             **{f"match_{d}": f"IF(learns.{d}, coalesce({match_score(f'{d}_ideals')}, 0D), NULL)" for d in DRIVERS},
-            **{f"{w}_rest": weighted_sum(w, [TERMS[name] for name in SCALABLE]) for w in weights.values()},
         )
         scores = (
-            f"{weights[c.preset]}_rest + {weights[c.preset]}[{len(SCALABLE)}] * match_{c.driver} AS {c.column}"
-            for c in candidates
+            f"{weights[c.preset]}_rest + {weights[c.preset]}_match * match_{c.driver} AS {c.column}" for c in candidates
         )
         return routes.selectExpr("upload_id", "row_no", *(f"route.{column}" for column in columns), *scores)
 
-    return with_terms(route_rows, reports, blend, columns, **facts), candidates
+    # A merge join sorts the routes before they carry every preset's weights; a broadcast would sort them after.
+    return with_terms(route_rows, reports.hint("merge"), blend, columns, **facts), candidates
 
 
-def _preset_weights(name: str, presets: Sequence[Preset]) -> Sql:
-    """The ``term_weights`` that a preset gives a report; null if screening would refuse the pair."""
+def _with_preset_weights(reports: DataFrame, column: str, name: str, presets: Sequence[Preset]) -> DataFrame:
+    """Add as ``column`` the ``term_weights`` that a preset gives a report; null if screening would refuse the pair."""
     weights = lookup("category", {preset.category: preset.weights for preset in presets if preset.name == name})
     runnable = f"{weights} IS NOT NULL AND {settings_error(literal(name), weights)} IS NULL"
-    return f"IF({runnable}, {term_weights(f'({weights})', kept_totals(weights))}, NULL)"
+    # Written into the formula of the weights, the totals would be added up again for every component.
+    totalled = derive(reports, _kept=kept_totals(weights))
+    return derive(totalled, **{column: f"IF({runnable}, {term_weights(f'({weights})', '_kept')}, NULL)"}).drop("_kept")
 
 
 def preset_driver_scores(route_rows: DataFrame, runs: DataFrame, presets: Sequence[Preset]) -> DataFrame:

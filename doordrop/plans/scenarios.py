@@ -9,6 +9,7 @@ from doordrop.operators.joins import routes_of
 from doordrop.operators.scoring import route_terms
 from doordrop.operators.weight_recovery import recover_weights
 from doordrop.plans.inputs import accepted_campaigns, parents_of, planned_runs, summarized
+from doordrop.session import compiles_wide_rows
 from doordrop.sources.tables import Tables
 
 
@@ -67,6 +68,7 @@ def preset_driver_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scenarios.preset_driver_scores(tables.route_rows, planned_runs(tables), tables.presets)
 
 
+@compiles_wide_rows
 def recover_scenario(spark: SparkSession, data_dir: str, known_scores: str | None = None) -> DataFrame:
     """Find the preset and driver behind scores whose settings were lost.
 
