@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from doordrop.functions.sql import EPSILON, Sql, array, derive, first_match, literal, struct, summarize, total
-from doordrop.operators.joins import SaltedJoin
+from doordrop.operators.joins import STORED_COUNT, SaltedJoin
 from doordrop.operators.specs import has
 from doordrop.schema import headings
 
@@ -21,6 +21,8 @@ PRESENCE = first_match(
 )
 IN_BOTH = "original IS NOT NULL AND current IS NOT NULL"
 _DIFF_COUNTS = ("key_diffs", "cell_diffs", "summary_diffs", "dashboard_diffs")
+# About the most rows that a summary and a dashboard have, whatever the size of their run. They only size joins.
+_SUMMARY_LINES, _DASHBOARD_FIGURES = 20, 120
 
 
 def align(
@@ -30,14 +32,16 @@ def align(
     fields: Sequence[str],
     last_by: Sql = "0",
     sized_like: DataFrame | None = None,
+    row_count: Sql = "count(*)",
 ) -> DataFrame:
     """One row per pair and key of either run, with the ``fields`` as ``original`` and ``current``.
 
     A side that lacks the key is null. Of several rows with one key, the highest ``last_by`` counts.
-    ``sized_like`` is a cheap table with as many rows per upload as ``rows``.
+    ``sized_like`` is a cheap table with as many rows per upload as ``rows``, or one from which the aggregate
+    ``row_count`` reads their number.
     """
     sides = _sides(pairs)
-    join = SaltedJoin("upload_id", rows if sized_like is None else sized_like, sides)
+    join = SaltedJoin("upload_id", rows if sized_like is None else sized_like, sides, row_count)
     last = f"max_by(struct({', '.join(fields)}), {last_by})"
     return summarize(
         join(rows, sides, ", ".join([*keys, last_by])),
@@ -52,6 +56,17 @@ def _sides(pairs: DataFrame) -> DataFrame:
     return pairs.selectExpr("pair_id", f"inline({array(sides)})")
 
 
+def _sized_by_routes(comparable: DataFrame) -> dict:
+    """Options of :func:`align` for a row per route, from the counts that :func:`comparable_pairs` carry."""
+    sizes = (struct(upload_id=f"{side}_id", route_count=f"{side}_count") for side in ("original", "current"))
+    return {"sized_like": comparable.selectExpr(f"inline({array(sizes)})"), "row_count": STORED_COUNT}
+
+
+def _sized_at(rows: int, pairs: DataFrame) -> dict:
+    """Options of :func:`align` for a table with about so many ``rows`` per run."""
+    return {"sized_like": named_uploads(pairs), "row_count": f"max({rows}L)"}
+
+
 def differs(field: str, tolerance: Sql | None = None) -> Sql:
     """Whether a field of aligned rows differs. Two nulls match, and null differs from any value."""
     original, current = f"original.{field}", f"current.{field}"
@@ -70,9 +85,10 @@ SUMMARY_CHECKS = {name: differs(name) for name in ("profile_mode", "has_outliers
 }
 
 
-def align_routes(routes: DataFrame, pairs: DataFrame, columns: Sequence[str]) -> DataFrame:
+def align_routes(routes: DataFrame, comparable: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Align ranked routes by geocode. A missing one counts as ``''``, and a repeated one by its last rank."""
-    return align(routes.fillna({"geocode": ""}), pairs, ["geocode"], ["row_no", *columns], "route_rank")
+    keyed = routes.fillna({"geocode": ""})
+    return align(keyed, comparable, ["geocode"], ["row_no", *columns], "route_rank", **_sized_by_routes(comparable))
 
 
 def align_summaries(notes: DataFrame, audit: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -80,7 +96,7 @@ def align_summaries(notes: DataFrame, audit: DataFrame, pairs: DataFrame) -> Dat
     lines = notes.withColumnRenamed("note", "label").unionByName(
         audit.withColumnRenamed("heading", "label"), allowMissingColumns=True
     )
-    return align(lines, pairs, ["label"], list(SUMMARY_CHECKS))
+    return align(lines, pairs, ["label"], list(SUMMARY_CHECKS), **_sized_at(_SUMMARY_LINES, pairs))
 
 
 def named_uploads(pairs: DataFrame) -> DataFrame:
@@ -91,16 +107,19 @@ def named_uploads(pairs: DataFrame) -> DataFrame:
 def comparable_pairs(pairs: DataFrame, reports: DataFrame, content: Sql = "upload_id") -> DataFrame:
     """The pairs of two runs that name their routes, with the ``shared`` headings that both show.
 
-    ``is_identical`` says whether the formula ``content`` has the same value for both.
+    ``is_identical`` says whether the formula ``content`` has the same value for both. ``original_count`` and
+    ``current_count`` are their numbers of routes, which size the joins without a pass over the routes.
     """
     keyed = reports.where(has("geocode"))
     for side in ("original", "current"):
-        facts = struct(placed="placed", content=content)
+        facts = struct(placed="placed", content=content, route_count="route_count")
         pairs = pairs.join(keyed.selectExpr(f"upload_id AS {side}_id", f"{facts} AS {side}"), f"{side}_id")
     return derive(
         pairs,
         shared="array_intersect(original.placed, current.placed)",
         is_identical="original.content <=> current.content",
+        original_count="original.route_count",
+        current_count="current.route_count",
     ).drop("original", "current")
 
 
@@ -153,8 +172,9 @@ def diff_dashboards(dashboards: DataFrame, comparable: DataFrame) -> DataFrame:
     tolerance = f"coalesce(float_tolerance, {DEFAULT_TOLERANCE})"
     relabelled = f"NOT replace(original.label, '$') <=> replace(current.label, '$') OR {differs('detail')}"
     content = first_match((relabelled, "label"), (_amount_differs("amount", tolerance), "amount"))
+    sizes = _sized_at(_DASHBOARD_FIGURES, comparable)
     return (
-        align(dashboards, comparable, ["panel", "place"], ["label", "amount", "detail"])
+        align(dashboards, comparable, ["panel", "place"], ["label", "amount", "detail"], **sizes)
         .join(comparable.select("pair_id", "float_tolerance"), "pair_id")
         .selectExpr(
             "pair_id",
@@ -172,7 +192,7 @@ def diff_dashboards(dashboards: DataFrame, comparable: DataFrame) -> DataFrame:
 
 def reordered_pairs(routes: DataFrame, comparable: DataFrame) -> DataFrame:
     """The ``pair_id`` of each pair whose runs have different geocodes at some rank."""
-    aligned = align(routes, comparable, ["route_rank"], ["geocode"])
+    aligned = align(routes, comparable, ["route_rank"], ["geocode"], **_sized_by_routes(comparable))
     return aligned.where("NOT original <=> current").select("pair_id").distinct()
 
 

@@ -121,17 +121,18 @@ class _SavedSide:
     def __init__(self, saved: Snapshot, number: int, columns: Sequence[str], pairs: DataFrame):
         self._saved, self._number = saved, number
         left, inspection = inspected_runs(saved, pairs.selectExpr(f"explode({array(columns)}) AS upload_id"))
-        self._runs = materialize(inspection.where(one_of("condition", (Condition.WHOLE, Condition.MISCOUNTED))))
+        usable = inspection.where(one_of("condition", (Condition.WHOLE, Condition.MISCOUNTED)))
+        self._runs = materialize(derive(usable, route_count="found_count"))
         self.summaries = self._named(runs=self._runs, notes=left.saved["notes"], audit=left.saved["audit"])
 
     def details(self, pairs: DataFrame) -> dict[str, DataFrame]:
-        """The routes and dashboards of just the runs in some of the pairs. Only what dashboards show is copied."""
+        """The routes, ranks and dashboards of just the runs in some pairs. Only what the last two need is copied."""
         named = comparison.named_uploads(pairs).toDF("name")
         runs = derive(self._runs, name=_run_name(self._number, "upload_id")).join(named, "name", "semi")
         saved = self._saved.only(runs).salvage("routes").drop("score_range", "findings")
         ranged = join_runs(saved, runs.select("upload_id", "route_count", "score_range"))
-        shown = materialize(ranged.select("upload_id", "row_no", "composite_score", *DASHBOARD_COLUMNS))
-        return self._named(routes=saved, dashboard=dashboard(shown, runs))
+        shown = materialize(ranged.select("upload_id", "row_no", "route_rank", "composite_score", *DASHBOARD_COLUMNS))
+        return self._named(routes=saved, ranks=shown, dashboard=dashboard(shown, runs))
 
     def _named(self, **parts: DataFrame) -> dict[str, DataFrame]:
         return {part: derive(rows, upload_id=_run_name(self._number, "upload_id")) for part, rows in parts.items()}
@@ -150,7 +151,7 @@ def _list_differences(
         partial(drift.route_differences, saved["routes"], unequal, placed_columns(layouts)),
         partial(drift.summary_differences, saved["notes"], saved["audit"], comparable),
         lambda: drift.dashboard_differences(comparison.diff_dashboards(materialize(saved["dashboard"]), unequal)),
-        partial(comparison.reordered_pairs, saved["routes"], unequal),
+        partial(comparison.reordered_pairs, saved["ranks"], unequal),
     )
     refused = drift.incomparable(pairs.join(comparable, "pair_id", "anti"))
     return reduce(DataFrame.unionByName, found, refused), reordered

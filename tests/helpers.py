@@ -151,6 +151,20 @@ def bytes_read(spark: SparkSession) -> int:
     return sum(counts.getBytesRead() for counts in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
 
 
+@contextmanager
+def plans_run(spark: SparkSession):
+    """Gives a list that holds, once the block has ended, the plan of every query that ran in it."""
+
+    def so_far() -> list:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        queries = spark._jsparkSession.sharedState().statusStore().executionsList()
+        return list(spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(queries))
+
+    plans, last = [], max((query.executionId() for query in so_far()), default=-1)
+    yield plans
+    plans.extend(query.physicalPlanDescription() for query in so_far() if query.executionId() > last)
+
+
 def spoil_other_buckets(store: Store, *keys: int) -> int:
     """Make every file unreadable that isn't in the bucket of one of ``keys``, and say how many those are."""
     listed = store.spark.createDataFrame(pa.table({store.key[0]: keys}))

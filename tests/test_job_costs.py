@@ -3,10 +3,11 @@
 import pytest
 
 from doordrop.cli import jobs
+from doordrop.operators.groups import MAX_GROUP_ROWS_SETTING
 from doordrop.session import METHOD_LIMIT_SETTING, compiles_wide_rows
 from doordrop.sources import scratch
-from doordrop.sources.store import Batch
-from tests.helpers import campaign, mailing, report, routes, session_with, write_tables
+from doordrop.sources.store import Batch, open_store
+from tests.helpers import campaign, column, mailing, plans_run, report, routes, session_with, write_tables
 
 # How many rows each job gives for the queued uploads.
 WIDE_JOBS = {
@@ -56,3 +57,29 @@ def test_comparing_saved_runs_makes_no_copy_of_whole_routes(spark, queued, outpu
     monkeypatch.setattr(scratch, "write_table", lambda rows, path: written.append(rows.columns) or write(rows, path))
     jobs()["compare_saved_runs"](spark, queued, output_dir)
     assert written and not any("income_norm" in columns for columns in written)
+
+
+def test_odd_runs_are_compared_without_counting_their_routes_again(spark, data_dir, output_dir):
+    """Run 1 has blank and repeated geocodes, 2 swaps two of its names and 3 is empty. Pair 2 is listed twice."""
+    write_tables(
+        data_dir,
+        uploads=[report(n) for n in (1, 2, 3)],
+        route_rows=[
+            *routes(1, geocode=[None, " ", "A", "A"], income=[10, 30, 20, 40]),
+            *routes(2, geocode=["A", " ", None, "A"], income=[10, 30, 20, 40]),
+        ],
+        run_pairs=[{"pair_id": other - 1, "original_id": 1, "current_id": other} for other in (2, 3, 3)],
+    )
+    jobs()["score_routes"](spark, data_dir, output_dir)
+    with plans_run(spark) as plans:
+        found = jobs()["compare_saved_runs"](session_with(spark, {MAX_GROUP_ROWS_SETTING: "3"}), data_dir, output_dir)
+
+    # A repeated geocode counts with its last rank, so the swap changes both.
+    assert sorted(row[:5] for row in found.where("part = 'ranked'").collect()) == [
+        *((1, "ranked", item, field, "changed") for item in ("", "A") for field in ("$ Income", "Composite Score")),
+        *((2, "ranked", item, "", "original_only") for item in ("", "", "A", "A")),
+    ]
+    verdicts = open_store(spark, output_dir, "saved_comparisons").read("verdicts")
+    assert column(verdicts, "same_order", "pair_id") == [False] * 3
+    # The routes are digested, copied narrowly and aligned. The runs are heavy, so the last two steps are salted.
+    assert ["_salt" in plan for plan in plans if "/runs/routes/" in plan] == [False, True, True]
