@@ -59,8 +59,9 @@ def deliveries(stream: DataFrame, store: Store, filed_by: Sql = "0") -> Iterator
     )
     query.awaitTermination()
     journal = store.spark.read.schema(labelled.schema).parquet(path)
-    unsettled = journal.where(F.col("delivery") > settled).select("delivery").distinct().collect()
-    for label in sorted(row.delivery for row in unsettled) or ([] if settled else [call]):
+    # Spark has listed the committed files to open the journal, and their paths tell the labels without a scan.
+    unsettled = {label for label in map(_label_of, journal.inputFiles()) if label > settled}
+    for label in sorted(unsettled) or ([] if settled else [call]):
         rows = journal.where(F.col("delivery") == label).drop("delivery", "bucket")
         yield Delivery(label, rows, journal.where(F.col("delivery") <= label).drop("delivery"))
 
@@ -76,5 +77,10 @@ def delivered_in_place(tables: Tables, table: str, store: Store) -> Iterator[tup
         yield delivery.label, tables.spread(table, dict(delivery.rows.distinct().collect()))
 
 
+def _label_of(file: str) -> str:
+    *_, delivery, _bucket_folder, _name = file.split("/")
+    return delivery.removeprefix("delivery=")
+
+
 def _bucket(key: Sql) -> Sql:
     return f"pmod(hash({key}), {_BUCKETS})"

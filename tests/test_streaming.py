@@ -2,6 +2,7 @@
 
 import random
 import re
+import shutil
 from pathlib import Path
 
 import pytest
@@ -28,6 +29,7 @@ from tests.helpers import (
     csv_bytes,
     dying_before_commit_to,
     mailing,
+    plans_run,
     report,
     routes,
     rows,
@@ -76,6 +78,23 @@ def test_only_the_journal_buckets_of_changed_uploads_are_read(spark, data_dir, o
     assert 7 in column(history, "upload_id") and history.count() < 15
 
 
+def test_deliveries_are_found_without_a_scan_and_only_if_committed(spark, data_dir, output_dir):
+    """Of three steps one is empty, one has a repeated row and one a row without any value."""
+    write_tables(data_dir, route_rows=routes(1, income=[1]) * 2)
+    write_tables(data_dir, route_rows=[{}])
+    session = session_with(spark, {STEP_BYTES_SETTING: "1"})
+    arriving, store = Tables(session, data_dir).stream("route_rows"), Store(Folder(session, output_dir))
+    labels = [delivery.label for delivery in deliveries(arriving, store, filed_by="upload_id")]
+    # What a step that died before its commit would leave behind.
+    shutil.copytree(f"{output_dir}/journal/delivery={labels[0]}", f"{output_dir}/journal/delivery={labels[-1]}0")
+
+    with plans_run(spark) as plans:
+        found = list(deliveries(arriving, store, filed_by="upload_id"))
+    assert [delivery.label for delivery in found] == sorted(labels)
+    assert {tuple(row.upload_id for row in delivery.rows.collect()) for delivery in found} == {(1, 1), (None,)}
+    assert not any("/journal" in plan for plan in plans)
+
+
 def test_a_backlog_commits_in_bounded_steps_and_resumes_in_the_middle(spark, data_dir, output_dir):
     one_file_a_step = session_with(spark, {STEP_BYTES_SETTING: "1"})
     for _ in range(4):
